@@ -66,10 +66,10 @@ class Ragged:
         inside = steps < self.lengths[rows]
         self.flat[(self.starts[rows] + steps)[inside]] = values[inside]
 
-    def to_arrow(self) -> pa.ListArray:
-        """An array column in which values that are not finite are NULL."""
+    def to_arrow(self, only_finite: bool = True) -> pa.ListArray:
+        """An array column, by default with NULL for values that are not finite."""
         offsets = np.append(self.starts, len(self.flat)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, numbers(self.flat))
+        return pa.ListArray.from_arrays(offsets, numbers(self.flat) if only_finite else self.flat)
 
 
 def numbers(values: np.ndarray) -> pa.Array:

@@ -64,13 +64,14 @@ class Smoother:
         """The one-step predictions. Each period's new level, trend and season are appended to ``trace``."""
         (grow, growth), (put_on, take_off) = _FORMS[self.trend], _FORMS[self.seasonal or "add"]
         (alpha, beta, gamma), (level, trend, *seasons) = weights, state
-        fitted = np.empty((len(y), *level.shape))
+        fitted, (level_kept, trend_kept, season_kept) = np.empty((len(y), *level.shape)), 1 - weights
         for t, phase in zip(range(len(y)), itertools.cycle(range(self.phases))):
             base, season, earlier = grow(level, trend), seasons[phase], level
             put_on(base, season, out=fitted[t])
-            level = base + alpha * (take_off(y[t], season) - base)
-            trend = trend + beta * (growth(level, earlier) - trend)
-            seasons[phase] = season + gamma * (take_off(y[t], base) - season)
+            level = alpha * take_off(y[t], season) + level_kept * base
+            trend = beta * growth(level, earlier) + trend_kept * trend
+            if self.seasonal:
+                seasons[phase] = gamma * take_off(y[t], base) + season_kept * season
             if trace is not None:
                 trace.append((level, trend, seasons[phase]))
         return fitted

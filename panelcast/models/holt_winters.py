@@ -37,7 +37,8 @@ def smooth(series: DataFrame, model: Smoother, estimate_start: bool = False) ->
     """Add arrays of each period's one-step prediction ``fitted`` and its new level, trend and season.
 
     The state starts from the first two seasons, or is fitted with ``estimate_start``, as it also is when
-    the model leaves a weight open. Series that do not suit the model are left out.
+    the model leaves a weight open. Series that do not suit the model are left out. A multiplicative trend
+    can run away after a huge jump, and then shows as infinite or NaN.
     """
     learn = estimate_start or None in model.weights
 
@@ -50,7 +51,7 @@ def smooth(series: DataFrame, model: Smoother, estimate_start: bool = False) ->
                 fitted = model.run(y, weights[rows].T, starts[rows].T if learn else model.simple_start(y), trace)
                 for output, path in zip(outputs.values(), [fitted, *np.swapaxes(trace, 0, 1)]):
                     output.put(rows, path)
-        return ragged.struct(**{name: output.to_arrow() for name, output in outputs.items()})
+        return ragged.struct(**{name: output.to_arrow(only_finite=False) for name, output in outputs.items()})
 
     fields = ", ".join(f"{name} array<double>" for name in COMPONENTS)
     return map_batches(series.where(suits(model)), run, fields, "values")

@@ -126,10 +126,12 @@ def ar_model_refresh(
 def best_model_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 12) -> DataFrame:
     """Backtest four model families on each monthly series, refit its winner, and publish the forecast.
 
-    The backtest holds out as many months as will be forecast. It is stored as ``leaderboard``, beside
+    A random walk competes too, so that no model is chosen that does worse than repeating the last value. The
+    backtest holds out as many months as will be forecast. It is stored as ``leaderboard``, beside
     ``forecasts`` and the ``skipped`` series.
     """
     families = {
+        "random_walk": selection.arima_forecaster(Order(0, 1, 0), min_periods=2),
         "holt_winters": selection.smoothing_forecaster(ADDITIVE_HOLT_WINTERS),
         "autoregression": selection.autoregressive_forecaster(SEASONAL_LAGS, min_periods=36),
         "arima": selection.arima_forecaster(Order(1, 1, 1, with_mean=True), min_periods=12),

@@ -1,6 +1,6 @@
 """What the jobs compute, restated in DuckDB SQL over the same tables, for testing.
 
-Each ``<job>.sql`` is one ``WITH`` statement. Files that start with an underscore define the cleaned inputs
+Each ``<job>.sql`` is one statement. Files that start with an underscore define the cleaned inputs
 that several statements share.
 """
 

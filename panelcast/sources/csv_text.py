@@ -40,19 +40,18 @@ def with_header(files: DataFrame, title_lines: int = 0) -> DataFrame:
 
 
 def data_lines(files: DataFrame, title_lines: int = 0) -> DataFrame:
-    """One row per line below the header, with its ``line_no`` from 1, the ``line`` and its ``fields``.
+    """One row per non-empty line below the header, with its ``line_no`` from 1, the ``line`` and its ``fields``.
 
-    Blank lines are left out, except that every file keeps a row for the line right below its header, even
-    if that is blank or absent, so that callers can report on files without data.
+    A file without such lines keeps one row in which all three are NULL, so that callers can report it.
     """
     carried = [name for name in files.columns if name != TEXT]
     first = title_lines + 2
     files = bind(files, lines=F.split(TEXT, r"\r?\n"))
-    starts = F.sequence(F.lit(first), F.greatest(F.size("lines"), F.lit(first)), F.lit(LINES_PER_PIECE))
-    pieces = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_PIECE))
-    pieces = spread(files.select(*carried, F.posexplode(pieces).alias("piece", "lines")), *carried, "piece")
+    starts = F.sequence(F.lit(first), F.size("lines"), F.lit(LINES_PER_PIECE))
+    has_data = F.exists(F.slice("lines", first, F.size("lines")), lambda line: line != "")
+    pieces = F.when(has_data, F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_PIECE)))
+    pieces = spread(files.select(*carried, F.posexplode_outer(pieces).alias("piece", "lines")), *carried, "piece")
     lines = pieces.select(*carried, "piece", F.posexplode_outer("lines").alias("offset", "line"))
     line_no = F.col("piece") * LINES_PER_PIECE + F.col("offset") + first
-    lines = lines.select(*carried, line_no.alias("line_no"), "line")
-    lines = lines.where((F.col("line") != "") | (F.col("line_no") == first))
-    return lines.withColumn("fields", split_fields("line"))
+    lines = lines.where(~F.col("line").eqNullSafe("")).select(*carried, line_no.alias("line_no"), "line")
+    return bind(lines, fields=split_fields("line"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import bind
 from panelcast.functions.datetimes import parse_time
 from panelcast.sources import csv_text
+from panelcast.sources.folders import TEXT
 
 TITLE_LINES = 2
 
@@ -32,23 +33,21 @@ def _file_problem(grains: tuple[str, ...]) -> Column:
 
 
 def _checked_lines(files: DataFrame, grains: tuple[str, ...]) -> DataFrame:
-    """The data lines with their date or their problem. A rejected file keeps a single line."""
+    """The data lines, each with its date or its problem. A rejected file is not read beyond its header."""
     files = csv_text.with_header(files, TITLE_LINES).withColumn("grain", F.get("header", 0))
     keywords = F.transform("header", lambda cell: F.regexp_replace(cell, _AREA_SUFFIX, ""))
-    lines = csv_text.data_lines(bind(files, header=keywords, problem=_file_problem(grains)), TITLE_LINES)
-    usable_file = F.col("problem").isNull()
-    lines = lines.where(usable_file | (F.col("line_no") == TITLE_LINES + 2))
+    files = bind(files, header=keywords, problem=_file_problem(grains))
+    lines = csv_text.data_lines(files.withColumn(TEXT, F.when(F.isnull("problem"), F.col(TEXT))), TITLE_LINES)
 
     text = csv_text.unquote(F.get("fields", 0))
     dates = (F.when(F.col("grain") == grain, parse_time(text, DATE_LAYOUTS[grain])) for grain in grains)
-    lines = bind(lines, period_date=F.coalesce(*dates).cast("date"))
-    problem = (
-        F.when(~usable_file, F.col("problem"))
-        .when(F.coalesce("line", F.lit("")) == "", "no_data")
+    line_problem = (
+        F.when(F.isnull("line"), "no_data")
         .when(F.size("fields") != F.size("header"), "bad_width")
-        .when(F.col("period_date").isNull(), "bad_date")
+        .when(F.isnull("period_date"), "bad_date")
     )
-    return lines.withColumns({"problem": problem, "line_no": F.when(usable_file, F.col("line_no"))})
+    lines = bind(lines, period_date=F.coalesce(*dates).cast("date"))
+    return lines.withColumn("problem", F.coalesce("problem", line_problem))
 
 
 def parse_exports(files: DataFrame, grains: tuple[str, ...] = DEFAULT_GRAINS) -> DataFrame:
@@ -61,7 +60,7 @@ def parse_exports(files: DataFrame, grains: tuple[str, ...] = DEFAULT_GRAINS) ->
     unknown = set(grains) - set(DATE_LAYOUTS)
     if unknown:
         raise ValueError(f"unknown date columns {sorted(unknown)}; choose from {sorted(DATE_LAYOUTS)}")
-    carried = [name for name in files.columns if name != csv_text.TEXT]
+    carried = [name for name in files.columns if name != TEXT]
     sound = F.col("problem").isNull()
     values = F.when(sound, F.slice("fields", 2, F.size("header")))
     cells = _checked_lines(files, grains).select("*", F.posexplode_outer(values).alias("offset", "cell"))
@@ -73,7 +72,7 @@ def parse_exports(files: DataFrame, grains: tuple[str, ...] = DEFAULT_GRAINS) ->
             "column_no": F.col("offset") + 2,
             "keyword": F.get("header", F.col("offset") + 1),
             "problem": F.coalesce("problem", F.when(F.col("interest").isNull(), "bad_cell")),
-            "raw": F.coalesce("cell", "line"),
+            "raw": F.when(F.isnull("interest"), F.coalesce("cell", "line")),
         }
     )
     return cells.select(*carried, *CELL_COLUMNS, "problem", "raw")
@@ -90,5 +89,4 @@ def rejections(parsed: DataFrame) -> DataFrame:
 
 def export_cells(files: DataFrame, grains: tuple[str, ...] = DEFAULT_GRAINS) -> DataFrame:
     """The valid cells of the downloads, for jobs that keep no quarantine."""
-    wanted = csv_text.with_header(files, TITLE_LINES).where(F.get("header", 0).isin(*grains))
-    return valid_cells(parse_exports(wanted.drop("header"), grains))
+    return valid_cells(parse_exports(files, grains))
