@@ -4,6 +4,8 @@ These functions may refer to an argument several times. Pass columns rather than
 using :func:`panelcast.functions.columns.bind` where needed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,17 @@ def count_up(last: Column | int, first: int = 1) -> Column:
     return F.when(last >= first, F.sequence(F.lit(first), last)).otherwise(F.array().cast("array<int>"))
 
 
+def count_at_most(ascending: Sequence[int], value: Column) -> Column:
+    """How many of the given integers are at most ``value``, by binary search."""
+    listed = F.expr(f"array({', '.join(map(str, ascending))})")
+    strides = F.lit([2**power for power in reversed(range(len(ascending).bit_length()))])
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, count + stride - 1) <= value, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def total(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
@@ -83,16 +96,20 @@ def largest_size(values: ColumnOrName) -> Column:
     return numbers.magnitude(F.array_min(values), F.array_max(values))
 
 
-def is_constant(values: ColumnOrName, source: ColumnOrName | None = None) -> Column:
+def is_constant(values: ColumnOrName, size: Column | None = None) -> Column:
     """Whether all elements are equal; true for an empty array.
 
-    For values derived from a ``source`` array, floating-point error is judged by the size of that.
+    For derived values, give the ``size`` of the original ones, by which floating-point error is judged.
     """
-    scale = None if source is None else largest_size(source)
-    flat = let(as_column(values), lambda v: numbers.is_flat(F.array_min(v), F.array_max(v), scale))
+    flat = let(as_column(values), lambda v: numbers.is_flat(F.array_min(v), F.array_max(v), size))
     return F.coalesce(flat, F.lit(True))
 
 
+def is_constant_after(values: ColumnOrName, *lags: int) -> Column:
+    """Whether differencing at these lags leaves equal elements."""
+    return is_constant(differences(values, F.lit(list(lags))), largest_size(values))
+
+
 def is_linear(values: ColumnOrName) -> Column:
     """Whether the elements lie on a straight line, as fewer than three always do."""
-    return is_constant(difference(values), source=values)
+    return is_constant_after(values, 1)

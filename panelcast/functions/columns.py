@@ -1,6 +1,6 @@
 """Helpers for building column expressions and attaching them to DataFrames."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,15 @@ def bind(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(record(**columns))))
 
 
+def stack(rows: DataFrame, label: str, value: str, members: Mapping[str, ColumnOrName]) -> DataFrame:
+    """One row per input row and member, with the member's name in ``label`` and its expression in ``value``."""
+    # Spark shares common subexpressions within a projection, but not within a generator.
+    parts = {f"_member_{number}": as_column(member) for number, member in enumerate(members.values())}
+    pairs = (record(**{label: name, value: F.col(part)}) for name, part in zip(members, parts))
+    kept = [name for name in rows.columns if name not in (label, value)]
+    return rows.withColumns(parts).select(*kept, F.inline(F.array(*pairs)))
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on ``keys`` in which NULL is a key like any other, as it is for ``groupBy``."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -14,6 +14,7 @@ from typing import Protocol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelcast.functions import arrays
 from panelcast.functions.columns import ColumnOrName, as_column, let
 from panelcast.functions.numbers import floor_div
 
@@ -51,7 +52,8 @@ class Fixed:
     def period(self, time: ColumnOrName) -> Column:
         elapsed = as_column(time).cast("timestamp_ntz") - self._origin()
         microseconds = F.call_function("div", elapsed, F.lit(dt.timedelta.resolution))
-        return floor_div(microseconds, self.width // dt.timedelta.resolution)
+        width = F.lit(self.width // dt.timedelta.resolution)
+        return F.call_function("div", microseconds - F.pmod(microseconds, width), width)
 
     def label(self, period: ColumnOrName) -> Column:
         return self._origin() + F.lit(self.width) * as_column(period)
@@ -138,8 +140,7 @@ class BusinessDays:
         """Move ``number`` one step for every mark at or below it."""
         if not marks:
             return number
-        literal = F.from_json(F.lit(str(marks)), "array<long>")
-        return let(number, lambda n: n + direction * F.size(F.filter(literal, lambda mark: mark <= n)))
+        return let(number, lambda n: n + direction * arrays.count_at_most(marks, n))
 
     def period(self, time: ColumnOrName) -> Column:
         weekdays = Weeks().period(time) * 5 + F.least(F.weekday(_date(time)), F.lit(4))

@@ -24,10 +24,8 @@ def finite(value: ColumnOrName) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division toward minus infinity."""
-    if divisor == 1:
-        return value.cast("long")
-    return F.call_function("div", (value - F.pmod(value, F.lit(divisor))).cast("long"), F.lit(divisor))
+    """Integer division toward minus infinity, for integers of up to 15 digits."""
+    return F.floor(value / divisor)
 
 
 def magnitude(low: Column, high: Column) -> Column:

@@ -6,7 +6,8 @@ series' best model so far. A series leaves the search once its best model has no
 
 import functools
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def _may_have_mean() -> Column:
     return F.col("d") + F.col("sd") < 2
 
 
+def _cost(field: Callable[[str], Column]) -> Column:
+    """A model's AIC. Without one, it either fits perfectly and beats all others, or has failed."""
+    return F.coalesce(field("aic"), F.when(field("sigma2") == 0, -math.inf).otherwise(math.inf))
+
+
 def _reachable(origin: Column, moves: list[tuple], limits: Sequence[int]) -> Column:
     """The distinct choices that ``moves`` lead to, each order being held between 0 and its limit."""
 
@@ -50,7 +56,7 @@ def _advance(state: DataFrame, keys: Sequence[str], limits: Sequence[int], seaso
     candidates = spread(state.select(*keys, *carried, F.inline("pending")), *keys, *_CHOICE)
     models = arima.fit(candidates, season, how)
     model = F.struct(*(name for name in models.columns if name not in state.columns))
-    merit = F.struct(F.isnull("aic"), "aic", *_CHOICE)
+    merit = F.struct(_cost(F.col), *_CHOICE)
     trace = F.sort_array(F.collect_list(F.struct(*_CHOICE, "aic")))
     results = models.groupBy(*keys).agg(
         *(F.first(name).alias(name) for name in carried), *named(_new=trace, _leader=F.min_by(model, merit))
@@ -58,7 +64,7 @@ def _advance(state: DataFrame, keys: Sequence[str], limits: Sequence[int], seaso
     tried, best = F.col("_new"), F.col("_leader")
     if "best" in carried:
         tried = F.concat("tried", tried)
-        best = F.when(best["aic"] < F.col("best.aic"), best).otherwise(F.col("best"))
+        best = F.when(_cost(best.getField) < _cost(F.col("best").getField), best).otherwise(F.col("best"))
     results = bind(results, tried=tried, best=best).drop("_new", "_leader")
     done = F.transform("tried", lambda choice: choice.dropFields("aic"))
     pending = F.array_except(_reachable(F.col("best"), _MOVES, limits), done)

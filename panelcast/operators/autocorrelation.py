@@ -18,7 +18,7 @@ from panelcast.kernels import ragged
 from panelcast.kernels.ragged import Ragged
 from panelcast.kernels.regression import Regression, lag_columns
 from panelcast.operators import windows
-from panelcast.operators.packed import map_batches, map_series
+from panelcast.operators.packed import map_batches, map_series, varying
 
 
 def _lagged_products(x: np.ndarray, max_lag: int) -> np.ndarray:
@@ -55,7 +55,7 @@ def correlogram(series: DataFrame, max_lag: Column | int | None = None) -> DataF
     wanted = F.floor(10 * F.log10("n")) if max_lag is None else F.lit(max_lag)
     last_lag = F.greatest(F.least(wanted, F.col("n") - 1), F.lit(0)).cast("int")
     fields = "autocovariance array<double>, acf array<double>, pacf array<double>"
-    return map_batches(series.where(~arrays.is_constant("values")), _correlogram, fields, "values", last_lag)
+    return map_batches(varying(series), _correlogram, fields, "values", last_lag)
 
 
 def panel_autocorrelation(panel: DataFrame, keys: Sequence[str], max_lag: int) -> DataFrame:
@@ -108,6 +108,20 @@ def by_lag(correlograms: DataFrame, carried: Sequence[str], first_lag: int = 1,
     return correlograms.select(*carried, F.inline(lags), flat_band(level).alias("flat_band"))
 
 
+def cycle_length(series: DataFrame, level: float = 0.99) -> DataFrame:
+    """Add the lag after which a packed series repeats itself most, as ``cycle_length`` with its ``strength``.
+
+    That is the highest autocorrelation once the correlogram has been negative, within half the series'
+    length. Both are NULL unless it lies outside the Bartlett band. Remove any trend beforehand.
+    """
+    lags = bind(correlogram(series, F.floor(F.col("n") / 2)), _dip=F.array_position(F.transform("acf", lambda r: r < 0), True))
+    later = F.transform("acf", lambda r, lag: F.when(F.col("_dip").between(1, lag), r))
+    lags = bind(bind(lags, _later=later), _lag=(F.array_position("_later", F.array_max("_later")) - 1).cast("int"))
+    peak = F.get("acf", F.col("_lag"))
+    found = peak > bartlett_band(F.col("_lag"), level)
+    return lags.select(*series.columns, *named(cycle_length=F.when(found, F.col("_lag")), strength=F.when(found, peak)))
+
+
 def regression_pacf(series: DataFrame, max_lag: int) -> DataFrame:
     """One row per packed series and ``lag_no``, with ``pacf`` as the last slope of an autoregression.
 

@@ -6,10 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import record
-from panelcast.functions.numbers import NEGLIGIBLE
+from panelcast.functions.columns import bind, record
+from panelcast.functions.numbers import NEGLIGIBLE, finite, is_finite
 from panelcast.operators import windows
 from panelcast.operators.packed import map_series
+from panelcast.workspace import spread
 
 _PAIR_FIELDS = "a int, b int, n_levels long, corr_levels double, n_diffs long, corr_diffs double"
 
@@ -34,10 +35,10 @@ def _pearson(x: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> tuple[list
     return count.tolist(), np.where(defined, correlation, None).tolist()
 
 
-def _upper_triangle(times: np.ndarray, columns: np.ndarray, values: np.ndarray) -> tuple[list]:
-    width, steps = columns.max(), np.unique(times, return_inverse=True)[1]
+def _upper_triangle(lengths: np.ndarray, times: np.ndarray, values: np.ndarray) -> tuple[list]:
+    width, steps = len(lengths), np.unique(times, return_inverse=True)[1]
     levels = np.full((width, steps.max() + 1), np.nan)
-    levels[columns - 1, steps] = values
+    levels[np.repeat(np.arange(width), lengths), steps] = values
     changes, sizes = np.diff(levels, axis=1), np.abs(np.nan_to_num(levels)).max(axis=1)
     entries = []
     for a in range(width - 1):
@@ -47,23 +48,42 @@ def _upper_triangle(times: np.ndarray, columns: np.ndarray, values: np.ndarray)
     return (entries,)
 
 
-def correlation_matrix(cells: DataFrame, keys: Sequence[str], time: str, column: str, value: str) -> DataFrame:
-    """Pearson correlations between the columns of each multivariate series, in levels and in differences.
+def _matrix_rows(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Correlate the ``columns`` of each row, which each have a ``name``, ``times`` and ``values``."""
+    lengths = F.transform("columns.times", lambda times: F.size(times))
+    inputs = lengths, F.flatten("columns.times"), F.flatten("columns.values")
+    matrices = map_series(tables, _upper_triangle, f"entries array<struct<{_PAIR_FIELDS}>>", *inputs)
+    entries = matrices.select(*keys, F.col("columns.name").alias("names"), F.inline("entries"))
+    return entries.withColumns({side: F.get("names", F.col(side)) for side in "ab"}).drop("names")
 
-    ``cells`` has at most one row per series, ``time`` and ``column``, so a series is a table as long as its
-    calendar and as wide as its file. A difference is taken from the series' previous time. The result has
-    one row per entry of the matrix, for the columns ``a < b``. An entry uses the times at which both have a
-    value, and is NULL if either is constant there. Only the finished matrix is turned into rows.
+
+def correlate_columns(wide: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
+    """Pearson correlations between the ``columns`` of each series, in levels and in differences.
+
+    ``wide`` has one row per series and period, so the calendar bounds a series. A difference is taken from
+    the row before. The result has one row per entry of the matrix, with ``a`` listed before ``b``. An entry
+    uses the rows in which both columns are finite, and is NULL if either is constant there. Only the
+    finished matrix is turned into rows, never pairs of observations.
     """
-    tables = cells.groupBy(*keys).agg(
-        F.collect_list(F.struct(time, column, value)).alias("cells"),
-        F.sort_array(F.collect_set(column)).alias("columns"),
-    )
-    cell = F.col("cells")
-    numbers = F.transform(cell[column], lambda name: F.array_position("columns", name))
-    matrices = map_series(tables, _upper_triangle, f"entries array<struct<{_PAIR_FIELDS}>>", cell[time], numbers, cell[value])
-    entries = matrices.select(*keys, "columns", F.inline("entries"))
-    return entries.withColumns({side: F.get("columns", F.col(side)) for side in "ab"}).drop("columns")
+    row = F.struct(time, *(finite(name).alias(name) for name in columns))
+    tables = spread(wide, *keys).groupBy(*keys).agg(F.collect_list(row).alias("rows"))
+    rows = F.col("rows")
+    listed = F.array(*(record(name=name, times=rows[time], values=rows[name]) for name in columns))
+    return _matrix_rows(bind(tables, columns=listed), keys)
+
+
+def correlate_cells(cells: DataFrame, keys: Sequence[str], time: str, column: Sequence[str], value: str) -> DataFrame:
+    """:func:`correlate_columns` for a long table, in which each series has columns of its own.
+
+    ``column`` lists the fields that name a column; ``a`` and ``b`` are structs of them. Repeated cells are
+    averaged.
+    """
+    means = cells.where(is_finite(value)).groupBy(*keys, *column, time).agg(F.avg(value).alias(value))
+    columns = means.groupBy(*keys, *column).agg(F.collect_list(F.struct(time, value)).alias("rows"))
+    rows = F.col("rows")
+    columns = columns.select(*keys, record(name=F.struct(*column), times=rows[time], values=rows[value]).alias("column"))
+    tables = spread(columns, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list("column")).alias("columns"))
+    return _matrix_rows(tables, keys)
 
 
 def lag_pairs(rows: DataFrame, keys: Sequence[str], time: str, value: str, lag: int = 1) -> DataFrame:

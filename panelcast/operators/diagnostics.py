@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
@@ -13,17 +13,17 @@ from panelcast.functions.distributions import normal_quantile
 from panelcast.functions.numbers import unit_scale
 from panelcast.kernels.ragged import TILE_SIZE
 from panelcast.operators.autocorrelation import by_lag, correlogram, half_length_lags
-from panelcast.operators.packed import map_series
+from panelcast.operators.packed import map_series, varying
 from panelcast.operators.stationarity import adf_test
 
 
-def diagnose(series: DataFrame, carried: Sequence[str], max_lag: int = 40, size: Column | None = None) -> DataFrame:
+def diagnose(series: DataFrame, carried: Sequence[str], max_lag: int = 40) -> DataFrame:
     """One row per packed series and lag, with ``acf``, ``pacf``, their bands and the unit-root test.
 
-    Constant series are left out. ``size`` is passed on to :func:`adf_test`.
+    Constant series are left out.
     """
     names = {"statistic": "adf_statistic", "p_value": "adf_p_value"}
-    tested = adf_test(correlogram(series, half_length_lags(max_lag)), size=size).withColumnsRenamed(names)
+    tested = adf_test(correlogram(series, half_length_lags(max_lag))).withColumnsRenamed(names)
     return by_lag(tested, [*carried, "n", *names.values(), "stationary"])
 
 
@@ -41,8 +41,7 @@ def normality_plot(residuals: DataFrame, carried: Sequence[str], bins: int = 10)
 
     ``residuals`` are packed series. They are divided by their root mean square; constant ones are left out.
     """
-    varying = residuals.where(~arrays.is_constant("values"))
-    scaled = bind(varying, _rms=F.sqrt(arrays.sum_of_squares("values") / F.col("n")))
+    scaled = bind(varying(residuals), _rms=F.sqrt(arrays.sum_of_squares("values") / F.col("n")))
     scaled = bind(scaled, std_residual=F.sort_array(F.transform("values", lambda e: e / F.col("_rms"))))
     curves = map_series(scaled, _kernel_density, "density array<double>", "std_residual")
     curves = bind(curves, _low=F.array_min("std_residual"), _high=F.array_max("std_residual"))

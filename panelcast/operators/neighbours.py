@@ -16,7 +16,7 @@ from panelcast.functions import arrays
 from panelcast.functions.columns import bind, named
 from panelcast.kernels import ragged
 from panelcast.kernels.ragged import Ragged
-from panelcast.operators.packed import map_batches
+from panelcast.operators.packed import map_batches, varying
 from panelcast.workspace import checkpoint, spread
 
 # The centres are broadcast, and together hold at most this many single-precision numbers (64 MB).
@@ -28,7 +28,7 @@ _SCORES_AT_ONCE = 4_000_000
 
 
 def _unit_vectors(series: DataFrame, key: str) -> DataFrame:
-    centred = bind(series.where(~arrays.is_constant("values")), values=arrays.centred("values"))
+    centred = bind(varying(series), values=arrays.centred("values"))
     centred = bind(centred, _length=F.sqrt(arrays.sum_of_squares("values")))
     return centred.select(F.col(key).alias("name"), F.transform("values", lambda x: x / F.col("_length")).alias("unit"))
 

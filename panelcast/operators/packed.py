@@ -4,22 +4,24 @@ Raw rows are never packed, only period aggregates, so the calendar bounds an arr
 is 1,200 values. Every later step is row by row, and Spark can spread it evenly whatever the keys were.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from panelcast.functions import arrays
-from panelcast.functions.columns import ColumnOrName, bind, record
+from panelcast.functions.columns import ColumnOrName, bind, stack
 from panelcast.functions.frequencies import Frequency
 from panelcast.functions.numbers import finite
 from panelcast.kernels.ragged import Ragged
 from panelcast.operators.resample import aggregate_periods
+from panelcast.workspace import spread
 
 SKIP_REASON = "skip_reason"
+_ORIGINAL_SIZE = "_original_size"
 
 
 def fill_gaps(points: Column, field: str = "value", fill: float | None = None) -> Column:
@@ -37,6 +39,15 @@ def fill_gaps(points: Column, field: str = "value", fill: float | None = None) -
     return F.flatten(F.transform(points, until_next))
 
 
+def _gather(periods: DataFrame, keys: Sequence[str], fill: float | None, companions: Mapping[str, str]) -> DataFrame:
+    point = F.when(F.col("value").isNotNull(), F.struct("period", "value", *companions.values()))
+    series = periods.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("_points"))
+    points = F.col("_points")
+    filled = {name: fill_gaps(points, field, fill) for name, field in {"values": "value", **companions}.items()}
+    series = bind(series, start=F.get(points, 0)["period"], n_valued=F.size(points), **filled)
+    return series.select(*keys, "start", F.size("values").alias("n"), "n_valued", *filled)
+
+
 def pack(periods: DataFrame, keys: Sequence[str], fill: float | None = None, **companions: str) -> DataFrame:
     """Pack rows of ``period`` and ``value``, one per period, from a series' first value to its last.
 
@@ -44,23 +55,27 @@ def pack(periods: DataFrame, keys: Sequence[str], fill: float | None = None, **c
     a value, and a series without any has ``n = 0``. Each keyword packs a further column into an array of
     that name, in step with ``values``.
     """
-    point = F.when(F.col("value").isNotNull(), F.struct("period", "value", *companions.values()))
-    series = periods.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("_points"))
-    points = F.col("_points")
-    filled = {name: fill_gaps(points, field, fill) for name, field in {"values": "value", **companions}.items()}
-    series = bind(series, start=F.get(points, 0)["period"], n_valued=F.size(points), **filled)
-    return series.select(*keys, "start", F.size("values").alias("n"), "n_valued", *filled)
+    return _gather(spread(periods, *keys), keys, fill, companions)
 
 
-def pack_each(periods: DataFrame, keys: Sequence[str], name: str, columns: Sequence[str]) -> DataFrame:
-    """Pack each of ``columns`` as a series of its own, which the new key ``name`` tells apart."""
-    members = F.array(*(record(**{name: column}, value=F.col(column)) for column in columns))
-    return pack(periods.select(*keys, "period", F.inline(members)), [*keys, name])
+def pack_each(panel: DataFrame, keys: Sequence[str], name: str, columns: Sequence[str]) -> DataFrame:
+    """Pack each of a panel's ``columns`` as a series of its own, which the new key ``name`` tells apart."""
+    stacked = stack(panel, name, "value", {column: column for column in columns})
+    return _gather(stacked, [*keys, name], None, {})
 
 
-def to_series(rows: DataFrame, keys: Sequence[str], time: str, value: str, freq: Frequency | str) -> DataFrame:
-    """Packed period means of the finite values. A period without one repeats the period before."""
-    return pack(aggregate_periods(rows, keys, time, freq, {"value": F.avg(finite(value))}), keys)
+def to_series(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, freq: Frequency | str, latest: int | None = None
+) -> DataFrame:
+    """Packed period means of the finite values. A period without one repeats the period before.
+
+    With ``latest``, a series starts at the earliest of its last that many periods with a value.
+    """
+    means = aggregate_periods(rows, keys, time, freq, {"value": F.avg(finite(value))})
+    if latest is None:
+        return pack(means, keys)
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.isnull("value"), F.desc("period")))
+    return _gather(means.withColumn("_age", age).where(F.col("_age") <= latest), keys, None, {})
 
 
 def unpack(series: DataFrame, carried: Sequence[str], **columns: str) -> DataFrame:
@@ -70,9 +85,19 @@ def unpack(series: DataFrame, carried: Sequence[str], **columns: str) -> DataFra
     return rows.select(*carried, (F.col("start") + F.col("_index")).alias("period"), *elements)
 
 
+def value_size(series: DataFrame) -> Column:
+    """The largest size among a series' original values: the scale of floating-point error in derived ones."""
+    return F.col(_ORIGINAL_SIZE) if _ORIGINAL_SIZE in series.columns else arrays.largest_size("values")
+
+
+def varying(series: DataFrame) -> DataFrame:
+    """The series whose values differ by more than floating-point error."""
+    return series.where(~arrays.is_constant("values", value_size(series)))
+
+
 def replace_values(series: DataFrame, values: Column) -> DataFrame:
     """Swap in derived values that end with the same period, such as differences or residuals."""
-    series = bind(series, values=values)
+    series = bind(series, values=values, **{_ORIGINAL_SIZE: value_size(series)})
     return series.withColumns({"start": F.col("start") + F.col("n") - F.size("values"), "n": F.size("values")})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from panelcast.functions import arrays
-from panelcast.functions.columns import bind, join_on, named, record
+from panelcast.functions.columns import bind, join_on, named, record, stack
 from panelcast.functions.numbers import unit_scale
 from panelcast.operators.long_series import running_sums
 
@@ -34,6 +34,12 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return counted.select("column_name", "column_no", "data_type", "n_rows", n_filled, "n_missing")
 
 
+def value_counts(rows: DataFrame, columns: Sequence[str], min_count: int = 1) -> DataFrame:
+    """How often each value, as text, occurs in each of ``columns``. NULL is counted like any value."""
+    values = stack(rows, "column_name", "value", {name: F.col(name).cast("string") for name in columns})
+    return values.groupBy("column_name", "value").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+
+
 def describe(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
@@ -88,8 +94,7 @@ def calendar_profile(rows: DataFrame, keys: Sequence[str], value: str, units: Ma
 
     ``units`` maps a name to an integer expression. A row is left out of a unit where that is NULL.
     """
-    members = F.array(*(record(calendar_unit=name, unit_value=unit) for name, unit in units.items()))
-    tagged = rows.select(*keys, value, F.inline(members)).dropna(subset="unit_value")
+    tagged = stack(rows, "calendar_unit", "unit_value", units).dropna(subset="unit_value")
     return tagged.groupBy(*keys, "calendar_unit", "unit_value").agg(*named(n=F.count(value), mean=F.avg(value)))
 
 
@@ -139,8 +144,7 @@ def seasonal_subseries(
 
     ``seasons`` maps the name of a ``grain`` to the expression that numbers its seasons (``period_no``).
     """
-    members = F.array(*(record(grain=name, period_no=season) for name, season in seasons.items()))
-    tagged = panel.select(*keys, "value", year.alias("year_no"), F.inline(members))
+    tagged = stack(panel.withColumn("year_no", year), "grain", "period_no", seasons)
     season = [*keys, "grain", "period_no"]
     yearly = tagged.groupBy(*season, "year_no").agg(F.avg("value").alias("observed"))
     return yearly.withColumn("period_mean", F.avg("observed").over(Window.partitionBy(*season)))

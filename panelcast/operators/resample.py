@@ -10,9 +10,42 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import named, record
-from panelcast.functions.frequencies import MONTH, MONTH_END, Frequency, frequency
-from panelcast.functions.numbers import finite, is_finite
+from panelcast.functions.columns import named, stack
+from panelcast.functions.frequencies import HOUR, MONTH, MONTH_END, Fixed, Frequency, frequency
+from panelcast.functions.numbers import finite, floor_div, is_finite
+from panelcast.workspace import spread
+
+# Below an hour, even the calendar is long, so gaps are filled in stretches of this many periods.
+PERIODS_PER_STRETCH = 8192
+
+
+def _gaps_by_series(periods: DataFrame, keys: Sequence[str], carry: Sequence[str], *ties: str) -> DataFrame:
+    """Add the number of periods ``_skipped`` after each row, and carry values over NULLs."""
+    in_order = Window.partitionBy(*keys).orderBy("period", *ties)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    skipped = F.coalesce(F.lead("period").over(in_order) - F.col("period") - 1, F.lit(0))
+    latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in carry}
+    return spread(periods, *keys).withColumns({"_skipped": skipped, **latest})
+
+
+def _gaps_by_stretch(periods: DataFrame, keys: Sequence[str], carry: Sequence[str], length: int) -> DataFrame:
+    """The same, in stretches of ``length`` periods that different tasks handle.
+
+    A summary of one row per stretch puts a placeholder on both sides of every boundary within a series.
+    Placeholders bring the carried values along, and no gap then leads from one stretch into another.
+    """
+    periods = periods.withColumn("_stretch", floor_div(F.col("period"), length))
+    latest = {name: F.max_by(name, F.when(F.isnotnull(name), F.col("period"))) for name in carry}
+    stretches = periods.groupBy(*keys, F.col("_stretch").alias("_number")).agg(F.count("*"), *named(**latest))
+    stretches = densify(stretches.select(*keys, F.col("_number").alias("period"), *carry), keys, carry=carry)
+    is_last = F.col("period") == F.max("period").over(Window.partitionBy(*keys))
+    boundary = (F.col("period") + 1) * length
+    sides = stretches.withColumn("_last", is_last).where(~F.col("_last"))
+    sides = sides.select(*keys, *carry, F.explode(F.array(boundary - 1, boundary)).alias("period"))
+    sides = sides.withColumns({"_stretch": floor_div(F.col("period"), length), "_real": F.lit(False)})
+    both = periods.withColumn("_real", F.lit(True)).unionByName(sides, allowMissingColumns=True)
+    # A placeholder sorts before a real row of the same period, and then has a negative gap.
+    return _gaps_by_series(both, [*keys, "_stretch"], carry, "_real").where(F.col("_skipped") >= 0)
 
 
 def densify(
@@ -20,19 +53,17 @@ def densify(
     keys: Sequence[str],
     fill: Mapping[str, object] | None = None,
     carry: Sequence[str] = (),
+    stretch: int | None = None,
 ) -> DataFrame:
     """Add a row for every ``period`` that a series skips between its first and its last.
 
     Columns in ``carry`` take the latest non-null value at or before each period. All others are NULL in
-    the added rows; ``fill`` then replaces the NULLs of the columns that it names.
+    the added rows; ``fill`` then replaces the NULLs of the columns that it names. With ``stretch``, no task
+    handles more than that many periods of one series.
     """
     fill = fill or {}
-    in_order = Window.partitionBy(*keys).orderBy("period")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    skipped = F.coalesce(F.lead("period").over(in_order) - F.col("period") - 1, F.lit(0))
-    latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in carry}
-    steps = F.explode(F.sequence(F.lit(0), "_skipped")).alias("_step")
-    dense = periods.withColumns({"_skipped": skipped, **latest}).select("*", steps)
+    gaps = _gaps_by_stretch(periods, keys, carry, stretch) if stretch else _gaps_by_series(periods, keys, carry)
+    dense = gaps.withColumn("_step", F.explode(F.sequence(F.lit(0), "_skipped")))
 
     def column(name: str) -> Column:
         value = F.col(name)
@@ -45,6 +76,11 @@ def densify(
     return dense.select(*(column(name).alias(name) for name in periods.columns))
 
 
+def _stretch_for(freq: Frequency) -> int | None:
+    is_fine = isinstance(freq, Fixed) and freq.width < HOUR.width
+    return PERIODS_PER_STRETCH if is_fine else None
+
+
 def aggregate_periods(
     rows: DataFrame, keys: Sequence[str], time: str, freq: Frequency | str, aggregates: Mapping[str, Column]
 ) -> DataFrame:
@@ -69,7 +105,7 @@ def resample(
     ``carry``. The column ``label`` names the period.
     """
     freq = frequency(freq)
-    dense = densify(aggregate_periods(rows, keys, time, freq, aggregates), keys, fill, carry)
+    dense = densify(aggregate_periods(rows, keys, time, freq, aggregates), keys, fill, carry, _stretch_for(freq))
     return dense.select(*keys, freq.label("period").alias(label), *aggregates)
 
 
@@ -85,24 +121,19 @@ def resample_many(
     """:func:`resample` to several frequencies in one pass over the rows; ``freq`` tells them apart."""
     if not isinstance(freqs, Mapping):
         freqs = {alias: frequency(alias) for alias in freqs}
-    periods = F.array(*(record(freq=name, period=freq.period(time)) for name, freq in freqs.items()))
-    tagged = rows.where(F.col(time).isNotNull()).select("*", F.inline(periods))
+    periods = {name: freq.period(time) for name, freq in freqs.items()}
+    tagged = stack(rows.where(F.col(time).isNotNull()), "freq", "period", periods)
     totals = tagged.groupBy(*keys, "freq", "period").agg(*named(**aggregates))
-    dense = densify(totals, [*keys, "freq"], fill)
+    stretch = min(filter(None, map(_stretch_for, freqs.values())), default=None)
+    dense = densify(totals, [*keys, "freq"], fill, stretch=stretch)
     labels = (F.when(F.col("freq") == name, freq.label("period")) for name, freq in freqs.items())
     return dense.select(*keys, "freq", F.coalesce(*labels).alias(label), *aggregates)
 
 
-def period_means(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, freq: Frequency | str
-) -> DataFrame:
-    """The mean of the finite values, as ``value``, for each series and period that has any."""
-    return aggregate_periods(rows.where(is_finite(value)), keys, time, freq, {"value": F.avg(value)})
-
-
 def to_panel(rows: DataFrame, keys: Sequence[str], time: str, value: str, freq: Frequency | str) -> DataFrame:
     """A panel of period means, in which a period without a finite value repeats the one before."""
-    return densify(period_means(rows, keys, time, value, freq), keys, carry=["value"])
+    means = aggregate_periods(rows.where(is_finite(value)), keys, time, freq, {"value": F.avg(value)})
+    return densify(means, keys, carry=["value"], stretch=_stretch_for(frequency(freq)))
 
 
 def daily_mean_of_totals(rows: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:

@@ -10,7 +10,7 @@ from panelcast.functions import arrays
 from panelcast.functions.columns import ColumnOrName, as_column, bind, let, record
 from panelcast.functions.distributions import normal_cdf, polynomial
 from panelcast.kernels.regression import Regression, lag_columns
-from panelcast.operators.packed import map_series
+from panelcast.operators.packed import map_series, value_size
 
 # MacKinnon (1994): the Dickey-Fuller p-value is the normal probability below one of two polynomials in
 # the statistic, listed by rising power, and is 0 or 1 outside the tabulated range.
@@ -54,26 +54,19 @@ def adf_p_value(statistic: Column) -> Column:
     return F.when(statistic < _ADF_LOWEST, 0.0).when(statistic > _ADF_HIGHEST, 1.0).otherwise(inside)
 
 
-def adf_test(
-    series: DataFrame,
-    significance: float = 0.05,
-    max_lag: int | None = None,
-    autolag: bool = True,
-    size: Column | None = None,
-) -> DataFrame:
+def adf_test(series: DataFrame, significance: float = 0.05, max_lag: int | None = None, autolag: bool = True) -> DataFrame:
     """Add the augmented Dickey-Fuller test with a constant, whose null hypothesis is a unit root.
 
     The number of lagged changes is the one with the lowest AIC up to ``max_lag``, or without ``autolag``
     that limit itself. The new columns are ``statistic``, ``lags_used``, ``nobs``, ``p_value``, three
     critical values and the verdict ``stationary``. All are NULL where the regression is singular or fits
-    perfectly. For derived values, give the ``size`` of the original ones, by which that is judged.
+    perfectly.
     """
 
     def test(y: np.ndarray, size: float) -> tuple | None:
         return _dickey_fuller(y, size, max_lag, autolag)
 
-    size = arrays.largest_size("values") if size is None else size
-    tested = map_series(series, test, "statistic double, lags_used int, nobs int", "values", size)
+    tested = map_series(series, test, "statistic double, lags_used int, nobs int", "values", value_size(series))
     critical = {name: polynomial(1 / F.col("nobs"), terms) for name, terms in _ADF_CRITICAL.items()}
     tested = bind(tested, p_value=adf_p_value(F.col("statistic")))
     return tested.withColumns({**critical, "stationary": F.col("p_value") <= significance})
@@ -86,7 +79,7 @@ def differencing_order(series: DataFrame, max_d: int = 2, significance: float =
         results = (_dickey_fuller(np.diff(y, d), size) for d in range(max_d + 1))
         return ([result and result[0] for result in results],)
 
-    tested = map_series(series, test, "_statistics array<double>", "values", arrays.largest_size("values"))
+    tested = map_series(series, test, "_statistics array<double>", "values", value_size(series))
     tested = bind(tested, p_values=F.transform("_statistics", adf_p_value)).drop("_statistics")
     passing = (F.when(F.col("p_values")[d] <= significance, d) for d in range(max_d + 1))
     return tested.withColumn("d", F.coalesce(*passing))
@@ -131,8 +124,8 @@ def kpss_differences(values: ColumnOrName, max_d: int = 2, significance: float =
 
     def passes(d: Column) -> Column:
         differenced = arrays.differences(values, F.array_repeat(F.lit(1), d))
-        critical = KPSS_CRITICAL[significance]
-        return let(differenced, lambda w: arrays.is_constant(w, values) | (kpss_statistic(w) <= critical))
+        critical, size = KPSS_CRITICAL[significance], arrays.largest_size(values)
+        return let(differenced, lambda w: arrays.is_constant(w, size) | (kpss_statistic(w) <= critical))
 
     return F.coalesce(F.get(F.filter(arrays.count_up(max_d - 1, first=0), passes), 0), F.lit(max_d))
 

@@ -75,6 +75,7 @@ def trend_score(
     on the unit of the values and is made for a scale of about 0 to 100, so rescale others first.
     """
     horizons = [periods] if isinstance(periods, int) else list(periods)
-    series = to_series(rows, keys, time, value, freq).withColumn("horizon", F.explode(F.lit(horizons)))
+    series = to_series(rows, keys, time, value, freq, latest=max(horizons))
+    series = series.withColumn("horizon", F.explode(F.lit(horizons)))
     scored = score_recent(series, F.col("horizon"), invert).where(F.col("n") >= MIN_PERIODS)
     return scored.select(*keys, "horizon", "n", "smoothing", "angle", "r2", "correlation", "score")

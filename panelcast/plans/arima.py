@@ -70,9 +70,9 @@ def arima_walk_forward(spark: SparkSession, data_dir: str, output_dir: str | Non
     names = ["arima_110", "arima_210_drift", "arima_120"]
     orders = [Order(1, 1, 0), Order(2, 1, 0, with_mean=True), Order(1, 2, 0)]
     tested_months = [12, 15, 15]
-    curvature = arrays.differences(arrays.head("values", F.col("n") - max(tested_months)), F.lit([1, 1]))
+    training = arrays.head("values", F.col("n") - max(tested_months))
     series = at_least(inputs.monthly_series(spark, data_dir), 36)
-    series = packed.screen(series, no_noise=arrays.is_constant(curvature, source="values"))
+    series = packed.screen(series, no_noise=arrays.is_constant_after(training, 1, 1))
     series = Outputs(spark, "arima_walk_forward", output_dir).report_skipped(series, SERIES)
 
     number = F.col("order_no")
@@ -147,7 +147,7 @@ def furniture_sales_forecast(
 
 def sarima_fitted_residuals(spark: SparkSession, data_dir: str, min_months: int = 48) -> DataFrame:
     """One-step predictions and residuals of a (1,1,1)(1,1,1) seasonal ARIMA for each monthly series."""
-    varies = ~arrays.is_constant(arrays.differences("values", F.lit([1, 12])), source="values")
+    varies = ~arrays.is_constant_after("values", 1, 12)
     series = inputs.monthly_series(spark, data_dir).where((F.col("n") >= min_months) & varies)
     how = Estimator(start_grid=_COARSE_GRID, probes=(0.05, 0.01), tolerance=1e-11, descents=12)
     models = arima.fit(arima.with_orders(series, SERIES, [Order(1, 1, 1, 1, 1, 1)]), how=how)

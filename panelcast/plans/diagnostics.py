@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.functions.frequencies import HOUR, MONTH
+from panelcast.functions.frequencies import HOUR, MONTH, WEEK
 from panelcast.models import autoregression
 from panelcast.operators import autocorrelation as correlograms
 from panelcast.operators import packed, stationarity
 from panelcast.operators.causality import granger
+from panelcast.operators.decompose import hp_filter
 from panelcast.operators.diagnostics import diagnose, normality_plot
 from panelcast.operators.resample import aggregate_periods, to_panel
+from panelcast.operators.seasonality import WEEKLY_SMOOTHING
 from panelcast.operators.uplift import uplift_test
 from panelcast.plans import inputs
-from panelcast.plans.inputs import DISTRICT, SERIES, SITE
+from panelcast.plans.inputs import DISTRICT, KEYWORD, SERIES, SITE
 from panelcast.sources.tables import read_table
 
 
@@ -65,6 +67,13 @@ def autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 40) -> Da
     return lags.select("site_id", "lag_no", "autocovariance", "acf", "flat_band", "bartlett_band")
 
 
+def keyword_cycle_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After how many weeks each keyword's interest, without its trend, repeats itself, if it does."""
+    weeks = packed.to_series(read_table(spark, data_dir, "search_interest"), KEYWORD, "week_date", "interest", WEEK)
+    cycles = packed.replace_values(hp_filter(weeks.where(~arrays.is_linear("values")), WEEKLY_SMOOTHING), F.col("cycle"))
+    return correlograms.cycle_length(cycles).select("keyword", "n", "cycle_length", "strength")
+
+
 def _against_band(lags: DataFrame, key: str, measure: str, band: str) -> DataFrame:
     significant = (F.abs(measure) > F.col(band)).alias("significant")
     return lags.select(key, "lag_no", measure, F.col(band).alias("band"), significant)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.functions.columns import named, record
+from panelcast.functions.columns import named, stack
 from panelcast.functions.frequencies import DAY, MONTH
 from panelcast.models import autoregression, evaluation, holt_winters, selection
 from panelcast.models.arima import Estimator, Order
@@ -85,9 +85,8 @@ def ar_model_comparison(
     training = hold_out(at_least(inputs.monthly_series(spark, data_dir), 36 + holdout), holdout)
     searched = screen(autoregression.select_lags(spread(training, *SERIES), max_lag), degenerate=F.isnull("lags"))
     searched = Outputs(spark, "ar_model_comparison", output_dir).report_skipped(searched, SERIES)
-    choices = {"ar1": [1], "ar2": [1, 2], "selected": F.col("lags")}
-    rivals = searched.select("*", F.inline(F.array(*(record(model=name, used=lags) for name, lags in choices.items()))))
-    errors = evaluation.forecast_errors(forecast_linear(autoregression.fit(rivals, F.col("used")), holdout))
+    rivals = stack(searched, "model", "lags", {"ar1": F.lit([1]), "ar2": F.lit([1, 2]), "selected": "lags"})
+    errors = evaluation.forecast_errors(forecast_linear(autoregression.fit(rivals, F.col("lags")), holdout))
     return errors.select("series_id", "model", "lags", "mse")
 
 

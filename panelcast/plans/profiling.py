@@ -8,7 +8,6 @@ from panelcast.functions import arrays
 from panelcast.functions.columns import named, record
 from panelcast.functions.datetimes import date_part
 from panelcast.functions.frequencies import MONTH, WEEK
-from panelcast.functions.numbers import finite
 from panelcast.operators import correlation, packed, profile
 from panelcast.operators.neighbours import most_correlated
 from panelcast.plans import inputs
@@ -21,6 +20,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(read_as_stored(spark, data_dir, "store_orders"))
 
 
+def order_value_counts(spark: SparkSession, data_dir: str, min_count: int = 1) -> DataFrame:
+    """The values of the columns by which order lines are split into series, which exposes misspelt ones."""
+    columns = ["category", "sub_category", "segment", "sales_region", "ship_mode"]
+    return profile.value_counts(read_table(spark, data_dir, "store_orders"), columns, min_count)
+
+
 def series_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each site's traffic."""
     return profile.describe(inputs.traffic_rows(spark, data_dir), SITE, "vehicles")
@@ -85,11 +90,9 @@ def lag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations between each economy's indicators, in levels and in changes."""
-    names = sorted(MACRO_INDICATORS)
     quarters = read_table(spark, data_dir, "macro_quarters")
-    cells = quarters.select("*", F.posexplode(F.array(*map(finite, names))).alias("indicator", "value"))
-    matrix = correlation.correlation_matrix(cells, ["economy_id"], "quarter_end", "indicator", "value")
-    pair = {"indicator_a": F.get(F.lit(names), F.col("a")), "indicator_b": F.get(F.lit(names), F.col("b"))}
+    matrix = correlation.correlate_columns(quarters, ["economy_id"], "quarter_end", sorted(MACRO_INDICATORS))
+    pair = {"indicator_a": F.col("a"), "indicator_b": F.col("b")}
     bases = F.array(
         record(basis="level", **pair, n_pairs=F.col("n_levels"), correlation=F.col("corr_levels")),
         record(basis="diff", **pair, n_pairs=F.col("n_diffs"), correlation=F.col("corr_diffs")),
@@ -99,10 +102,8 @@ def macro_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the keywords of each download move together, before and after differencing removes their trend."""
-    column = F.struct("column_no", "keyword").alias("column")
-    cells = inputs.download_cells(spark, data_dir).groupBy("export_id", "period_date", column)
-    cells = cells.agg(F.avg("interest").alias("interest"))
-    matrix = correlation.correlation_matrix(cells, ["export_id"], "period_date", "column", "interest")
+    cells = inputs.download_cells(spark, data_dir)
+    matrix = correlation.correlate_cells(cells, ["export_id"], "period_date", ["column_no", "keyword"], "interest")
     a, b = F.col("a"), F.col("b")
     return matrix.where(F.col("n_levels") > 0).select(
         "export_id",

@@ -1,20 +1,20 @@
 """Jobs that cut, split, align, fill and rescale series."""
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
 from panelcast.functions.frequencies import MONTH
 from panelcast.functions.numbers import finite, is_finite
-from panelcast.operators import panel
+from panelcast.operators import panel, profile
 from panelcast.operators.custom import series_apply
 from panelcast.operators.long_series import head_and_tail
-from panelcast.operators.profile import minmax_scale as rescale
 from panelcast.operators.resample import resample
 from panelcast.operators.windows import series_window
 from panelcast.plans import inputs
 from panelcast.plans.inputs import KEYWORD, READING_ORDER, SERIES, SITE, TICKER
+from panelcast.sources.generators import gaussian_noise
 from panelcast.sources.tables import read_table
 
 
@@ -77,11 +77,23 @@ def quote_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices rescaled to 0..1 within each ticker and to 0..100 across all tickers."""
-    scaled = rescale(inputs.quotes(spark, data_dir), [], "close_price", "scaled_overall", top=100.0)
-    scaled = rescale(scaled, TICKER, "close_price", "scaled_in_series")
+    scaled = profile.minmax_scale(inputs.quotes(spark, data_dir), [], "close_price", "scaled_overall", top=100.0)
+    scaled = profile.minmax_scale(scaled, TICKER, "close_price", "scaled_in_series")
     return scaled.select("ticker", "trade_date", "scaled_in_series", "scaled_overall")
 
 
+def random_panel(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Beside every monthly series, Gaussian noise with its mean and deviation but no structure in time.
+
+    Running a test or a score on the noise shows how often it finds something where there is nothing.
+    """
+    series = Window.partitionBy(*SERIES)
+    mean, std = F.avg("value").over(series), F.stddev_pop("value").over(series)
+    noise = gaussian_noise(*SERIES, "period", mean=mean, std=std, seed=seed)
+    columns = named(month_date=MONTH.label("period"), observed=F.col("value"), noise=noise)
+    return inputs.monthly_panel(spark, data_dir).select("series_id", *columns)
+
+
 def _number_weeks(weeks: pd.DataFrame) -> pd.DataFrame:
     years = pd.DatetimeIndex(weeks["week_date"]).year
     return weeks.assign(year_no=years, week_in_year=weeks.index - years.searchsorted(years) + 1)

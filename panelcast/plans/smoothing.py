@@ -26,6 +26,17 @@ def quote_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.quotes(spark, data_dir).select("ticker", "trade_date", *shifted)
 
 
+def quote_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each closing price beside its means over the last 5 and 30 trading days and over all days so far."""
+    window = windows.series_window(TICKER, "trade_date")
+    means = named(
+        mean_5=windows.rolling_mean("close_price", window, 5),
+        mean_30=windows.rolling_mean("close_price", window, 30),
+        mean_so_far=windows.expanding_mean("close_price", window),
+    )
+    return inputs.quotes(spark, data_dir).select("ticker", "trade_date", "close_price", *means)
+
+
 def series_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """First, second and seasonal differences of every monthly series."""
     window = windows.series_window(SERIES)
@@ -77,18 +88,15 @@ def smoothing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothed.select("series_id", MONTH.label("period").alias("month_date"), *smoothers, fitted)
 
 
-def _smoothed_months(series: DataFrame, model: Smoother) -> DataFrame:
-    months = unpack(holt_winters.smooth(series, model), SERIES, **{name: name for name in COMPONENTS})
+def _smoothed_months(series: DataFrame, model: Smoother, estimate_start: bool = False) -> DataFrame:
+    months = unpack(holt_winters.smooth(series, model, estimate_start), SERIES, **{name: name for name in COMPONENTS})
     return months.select("series_id", MONTH.label("period").alias("month_date"), *COMPONENTS)
 
 
-def holt_trend_smoothing(spark: SparkSession, data_dir: str, alpha: float = 0.7, beta: float = 0.1) -> DataFrame:
-    """Holt's method on every monthly series with an additive trend and, if positive, a multiplicative one."""
-    series = inputs.monthly_series(spark, data_dir)
-
+def _holt_with_both_trends(series: DataFrame, alpha: float, beta: float, estimate_start: bool) -> DataFrame:
     def with_trend(form: str) -> DataFrame:
         following = holt_winters.project(F.col("level_value"), F.col("trend_value"), form)
-        return _smoothed_months(series, Smoother(form, alpha=alpha, beta=beta)).select(
+        return _smoothed_months(series, Smoother(form, alpha=alpha, beta=beta), estimate_start).select(
             "series_id",
             F.lit(form).alias("trend_form"),
             "month_date",
@@ -101,6 +109,16 @@ def holt_trend_smoothing(spark: SparkSession, data_dir: str, alpha: float = 0.7,
     return with_trend("add").union(with_trend("mul"))
 
 
+def holt_trend_smoothing(spark: SparkSession, data_dir: str, alpha: float = 0.7, beta: float = 0.1) -> DataFrame:
+    """Holt's method on every monthly series with an additive trend and, if positive, a multiplicative one."""
+    return _holt_with_both_trends(inputs.monthly_series(spark, data_dir), alpha, beta, estimate_start=False)
+
+
+def holt_fitted_start(spark: SparkSession, data_dir: str, alpha: float = 0.7, beta: float = 0.1) -> DataFrame:
+    """Holt's method from the level and trend that fit the whole series best, not just its first two months."""
+    return _holt_with_both_trends(inputs.monthly_series(spark, data_dir), alpha, beta, estimate_start=True)
+
+
 def holt_winters_smoothing(
     spark: SparkSession, data_dir: str, alpha: float = 0.7, beta: float = 0.1, gamma: float = 0.7
 ) -> DataFrame:

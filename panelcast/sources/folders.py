@@ -1,34 +1,20 @@
 """Folders of text files as tables with one row per file, and the way back."""
 
-import os
 import uuid
 from collections.abc import Iterator
-from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.sources.filesystem import FileSystem, literal_path, open_in_python
 from panelcast.workspace import spread
 
 FILE_NAME = "file_name"
 TEXT = "csv_text"
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    location = urlparse(folder)
-    if location.scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(location.path)
-    return fs.FileSystem.from_uri(folder)
-
-
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder as Spark understands it: a path without a scheme lies on the default file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
 def _with_file_names(texts: DataFrame) -> DataFrame:
     # Spark gives the name as part of a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -36,12 +22,17 @@ def _with_file_names(texts: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.csv`` file of a folder. Spark passes over files of zero bytes."""
-    return _with_file_names(spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv"))
+    """One row per ``*.csv`` file of a folder, with its ``file_name`` and its content as ``csv_text``."""
+    texts = _with_file_names(spark.read.text(literal_path(folder), wholetext=True, pathGlobFilter="*.csv"))
+    # Spark passes over files of zero bytes, but a failed download has to be reported.
+    files, path = open_in_python(FileSystem(spark, folder).uri(folder))
+    listed = files.get_file_info(fs.FileSelector(path))
+    empty = [(file.base_name, "") for file in listed if file.size == 0 and file.extension == "csv"]
+    return texts.union(spark.createDataFrame(empty, texts.schema)) if empty else texts
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like :func:`read_files`, as a stream of the files that land in the folder."""
+    """Like :func:`read_files`, as a stream of the files that land in the folder, except those of zero bytes."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return _with_file_names(reader.text(folder, wholetext=True, pathGlobFilter="*.csv"))
 
@@ -50,15 +41,15 @@ def unpack_files(archive: DataFrame, name: Column, folder: str) -> int:
     """Write the ``csv_text`` of each row to its own file in ``folder``, and count the files.
 
     Spark's writers cannot name their files, so the tasks write them directly. Each file appears by a
-    rename, which makes a retried task harmless. An empty text becomes one blank line, so that readers
-    still see the file.
+    rename, which makes a retried task harmless. An empty text becomes one blank line, so that a stream
+    still sees the file.
     """
-    folder = _qualified(archive.sparkSession, folder)
-    files, path = _open_folder(folder)
+    folder = FileSystem(archive.sparkSession, folder).uri(folder)
+    files, path = open_in_python(folder)
     files.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _open_folder(folder)
+        files, path = open_in_python(folder)
         for batch in batches:
             for file_name, text in zip(*batch.to_pydict().values()):
                 hidden = f"{path}/.{uuid.uuid4().hex}"

@@ -16,8 +16,8 @@ PERIODS_PER_PIECE = 4096
 
 def _labels(bounds: DataFrame, freq: Frequency) -> DataFrame:
     """Expand a row with the periods ``first`` and ``last`` into one ``label`` per period."""
-    starts = F.sequence("first", "last", F.lit(PERIODS_PER_PIECE))
-    pieces = bounds.where(F.col("first") <= F.col("last")).select(F.explode(starts).alias("first"), "last")
+    starts = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last", F.lit(PERIODS_PER_PIECE)))
+    pieces = bounds.select(F.explode(starts).alias("first"), "last")
     periods = F.sequence("first", F.least("last", F.col("first") + (PERIODS_PER_PIECE - 1)))
     calendar = spread(pieces, "first").select(F.explode(periods).alias("period"))
     return calendar.select(freq.label("period").alias("label"))
@@ -61,7 +61,9 @@ def date_range(
     return _labels(spark.range(1).select(first.alias("first"), last.alias("last")), freq)
 
 
-def gaussian_noise(*identity: ColumnOrName, mean: float = 0.0, std: float = 1.0, seed: int = 0) -> Column:
+def gaussian_noise(
+    *identity: ColumnOrName, mean: Column | float = 0.0, std: Column | float = 1.0, seed: int = 0
+) -> Column:
     """A normal draw that depends only on the ``identity`` columns and the seed.
 
     Unlike ``randn``, it gives a row the same value under any partitioning and in any retried task.

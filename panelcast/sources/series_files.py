@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelcast.functions.columns import bind
 from panelcast.functions.datetimes import parse_time
+from panelcast.functions.numbers import finite
 from panelcast.sources import csv_text
+from panelcast.sources.folders import TEXT
 
 # The ways in which publishers write their times.
 TIME_LAYOUTS = ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%-m/%-d/%Y", "%Y--%-d-%-m", "%Y-%m")
@@ -19,6 +22,10 @@ _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 OK = "ok"
 
 
+def _with_full_year(time: Column) -> Column:
+    return F.regexp_replace(time, _COUNTED_YEAR, "190$1")
+
+
 def parse_series_files(
     files: DataFrame, layouts: Sequence[str] = TIME_LAYOUTS, title_lines: int = 0
 ) -> DataFrame:
@@ -28,10 +35,10 @@ def parse_series_files(
     column of a file is the time, whatever its name. ``status`` is the first of ``bad_width``,
     ``bad_time``, ``missing`` and ``bad_number`` that applies, or else ``ok``; ``line`` is the raw line.
     """
-    carried = [name for name in files.columns if name != csv_text.TEXT]
+    carried = [name for name in files.columns if name != TEXT]
     lines = csv_text.data_lines(csv_text.with_header(files, title_lines), title_lines)
-    time_text = F.regexp_replace(F.trim(csv_text.unquote(F.get("fields", 0))), _COUNTED_YEAR, "190$1")
-    lines = bind(lines.where(F.col("line") != ""), time_text=time_text)
+    time_text = _with_full_year(F.trim(csv_text.unquote(F.get("fields", 0))))
+    lines = bind(lines.dropna(subset="line"), time_text=time_text)
     full_width = F.size("fields") == F.size("header")
     lines = lines.withColumn("observed_at", F.when(full_width, parse_time("time_text", *layouts)))
 
@@ -57,6 +64,19 @@ def parse_series_files(
     )
 
 
+def read_series_csv(
+    spark: SparkSession, path: str, time: str, values: Sequence[str], layouts: Sequence[str] = TIME_LAYOUTS
+) -> DataFrame:
+    """Read files that share one layout: a header, a time column and numeric columns, named as given.
+
+    Unlike :func:`parse_series_files`, this lets Spark split a file of any size. Unreadable cells are NULL.
+    """
+    schema = StructType([StructField(name, StringType()) for name in (time, *values)])
+    texts = spark.read.csv(path, schema, header=True, escape='"')
+    numbers = (finite(F.col(name).try_cast("double")).alias(name) for name in values)
+    return texts.select(parse_time(_with_full_year(F.trim(time)), *layouts).alias(time), *numbers)
+
+
 def accepted_cells(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == OK).drop("status", "line")
 

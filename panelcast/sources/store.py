@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from panelcast.functions.columns import join_on
+from panelcast.sources.filesystem import FileSystem, literal_path
 
 BATCH = "batch"
 
@@ -33,17 +34,15 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self._schema: StructType | None = None
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, path)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending; optionally only those below ``before``."""
-        found = self._files.globStatus(self._hadoop_path(self._folder("*"))) or []
-        numbers = sorted(int(status.getPath().getName().partition("=")[2]) for status in found)
+        numbers = sorted(int(name.partition("=")[2]) for name in self._files.names_starting(self._folder("")))
         return [number for number in numbers if before is None or number < before]
 
     def has(self, batch: int) -> bool:
-        return self._files.exists(self._hadoop_path(self._folder(batch)))
+        return self._files.exists(self._folder(batch))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Store ``rows`` as the given batch, unless it exists, or as the next one. Returns its number."""
@@ -53,8 +52,7 @@ class BatchTable:
         if not self.has(batch):
             staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
             self._write(rows, staging)
-            if not self._files.rename(self._hadoop_path(staging), self._hadoop_path(self._folder(batch))):
-                raise OSError(f"could not publish {staging} as batch {batch}")
+            self._files.rename(staging, self._folder(batch))
         return batch
 
     def publish(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -66,7 +64,7 @@ class BatchTable:
         batches = self.batches() if batches is None else batches
         if not batches:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._load([self._folder(batch) for batch in batches])
+        return self._load([literal_path(self._folder(batch)) for batch in batches])
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those ``rows`` whose keys are not in the table yet."""

@@ -1,6 +1,5 @@
 """Feeds are folders in which Parquet files keep arriving. A stored table can be replayed as one."""
 
-import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.frequencies import frequency
 from panelcast.sources.store import BatchTable, KeyedTable
+from panelcast.workspace import task_count
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -19,9 +19,9 @@ def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: in
 def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
     """Deal a table's rows into the files of a feed, and stream them in that many batches."""
     spark = rows.sparkSession
-    files = batches * math.ceil(rows.rdd.getNumPartitions() / batches)
-    BatchTable(spark, folder).append(rows.repartition(max(files, batches)), batch=0)
-    return read_feed(spark, folder, rows.schema.toDDL(), max(files // batches, 1))
+    files_per_batch = task_count(spark)
+    BatchTable(spark, folder).append(rows.repartition(batches * files_per_batch), batch=0)
+    return read_feed(spark, folder, rows.schema.toDDL(), files_per_batch)
 
 
 def replay_in_order(rows: DataFrame, folder: str, arrival: str, batches: int) -> Iterator[DataFrame]:

@@ -9,12 +9,13 @@ from panelcast.sources.store import BatchTable, KeyedTable
 from panelcast.streaming.feeds import process_available
 from panelcast.workspace import checkpoint
 
+SCHEMA = "keyword string, week_date date, exported_at timestamp_ntz, export_id bigint, interest int, n_cells bigint"
 KEYS = ("keyword", "week_date")
 # Among cells for the same keyword and week, the greatest in these columns wins.
 PRECEDENCE = ("exported_at", "export_id", "interest")
 
 
-def ingest_weekly_exports(files: DataFrame, folder: str) -> DataFrame | None:
+def ingest_weekly_exports(files: DataFrame, folder: str) -> DataFrame:
     """Merge the waiting downloads into ``<folder>/weekly_interest``, and return that table.
 
     ``files`` is a stream with ``export_id``, ``exported_at`` and ``csv_text``. The table keeps the newest
@@ -37,4 +38,4 @@ def ingest_weekly_exports(files: DataFrame, folder: str) -> DataFrame | None:
         table.upsert(merged.select(*KEYS, "winner.*", "n_cells"), number)
 
     process_available(files, folder, merge)
-    return table.current()
+    return table.current() or files.sparkSession.createDataFrame([], SCHEMA)

@@ -41,14 +41,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """One task per core; on a cluster, also no fewer than the session's shuffles start with."""
+    cores = spark.sparkContext.defaultParallelism
+    if _runs_on_one_machine(spark):
+        return cores
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(cores, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Hash ``rows`` over all cores.
 
     Adaptive execution sizes partitions by bytes, and would hand a small table of expensive rows, such
     as model fits, to a single task. An explicit partition count prevents that.
     """
-    spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not _runs_on_one_machine(spark):
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *by)
+    return rows.repartition(task_count(rows.sparkSession), *by)

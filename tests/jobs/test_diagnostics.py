@@ -78,6 +78,17 @@ def test_autocorrelation(tables):
     assert_rows(tables.run(diagnostics.autocorrelation), expected)
 
 
+def test_keyword_cycle_length(tables):
+    expected = []
+    for keyword, y in brute_force.regular_series(tables["search_interest"], "keyword", "week_date", "interest", "W").items():
+        if not is_constant(np.diff(y)):
+            acf, _, bands = correlogram(y - brute_force.hp_trend(y, 129600), len(y) // 2)
+            lag = max((k for k in range(len(acf)) if (acf[:k] < 0).any()), key=acf.__getitem__, default=None)
+            found = lag and acf[lag] > bands[lag] / Z * 2.575829
+            expected.append((keyword, len(y), *((lag, acf[lag]) if found else (None, None))))
+    assert_rows(tables.run(diagnostics.keyword_cycle_length), expected)
+
+
 def test_pacf_yule_walker(tables):
     expected = []
     for key, y in tables.births.items():

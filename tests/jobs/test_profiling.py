@@ -3,7 +3,7 @@ import itertools
 import numpy as np
 import pandas as pd
 
-from panelcast.plans import profiling
+from panelcast.plans import profiling, shaping
 from panelcast.sources.tables import MACRO_INDICATORS, SCHEMAS
 from tests.brute_force import is_constant
 from tests.support import assert_rows
@@ -23,6 +23,15 @@ def test_column_profile(tables):
     assert_rows(tables.run(profiling.column_profile), expected)
 
 
+def test_random_panel_keeps_level_and_spread_but_no_memory(tables):
+    months = tables.run(shaping.random_panel).sort_values(["series_id", "month_date"])
+    assert months.groupby("series_id").size().to_dict() == {key: len(y) for key, y in tables.monthly.items()}
+    series = months.groupby("series_id")["observed"]
+    deviation = series.transform("std", ddof=0)
+    z = ((months.noise - series.transform("mean")) / deviation)[deviation > 1e-9]
+    assert max(abs(z.mean()), abs(z.std() - 1), abs(z.autocorr())) < 4 / np.sqrt(len(z))
+
+
 def test_traffic_quantiles_keep_their_rank_error(tables):
     groups = tables.readings.groupby(["site_id", tables.readings.counted_at.dt.hour]).vehicles
     result = tables.run(profiling.traffic_quantiles_approx).set_index(["site_id", "hour_no"])

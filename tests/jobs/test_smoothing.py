@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 
 from panelcast.plans import decomposition, smoothing
 from tests import brute_force
@@ -53,6 +54,20 @@ def test_holt_trend_smoothing(tables):
     assert_rows(tables.run(smoothing.holt_trend_smoothing), expected)
 
 
+def test_a_fitted_start_is_never_worse_than_the_simple_one(tables):
+    def squared_errors(job):
+        months = tables.run(job).merge(by_month(tables, lambda y: {"observed": y}))
+        return ((months.observed - months.fitted) ** 2).fillna(np.inf).groupby([months.series_id, months.trend_form]).sum()
+
+    fitted, simple = squared_errors(smoothing.holt_fitted_start), squared_errors(smoothing.holt_trend_smoothing)
+    assert (fitted <= simple * (1 + 1e-9) + 1e-9).all()
+    for key, sse in fitted.xs("add", level="trend_form").items():
+        y, slopes = tables.monthly[key], np.eye(14)[:, :2]
+        errors = brute_force.holt_winters_additive(y, 0.7, 0.1, 0, np.zeros(14))[0]
+        slopes = brute_force.holt_winters_additive(0 * y, 0.7, 0.1, 0, slopes)[0]
+        assert sse == pytest.approx(np.sum((errors - slopes @ np.linalg.lstsq(slopes, errors)[0]) ** 2), 1e-9, 1e-9)
+
+
 def test_holt_winters_smoothing(tables):
     expected = []
     for key, y in tables.monthly.items():

@@ -1,11 +1,14 @@
 """Access to a folder of tables through pandas, and the comparison of results."""
 
+from contextlib import contextmanager
 from functools import cached_property
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.sources.tables import SCHEMAS
 from tests import brute_force
@@ -15,6 +18,30 @@ def to_pandas(rows):
     return rows.toArrow().to_pandas(date_as_object=False, coerce_temporal_nanoseconds=True)
 
 
+def from_pandas(spark, frame):
+    """Times stay wall-clock times, and NaN becomes NULL."""
+    table = pa.Table.from_pandas(frame, preserve_index=False)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
+def as_series(spark, *series):
+    """Packed series with the keys 0, 1, 2, ..."""
+    rows = [(key, 0, len(values), [float(value) for value in values]) for key, values in enumerate(series)]
+    return spark.createDataFrame(rows, "key long, start long, n int, values array<double>")
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
