@@ -76,9 +76,9 @@ def quote_calendar_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_first_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's first quote of every year."""
-    first = {"first": F.min(F.struct("trade_date", finite("close_price").alias("close_price"), "volume"))}
-    years = resample(read_table(spark, data_dir, "daily_quotes"), TICKER, "trade_date", "A", first, label="year_end")
-    return years.select("ticker", "year_end", "first.*")
+    quotes = read_table(spark, data_dir, "daily_quotes").withColumn("close_price", finite("close_price"))
+    first = {name: F.min_by(name, "trade_date") for name in ("trade_date", "close_price", "volume")}
+    return resample(quotes, TICKER, "trade_date", "A", first, label="year_end")
 
 
 def resample_business_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.sources import exports, series_files
 from panelcast.sources.folders import FILE_NAME, read_files
 from panelcast.sources.store import BATCH, BatchTable
-from panelcast.workspace import checkpoint
+from panelcast.workspace import checkpoint, spread
 
 Appends = Iterable[tuple[BatchTable, DataFrame]]
 
@@ -24,7 +24,7 @@ def process_new_files(
     Returns the whole content of the tables, in the order in which they were yielded.
     """
     ledger = BatchTable(spark, f"{output_dir}/finished_files")
-    files = checkpoint(ledger.unseen(read_files(spark, input_dir), [FILE_NAME]))
+    files = checkpoint(spread(ledger.unseen(read_files(spark, input_dir), [FILE_NAME]), FILE_NAME))
     tables = []
     for table, rows in process(files):
         table.append(table.unseen(rows, [FILE_NAME]))

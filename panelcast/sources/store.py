@@ -137,6 +137,5 @@ class KeyedTable:
         if len(since_snapshot) == 1:
             return rows.drop(BATCH)
         columns = [name for name in rows.columns if name != BATCH]
-        values = F.struct(*(name for name in columns if name not in self.keys))
-        newest = rows.groupBy(*self.keys).agg(F.max_by(values, BATCH).alias("_newest"))
-        return newest.select(*self.keys, "_newest.*").select(*columns)
+        newest = (F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*newest).select(*columns)

@@ -1,7 +1,7 @@
 """Period totals and forecasts that a streaming aggregation keeps current.
 
-Rows count however late they arrive, so there is no watermark and Spark's state grows with the feed. Give
-large feeds the RocksDB state store.
+Rows count however late they arrive, so there is no watermark and Spark's state, which is partitioned
+and kept on disk, grows with the feed. A batch touches only the state of its own rows.
 """
 
 from collections.abc import Mapping, Sequence

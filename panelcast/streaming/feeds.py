@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.frequencies import frequency
+from panelcast.session import session_settings
 from panelcast.sources.store import BatchTable, KeyedTable
 from panelcast.workspace import task_count
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files in and below a folder, by default all that are waiting in one batch."""
@@ -38,6 +46,20 @@ def replay_in_order(rows: DataFrame, folder: str, arrival: str, batches: int) ->
         yield read_feed(spark, feed.path, rows.schema.toDDL())
 
 
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings under which a query runs.
+
+    Adaptive execution sizes neither stateful shuffles nor file listings, so they get one task per core.
+    State lives on disk, unless the session names another store.
+    """
+    tasks = str(task_count(spark))
+    return {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        **{name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()},
+    }
+
+
 def process_available(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass every waiting batch to ``handle`` with its number, then stop.
 
@@ -45,7 +67,8 @@ def process_available(stream: DataFrame, folder: str, handle: Callable[[DataFram
     so a handler that writes under that number processes each row exactly once.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
+    with session_settings(stream.sparkSession, _query_settings(stream.sparkSession)):
+        writer.option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
 
 
 def upsert_available(changes: DataFrame, folder: str, table: KeyedTable) -> DataFrame:

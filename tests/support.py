@@ -1,6 +1,5 @@
 """Access to a folder of tables through pandas, and the comparison of results."""
 
-from contextlib import contextmanager
 from functools import cached_property
 
 import duckdb
@@ -30,18 +29,6 @@ def as_series(spark, *series):
     return spark.createDataFrame(rows, "key long, start long, n int, values array<double>")
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

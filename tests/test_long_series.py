@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import long_series, profile, windows
 from panelcast.operators.windows import Ewm
-from tests.support import assert_rows, from_pandas, session_settings, to_pandas
+from panelcast.session import session_settings
+from tests.support import assert_rows, from_pandas, to_pandas
 
 KEYS, ORDER = ["key"], ["time", "id"]
 

@@ -8,8 +8,9 @@ from panelcast.models.forecast import forecast_linear, forecast_rows
 from panelcast.models.holt_winters import Smoother
 from panelcast.models.stepwise import auto_arima
 from panelcast.operators.packed import hold_out
+from panelcast.session import session_settings
 from tests import brute_force
-from tests.support import as_series, session_settings, to_pandas
+from tests.support import as_series, to_pandas
 
 KEYS = ["key"]
 
