@@ -267,7 +267,8 @@ def frequency(
     if not isinstance(alias, str):
         return alias
     digits, name = re.fullmatch(r"([1-9][0-9]*)?(.*)", alias).groups()
-    multiple, name = int(digits or 1), _SYNONYMS.get(name, name)
+    multiple = int(digits or 1)
+    name = _SYNONYMS.get(name, name)
     if name in _CLOCK_UNITS:
         return Fixed(dt.timedelta(**{_CLOCK_UNITS[name]: multiple}), origin)
     if name == "D":

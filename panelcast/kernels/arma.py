@@ -48,7 +48,9 @@ def conditional(
         return correlate(by_input, w, ar.order + 1), -correlate(by_input, shocks, ma.order + 1)
 
     long_run = variance * (ma.coefficients.sum(axis=0) / ar.coefficients.sum(axis=0)) ** 2
-    cost, penalty, mean = np.log(variance) / 2, _instability(response[:, 0]), np.zeros(len(lengths))
+    cost = np.log(variance) / 2
+    penalty = _instability(response[:, 0])
+    mean = np.zeros(len(lengths))
     return Likelihood(cost, penalty, variance, mean, long_run / lengths, lambda: shocks[:, 0], gradient)
 
 
@@ -70,7 +72,8 @@ def _cross_products(
             result[: len(columns) - delay, 0] += columns[delay:, delay]
         return result
 
-    filtered, early = widen(ar.multiply(x)), widen(x[: ar.order])
+    filtered = widen(ar.multiply(x))
+    early = widen(x[: ar.order])
     filtered *= inside
     corner = lagged(ar.coefficients[:0:-1], ar.order)[::-1]
     excess = np.einsum("tks,kcs->tcs", corner, early)
@@ -80,7 +83,8 @@ def _cross_products(
         """The gradients of ``trace(weights @ products) / 2`` by the coefficients and by ``x``."""
         by_filtered = narrow(np.einsum("tis,ijs->tjs", filtered, weights))
         by_excess = np.einsum("tis,ijs->tjs", excess, weights)
-        by_ar, by_x = correlate(by_filtered, x, ar.order + 1), ar.multiply(by_filtered[::-1])[::-1]
+        by_ar = correlate(by_filtered, x, ar.order + 1)
+        by_x = ar.multiply(by_filtered[::-1])[::-1]
         by_ar[1:] -= np.einsum("ktcs,tcs->ks", lagged(early, ar.order), by_excess)
         by_x[: ar.order] -= narrow(np.einsum("tks,tcs->kcs", corner, by_excess))
         return by_ar, by_x
@@ -92,9 +96,12 @@ def _sweep(matrix: np.ndarray, pivots: range) -> np.ndarray:
     """Sweep in place, leaving minus the inverse in the swept block. Returns its log-determinant."""
     log_determinant = np.zeros(matrix.shape[2])
     for k in pivots:
-        pivot, row = matrix[k, k].copy(), matrix[k] / matrix[k, k]
+        pivot = matrix[k, k].copy()
+        row = matrix[k] / matrix[k, k]
         matrix -= matrix[:, k, None] * row
-        matrix[k], matrix[:, k], matrix[k, k] = row, row, -1 / pivot
+        matrix[k] = row
+        matrix[:, k] = row
+        matrix[k, k] = -1 / pivot
         log_determinant += np.log(pivot)
     return log_determinant
 
@@ -109,17 +116,21 @@ def exact(
     """
     p, q = ar.order, ma.order
     inputs = np.zeros((max(q + len(w), p), 3, len(lengths)))
-    inputs[0, 0], inputs[q:, 1], inputs[q : q + len(w), 2] = 1.0, with_mean, w
+    inputs[0, 0] = 1.0
+    inputs[q:, 1] = with_mean
+    inputs[q : q + len(w), 2] = w
     inside = (np.arange(len(inputs))[:, None, None] < lengths + q).astype(float)
     x = np.where(inside, ma.divide(inputs), 0.0)
     products, reverse = _cross_products(ar, x, q, inside)
     precision, reverse_precision = _cross_products(ar, inputs[:p, :1], p, 1.0)
 
-    of_unknowns, of_process = _sweep(products, range(q)), -_sweep(precision, range(p))
+    of_unknowns = _sweep(products, range(q))
+    of_process = -_sweep(precision, range(p))
     unknowns_covariance = -products[:q, :q]
     products[q, q] += ~with_mean
     _sweep(products, range(q, q + 1))
-    squares, residual = products[-1, -1], np.concatenate([-products[-1, :-1], np.ones((1, len(lengths)))])
+    squares = products[-1, -1]
+    residual = np.concatenate([-products[-1, :-1], np.ones((1, len(lengths)))])
     variance = squares / lengths
 
     def shocks() -> np.ndarray:
@@ -146,7 +157,8 @@ def innovations(ar: LagPolynomial, ma: LagPolynomial, w: np.ndarray) -> np.ndarr
     """
     size = max(ar.order, ma.order + 1) + 1
     left, right = (np.pad(each.coefficients, ((0, size - each.order - 1), (0, 0))) for each in (ar, ma))
-    equations, lags = np.zeros((w.shape[1], size, size)), np.arange(size)
+    equations = np.zeros((w.shape[1], size, size))
+    lags = np.arange(size)
     for power in lags:
         equations[:, lags, np.abs(lags - power)] += left[power, :, None]
     moments = correlate(right[:, None], ar.divide(right[:, None]), size)
@@ -155,13 +167,20 @@ def innovations(ar: LagPolynomial, ma: LagPolynomial, w: np.ndarray) -> np.ndarr
     def advance(state: np.ndarray) -> np.ndarray:
         return np.concatenate([state[1:], -np.sum(left[:0:-1] * state, axis=0, keepdims=True)])
 
-    variance, gain, change = covariances[0], covariances[1:], covariances[1:]
-    predicted, errors, weight = np.zeros_like(gain), np.empty_like(w), -1 / variance
+    variance = covariances[0]
+    gain = covariances[1:]
+    change = covariances[1:]
+    predicted = np.zeros_like(gain)
+    errors = np.empty_like(w)
+    weight = -1 / variance
     for t in range(len(w)):
         errors[t] = w[t] - predicted[0]
         predicted = advance(predicted) + gain * (errors[t] / variance)
-        lead, moved, earlier = change[0], advance(change), variance
-        change, gain = moved - gain * (lead / variance), gain + moved * (weight * lead)
+        lead = change[0]
+        moved = advance(change)
+        earlier = variance
+        change = moved - gain * (lead / variance)
+        gain = gain + moved * (weight * lead)
         variance = variance + weight * lead**2
         weight = weight * earlier / variance
     return errors

@@ -18,10 +18,12 @@ from panelcast.kernels.ragged import Ragged
 FACTORS = ("ar", "ma", "sar", "sma")
 METHODS = ("exact", "conditional", "unconstrained")
 
-_SIGNS = np.array([-1.0, 1.0, -1.0, 1.0])
-_STEPS = 100
+_MOVING_AVERAGES = ("ma", "sma")
+_STEPS_PER_DESCENT = 100
+# A descent is repeated if probing or mirroring afterwards moves a coefficient further than this.
+_SETTLED = 1e-4
 _SMALL_STEP = 1e-7
-_LARGEST_ROOT = 1 - 1e-6
+_JUST_BELOW_ONE = 1 - 1e-6
 
 
 def _ar_lags(orders: np.ndarray, season: int) -> np.ndarray:
@@ -65,7 +67,7 @@ class Estimator:
         return wanted * (self.method != "exact")
 
 
-def _from_partials(partials: np.ndarray) -> np.ndarray:
+def _stationary_weights(partials: np.ndarray) -> np.ndarray:
     """The stationary autoregression with these partial autocorrelations, which run along the last index."""
     weights = partials.copy()
     for k in range(1, weights.shape[-1]):
@@ -79,7 +81,7 @@ def _made_invertible(ma: np.ndarray) -> np.ndarray:
     companion[:, :1] = -ma[:, None]
     roots = np.linalg.eigvals(companion).astype(complex)
     roots /= np.maximum(np.abs(roots), 1) ** 2
-    roots /= np.maximum(np.abs(roots) / _LARGEST_ROOT, 1)
+    roots /= np.maximum(np.abs(roots) / _JUST_BELOW_ONE, 1)
     product = np.zeros((len(ma), ma.shape[1] + 1), dtype=complex)
     product[:, 0] = 1
     for root in roots.T:
@@ -93,107 +95,138 @@ def polynomials(factors: list[np.ndarray], season: int) -> tuple[LagPolynomial,
 
 
 class _Models:
-    """Models that are padded with zero coefficients to one ``shape``, on standardised series."""
+    """The likelihoods of models on standardised series, with coefficients padded by zeros to one ``shape``.
+
+    Methods take one row of coefficients, or one point of the search, for each model listed in ``rows``.
+    """
 
     def __init__(
         self, w: Ragged, orders: np.ndarray, with_mean: np.ndarray, shape: np.ndarray, season: int, how: Estimator
     ):
-        self.w, self.with_mean, self.season, self.how = w, with_mean, season, how
-        self.factor = np.repeat(np.arange(len(FACTORS)), shape)
-        self.lag = np.concatenate([np.arange(size) for size in shape])
-        self.free = self.lag < orders[:, self.factor]
+        self.w = w
+        self.with_mean = with_mean
+        self.season = season
+        self.how = how
         self.burn_in = how.skipped_shocks(orders, season)
+        # For each column of coefficients: its factor, its place in that, and which models have it.
+        self.factor = np.repeat(FACTORS, shape)
+        self.place = np.concatenate([np.arange(size) for size in shape])
+        self.free = self.place < np.repeat(orders, shape, axis=1)
 
-    def coefficients(self, x: np.ndarray) -> np.ndarray:
+    def coefficients(self, points: np.ndarray) -> np.ndarray:
         """The conditional search runs over angles, whose sines are partial autocorrelations."""
-        return self._expand(np.sin(x)) if self.how.method == "conditional" else x
+        return self._from_partials(np.sin(points)) if self.how.method == "conditional" else points
 
-    def _expand(self, partials: np.ndarray) -> np.ndarray:
-        signed = (-sign * _LARGEST_ROOT * partials[..., self.factor == k] for k, sign in enumerate(_SIGNS))
-        return np.concatenate([-sign * _from_partials(each) for sign, each in zip(_SIGNS, signed)], axis=-1)
+    def _from_partials(self, partials: np.ndarray) -> np.ndarray:
+        coefficients = np.empty_like(partials)
+        for name in FACTORS:
+            own = self.factor == name
+            sign = -1 if name in _MOVING_AVERAGES else 1
+            coefficients[..., own] = sign * _stationary_weights(sign * _JUST_BELOW_ONE * partials[..., own])
+        return coefficients
 
     def likelihoods(self, coefficients: np.ndarray, rows: np.ndarray) -> Iterator[tuple]:
+        """Tile by tile: the positions within ``rows``, the AR and MA polynomials, and the likelihood."""
         for tile, w, lengths in self.w.take(rows).tiles():
-            ar, ma = polynomials([coefficients[tile].T[self.factor == k] for k in range(4)], self.season)
+            ar, ma = polynomials([coefficients[tile].T[self.factor == name] for name in FACTORS], self.season)
             if self.how.method == "exact":
                 yield tile, ar, ma, arma.exact(ar, ma, w, lengths, self.with_mean[rows[tile]])
             else:
                 yield tile, ar, ma, arma.conditional(ar, ma, w, lengths, self.burn_in[rows[tile]])
 
-    def value(self, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        value = np.empty(len(rows))
-        for tile, _, _, fit in self.likelihoods(self.coefficients(x), rows):
-            value[tile] = fit.cost + fit.penalty
-        return value
-
-    def by_coefficient(self, coefficients: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        value, gradient = np.empty(len(rows)), np.empty(coefficients.shape)
-        for tile, ar, ma, fit in self.likelihoods(coefficients, rows):
-            (by_ar, by_sar), (by_ma, by_sma) = map(LagPolynomial.chain, (ar, ma), fit.gradient())
-            value[tile] = fit.cost + fit.penalty
+    def cost(self, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        cost = np.empty(len(rows))
+        for tile, _, _, likelihood in self.likelihoods(self.coefficients(points), rows):
+            cost[tile] = likelihood.cost + likelihood.penalty
+        return cost
+
+    def gradient_by_coefficient(self, coefficients: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cost = np.empty(len(rows))
+        gradient = np.empty(coefficients.shape)
+        for tile, ar, ma, likelihood in self.likelihoods(coefficients, rows):
+            by_ar_power, by_ma_power = likelihood.gradient()
+            by_ar, by_sar = ar.chain(by_ar_power)
+            by_ma, by_sma = ma.chain(by_ma_power)
+            cost[tile] = likelihood.cost + likelihood.penalty
             gradient[tile] = np.concatenate([-by_ar, by_ma, -by_sar, by_sma]).T
-        return value, gradient
+        return cost, gradient
 
-    def _objective(self, x: np.ndarray, rows: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        coefficients = self.coefficients(x)
-        value, gradient = self.by_coefficient(coefficients, rows)
+    def gradient_by_point(self, points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        coefficients = self.coefficients(points)
+        cost, gradient = self.gradient_by_coefficient(coefficients, rows)
         if self.how.method == "conditional":
             # Coefficients are linear in each partial autocorrelation, so a unit step gives the slope.
-            slopes = self._expand(np.sin(x)[:, None] + np.eye(x.shape[1])) - coefficients[:, None]
-            gradient = dot(slopes, gradient[:, None]) * np.cos(x)
-        return value, gradient * free[rows]
-
-    def _descend_once(self, x: np.ndarray, rows: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Better points for some of the models, and which of them are final."""
-        found, arrived = minimize(
-            lambda points, some: self._objective(points, rows[some], free), x, self.how.tolerance, _STEPS
-        )
-        x = found.copy()
-        if self.how.probes:
-            hops = np.kron(np.outer(self.how.probes, [1, -1]).reshape(-1, 1), np.eye(x.shape[1]))
-            x = best_nearby(lambda points, some: self.value(points, rows[some]), x, hops, free[rows])
-        if self.how.method == "exact":
-            for moving_average in (self.factor == 1, self.factor == 3):
-                x[:, moving_average] = _made_invertible(x[:, moving_average])
-        return x * free[rows], arrived & (np.abs(x - found).max(axis=1) < 1e-4)
-
-    def _descend(self, x: np.ndarray, free: np.ndarray) -> np.ndarray:
-        """Move the ``free`` entries of ``x`` to a local optimum, in place. Returns which models got there."""
-        done = ~free.any(axis=1)
-        for _ in range(self.how.descents):
-            rows = np.flatnonzero(~done)
-            if len(rows):
-                x[rows], done[rows] = self._descend_once(x[rows], rows, free)
-        return done
-
-    def search(self) -> tuple[np.ndarray, np.ndarray]:
-        """The coefficients of every model, and whether its search converged."""
-        x, leading = np.zeros(self.free.shape), self.free & (self.lag == 0)
-        if self.how.nested:
-            leading &= np.cumsum(leading, axis=1) == 1
-        if self.how.start_grid and leading.any():
-            grid = itertools.product(*(self.how.start_grid if used else [0.0] for used in leading.any(axis=0)))
-            x = best_nearby(self.value, x, np.array(list(grid)), leading)
-        if self.how.nested:
-            self._descend(x, leading)
-        converged = self._descend(x, self.free)
-        return self.coefficients(x), converged
-
-    def std_errors(self, coefficients: np.ndarray) -> np.ndarray:
-        """From the curvature of the likelihood; NaN where it is flat or bends the wrong way."""
-        rows, identity = np.arange(len(coefficients)), np.eye(coefficients.shape[1])
-        curvature = np.zeros((len(rows), *identity.shape))
-        at_optimum = self.by_coefficient(coefficients, rows)[1]
-        for k, step in enumerate(_SMALL_STEP * identity):
-            curvature[:, k] = (self.by_coefficient(coefficients + step, rows)[1] - at_optimum) / _SMALL_STEP
-        curvature = np.where(self.free[:, None] & self.free[:, :, None], np.nan_to_num(curvature), identity)
-        strengths, axes = np.linalg.eigh(curvature)
-        variances = dot(axes**2, np.where(strengths > 0, 1 / strengths, np.nan)[:, None])
-        return np.sqrt(variances / (self.w.lengths - self.burn_in)[:, None])
+            stepped = self._from_partials(np.sin(points)[:, None] + np.eye(points.shape[1]))
+            gradient = dot(stepped - coefficients[:, None], gradient[:, None]) * np.cos(points)
+        return cost, gradient
+
+
+def _descend_once(models: _Models, start: np.ndarray, rows: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Better points for the models ``rows``, changed only where ``free``, and which of them are final."""
+
+    def objective(points: np.ndarray, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cost, gradient = models.gradient_by_point(points, rows[some])
+        return cost, gradient * free[some]
+
+    how = models.how
+    found, arrived = minimize(objective, start, how.tolerance, _STEPS_PER_DESCENT)
+    best = found.copy()
+    if how.probes:
+        hops = np.vstack([sign * distance * np.eye(free.shape[1]) for distance in how.probes for sign in (1, -1)])
+        best = best_nearby(lambda points, some: models.cost(points, rows[some]), best, hops, free)
+    if how.method == "exact":
+        for name in _MOVING_AVERAGES:
+            own = models.factor == name
+            best[:, own] = _made_invertible(best[:, own])
+    return best * free, arrived & (np.abs(best - found).max(axis=1) < _SETTLED)
+
+
+def _descend(models: _Models, points: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Move the ``free`` entries of all models' points to a local optimum, in place. Returns which got there."""
+    done = ~free.any(axis=1)
+    for _ in range(models.how.descents):
+        rows = np.flatnonzero(~done)
+        if len(rows):
+            points[rows], done[rows] = _descend_once(models, points[rows], rows, free[rows])
+    return done
+
+
+def _search(models: _Models) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficients of every model, and whether its search converged."""
+    how = models.how
+    points = np.zeros(models.free.shape)
+    leading = models.free & (models.place == 0)
+    if how.nested:
+        leading &= np.cumsum(leading, axis=1) == 1
+    if how.start_grid and leading.any():
+        grid = itertools.product(*(how.start_grid if used else [0.0] for used in leading.any(axis=0)))
+        points = best_nearby(models.cost, points, np.array(list(grid)), leading)
+    if how.nested:
+        _descend(models, points, leading)
+    converged = _descend(models, points, models.free)
+    return models.coefficients(points), converged
+
+
+def _std_errors(models: _Models, coefficients: np.ndarray) -> np.ndarray:
+    """From the curvature of the likelihood; NaN where it is flat or bends the wrong way."""
+    rows = np.arange(len(coefficients))
+    identity = np.eye(coefficients.shape[1])
+    curvature = np.zeros((len(rows), *identity.shape))
+    _, at_optimum = models.gradient_by_coefficient(coefficients, rows)
+    for k, step in enumerate(_SMALL_STEP * identity):
+        _, beside = models.gradient_by_coefficient(coefficients + step, rows)
+        curvature[:, k] = (beside - at_optimum) / _SMALL_STEP
+    both_free = models.free[:, None] & models.free[:, :, None]
+    strengths, axes = np.linalg.eigh(np.where(both_free, np.nan_to_num(curvature, posinf=0, neginf=0), identity))
+    variances = dot(axes**2, np.where(strengths > 0, 1 / strengths, np.nan)[:, None])
+    return np.sqrt(variances / (models.w.lengths - models.burn_in)[:, None])
 
 
 def _standardised(w: Ragged, with_mean: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    result, centre, scale = w.blank(), np.zeros(len(w)), np.zeros(len(w))
+    """The series less a centre and over a scale, with both. Only a model with a mean gets a centre."""
+    result = w.blank()
+    centre = np.zeros(len(w))
+    scale = np.zeros(len(w))
     for rows, values, lengths in w.tiles():
         centre[rows] = with_mean[rows] * values.sum(axis=0) / lengths
         values = np.where(np.arange(len(values))[:, None] < lengths, values - centre[rows], 0.0)
@@ -207,23 +240,27 @@ def _fit_shape(
 ) -> pa.StructArray:
     w, centre, scale = _standardised(w, with_mean)
     models = _Models(w, orders, with_mean, shape, season, how)
-    coefficients, converged = models.search()
+    coefficients, converged = _search(models)
 
-    cost, variance, mean, mean_variance = statistics = np.zeros((4, len(w)))
+    cost, variance, mean, mean_variance = np.zeros((4, len(w)))
     lag_weights = np.zeros((len(w), _ar_lags(shape, season)))
     shock_weights, last_shocks = np.zeros((2, len(w), _ma_lags(shape, season)))
-    for tile, ar, ma, fit in models.likelihoods(coefficients, np.arange(len(w))):
-        statistics[:, tile] = fit.cost, np.maximum(fit.variance, 0), fit.mean, fit.mean_variance
-        lag_weights[tile], shock_weights[tile] = -ar.coefficients[1:].T, ma.coefficients[1:].T
-        last_shocks[tile] = lagged(fit.shocks(), ma.order)[w.lengths[tile] - 1, :, np.arange(len(tile))]
+    for tile, ar, ma, likelihood in models.likelihoods(coefficients, np.arange(len(w))):
+        cost[tile] = likelihood.cost
+        variance[tile] = np.maximum(likelihood.variance, 0)
+        mean[tile] = likelihood.mean
+        mean_variance[tile] = likelihood.mean_variance
+        lag_weights[tile] = -ar.coefficients[1:].T
+        shock_weights[tile] = ma.coefficients[1:].T
+        last_shocks[tile] = lagged(likelihood.shocks(), ma.order)[w.lengths[tile] - 1, :, np.arange(len(tile))]
 
     nobs = w.lengths - models.burn_in
-    errors = models.std_errors(coefficients) if how.std_errors else np.full(coefficients.shape, np.nan)
+    errors = _std_errors(models, coefficients) if how.std_errors else np.full(coefficients.shape, np.nan)
     errors = np.column_stack([errors, scale * np.sqrt(mean_variance)])
     own_lags = np.arange(lag_weights.shape[1]) < _ar_lags(orders, season)[:, None]
     own_shocks = np.arange(shock_weights.shape[1]) < _ma_lags(orders, season)[:, None]
     return ragged.struct(
-        **{name: ragged.lists(coefficients, models.free & (models.factor == k)) for k, name in enumerate(FACTORS)},
+        **{name: ragged.lists(coefficients, models.free & (models.factor == name)) for name in FACTORS},
         mu=ragged.numbers(centre + scale * mean),
         std_errors=ragged.lists(errors, np.column_stack([models.free, with_mean])),
         sigma2=ragged.numbers(variance * scale**2),
@@ -247,11 +284,10 @@ def fit(w: Ragged, orders: np.ndarray, with_mean: np.ndarray, season: int, how:
     padding = (orders > 2) * (orders % 2) if how.method == "exact" else orders.max(axis=0) - orders
     shapes = orders + padding
     results, places = [], []
-    with np.errstate(all="ignore"):
-        for shape in np.unique(shapes[enough], axis=0):
-            rows = np.flatnonzero(enough & (shapes == shape).all(axis=1))
-            results.append(_fit_shape(w.take(rows), orders[rows], with_mean[rows], shape, season, how))
-            places.append(rows)
+    for shape in np.unique(shapes[enough], axis=0):
+        rows = np.flatnonzero(enough & (shapes == shape).all(axis=1))
+        results.append(_fit_shape(w.take(rows), orders[rows], with_mean[rows], shape, season, how))
+        places.append(rows)
     if not results:
         return pa.nulls(len(w))
     order = np.argsort(np.concatenate([*places, np.flatnonzero(~enough)]))

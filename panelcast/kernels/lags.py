@@ -42,11 +42,14 @@ def _divide(factor: np.ndarray, x: np.ndarray) -> np.ndarray:
     To keep the Python loops short, the recursion runs in all blocks of time at once, beside its response
     to each value before a block. The blocks are then joined up in order.
     """
-    order, (steps, columns, series) = len(factor) - 1, x.shape
-    size, weights = max(_STEPS_PER_BLOCK, order), factor[:0:-1].copy()
+    order = len(factor) - 1
+    steps, columns, series = x.shape
+    size = max(_STEPS_PER_BLOCK, order)
+    weights = factor[:0:-1].copy()
     blocks = _fold(x, size).swapaxes(0, 1).reshape(size, -1, series)
     work = np.zeros((order + size, order + blocks.shape[1], series))
-    work[:order, :order], work[order:, order:] = np.eye(order)[:, :, None], blocks
+    work[:order, :order] = np.eye(order)[:, :, None]
+    work[order:, order:] = blocks
     for t in range(size):
         work[t + order] -= np.einsum("kcs,ks->cs", work[t : t + order], weights)
     responses = work[order:, :order]

@@ -1,44 +1,49 @@
-"""Quasi-Newton descent on many small, unrelated problems at once."""
+"""Quasi-Newton descent on many small, unrelated problems at once. Arrays have one row per problem."""
 
 from collections.abc import Callable
 
 import numpy as np
 
-# Takes one point per problem and the problems' numbers; returns their values and gradients.
+# Both take some points and the number of the problem that each belongs to. An objective adds gradients.
+Cost = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _LONGEST_MOVE = 0.3
 _POINTS_PER_CALL = 65_536
 
+# Wolfe's conditions: the share of the promised gain that a step must bring, and of the slope that may remain.
+_ENOUGH_GAIN = 1e-4
+_REMAINING_SLOPE = 0.9
+
 
 def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Inner products along the last index, summed strictly in order so that zero padding changes nothing."""
     return np.cumsum(left * right, axis=-1)[..., -1]
 
 
-def best_nearby(
-    value_of: Callable[[np.ndarray, np.ndarray], np.ndarray], x: np.ndarray, hops: np.ndarray, free: np.ndarray
-) -> np.ndarray:
-    """For each row of ``x``, the lowest among itself and the points that ``hops`` of its free entries reach."""
-    best, hops = x.copy(), np.vstack([np.zeros(x.shape[1]), hops])
+def best_nearby(cost: Cost, x: np.ndarray, hops: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """For each row of ``x``, the cheapest among itself and the points that ``hops`` of its free entries reach."""
+    best = x.copy()
+    hops = np.vstack([np.zeros(x.shape[1]), hops])
     per_call = max(_POINTS_PER_CALL // len(hops), 1)
     for rows in np.split(np.arange(len(x)), range(per_call, len(x), per_call)):
         points = x[rows, None] + hops * free[rows, None]
-        values = value_of(np.concatenate(points), np.repeat(rows, len(hops))).reshape(len(rows), -1)
-        best[rows] = points[np.arange(len(rows)), np.argmin(np.where(np.isnan(values), np.inf, values), axis=1)]
+        costs = cost(np.concatenate(points), np.repeat(rows, len(hops))).reshape(len(rows), -1)
+        cheapest = np.argmin(np.where(np.isnan(costs), np.inf, costs), axis=1)
+        best[rows] = points[np.arange(len(rows)), cheapest]
     return best
 
 
-def _bfgs_update(inverse: np.ndarray, move: np.ndarray, change: np.ndarray) -> np.ndarray:
-    curvature, mapped = dot(move, change)[:, None], dot(inverse, change[:, None])
+def _updated_inverse(inverse: np.ndarray, move: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """The BFGS estimate of the inverse Hessian, after a move that brought this change of the gradient."""
+    curvature = dot(move, change)[:, None]
+    mapped = dot(inverse, change[:, None])
     partner = ((1 + dot(change, mapped)[:, None] / curvature) * move / 2 - mapped) / curvature
     return inverse + partner[:, :, None] * move[:, None] + move[:, :, None] * partner[:, None]
 
 
-def minimize(
-    objective: Objective, start: np.ndarray, tolerance: float = 1e-9, max_steps: int = 500
-) -> tuple[np.ndarray, np.ndarray]:
-    """A local minimum for each row of ``start``, by BFGS, and whether it was reached within ``max_steps``.
+def minimize(objective: Objective, start: np.ndarray, tolerance: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """A local minimum for each row of ``start``, and whether it was reached within that many ``steps``.
 
     Every step tries one point for each unfinished problem in a single call of the objective. Problems keep
     their own step lengths, so none waits for another's line search or is affected by it.
@@ -48,25 +53,34 @@ def minimize(
     inverse = np.tile(np.eye(x.shape[1]), (len(x), 1, 1))
     planned = -gradient
     active = np.isfinite(value) & (dot(gradient, gradient) > 0)
-    for _ in range(max_steps):
+    for _ in range(steps):
         rows = np.flatnonzero(active)
         if not len(rows):
             break
-        move = planned[rows] / np.maximum(np.abs(planned[rows]).max(axis=1, keepdims=True) / _LONGEST_MOVE, 1)
+        excess = np.abs(planned[rows]).max(axis=1, keepdims=True) / _LONGEST_MOVE
+        move = planned[rows] / np.maximum(excess, 1)
         new_value, new_gradient = objective(x[rows] + move, rows)
-        promised, gained = -dot(gradient[rows], move), value[rows] - new_value
-        better = gained >= 1e-4 * promised
-        levelled = better & (-dot(new_gradient, move) <= 0.9 * promised)
+        promised = -dot(gradient[rows], move)
+        gained = value[rows] - new_value
+        better = gained >= _ENOUGH_GAIN * promised
+        levelled = better & (-dot(new_gradient, move) <= _REMAINING_SLOPE * promised)
 
         # Still falling steeply: go on further. Overshot: return to the bottom of the implied parabola.
         shorter = np.clip(np.nan_to_num(promised / (promised - gained) / 2), 0.1, 0.5)
         planned[rows] = move * np.where(better, 3.0, shorter)[:, None]
+
+        # Levelled off: learn from the change of slope and take a new direction.
         turning = rows[levelled]
-        inverse[turning] = _bfgs_update(inverse[turning], move[levelled], new_gradient[levelled] - gradient[turning])
+        change = new_gradient[levelled] - gradient[turning]
+        inverse[turning] = _updated_inverse(inverse[turning], move[levelled], change)
         planned[turning] = -dot(inverse[turning], new_gradient[levelled, None])
 
         moved = rows[better]
-        x[moved], value[moved], gradient[moved] = x[moved] + move[better], new_value[better], new_gradient[better]
+        x[moved] += move[better]
+        value[moved] = new_value[better]
+        gradient[moved] = new_gradient[better]
+
+        # A line search is given up only when next to nothing is left to gain along it.
         expected = -dot(gradient[rows], planned[rows])
         active[rows] = np.where(levelled, expected + gained > tolerance, expected > tolerance**1.5)
     return x, ~active

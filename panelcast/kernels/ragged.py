@@ -8,6 +8,8 @@ import pyarrow as pa
 
 # The number of values per matrix at which the work arrays of a kernel still fit the processor's cache.
 TILE_SIZE = 32_768
+# For kernels that keep few work arrays.
+LARGE_TILE = 8 * TILE_SIZE
 
 
 @dataclass(frozen=True)

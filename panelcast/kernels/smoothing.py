@@ -14,8 +14,13 @@ from panelcast.kernels.ragged import Ragged
 # How a component is put onto a level and taken off again.
 _FORMS = {"add": (np.add, np.subtract), "mul": (np.multiply, np.divide)}
 
+# The values of alpha, beta and gamma among which a search picks its start.
 _START_WEIGHTS = ((0.1, 0.5, 0.9), (0.1,), (0.1, 0.5))
+_GAUSS_NEWTON_STEPS = 4
 _SMALL_STEP = 1e-6
+_RIDGE = 1e-13
+# Squared errors below this, on a series scaled to 1, are floating-point noise.
+_PERFECT_FIT = 1e-20
 # Weights that magnify the start state more than this fit the past only by an accident of that state.
 _LARGEST_GROWTH = 100.0
 
@@ -62,11 +67,16 @@ class Smoother:
 
     def run(self, y: np.ndarray, weights: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
         """The one-step predictions. Each period's new level, trend and season are appended to ``trace``."""
-        (grow, growth), (put_on, take_off) = _FORMS[self.trend], _FORMS[self.seasonal or "add"]
-        (alpha, beta, gamma), (level, trend, *seasons) = weights, state
-        fitted, (level_kept, trend_kept, season_kept) = np.empty((len(y), *level.shape)), 1 - weights
+        grow, growth = _FORMS[self.trend]
+        put_on, take_off = _FORMS[self.seasonal or "add"]
+        alpha, beta, gamma = weights
+        level, trend, *seasons = state
+        fitted = np.empty((len(y), *level.shape))
+        level_kept, trend_kept, season_kept = 1 - weights
         for t, phase in zip(range(len(y)), itertools.cycle(range(self.phases))):
-            base, season, earlier = grow(level, trend), seasons[phase], level
+            base = grow(level, trend)
+            season = seasons[phase]
+            earlier = level
             put_on(base, season, out=fitted[t])
             level = alpha * take_off(y[t], season) + level_kept * base
             trend = beta * growth(level, earlier) + trend_kept * trend
@@ -76,51 +86,67 @@ class Smoother:
                 trace.append((level, trend, seasons[phase]))
         return fitted
 
-    def best_start(self, y: np.ndarray, inside: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The start state with the least squared error, by Gauss-Newton; one step is exact if additive.
-
-        The last seasonal term stays put, because the level can make up for a shift of them all.
-        """
-        state = self.simple_start(y)
-        nudges = _SMALL_STEP * np.eye(len(state), k=1)[:, :, None]
-        for _ in range(1 if self.is_additive else 4):
-            fitted = np.where(inside[:, None], self.run(y, weights, state[:, None] + nudges), y[:, None])
-            slopes = (fitted[:, 1:] - fitted[:, :1]) / _SMALL_STEP
-            stable = (np.abs(slopes[:, -1 if self.seasonal else 0]) <= _LARGEST_GROWTH).all(axis=0)
-            normal = np.where(stable, np.einsum("tis,tjs->ijs", slopes, slopes), 0.0).T
-            normal += np.eye(len(state) - 1) * (1e-13 * normal + 1e-12)
-            pull = np.einsum("tis,ts->is", slopes, y - fitted[:, 0]).T
-            state[:-1] += np.where(stable, np.linalg.solve(normal, pull[:, :, None])[:, :, 0].T, np.nan)
-        return state
-
-    def fit(self, series: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """Weights and start states, a row per series, that minimise the squared one-step errors.
-
-        Only the weights are searched, as angles whose squared sines they are; each trial gets its best state.
-        """
-        free = np.tile([weight is None for weight in self.weights], (len(series), 1))
-        given = np.array([weight or 0.0 for weight in self.weights])
-        nudges = _SMALL_STEP * np.eye(3, 4, k=1)[:, :, None]
-        states = np.empty((len(series), 2 + self.phases))
-        in_units_of_y = np.array([True, self.trend == "add", *[self.seasonal != "mul"] * self.phases])
-
-        def objective(angles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            costs = np.empty((4, len(rows)))
-            for tile, y, lengths in series.take(rows).tiles():
-                size = np.maximum(np.abs(y).max(axis=0), np.finfo(float).tiny)
-                y, inside = y / size, np.arange(len(y))[:, None] < lengths
-                weights = np.sin(np.ascontiguousarray(angles[tile].T)[:, None] + nudges) ** 2
-                state = self.best_start(y, inside, weights[:, 0])
-                errors = y[:, None] - self.run(y, weights, np.repeat(state[:, None], 4, axis=1))
-                costs[:, tile] = np.log(np.sum(np.where(inside[:, None], errors, 0.0) ** 2, axis=0) + 1e-20) / 2
-                states[rows[tile]] = state.T * np.where(in_units_of_y, size[:, None], 1.0)
-            return costs[0], (costs[1:] - costs[0]).T / _SMALL_STEP * free[rows]
-
-        grid = np.arcsin(np.sqrt(list(itertools.product(*_START_WEIGHTS))))
-        angles = np.where(free, grid[0], np.arcsin(np.sqrt(given)))
-        with np.errstate(all="ignore"):
-            if free.any():
-                angles = best_nearby(lambda x, rows: objective(x, rows)[0], angles, grid[1:] - grid[0], free)
-                angles, _ = minimize(objective, angles, tolerance=1e-7, max_steps=60)
-            objective(angles, np.arange(len(series)))
-        return np.where(free, np.sin(angles) ** 2, given), states
+
+def _best_start(model: Smoother, y: np.ndarray, inside: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The start state with the least squared error, by Gauss-Newton; one step is exact for an additive model.
+
+    The last seasonal term stays put, because the level can make up for a shift of them all. The state is
+    NaN where the weights are unstable.
+    """
+    state = model.simple_start(y)
+    identity = np.eye(len(state) - 1)
+    nudges = _SMALL_STEP * np.eye(len(state), k=1)[:, :, None]
+    for _ in range(1 if model.is_additive else _GAUSS_NEWTON_STEPS):
+        fitted = np.where(inside[:, None], model.run(y, weights, state[:, None] + nudges), y[:, None])
+        slopes = (fitted[:, 1:] - fitted[:, :1]) / _SMALL_STEP
+        growth = np.abs(slopes[:, -1 if model.seasonal else 0]).max(axis=0)
+        stable = growth <= _LARGEST_GROWTH
+        normal = np.where(stable, np.einsum("tis,tjs->ijs", slopes, slopes), 0.0).T
+        pull = np.einsum("tis,ts->is", slopes, y - fitted[:, 0]).T
+        step = np.linalg.solve(normal + _RIDGE * identity * (normal + 1), pull[:, :, None])[:, :, 0].T
+        state[:-1] += np.where(stable, step, np.nan)
+    return state
+
+
+def _trials(model: Smoother, series: Ragged, angles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For one set of weights per series: its cost, the gradient of that, and its best start state.
+
+    At the best state, a small change of the weights gains nothing from a new state, so one state serves
+    for the whole gradient.
+    """
+    costs = np.empty((4, len(series)))
+    states = np.empty((len(series), 2 + model.phases))
+    nudges = _SMALL_STEP * np.eye(3, 4, k=1)[:, :, None]
+    in_units_of_y = np.array([True, model.trend == "add", *[model.seasonal != "mul"] * model.phases])
+    for rows, values, lengths in series.tiles():
+        size = np.maximum(np.abs(values).max(axis=0), np.finfo(float).tiny)
+        y = values / size
+        inside = np.arange(len(y))[:, None] < lengths
+        weights = np.sin(np.ascontiguousarray(angles[rows].T)[:, None] + nudges) ** 2
+        state = _best_start(model, y, inside, weights[:, 0])
+        errors = y[:, None] - model.run(y, weights, np.repeat(state[:, None], len(costs), axis=1))
+        squares = np.sum(np.where(inside[:, None], errors, 0.0) ** 2, axis=0)
+        costs[:, rows] = np.log(squares + _PERFECT_FIT) / 2
+        states[rows] = state.T * np.where(in_units_of_y, size[:, None], 1.0)
+    return costs[0], (costs[1:] - costs[0]).T / _SMALL_STEP, states
+
+
+def learn(model: Smoother, series: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and start states, a row per series, that minimise the squared one-step errors.
+
+    Only the open weights are searched, as angles whose squared sines they are.
+    """
+    free = np.tile([weight is None for weight in model.weights], (len(series), 1))
+    given = np.array([weight or 0.0 for weight in model.weights])
+
+    def objective(angles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cost, gradient, _ = _trials(model, series.take(rows), angles)
+        return cost, gradient * free[rows]
+
+    grid = np.arcsin(np.sqrt(list(itertools.product(*_START_WEIGHTS))))
+    angles = np.where(free, grid[0], np.arcsin(np.sqrt(given)))
+    if free.any():
+        angles = best_nearby(lambda points, rows: objective(points, rows)[0], angles, grid[1:] - grid[0], free)
+        angles, _ = minimize(objective, angles, tolerance=1e-7, steps=60)
+    _, _, states = _trials(model, series, angles)
+    return np.where(free, np.sin(angles) ** 2, given), states

@@ -21,7 +21,7 @@ from panelcast.kernels import arma, estimation, ragged
 from panelcast.kernels.estimation import FACTORS, Estimator
 from panelcast.kernels.ragged import Ragged
 from panelcast.models.summary import coefficient_rows, information_criteria
-from panelcast.operators.packed import map_batches, replace_values
+from panelcast.operators.packed import last_period, map_batches, replace_values
 from panelcast.workspace import spread
 
 ORDER_COLUMNS = ("p", "d", "q", "sp", "sd", "sq", "with_mean")
@@ -112,7 +112,7 @@ def fit(series: DataFrame, season: int = 12, how: Estimator = Estimator()) -> Da
     return models.withColumns(
         {
             "last_values": F.reverse(arrays.tail("values", F.array_size("lag_weights"))),
-            "last_period": F.col("start") + F.col("n") - 1,
+            "last_period": last_period(),
             **information_criteria(parameters),
         }
     )

@@ -11,7 +11,7 @@ from panelcast.functions import arrays
 from panelcast.functions.columns import bind
 from panelcast.kernels.regression import Regression, lag_columns
 from panelcast.models.summary import coefficient_rows, information_criteria
-from panelcast.operators.packed import map_series, replace_values
+from panelcast.operators.packed import last_period, map_series, replace_values
 
 # The search among subsets of lags holds 2 ** max_lag models in memory.
 MAX_SUBSET_LAG = 20
@@ -31,7 +31,9 @@ def _fit(y: np.ndarray, lags: np.ndarray) -> tuple | None:
     fit = _regress(y, lags)
     if fit is None:
         return None
-    weights, coefficients, variance = np.zeros(lags.max(initial=0)), fit.coefficients(), fit.ssr / fit.rows
+    weights = np.zeros(lags.max(initial=0))
+    coefficients = fit.coefficients()
+    variance = fit.ssr / fit.rows
     weights[lags - 1] = coefficients[1:]
     return coefficients[0], weights, fit.std_errors(variance), variance, fit.rows, fit.perfect
 
@@ -53,7 +55,7 @@ def fit(series: DataFrame, lags: Column | Sequence[int] | int) -> DataFrame:
             "shock_weights": arrays.empty(),
             "last_values": F.reverse(arrays.tail("values", F.array_size("lag_weights"))),
             "last_shocks": arrays.empty(),
-            "last_period": F.col("start") + F.col("n") - 1,
+            "last_period": last_period(),
             "loglik": -F.col("nobs") * (F.log(2 * math.pi * F.col("sigma2")) + 1) / 2,
         }
     )

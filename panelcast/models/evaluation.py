@@ -1,4 +1,4 @@
-"""Judge forecasts against held-out values, and choose among candidates by the result."""
+"""Compare forecasts with held-out values, and choose among candidates by the result."""
 
 from collections.abc import Sequence
 

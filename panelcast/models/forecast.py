@@ -33,7 +33,8 @@ def _continue(history: Column, inputs: Column) -> Column:
 
 def forecast_linear(models: DataFrame, horizon: int) -> DataFrame:
     """Add ``forecasts`` and ``responses`` to models in the linear form, taking future shocks as zero."""
-    steps, shock_weights = arrays.count_up(horizon), F.col("shock_weights")
+    steps = arrays.count_up(horizon)
+    shock_weights = F.col("shock_weights")
 
     def known_part(step: Column) -> Column:
         return F.col("constant") + arrays.dot(F.slice(shock_weights, step, F.size(shock_weights)), "last_shocks")

@@ -12,8 +12,8 @@ from panelcast.functions import arrays
 from panelcast.functions.columns import ColumnOrName, record
 from panelcast.kernels import ragged
 from panelcast.kernels.ragged import Ragged
-from panelcast.kernels.smoothing import Smoother
-from panelcast.operators.packed import map_batches
+from panelcast.kernels.smoothing import Smoother, learn
+from panelcast.operators.packed import last_period, map_batches
 
 COMPONENTS = ("fitted", "level_value", "trend_value", "season_value")
 
@@ -33,6 +33,22 @@ def project(level: Column, trend: Column, form: str, steps: Column | int = 1) ->
     return level + steps * trend if form == "add" else level * F.pow(trend, steps)
 
 
+def _paths(values: Ragged, model: Smoother, estimate_start: bool) -> pa.StructArray:
+    if estimate_start or None in model.weights:
+        weights, starts = learn(model, values)
+    else:
+        weights = np.tile(model.weights, (len(values), 1))
+        starts = None
+    outputs = {name: values.blank() for name in COMPONENTS}
+    for rows, y, _ in values.tiles(ragged.LARGE_TILE):
+        trace = []
+        start = model.simple_start(y) if starts is None else starts[rows].T
+        fitted = model.run(y, weights[rows].T, start, trace)
+        for output, path in zip(outputs.values(), [fitted, *np.swapaxes(trace, 0, 1)]):
+            output.put(rows, path)
+    return ragged.struct(**{name: output.to_arrow(only_finite=False) for name, output in outputs.items()})
+
+
 def smooth(series: DataFrame, model: Smoother, estimate_start: bool = False) -> DataFrame:
     """Add arrays of each period's one-step prediction ``fitted`` and its new level, trend and season.
 
@@ -40,21 +56,28 @@ def smooth(series: DataFrame, model: Smoother, estimate_start: bool = False) ->
     the model leaves a weight open. Series that do not suit the model are left out. A multiplicative trend
     can run away after a huge jump, and then shows as infinite or NaN.
     """
-    learn = estimate_start or None in model.weights
-
-    def run(values: Ragged) -> pa.StructArray:
-        weights, starts = model.fit(values) if learn else (np.tile(model.weights, (len(values), 1)), None)
-        outputs = {name: values.blank() for name in COMPONENTS}
-        with np.errstate(all="ignore"):
-            for rows, y, _ in values.tiles(8 * ragged.TILE_SIZE):
-                trace = []
-                fitted = model.run(y, weights[rows].T, starts[rows].T if learn else model.simple_start(y), trace)
-                for output, path in zip(outputs.values(), [fitted, *np.swapaxes(trace, 0, 1)]):
-                    output.put(rows, path)
-        return ragged.struct(**{name: output.to_arrow(only_finite=False) for name, output in outputs.items()})
-
     fields = ", ".join(f"{name} array<double>" for name in COMPONENTS)
-    return map_batches(series.where(suits(model)), run, fields, "values")
+    suitable = series.where(suits(model))
+    return map_batches(suitable, lambda values: _paths(values, model, estimate_start), fields, "values")
+
+
+def _fit(values: Ragged, model: Smoother) -> pa.StructArray:
+    weights, starts = learn(model, values)
+    ends = np.empty_like(starts)
+    sse = np.empty(len(values))
+    for rows, y, lengths in values.tiles():
+        trace = []
+        errors = y - model.run(y, weights[rows].T, starts[rows].T, trace)
+        sse[rows] = np.sum(np.where(np.arange(len(y))[:, None] < lengths, errors, 0.0) ** 2, axis=0)
+        last_season = lengths - np.arange(model.phases, 0, -1)[:, None]
+        levels, trends, seasons = (np.take_along_axis(path, last_season, 0) for path in np.swapaxes(trace, 0, 1))
+        ends[rows] = np.vstack([levels[-1], trends[-1], seasons]).T
+    return ragged.struct(
+        **{name: ragged.numbers(column) for name, column in zip(("alpha", "beta", "gamma"), weights.T)},
+        start_state=ragged.lists(starts),
+        last_state=ragged.lists(ends),
+        sse=ragged.numbers(sse),
+    )
 
 
 def fit(series: DataFrame, model: Smoother) -> DataFrame:
@@ -63,31 +86,18 @@ def fit(series: DataFrame, model: Smoother) -> DataFrame:
     States list level, trend and the seasonal terms of the coming periods; ``last_state`` is the one after
     the final period. Series that do not suit the model are left out.
     """
-
-    def run(values: Ragged) -> pa.StructArray:
-        weights, starts = model.fit(values)
-        ends, sse = np.empty_like(starts), np.empty(len(values))
-        with np.errstate(all="ignore"):
-            for rows, y, lengths in values.tiles():
-                trace, columns = [], np.arange(len(rows))
-                errors = y - model.run(y, weights[rows].T, starts[rows].T, trace)
-                sse[rows] = np.sum(np.where(np.arange(len(y))[:, None] < lengths, errors, 0.0) ** 2, axis=0)
-                last_season = np.array(trace)[lengths - np.arange(model.phases, 0, -1)[:, None], :, columns]
-                ends[rows] = np.column_stack([last_season[-1, :, :2], last_season[:, :, 2].T])
-        learned = dict(zip(("alpha", "beta", "gamma"), map(ragged.numbers, weights.T)))
-        states = {"start_state": ragged.lists(starts), "last_state": ragged.lists(ends)}
-        return ragged.struct(**learned, **states, sse=ragged.numbers(sse))
-
-    models = map_batches(series.where(suits(model)), run, _MODEL_FIELDS, "values")
-    return models.withColumns({"sigma2": F.col("sse") / F.col("n"), "last_period": F.col("start") + F.col("n") - 1})
+    models = map_batches(series.where(suits(model)), lambda values: _fit(values, model), _MODEL_FIELDS, "values")
+    return models.withColumns({"sigma2": F.col("sse") / F.col("n"), "last_period": last_period()})
 
 
 def forecast(models: DataFrame, model: Smoother, horizon: int) -> DataFrame:
     """Add ``forecasts`` and ``responses`` to a table from :func:`fit`. Only additive models have responses."""
-    state, steps = F.col("last_state"), arrays.count_up(horizon)
+    state = F.col("last_state")
+    steps = arrays.count_up(horizon)
 
     def ahead(step: Column) -> Column:
-        base, season = project(state[0], state[1], model.trend, step), F.get(state, 2 + (step - 1) % model.phases)
+        base = project(state[0], state[1], model.trend, step)
+        season = F.get(state, 2 + (step - 1) % model.phases)
         return base * season if model.seasonal == "mul" else base + season
 
     def response(step: Column) -> Column:
@@ -103,7 +113,8 @@ def final_holt_state(values: ColumnOrName, alpha: float, beta: float) -> Column:
     first = F.get(values, 0)
 
     def update(state: Column, value: Column) -> Column:
-        level, trend = state["level_value"], state["trend_value"]
+        level = state["level_value"]
+        trend = state["trend_value"]
         correction = alpha * (value - level - trend)
         return record(level_value=level + trend + correction, trend_value=trend + beta * correction)
 

@@ -30,7 +30,10 @@ class ModelStore:
         lags: Sequence[int] | int,
         min_periods: int,
     ):
-        self.keys, self.freq, self.lags, self.min_periods = list(keys), freq, lags, min_periods
+        self.keys = list(keys)
+        self.freq = freq
+        self.lags = lags
+        self.min_periods = min_periods
         self._totals = BatchTable(spark, f"{folder}/period_totals")
         self._models = KeyedTable(spark, f"{folder}/models", keys)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.functions.columns import bind, named, record
+from panelcast.functions.columns import bind, join_on, record
 from panelcast.models import arima
 from panelcast.models.arima import Estimator
 from panelcast.operators.stationarity import kpss_differences, seasonal_differences
@@ -50,25 +50,28 @@ def _reachable(origin: Column, moves: list[tuple], limits: Sequence[int]) -> Col
     return F.array_distinct(F.transform(F.from_json(F.lit(json.dumps(moves)), "array<array<int>>"), moved))
 
 
-def _advance(state: DataFrame, keys: Sequence[str], limits: Sequence[int], season: int, how: Estimator) -> DataFrame:
-    """Fit every ``pending`` choice, add it to ``tried``, and keep the ``best`` model."""
-    carried = [name for name in state.columns if name not in (*keys, "pending")]
-    candidates = spread(state.select(*keys, *carried, F.inline("pending")), *keys, *_CHOICE)
-    models = arima.fit(candidates, season, how)
-    model = F.struct(*(name for name in models.columns if name not in state.columns))
-    merit = F.struct(_cost(F.col), *_CHOICE)
-    trace = F.sort_array(F.collect_list(F.struct(*_CHOICE, "aic")))
-    results = models.groupBy(*keys).agg(
-        *(F.first(name).alias(name) for name in carried), *named(_new=trace, _leader=F.min_by(model, merit))
+def _fit_pending(state: DataFrame, keys: Sequence[str], season: int, how: Estimator) -> DataFrame:
+    """Fit every ``pending`` choice. Gives each series' list of ``_new`` results and the ``_leader`` among them."""
+    series = [*keys, "start", "n", "values", "d", "sd"]
+    models = arima.fit(spread(state.select(*series, F.inline("pending")), *keys, *_CHOICE), season, how)
+    model = F.struct(*(name for name in models.columns if name not in series))
+    return models.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(*_CHOICE, "aic"))).alias("_new"),
+        F.min_by(model, F.struct(_cost(F.col), *_CHOICE)).alias("_leader"),
     )
+
+
+def _advance(state: DataFrame, results: DataFrame, keys: Sequence[str], limits: Sequence[int]) -> DataFrame:
+    """Add new results to ``tried``, keep the ``best`` model, and list its untried neighbours as ``pending``."""
     tried, best = F.col("_new"), F.col("_leader")
-    if "best" in carried:
+    if "best" in state.columns:
         tried = F.concat("tried", tried)
         best = F.when(_cost(best.getField) < _cost(F.col("best").getField), best).otherwise(F.col("best"))
-    results = bind(results, tried=tried, best=best).drop("_new", "_leader")
+    state = bind(join_on(state, results, keys), tried=tried, best=best).drop("_new", "_leader")
     done = F.transform("tried", lambda choice: choice.dropFields("aic"))
     pending = F.array_except(_reachable(F.col("best"), _MOVES, limits), done)
-    return results.withColumn("pending", F.filter(pending, lambda _: F.col("best.aic").isNotNull()))
+    # A perfect fit cannot be beaten, and a series whose every fit failed has nowhere to go.
+    return state.withColumns({"pending": pending, "finished": F.isnull("best.aic") | (F.size(pending) == 0)})
 
 
 def auto_arima(
@@ -92,9 +95,10 @@ def auto_arima(
     series = bind(series, _adjusted=arrays.differences("values", F.array_repeat(F.lit(season), F.col("sd"))))
     series = bind(series, d=kpss_differences("_adjusted")).drop("_adjusted")
     empty = record(**dict.fromkeys(_ORDERS, 0), with_mean=_may_have_mean())
-    searching, finished = series.withColumn("pending", _reachable(empty, _FIRST_MOVES, limits)), []
+    searching = checkpoint(series.withColumn("pending", _reachable(empty, _FIRST_MOVES, limits)))
+    finished = []
     while not finished or not searching.isEmpty():
-        state = checkpoint(_advance(searching, keys, limits, season, how))
-        finished.append(state.where(F.size("pending") == 0))
-        searching = state.where(F.size("pending") > 0)
+        state = checkpoint(_advance(searching, _fit_pending(searching, keys, season, how), keys, limits))
+        finished.append(state.where("finished"))
+        searching = state.where(~F.col("finished"))
     return functools.reduce(DataFrame.unionByName, finished).select(*series.columns, "best.*", "tried")

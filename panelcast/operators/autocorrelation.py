@@ -28,7 +28,9 @@ def _lagged_products(x: np.ndarray, max_lag: int) -> np.ndarray:
 
 def _durbin_levinson(acf: np.ndarray) -> np.ndarray:
     """The last Yule-Walker coefficient of every order, for each column of a tile."""
-    pacf, weights, error = np.ones_like(acf), np.zeros_like(acf), acf[0]
+    pacf = np.ones_like(acf)
+    weights = np.zeros_like(acf)
+    error = acf[0]
     for k in range(1, len(acf)):
         pacf[k] = (acf[k] - np.sum(weights[1:k] * acf[k - 1 : 0 : -1], axis=0)) / error
         weights[1:k] -= pacf[k] * weights[k - 1 : 0 : -1]
@@ -38,11 +40,12 @@ def _durbin_levinson(acf: np.ndarray) -> np.ndarray:
 
 def _correlogram(values: Ragged, max_lags: np.ndarray) -> pa.StructArray:
     autocovariance = Ragged.of([_lagged_products(x, max_lag) for x, max_lag in zip(values, max_lags)])
-    acf, pacf = autocovariance.blank(), autocovariance.blank()
-    with np.errstate(all="ignore"):
-        for rows, covariances, _ in autocovariance.tiles():
-            acf.put(rows, covariances / covariances[0])
-            pacf.put(rows, _durbin_levinson(covariances / covariances[0]))
+    acf = autocovariance.blank()
+    pacf = autocovariance.blank()
+    for rows, covariances, _ in autocovariance.tiles():
+        correlations = covariances / covariances[0]
+        acf.put(rows, correlations)
+        pacf.put(rows, _durbin_levinson(correlations))
     return ragged.struct(autocovariance=autocovariance.to_arrow(), acf=acf.to_arrow(), pacf=pacf.to_arrow())
 
 
@@ -63,7 +66,8 @@ def panel_autocorrelation(panel: DataFrame, keys: Sequence[str], max_lag: int) -
 
     The rows stream through one window, and only sums of products are kept.
     """
-    in_order, deviation = windows.series_window(keys), F.col("_deviation")
+    in_order = windows.series_window(keys)
+    deviation = F.col("_deviation")
     mean = F.avg("value").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     earlier = {f"_lag_{k}": windows.shift(deviation, in_order, k) for k in range(1, max_lag + 1)}
     lagged = panel.withColumn("_deviation", F.col("value") - mean).withColumns(earlier)
@@ -114,9 +118,10 @@ def cycle_length(series: DataFrame, level: float = 0.99) -> DataFrame:
     That is the highest autocorrelation once the correlogram has been negative, within half the series'
     length. Both are NULL unless it lies outside the Bartlett band. Remove any trend beforehand.
     """
-    lags = bind(correlogram(series, F.floor(F.col("n") / 2)), _dip=F.array_position(F.transform("acf", lambda r: r < 0), True))
-    later = F.transform("acf", lambda r, lag: F.when(F.col("_dip").between(1, lag), r))
-    lags = bind(bind(lags, _later=later), _lag=(F.array_position("_later", F.array_max("_later")) - 1).cast("int"))
+    lags = correlogram(series, F.floor(F.col("n") / 2))
+    lags = bind(lags, _after_dip=F.array_position(F.transform("acf", lambda r: r < 0), True))
+    lags = bind(lags, _later=F.transform("acf", lambda r, lag: F.when(F.col("_after_dip").between(1, lag), r)))
+    lags = bind(lags, _lag=(F.array_position("_later", F.array_max("_later")) - 1).cast("int"))
     peak = F.get("acf", F.col("_lag"))
     found = peak > bartlett_band(F.col("_lag"), level)
     return lags.select(*series.columns, *named(cycle_length=F.when(found, F.col("_lag")), strength=F.when(found, peak)))

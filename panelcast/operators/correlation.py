@@ -28,7 +28,8 @@ def _pearson(x: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> tuple[list
         return np.where(both, values - mean[:, None], 0.0)
 
     dx, dy = deviations(x), deviations(others)
-    spread_x, spread_y = np.linalg.norm(dx, axis=1), np.linalg.norm(dy, axis=1)
+    spread_x = np.linalg.norm(dx, axis=1)
+    spread_y = np.linalg.norm(dy, axis=1)
     noise = NEGLIGIBLE * np.sqrt(count)
     defined = (spread_x > noise * sizes[0]) & (spread_y > noise * sizes[1:])
     correlation = np.clip((dx * dy).sum(axis=1) / np.where(defined, spread_x * spread_y, 1.0), -1, 1)
@@ -36,10 +37,12 @@ def _pearson(x: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> tuple[list
 
 
 def _upper_triangle(lengths: np.ndarray, times: np.ndarray, values: np.ndarray) -> tuple[list]:
-    width, steps = len(lengths), np.unique(times, return_inverse=True)[1]
+    width = len(lengths)
+    steps = np.unique(times, return_inverse=True)[1]
     levels = np.full((width, steps.max() + 1), np.nan)
     levels[np.repeat(np.arange(width), lengths), steps] = values
-    changes, sizes = np.diff(levels, axis=1), np.abs(np.nan_to_num(levels)).max(axis=1)
+    changes = np.diff(levels, axis=1)
+    sizes = np.abs(np.nan_to_num(levels)).max(axis=1)
     entries = []
     for a in range(width - 1):
         in_levels = _pearson(levels[a], levels[a + 1 :], sizes[a:])
@@ -81,8 +84,8 @@ def correlate_cells(cells: DataFrame, keys: Sequence[str], time: str, column: Se
     means = cells.where(is_finite(value)).groupBy(*keys, *column, time).agg(F.avg(value).alias(value))
     columns = means.groupBy(*keys, *column).agg(F.collect_list(F.struct(time, value)).alias("rows"))
     rows = F.col("rows")
-    columns = columns.select(*keys, record(name=F.struct(*column), times=rows[time], values=rows[value]).alias("column"))
-    tables = spread(columns, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list("column")).alias("columns"))
+    packed = record(name=F.struct(*column), times=rows[time], values=rows[value])
+    tables = spread(columns, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(packed)).alias("columns"))
     return _matrix_rows(tables, keys)
 
 

@@ -67,9 +67,12 @@ def polynomial_trends(panel: DataFrame, keys: Sequence[str], degrees: Sequence[i
     periods than the degree.
     """
     series = Window.partitionBy(*keys)
-    n, x = F.col("_n").cast("double"), F.col("_index") - (F.col("_n") - 1) / 2
+    n = F.col("_n").cast("double")
+    x = F.col("_index") - (F.col("_n") - 1) / 2
     fitted = panel.withColumns({"_n": series_length(keys), "_index": row_index(keys)})
-    previous, basis, trends = F.lit(0.0), F.lit(1.0), [F.avg("value").over(series)]
+    previous = F.lit(0.0)
+    basis = F.lit(1.0)
+    trends = [F.avg("value").over(series)]
     for k in range(max(degrees)):
         previous, basis = basis, x * basis - k * k * (n * n - k * k) / (16 * k * k - 4) * previous
         weight = F.try_divide(F.sum(F.col("value") * basis).over(series), F.sum(basis * basis).over(series))
@@ -121,7 +124,7 @@ def hp_filter(series: DataFrame, smoothing: Column | float = 1600.0) -> DataFram
 
     def split(values: Ragged, smoothing: np.ndarray) -> pa.StructArray:
         trend, cycle = values.blank(), values.blank()
-        for rows, y, lengths in values.tiles(8 * ragged.TILE_SIZE):
+        for rows, y, lengths in values.tiles(ragged.LARGE_TILE):
             swings = np.where(lengths >= 3, _hodrick_prescott_cycle(y, lengths, smoothing[rows]), np.nan)
             trend.put(rows, y - swings)
             cycle.put(rows, swings)

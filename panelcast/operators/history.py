@@ -19,7 +19,8 @@ def merge_newest(history: KeyedTable, reports: DataFrame, precedence: Sequence[s
 
     The order of merges does not matter, and merging the same reports again writes no rows.
     """
-    changes, stored = newest(reports, history.keys, precedence), history.current()
+    changes = newest(reports, history.keys, precedence)
+    stored = history.current()
     if stored is not None:
         stored = stored.select(*history.keys, F.struct(*precedence).alias("_stored"))
         wins = F.isnull("_stored") | (F.struct(*precedence) > F.col("_stored"))

@@ -40,7 +40,7 @@ def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
 
 
 def _attach_carry(blocks: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Only one series can run into a block from earlier ones, so there is at most one row per partition.
+    # Only a block's first and last series reach beyond it, so there are at most two rows per partition.
     return join_on(blocks, F.broadcast(carry), [*keys, BLOCK], "left")
 
 
@@ -97,17 +97,34 @@ def rolling(
 
 
 def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], terms: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    terms: Mapping[str, Column],
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add, under each name in ``terms``, the sum of that term over the series so far. NULL adds nothing."""
-    zero_filled = {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()}
-    blocks = checkpoint(_sorted_blocks(rows.withColumns(zero_filled), keys, order))
-    totals = blocks.groupBy(*keys, BLOCK).agg(*(F.sum(name).alias(name) for name in terms))
-    carried = {f"_before_{name}": F.sum(name).over(_earlier_blocks(keys)) for name in terms}
-    carry = totals.select(*keys, BLOCK, *named(**carried)).where(F.col(next(iter(carried))).isNotNull())
-    so_far = Window.partitionBy(*keys, BLOCK).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0)) for name in terms}
-    return _attach_carry(blocks, carry, keys).withColumns(sums).drop(BLOCK, _ROW, *carried)
+    """Add the sum of each of ``terms`` over the series so far, and of each of ``totals`` over all of it.
+
+    NULL adds nothing.
+    """
+    totals = totals or {}
+    summed = {name: F.coalesce(term, F.lit(0)) for name, term in {**terms, **totals}.items()}
+    blocks = checkpoint(_sorted_blocks(rows.withColumns(summed), keys, order))
+
+    all_blocks = Window.partitionBy(*keys)
+    outside = {name: F.sum(name).over(_earlier_blocks(keys)) for name in terms}
+    outside |= {name: F.sum(name).over(all_blocks) - F.col(name) for name in totals}
+    summaries = blocks.groupBy(*keys, BLOCK).agg(*(F.sum(name).alias(name) for name in summed))
+    summaries = summaries.withColumns({"_outside": record(**outside), "_blocks": F.count("*").over(all_blocks)})
+    carry = summaries.where(F.col("_blocks") > 1).select(*keys, BLOCK, "_outside")
+
+    def full_sum(name: str) -> Column:
+        last = Window.unboundedFollowing if name in totals else Window.currentRow
+        frame = Window.partitionBy(*keys, BLOCK).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, last)
+        return F.sum(name).over(frame) + F.coalesce(F.col("_outside")[name], F.lit(0))
+
+    finished = _attach_carry(blocks, carry, keys).withColumns({name: full_sum(name) for name in summed})
+    return finished.drop(BLOCK, _ROW, "_outside")
 
 
 def expanding_means(
@@ -153,7 +170,8 @@ def _scan_block(
         counted = 1 if last_row is None else last_row[_ROW][0].as_py()
         results = {_ROW: since_start + np.where(since_start == index, counted, 1)}
         for name, (decay, gain) in factors.items():
-            states, reach = batch[name].to_numpy() * np.where(since_start > 0, gain, 1.0), 1
+            states = batch[name].to_numpy() * np.where(since_start > 0, gain, 1.0)
+            reach = 1
             while reach <= since_start.max():
                 states[reach:] += np.where(since_start[reach:] >= reach, decay**reach * states[:-reach], 0.0)
                 reach *= 2

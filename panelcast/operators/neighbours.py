@@ -43,7 +43,9 @@ def _join_cells(vectors: DataFrame, total: int, width: int, count: int) -> DataF
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def nearest(units: Ragged) -> pa.StructArray:
-        matrix, cells, closeness = units.flat.astype(np.float32).reshape(-1, width), [], []
+        matrix = units.flat.astype(np.float32).reshape(-1, width)
+        cells = []
+        closeness = []
         for piece in np.array_split(matrix, math.ceil(len(matrix) * len(shared.value) / _SCORES_AT_ONCE)):
             scores = piece @ shared.value.T
             cells.append(np.argpartition(-scores, reach - 1, axis=1)[:, :reach])
@@ -73,7 +75,8 @@ def _best_in_shard(shard: pa.Table, count: int) -> pa.Table:
     scores = units[asking] @ units.T
     scores[np.arange(len(asking)), asking] = -np.inf
     count = min(count, len(units) - 1)
-    asking, found = np.repeat(asking, count), np.argpartition(-scores, count, axis=1)[:, :count].ravel()
+    asking = np.repeat(asking, count)
+    found = np.argpartition(-scores, count, axis=1)[:, :count].ravel()
     # Summed pair by pair, so that a pair gets the very same number in every shard where it meets.
     correlation = np.sum(units[asking] * units[found], axis=1).clip(-1, 1)
     names = shard["name"]

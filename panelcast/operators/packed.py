@@ -6,6 +6,7 @@ is 1,200 values. Every later step is row by row, and Spark can spread it evenly
 
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,9 +81,14 @@ def to_series(
 
 def unpack(series: DataFrame, carried: Sequence[str], **columns: str) -> DataFrame:
     """One row per ``period``. Each keyword names a column and the array, of length ``n``, it comes from."""
-    rows = series.select("*", F.explode(arrays.count_up(F.col("n") - 1, first=0)).alias("_index"))
-    elements = (F.get(array, F.col("_index")).alias(name) for name, array in columns.items())
-    return rows.select(*carried, (F.col("start") + F.col("_index")).alias("period"), *elements)
+    zipped = F.arrays_zip(*(F.col(array).alias(name) for name, array in columns.items()))
+    rows = series.select(*carried, "start", F.posexplode(zipped).alias("_index", "_elements"))
+    return rows.select(*carried, (F.col("start") + F.col("_index")).alias("period"), "_elements.*")
+
+
+def last_period() -> Column:
+    """The period of a packed series' last value."""
+    return F.col("start") + F.col("n") - 1
 
 
 def value_size(series: DataFrame) -> Column:
@@ -147,7 +153,9 @@ def map_batches(
         return column.to_numpy(zero_copy_only=False)
 
     def run(*columns: pa.Array) -> pa.Array:
-        result = kernel(*map(convert, columns))
+        # Degenerate series give NaN by design, which kernels turn into NULL.
+        with np.errstate(all="ignore"):
+            result = kernel(*map(convert, columns))
         return result.cast(arrow_type) if isinstance(result, pa.Array) else pa.array(result, arrow_type)
 
     kept = [name for name in series.columns if name not in schema.names]

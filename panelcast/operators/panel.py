@@ -85,7 +85,8 @@ def slice_time(rows: DataFrame, time: str, start: str, end: str | None = None) -
     Without ``end``, the slice is ``start`` alone.
     """
     kind = rows.schema[time].dataType
-    first, beyond = pd.Period(start).start_time, (pd.Period(end or start) + 1).start_time
+    first = pd.Period(start).start_time
+    beyond = (pd.Period(end or start) + 1).start_time
     if isinstance(kind, T.DateType):
         first, beyond = first.ceil("D"), beyond.ceil("D")
     first, beyond = (F.lit(str(bound)).cast(kind) for bound in (first, beyond))

@@ -49,28 +49,28 @@ def describe(
     value, and a distributed running count finds the values that stand at the wanted ranks.
     """
     counts = rows.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(value).alias("_count"))
-    ranked = running_sums(counts, keys, ["_value"], {"_through": F.col("_count")})
     x, count, n = F.col("_value"), F.col("_count"), F.col("n")
-    totals = ranked.groupBy(*keys).agg(
-        *named(n=F.sum(count), mean_value=F.try_divide(F.sum(x * count), F.sum(count)))
-    )
+    ranked = running_sums(counts, keys, [x], {"_through": count}, totals={"n": count, "_sum": x * count})
+    mean = F.try_divide("_sum", n)
 
     def at_rank(rank: Column) -> Column:
         return F.min(F.when(F.col("_through") > rank, x))
 
     def quantile(share: float) -> Column:
         rank = (n - 1) * share
-        below, above = at_rank(F.floor(rank)), at_rank(F.ceil(rank))
+        below = at_rank(F.floor(rank))
+        above = at_rank(F.ceil(rank))
         return below + (above - below) * (rank - F.floor(rank))
 
-    squares = F.sum(count * F.pow(x - F.col("mean_value"), 2))
+    squares = F.sum(count * F.pow(x - mean, 2))
     statistics = named(
+        mean_value=F.max(mean),
         std_value=F.when(n > 1, F.sqrt(squares / (n - 1))),
         min_value=F.min(x),
         **{name: quantile(share) for name, share in quantiles.items()},
         max_value=F.max(x),
     )
-    return join_on(ranked, totals, keys).groupBy(*keys, "n", "mean_value").agg(*statistics)
+    return ranked.groupBy(*keys, "n").agg(*statistics)
 
 
 def approximate_quantiles(
@@ -108,10 +108,18 @@ def time_of_highest(value: Column, time: str) -> Column:
     return time_of_lowest(-value, time)
 
 
-def minmax_scale(rows: DataFrame, keys: Sequence[str], value: str, name: str, top: float = 1.0) -> DataFrame:
-    """Add ``value`` rescaled to 0..``top`` within each group, or over the whole table without keys."""
+def minmax_scale(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, top: float = 1.0, few_groups: bool = False
+) -> DataFrame:
+    """Add ``value`` rescaled to 0..``top`` within each group, or over the whole table without keys.
+
+    Say ``few_groups`` if the keys can only take a handful of values. Their bounds are then broadcast.
+    """
     bounds = rows.groupBy(*keys).agg(record(low=F.min(value), high=F.max(value)).alias("_bounds"))
-    bounded = join_on(rows, bounds, keys) if keys else rows.withColumn("_bounds", bounds.scalar())
+    if keys:
+        bounded = join_on(rows, F.broadcast(bounds) if few_groups else bounds, keys)
+    else:
+        bounded = rows.withColumn("_bounds", bounds.scalar())
     scaled = top * unit_scale(F.col(value), F.col("_bounds.low"), F.col("_bounds.high"))
     return bounded.withColumn(name, scaled).drop("_bounds")
 

@@ -85,7 +85,8 @@ def candidates(
         F.sort_array(F.flatten(F.collect_list(compared))).alias("compared"),
         F.collect_list(F.struct("period_no", "period_mean", "observations")).alias("periods"),
     )
-    periods = years.select(*keys, "grain", arrays.quantile("compared", quantile).alias("threshold"), F.inline("periods"))
+    threshold = arrays.quantile("compared", quantile).alias("threshold")
+    periods = years.select(*keys, "grain", threshold, F.inline("periods"))
     periods = periods.withColumn("hits", F.size(F.filter("observations", lambda x: x > F.col("threshold"))))
     candidate = (F.col("hits") >= min_hits) & (F.col("period_mean") > F.col("threshold"))
     return periods.select(*period, "period_mean", "threshold", "hits", candidate.alias("candidate"))
@@ -115,7 +116,7 @@ def rank_peaks(found: DataFrame, name: str, within: Sequence[str] = ()) -> DataF
     the column ``name``. A year has few periods, so this ranking is spread over many tasks.
     """
     scope = [*within, "grain"]
-    scaled = minmax_scale(checkpoint(found), scope, "lower_bound", "_strength", top=100.0)
+    scaled = minmax_scale(checkpoint(found), scope, "lower_bound", "_strength", top=100.0, few_groups=not within)
     scored = scaled.withColumn("confidence", 100 * (1 - F.col("p_value")))
     scored = scored.withColumn("score", (F.col("confidence") + F.col("_strength")) / 2).drop("_strength")
     ranked = number_rows(scored, [*scope, "period_no"], [F.desc("score"), name])

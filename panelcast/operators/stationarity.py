@@ -16,7 +16,9 @@ from panelcast.operators.packed import map_series, value_size
 # the statistic, listed by rising power, and is 0 or 1 outside the tabulated range.
 _ADF_LOW_TAIL = (2.1659, 1.4412, 0.038269)
 _ADF_HIGH_TAIL = (1.7339, 0.93202, -0.12745, -0.010368)
-_ADF_LOWEST, _ADF_SWITCH, _ADF_HIGHEST = -18.83, -1.61, 2.74
+_ADF_LOWEST = -18.83
+_ADF_SWITCH = -1.61
+_ADF_HIGHEST = 2.74
 
 # MacKinnon (2010): critical values at 1, 5 and 10 percent, as polynomials in one over the sample size.
 _ADF_CRITICAL = {
@@ -49,12 +51,15 @@ def _dickey_fuller(y: np.ndarray, size: float, max_lag: int | None = None, autol
 
 
 def adf_p_value(statistic: Column) -> Column:
-    low, high = polynomial(statistic, _ADF_LOW_TAIL), polynomial(statistic, _ADF_HIGH_TAIL)
+    low = polynomial(statistic, _ADF_LOW_TAIL)
+    high = polynomial(statistic, _ADF_HIGH_TAIL)
     inside = normal_cdf(F.when(statistic <= _ADF_SWITCH, low).otherwise(high))
     return F.when(statistic < _ADF_LOWEST, 0.0).when(statistic > _ADF_HIGHEST, 1.0).otherwise(inside)
 
 
-def adf_test(series: DataFrame, significance: float = 0.05, max_lag: int | None = None, autolag: bool = True) -> DataFrame:
+def adf_test(
+    series: DataFrame, significance: float = 0.05, max_lag: int | None = None, autolag: bool = True
+) -> DataFrame:
     """Add the augmented Dickey-Fuller test with a constant, whose null hypothesis is a unit root.
 
     The number of lagged changes is the one with the lowest AIC up to ``max_lag``, or without ``autolag``
@@ -124,7 +129,8 @@ def kpss_differences(values: ColumnOrName, max_d: int = 2, significance: float =
 
     def passes(d: Column) -> Column:
         differenced = arrays.differences(values, F.array_repeat(F.lit(1), d))
-        critical, size = KPSS_CRITICAL[significance], arrays.largest_size(values)
+        critical = KPSS_CRITICAL[significance]
+        size = arrays.largest_size(values)
         return let(differenced, lambda w: arrays.is_constant(w, size) | (kpss_statistic(w) <= critical))
 
     return F.coalesce(F.get(F.filter(arrays.count_up(max_d - 1, first=0), passes), 0), F.lit(max_d))

@@ -17,18 +17,25 @@ from panelcast.operators import packed
 from panelcast.operators.diagnostics import diagnose
 from panelcast.operators.resample import aggregate_periods, daily_mean_of_totals
 from panelcast.plans import inputs
-from panelcast.plans.inputs import DISTRICT, EXPORT_COLUMN, SERIES, STORE, at_least
+from panelcast.plans.inputs import DISTRICT, EXPORT_COLUMN, SERIES, STORE, at_least, month_date
 from panelcast.plans.outputs import Outputs
 from panelcast.workspace import checkpoint
 
+# Values of the first coefficients among which a fit picks its start.
 _COARSE_GRID = (-0.5, 0.0, 0.5)
 _WIDE_GRID = (-0.9, -0.5, 0.0, 0.5, 0.9)
 _FINE_GRID = tuple(tenths / 10 for tenths in range(-9, 10))
-_PROBES = (0.05, 0.02, 0.01, 0.005, 0.001)
 
-
-def _month_date() -> Column:
-    return MONTH.label("period").alias("month_date")
+# Where the coefficients themselves are the result, the search takes more care than a backtest needs.
+_THOROUGH = Estimator(
+    start_grid=(-0.99, *_FINE_GRID, 0.99),
+    nested=True,
+    probes=(0.05, 0.02, 0.01, 0.005, 0.001),
+    tolerance=1e-12,
+    descents=12,
+    std_errors=True,
+)
+_THOROUGH_SEASONAL = Estimator(start_grid=_COARSE_GRID, probes=(0.05, 0.01), tolerance=1e-11, descents=12)
 
 
 def _forecast_beside_holdout(models: DataFrame, keys: Sequence[str], horizon: int, *details: Column | str) -> DataFrame:
@@ -36,7 +43,7 @@ def _forecast_beside_holdout(models: DataFrame, keys: Sequence[str], horizon: in
     scored = evaluation.forecast_errors(forecast_linear(models, horizon))
     scored = scored.withColumn("details", F.struct(*details, "sigma2", "rmse"))
     return forecast_rows(scored, [*keys, "details"]).select(
-        *keys, "step", _month_date(), "actual", "forecast", "lower_bound", "upper_bound", "details.*"
+        *keys, "step", month_date(), "actual", "forecast", "lower_bound", "upper_bound", "details.*"
     )
 
 
@@ -55,11 +62,9 @@ def arima_model_table(spark: SparkSession, data_dir: str, output_dir: str | None
     outputs = Outputs(spark, "arima_model_table", output_dir)
     series = packed.screen(at_least(inputs.monthly_series(spark, data_dir), 24), linear=arrays.is_linear("values"))
     orders = [Order(1, 1, 0), Order(3, 1, 3), Order(0, 0, 4)]
-    thorough = Estimator(
-        start_grid=(-0.99, *_FINE_GRID, 0.99), nested=True, probes=_PROBES, tolerance=1e-12, descents=12, std_errors=True
-    )
     candidates = arima.with_orders(outputs.report_skipped(series, SERIES), SERIES, orders)
-    models, model = outputs.publish("models", arima.fit(candidates, how=thorough).drop("values")), [*SERIES, "p", "d", "q"]
+    models = outputs.publish("models", arima.fit(candidates, how=_THOROUGH).drop("values"))
+    model = [*SERIES, "p", "d", "q"]
     outputs.table("coefficients").append(arima.coefficients(models, model))
     outputs.table("not_converged").append(models.where(~F.col("converged")).select(*model))
     return models.select(*model, "nobs", "mu", "ar", "ma", "sigma2", "loglik", "aic", "bic")
@@ -79,7 +84,7 @@ def arima_walk_forward(spark: SparkSession, data_dir: str, output_dir: str | Non
     candidates = arima.with_orders(series, SERIES, orders).withColumn("model", F.get(F.lit(names), number))
     months = search.walk_forward(candidates, [*SERIES, "model"], F.get(F.lit(tested_months), number))
     rmse = evaluation.backtest_rmse([*SERIES, "model"]).alias("rmse")
-    return months.select("series_id", "model", _month_date(), "actual", "predicted", rmse)
+    return months.select("series_id", "model", month_date(), "actual", "predicted", rmse)
 
 
 def arima_grid_search(
@@ -149,11 +154,11 @@ def sarima_fitted_residuals(spark: SparkSession, data_dir: str, min_months: int
     """One-step predictions and residuals of a (1,1,1)(1,1,1) seasonal ARIMA for each monthly series."""
     varies = ~arrays.is_constant_after("values", 1, 12)
     series = inputs.monthly_series(spark, data_dir).where((F.col("n") >= min_months) & varies)
-    how = Estimator(start_grid=_COARSE_GRID, probes=(0.05, 0.01), tolerance=1e-11, descents=12)
-    models = arima.fit(arima.with_orders(series, SERIES, [Order(1, 1, 1, 1, 1, 1)]), how=how)
+    models = arima.fit(arima.with_orders(series, SERIES, [Order(1, 1, 1, 1, 1, 1)]), how=_THOROUGH_SEASONAL)
     months = packed.unpack(arima.residuals(models), [*SERIES, *FACTORS], observed="observed", residual="values")
     fitted = (F.col("observed") - F.col("residual")).alias("fitted")
-    return months.select("series_id", _month_date(), "observed", fitted, "residual", *arima.first_coefficients(*FACTORS))
+    coefficients = arima.first_coefficients(*FACTORS)
+    return months.select("series_id", month_date(), "observed", fitted, "residual", *coefficients)
 
 
 def sarima_saved_model_forecast(
@@ -178,7 +183,8 @@ def search_interest_forecast(
 
     Also stores the whole ``leaderboard`` and the ``residual_diagnostics`` of each winner.
     """
-    outputs, keys = Outputs(spark, "search_interest_forecast", output_dir), EXPORT_COLUMN
+    outputs = Outputs(spark, "search_interest_forecast", output_dir)
+    keys = EXPORT_COLUMN
     cells = inputs.download_cells(spark, data_dir, grains=("Month",))
     series = at_least(packed.to_series(cells, keys, "period_date", "interest", MONTH), 48 + holdout)
     series = outputs.report_skipped(packed.screen(series, constant=arrays.is_constant("values")), keys)
@@ -186,7 +192,8 @@ def search_interest_forecast(
     orders = arima.order_grid(p=range(1, 5), d=[1], q=range(1, 5), sp=range(3), sd=[1], sq=range(2))
     how = Estimator("conditional", tolerance=1e-7, descents=3)
     ranked = checkpoint(search.holdout_search(series, keys, orders, holdout, how=how))
-    outputs.table("leaderboard").append(ranked.select(*keys, *ORDER_COLUMNS, "aic", "rmse", "status", "converged", "place"))
+    leaderboard = ranked.select(*keys, *ORDER_COLUMNS, "aic", "rmse", "status", "converged", "place")
+    outputs.table("leaderboard").append(leaderboard)
 
     winners = ranked.where(F.col("place") == 1)
     outputs.table("residual_diagnostics").append(diagnose(arima.residuals(winners), keys))
@@ -213,4 +220,5 @@ def auto_arima_seasonal(
     series = Outputs(spark, "auto_arima_seasonal", output_dir).report_skipped(series, SERIES)
     how = Estimator("conditional", burn_in=0, tolerance=1e-7, descents=2)
     chosen = auto_arima(series, SERIES, max_p, max_q, season=12, how=how)
-    return chosen.select("series_id", "n", *ORDER_COLUMNS, *FACTORS, "mu", "sigma2", "loglik", "aic", "converged", "tried")
+    model = [*ORDER_COLUMNS, *FACTORS, "mu", "sigma2", "loglik", "aic", "converged"]
+    return chosen.select("series_id", "n", *model, "tried")

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
-from panelcast.functions.frequencies import HOUR, MONTH, QUARTER_END
+from panelcast.functions.frequencies import HOUR, QUARTER_END
 from panelcast.functions.numbers import is_flat, stabilize
 from panelcast.operators import decompose, packed, windows
 from panelcast.operators.panel import series_length
 from panelcast.operators.resample import to_panel
 from panelcast.operators.stationarity import adf_test
 from panelcast.plans import inputs
-from panelcast.plans.inputs import SERIES, SITE
+from panelcast.plans.inputs import SERIES, SITE, month_date
 from panelcast.sources.tables import read_table
 
 _PARTS = ("trend", "seasonal", "residual")
@@ -19,7 +19,7 @@ _PARTS = ("trend", "seasonal", "residual")
 
 def _monthly_decomposition(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     parts = decompose.classical(inputs.monthly_panel(spark, data_dir), SERIES, decompose.USUAL_SEASON["MS"], model)
-    return parts.select("series_id", *named(month_date=MONTH.label("period"), observed=F.col("value")), *_PARTS)
+    return parts.select("series_id", month_date(), F.col("value").alias("observed"), *_PARTS)
 
 
 def decompose_additive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def macro_trend_cycle(spark: SparkSession, data_dir: str, smoothing: float = 160
 def detrend_polynomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight-line and a quadratic trend of every monthly series, and what remains without them."""
     trends = decompose.polynomial_trends(inputs.monthly_panel(spark, data_dir), SERIES, degrees=[1, 2])
-    return trends.select("series_id", "degree", MONTH.label("period").alias("month_date"), "trend", "detrended")
+    return trends.select("series_id", "degree", month_date(), "trend", "detrended")
 
 
 def _minus_moving_trends(value: str) -> dict[str, Column]:
@@ -66,13 +66,15 @@ def stabilize_and_detrend(spark: SparkSession, data_dir: str) -> DataFrame:
     transforms = {f"{method}_value": stabilize("value", method) for method in ("log", "sqrt", "cbrt")}
     detrended = (column.alias(f"minus_{name}") for name, column in _minus_moving_trends("log_value").items())
     months = inputs.monthly_panel(spark, data_dir).withColumns(transforms)
-    return months.select("series_id", MONTH.label("period").alias("month_date"), *transforms, *detrended)
+    return months.select("series_id", month_date(), *transforms, *detrended)
 
 
 def trend_removal_report(spark: SparkSession, data_dir: str, min_months: int = 36) -> DataFrame:
     """Which of five ways to remove the trend from a logged series make it stationary; ``none`` is the raw one."""
-    series, window = Window.partitionBy(*SERIES), windows.series_window(SERIES)
-    low, high = F.min("value").over(series), F.max("value").over(series)
+    series = Window.partitionBy(*SERIES)
+    window = windows.series_window(SERIES)
+    low = F.min("value").over(series)
+    high = F.max("value").over(series)
     suitable = (series_length(SERIES) >= min_months) & (low > 0) & ~is_flat(low, high)
     months = inputs.monthly_panel(spark, data_dir).withColumn("suitable", suitable).where("suitable")
     logged = months.withColumns({"raw": F.col("value"), "value": F.log("value")})

@@ -70,7 +70,8 @@ def autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 40) -> Da
 def keyword_cycle_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """After how many weeks each keyword's interest, without its trend, repeats itself, if it does."""
     weeks = packed.to_series(read_table(spark, data_dir, "search_interest"), KEYWORD, "week_date", "interest", WEEK)
-    cycles = packed.replace_values(hp_filter(weeks.where(~arrays.is_linear("values")), WEEKLY_SMOOTHING), F.col("cycle"))
+    split = hp_filter(weeks.where(~arrays.is_linear("values")), WEEKLY_SMOOTHING)
+    cycles = packed.replace_values(split, F.col("cycle"))
     return correlograms.cycle_length(cycles).select("keyword", "n", "cycle_length", "strength")
 
 

@@ -1,6 +1,6 @@
 """Jobs that forecast with baselines, exponential smoothing and autoregressions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
@@ -14,7 +14,7 @@ from panelcast.models.refresh import ModelStore
 from panelcast.operators.packed import hold_out, screen
 from panelcast.operators.resample import to_panel
 from panelcast.plans import inputs
-from panelcast.plans.inputs import DISTRICT, SERIES, at_least
+from panelcast.plans.inputs import DISTRICT, SERIES, at_least, month_date
 from panelcast.plans.outputs import Outputs
 from panelcast.sources.tables import read_table
 from panelcast.workspace import spread
@@ -29,10 +29,6 @@ _INTERVAL = ("forecast", "std_error", "lower_bound", "upper_bound")
 _TIE = 1e-6
 
 
-def _month_date() -> Column:
-    return MONTH.label("period").alias("month_date")
-
-
 def baseline_forecast_errors(spark: SparkSession, data_dir: str, holdout: int = 12) -> DataFrame:
     """The errors of four naive forecasts over each monthly series' last months, marking the best."""
     training = hold_out(inputs.monthly_series(spark, data_dir), holdout).where(F.col("n") >= 12)
@@ -48,7 +44,9 @@ def births_walk_forward(spark: SparkSession, data_dir: str, training_days: int =
     return tested.select("district_id", DAY.label("period").alias("birth_date"), "actual", "predicted", "rmse")
 
 
-def holt_winters_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: int = 36) -> DataFrame:
+def holt_winters_holdout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: int = 36
+) -> DataFrame:
     """Fit additive Holt-Winters to each monthly series without its last months, and measure the errors there."""
     series = at_least(inputs.monthly_series(spark, data_dir), 24 + holdout)
     series = Outputs(spark, "holt_winters_holdout", output_dir).report_skipped(series, SERIES)
@@ -58,13 +56,15 @@ def holt_winters_holdout(spark: SparkSession, data_dir: str, output_dir: str | N
     return errors.select("series_id", F.col("n").alias("n_train"), *_SMOOTHING_FIT, "mae", "mse", "rmse", *held_out)
 
 
-def holt_winters_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 36) -> DataFrame:
+def holt_winters_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 36
+) -> DataFrame:
     """Fit additive Holt-Winters to each whole monthly series and forecast the coming months."""
     series = at_least(inputs.monthly_series(spark, data_dir), 24)
     series = Outputs(spark, "holt_winters_forecast", output_dir).report_skipped(series, SERIES)
     models = holt_winters.fit(spread(series, *SERIES), ADDITIVE_HOLT_WINTERS)
     months = forecast_rows(holt_winters.forecast(models, ADDITIVE_HOLT_WINTERS, horizon), [*SERIES, *_SMOOTHING_FIT])
-    return months.select("series_id", "step", _month_date(), "forecast", *_SMOOTHING_FIT)
+    return months.select("series_id", "step", month_date(), "forecast", *_SMOOTHING_FIT)
 
 
 def ar_model_summary(spark: SparkSession, data_dir: str, min_months: int = 8) -> DataFrame:
@@ -90,12 +90,15 @@ def ar_model_comparison(
     return errors.select("series_id", "model", "lags", "mse")
 
 
-def ar_subset_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 13) -> DataFrame:
+def ar_subset_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 13
+) -> DataFrame:
     """Forecast each monthly series, with intervals, from its last three months and those a year before."""
     models = autoregression.fit(at_least(inputs.monthly_series(spark, data_dir), 24), SEASONAL_LAGS)
     models = screen(models.drop("values"), singular=F.isnull("constant"))
     models = Outputs(spark, "ar_subset_forecast", output_dir).report_skipped(models, SERIES)
-    return forecast_rows(forecast_linear(models, horizon), SERIES).select("series_id", "step", _month_date(), *_INTERVAL)
+    months = forecast_rows(forecast_linear(models, horizon), SERIES)
+    return months.select("series_id", "step", month_date(), *_INTERVAL)
 
 
 def ar_model_refresh(
@@ -104,7 +107,8 @@ def ar_model_refresh(
     """Keep stored AR(2) models current over two deliveries, and say what the second did to each."""
     folder = Outputs(spark, "ar_model_refresh", output_dir).folder
     store = ModelStore(spark, folder, SERIES, MONTH, lags=2, min_periods=8)
-    reports, is_new = read_table(spark, data_dir, "monthly_series"), F.col("month_date") >= second_delivery_from
+    reports = read_table(spark, data_dir, "monthly_series")
+    is_new = F.col("month_date") >= second_delivery_from
     store.deliver(0, reports.where(~is_new), "month_date", "amount")
     store.deliver(1, reports.where(is_new), "month_date", "amount")
     outcome = F.when(F.col("last_delivery") == 0, "kept").when(F.col("first_delivery") == 1, "inserted")
@@ -122,7 +126,9 @@ def ar_model_refresh(
     )
 
 
-def best_model_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 12) -> DataFrame:
+def best_model_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 12
+) -> DataFrame:
     """Backtest four model families on each monthly series, refit its winner, and publish the forecast.
 
     A random walk competes too, so that no model is chosen that does worse than repeating the last value. The
@@ -139,6 +145,8 @@ def best_model_forecast(spark: SparkSession, data_dir: str, output_dir: str | No
     outputs = Outputs(spark, "best_model_forecast", output_dir)
     series = outputs.report_skipped(at_least(inputs.monthly_series(spark, data_dir), 12 + horizon), SERIES)
     leaderboard = outputs.publish("leaderboard", selection.backtest(series, SERIES, families, horizon))
-    months = forecast_rows(selection.forecast_winners(leaderboard, SERIES, families, horizon), [*SERIES, "model", "rmse"])
-    months = months.select("series_id", "model", F.col("rmse").alias("backtest_rmse"), "step", _month_date(), *_INTERVAL)
+    winners = selection.forecast_winners(leaderboard, SERIES, families, horizon)
+    winner = [*SERIES, "model", "backtest_rmse"]
+    months = forecast_rows(winners.withColumnRenamed("rmse", "backtest_rmse"), winner)
+    months = months.select(*winner, "step", month_date(), *_INTERVAL)
     return outputs.publish("forecasts", months)

@@ -1,6 +1,6 @@
 """The cleaned views of the input tables that several jobs share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.frequencies import DAY, MONTH
@@ -54,6 +54,11 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_series(read_table(spark, data_dir, "monthly_series"), SERIES, "month_date", "amount", MONTH)
 
 
+def month_date() -> Column:
+    """The first day of a row's monthly ``period``."""
+    return MONTH.label("period").alias("month_date")
+
+
 def at_least(series: DataFrame, periods: int) -> DataFrame:
     """Give packed series with fewer periods a ``skip_reason``."""
     return screen(series, no_values=F.col("n") == 0, too_short=F.col("n") < periods)

@@ -47,7 +47,8 @@ def series_file_load(spark: SparkSession, data_dir: str, output_dir: str | None
     files = outputs.unpack(read_table(spark, data_dir, "series_files"), "file_id")
     panel, quarantine = load_series_files(spark, files, outputs.folder)
     cells = panel.withColumn("status", F.lit(series_files.OK)).unionByName(quarantine, allowMissingColumns=True)
-    return cells.select(file_number("file_id"), "line_no", "column_no", "column_name", "observed_at", "reading", "status")
+    position = [file_number("file_id"), "line_no", "column_no", "column_name"]
+    return cells.select(*position, "observed_at", "reading", "status")
 
 
 def interest_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +56,8 @@ def interest_history_upsert(spark: SparkSession, data_dir: str, output_dir: str
 
     For each keyword and week the newest report wins, and among equally new ones the larger value.
     """
-    keys, precedence = ["keyword", "week_date"], ["as_of", "interest"]
+    keys = ["keyword", "week_date"]
+    precedence = ["as_of", "interest"]
     table = KeyedTable(spark, Outputs(spark, "interest_history_upsert", output_dir).path("history"), keys)
     fetched = read_table(spark, data_dir, "search_interest").dropna(subset="interest")
     fetched = fetched.withColumnRenamed("fetched_at", "as_of")

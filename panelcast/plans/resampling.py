@@ -57,7 +57,8 @@ def event_two_minute_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_multi_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly, daily, weekly and monthly mean traffic per site, with empty periods as zero."""
     summary = {"readings": F.count("*"), "mean_vehicles": F.avg("vehicles")}
-    readings, freqs = inputs.traffic_readings(spark, data_dir), ["H", "D", "W", "M"]
+    readings = inputs.traffic_readings(spark, data_dir)
+    freqs = ["H", "D", "W", "M"]
     return resample_many(readings, SITE, "counted_at", freqs, summary, dict.fromkeys(summary, 0), "bin_label")
 
 
@@ -70,7 +71,8 @@ def quote_calendar_resample(spark: SparkSession, data_dir: str) -> DataFrame:
         "volume_mean": F.avg("volume"),
         "volume_sum": F.sum("volume"),
     }
-    freqs, empty = ["W", "M", "Q", "A", "MS", "QS", "AS"], {"trading_days": 0, "volume_sum": 0}
+    freqs = ["W", "M", "Q", "A", "MS", "QS", "AS"]
+    empty = {"trading_days": 0, "volume_sum": 0}
     return resample_many(inputs.quotes(spark, data_dir), TICKER, "trade_date", freqs, summary, empty, "bin_label")
 
 
@@ -90,7 +92,8 @@ def resample_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
         "vehicles_sum": F.sum("vehicles"),
         "vehicles_mean": F.sum("vehicles") / F.sum("readings"),
     }
-    freqs, empty = _with_us_holidays(spark, data_dir, ["B", "C"]), {"readings": 0, "vehicles_sum": 0}
+    freqs = _with_us_holidays(spark, data_dir, ["B", "C"])
+    empty = {"readings": 0, "vehicles_sum": 0}
     return resample_many(days, SITE, "day", freqs, summary, empty, "business_day")
 
 

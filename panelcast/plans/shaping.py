@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
-from panelcast.functions.frequencies import MONTH
 from panelcast.functions.numbers import finite, is_finite
 from panelcast.operators import panel, profile
 from panelcast.operators.custom import series_apply
@@ -13,12 +12,14 @@ from panelcast.operators.long_series import head_and_tail
 from panelcast.operators.resample import resample
 from panelcast.operators.windows import series_window
 from panelcast.plans import inputs
-from panelcast.plans.inputs import KEYWORD, READING_ORDER, SERIES, SITE, TICKER
+from panelcast.plans.inputs import KEYWORD, READING_ORDER, SERIES, SITE, TICKER, month_date
 from panelcast.sources.generators import gaussian_noise
 from panelcast.sources.tables import read_table
 
 
-def quote_time_slice(spark: SparkSession, data_dir: str, start: str = "2017-01-01", end: str = "2017-12-31") -> DataFrame:
+def quote_time_slice(
+    spark: SparkSession, data_dir: str, start: str = "2017-01-01", end: str = "2017-12-31"
+) -> DataFrame:
     """Every ticker's quotes between two dates, both included, numbered in date order."""
     sliced = panel.slice_time(inputs.quotes(spark, data_dir), "trade_date", start, end)
     row_no = F.row_number().over(series_window(TICKER, "trade_date")).cast("long").alias("row_no")
@@ -35,8 +36,8 @@ def train_test_split(spark: SparkSession, data_dir: str, n_train: int = 84, n_te
     """Mark each month as training or test data, once by a leading and once by a trailing count."""
     return inputs.monthly_panel(spark, data_dir).select(
         "series_id",
+        month_date(),
         *named(
-            month_date=MONTH.label("period"),
             row_index=panel.row_index(SERIES).cast("int"),
             observed=F.col("value"),
             by_leading=panel.split_label(SERIES, n_train=n_train),
@@ -88,10 +89,11 @@ def random_panel(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame
     Running a test or a score on the noise shows how often it finds something where there is nothing.
     """
     series = Window.partitionBy(*SERIES)
-    mean, std = F.avg("value").over(series), F.stddev_pop("value").over(series)
+    mean = F.avg("value").over(series)
+    std = F.stddev_pop("value").over(series)
     noise = gaussian_noise(*SERIES, "period", mean=mean, std=std, seed=seed)
-    columns = named(month_date=MONTH.label("period"), observed=F.col("value"), noise=noise)
-    return inputs.monthly_panel(spark, data_dir).select("series_id", *columns)
+    columns = named(observed=F.col("value"), noise=noise)
+    return inputs.monthly_panel(spark, data_dir).select("series_id", month_date(), *columns)
 
 
 def _number_weeks(weeks: pd.DataFrame) -> pd.DataFrame:

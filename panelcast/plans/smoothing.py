@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
-from panelcast.functions.frequencies import MONTH
 from panelcast.models import holt_winters
 from panelcast.models.holt_winters import COMPONENTS, Smoother
 from panelcast.operators import long_series, windows
 from panelcast.operators.packed import unpack
 from panelcast.operators.windows import Ewm
 from panelcast.plans import inputs
-from panelcast.plans.inputs import READING_ORDER, SERIES, SITE, TICKER
+from panelcast.plans.inputs import READING_ORDER, SERIES, SITE, TICKER, month_date
 
 
 def quote_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +41,8 @@ def series_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     window = windows.series_window(SERIES)
     lags = {"diff_1": [1], "diff_2": [1, 1], "diff_12": [12], "diff_12_1": [12, 1]}
     differences = {name: windows.difference("value", window, each) for name, each in lags.items()}
-    columns = named(month_date=MONTH.label("period"), observed=F.col("value"), **differences)
-    return inputs.monthly_panel(spark, data_dir).select("series_id", *columns)
+    columns = named(observed=F.col("value"), **differences)
+    return inputs.monthly_panel(spark, data_dir).select("series_id", month_date(), *columns)
 
 
 def rolling_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +84,12 @@ def smoothing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     fitted = F.coalesce(windows.shift("ses_level", window), "value").alias("ses_fitted")
     smoothed = inputs.monthly_panel(spark, data_dir).withColumns(smoothers)
-    return smoothed.select("series_id", MONTH.label("period").alias("month_date"), *smoothers, fitted)
+    return smoothed.select("series_id", month_date(), *smoothers, fitted)
 
 
 def _smoothed_months(series: DataFrame, model: Smoother, estimate_start: bool = False) -> DataFrame:
     months = unpack(holt_winters.smooth(series, model, estimate_start), SERIES, **{name: name for name in COMPONENTS})
-    return months.select("series_id", MONTH.label("period").alias("month_date"), *COMPONENTS)
+    return months.select("series_id", month_date(), *COMPONENTS)
 
 
 def _holt_with_both_trends(series: DataFrame, alpha: float, beta: float, estimate_start: bool) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH deviations AS (
-    SELECT *, observed - avg(observed) OVER (PARTITION BY series_id) AS e, floor(4 * (n / 100) ** 0.25)::INT AS lags_used
+    SELECT *, observed - avg(observed) OVER (PARTITION BY series_id) AS e,
+           floor(4 * (n / 100) ** 0.25)::INT AS lags_used
     FROM monthly_panel
 ), variances AS (
     SELECT a.series_id, sum((1 - abs(a.row_index - b.row_index) / (a.lags_used + 1)) * a.e * b.e / a.n) AS long_run

@@ -40,7 +40,8 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 
     A file's name carries its number and the microsecond of its export.
     """
-    outputs, microseconds = Outputs(spark, "stream_export_ingest", output_dir), frequency("U")
+    outputs = Outputs(spark, "stream_export_ingest", output_dir)
+    microseconds = frequency("U")
     name = F.format_string("%d.%d.csv", "export_id", microseconds.period("exported_at"))
     count = unpack_files(read_table(spark, data_dir, "interest_exports"), name, outputs.path("landing"))
 
@@ -69,7 +70,8 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly sales per store and category, from a feed of order lines."""
-    outputs, keys = Outputs(spark, "stream_monthly_sales", output_dir), ["store_id", "category"]
+    outputs = Outputs(spark, "stream_monthly_sales", output_dir)
+    keys = ["store_id", "category"]
     lines = read_table(spark, data_dir, "store_orders").select("row_id", *keys, "order_date", "amount")
     summary = {
         "n_lines": F.count("*"),
@@ -93,7 +95,8 @@ def stream_holt_forecast(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_trend_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each keyword's 14-week trend score, from a feed of new and revised weekly values."""
     outputs = Outputs(spark, "stream_trend_scores", output_dir)
-    feed = feeds.replay(read_table(spark, data_dir, "search_interest").drop("fetched_at"), outputs.path("feed"), BATCHES)
+    interest = read_table(spark, data_dir, "search_interest").drop("fetched_at")
+    feed = feeds.replay(interest, outputs.path("feed"), BATCHES)
     scores = trend_score_stream(feed, outputs.folder, KEYWORD, "week_date", "interest", WEEK, periods=14)
     return scores.select("keyword", "n", WEEK.label("last_period").alias("last_week"), "score")
 
@@ -101,7 +104,8 @@ def stream_trend_scores(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_traffic_smoothing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rolling, expanding and exponential means per site, from a feed whose readings come up to a day late."""
     outputs = Outputs(spark, "stream_traffic_smoothing", output_dir)
-    job, readings = SmoothingJob(spark, outputs.folder, TRAFFIC_SMOOTHING), read_table(spark, data_dir, "traffic_counts")
+    job = SmoothingJob(spark, outputs.folder, TRAFFIC_SMOOTHING)
+    readings = read_table(spark, data_dir, "traffic_counts")
     for feed in feeds.replay_in_order(readings, outputs.path("feed"), "received_at", BATCHES):
         job.process(feed)
     return job.finish().withColumnRenamed("rolling_mean", "mean_12")

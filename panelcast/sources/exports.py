@@ -16,7 +16,7 @@ DEFAULT_GRAINS = ("Week", "Month")
 
 # A header cell may end in the area that was searched, as in "kite: (All areas)".
 _AREA_SUFFIX = r": \((?:[^()]++|\([^()]*+\))*+\)\z"
-# Interest is a whole number from 0 to 100. Values that round to nothing are written "<1".
+# Interest is a whole number from 0 to 100. A value between 0 and 1 is written "<1".
 _INTEREST = r"\A0*(?:100|[0-9]{1,2})\z"
 _BELOW_ONE = "<1"
 

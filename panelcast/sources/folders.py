@@ -37,25 +37,32 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _with_file_names(reader.text(folder, wholetext=True, pathGlobFilter="*.csv"))
 
 
+def _write_if_absent(files: fs.FileSystem, folder: str, name: str, text: str) -> None:
+    if "/" in name:
+        raise ValueError(f"{name!r} is not a plain file name")
+    if files.get_file_info(f"{folder}/{name}").type == fs.FileType.NotFound:
+        hidden = f"{folder}/.{uuid.uuid4().hex}"
+        with files.open_output_stream(hidden) as stream:
+            stream.write(text.encode())
+        files.move(hidden, f"{folder}/{name}")
+
+
 def unpack_files(archive: DataFrame, name: Column, folder: str) -> int:
-    """Write the ``csv_text`` of each row to its own file in ``folder``, and count the files.
+    """Write the ``csv_text`` of each row to its own file in ``folder``, unless that exists, and count the rows.
 
     Spark's writers cannot name their files, so the tasks write them directly. Each file appears by a
     rename, which makes a retried task harmless. An empty text becomes one blank line, so that a stream
     still sees the file.
     """
-    folder = FileSystem(archive.sparkSession, folder).uri(folder)
-    files, path = open_in_python(folder)
+    uri = FileSystem(archive.sparkSession, folder).uri(folder)
+    files, path = open_in_python(uri)
     files.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = open_in_python(folder)
+        location = open_in_python(uri)
         for batch in batches:
-            for file_name, text in zip(*batch.to_pydict().values()):
-                hidden = f"{path}/.{uuid.uuid4().hex}"
-                with files.open_output_stream(hidden) as stream:
-                    stream.write((text or "\n").encode())
-                files.move(hidden, f"{path}/{file_name}")
+            for row in batch.to_pylist():
+                _write_if_absent(*location, row[FILE_NAME], row[TEXT] or "\n")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = spread(archive.select(name.alias(FILE_NAME), TEXT), FILE_NAME).mapInArrow(write, "files long")

@@ -123,19 +123,22 @@ class KeyedTable:
         """Insert or replace ``rows``, which must have distinct keys. A batch number applies only once."""
         earlier = self.log.batches(before=batch)
         if earlier and len(earlier) % self.snapshot_every == 0:
-            untouched = join_on(self.current(batch), rows.select(*self.keys), self.keys, "left_anti")
-            rows = rows.unionByName(untouched)
+            newer = rows.withColumn(BATCH, F.lit(earlier[-1] + 1))
+            rows = self._newest(newer.unionByName(self.log.read(self._since_snapshot(earlier))))
         return self.log.append(rows, batch)
 
     def current(self, before: int | None = None) -> DataFrame | None:
         """The table as it is, or as it was before a given batch. None if nothing had been written."""
-        batches = self.log.batches(before)
+        batches = self._since_snapshot(self.log.batches(before))
         if not batches:
             return None
-        since_snapshot = batches[(len(batches) - 1) // self.snapshot_every * self.snapshot_every :]
-        rows = self.log.read(since_snapshot)
-        if len(since_snapshot) == 1:
-            return rows.drop(BATCH)
+        rows = self.log.read(batches)
+        return rows.drop(BATCH) if len(batches) == 1 else self._newest(rows)
+
+    def _since_snapshot(self, batches: list[int]) -> list[int]:
+        return batches[(len(batches) - 1) // self.snapshot_every * self.snapshot_every :]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != BATCH]
         newest = (F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys)
         return rows.groupBy(*self.keys).agg(*newest).select(*columns)

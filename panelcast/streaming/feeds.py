@@ -34,7 +34,8 @@ def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
 
 def replay_in_order(rows: DataFrame, folder: str, arrival: str, batches: int) -> Iterator[DataFrame]:
     """Deliver a table to a feed in that many spans of its ``arrival`` time, yielding the stream after each."""
-    spark, second = rows.sparkSession, frequency("S").period(arrival)
+    spark = rows.sparkSession
+    second = frequency("S").period(arrival)
     shares = [number / batches for number in range(1, batches + 1)]
     cuts = rows.agg(F.percentile_approx(second, shares, 100)).first()[0] or [0] * batches
     span = sum(((second > cut).cast("int") for cut in cuts[:-1]), F.lit(0))

@@ -125,6 +125,7 @@ class SmoothingJob:
         if state is not None:
             rows = rows.unionByName(state.dropna(subset="age").select(*rows.columns))
 
-        smoothed, settled = checkpoint(self._smooth(rows)), F.col(rules.time) < settled_before
+        smoothed = checkpoint(self._smooth(rows))
+        settled = F.col(rules.time) < settled_before
         self._results.append(self._output(smoothed.where(settled & F.isnull("age"))), number)
         self._state.append(self._next_state(smoothed, settled).withColumn("settled_before", settled_before), number)

@@ -9,7 +9,7 @@ from panelcast.functions import arrays
 from panelcast.functions.columns import bind, join_on, named, record
 from panelcast.functions.frequencies import Frequency
 from panelcast.functions.numbers import is_finite
-from panelcast.operators.packed import fill_gaps
+from panelcast.operators.packed import fill_gaps, last_period
 from panelcast.operators.resample import aggregate_periods
 from panelcast.operators.trend import MIN_PERIODS, score_recent
 from panelcast.sources.store import KeyedTable
@@ -26,7 +26,7 @@ def trend_score_stream(
     periods: int,
     invert: bool = False,
 ) -> DataFrame | None:
-    """Rescore the series that have waiting rows in ``<folder>/scores``, and return all scores.
+    """Rescore the series that have waiting rows in ``<folder>/scores``, and return all scores, if any.
 
     Beside its score, a series' row keeps the totals of its latest ``periods`` periods with values. Older
     ones can never come back into view, so that is all the state needed, however late a row arrives.
@@ -47,9 +47,9 @@ def trend_score_stream(
         means = F.transform("recent", lambda each: record(period=each["period"], value=each["total"] / each["count"]))
         series = bind(series, means=means, start=F.col("recent")[0]["period"])
         series = bind(series, values=fill_gaps(F.col("means"))).withColumn("n", F.size("values"))
-        scored = score_recent(series, periods, invert).withColumn("last_period", F.col("start") + F.col("n") - 1)
+        scored = score_recent(series, periods, invert).withColumn("last_period", last_period())
         table.upsert(scored.select(*keys, "n", "last_period", "score", "recent"), number)
 
     process_available(stream, folder, rescore)
     scores = table.current()
-    return scores and scores.where(F.col("n") >= MIN_PERIODS).drop("recent")
+    return None if scores is None else scores.where(F.col("n") >= MIN_PERIODS).drop("recent")

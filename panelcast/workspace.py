@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -36,7 +37,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
+    if urlparse(folder).path not in (spark.sparkContext.getCheckpointDir() or ""):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 

@@ -143,8 +143,10 @@ def trend_score(values, smoothing, sign):
     rise = trend[-1] - trend[0]
     if abs(rise) < 1e-6:
         return 0.0, None, None, 0.0
-    line, angle = trend[0] + np.arange(n) * rise / n, sign * math.degrees(math.atan(rise / n)) / 90
-    r2, correlation = max(-2, 1 - np.mean((trend - line) ** 2) / trend.var()), np.corrcoef(trend, line)[0, 1]
+    line = trend[0] + np.arange(n) * rise / n
+    angle = sign * math.degrees(math.atan(rise / n)) / 90
+    r2 = max(-2, 1 - np.mean((trend - line) ** 2) / trend.var())
+    correlation = np.corrcoef(trend, line)[0, 1]
     return angle, r2, correlation, (3 + correlation + r2) * angle / 5
 
 
@@ -207,7 +209,8 @@ def lag_polynomials(ar=(), ma=(), sar=(), sma=(), differences=()):
 def responses(left, right, count):
     psi = np.zeros(count)
     for j in range(count):
-        psi[j] = (right[j] if j < len(right) else 0) - sum(left[i] * psi[j - i] for i in range(1, min(j + 1, len(left))))
+        echo = sum(left[i] * psi[j - i] for i in range(1, min(j + 1, len(left))))
+        psi[j] = (right[j] if j < len(right) else 0) - echo
     return psi
 
 

@@ -69,7 +69,9 @@ def exact_ar_prediction(w, order, with_mean):
     def fit_at(ar):
         return exact_fit(w, *lag_polynomials(ar), with_mean)
 
-    moves, point, step = np.array(list(itertools.product((0, -1, 1), repeat=order))), np.zeros(order), 0.25
+    moves = np.array(list(itertools.product((0, -1, 1), repeat=order)))
+    point = np.zeros(order)
+    step = 0.25
     while step > 1e-5:
         move = max(moves, key=lambda move: fit_at(point + step * move).loglik)
         point, step = point + step * move, step if move.any() else step / 2
@@ -130,7 +132,8 @@ def checked_conditional_forecast(training, differences, burn_in, factors, sigma2
 
 
 def assert_forecast_rows(rows, y, holdout, forecasts, deviations):
-    months, scale = brute_force.months_after(y[:-holdout], len(forecasts)), 1e-9 * y.abs().max()
+    months = brute_force.months_after(y[:-holdout], len(forecasts))
+    scale = 1e-9 * y.abs().max()
     assert list(rows.month_date) == list(months) and list(rows.step) == list(range(1, len(months) + 1))
     np.testing.assert_allclose(rows.actual, y.reindex(months), atol=scale)
     np.testing.assert_allclose(rows.rmse, rmse(y[-holdout:], forecasts[:holdout]), 1e-8, scale)
@@ -147,7 +150,8 @@ def test_sarima_grid_search(tables):
         y = stores[store]
         assert list(rows.sort_values(["rmse", "p", "q", "sp", "sq"]).place) == list(range(1, 17))
         for row in rows.itertuples():
-            terms = {"ar": (row.p, row.ar1), "ma": (row.q, row.ma1), "sar": (row.sp, row.sar1), "sma": (row.sq, row.sma1)}
+            terms = {"ar": (row.p, row.ar1), "ma": (row.q, row.ma1)}
+            terms |= {"sar": (row.sp, row.sar1), "sma": (row.sq, row.sma1)}
             assert all(order or value == 0 for order, value in terms.values())
             factors = {name: [value] for name, (order, value) in terms.items() if order}
             forecasts, _ = checked_conditional_forecast(y[:-18], (1, 12), 13, factors, row.sigma2, COARSE_GRID, 18)
@@ -163,7 +167,8 @@ def test_furniture_sales_forecast(tables):
     for store, rows in result:
         y, model, grid = stores[store], rows.iloc[0], np.arange(-9, 10) / 10
         factors = {"ar": [model.ar1], "ma": [model.ma1]}
-        assert_forecast_rows(rows, y, 12, *checked_conditional_forecast(y[:-12], (1, 12), 1, factors, model.sigma2, grid, 50))
+        forecast = checked_conditional_forecast(y[:-12], (1, 12), 1, factors, model.sigma2, grid, 50)
+        assert_forecast_rows(rows, y, 12, *forecast)
 
 
 def test_sarima_saved_model_forecast(tables):
@@ -172,7 +177,8 @@ def test_sarima_saved_model_forecast(tables):
     for key, rows in result:
         y, model, grid = tables.monthly[key], rows.iloc[0], (-0.9, *COARSE_GRID, 0.9)
         factors = {"ar": [model.ar1], "ma": [model.ma1], "sar": [model.sar1]}
-        assert_forecast_rows(rows, y, 48, *checked_conditional_forecast(y[:-48], (1,), 13, factors, model.sigma2, grid, 48))
+        forecast = checked_conditional_forecast(y[:-48], (1,), 13, factors, model.sigma2, grid, 48)
+        assert_forecast_rows(rows, y, 48, *forecast)
 
 
 def test_search_interest_forecast(tables, tmp_path):
@@ -187,7 +193,8 @@ def test_search_interest_forecast(tables, tmp_path):
         assert len(leaderboard) == 96 and leaderboard.rmse.min() == model.rmse
         assert len(model.coefs) == model.p + model.q + model.sp + model.sq
         factors = dict(zip(("ar", "ma", "sar", "sma"), np.split(model.coefs, np.cumsum([model.p, model.q, model.sp]))))
-        forecast = checked_conditional_forecast(y[:-24], (1, 12), model.p + 12 * model.sp, factors, model.sigma2, (), 50)
+        burn_in = model.p + 12 * model.sp
+        forecast = checked_conditional_forecast(y[:-24], (1, 12), burn_in, factors, model.sigma2, (), 50)
         assert_forecast_rows(rows, y, 24, *forecast)
 
 
@@ -196,7 +203,8 @@ def test_sarima_fitted_residuals(tables):
     fitted = [key for key, y in tables.monthly.items() if len(y) >= 48 and not is_constant(differenced(y, 1, 12))]
     assert list(result.groups) == fitted
     for key, rows in result:
-        y, coefficients = tables.monthly[key], rows[["ar1", "ma1", "sar1", "sma1"]].to_numpy()[0]
+        y = tables.monthly[key]
+        coefficients = rows[["ar1", "ma1", "sar1", "sma1"]].to_numpy()[0]
 
         def fit_at(coefficients):
             return exact_fit(differenced(y, 1, 12), *lag_polynomials(*np.reshape(coefficients, (4, 1))))
@@ -210,7 +218,8 @@ def test_sarima_fitted_residuals(tables):
 
 
 def assert_stepwise_optimum(model, limits):
-    chosen, tried = [getattr(model, name) for name in limits], pd.DataFrame(list(model.tried))
+    chosen = [getattr(model, name) for name in limits]
+    tried = pd.DataFrame(list(model.tried))
     visited = set(tried[list(limits)].itertuples(index=False, name=None))
     assert model.aic == tried.aic.min() and not tried.duplicated([*limits, "with_mean"]).any()
     assert (0,) * len(limits) in visited and all((tried[name] <= limit).all() for name, limit in limits.items())

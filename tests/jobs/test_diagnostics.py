@@ -37,7 +37,8 @@ def test_differencing_order(tables):
 
 def test_granger_causality(tables):
     complete = tables["signal_panels"].dropna(subset=["sig_a", "sig_d"])
-    effects, causes = (brute_force.regular_series(complete, "panel_id", "month_date", s, "MS") for s in ("sig_a", "sig_d"))
+    effects = brute_force.regular_series(complete, "panel_id", "month_date", "sig_a", "MS")
+    causes = brute_force.regular_series(complete, "panel_id", "month_date", "sig_d", "MS")
     expected = []
     for (key, effect), lags in itertools.product(effects.items(), (1, 2, 3)):
         n, freedom = len(effect) - lags, len(effect) - 3 * lags - 1
@@ -80,7 +81,7 @@ def test_autocorrelation(tables):
 
 def test_keyword_cycle_length(tables):
     expected = []
-    for keyword, y in brute_force.regular_series(tables["search_interest"], "keyword", "week_date", "interest", "W").items():
+    for keyword, y in tables.weekly.items():
         if not is_constant(np.diff(y)):
             acf, _, bands = correlogram(y - brute_force.hp_trend(y, 129600), len(y) // 2)
             lag = max((k for k in range(len(acf)) if (acf[:k] < 0).any()), key=acf.__getitem__, default=None)
@@ -112,7 +113,8 @@ def test_series_diagnostics(tables):
         for stage, lags in {"level": (), "seasonal": (12,), "both": (12, 1)}.items():
             x = differenced(y, *lags)
             if len(x) >= 12 and not is_constant(x):
-                (acf, pacf, _), test = correlogram(x, min(40, len(x) // 2 - 1)), dickey_fuller(x)[:2]
+                acf, pacf, _ = correlogram(x, min(40, len(x) // 2 - 1))
+                test = dickey_fuller(x)[:2]
                 expected += [(key, stage, k, len(x), acf[k], pacf[k], *test) for k in range(1, len(acf))]
     assert_rows(tables.run(diagnostics.series_diagnostics), expected, atol=1e-7)
 
@@ -149,7 +151,8 @@ def test_residual_normal_quantiles(tables):
     expected = []
     for key, errors in ar2_residuals(tables).items():
         z, n = np.sort(errors) / math.sqrt(np.mean(errors**2)), len(errors)
-        bins, width = np.digitize(z, np.linspace(z[0], z[-1], 11)[:-1]), z.std(ddof=1) * n**-0.2
+        bins = np.digitize(z, np.linspace(z[0], z[-1], 11)[:-1])
+        width = z.std(ddof=1) * n**-0.2
         density = np.exp(-(((z[:, None] - z) / width) ** 2) / 2).mean(axis=1) / width / math.sqrt(2 * math.pi)
         expected += [(key, i + 1, z[i], NormalDist().inv_cdf((i + 1) / (n + 1)), bins[i], density[i]) for i in range(n)]
     assert_rows(tables.run(diagnostics.residual_normal_quantiles), expected, atol=1e-7)

@@ -31,7 +31,8 @@ def test_holt_winters_holdout(tables):
     result = tables.run(forecasting.holt_winters_holdout)
     assert sorted(result.series_id) == [key for key, y in tables.monthly.items() if len(y) >= 60]
     for row in result.itertuples():
-        training, test = tables.monthly[row.series_id][:-36], tables.monthly[row.series_id][-36:]
+        training = tables.monthly[row.series_id][:-36]
+        test = tables.monthly[row.series_id][-36:]
         errors = test - checked_smoothing_forecast(training, row)
         mse = np.mean(errors**2)
         expected = len(training), errors.abs().mean(), mse, math.sqrt(mse), test.mean(), test.std()
@@ -72,7 +73,9 @@ def test_ar_model_summary(tables):
 
 def best_subset(y):
     columns = np.column_stack([y[15 - lag : len(y) - lag] for lag in range(16)])
-    reduced, n, scored = np.linalg.qr(columns - columns.mean(axis=0), mode="r"), len(columns), []
+    reduced = np.linalg.qr(columns - columns.mean(axis=0), mode="r")
+    n = len(columns)
+    scored = []
     for size in range(16):
         subsets = list(itertools.combinations(range(1, 16), size))
         residuals = np.linalg.qr(reduced[:, [(*lags, 0) for lags in subsets]].swapaxes(0, 1), mode="r")[:, -1, -1]
@@ -127,10 +130,12 @@ def test_best_model_forecast(tables, tmp_path):
     assert set(leaderboard.model) == {"random_walk", "holt_winters", "autoregression", "arima", "seasonal_arima"}
     assert sorted(set(result.series_id)) == [key for key, y in tables.monthly.items() if len(y) >= 24]
     for key, rows in result.groupby("series_id"):
-        y, scores = tables.monthly[key], leaderboard[leaderboard.series_id == key].set_index("model").rmse
+        y = tables.monthly[key]
+        scores = leaderboard[leaderboard.series_id == key].set_index("model").rmse
         assert list(rows.month_date) == list(months_after(y, 12))
         assert set(rows.backtest_rmse) == {scores[rows.model.iloc[0]]} == {scores.min()}
-        assert rows.std_error.is_monotonic_increasing and rows.forecast.between(rows.lower_bound, rows.upper_bound).all()
+        assert rows.std_error.is_monotonic_increasing
+        assert rows.forecast.between(rows.lower_bound, rows.upper_bound).all()
         if rows.model.iloc[0] == "autoregression":
             lags = forecasting.SEASONAL_LAGS
             np.testing.assert_allclose(rows.forecast, ar_forecast(y, lags, autoregression(y, lags), 12)[0], 1e-7)

@@ -15,7 +15,8 @@ def pearson(a, b):
 
 
 def test_column_profile(tables):
-    orders, fields = tables["store_orders"], [field.split() for field in SCHEMAS["store_orders"].split(",")]
+    orders = tables["store_orders"]
+    fields = [field.split() for field in SCHEMAS["store_orders"].split(",")]
     expected = [
         (name, number, kind, len(orders), orders[name].count(), orders[name].isna().sum())
         for number, (name, kind) in enumerate(fields, start=1)

@@ -12,7 +12,8 @@ RANKING = ["keyword", "period_no", "p_value", "confidence", "lower_bound", "scor
 
 
 def test_trend_score_weekly(tables):
-    cells, keys = tables.cells.query("grain == 'Week'"), ["export_id", "column_no", "keyword"]
+    cells = tables.cells.query("grain == 'Week'")
+    keys = ["export_id", "column_no", "keyword"]
     columns = brute_force.regular_series(cells, keys, "period_date", "interest", "W")
     expected = [(*key, len(y[-4:]), *trend_score(y[-4:], 6.25, 1)) for key, y in columns.items() if len(y) >= 3]
     assert_rows(tables.run(scoring.trend_score_weekly), expected)
@@ -24,8 +25,9 @@ def test_trend_score_of_daily_downloads(built):
 
 
 def test_trend_score_horizons(tables):
+    tickers = brute_force.regular_series(tables["daily_quotes"], "ticker", "trade_date", "close_price", "D")
     expected = []
-    for key, y in brute_force.regular_series(tables["daily_quotes"], "ticker", "trade_date", "close_price", "D").items():
+    for key, y in tickers.items():
         for horizon in (14, 30, 90, 365) if len(y) >= 3 else ():
             n = min(horizon, len(y))
             smoothing = 129600 if n >= 180 else 14400 if n > 120 else 1600 if n > 30 else 100 if n > 14 else 6.25
@@ -51,7 +53,8 @@ def screened_periods(cycle, grain):
     means = observed.groupby(period_of(observed, grain)).mean()
     threshold = (observed if grain == "month" else means).quantile(0.75)
     hits = (observed > threshold).groupby(period_of(observed, grain)).sum()
-    return [(period, mean, threshold, hits[period], hits[period] >= 3 and mean > threshold) for period, mean in means.items()]
+    candidate = (hits >= 3) & (means > threshold)
+    return [(period, mean, threshold, hits[period], candidate[period]) for period, mean in means.items()]
 
 
 def ranking(interest, grain):
@@ -63,7 +66,8 @@ def ranking(interest, grain):
             if p_value < 0.05 and lower > 20:
                 peaks.append((keyword, period, p_value, 100 * (1 - p_value), lower))
     peaks = pd.DataFrame(peaks, columns=RANKING[:5])
-    lowest, spread = peaks.lower_bound.min(), peaks.lower_bound.max() - peaks.lower_bound.min()
+    lowest = peaks.lower_bound.min()
+    spread = peaks.lower_bound.max() - peaks.lower_bound.min()
     peaks["score"] = (peaks.confidence + 100 * (peaks.lower_bound - lowest) / (spread or 1)) / 2
     peaks = peaks.sort_values(["score", "keyword"], ascending=[False, True])
     return peaks.assign(place=peaks.groupby("period_no").cumcount() + 1)

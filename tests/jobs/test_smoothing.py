@@ -57,9 +57,11 @@ def test_holt_trend_smoothing(tables):
 def test_a_fitted_start_is_never_worse_than_the_simple_one(tables):
     def squared_errors(job):
         months = tables.run(job).merge(by_month(tables, lambda y: {"observed": y}))
-        return ((months.observed - months.fitted) ** 2).fillna(np.inf).groupby([months.series_id, months.trend_form]).sum()
+        squares = ((months.observed - months.fitted) ** 2).fillna(np.inf)
+        return squares.groupby([months.series_id, months.trend_form]).sum()
 
-    fitted, simple = squared_errors(smoothing.holt_fitted_start), squared_errors(smoothing.holt_trend_smoothing)
+    fitted = squared_errors(smoothing.holt_fitted_start)
+    simple = squared_errors(smoothing.holt_trend_smoothing)
     assert (fitted <= simple * (1 + 1e-9) + 1e-9).all()
     for key, sse in fitted.xs("add", level="trend_form").items():
         y, slopes = tables.monthly[key], np.eye(14)[:, :2]

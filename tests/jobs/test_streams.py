@@ -1,7 +1,6 @@
 import pandas as pd
 
 from panelcast.plans import streams
-from tests import brute_force
 from tests.brute_force import trend_score
 from tests.support import assert_rows
 
@@ -17,7 +16,8 @@ def test_stream_holt_forecast(tables):
     quotes = tables["daily_quotes"].dropna(subset="close_price").drop_duplicates().sort_values("trade_date")
     expected = []
     for ticker, rows in quotes.groupby("ticker"):
-        level, trend = rows.close_price.iloc[0], rows.close_price.diff().shift(-1).iloc[0]
+        level = rows.close_price.iloc[0]
+        trend = rows.close_price.diff().shift(-1).iloc[0]
         for price in rows.close_price:
             level, earlier = 0.7 * price + 0.3 * (level + trend), level
             trend = 0.1 * (level - earlier) + 0.9 * trend
@@ -26,10 +26,9 @@ def test_stream_holt_forecast(tables):
 
 
 def test_stream_trend_scores(tables):
-    keywords = brute_force.regular_series(tables["search_interest"], "keyword", "week_date", "interest", "W")
     expected = [
         (keyword, len(y[-14:]), y.index[-1], trend_score(y[-14:], 6.25, 1)[-1])
-        for keyword, y in keywords.items()
+        for keyword, y in tables.weekly.items()
         if len(y) >= 3
     ]
     assert_rows(tables.run(streams.stream_trend_scores), expected)

@@ -65,12 +65,13 @@ def traffic_counts(rng):
         9: [dt.datetime(2013, 1, 31, 23, 59, 59, 999999)],
         10: [dt.datetime(2013, 11, 3, 1, 30)] * 40,
     }
+    delays = {60: 0.75, 0: 0.03, 50_000: 0.15, 86_400: 0.02, 86_401: 0.02, 900_000: 0.02, -5: 0.01}
     rows = []
     for site, times in moments.items():
         for time in times:
             count = float(rng.poisson(90 if time.hour in (8, 17) else 30))
             count = rng.choice([count, None, NAN, INF], p=[0.985, 0.005, 0.005, 0.005]) if site != 9 else count
-            delay = rng.choice([60, 0, 50_000, 86_400, 86_401, 900_000, -5], p=[0.75, 0.03, 0.15, 0.02, 0.02, 0.02, 0.01])
+            delay = rng.choice(list(delays), p=list(delays.values()))
             rows.append((site, time, count, time + dt.timedelta(seconds=int(delay))))
     for hour in range(60):
         time = start + dt.timedelta(hours=hour)
@@ -82,8 +83,9 @@ def traffic_counts(rng):
 
 def store_orders(rng):
     categories = ["Furniture", "Office Supplies", "Devices", "furniture", "Furniture ", None]
+    stores = [(1, "2018-01-09", 2150, 1500), (2, "2019-02-11", 1750, 260), (3, "2023-03-04", 90, 12)]
     rows = []
-    for store, first, days, lines in [(1, "2018-01-09", 2150, 1500), (2, "2019-02-11", 1750, 260), (3, "2023-03-04", 90, 12)]:
+    for store, first, days, lines in stores:
         for offset in rng.integers(0, days, lines):
             day = (pd.Timestamp(first) + pd.Timedelta(days=int(offset))).date()
             amount = round(rng.gamma(3, 40) * (1.6 if day.month > 9 else 1) - 15, 2)
@@ -138,7 +140,8 @@ def interest_exports(rng):
     def download(header, dates, *columns, end="\n"):
         return end.join(["\ufeffTopic: all", ",,", header, *(",".join(map(str, row)) for row in zip(dates, *columns))])
 
-    weeks, months = SUNDAYS.strftime("%Y-%m-%d"), pd.date_range("2016-01", "2023-12", freq="MS").strftime("%Y-%m")
+    weeks = SUNDAYS.strftime("%Y-%m-%d")
+    months = pd.date_range("2016-01", "2023-12", freq="MS").strftime("%Y-%m")
     seasonal = [_interest(rng, week, 60) for week in (51, 50, 14, 51)]
     clean = download('Week,sled: (All areas),Sled,"kite, 12"" size\\: (Cocos (Keeling) Is.)",sled', weeks, *seasonal)
     monthly = (45 + 25 * np.sin(np.arange(96) * np.pi / 6) + rng.normal(0, 3, 96)).astype(int)
@@ -207,7 +210,9 @@ def daily_quotes(rng):
     days = pd.bdate_range("2015-11-02", "2018-03-30").date
     walk = (80 + np.cumsum(rng.normal(0, 1, len(days)))).round(2)
     rows = [("AAA", day, price, int(rng.integers(1, 9)) * 100) for day, price in zip(days, walk)]
-    rows[0], rows[300], rows[-2] = ("AAA", days[0], None, None), ("AAA", days[300], NAN, 5), ("AAA", days[-2], INF, 5)
+    rows[0] = ("AAA", days[0], None, None)
+    rows[300] = ("AAA", days[300], NAN, 5)
+    rows[-2] = ("AAA", days[-2], INF, 5)
     rows += [("aaa", day, round(price / 100, 1), None) for day, price in zip(days, walk) if day.year != 2016]
     rows += [("FLAT", day, 3.3, 0) for day in days[280:330]]
     return [*rows, rows[300], rows[301], ("ONE", days[400], 1.0, 1), ("VOID", days[400], None, None)]

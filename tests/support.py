@@ -62,6 +62,10 @@ class Tables:
     def births(self):
         return brute_force.regular_series(self["daily_births"], "district_id", "birth_date", "births", "D")
 
+    @cached_property
+    def weekly(self):
+        return brute_force.regular_series(self["search_interest"], "keyword", "week_date", "interest", "W")
+
     @cached_property
     def readings(self):
         usable = self["traffic_counts"].dropna(subset=["counted_at", "vehicles"]).drop_duplicates("reading_id")

@@ -44,7 +44,8 @@ def test_periods_match_pandas(spark, readings, alias):
 def test_fine_periods_match_pandas(spark, alias, rule):
     start = dt.datetime(2021, 3, 14, 2, 30)
     ticks = pd.DataFrame({"key": 1, "time": pd.date_range(start, periods=50, freq="333333us"), "x": 1.0})
-    actual = resample.resample(from_pandas(spark, ticks), ["key"], "time", frequency(alias, origin=start), {"x": F.avg("x")})
+    freq = frequency(alias, origin=start)
+    actual = resample.resample(from_pandas(spark, ticks), ["key"], "time", freq, {"x": F.avg("x")})
     expected = ticks.set_index("time").x.resample(rule, origin="start").mean()
     assert_rows(to_pandas(actual), [(1, *row) for row in expected.items()])
 
@@ -68,14 +69,16 @@ def test_unknown_frequencies_are_refused(alias):
 @pytest.mark.parametrize("alias", ["D", "H", "W", "M", "MS", "Q", "B", "BME", "SME"])
 def test_shift_time_matches_pandas(spark, readings, alias):
     steps = (-3, -1, 1, 2)
-    actual = from_pandas(spark, readings).select("x", *(datetimes.shift_time("time", k, alias).alias(str(k)) for k in steps))
+    shifted = {str(k): datetimes.shift_time("time", k, alias) for k in steps}
+    actual = from_pandas(spark, readings).withColumns(shifted).select("x", *shifted)
     expected = {str(k): pd.DatetimeIndex(readings.time).shift(k, RULES[alias]) for k in steps}
     assert_rows(to_pandas(actual), pd.DataFrame({"x": readings.x, **expected}), key=["x"])
 
 
 def test_formats_match_strftime_and_parse_back(spark):
     times = pd.DataFrame({"time": pd.date_range("2021-03-13 01:02:03", periods=60, freq="85min")})
-    layout, numeric = "%A %a %B %b %d %-d %m %-m %Y %y %j, %H %I:%M:%S %p", "%Y--%-d-%m at %H.%M.%S"
+    layout = "%A %a %B %b %d %-d %m %-m %Y %y %j, %H %I:%M:%S %p"
+    numeric = "%Y--%-d-%m at %H.%M.%S"
     actual = from_pandas(spark, times).select(
         datetimes.format_time("time", layout).alias("text"),
         datetimes.parse_time(datetimes.format_time("time", numeric), "%Y", numeric).alias("time"),

@@ -31,7 +31,8 @@ def readings():
     """One key with most rows, half of them at a single time; a NULL key; and keys with one or two rows."""
     rng = np.random.default_rng(0)
     keys = ["hot"] * 420 + [None] * 40 + ["a", "b", "b", "z"]
-    frame = pd.DataFrame({"key": keys, "time": rng.integers(0, 200, len(keys)).clip(100), "id": rng.permutation(len(keys))})
+    frame = pd.DataFrame({"key": keys, "time": rng.integers(0, 200, len(keys)).clip(100)})
+    frame["id"] = rng.permutation(len(keys))
     frame["x"] = rng.normal(50, 20, len(keys))
     frame["gappy"] = frame.x.where(rng.random(len(keys)) > 0.02)
     return frame.sort_values(ORDER)
@@ -79,7 +80,8 @@ def test_exponential_means(spark, readings, column, adjust):
 
 def test_exact_quantiles_of_distinct_values(spark, readings):
     expected = readings.groupby("key", dropna=False).gappy.describe()
-    assert_rows(to_pandas(profile.describe(from_pandas(spark, readings), KEYS, "gappy")), expected.itertuples(name=None))
+    actual = profile.describe(from_pandas(spark, readings), KEYS, "gappy")
+    assert_rows(to_pandas(actual), expected.itertuples(name=None))
 
 
 def test_a_hot_key_is_shared_among_tasks(spark):
@@ -104,7 +106,9 @@ def test_the_four_ways_to_give_a_weight_agree():
     assert Ewm.of(alpha=0.5) == Ewm.of(span=3) == Ewm.of(com=1) == Ewm.of(halflife=1)
 
 
-@pytest.mark.parametrize("options", [{}, {"span": 3, "com": 1}, {"alpha": 0}, {"span": 0.5}, {"com": -1}, {"halflife": 0}])
+@pytest.mark.parametrize(
+    "options", [{}, {"span": 3, "com": 1}, {"alpha": 0}, {"span": 0.5}, {"com": -1}, {"halflife": 0}]
+)
 def test_impossible_weights_are_refused(options):
     with pytest.raises(ValueError):
         Ewm.of(**options)

@@ -17,7 +17,8 @@ KEYS = ["key"]
 
 def simulate(n, seed=0, **factors):
     left, right = brute_force.lag_polynomials(**factors)
-    return np.convolve(np.random.default_rng(seed).normal(size=n + 399), brute_force.responses(left, right, 400), "valid")
+    shocks = np.random.default_rng(seed).normal(size=n + 399)
+    return np.convolve(shocks, brute_force.responses(left, right, 400), "valid")
 
 
 def fit(spark, values, order, how=Estimator()):
@@ -69,7 +70,8 @@ def test_intervals_cover_about_95_percent(spark, family):
 
 @pytest.mark.parametrize("method", ["exact", "conditional"])
 def test_neither_later_values_nor_other_series_change_a_prediction(spark, method):
-    y, orders = simulate(60, ar=[0.5]), [Order(4, 1, 4), Order(1, 0, 3), Order(1, 0, 1, 1, 0, 1)]
+    y = simulate(60, ar=[0.5])
+    orders = [Order(4, 1, 4), Order(1, 0, 3), Order(1, 0, 1, 1, 0, 1)]
 
     def predictions(*series):
         ranked = search.walk_forward_search(as_series(spark, *series), KEYS, orders, 5, how=Estimator(method))
@@ -106,7 +108,8 @@ def test_lag_selection_finds_the_true_lags(spark, any_subset, expected):
 @pytest.mark.parametrize("seasonal", ["add", "mul", None])
 def test_smoothing_continues_a_series_of_its_own_form(spark, trend, seasonal):
     t = np.arange(70)
-    base, wave = 100 + 2 * t if trend == "add" else 100 * 1.02**t, np.sin(t * np.pi / 2 + 1)
+    base = 100 + 2 * t if trend == "add" else 100 * 1.02**t
+    wave = np.sin(t * np.pi / 2 + 1)
     y = {"add": base + 20 * wave, "mul": base * (1 + wave / 5), None: base}[seasonal]
     model = Smoother(trend, seasonal, season=4)
     row = holt_winters.forecast(holt_winters.fit(as_series(spark, y[:61]), model), model, 9).first()
@@ -119,7 +122,8 @@ def test_series_that_do_not_suit_a_smoother_are_left_out(spark):
 
 
 @pytest.mark.parametrize(
-    "build", [lambda: Smoother("linear"), lambda: Smoother(alpha=1.5), lambda: Estimator("fast"), lambda: Order(-1, 0, 0)]
+    "build",
+    [lambda: Smoother("linear"), lambda: Smoother(alpha=1.5), lambda: Estimator("fast"), lambda: Order(-1, 0, 0)],
 )
 def test_bad_settings_are_refused_at_once(build):
     with pytest.raises(ValueError):

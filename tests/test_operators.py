@@ -3,7 +3,6 @@ import itertools
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +18,11 @@ NOISE = np.random.default_rng(5).normal(size=(3, 500))
 def test_distribution_tails_match_quadrature(spark):
     cases = list(itertools.product((0.0, 0.3, 2.0, 9.0, 60.0), (1, 2, 3, 6, 7), (1, 2, 5, 58, 199, 200, 5001)))
     x, a, b = map(F.col, "xab")
-    tails = distributions.student_two_sided(-F.sqrt(x), b), distributions.f_tail(x, a, b), distributions.chi_square_tail(x, a)
+    tails = [
+        distributions.student_two_sided(-F.sqrt(x), b),
+        distributions.f_tail(x, a, b),
+        distributions.chi_square_tail(x, a),
+    ]
     actual = spark.createDataFrame(cases, "x double, a int, b long").select(x, a, b, *tails).toDF(*"xabtfc")
     expected = [
         (x, a, b, brute_force.f_tail(x, 1, b), brute_force.f_tail(x, a, b), brute_force.chi_square_tail(x, a))
@@ -48,8 +51,10 @@ def test_cycle_length_is_found_only_where_there_is_one(spark):
 
 
 def test_a_straight_line_scores_by_its_angle(spark):
-    rising, flat = trend.score_recent(as_series(spark, [9, 0, 1, 2, 3], [5] * 4), 4, invert=False).orderBy("key").collect()
-    assert (rising.angle, rising.r2, rising.correlation, rising.score) == pytest.approx((0.409666, 0.825, 1, 0.395327), abs=1e-6)
+    series = as_series(spark, [9, 0, 1, 2, 3], [5] * 4)
+    rising, flat = trend.score_recent(series, 4, invert=False).orderBy("key").collect()
+    expected = pytest.approx((0.409666, 0.825, 1, 0.395327), abs=1e-6)
+    assert (rising.angle, rising.r2, rising.correlation, rising.score) == expected
     assert (flat.angle, flat.r2, flat.correlation, flat.score) == (0, None, None, 0)
 
 
@@ -64,7 +69,8 @@ def test_an_exact_season_is_recovered(spark):
 
 
 def test_polynomial_trends_of_higher_degree(spark):
-    rows, x = packed.unpack(as_series(spark, NOISE[0, :40]), ["key"], value="values"), np.arange(40)
+    rows = packed.unpack(as_series(spark, NOISE[0, :40]), ["key"], value="values")
+    x = np.arange(40)
     trends = to_pandas(decompose.polynomial_trends(rows, ["key"], [0, 4])).sort_values("period").groupby("degree").trend
     for degree, fitted in trends:
         np.testing.assert_allclose(fitted, np.polynomial.Polynomial.fit(x, NOISE[0, :40], degree)(x), atol=1e-12)
@@ -77,7 +83,8 @@ def test_each_test_finds_the_order_of_integration(spark):
 
 
 def test_only_a_seasonal_walk_needs_a_seasonal_difference(spark):
-    series = as_series(spark, NOISE[0], NOISE[0].cumsum(), NOISE[0, :480].reshape(-1, 12).cumsum(axis=0).ravel(), [1, 2])
+    seasonal_walk = NOISE[0, :480].reshape(-1, 12).cumsum(axis=0).ravel()
+    series = as_series(spark, NOISE[0], NOISE[0].cumsum(), seasonal_walk, [1, 2])
     assert [row.sd for row in stationarity.seasonal_differences(series, 12).orderBy("key").collect()] == [0, 0, 1, 0]
 
 
@@ -94,7 +101,8 @@ def test_floating_point_dust_is_not_taken_for_variation(spark):
 
 def test_granger_finds_the_lag_and_the_direction(spark):
     pair = as_series(spark, NOISE[0, :-2] + NOISE[1, 2:]).withColumn("other", F.lit(NOISE[0, 2:].tolist()))
-    forward, backward = (granger(pair, *names, 3).orderBy("lag_no").collect() for names in itertools.permutations(["values", "other"]))
+    forward = granger(pair, "values", "other", 3).orderBy("lag_no").collect()
+    backward = granger(pair, "other", "values", 3).orderBy("lag_no").collect()
     assert [row.f_p < 0.01 for row in forward + backward] == [False, True, True, False, False, False]
 
 
@@ -106,7 +114,8 @@ def test_slice_rows_is_a_python_slice(spark, start, stop):
 
 
 def test_a_time_slice_covers_its_last_period_and_reaches_the_scan(built):
-    rows, times = built.spark.read.parquet(f"{built.folder}/traffic_counts.parquet"), built["traffic_counts"].counted_at
+    rows = built.spark.read.parquet(f"{built.folder}/traffic_counts.parquet")
+    times = built["traffic_counts"].counted_at
     assert panel.slice_time(rows, "counted_at", "2013").count() == (times.dt.year == 2013).sum()
     january = panel.slice_time(rows, "counted_at", "2013-01-01", "2013-01-31")
     assert january.count() == (times.dt.month == 1).sum()
@@ -134,7 +143,10 @@ def test_a_custom_aggregate_may_return_any_type(days):
 
 
 def test_a_custom_transform_may_return_any_rows(days):
-    result = custom.series_apply(days, ["key"], "day", lambda rows: rows.dropna().head(2)[["x", "key"]], "key string, x double")
+    def first_two(rows):
+        return rows.dropna().head(2)[["x", "key"]]
+
+    result = custom.series_apply(days, ["key"], "day", first_two, "key string, x double")
     assert_rows(to_pandas(result), [("a", 2), ("a", 5)])
 
 
@@ -148,7 +160,8 @@ def test_custom_functions_refuse_oversized_groups(days):
 def test_neighbours_stay_good_with_hot_groups(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_SIZE", 40)
     rng = np.random.default_rng(2)
-    copies, near_copies = np.tile(rng.normal(size=60), (400, 1)), rng.normal(size=60) + rng.normal(0, 0.4, (400, 60))
+    copies = np.tile(rng.normal(size=60), (400, 1))
+    near_copies = rng.normal(size=60) + rng.normal(0, 0.4, (400, 60))
     values = np.vstack([copies, near_copies, rng.normal(size=(400, 60))])
     found = to_pandas(neighbours.most_correlated(as_series(spark, *values), "key")).sort_values(["key", "place"])
     truth = np.corrcoef(values) - 3 * np.eye(len(values))

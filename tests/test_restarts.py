@@ -59,7 +59,8 @@ def test_stored_models_are_not_fitted_again(built, tmp_path):
 def test_a_delivery_refits_only_the_series_it_touches(built, tmp_path):
     result = built.run(forecasting.ar_model_refresh, output_dir=str(tmp_path))
     assert set(result.outcome) == {"kept", "inserted", "updated"}
-    assert set(pd.read_parquet(tmp_path / "models/batch=1").series_id) == set(result.series_id[result.outcome != "kept"])
+    refitted = pd.read_parquet(tmp_path / "models/batch=1")
+    assert set(refitted.series_id) == set(result.series_id[result.outcome != "kept"])
 
 
 def test_smoothing_waits_for_stragglers_and_sets_aside_what_it_cannot_use(spark, tmp_path):
@@ -72,9 +73,11 @@ def test_smoothing_waits_for_stragglers_and_sets_aside_what_it_cannot_use(spark,
         job.process(read_feed(spark, feed.path, SCHEMAS["traffic_counts"]))
         return sorted(pd.read_parquet(tmp_path / "results").reading_id)
 
-    feed, job = BatchTable(spark, str(tmp_path / "feed")), SmoothingJob(spark, str(tmp_path), streams.TRAFFIC_SMOOTHING)
+    feed = BatchTable(spark, str(tmp_path / "feed"))
+    job = SmoothingJob(spark, str(tmp_path), streams.TRAFFIC_SMOOTHING)
     assert deliver((1, 1, 10.0, 1), (3, 30, 60.0, 30), (7, None, 1.0, 30), (8, 31, 1.0, 30), (9, 2, 1.0, 30)) == [1]
-    assert deliver((3, 30, 60.0, 30), (2, 20, 20.0, 44), (4, 50, 30.0, 50), (1, 1, 10.0, 1), (6, 50, None, 50)) == [1, 2]
+    repeats = [(3, 30, 60.0, 30), (1, 1, 10.0, 1)]
+    assert deliver(*repeats, (2, 20, 20.0, 44), (4, 50, 30.0, 50), (6, 50, None, 50)) == [1, 2]
     assert [row.mean_so_far for row in job.finish().orderBy("reading_id").collect()] == [10, 15, 30, 30]
     set_aside = pd.read_parquet(tmp_path / "set_aside")
     expected = {1: "out_of_turn", 6: "no_value", 7: "no_time", 8: "early", 9: "late"}

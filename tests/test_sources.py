@@ -15,14 +15,16 @@ from tests.support import assert_rows, to_pandas
 
 def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "odd [name]"))
-    assert [table.append(spark.range(2)), table.append(spark.range(9), batch=0), table.append(spark.range(1))] == [0, 0, 1]
+    assert table.append(spark.range(2)) == table.append(spark.range(9), batch=0) == 0
+    assert table.append(spark.range(1)) == 1
     with pytest.raises(Exception, match="broken"):
         table.append(spark.range(9).where(F.assert_true(F.col("id") < 8, "broken").isNull()))
     assert sorted(BatchTable(spark, table.path).read().collect()) == [(0, 0), (0, 1), (1, 0)]
 
 
 def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3), {}
+    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+    expected = {}
     assert table.current() is None
     for number, keys in enumerate([["a", None], ["b"], [None], ["c"], [], ["a", "c"], ["b"]]):
         table.upsert(spark.createDataFrame([(number, key) for key in keys], "value int, key string"), number)
@@ -33,7 +35,7 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
 
 
 def test_awkward_text_survives_a_csv_report(spark, tmp_path):
-    texts = ["", " padded ", 'a "b", c\\', "two\nlines\r\n", "#hash", "null", "冬", None]
+    texts = ["", " padded ", 'a "b", c\\', "two\nlines\r\n", "#hash", "null", "\u51ac", None]
     rows = [(text, [text] if text else None if text is None else [], 1 / 3) for text in texts]
     report = spark.createDataFrame(rows, "text string, names array<string>, share double")
     assert_rows(to_pandas(CsvReport(spark, str(tmp_path), report.schema).publish(report)), rows, atol=0, rtol=0)
@@ -46,7 +48,7 @@ def test_a_file_cut_into_pieces_keeps_its_line_numbers(built, monkeypatch):
 
 
 def test_files_keep_their_names_and_content(spark, tmp_path):
-    files = [("interest (1) 50%+.csv", "a\r\n冬"), ("b.csv", "b\n")]
+    files = [("interest (1) 50%+.csv", "a\r\n\u51ac"), ("b.csv", "b\n")]
     archive = spark.createDataFrame(files, "name string, csv_text string")
     assert folders.unpack_files(archive, F.col("name"), str(tmp_path)) == 2
     assert sorted(folders.read_files(spark, str(tmp_path)).collect()) == sorted(files)
