@@ -110,13 +110,12 @@ def select_lags(series: DataFrame, max_lag: int, any_subset: bool = True, criter
 
 def residuals(models: DataFrame) -> DataFrame:
     """Replace the ``values`` that each model was fitted to by its one-step errors."""
-    order = F.size("lag_weights")
 
-    def error(number: Column) -> Column:
-        earlier = F.reverse(F.slice("values", number, order))
-        return F.get("values", number + order - 1) - F.col("constant") - arrays.dot("lag_weights", earlier)
+    def error(t: Column) -> Column:
+        echoes = F.transform("lag_weights", lambda weight, index: weight * F.get("values", t - index - 1))
+        return F.get("values", t) - F.col("constant") - arrays.total(echoes)
 
-    return replace_values(models, F.transform(arrays.count_up(F.col("nobs")), error))
+    return replace_values(models, F.transform(F.sequence(F.col("n") - F.col("nobs"), F.col("n") - 1), error))
 
 
 def coefficients(models: DataFrame, carried: Sequence[str]) -> DataFrame:

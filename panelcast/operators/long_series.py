@@ -12,18 +12,20 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import ColumnOrName, join_on, named, record
+from panelcast.functions.columns import ColumnOrName, join_on, record
 from panelcast.functions.numbers import floor_div
 from panelcast.operators.windows import Ewm
 from panelcast.workspace import checkpoint
 
 BLOCK = "_block"
 _ROW = "_row"
+_OPENS_BLOCK = "_opens_block"
 
 # Rolling windows are evaluated on chunks of at least this many rows.
 ROWS_PER_CHUNK = 4096
@@ -158,17 +160,22 @@ def _repeats_previous(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 def _scan_block(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], factors: Mapping[str, tuple[float, float]]
 ) -> Iterator[pa.RecordBatch]:
-    """Run the recurrences as if each series began in this block, and make ``_row`` its row count so far.
+    """Run the recurrences as if each series began in this block, doubling the rows covered in every pass.
 
-    The last row of an Arrow batch is put before the next batch to carry both on.
+    ``_row`` becomes a series' row count so far, and ``_opens_block`` stays true for the block's first series
+    only. The last row of an Arrow batch is put before the next batch to carry all this on.
     """
     last_row = None
     for batch in batches:
         batch = batch if last_row is None else pa.concat_batches([last_row, batch])
         index = np.arange(batch.num_rows)
         since_start = index - np.maximum.accumulate(np.where(_repeats_previous(batch, keys), 0, index))
+        in_first_series = since_start == index
         counted = 1 if last_row is None else last_row[_ROW][0].as_py()
-        results = {_ROW: since_start + np.where(since_start == index, counted, 1)}
+        results = {
+            _ROW: since_start + np.where(in_first_series, counted, 1),
+            _OPENS_BLOCK: in_first_series & batch[_OPENS_BLOCK][0].as_py(),
+        }
         for name, (decay, gain) in factors.items():
             states = batch[name].to_numpy() * np.where(since_start > 0, gain, 1.0)
             reach = 1
@@ -181,6 +188,31 @@ def _scan_block(
         last_row = batch.slice(batch.num_rows - 1)
 
 
+def _offsets_of_series(ends: pd.DataFrame, factors: Mapping[str, tuple[float, float]]) -> pd.DataFrame:
+    """Walk through the blocks of one series, and find by how much each one's first state is off."""
+    ends = ends.sort_values(BLOCK)
+    offsets = {"_before": ends[_ROW].cumsum() - ends[_ROW]}
+    for name, (decay, gain) in factors.items():
+        found = [0.0]
+        for last, count, next_first in zip(ends[name], ends[_ROW], ends[f"_first_{name}"].iloc[1:]):
+            true_last = last + found[-1] * decay ** (count - 1)
+            found.append(decay * true_last - (1 - gain) * next_first)
+        offsets[f"_offset_{name}"] = found
+    return ends[[BLOCK]].assign(**offsets).iloc[1:]
+
+
+def _carried_offsets(blocks: DataFrame, keys: Sequence[str], factors: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """One row for each block that continues a series, with the rows ``_before`` it and an offset per state."""
+    ends = blocks.groupBy(*keys, BLOCK).agg(
+        F.max(_ROW).alias(_ROW),
+        *(F.min_by(name, _ROW).alias(f"_first_{name}") for name in factors),
+        *(F.max_by(name, _ROW).alias(name) for name in factors),
+    )
+    split = ends.withColumn("_blocks", F.count("*").over(Window.partitionBy(*keys))).where(F.col("_blocks") > 1)
+    schema = ", ".join([f"{BLOCK} int", "_before long", *(f"_offset_{name} double" for name in factors)])
+    return split.groupBy(*keys).applyInPandas(lambda series: _offsets_of_series(series, factors), schema)
+
+
 def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], recurrences: Mapping[str, Recurrence]
 ) -> DataFrame:
@@ -191,36 +223,19 @@ def scan(
     """
     factors = {name: (each.decay, each.gain) for name, each in recurrences.items()}
     terms = {name: F.coalesce(each.term.cast("double"), F.lit(0.0)) for name, each in recurrences.items()}
-    blocks = _sorted_blocks(rows.withColumns(terms), keys, order)
+    blocks = _sorted_blocks(rows.withColumns(terms), keys, order).withColumn(_OPENS_BLOCK, F.lit(True))
     blocks = checkpoint(blocks.mapInArrow(lambda batches: _scan_block(batches, keys, factors), blocks.schema))
 
-    def corrected(name: str, state: Column, row_count: Column, offset: Column) -> Column:
-        return state + F.coalesce(offset * F.pow(recurrences[name].decay, row_count - 1), F.lit(0.0))
-
-    def carried_offset(name: str) -> Column:
-        decay, gain = factors[name]
-
-        def offset(before: Column, block: Column) -> Column:
-            return decay * before - (1 - gain) * block["first"]
-
-        before = F.aggregate(
-            F.collect_list(name).over(_earlier_blocks(keys)),
-            F.lit(None).cast("double"),
-            lambda before, block: corrected(name, block["last"], block["rows"], offset(before, block)),
-        )
-        return offset(before, F.col(name))
+    def carried(name: str) -> Column:
+        return F.coalesce(F.when(F.col(_OPENS_BLOCK), F.col(name)), F.lit(0))
 
-    summaries = {
-        name: record(first=F.min_by(name, _ROW), last=F.max_by(name, _ROW), rows=F.count("*"))
-        for name in recurrences
+    states = {
+        name: F.col(name) + carried(f"_offset_{name}") * F.pow(each.decay, F.col(_ROW) - 1)
+        for name, each in recurrences.items()
     }
-    summaries = blocks.groupBy(*keys, BLOCK).agg(*named(_rows=F.count("*"), **summaries))
-    offsets = {f"_offset_{name}": carried_offset(name) for name in recurrences}
-    carry = summaries.select(*keys, BLOCK, *named(_before=F.sum("_rows").over(_earlier_blocks(keys)), **offsets))
-    states = {name: corrected(name, F.col(name), F.col(_ROW), F.col(f"_offset_{name}")) for name in recurrences}
-    finished = _attach_carry(blocks, carry.dropna(subset="_before"), keys)
-    finished = finished.withColumns({**states, "row_no": F.col(_ROW) + F.coalesce("_before", F.lit(0))})
-    return finished.drop(BLOCK, _ROW, "_before", *offsets)
+    carry = _carried_offsets(blocks, keys, factors)
+    finished = _attach_carry(blocks, carry, []).withColumns({**states, "row_no": F.col(_ROW) + carried("_before")})
+    return finished.drop(_ROW, _OPENS_BLOCK, *carry.columns)
 
 
 def ewmas(

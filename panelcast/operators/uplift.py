@@ -45,17 +45,14 @@ def uplift_test(
 
     pooled = F.sqrt((F.col("squares") + n2 * v2) / (n1 + n2 - 2))
     percent = F.try_divide(F.lit(100.0), m1 - F.col("low"))
+    uplift = (m2 - m1) * percent
+    margin = critical_value(1 - significance) * pooled / F.sqrt(n1 + n2) * percent
     tested = bind(
         periods.where((n2 >= 2) & (F.col("high") > F.col("low"))),
-        uplift=(m2 - m1) * percent,
-        margin=critical_value(1 - significance) * pooled / F.sqrt(n1 + n2) * percent,
+        uplift=uplift,
+        lower_bound=uplift - margin,
+        upper_bound=uplift + margin,
         t=F.try_divide(m2 - m1, pooled * F.sqrt(1 / n1 + 1 / n2)),
-    )
-    tested = bind(
-        tested,
-        lower_bound=F.col("uplift") - F.col("margin"),
-        upper_bound=F.col("uplift") + F.col("margin"),
-        p_value=student_two_sided(F.col("t"), n1 + n2 - 2),
-    )
-    peak = ((F.col("p_value") < significance) & (F.col("lower_bound") > min_uplift)).alias("peak")
+    ).withColumn("p_value", student_two_sided(F.col("t"), n1 + n2 - 2))
+    peak = ((F.col("lower_bound") > min_uplift) & (F.col("p_value") < significance)).alias("peak")
     return tested.select(*keys, period, "n1", "n2", "uplift", "lower_bound", "upper_bound", "p_value", peak)

@@ -56,7 +56,6 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str, output_dir: str |
     """Hourly traffic per site, from a feed with redelivered, late and unusable readings."""
     outputs = Outputs(spark, "stream_hourly_traffic", output_dir)
     feed = feeds.replay(read_table(spark, data_dir, "traffic_counts"), outputs.path("feed"), BATCHES)
-    aggregates.set_aside_unusable(feed, outputs.path("set_aside"), "counted_at", "vehicles")
     summary = {
         "readings": F.count("*"),
         "vehicles_sum": F.sum("vehicles"),

@@ -47,9 +47,15 @@ def data_lines(files: DataFrame, title_lines: int = 0) -> DataFrame:
     carried = [name for name in files.columns if name != TEXT]
     first = title_lines + 2
     files = bind(files, lines=F.split(TEXT, r"\r?\n"))
-    starts = F.sequence(F.lit(first), F.size("lines"), F.lit(LINES_PER_PIECE))
-    has_data = F.exists(F.slice("lines", first, F.size("lines")), lambda line: line != "")
-    pieces = F.when(has_data, F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_PIECE)))
+    last = F.size("lines")
+
+    def piece(start: Column) -> Column:
+        # Within a lambda, ``slice`` would copy all lines for every piece.
+        numbers = F.sequence(start, F.least(start + (LINES_PER_PIECE - 1), last))
+        return F.transform(numbers, lambda number: F.element_at("lines", number))
+
+    has_data = F.exists(F.slice("lines", first, last), lambda line: line != "")
+    pieces = F.when(has_data, F.transform(F.sequence(F.lit(first), last, F.lit(LINES_PER_PIECE)), piece))
     pieces = spread(files.select(*carried, F.posexplode_outer(pieces).alias("piece", "lines")), *carried, "piece")
     lines = pieces.select(*carried, "piece", F.posexplode_outer("lines").alias("offset", "line"))
     line_no = F.col("piece") * LINES_PER_PIECE + F.col("offset") + first

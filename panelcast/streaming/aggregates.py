@@ -14,8 +14,7 @@ from panelcast.functions.datetimes import period_label
 from panelcast.functions.frequencies import Frequency
 from panelcast.functions.numbers import is_finite
 from panelcast.models.holt_winters import final_holt_state
-from panelcast.sources.store import BatchTable, KeyedTable
-from panelcast.streaming.feeds import process_available, upsert_available
+from panelcast.streaming.sinks import appending, upsert_available
 
 
 def unusable_reason(time: str, value: str) -> Column:
@@ -23,13 +22,6 @@ def unusable_reason(time: str, value: str) -> Column:
     return F.when(F.isnull(time), "no_time").when(~F.coalesce(is_finite(value), F.lit(False)), "no_value")
 
 
-def set_aside_unusable(stream: DataFrame, folder: str, time: str, value: str) -> None:
-    """Append the waiting rows without a time or a finite value to ``<folder>/rows``, with their ``reason``."""
-    table = BatchTable(stream.sparkSession, f"{folder}/rows")
-    unusable = stream.withColumn("reason", unusable_reason(time, value)).dropna(subset="reason")
-    process_available(unusable, folder, table.append)
-
-
 def days_with_rows(date: ColumnOrName) -> Column:
     """Aggregate: the number of distinct dates within one month, kept as a bit per day."""
     return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(date))))
@@ -48,11 +40,14 @@ def resample_stream(
 ) -> DataFrame:
     """Bring the table ``<folder>/periods`` up to date with the waiting rows, and return it.
 
-    It holds the ``aggregates`` per series and period. A ``row_id`` counts once, even across restarts.
+    It holds the ``aggregates`` per series and period. A ``row_id`` counts once, even across restarts. Rows
+    without a time or a finite value go to ``<folder>/set_aside`` with their ``reason``.
     """
-    rows = stream.where(unusable_reason(time, value).isNull()).dropDuplicates([row_id])
+    checked = stream.withColumn("reason", unusable_reason(time, value))
+    rows = checked.where(F.isnull("reason")).dropDuplicates([row_id])
     periods = rows.groupBy(*keys, period_label(time, freq).alias(label)).agg(*named(**aggregates))
-    return upsert_available(periods, folder, KeyedTable(stream.sparkSession, f"{folder}/periods", [*keys, label]))
+    set_aside = appending(checked.dropna(subset="reason"), f"{folder}/set_aside")
+    return upsert_available(periods, f"{folder}/periods", [*keys, label], set_aside)
 
 
 def holt_stream(
@@ -75,4 +70,4 @@ def holt_stream(
         "state.*",
         (F.col("state.level_value") + F.col("state.trend_value")).alias("next_forecast"),
     )
-    return upsert_available(forecasts, folder, KeyedTable(stream.sparkSession, f"{folder}/forecasts", keys))
+    return upsert_available(forecasts, f"{folder}/forecasts", keys)

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import join_on, named
+from panelcast.functions.columns import named
 from panelcast.sources import exports
-from panelcast.sources.store import BatchTable, KeyedTable
-from panelcast.streaming.feeds import process_available
-from panelcast.workspace import checkpoint
+from panelcast.streaming.sinks import appending, upsert_available
 
-SCHEMA = "keyword string, week_date date, exported_at timestamp_ntz, export_id bigint, interest int, n_cells bigint"
 KEYS = ("keyword", "week_date")
 # Among cells for the same keyword and week, the greatest in these columns wins.
 PRECEDENCE = ("exported_at", "export_id", "interest")
@@ -22,20 +19,8 @@ def ingest_weekly_exports(files: DataFrame, folder: str) -> DataFrame:
     value per keyword and week, in whatever order the files arrive, and counts the cells seen in
     ``n_cells``. Rejected files, lines and cells go to ``<folder>/quarantine``.
     """
-    table = KeyedTable(files.sparkSession, f"{folder}/weekly_interest", KEYS)
-    quarantine = BatchTable(files.sparkSession, f"{folder}/quarantine")
-
-    def merge(arrived: DataFrame, number: int) -> None:
-        parsed = checkpoint(exports.parse_exports(arrived, grains=("Week",)))
-        quarantine.append(exports.rejections(parsed), number)
-
-        cells = exports.valid_cells(parsed).withColumnRenamed("period_date", "week_date")
-        cells = cells.select(*KEYS, *PRECEDENCE, F.lit(1).alias("n_cells"))
-        stored = table.current(before=number)
-        if stored is not None:
-            cells = cells.unionByName(join_on(stored, cells.select(*KEYS).distinct(), KEYS, "left_semi"))
-        merged = cells.groupBy(*KEYS).agg(*named(winner=F.max(F.struct(*PRECEDENCE)), n_cells=F.sum("n_cells")))
-        table.upsert(merged.select(*KEYS, "winner.*", "n_cells"), number)
-
-    process_available(files, folder, merge)
-    return table.current() or files.sparkSession.createDataFrame([], SCHEMA)
+    parsed = exports.parse_exports(files, grains=("Week",))
+    cells = exports.valid_cells(parsed).withColumnRenamed("period_date", "week_date")
+    weeks = cells.groupBy(*KEYS).agg(*named(winner=F.max(F.struct(*PRECEDENCE)), n_cells=F.count("*")))
+    quarantine = appending(exports.rejections(parsed), f"{folder}/quarantine")
+    return upsert_available(weeks.select(*KEYS, "winner.*", "n_cells"), f"{folder}/weekly_interest", KEYS, quarantine)

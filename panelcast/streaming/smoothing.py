@@ -16,12 +16,21 @@ from panelcast.operators import long_series, windows
 from panelcast.operators.long_series import Recurrence
 from panelcast.sources.store import BATCH, BatchTable
 from panelcast.streaming.aggregates import unusable_reason
-from panelcast.streaming.feeds import process_available
+from panelcast.streaming.sinks import Sink, process_available
 from panelcast.workspace import checkpoint
 
+# The rows that are released when the feed ends are stored under a number that no batch of it can have.
+_FINAL_BATCH = -1
+
 MEANS = ("rolling_mean", "mean_so_far", "ewma")
 
 
+def _latest(rows: DataFrame | None, time: str) -> Column:
+    """The greatest of some times, as a literal. NULL if there is none."""
+    text = None if rows is None else rows.agg(F.max(time).cast("string")).first()[0]
+    return F.lit(text).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class SmoothingRules:
     """Which columns a feed has, how late a row may arrive, and which means to take."""
@@ -52,12 +61,12 @@ class SmoothingJob:
 
     def process(self, stream: DataFrame) -> None:
         """Work off the waiting batches of the feed."""
-        process_available(stream, self.folder, self._handle)
+        process_available(Sink(stream, self.folder, self._handle))
 
     def finish(self) -> DataFrame:
         """Declare the feed ended: release the rows still held back, and return all results."""
         last = self._state.batches()[-1]
-        self._results.append(self._output(self._state.read([last]).where(F.isnull("age"))), -1)
+        self._results.append(self._output(self._state.read([last]).where(F.isnull("age"))), _FINAL_BATCH)
         return self._results.read().drop(BATCH)
 
     def _output(self, smoothed: DataFrame) -> DataFrame:
@@ -105,27 +114,27 @@ class SmoothingJob:
         tails = tails.where(F.col("age") <= rules.window).withColumn("ewma", F.first("ewma").over(newest_first))
         return smoothed.where(~settled).unionByName(tails)
 
+    def _with_state(self, accepted: DataFrame, state: DataFrame | None) -> DataFrame:
+        """All unsettled rows, new or held back, once each, followed by the settled tails."""
+        unknown = {"age": F.lit(None).cast("int"), **dict.fromkeys(("count", "total", "ewma"), F.lit(0.0))}
+        rows = accepted.select(*self._reading)
+        if state is None:
+            return rows.distinct().withColumns(unknown)
+        rows = rows.union(state.where(F.isnull("age")).select(*self._reading)).distinct().withColumns(unknown)
+        return rows.union(state.dropna(subset="age").select(*rows.columns))
+
     def _handle(self, arrived: DataFrame, number: int) -> None:
-        if self._results.has(-1):
+        if self._results.has(_FINAL_BATCH):
             raise RuntimeError(f"the feed of {self.folder} was declared ended")
         rules = self.rules
-        state = self._state.read([number - 1]).drop(BATCH) if number else None
-        closed = F.lit(state and state.agg(F.max("settled_before").cast("string")).first()[0]).cast("timestamp_ntz")
-        latest = F.lit(arrived.agg(F.max(rules.arrival).cast("string")).first()[0]).cast("timestamp_ntz")
-        settled_before = F.greatest(closed, latest - rules.max_delay)
+        state = self._state.read([number - 1]) if number else None
+        previously_settled_before = _latest(state, "settled_before")
+        settled_before = F.greatest(previously_settled_before, _latest(arrived, rules.arrival) - rules.max_delay)
+        settled = F.col(rules.time) < settled_before
 
-        arrived = arrived.withColumn("reason", self._rejection(closed))
+        arrived = arrived.withColumn("reason", self._rejection(previously_settled_before))
         self._set_aside.append(arrived.dropna(subset="reason"), number)
 
-        unknown = {"age": F.lit(None).cast("int"), **dict.fromkeys(("count", "total", "ewma"), F.lit(0.0))}
-        rows = arrived.where(F.isnull("reason")).select(*self._reading)
-        if state is not None:
-            rows = rows.unionByName(state.where(F.isnull("age")).select(*self._reading))
-        rows = rows.distinct().withColumns(unknown)
-        if state is not None:
-            rows = rows.unionByName(state.dropna(subset="age").select(*rows.columns))
-
-        smoothed = checkpoint(self._smooth(rows))
-        settled = F.col(rules.time) < settled_before
+        smoothed = checkpoint(self._smooth(self._with_state(arrived.where(F.isnull("reason")), state)))
         self._results.append(self._output(smoothed.where(settled & F.isnull("age"))), number)
         self._state.append(self._next_state(smoothed, settled).withColumn("settled_before", settled_before), number)

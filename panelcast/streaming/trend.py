@@ -13,7 +13,7 @@ from panelcast.operators.packed import fill_gaps, last_period
 from panelcast.operators.resample import aggregate_periods
 from panelcast.operators.trend import MIN_PERIODS, score_recent
 from panelcast.sources.store import KeyedTable
-from panelcast.streaming.feeds import process_available
+from panelcast.streaming.sinks import Sink, process_available
 
 
 def trend_score_stream(
@@ -50,6 +50,6 @@ def trend_score_stream(
         scored = score_recent(series, periods, invert).withColumn("last_period", last_period())
         table.upsert(scored.select(*keys, "n", "last_period", "score", "recent"), number)
 
-    process_available(stream, folder, rescore)
+    process_available(Sink(stream, folder, rescore))
     scores = table.current()
     return None if scores is None else scores.where(F.col("n") >= MIN_PERIODS).drop("recent")

@@ -5,10 +5,12 @@ import itertools
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.plans import arima, forecasting, loading, scoring, streams
 from panelcast.sources.store import BatchTable
 from panelcast.sources.tables import SCHEMAS
+from panelcast.streaming.aggregates import resample_stream
 from panelcast.streaming.feeds import read_feed
 from panelcast.streaming.smoothing import SmoothingJob
 from tests.support import assert_rows
@@ -23,7 +25,7 @@ STOPS = [
     (streams.stream_export_ingest, [3, 2]),
     (streams.stream_hourly_traffic, [5]),
     (streams.stream_monthly_sales, [2]),
-    (streams.stream_holt_forecast, [1]),
+    (streams.stream_holt_forecast, [1, 2, 2]),
     (streams.stream_trend_scores, [2]),
     (streams.stream_traffic_smoothing, [8, 5]),
 ]
@@ -50,6 +52,24 @@ def test_a_stopped_job_resumes_without_loss_or_repeats(built, tmp_path, monkeypa
     assert_rows(built.run(job, output_dir=str(tmp_path)), built.run(job))
 
 
+def test_a_long_stream_survives_snapshots_and_redelivery(spark, tmp_path):
+    feed = BatchTable(spark, str(tmp_path / "feed"))
+    schema = "id long, key string, day date, x double"
+    for number in range(18):
+        feed.append(spark.createDataFrame([(number // 2, None, dt.date(2020, 1, 1), 1.5)], schema).coalesce(1))
+    stream = read_feed(spark, feed.path, schema, files_per_batch=1)
+    totals = resample_stream(stream, str(tmp_path), "id", ["key"], "day", "x", "MS", {"total": F.sum("x")})
+    assert totals.collect() == [(None, dt.date(2020, 1, 1), 13.5)]
+
+
+def test_streams_set_aside_what_they_cannot_use(built, tmp_path):
+    built.run(streams.stream_hourly_traffic, output_dir=str(tmp_path))
+    unusable = built["traffic_counts"][["counted_at", "vehicles"]].isna().any(axis=1)
+    assert len(pd.read_parquet(tmp_path / "set_aside")) == unusable.sum()
+    built.run(streams.stream_export_ingest, output_dir=str(tmp_path))
+    assert {"no_header", "bad_header", "bad_width", "bad_date"} <= set(pd.read_parquet(tmp_path / "quarantine").problem)
+
+
 def test_stored_models_are_not_fitted_again(built, tmp_path):
     for _ in range(2):
         built.run(arima.sarima_saved_model_forecast, output_dir=str(tmp_path))
