@@ -230,6 +230,11 @@ _SYNONYMS = {
 }
 
 
+def is_fine(freq: Frequency) -> bool:
+    """Whether periods are shorter than an hour, so that even one series can have too many for a task."""
+    return isinstance(freq, Fixed) and freq.width < HOUR.width
+
+
 def _calendar_rules(custom: BusinessDays) -> dict[str, Frequency]:
     """Offset aliases that follow the calendar. Those starting with C observe the ``custom`` holidays."""
     return {

@@ -17,6 +17,7 @@ _FORMS = {"add": (np.add, np.subtract), "mul": (np.multiply, np.divide)}
 # The values of alpha, beta and gamma among which a search picks its start.
 _START_WEIGHTS = ((0.1, 0.5, 0.9), (0.1,), (0.1, 0.5))
 _GAUSS_NEWTON_STEPS = 4
+_STEP_SHARES = np.array([0.0, 0.1, 0.5, 1.0])
 _SMALL_STEP = 1e-6
 _RIDGE = 1e-13
 # Squared errors below this, on a series scaled to 1, are floating-point noise.
@@ -87,25 +88,46 @@ class Smoother:
         return fitted
 
 
-def _best_start(model: Smoother, y: np.ndarray, inside: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The start state with the least squared error, by Gauss-Newton; one step is exact for an additive model.
+def _squared_errors(
+    model: Smoother, y: np.ndarray, inside: np.ndarray, weights: np.ndarray, states: np.ndarray
+) -> np.ndarray:
+    """The sums of squared errors for several trials per series, which run along the second index."""
+    errors = np.where(inside[:, None], y[:, None] - model.run(y, weights, states), 0.0)
+    return np.nan_to_num(np.sum(errors**2, axis=0), nan=np.inf, posinf=np.inf)
 
-    The last seasonal term stays put, because the level can make up for a shift of them all. The state is
-    NaN where the weights are unstable.
+
+def _gauss_newton_step(
+    model: Smoother, y: np.ndarray, inside: np.ndarray, weights: np.ndarray, state: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The change of start state that is best if predictions are linear in it, and which weights are stable.
+
+    The last seasonal term stays put, because the level can make up for a shift of them all.
     """
-    state = model.simple_start(y)
-    identity = np.eye(len(state) - 1)
     nudges = _SMALL_STEP * np.eye(len(state), k=1)[:, :, None]
-    for _ in range(1 if model.is_additive else _GAUSS_NEWTON_STEPS):
-        fitted = np.where(inside[:, None], model.run(y, weights, state[:, None] + nudges), y[:, None])
-        slopes = (fitted[:, 1:] - fitted[:, :1]) / _SMALL_STEP
-        growth = np.abs(slopes[:, -1 if model.seasonal else 0]).max(axis=0)
-        stable = growth <= _LARGEST_GROWTH
-        normal = np.where(stable, np.einsum("tis,tjs->ijs", slopes, slopes), 0.0).T
-        pull = np.einsum("tis,ts->is", slopes, y - fitted[:, 0]).T
-        step = np.linalg.solve(normal + _RIDGE * identity * (normal + 1), pull[:, :, None])[:, :, 0].T
-        state[:-1] += np.where(stable, step, np.nan)
-    return state
+    fitted = np.where(inside[:, None], model.run(y, weights, state[:, None] + nudges), y[:, None])
+    slopes = (fitted[:, 1:] - fitted[:, :1]) / _SMALL_STEP
+    normal = np.einsum("tis,tjs->ijs", slopes, slopes)
+    normal = np.where(np.isfinite(normal).all(axis=(0, 1)), normal, 0.0).T
+    normal += _RIDGE * np.eye(len(state) - 1) * (normal + 1)
+    pull = np.einsum("tis,ts->is", slopes, y - fitted[:, 0]).T
+    step = np.linalg.solve(normal, pull[:, :, None])[:, :, 0].T
+    growth = np.abs(slopes[:, -1 if model.seasonal else 0]).max(axis=0)
+    return np.pad(np.nan_to_num(step), ((0, 1), (0, 0))), growth <= _LARGEST_GROWTH
+
+
+def _best_start(model: Smoother, y: np.ndarray, inside: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The start state with the least squared error, and which weights are stable.
+
+    For an additive model one step is exact. Others take several, each only as far as it helps.
+    """
+    state = model.simple_start(y)
+    for _ in range(_GAUSS_NEWTON_STEPS):
+        step, stable = _gauss_newton_step(model, y, inside, weights, state)
+        if model.is_additive:
+            return state + step, stable
+        trials = state[:, None] + step[:, None] * _STEP_SHARES[:, None]
+        state = state + step * _STEP_SHARES[np.argmin(_squared_errors(model, y, inside, weights, trials), axis=0)]
+    return state, stable
 
 
 def _trials(model: Smoother, series: Ragged, angles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,10 +145,9 @@ def _trials(model: Smoother, series: Ragged, angles: np.ndarray) -> tuple[np.nda
         y = values / size
         inside = np.arange(len(y))[:, None] < lengths
         weights = np.sin(np.ascontiguousarray(angles[rows].T)[:, None] + nudges) ** 2
-        state = _best_start(model, y, inside, weights[:, 0])
-        errors = y[:, None] - model.run(y, weights, np.repeat(state[:, None], len(costs), axis=1))
-        squares = np.sum(np.where(inside[:, None], errors, 0.0) ** 2, axis=0)
-        costs[:, rows] = np.log(squares + _PERFECT_FIT) / 2
+        state, stable = _best_start(model, y, inside, weights[:, 0])
+        squares = _squared_errors(model, y, inside, weights, np.repeat(state[:, None], len(costs), axis=1))
+        costs[:, rows] = np.where(stable, np.log(squares + _PERFECT_FIT) / 2, np.inf)
         states[rows] = state.T * np.where(in_units_of_y, size[:, None], 1.0)
     return costs[0], (costs[1:] - costs[0]).T / _SMALL_STEP, states
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions import arrays
 from panelcast.functions.columns import ColumnOrName, bind, stack
-from panelcast.functions.frequencies import Frequency
+from panelcast.functions.frequencies import Frequency, frequency, is_fine
 from panelcast.functions.numbers import finite
 from panelcast.kernels.ragged import Ragged
 from panelcast.operators.resample import aggregate_periods
@@ -25,12 +25,7 @@ SKIP_REASON = "skip_reason"
 _ORIGINAL_SIZE = "_original_size"
 
 
-def fill_gaps(points: Column, field: str = "value", fill: float | None = None) -> Column:
-    """One value per period, from an array of structs sorted by their ``period``.
-
-    Skipped periods get ``fill``, or by default the value before them.
-    """
-
+def _fill_gaps(points: Column, field: str, fill: float | None) -> Column:
     def until_next(point: Column, index: Column) -> Column:
         periods = F.coalesce(F.get(points, index + 1)["period"] - point["period"], F.lit(1)).cast("int")
         if fill is None:
@@ -40,29 +35,42 @@ def fill_gaps(points: Column, field: str = "value", fill: float | None = None) -
     return F.flatten(F.transform(points, until_next))
 
 
-def _gather(periods: DataFrame, keys: Sequence[str], fill: float | None, companions: Mapping[str, str]) -> DataFrame:
-    point = F.when(F.col("value").isNotNull(), F.struct("period", "value", *companions.values()))
-    series = periods.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("_points"))
+def _from_points(series: DataFrame, fields: Mapping[str, str], fill: float | None = None) -> DataFrame:
+    """Turn ``_points``, structs sorted by their ``period``, into one array per field with a value per period."""
     points = F.col("_points")
-    filled = {name: fill_gaps(points, field, fill) for name, field in {"values": "value", **companions}.items()}
+    filled = {name: _fill_gaps(points, field, fill) for name, field in fields.items()}
     series = bind(series, start=F.get(points, 0)["period"], n_valued=F.size(points), **filled)
-    return series.select(*keys, "start", F.size("values").alias("n"), "n_valued", *filled)
+    return series.withColumn("n", F.size("values")).drop("_points")
+
+
+def _gather_points(periods: DataFrame, keys: Sequence[str], *companions: str) -> DataFrame:
+    point = F.when(F.col("value").isNotNull(), F.struct("period", "value", *companions))
+    return periods.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("_points"))
 
 
 def pack(periods: DataFrame, keys: Sequence[str], fill: float | None = None, **companions: str) -> DataFrame:
     """Pack rows of ``period`` and ``value``, one per period, from a series' first value to its last.
 
-    NULL values count as gaps; see :func:`fill_gaps` for ``fill``. ``n_valued`` counts the periods that had
-    a value, and a series without any has ``n = 0``. Each keyword packs a further column into an array of
+    Periods that are absent or NULL get ``fill``, or by default the value before them. ``n_valued`` counts
+    the others, and a series without any has ``n = 0``. Each keyword packs a further column into an array of
     that name, in step with ``values``.
     """
-    return _gather(spread(periods, *keys), keys, fill, companions)
+    gathered = _gather_points(spread(periods, *keys), keys, *companions.values())
+    return _from_points(gathered, {"values": "value", **companions}, fill)
 
 
 def pack_each(panel: DataFrame, keys: Sequence[str], name: str, columns: Sequence[str]) -> DataFrame:
     """Pack each of a panel's ``columns`` as a series of its own, which the new key ``name`` tells apart."""
     stacked = stack(panel, name, "value", {column: column for column in columns})
-    return _gather(stacked, [*keys, name], None, {})
+    return _from_points(_gather_points(stacked, [*keys, name]), {"values": "value"})
+
+
+def pack_latest(series: DataFrame, points: Column, periods: int) -> DataFrame:
+    """Pack only the last ``periods`` of each row's ``points``: structs of ``period`` and ``value``, in order."""
+    series = bind(series, _points=points)
+    earliest = F.try_element_at("_points", F.lit(-1))["period"] - (periods - 1)
+    moved_up = F.transform("_points", lambda point: point.withField("period", F.greatest(point["period"], earliest)))
+    return _from_points(bind(series, _points=moved_up), {"values": "value"}).drop("n_valued")
 
 
 def to_series(
@@ -70,13 +78,17 @@ def to_series(
 ) -> DataFrame:
     """Packed period means of the finite values. A period without one repeats the period before.
 
-    With ``latest``, a series starts at the earliest of its last that many periods with a value.
+    With ``latest``, only that many last periods are kept. Frequencies below an hour require it, because
+    their calendar no longer keeps an array small.
     """
+    if latest is None and is_fine(frequency(freq)):
+        raise ValueError("say how many latest periods to pack at a frequency below an hour, or use a panel")
     means = aggregate_periods(rows, keys, time, freq, {"value": F.avg(finite(value))})
     if latest is None:
         return pack(means, keys)
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.isnull("value"), F.desc("period")))
-    return _gather(means.withColumn("_age", age).where(F.col("_age") <= latest), keys, None, {})
+    recent = means.withColumn("_age", age).where(F.col("_age") <= latest)
+    return pack_latest(_gather_points(recent, keys), F.col("_points"), latest)
 
 
 def unpack(series: DataFrame, carried: Sequence[str], **columns: str) -> DataFrame:

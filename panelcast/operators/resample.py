@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named, stack
-from panelcast.functions.frequencies import HOUR, MONTH, MONTH_END, Fixed, Frequency, frequency
+from panelcast.functions.frequencies import MONTH, MONTH_END, Frequency, frequency, is_fine
 from panelcast.functions.numbers import finite, floor_div, is_finite
 from panelcast.workspace import spread
 
@@ -77,8 +77,7 @@ def densify(
 
 
 def _stretch_for(freq: Frequency) -> int | None:
-    is_fine = isinstance(freq, Fixed) and freq.width < HOUR.width
-    return PERIODS_PER_STRETCH if is_fine else None
+    return PERIODS_PER_STRETCH if is_fine(freq) else None
 
 
 def aggregate_periods(

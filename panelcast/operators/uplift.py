@@ -1,4 +1,8 @@
-"""A test of whether a series runs higher in some recurring period than it does overall."""
+"""A test of whether a series runs higher in some recurring period than it does overall.
+
+This is a screening rule, not an exact test: the whole series includes the period, and the bounds use the
+standard error of both samples together, which makes them narrow.
+"""
 
 from collections.abc import Sequence
 
@@ -9,31 +13,14 @@ from panelcast.functions.columns import bind, named
 from panelcast.functions.distributions import critical_value, student_two_sided
 
 
-def uplift_test(
-    rows: DataFrame,
-    keys: Sequence[str],
-    period: str,
-    value: str,
-    significance: float = 0.05,
-    min_uplift: float = 20.0,
-) -> DataFrame:
-    """Compare each ``period`` of a series (``n2`` values) with the whole series (``n1`` values).
-
-    ``uplift`` is the percentage by which the period's mean is higher, both being measured from the
-    series' lowest value. ``p_value`` comes from a pooled t-test. A period is a ``peak`` if the difference
-    is significant and ``lower_bound`` exceeds ``min_uplift``. Constant series and periods with a single
-    value are left out.
-
-    This is a screening rule, not an exact test: the whole series includes the period, and the bounds use
-    the standard error of both samples together, which makes them narrow.
-
-    Rows are read once, into moments per period; those of the series follow from them.
-    """
-    moments = named(n2=F.count(value), m2=F.avg(value), v2=F.var_pop(value), low=F.min(value), high=F.max(value))
-    periods = rows.groupBy(*keys, period).agg(*moments)
+def _moments(rows: DataFrame, keys: Sequence[str], period: str, value: str) -> DataFrame:
+    """One row per period with its moments, and those of the whole series, which follow without a second pass."""
+    periods = rows.groupBy(*keys, period).agg(
+        *named(n2=F.count(value), m2=F.avg(value), v2=F.var_pop(value), low=F.min(value), high=F.max(value))
+    )
     # The order fixes the order of summation, so that equal series get exactly equal results.
     series = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n1, n2, m1, m2, v2 = map(F.col, ("n1", "n2", "m1", "m2", "v2"))
+    n2, m2 = F.col("n2"), F.col("m2")
     periods = periods.withColumns(
         {
             "n1": F.sum(n2).over(series),
@@ -41,18 +28,36 @@ def uplift_test(
             "low": F.min("low").over(series),
             "high": F.max("high").over(series),
         }
-    ).withColumn("squares", F.sum(n2 * (v2 + F.pow(m2 - m1, 2))).over(series))
+    )
+    return periods.withColumn("squares", F.sum(n2 * (F.col("v2") + F.pow(m2 - F.col("m1"), 2))).over(series))
 
-    pooled = F.sqrt((F.col("squares") + n2 * v2) / (n1 + n2 - 2))
+
+def uplift_test(
+    rows: DataFrame, keys: Sequence[str], period: str, value: str, significance: float = 0.05, min_uplift: float = 20.0
+) -> DataFrame:
+    """Compare each ``period`` of a series (``n2`` values) with the whole series (``n1`` values).
+
+    ``uplift`` is the percentage by which the period's mean is higher, both being measured from the
+    series' lowest value. ``p_value`` comes from a pooled t-test. A period is a ``peak`` if the difference
+    is significant and ``lower_bound`` exceeds ``min_uplift``. Constant series and periods with a single
+    value are left out.
+    """
+    n1, n2, m1, m2 = map(F.col, ("n1", "n2", "m1", "m2"))
+    pooled = F.sqrt((F.col("squares") + n2 * F.col("v2")) / (n1 + n2 - 2))
     percent = F.try_divide(F.lit(100.0), m1 - F.col("low"))
-    uplift = (m2 - m1) * percent
-    margin = critical_value(1 - significance) * pooled / F.sqrt(n1 + n2) * percent
+    testable = _moments(rows, keys, period, value).where((n2 >= 2) & (F.col("high") > F.col("low")))
     tested = bind(
-        periods.where((n2 >= 2) & (F.col("high") > F.col("low"))),
-        uplift=uplift,
-        lower_bound=uplift - margin,
-        upper_bound=uplift + margin,
+        testable,
+        uplift=(m2 - m1) * percent,
+        margin=critical_value(1 - significance) * pooled / F.sqrt(n1 + n2) * percent,
         t=F.try_divide(m2 - m1, pooled * F.sqrt(1 / n1 + 1 / n2)),
-    ).withColumn("p_value", student_two_sided(F.col("t"), n1 + n2 - 2))
+    )
+    tested = tested.withColumns(
+        {
+            "lower_bound": F.col("uplift") - F.col("margin"),
+            "upper_bound": F.col("uplift") + F.col("margin"),
+            "p_value": student_two_sided(F.col("t"), n1 + n2 - 2),
+        }
+    )
     peak = ((F.col("lower_bound") > min_uplift) & (F.col("p_value") < significance)).alias("peak")
     return tested.select(*keys, period, "n1", "n2", "uplift", "lower_bound", "upper_bound", "p_value", peak)

@@ -13,6 +13,7 @@ from panelcast.operators.neighbours import most_correlated
 from panelcast.plans import inputs
 from panelcast.plans.inputs import DISTRICT, KEYWORD, SERIES, SITE
 from panelcast.sources.tables import MACRO_INDICATORS, read_as_stored, read_table
+from panelcast.workspace import spread
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def seasonal_subseries(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of each keyword's interest per calendar month and per week, counted within its year."""
     week = F.row_number().over(Window.partitionBy("keyword", F.year("week_date")).orderBy("week_date"))
-    weeks = inputs.mean_interest(inputs.studied_interest(spark, data_dir))
+    weeks = spread(inputs.mean_interest(inputs.studied_interest(spark, data_dir)), *KEYWORD)
     weeks = weeks.withColumns({"month": F.month("week_date"), "week": week})
     by_grain = weeks.unpivot(["keyword", "interest"], ["month", "week"], "grain", "period_no")
     return profile.box_stats(by_grain, ["keyword", "grain", "period_no"], "interest")

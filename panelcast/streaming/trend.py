@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.functions.columns import bind, join_on, named, record
+from panelcast.functions.columns import join_on, named, record
 from panelcast.functions.frequencies import Frequency
 from panelcast.functions.numbers import is_finite
-from panelcast.operators.packed import fill_gaps, last_period
+from panelcast.operators.packed import last_period, pack_latest
 from panelcast.operators.resample import aggregate_periods
 from panelcast.operators.trend import MIN_PERIODS, score_recent
 from panelcast.sources.store import KeyedTable
@@ -45,9 +45,8 @@ def trend_score_stream(
         in_order = F.sort_array(F.collect_list(F.struct("period", "total", "count")))
         series = totals.groupBy(*keys).agg(arrays.tail(in_order, periods).alias("recent"))
         means = F.transform("recent", lambda each: record(period=each["period"], value=each["total"] / each["count"]))
-        series = bind(series, means=means, start=F.col("recent")[0]["period"])
-        series = bind(series, values=fill_gaps(F.col("means"))).withColumn("n", F.size("values"))
-        scored = score_recent(series, periods, invert).withColumn("last_period", last_period())
+        scored = score_recent(pack_latest(series, means, periods), periods, invert)
+        scored = scored.withColumn("last_period", last_period())
         table.upsert(scored.select(*keys, "n", "last_period", "score", "recent"), number)
 
     process_available(Sink(stream, folder, rescore))

@@ -238,7 +238,7 @@ def exact_fit(w, left, right, with_mean=False):
     white, scales = white - mean * ones, factor.diagonal()[:-1]
     variance = white @ white / len(w)
     return SimpleNamespace(
-        loglik=-len(w) * (math.log(2 * math.pi * variance) + 1) / 2 - np.log(scales).sum(),
+        loglik=-len(w) * (math.log(2 * math.pi * variance) + 1) / 2 - np.log(scales).sum() if variance else math.inf,
         mean=mean,
         variance=variance,
         errors=white * scales,

@@ -112,7 +112,7 @@ def test_arima_grid_search(tables, tmp_path):
         for d, closed_form in enumerate([y.expanding().mean(), y, y + y.diff()]):
             np.testing.assert_allclose(predictions[0, d, 0], closed_form[-19:-1], atol=1e-9)
         expected = exact_ar_prediction(y.to_numpy()[:-1], 2, with_mean=True)
-        assert predictions[2, 0, 0][-1] == pytest.approx(expected, abs=0.001 * y.std())
+        assert predictions[2, 0, 0][-1] == pytest.approx(expected, rel=1e-12, abs=0.001 * y.std())
 
 
 def checked_conditional_forecast(training, differences, burn_in, factors, sigma2, grid, horizon):
@@ -155,8 +155,9 @@ def test_sarima_grid_search(tables):
             assert all(order or value == 0 for order, value in terms.values())
             factors = {name: [value] for name, (order, value) in terms.items() if order}
             forecasts, _ = checked_conditional_forecast(y[:-18], (1, 12), 13, factors, row.sigma2, COARSE_GRID, 18)
-            aic = row.nobs * (math.log(2 * math.pi * row.sigma2) + 1) + 2 * (len(factors) + 1)
-            assert (row.nobs, row.aic, row.rmse) == pytest.approx((len(y) - 44, aic, rmse(y[-18:], forecasts)))
+            aic = row.nobs * (math.log(2 * math.pi * row.sigma2 or math.nan) + 1) + 2 * (len(factors) + 1)
+            expected = len(y) - 44, aic, rmse(y[-18:], forecasts)
+            assert (row.nobs, row.aic, row.rmse) == pytest.approx(expected, nan_ok=True)
 
 
 def test_furniture_sales_forecast(tables):

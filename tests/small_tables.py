@@ -4,6 +4,7 @@ All content is made up for the tests, including the deliberately broken CSV file
 """
 
 import datetime as dt
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,7 @@ def monthly_series(rng):
         np.tile([5.0, 9.0, 4.0, 7.0], 22),
         np.r_[np.zeros(40), 3.0],
         *(rng.normal(50, 5, length).round(2) for length in (1, 2, 3, 5, 8, 13, 24)),
+        np.r_[9.5, 1e6, 1e6, rng.normal(9.5, 0.3, 107).round(2)],
     ]
     rows = []
     for number, values in enumerate(shapes, start=1):
@@ -93,6 +95,8 @@ def store_orders(rng):
             category = rng.choice(categories, p=[0.4, 0.45, 0.09, 0.02, 0.02, 0.02])
             if not (store == 2 and day.year == 2021 and day.month < 5):
                 rows.append((store, "ref", day, None, "", *[None] * 9, category, " ", "desk", amount, 1, 0.0, NAN))
+    for day, category in itertools.product(pd.date_range("2019-01", "2023-12", freq="MS").date, categories[:2]):
+        rows.append((4, "standing order", day, day, "", *[None] * 9, category, "", "", 10.0, 1, 0.0, 1.0))
     return [(number, *row) for number, row in enumerate(rows + rows[:5])]
 
 

@@ -58,6 +58,14 @@ def test_a_straight_line_scores_by_its_angle(spark):
     assert (flat.angle, flat.r2, flat.correlation, flat.score) == (0, None, None, 0)
 
 
+def test_a_fine_frequency_packs_only_the_latest_periods(spark):
+    times = [dt.datetime(1990, 1, 1), dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 1, 0, 0, 2)]
+    rows = spark.createDataFrame([(1, time, x) for x, time in enumerate(times)], "key int, time timestamp_ntz, x int")
+    assert packed.to_series(rows, ["key"], "time", "x", "S", latest=5).first()["values"] == [0, 0, 1, 1, 2]
+    with pytest.raises(ValueError, match="latest periods"):
+        packed.to_series(rows, ["key"], "time", "x", "S")
+
+
 def test_an_exact_season_is_recovered(spark):
     pattern = np.array([3.0, -1, 4, -1, -5, 9, -9])
     rows = packed.unpack(as_series(spark, np.arange(28) + np.tile(pattern, 4)), ["key"], value="values")
