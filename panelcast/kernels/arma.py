@@ -19,6 +19,12 @@ _BARRIER = 1e-8
 
 
 class Likelihood(NamedTuple):
+    """One value per series. Shocks and gradient cost another pass, and are computed only when called for.
+
+    ``penalty`` keeps a search out of numerical trouble. ``gradient`` is that of cost plus penalty, by the
+    coefficients of the AR and of the MA polynomial.
+    """
+
     cost: np.ndarray
     penalty: np.ndarray
     variance: np.ndarray
@@ -73,8 +79,8 @@ def _cross_products(
         return result
 
     filtered = widen(ar.multiply(x))
-    early = widen(x[: ar.order])
     filtered *= inside
+    early = widen(x[: ar.order])
     corner = lagged(ar.coefficients[:0:-1], ar.order)[::-1]
     excess = np.einsum("tks,kcs->tcs", corner, early)
     products = np.einsum("tis,tjs->ijs", filtered, filtered) - np.einsum("tis,tjs->ijs", excess, excess)
@@ -115,6 +121,7 @@ def exact(
     the first. They enter linearly and are integrated out by a small regression, which also fits the mean.
     """
     p, q = ar.order, ma.order
+    # Three columns, which start q steps early: a unit of the unknown values, a unit of the mean, and the data.
     inputs = np.zeros((max(q + len(w), p), 3, len(lengths)))
     inputs[0, 0] = 1.0
     inputs[q:, 1] = with_mean
@@ -124,6 +131,7 @@ def exact(
     products, reverse = _cross_products(ar, x, q, inside)
     precision, reverse_precision = _cross_products(ar, inputs[:p, :1], p, 1.0)
 
+    # Sweeping out the unknowns and then the mean gives both log-determinants and the least squares.
     of_unknowns = _sweep(products, range(q))
     of_process = -_sweep(precision, range(p))
     unknowns_covariance = -products[:q, :q]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.functions.columns import bind, join_on, record
+from panelcast.functions.columns import bind, record
 from panelcast.models import arima
 from panelcast.models.arima import Estimator
 from panelcast.operators.stationarity import kpss_differences, seasonal_differences
@@ -51,27 +51,35 @@ def _reachable(origin: Column, moves: list[tuple], limits: Sequence[int]) -> Col
 
 
 def _fit_pending(state: DataFrame, keys: Sequence[str], season: int, how: Estimator) -> DataFrame:
-    """Fit every ``pending`` choice. Gives each series' list of ``_new`` results and the ``_leader`` among them."""
+    """Fit every ``pending`` choice, and add each series' ``_new`` results and the ``_leader`` among them.
+
+    The state rides along with a series' first choice. Joining it back instead would make Spark square its
+    size estimate in every pass, until the number itself becomes too long to compute with.
+    """
     series = [*keys, "start", "n", "values", "d", "sd"]
-    models = arima.fit(spread(state.select(*series, F.inline("pending")), *keys, *_CHOICE), season, how)
-    model = F.struct(*(name for name in models.columns if name not in series))
-    return models.groupBy(*keys).agg(
+    choices = state.select("*", F.posexplode("pending").alias("_number", "_choice"))
+    rider = F.when(F.col("_number") == 0, F.struct(*state.columns)).alias("_state")
+    models = arima.fit(spread(choices.select(*series, "_choice.*", rider), *keys, *_CHOICE), season, how)
+    model = F.struct(*(name for name in models.columns if name not in (*series, "_state")))
+    results = models.groupBy(*keys).agg(
+        F.first("_state", ignorenulls=True).alias("_state"),
         F.sort_array(F.collect_list(F.struct(*_CHOICE, "aic"))).alias("_new"),
         F.min_by(model, F.struct(_cost(F.col), *_CHOICE)).alias("_leader"),
     )
+    return results.select("_state.*", "_new", "_leader")
 
 
-def _advance(state: DataFrame, results: DataFrame, keys: Sequence[str], limits: Sequence[int]) -> DataFrame:
-    """Add new results to ``tried``, keep the ``best`` model, and list its untried neighbours as ``pending``."""
+def _advance(state: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """Add the new results to ``tried``, keep the ``best`` model, and list its untried neighbours as ``pending``."""
     tried, best = F.col("_new"), F.col("_leader")
     if "best" in state.columns:
         tried = F.concat("tried", tried)
         best = F.when(_cost(best.getField) < _cost(F.col("best").getField), best).otherwise(F.col("best"))
-    state = bind(join_on(state, results, keys), tried=tried, best=best).drop("_new", "_leader")
+    state = bind(state, tried=tried, best=best).drop("_new", "_leader")
     done = F.transform("tried", lambda choice: choice.dropFields("aic"))
-    pending = F.array_except(_reachable(F.col("best"), _MOVES, limits), done)
+    state = state.withColumn("pending", F.array_except(_reachable(F.col("best"), _MOVES, limits), done))
     # A perfect fit cannot be beaten, and a series whose every fit failed has nowhere to go.
-    return state.withColumns({"pending": pending, "finished": F.isnull("best.aic") | (F.size(pending) == 0)})
+    return state.withColumn("finished", F.isnull("best.aic") | (F.size("pending") == 0))
 
 
 def auto_arima(
@@ -95,10 +103,10 @@ def auto_arima(
     series = bind(series, _adjusted=arrays.differences("values", F.array_repeat(F.lit(season), F.col("sd"))))
     series = bind(series, d=kpss_differences("_adjusted")).drop("_adjusted")
     empty = record(**dict.fromkeys(_ORDERS, 0), with_mean=_may_have_mean())
-    searching = checkpoint(series.withColumn("pending", _reachable(empty, _FIRST_MOVES, limits)))
+    searching = series.withColumn("pending", _reachable(empty, _FIRST_MOVES, limits))
     finished = []
     while not finished or not searching.isEmpty():
-        state = checkpoint(_advance(searching, _fit_pending(searching, keys, season, how), keys, limits))
+        state = checkpoint(_advance(_fit_pending(searching, keys, season, how), limits))
         finished.append(state.where("finished"))
         searching = state.where(~F.col("finished"))
     return functools.reduce(DataFrame.unionByName, finished).select(*series.columns, "best.*", "tried")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import ColumnOrName, join_on, record
-from panelcast.functions.numbers import floor_div
+from panelcast.functions.numbers import finite, floor_div, is_finite
 from panelcast.operators.windows import Ewm
 from panelcast.workspace import checkpoint
 
@@ -132,8 +132,8 @@ def running_sums(
 def expanding_means(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: str, **min_periods: int
 ) -> DataFrame:
-    """Add the count ``n_so_far`` of non-null values, and per keyword their mean once there are that many."""
-    terms = {"n_so_far": F.col(value).isNotNull().cast("long"), "_total": F.col(value)}
+    """Add the count ``n_so_far`` of finite values, and per keyword their mean once there are that many."""
+    terms = {"n_so_far": is_finite(value).cast("long"), "_total": finite(value)}
     count = F.col("n_so_far")
     means = {name: F.when(count >= least, F.try_divide("_total", count)) for name, least in min_periods.items()}
     return running_sums(rows, keys, order, terms).withColumns(means).drop("_total")
@@ -242,10 +242,10 @@ def ewmas(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: str, **weights: Ewm
 ) -> DataFrame:
     """Add one exponentially weighted mean per keyword, with the rules of :func:`windows.ewma`."""
-    present = F.col(value).isNotNull()
+    present = is_finite(value)
     recurrences, ratios = {}, {}
     for name, each in weights.items():
-        recurrences[name] = Recurrence(F.col(value), each.decay, 1.0 if each.adjust else each.alpha)
+        recurrences[name] = Recurrence(each.checked(value), each.decay, 1.0 if each.adjust else each.alpha)
         if each.adjust:
             recurrences[f"_weight_{name}"] = Recurrence(present, each.decay)
             ratios[name] = F.when(present, F.col(name) / F.col(f"_weight_{name}"))

@@ -1,4 +1,4 @@
-"""Descriptive statistics: what an analyst looks at before modelling."""
+"""Descriptive statistics: what an analyst looks at before modelling. NaN and infinities count as missing."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from panelcast.functions import arrays
 from panelcast.functions.columns import bind, join_on, named, record, stack
-from panelcast.functions.numbers import unit_scale
+from panelcast.functions.numbers import finite, is_finite, unit_scale
 from panelcast.operators.long_series import running_sums
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -48,7 +48,7 @@ def describe(
     Spark's exact ``percentile`` gathers a group's values in one task. Here they are counted per distinct
     value, and a distributed running count finds the values that stand at the wanted ranks.
     """
-    counts = rows.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(value).alias("_count"))
+    counts = rows.withColumn("_value", finite(value)).groupBy(*keys, "_value").agg(F.count("_value").alias("_count"))
     x, count, n = F.col("_value"), F.col("_count"), F.col("n")
     ranked = running_sums(counts, keys, [x], {"_through": count}, totals={"n": count, "_sum": x * count})
     mean = F.try_divide("_sum", n)
@@ -82,7 +82,7 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Exact count and extremes, and quantiles within ``rank_error``, from sketches that merge."""
     sketch = F.percentile_approx(value, list(quantiles.values()), round(1 / rank_error))
-    summary = rows.groupBy(*keys).agg(
+    summary = rows.withColumn(value, finite(value)).groupBy(*keys).agg(
         *named(n=F.count(value), min_value=F.min(value), _estimates=sketch, max_value=F.max(value))
     )
     estimates = (F.col("_estimates")[index].alias(name) for index, name in enumerate(quantiles))
@@ -94,7 +94,7 @@ def calendar_profile(rows: DataFrame, keys: Sequence[str], value: str, units: Ma
 
     ``units`` maps a name to an integer expression. A row is left out of a unit where that is NULL.
     """
-    tagged = stack(rows, "calendar_unit", "unit_value", units).dropna(subset="unit_value")
+    tagged = stack(rows.where(is_finite(value)), "calendar_unit", "unit_value", units).dropna(subset="unit_value")
     return tagged.groupBy(*keys, "calendar_unit", "unit_value").agg(*named(n=F.count(value), mean=F.avg(value)))
 
 
@@ -115,12 +115,13 @@ def minmax_scale(
 
     Say ``few_groups`` if the keys can only take a handful of values. Their bounds are then broadcast.
     """
-    bounds = rows.groupBy(*keys).agg(record(low=F.min(value), high=F.max(value)).alias("_bounds"))
+    number = finite(value)
+    bounds = rows.groupBy(*keys).agg(record(low=F.min(number), high=F.max(number)).alias("_bounds"))
     if keys:
         bounded = join_on(rows, F.broadcast(bounds) if few_groups else bounds, keys)
     else:
         bounded = rows.withColumn("_bounds", bounds.scalar())
-    scaled = top * unit_scale(F.col(value), F.col("_bounds.low"), F.col("_bounds.high"))
+    scaled = top * unit_scale(number, F.col("_bounds.low"), F.col("_bounds.high"))
     return bounded.withColumn(name, scaled).drop("_bounds")
 
 
@@ -129,7 +130,7 @@ def box_stats(periods: DataFrame, keys: Sequence[str], value: str, whisker: floa
 
     Meant for period aggregates, such as one value per week, so that the calendar bounds a group.
     """
-    groups = periods.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("sorted"))
+    groups = periods.groupBy(*keys).agg(F.sort_array(F.collect_list(finite(value))).alias("sorted"))
     n = F.size("sorted")
     groups = bind(groups, **{name: arrays.quantile("sorted", share) for name, share in QUARTILES.items()})
     low, high = F.col("q25"), F.col("q75")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import bind, named
 from panelcast.functions.distributions import critical_value, student_two_sided
+from panelcast.functions.numbers import is_finite
 
 
 def _moments(rows: DataFrame, keys: Sequence[str], period: str, value: str) -> DataFrame:
     """One row per period with its moments, and those of the whole series, which follow without a second pass."""
-    periods = rows.groupBy(*keys, period).agg(
+    periods = rows.where(is_finite(value)).groupBy(*keys, period).agg(
         *named(n2=F.count(value), m2=F.avg(value), v2=F.var_pop(value), low=F.min(value), high=F.max(value))
     )
     # The order fixes the order of summation, so that equal series get exactly equal results.

@@ -2,7 +2,8 @@
 
 Each function takes the ordered window of a series, from :func:`series_window`, and counts rows in it.
 Expressions over one window share a single shuffle and sort. A window puts a series in one task, which
-suits series that the calendar bounds; for raw rows, use :mod:`panelcast.operators.long_series`.
+suits series that the calendar bounds; for raw rows, use :mod:`panelcast.operators.long_series`. Missing
+values must be NULL, as they are in a panel; :func:`panelcast.functions.numbers.finite` makes them so.
 """
 
 import math
@@ -13,7 +14,7 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import ColumnOrName, as_column
-from panelcast.functions.numbers import floor_div
+from panelcast.functions.numbers import finite, floor_div
 
 # Weights within one stretch of an exponential sum span at most this many powers of e (about 1e150).
 _WEIGHT_RANGE = 345.0
@@ -112,6 +113,12 @@ class Ewm:
     def decay(self) -> float:
         return 1 - self.alpha
 
+    def checked(self, value: ColumnOrName) -> Column:
+        """The finite values to be averaged. The recursive form is not defined across a missing one."""
+        if self.adjust:
+            return finite(value)
+        return F.coalesce(finite(value), F.raise_error("fill or drop missing values before a recursive mean"))
+
 
 def _discounted_sum(term: Column, keys: Sequence[str], decay: float) -> Column:
     """The sum of ``term * decay**age`` over a panel's rows so far.
@@ -140,7 +147,7 @@ def ewma(value: ColumnOrName, keys: Sequence[str], weights: Ewm) -> Column:
     The adjusted form passes over NULL values, which still age the earlier ones, and is NULL where the
     value is. The recursive form needs a series without NULLs.
     """
-    value = as_column(value)
+    value = weights.checked(value)
     if weights.adjust:
         present = F.when(value.isNotNull(), 1.0)
         weighted, weight = (_discounted_sum(term, keys, weights.decay) for term in (value, present))

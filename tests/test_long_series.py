@@ -78,6 +78,11 @@ def test_exponential_means(spark, readings, column, adjust):
     assert_rows(to_pandas(actual), readings.assign(**expected), atol=1e-11, rtol=0)
 
 
+def test_a_recursive_mean_refuses_missing_values(spark, readings):
+    with pytest.raises(Exception, match="fill or drop missing values"):
+        long_series.ewmas(from_pandas(spark, readings), KEYS, ORDER, "gappy", mean=Ewm(0.5, adjust=False))
+
+
 def test_exact_quantiles_of_distinct_values(spark, readings):
     expected = readings.groupby("key", dropna=False).gappy.describe()
     actual = profile.describe(from_pandas(spark, readings), KEYS, "gappy")
