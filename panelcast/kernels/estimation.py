@@ -40,7 +40,8 @@ class Estimator:
 
     ``exact`` maximises the exact Gaussian likelihood, and ``conditional`` the much cheaper one that takes
     the first ``burn_in`` shocks to be zero, by default as many as the AR part has lags. Both give
-    stationary, invertible models. ``unconstrained`` is the conditional fit without that restriction.
+    stationary, invertible models. ``unconstrained`` is the conditional fit without that restriction; it
+    stops only where a moving average would magnify an early shock a thousandfold.
 
     The search starts from zero, or from the best combination of ``start_grid`` values for each factor's
     first coefficient. With ``nested``, the model's very first coefficient is fitted alone beforehand, so

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,11 +25,9 @@ def _with_file_names(texts: DataFrame) -> DataFrame:
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``*.csv`` file of a folder, with its ``file_name`` and its content as ``csv_text``."""
     texts = _with_file_names(spark.read.text(literal_path(folder), wholetext=True, pathGlobFilter="*.csv"))
-    # Spark passes over files of zero bytes, but a failed download has to be reported.
-    files, path = open_in_python(FileSystem(spark, folder).uri(folder))
-    listed = files.get_file_info(fs.FileSelector(path))
-    empty = [(file.base_name, "") for file in listed if file.size == 0 and file.extension == "csv"]
-    return texts.union(spark.createDataFrame(empty, texts.schema)) if empty else texts
+    # Spark lists files of zero bytes but reads no row from them, and a failed download has to be reported.
+    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in texts.inputFiles()], pa.string())
+    return spark.createDataFrame(pa.table({FILE_NAME: names})).join(texts, FILE_NAME, "left").fillna("", TEXT)
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

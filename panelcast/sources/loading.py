@@ -19,7 +19,8 @@ def process_new_files(
 
     ``process`` receives one row per file and yields tables, each with rows that carry their
     ``file_name``. Files enter a ledger after all tables have been written. A run that stopped before
-    that is simply repeated, and each table then takes only the files that it lacks.
+    that is simply repeated, and each table then takes only the files that it lacks. Finished files are still
+    read, though not parsed, so a folder that grows forever is better followed as a stream.
 
     Returns the whole content of the tables, in the order in which they were yielded.
     """

@@ -25,6 +25,16 @@ def test_an_unknown_option_is_refused(capsys):
     assert "has no option 'lags'" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    "command, table, text",
+    [("load-exports", "interest", "Topic\n\nWeek,kite\n2023-01-01,5"), ("load-series", "panel", "Day,x\n1/2/2023,5")],
+)
+def test_a_folder_is_loaded(spark, tmp_path, command, table, text):
+    (tmp_path / "a.csv").write_text(text)
+    main([command, str(tmp_path), str(tmp_path / "_loaded")])
+    assert list(pd.read_parquet(tmp_path / "_loaded" / table).file_name) == ["a.csv"]
+
+
 def test_the_study_writes_csv_reports_for_the_given_years(built, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "reports"
     landing.mkdir()
