@@ -93,6 +93,7 @@ def differences(values: ColumnOrName, lags: Column) -> Column:
 
 
 def largest_size(values: ColumnOrName) -> Column:
+    """The largest absolute value."""
     return numbers.magnitude(F.array_min(values), F.array_max(values))
 
 

@@ -72,6 +72,7 @@ def normal_cdf(z: Column) -> Column:
 
 
 def normal_two_sided(z: Column) -> Column:
+    """The probability that a standard normal value is at least as far from zero as ``z``."""
     return 2 * normal_cdf(-F.abs(z))
 
 

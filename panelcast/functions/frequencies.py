@@ -24,6 +24,8 @@ EPOCH_WEEKDAY = 3
 
 
 class Frequency(Protocol):
+    """A rule that cuts time into consecutively numbered periods."""
+
     def period(self, time: ColumnOrName) -> Column:
         """The number of the period that holds a date or timestamp."""
 

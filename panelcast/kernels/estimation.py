@@ -91,6 +91,7 @@ def _made_invertible(ma: np.ndarray) -> np.ndarray:
 
 
 def polynomials(factors: list[np.ndarray], season: int) -> tuple[LagPolynomial, LagPolynomial]:
+    """The AR and the MA polynomial, from the coefficients of the four factors."""
     ar, ma, sar, sma = factors
     return LagPolynomial(-ar, -sar, season), LagPolynomial(ma, sma, season)
 

@@ -65,6 +65,7 @@ def order_grid(
     sd: Iterable[int] = (0,),
     sq: Iterable[int] = (0,),
 ) -> list[Order]:
+    """Every combination of the given orders."""
     return [Order(*combination) for combination in itertools.product(p, d, q, sp, sd, sq)]
 
 

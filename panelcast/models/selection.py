@@ -21,6 +21,8 @@ _FORECAST_COLUMNS = ("forecasts", "responses", "sigma2", "last_period")
 
 
 def smoothing_forecaster(model: Smoother) -> Forecaster:
+    """Exponential smoothing, for the series that suit the model."""
+
     def forecast(series: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
         return holt_winters.forecast(holt_winters.fit(spread(series, *keys), model), model, horizon)
 
@@ -28,6 +30,8 @@ def smoothing_forecaster(model: Smoother) -> Forecaster:
 
 
 def autoregressive_forecaster(lags: Sequence[int], min_periods: int) -> Forecaster:
+    """An autoregression on the given lags, for series with at least ``min_periods``."""
+
     def forecast(series: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
         return forecast_linear(autoregression.fit(series.where(F.col("n") >= min_periods), lags), horizon)
 
@@ -35,6 +39,8 @@ def autoregressive_forecaster(lags: Sequence[int], min_periods: int) -> Forecast
 
 
 def arima_forecaster(order: Order, min_periods: int, season: int = 12, how: Estimator = Estimator()) -> Forecaster:
+    """An ARIMA model of one order, for series with at least ``min_periods``."""
+
     def forecast(series: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
         candidates = arima.with_orders(series.where(F.col("n") >= min_periods), keys, [order])
         return forecast_linear(arima.fit(candidates, season, how), horizon)

@@ -263,6 +263,7 @@ def head_and_tail(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
         return rows.withColumns({"side": F.lit(side), "_rank": rank}).where(F.col("_rank") <= count)
 
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    head = leading("head", F.asc).withColumn("row_index", F.col("_rank") - 1)
-    tail = join_on(leading("tail", F.desc), sizes, keys).withColumn("row_index", F.col("_rows") - F.col("_rank"))
-    return head.unionByName(tail.drop("_rows")).drop("_rank")
+    ends = leading("head", F.asc).union(leading("tail", F.desc)).unionByName(sizes, allowMissingColumns=True)
+    size = F.max("_rows").over(Window.partitionBy(*keys))
+    index = F.when(F.col("side") == "head", F.col("_rank") - 1).otherwise(size - F.col("_rank"))
+    return ends.withColumn("row_index", index).dropna(subset="side").drop("_rank", "_rows")

@@ -141,10 +141,12 @@ def screen(series: DataFrame, **faults: Column) -> DataFrame:
 
 
 def usable(screened: DataFrame) -> DataFrame:
+    """The series that :func:`screen` found no fault with."""
     return screened.where(F.col(SKIP_REASON).isNull()).drop(SKIP_REASON)
 
 
 def skipped(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A report of the other series, with their length and their ``skip_reason``."""
     return screened.where(F.col(SKIP_REASON).isNotNull()).select(*keys, "n", SKIP_REASON)
 
 

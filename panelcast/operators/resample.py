@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import named, stack
 from panelcast.functions.frequencies import MONTH, MONTH_END, Frequency, frequency, is_fine
 from panelcast.functions.numbers import finite, floor_div, is_finite
-from panelcast.workspace import spread
+from panelcast.workspace import checkpoint, spread
 
 # Below an hour, even the calendar is long, so gaps are filled in stretches of this many periods.
 PERIODS_PER_STRETCH = 8192
@@ -34,7 +34,8 @@ def _gaps_by_stretch(periods: DataFrame, keys: Sequence[str], carry: Sequence[st
     A summary of one row per stretch puts a placeholder on both sides of every boundary within a series.
     Placeholders bring the carried values along, and no gap then leads from one stretch into another.
     """
-    periods = periods.withColumn("_stretch", floor_div(F.col("period"), length))
+    # Read twice below, and far smaller than the raw rows that it would otherwise be recomputed from.
+    periods = checkpoint(periods).withColumn("_stretch", floor_div(F.col("period"), length))
     latest = {name: F.max_by(name, F.when(F.isnotnull(name), F.col("period"))) for name in carry}
     stretches = periods.groupBy(*keys, F.col("_stretch").alias("_number")).agg(F.count("*"), *named(**latest))
     stretches = densify(stretches.select(*keys, F.col("_number").alias("period"), *carry), keys, carry=carry)

@@ -51,6 +51,7 @@ def _dickey_fuller(y: np.ndarray, size: float, max_lag: int | None = None, autol
 
 
 def adf_p_value(statistic: Column) -> Column:
+    """The approximate p-value of a Dickey-Fuller statistic from a regression with a constant."""
     low = polynomial(statistic, _ADF_LOW_TAIL)
     high = polynomial(statistic, _ADF_HIGH_TAIL)
     inside = normal_cdf(F.when(statistic <= _ADF_SWITCH, low).otherwise(high))
@@ -91,6 +92,7 @@ def differencing_order(series: DataFrame, max_d: int = 2, significance: float =
 
 
 def kpss_lags(n: Column) -> Column:
+    """The usual number of lags in the long-run variance of ``n`` values."""
     return F.floor(4 * F.pow(n / 100, 0.25)).cast("int")
 
 

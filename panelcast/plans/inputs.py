@@ -70,6 +70,7 @@ def birth_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
+    """The order lines of one category, spelt exactly so."""
     return read_table(spark, data_dir, "store_orders").where(F.col("category") == category)
 
 
@@ -79,10 +80,12 @@ def download_cells(spark: SparkSession, data_dir: str, grains: tuple[str, ...] =
 
 
 def within_years(rows: DataFrame, date: str, years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
+    """The rows from the first through the last of ``years``."""
     return slice_time(rows, date, *map(str, years))
 
 
 def studied_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search interest within the years of the study."""
     return within_years(read_table(spark, data_dir, "search_interest"), "week_date")
 
 

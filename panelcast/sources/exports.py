@@ -79,6 +79,7 @@ def parse_exports(files: DataFrame, grains: tuple[str, ...] = DEFAULT_GRAINS) ->
 
 
 def valid_cells(parsed: DataFrame) -> DataFrame:
+    """The typed long table: one row per cell that holds a value."""
     return parsed.where(F.col("interest").isNotNull()).drop("problem", "raw")
 
 

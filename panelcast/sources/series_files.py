@@ -78,8 +78,10 @@ def read_series_csv(
 
 
 def accepted_cells(parsed: DataFrame) -> DataFrame:
+    """The typed panel: the cells with a time and a number."""
     return parsed.where(F.col("status") == OK).drop("status", "line")
 
 
 def rejected_cells(parsed: DataFrame) -> DataFrame:
+    """All other cells, with their status and their raw line."""
     return parsed.where(F.col("status") != OK).drop("reading")

@@ -89,6 +89,14 @@ def test_exact_quantiles_of_distinct_values(spark, readings):
     assert_rows(to_pandas(actual), expected.itertuples(name=None))
 
 
+def test_results_survive_the_loss_of_all_shuffle_output(spark, readings):
+    means = long_series.expanding_means(from_pandas(spark, readings), KEYS, ORDER, "x", mean=1)
+    before = to_pandas(means)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(to_pandas(means), before)
+
+
 def test_a_hot_key_is_shared_among_tasks(spark):
     rows = spark.range(30_000).select(F.lit("hot").alias("key"), F.lit(0).alias("time"), "id")
     shifted = long_series.rolling(rows, KEYS, ORDER, 10, lambda window: {"before": windows.shift("id", window, 10)})
