@@ -48,6 +48,8 @@ def stack(rows: DataFrame, label: str, value: str, members: Mapping[str, ColumnO
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on ``keys`` in which NULL is a key like any other, as it is for ``groupBy``."""
+    if not keys:
+        raise ValueError("this operation needs at least one key column")
     twins = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())

@@ -6,12 +6,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import bind, record
+from panelcast.functions.columns import bind, join_on, named, record
 from panelcast.functions.numbers import NEGLIGIBLE, finite, is_finite
 from panelcast.operators import windows
 from panelcast.operators.packed import map_series
 from panelcast.workspace import spread
 
+# The side of a tile of a correlation matrix, on average.
+COLUMNS_PER_BLOCK = 32
+
 _PAIR_FIELDS = "a int, b int, n_levels long, corr_levels double, n_diffs long, corr_diffs double"
 
 
@@ -36,27 +39,29 @@ def _pearson(x: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> tuple[list
     return count.tolist(), np.where(defined, correlation, None).tolist()
 
 
-def _upper_triangle(lengths: np.ndarray, times: np.ndarray, values: np.ndarray) -> tuple[list]:
-    width = len(lengths)
-    steps = np.unique(times, return_inverse=True)[1]
-    levels = np.full((width, steps.max() + 1), np.nan)
-    levels[np.repeat(np.arange(width), lengths), steps] = values
+def _matrix_entries(
+    axis: np.ndarray, on_diagonal: bool, blocks: np.ndarray, lengths: np.ndarray, times: np.ndarray, values: np.ndarray
+) -> tuple[list]:
+    """The entries within one block of columns, or between two. ``axis`` lists the series' times in order."""
+    columns = np.arange(len(lengths))
+    levels = np.full((len(columns), len(axis)), np.nan)
+    levels[np.repeat(columns, lengths), np.searchsorted(axis, times)] = values
     changes = np.diff(levels, axis=1)
     sizes = np.abs(np.nan_to_num(levels)).max(axis=1)
     entries = []
-    for a in range(width - 1):
-        in_levels = _pearson(levels[a], levels[a + 1 :], sizes[a:])
-        in_changes = _pearson(changes[a], changes[a + 1 :], sizes[a:])
-        entries += [(a, b, *numbers) for b, *numbers in zip(range(a + 1, width), *in_levels, *in_changes)]
+    for a in columns:
+        others = columns[(columns > a) & (on_diagonal | (blocks != blocks[a]))]
+        in_levels, in_changes = (_pearson(x[a], x[others], sizes[[a, *others]]) for x in (levels, changes))
+        entries += [(a, b, *numbers) for b, *numbers in zip(others, *in_levels, *in_changes)]
     return (entries,)
 
 
-def _matrix_rows(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Correlate the ``columns`` of each row, which each have a ``name``, ``times`` and ``values``."""
+def _matrix_rows(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Correlate the ``columns`` of each row, which each have a ``name``, ``block``, ``times`` and ``values``."""
     lengths = F.transform("columns.times", lambda times: F.size(times))
-    inputs = lengths, F.flatten("columns.times"), F.flatten("columns.values")
-    matrices = map_series(tables, _upper_triangle, f"entries array<struct<{_PAIR_FIELDS}>>", *inputs)
-    entries = matrices.select(*keys, F.col("columns.name").alias("names"), F.inline("entries"))
+    inputs = "axis", "on_diagonal", "columns.block", lengths, F.flatten("columns.times"), F.flatten("columns.values")
+    matrices = map_series(tiles, _matrix_entries, f"entries array<struct<{_PAIR_FIELDS}>>", *inputs)
+    entries = bind(matrices, names=F.col("columns.name")).select(*keys, "names", F.inline("entries"))
     return entries.withColumns({side: F.get("names", F.col(side)) for side in "ab"}).drop("names")
 
 
@@ -71,22 +76,32 @@ def correlate_columns(wide: DataFrame, keys: Sequence[str], time: str, columns:
     row = F.struct(time, *(finite(name).alias(name) for name in columns))
     tables = spread(wide, *keys).groupBy(*keys).agg(F.collect_list(row).alias("rows"))
     rows = F.col("rows")
-    listed = F.array(*(record(name=name, times=rows[time], values=rows[name]) for name in columns))
-    return _matrix_rows(bind(tables, columns=listed), keys)
+    listed = F.array(*(record(name=name, block=0, times=rows[time], values=rows[name]) for name in columns))
+    return _matrix_rows(bind(tables, axis=F.sort_array(rows[time]), on_diagonal=F.lit(True), columns=listed), keys)
 
 
 def correlate_cells(cells: DataFrame, keys: Sequence[str], time: str, column: Sequence[str], value: str) -> DataFrame:
     """:func:`correlate_columns` for a long table, in which each series has columns of its own.
 
     ``column`` lists the fields that name a column; ``a`` and ``b`` are structs of them. Repeated cells are
-    averaged.
+    averaged. The matrix of a wide series is cut into tiles, which different tasks compute.
     """
     means = cells.where(is_finite(value)).groupBy(*keys, *column, time).agg(F.avg(value).alias(value))
     columns = means.groupBy(*keys, *column).agg(F.collect_list(F.struct(time, value)).alias("rows"))
     rows = F.col("rows")
-    packed = record(name=F.struct(*column), times=rows[time], values=rows[value])
-    tables = spread(columns, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(packed)).alias("columns"))
-    return _matrix_rows(tables, keys)
+
+    times = columns.select(*keys, F.posexplode(rows[time]).alias("index", "time"))
+    blocks = F.ceil(F.count_if(F.col("index") == 0) / COLUMNS_PER_BLOCK)
+    layouts = times.groupBy(*keys).agg(*named(axis=F.sort_array(F.collect_set("time")), blocks=blocks))
+    columns = join_on(columns, layouts, keys).withColumn("block", F.pmod(F.xxhash64(*column), "blocks"))
+    copies = columns.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    copies = copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+
+    tile = [*keys, "low", "high"]
+    packed = record(name=F.struct(*column), block=F.col("block"), times=rows[time], values=rows[value])
+    members = named(axis=F.first("axis"), columns=F.sort_array(F.collect_list(packed)))
+    tiles = spread(copies, *tile).groupBy(*tile).agg(*members)
+    return _matrix_rows(tiles.withColumn("on_diagonal", F.col("low") == F.col("high")), keys)
 
 
 def lag_pairs(rows: DataFrame, keys: Sequence[str], time: str, value: str, lag: int = 1) -> DataFrame:

@@ -4,8 +4,10 @@ Rows count however late they arrive, so there is no watermark and Spark's state,
 and kept on disk, grows with the feed. A batch touches only the state of its own rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,16 @@ def days_with_rows(date: ColumnOrName) -> Column:
     return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(date))))
 
 
+def _once_each(stream: DataFrame, row_id: str) -> DataFrame:
+    """Spark deduplicates a stream only after the shuffle, so a flood of copies is thinned out before it."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[row_id].unique(), batch[row_id]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([row_id])
+
+
 def resample_stream(
     stream: DataFrame,
     folder: str,
@@ -44,7 +56,7 @@ def resample_stream(
     without a time or a finite value go to ``<folder>/set_aside`` with their ``reason``.
     """
     checked = stream.withColumn("reason", unusable_reason(time, value))
-    rows = checked.where(F.isnull("reason")).dropDuplicates([row_id])
+    rows = _once_each(checked.where(F.isnull("reason")), row_id)
     periods = rows.groupBy(*keys, period_label(time, freq).alias(label)).agg(*named(**aggregates))
     set_aside = appending(checked.dropna(subset="reason"), f"{folder}/set_aside")
     return upsert_available(periods, f"{folder}/periods", [*keys, label], set_aside)

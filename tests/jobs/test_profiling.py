@@ -2,7 +2,9 @@ import itertools
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from panelcast.operators import correlation
 from panelcast.plans import profiling, shaping
 from panelcast.sources.tables import MACRO_INDICATORS, SCHEMAS
 from tests.brute_force import is_constant
@@ -55,7 +57,9 @@ def test_macro_corr_matrix(tables):
     assert_rows(tables.run(profiling.macro_corr_matrix), expected)
 
 
-def test_keyword_correlation(tables):
+@pytest.mark.parametrize("columns_per_block", [correlation.COLUMNS_PER_BLOCK, 1])
+def test_keyword_correlation(tables, monkeypatch, columns_per_block):
+    monkeypatch.setattr(correlation, "COLUMNS_PER_BLOCK", columns_per_block)
     expected = []
     for export, cells in tables.cells.groupby("export_id"):
         wide = cells.pivot_table(index="period_date", columns=["column_no", "keyword"], values="interest")
