@@ -10,7 +10,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
