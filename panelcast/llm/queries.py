@@ -1,11 +1,23 @@
 """Ready-made corpus jobs. Each takes a session and the folder of the tables, and applies one operator to all rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
-from panelcast.llm import chat, exact_dedup, html_extraction, jaccard_join, packing, sharding, substring_dedup, warc
+from panelcast.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    jaccard_join,
+    packing,
+    sharding,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from panelcast.llm.frames import bytes_of
+from panelcast.llm.sentence_svm import SentenceSvm
 from panelcast.sources.tables import read_as_stored
 from panelcast.workspace import run_folder
 
@@ -88,11 +100,34 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_extraction.extract_main_text(read_as_stored(spark, data_dir, "pages"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it contains a test item, and which one it matches best."""
+    benchmark = decontamination.Benchmark(read_as_stored(spark, data_dir, "benchmark"))
+    return decontamination.contamination_report(read_as_stored(spark, data_dir, "documents"), benchmark)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 512 to 8,192 tokens."""
     return packing.pack_documents(read_as_stored(spark, data_dir, "documents"), vocabulary=vocabulary)
 
 
+def held_out() -> Column:
+    """The fifth of the documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SentenceSvm:
+    """Train on the labelled documents that are not held out."""
+    labels = read_as_stored(spark, data_dir, "labels").where(~held_out())
+    return toxicity.train(read_as_stored(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, marking those whose labels the classifier has not seen."""
+    scored = toxicity.score(read_as_stored(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the conversations that no longer one contains, with the spans that a trainer should learn."""
     return chat.format_chats(read_as_stored(spark, data_dir, "conversations"))
