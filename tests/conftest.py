@@ -1,10 +1,8 @@
-import os
-
 import pytest
 
 from panelcast.session import build_session
 from tests import small_tables
-from tests.support import Tables
+from tests.support import Tables, data_folder
 
 BUILT = "built"
 
@@ -51,4 +49,4 @@ def built(spark, tmp_path_factory):
 def tables(request, spark):
     if request.param == BUILT:
         return request.getfixturevalue("built")
-    return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return Tables(spark, data_folder(request.param))

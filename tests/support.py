@@ -1,5 +1,6 @@
 """Access to a folder of tables through pandas, and the comparison of results."""
 
+import os
 from functools import cached_property
 
 import duckdb
@@ -7,12 +8,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.sources.tables import SCHEMAS
 from tests import brute_force
 
 
+def data_folder(name):
+    """The path of a stored set of tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def to_pandas(rows):
     return rows.toArrow().to_pandas(date_as_object=False, coerce_temporal_nanoseconds=True)
 
