@@ -6,6 +6,7 @@ the text under its host's winning path. So a short article is still found beside
 would have chosen wrongly.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import named
 from panelcast.llm.batches import chunks, rows_of
 from panelcast.llm.frames import fits_broadcast, one_per_id, salted_join, text_of
-from panelcast.llm.html_page import CONTAINERS, Page, parse
+from panelcast.llm.html_page import CONTAINERS, Element, Page, parse
 from panelcast.workspace import checkpoint
 
 INHERITED_SHARE = 0.6  # of a container's score, what the container around it gets
 DECLARED_BONUS = 2.0
 WINNERS_PER_HOST = 32
 
+_NUMBER = re.compile(r"\d+")
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
 
 
@@ -69,7 +71,7 @@ def _winning_paths(rows: DataFrame, min_votes: int) -> DataFrame:
     return leading.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("winners"))
 
 
-class _Layout:
+class Layout:
     """The containers of a page that could hold its article, with their paths."""
 
     def __init__(self, html: str):
@@ -77,8 +79,8 @@ class _Layout:
         elements = self.page.elements
         _clear_wrappers(self.page)
         self.paths, self.noisy = [0], [False]
-        for element in elements[1:]:
-            self.paths.append(xxhash.xxh3_64_intdigest(element.step.encode(), self.paths[element.parent]) >> 1)
+        for element, step in zip(elements[1:], _steps(elements[1:])):
+            self.paths.append(xxhash.xxh3_64_intdigest(step.encode(), self.paths[element.parent]) >> 1)
             self.noisy.append(element.noise or self.noisy[element.parent])
         self.blocks = [block for block in self.page.blocks if not self.noisy[block.element]]
         inner = (number for number, element in enumerate(elements) if element.tag in CONTAINERS)
@@ -122,6 +124,18 @@ class _Layout:
         return {self.paths[number] for number in self.containers}
 
 
+def _steps(elements: Sequence[Element]) -> Iterator[str]:
+    """Each element's name without its numbers, which tend to differ from page to page.
+
+    Siblings that would then look alike keep their numbers, and are counted off if they still do.
+    """
+    general = [(element.parent, _NUMBER.sub("*", element.name)) for element in elements]
+    alike, seen = Counter(general), Counter()
+    for element, key in zip(elements, general):
+        seen[element.parent, element.name] += 1
+        yield key[1] if alike[key] == 1 else f"{element.name}[{seen[element.parent, element.name]}]"
+
+
 def _subtree_sums(page: Page, values: Sequence[int]) -> list[int]:
     sums = list(values)
     for number in range(len(sums) - 1, 0, -1):
@@ -153,7 +167,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         votes, pages = Counter(), Counter()
         for chunk in chunks([batch], "html"):
             for host, html in rows_of(chunk, "host", "html"):
-                layout = _Layout(html)
+                layout = Layout(html)
                 if (best := layout.best_path()) is not None:
                     votes[host, best] += 1
                     pages.update((host, path) for path in layout.present_paths())
@@ -167,7 +181,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "html"):
         texts, agreed = [], []
         for html, winners in rows_of(chunk, "html", "winners"):
-            layout = _Layout(html)
+            layout = Layout(html)
             winner = next(filter(layout.present_paths().__contains__, winners or ()), None)
             texts.append(layout.text_under(layout.best_path() if winner is None else winner))
             agreed.append(winner is not None)

@@ -27,13 +27,15 @@ IMPLIED_ENDS = {
 
 # Elements, and words in classes, ids and roles, that mark the furniture around an article.
 NOISE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-NOISE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus "
-    "foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply respond search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+NOISE_WORDS = ADVERT_WORDS | frozenset(
+    "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies copyright dialog discussion disqus foot footer gdpr header login masthead menu menubar modal nav "
+    "navbar navigation newsletter notice pager pagination popup related replies reply respond search share sharing "
+    "side sidebar signup social subscribe toolbar topbar widget".split()
 )
+# A class such as "entry-header" names the header of the article, not of the page.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # Classes that start like this describe a state or a topic, as in "has-sidebar" or "tag-cookies".
 QUALIFIERS = frozenset("category has is no tag with without".split())
 
@@ -46,14 +48,13 @@ _END_OF = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in UNREADABLE
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_SERIAL = re.compile(r"\d+")
 
 
 @dataclass(slots=True)
 class Element:
     tag: str
     parent: int
-    step: str = ""  # the tag with its classes, without what differs from page to page
+    name: str  # the tag with its classes, or else its id
     noise: bool = False
     declared: bool = False  # the page itself calls this its article or its main content
     in_article: bool = False
@@ -101,22 +102,28 @@ def parse(html: str) -> Page:
 
 
 def _describe(tag: str, attributes: str, parent: int, in_article: bool) -> Element:
-    """An article's own header holds its title, and is the one kind of header that is not noise."""
+    """An article's own header holds its title, and is the one kind of header that is not noise.
+
+    Within a block of text, only adverts and hidden elements are noise. A heading's id is usually made from its text.
+    """
     if not attributes:
         noise = tag in NOISE_TAGS and not (in_article and tag == "header")
         return Element(tag, parent, tag, noise, tag in ("article", "main"), in_article or tag == "article")
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    classes, own_id, role = values.get("class", "").split(), values.get("id", ""), values.get("role", "")
+    classes, role = values.get("class", "").split(), values.get("role", "")
+    own_id = "" if tag[1:].isdigit() else values.get("id", "")
     parts = {name: [part.lower() for part in _NAME_PART.findall(name)] for name in [*classes, own_id, role]}
     telling = {name: words for name, words in parts.items() if QUALIFIERS.isdisjoint(words)}
-    marks = NOISE_WORDS.intersection(word for words in telling.values() for word in words) | NOISE_TAGS & {tag}
+    words = {word for each in telling.values() for word in each}
+    marks = words & (NOISE_WORDS if tag in CONTAINERS or tag in TEXT_BLOCKS else ADVERT_WORDS) | NOISE_TAGS & {tag}
+    if in_article or words & ARTICLE_WORDS:
+        marks -= {"header"}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    names = sorted({_SERIAL.sub("*", name) for name in classes or [own_id] if name and name in telling})
     return Element(
         tag,
         parent,
-        step=".".join([tag, *names]),
-        noise=bool(hidden or (marks - {"header"} if in_article else marks)),
+        name=".".join([tag, *sorted(name for name in classes or [own_id] if name and name in telling)]),
+        noise=bool(hidden or marks),
         declared=tag in ("article", "main") or role in ("article", "main") or values.get("itemprop") == "articleBody",
         in_article=in_article or tag == "article",
     )
