@@ -62,11 +62,13 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 
 def pooled(margins: np.ndarray, texts: np.ndarray, lengths: np.ndarray, n_texts: int) -> np.ndarray:
-    """Per text: a constant, and how clear, how many and how dense its toxic sentences are."""
-    evidence = np.clip((margins + 1) / 2, 0, 1) ** 2
+    """Per text: a constant, and how clear, how many and how dense its toxic sentences are.
+
+    Sentences that are well on the clean side are not counted at all, or their noise would add up in long texts.
+    """
     clearest = np.zeros(n_texts)
-    np.maximum.at(clearest, texts, evidence)
-    total = np.bincount(texts, evidence, n_texts)
+    np.maximum.at(clearest, texts, np.minimum(margins + 1, 1.5) / 1.5)
+    total = np.bincount(texts, np.clip(margins + 0.5, 0, 1), n_texts)
     per_hundred_words = 100 * total / (np.bincount(texts, lengths, n_texts) + 100)
     return np.column_stack([np.ones(n_texts), clearest, np.log1p(total), np.log1p(per_hundred_words)])
 

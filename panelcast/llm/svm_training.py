@@ -85,7 +85,7 @@ def fit_svm(labelled: pa.Table, toxic_share: float, n_landmarks: int) -> Sentenc
         negatives = np.union1d(negatives, clean[np.argsort(-scores[clean], kind="stable")[:SENTENCES_PER_ROUND]])
         toxic = [sample.sentence(number) for number in positives]
         examples = [sample.vocabulary[words] for words in [*map(sample.sentence, negatives), *toxic]]
-        examples += [_disguised(sample.vocabulary[words], word_scores[words].argmax(), random) for words in toxic]
+        examples += [[_disguised(sample.vocabulary[words[word_scores[words].argmax()]], random)] for words in toxic]
         signs = np.where(np.arange(len(examples)) < len(negatives), -1.0, 1.0)
         solution = _minimise(_features(examples, landmarks, whitening), _squared_hinge(signs), SVM_PENALTY)
         model = SentenceSvm(landmarks, whitening @ solution[1:], solution[0], np.zeros(0))
@@ -99,11 +99,10 @@ def fit_svm(labelled: pa.Table, toxic_share: float, n_landmarks: int) -> Sentenc
     return model
 
 
-def _disguised(words: np.ndarray, worst: int, random: np.random.Generator) -> list[str]:
-    """The sentence with a letter put into its worst word, to teach how far the variants of an insult reach."""
-    word = words[worst]
-    place = random.integers(1, max(2, len(word)))
-    return [*words[:worst], word[:place] + ascii_lowercase[random.integers(26)] + word[place:], *words[worst + 1 :]]
+def _disguised(insult: str, random: np.random.Generator) -> str:
+    """The word with a letter put into it. As a sentence of its own, it teaches how far an insult's variants reach."""
+    place = random.integers(1, max(2, len(insult)))
+    return insult[:place] + ascii_lowercase[random.integers(26)] + insult[place:]
 
 
 def _features(sentences: Sequence[Sequence[str]], landmarks: Landmarks, whitening: np.ndarray) -> np.ndarray:
