@@ -1,14 +1,18 @@
 """For every series, the few others that correlate most with it, without comparing all pairs.
 
 Centred and scaled to length 1, series correlate as much as they point the same way. A sample of them
-serve as centres, every series joins the cells of its nearest centres, and only series that share a cell
-are compared. The choice of neighbours is approximate; the correlations reported are exact.
+serve as centres, every series joins the cells of its nearest centres, and all series that share a cell
+are compared. Centres go out in blocks and crowded cells are cut into shards, but every series meets every
+block and every shard meets every other, so neither changes the result beyond the choice among ties.
+
+The search runs in single precision. The correlations of its finalists are then computed exactly.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,100 +20,134 @@ from panelcast.functions import arrays
 from panelcast.functions.columns import bind, named
 from panelcast.kernels import ragged
 from panelcast.kernels.ragged import Ragged
+from panelcast.operators.long_series import number_rows
 from panelcast.operators.packed import map_batches, varying
+from panelcast.operators.skew import salted_join
 from panelcast.workspace import checkpoint, spread
 
-# The centres are broadcast, and together hold at most this many single-precision numbers (64 MB).
-MAX_CENTRE_VALUES = 16_000_000
-# A crowded cell is compared in shards of about this many series.
-SHARD_SIZE = 1000
+# A broadcast block of centres holds at most this many single-precision numbers (64 MB).
+BLOCK_VALUES = 16_000_000
+# A task compares two shards of about this many series.
+SHARD_SIZE = 4096
 
 _SCORES_AT_ONCE = 4_000_000
 
 
 def _unit_vectors(series: DataFrame, key: str) -> DataFrame:
+    """Each series as an ``exact`` unit vector, and a 128-bit ``digest`` that identical ones share."""
     centred = bind(varying(series), values=arrays.centred("values"))
     centred = bind(centred, _length=F.sqrt(arrays.sum_of_squares("values")))
-    return centred.select(F.col(key).alias("name"), F.transform("values", lambda x: x / F.col("_length")).alias("unit"))
+    vectors = bind(centred, exact=F.transform("values", lambda x: x / F.col("_length")))
+    digest = F.array(F.xxhash64("exact"), F.xxhash64(F.lit(1), "exact"))
+    return vectors.select(F.col(key).alias("name"), "exact", digest.alias("digest"))
+
+
+def _matrix(units: pa.ChunkedArray) -> np.ndarray:
+    return units.combine_chunks().flatten().to_numpy().reshape(len(units), -1)
+
+
+def _nearest(asking: np.ndarray, offered: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``asking``, the ``count`` best rows of ``offered`` and their scores, in no order."""
+    count = min(count, len(offered))
+    found, scores = [], []
+    for piece in np.array_split(asking, len(asking) * len(offered) // _SCORES_AT_ONCE + 1):
+        products = piece @ offered.T
+        found.append(np.argpartition(-products, count - 1, axis=1)[:, :count].copy())
+        scores.append(np.take_along_axis(products, found[-1], axis=1))
+    return np.vstack(found), np.vstack(scores)
+
+
+def _meet_centres(placed: DataFrame, centres: Broadcast, first_cell: int, reach: int) -> DataFrame:
+    """Update each vector's nearest ``cells``, and their ``closeness``, with one block of centres."""
+
+    def update(units: Ragged, *so_far: Ragged) -> pa.StructArray:
+        found, scores = _nearest(units.flat.reshape(len(units), -1), centres.value, reach)
+        old = (each.flat.reshape(len(units), -1) for each in so_far)
+        cells, closeness = map(np.hstack, zip(old, (found + first_cell, scores)))
+        best = np.argsort(-closeness, axis=1)[:, :reach]
+        cells, closeness = (ragged.lists(np.take_along_axis(each, best, axis=1)) for each in (cells, closeness))
+        return ragged.struct(cells=cells, closeness=closeness)
+
+    return map_batches(placed, update, "cells array<int>, closeness array<double>", "unit", "cells", "closeness")
 
 
 def _join_cells(vectors: DataFrame, total: int, width: int, count: int) -> DataFrame:
-    """One row per vector and nearby ``cell``. Cells grow with the root of the number of vectors."""
-    wanted = max(min(math.ceil(8 * math.sqrt(total)), MAX_CENTRE_VALUES // width), count + 1)
-    draw = F.pmod(F.xxhash64("name"), F.lit(max(total, 1)))
-    sample = vectors.where(draw < 2 * wanted).orderBy(draw, "name").limit(wanted).select("unit").toArrow()
-    centres = sample["unit"].combine_chunks().flatten().to_numpy().astype(np.float32).reshape(-1, width)
-    reach = min(len(centres), max(8, count + 1, round(0.75 * math.log2(total + 1))))
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def nearest(units: Ragged) -> pa.StructArray:
-        matrix = units.flat.astype(np.float32).reshape(-1, width)
-        cells = []
-        closeness = []
-        for piece in np.array_split(matrix, math.ceil(len(matrix) * len(shared.value) / _SCORES_AT_ONCE)):
-            scores = piece @ shared.value.T
-            cells.append(np.argpartition(-scores, reach - 1, axis=1)[:, :reach])
-            closeness.append(np.take_along_axis(scores, cells[-1], axis=1))
-        return ragged.struct(cell=ragged.lists(np.vstack(cells)), closeness=ragged.lists(np.vstack(closeness)))
-
-    placed = map_batches(spread(vectors, "name"), nearest, "cell array<int>, closeness array<double>", "unit")
-    return checkpoint(placed).select("name", "unit", F.inline(F.arrays_zip("cell", "closeness")))
-
-
-def _shards(members: DataFrame) -> DataFrame:
-    """Split crowded cells evenly. Every shard also gets, as guests, the members nearest to the centre."""
-    crowded = members.groupBy("cell").agg(F.ceil(F.count("*") / SHARD_SIZE).alias("shards")).where("shards > 1")
-    # At most one row per centre.
-    members = members.join(F.broadcast(crowded), "cell", "left")
-    members = members.withColumn("home", F.pmod(F.xxhash64("name", "cell"), F.coalesce("shards", F.lit(1))))
-    rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("closeness"), "name"))
-    core = members.dropna(subset="shards").withColumn("rank", rank).where(F.col("rank") <= SHARD_SIZE)
-    guests = core.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).where("shard != home")
-    everyone = members.withColumn("shard", F.col("home")).unionByName(guests.drop("rank"))
-    return everyone.select("cell", "shard", "name", "unit", (F.col("shard") == F.col("home")).alias("at_home"))
-
-
-def _best_in_shard(shard: pa.Table, count: int) -> pa.Table:
-    units = shard["unit"].combine_chunks().flatten().to_numpy().reshape(shard.num_rows, -1)
-    asking = np.flatnonzero(shard["at_home"].to_numpy())
-    scores = units[asking] @ units.T
-    scores[np.arange(len(asking)), asking] = -np.inf
-    count = min(count, len(units) - 1)
-    asking = np.repeat(asking, count)
-    found = np.argpartition(-scores, count, axis=1)[:, :count].ravel()
-    # Summed pair by pair, so that a pair gets the very same number in every shard where it meets.
-    correlation = np.sum(units[asking] * units[found], axis=1).clip(-1, 1)
-    names = shard["name"]
-    return pa.table({"name": names.take(asking), "neighbour": names.take(found), "correlation": correlation})
+    """One row per vector and nearby ``cell``. The number of cells grows with the root of the number of vectors."""
+    wanted = 8 * max(math.isqrt(total), count + 1)
+    reach = max(8, count + 1, round(0.75 * math.log2(total + 1)))
+    drawn = vectors.where((F.col("copy_no") == 1) & (F.pmod(F.xxhash64("name"), F.lit(total)) < wanted))
+    centres, per_block = number_rows(drawn, [], ["name"]), max(BLOCK_VALUES // width, 1)
+    placed = spread(vectors, "name").withColumns({"cells": arrays.count_up(0), "closeness": arrays.empty()})
+    for first in range(0, drawn.count(), per_block):
+        block = centres.where(F.col("place").between(first + 1, first + per_block)).toArrow().sort_by("place")
+        shared = vectors.sparkSession.sparkContext.broadcast(_matrix(block["unit"]))
+        placed = checkpoint(_meet_centres(placed, shared, first, reach))
+        shared.unpersist()
+    return placed.select("name", "unit", F.explode("cells").alias("cell"))
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Give every member a ``home`` shard, and send it to meet each shard of its cell, its own included."""
+    # At most one row per centre, of which a trillion series have eight million.
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / SHARD_SIZE).alias("shards")).where("shards > 1")
+    members = members.join(F.broadcast(sizes), "cell", "left").fillna(1, "shards")
+    home = F.pmod(F.xxhash64("name", "cell"), F.col("shards"))
+    met = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    visits = members.select("cell", "name", "unit", *named(home=home, met=met))
+    return visits.withColumns({"low": F.least("home", "met"), "high": F.greatest("home", "met")}).drop("met")
+
+
+def _best_in_meeting(meeting: pa.Table, count: int) -> pa.Table:
+    units, names, homes = _matrix(meeting["unit"]), meeting["name"], meeting["home"].to_numpy()
+    low, high = (meeting[side][0].as_py() for side in ("low", "high"))
+    parts = []
+    for own, other in {(low, high), (high, low)}:
+        asking, offered = np.flatnonzero(homes == own), np.flatnonzero(homes == other)
+        found, scores = _nearest(units[asking], units[offered], count + 1)
+        asking, found = np.repeat(asking, found.shape[1]), offered[found.ravel()]
+        pairs = pa.table({"name": names.take(asking), "neighbour": names.take(found), "score": scores.ravel()})
+        parts.append(pairs.filter(asking != found))
+    return pa.concat_tables(parts)
+
+
+def _best(pairs: DataFrame, measure: str, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc(measure), "neighbour"))
+    return pairs.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _search(vectors: DataFrame, total: int, width: int, count: int) -> DataFrame:
+    """Each vector's finalists, with their exact ``correlation``."""
+    units = vectors.select("name", "copy_no", F.col("exact").cast("array<float>").alias("unit"))
+    meeting = ["cell", "low", "high"]
+    schema = units.select("name", *named(neighbour=F.col("name"), score=F.lit(None).cast("float"))).schema
+    meetings = spread(_meetings(_join_cells(units, total, width, count)), *meeting).groupBy(*meeting)
+    pairs = spread(meetings.applyInArrow(lambda rows: _best_in_meeting(rows, count), schema), "name")
+    distinct = pairs.groupBy("name", "neighbour").agg(F.max("score").alias("score"))
+    finalists = checkpoint(_best(distinct, "score", count + 1).select("name", "neighbour"))
+    others = vectors.select(*named(neighbour=F.col("name"), other=F.col("exact")))
+    both = salted_join(finalists, others, ["neighbour"], "name").join(vectors, "name")
+    correlation = F.greatest(F.least(arrays.dot("exact", "other"), F.lit(1.0)), F.lit(-1.0))
+    return both.select("name", "neighbour", correlation.alias("correlation"))
 
 
 def most_correlated(series: DataFrame, key: str, count: int = 5) -> DataFrame:
     """``count`` rows per packed series, with a ``neighbour``, their ``correlation`` and its ``place``.
 
-    All series must cover the same periods. Constant series are left out.
+    All series must cover the same periods. Constant series and one without a key are left out.
     """
-    vectors = checkpoint(_unit_vectors(series, key))
+    vectors = checkpoint(_unit_vectors(series.dropna(subset=key), key))
 
     # Of many identical series only a few enter the search; those are the exact answer for the others.
-    copy_no = F.row_number().over(Window.partitionBy("unit").orderBy("name"))
+    copy_no = F.row_number().over(Window.partitionBy("digest").orderBy("name"))
     searched = checkpoint(vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1))
-    originals = searched.groupBy("unit").agg(F.sort_array(F.collect_list("name")).alias("names"))
-    copies = vectors.join(originals.where(F.size("names") > count), "unit")
+    originals = searched.groupBy("digest").agg(F.sort_array(F.collect_list("name")).alias("names"))
+    copies = salted_join(vectors.drop("exact"), originals.where(F.size("names") > count), ["digest"], "name")
     copies = copies.where(F.col("name") > F.element_at("names", -1))
-    copies = copies.select("name", F.explode("names").alias("neighbour"), F.lit(1.0).alias("correlation"))
+    found = copies.select("name", F.explode("names").alias("neighbour"), F.lit(1.0).alias("correlation"))
 
-    total, shortest, longest = searched.agg(F.count("*"), F.min(F.size("unit")), F.max(F.size("unit"))).first()
+    total, shortest, longest = searched.agg(F.count("*"), F.min(F.size("exact")), F.max(F.size("exact"))).first()
     if shortest != longest:
         raise ValueError("all series must have the same length")
-    found = copies
     if total:
-        shards = spread(_shards(_join_cells(searched, total, longest, count)), "cell", "shard")
-        best = shards.groupBy("cell", "shard").applyInArrow(lambda shard: _best_in_shard(shard, count), copies.schema)
-        found = found.unionByName(best)
-
-    best_first = F.sort_array(F.collect_set(F.struct((-F.col("correlation")).alias("negated"), "neighbour")))
-    ranked = found.groupBy("name").agg(F.slice(best_first, 1, count).alias("best"))
-    ranked = ranked.select(F.col("name").alias(key), F.posexplode("best").alias("index", "match"))
-    return ranked.select(
-        key, *named(place=F.col("index") + 1, neighbour=F.col("match.neighbour"), correlation=-F.col("match.negated"))
-    )
+        found = found.union(_search(searched, total, longest, count))
+    return _best(found, "correlation", count).select(F.col("name").alias(key), "place", "neighbour", "correlation")

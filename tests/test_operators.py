@@ -165,8 +165,7 @@ def test_custom_functions_refuse_oversized_groups(days):
         custom.resample_apply(days, ["key"], "day", "x", "M", len, "int", max_rows=2).collect()
 
 
-def test_neighbours_stay_good_with_hot_groups(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_SIZE", 40)
+def test_neighbours_stay_good_with_hot_groups_and_the_same_in_shards_and_blocks(spark, monkeypatch):
     rng = np.random.default_rng(2)
     copies = np.tile(rng.normal(size=60), (400, 1))
     near_copies = rng.normal(size=60) + rng.normal(0, 0.4, (400, 60))
@@ -176,3 +175,10 @@ def test_neighbours_stay_good_with_hot_groups(spark, monkeypatch):
     np.testing.assert_allclose(found.correlation, truth[found.key, found.neighbour], atol=1e-12)
     assert not found.duplicated(["key", "neighbour"]).any()
     assert np.mean(-np.sort(-truth)[:, :5].ravel() - found.correlation <= 0.05) > 0.97
+
+    monkeypatch.setattr(neighbours, "SHARD_SIZE", 40)
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 60 * 100)
+    in_pieces = to_pandas(neighbours.most_correlated(as_series(spark, *values), "key"))
+    # The first 400 series are identical, so any of them is as good a neighbour as another.
+    in_pieces, found = (rows.assign(neighbour=rows.neighbour.clip(lower=399)) for rows in (in_pieces, found))
+    assert_rows(in_pieces, found, key=["key", "place"])
