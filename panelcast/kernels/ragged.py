@@ -58,6 +58,13 @@ class Ragged:
             rows = np.resize(rows, max(len(rows), 2))
             yield rows, self.padded(rows), self.lengths[rows]
 
+    def tiles_by(self, kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Like :meth:`tiles`, but all series of a tile are of one kind, and each is a row of the matrix."""
+        for kind in np.unique(kinds):
+            members = np.flatnonzero(kinds == kind)
+            for rows, values, lengths in self.take(members).tiles():
+                yield members[rows], values.T, lengths
+
     def blank(self) -> "Ragged":
         """Series of the same lengths, to be filled with :meth:`put`."""
         return Ragged(np.zeros(self.lengths.sum()), np.cumsum(self.lengths) - self.lengths, self.lengths)
@@ -68,10 +75,10 @@ class Ragged:
         inside = steps < self.lengths[rows]
         self.flat[(self.starts[rows] + steps)[inside]] = values[inside]
 
-    def to_arrow(self, only_finite: bool = True) -> pa.ListArray:
-        """An array column, by default with NULL for values that are not finite."""
+    def to_arrow(self) -> pa.ListArray:
+        """An array column, with NULL for values that are not finite."""
         offsets = np.append(self.starts, len(self.flat)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, numbers(self.flat) if only_finite else self.flat)
+        return pa.ListArray.from_arrays(offsets, numbers(self.flat))
 
 
 def numbers(values: np.ndarray) -> pa.Array:

@@ -16,13 +16,16 @@ _FORMS = {"add": (np.add, np.subtract), "mul": (np.multiply, np.divide)}
 
 # The values of alpha, beta and gamma among which a search picks its start.
 _START_WEIGHTS = ((0.1, 0.5, 0.9), (0.1,), (0.1, 0.5))
-_GAUSS_NEWTON_STEPS = 4
+# A fit goes on for as long as its error falls by more than this share.
+_TOLERANCE = 1e-7
+_STEPS_PER_DESCENT = 60
 _STEP_SHARES = np.array([0.0, 0.1, 0.5, 1.0])
 _SMALL_STEP = 1e-6
 _RIDGE = 1e-13
 # Squared errors below this, on a series scaled to 1, are floating-point noise.
 _PERFECT_FIT = 1e-20
-# Weights that magnify the start state more than this fit the past only by an accident of that state.
+# Weights that magnify the start state more than this fit the past only by an accident of that state. A fit
+# that ends near the limit, because its error falls further beyond, is reported as not converged.
 _LARGEST_GROWTH = 100.0
 
 
@@ -99,7 +102,7 @@ def _squared_errors(
 def _gauss_newton_step(
     model: Smoother, y: np.ndarray, inside: np.ndarray, weights: np.ndarray, state: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The change of start state that is best if predictions are linear in it, and which weights are stable.
+    """The change of start state that is best if predictions are linear in it, and how much they magnify it.
 
     The last seasonal term stays put, because the level can make up for a shift of them all.
     """
@@ -112,32 +115,37 @@ def _gauss_newton_step(
     pull = np.einsum("tis,ts->is", slopes, y - fitted[:, 0]).T
     step = np.linalg.solve(normal, pull[:, :, None])[:, :, 0].T
     growth = np.abs(slopes[:, -1 if model.seasonal else 0]).max(axis=0)
-    return np.pad(np.nan_to_num(step), ((0, 1), (0, 0))), growth <= _LARGEST_GROWTH
+    return np.pad(np.nan_to_num(step), ((0, 1), (0, 0))), growth
 
 
 def _best_start(model: Smoother, y: np.ndarray, inside: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The start state with the least squared error, and which weights are stable.
+    """The start state with the least squared error, and how much the weights magnify it.
 
-    For an additive model one step is exact. Others take several, each only as far as it helps.
+    For an additive model one step is exact. Others step, each time only as far as it helps, until nothing is gained.
     """
     state = model.simple_start(y)
-    for _ in range(_GAUSS_NEWTON_STEPS):
-        step, stable = _gauss_newton_step(model, y, inside, weights, state)
-        if model.is_additive:
-            return state + step, stable
-        trials = state[:, None] + step[:, None] * _STEP_SHARES[:, None]
-        state = state + step * _STEP_SHARES[np.argmin(_squared_errors(model, y, inside, weights, trials), axis=0)]
-    return state, stable
-
-
-def _trials(model: Smoother, series: Ragged, angles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For one set of weights per series: its cost, the gradient of that, and its best start state.
+    if model.is_additive:
+        step, growth = _gauss_newton_step(model, y, inside, weights, state)
+        return state + step, growth
+    growth, going = np.zeros(y.shape[1]), np.arange(y.shape[1])
+    while len(going):
+        problem = y[:, going], inside[:, going], weights[:, going]
+        step, growth[going] = _gauss_newton_step(model, *problem, state[:, going])
+        squares = _squared_errors(model, *problem, state[:, None, going] + step[:, None] * _STEP_SHARES[:, None])
+        state[:, going] += step * _STEP_SHARES[squares.argmin(axis=0)]
+        going = going[squares.min(axis=0) + _PERFECT_FIT < (1 - _TOLERANCE) * squares[0]]
+    return state, growth
+
+
+def _trials(model: Smoother, series: Ragged, angles: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For one set of weights per series: its cost, the gradient of that, its best start state and that one's growth.
 
     At the best state, a small change of the weights gains nothing from a new state, so one state serves
     for the whole gradient.
     """
     costs = np.empty((4, len(series)))
     states = np.empty((len(series), 2 + model.phases))
+    growth = np.empty(len(series))
     nudges = _SMALL_STEP * np.eye(3, 4, k=1)[:, :, None]
     in_units_of_y = np.array([True, model.trend == "add", *[model.seasonal != "mul"] * model.phases])
     for rows, values, lengths in series.tiles():
@@ -145,15 +153,15 @@ def _trials(model: Smoother, series: Ragged, angles: np.ndarray) -> tuple[np.nda
         y = values / size
         inside = np.arange(len(y))[:, None] < lengths
         weights = np.sin(np.ascontiguousarray(angles[rows].T)[:, None] + nudges) ** 2
-        state, stable = _best_start(model, y, inside, weights[:, 0])
+        state, growth[rows] = _best_start(model, y, inside, weights[:, 0])
         squares = _squared_errors(model, y, inside, weights, np.repeat(state[:, None], len(costs), axis=1))
-        costs[:, rows] = np.where(stable, np.log(squares + _PERFECT_FIT) / 2, np.inf)
+        costs[:, rows] = np.where(growth[rows] <= _LARGEST_GROWTH, np.log(squares + _PERFECT_FIT) / 2, np.inf)
         states[rows] = state.T * np.where(in_units_of_y, size[:, None], 1.0)
-    return costs[0], (costs[1:] - costs[0]).T / _SMALL_STEP, states
+    return costs[0], (costs[1:] - costs[0]).T / _SMALL_STEP, states, growth
 
 
-def learn(model: Smoother, series: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and start states, a row per series, that minimise the squared one-step errors.
+def learn(model: Smoother, series: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights and start states, a row per series, that minimise the squared one-step errors, and which converged.
 
     Only the open weights are searched, as angles whose squared sines they are.
     """
@@ -161,13 +169,20 @@ def learn(model: Smoother, series: Ragged) -> tuple[np.ndarray, np.ndarray]:
     given = np.array([weight or 0.0 for weight in model.weights])
 
     def objective(angles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cost, gradient, _ = _trials(model, series.take(rows), angles)
+        cost, gradient, *_ = _trials(model, series.take(rows), angles)
         return cost, gradient * free[rows]
 
     grid = np.arcsin(np.sqrt(list(itertools.product(*_START_WEIGHTS))))
     angles = np.where(free, grid[0], np.arcsin(np.sqrt(given)))
     if free.any():
         angles = best_nearby(lambda points, rows: objective(points, rows)[0], angles, grid[1:] - grid[0], free)
-        angles, _ = minimize(objective, angles, tolerance=1e-7, steps=60)
-    _, _, states = _trials(model, series, angles)
-    return np.where(free, np.sin(angles) ** 2, given), states
+        going, costs = np.arange(len(series)), np.full(len(series), np.inf)
+        while len(going):
+            angles[going], arrived = minimize(
+                lambda points, some: objective(points, going[some]), angles[going], _TOLERANCE, _STEPS_PER_DESCENT
+            )
+            going = going[~arrived]
+            before, costs[going] = costs[going], objective(angles[going], going)[0]
+            going = going[costs[going] < before - _TOLERANCE]
+    _, _, states, growth = _trials(model, series, angles)
+    return np.where(free, np.sin(angles) ** 2, given), states, growth < 0.9 * _LARGEST_GROWTH

@@ -22,10 +22,14 @@ def forecast_errors(forecasted: DataFrame) -> DataFrame:
 
 
 def rank_candidates(scored: DataFrame, keys: Sequence[str], metric: str, tie_breakers: Sequence[str]) -> DataFrame:
-    """Add ``status`` and each series' ``place`` by rising ``metric``. Candidates without one have failed."""
+    """Add ``status`` and each series' ``place`` by rising ``metric``. Candidates without one have ``failed``.
+
+    A model that has not ``converged`` keeps its place, but its status is ``not_converged`` rather than ``ok``.
+    """
     ranking = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(metric), *tie_breakers)
     succeeded = F.col(metric).isNotNull()
-    status = F.when(succeeded, "ok").otherwise("failed")
+    converged = F.col("converged") if "converged" in scored.columns else F.lit(True)
+    status = F.when(~succeeded, "failed").when(converged, "ok").otherwise("not_converged")
     return scored.withColumns({"status": status, "place": F.when(succeeded, F.row_number().over(ranking))})
 
 

@@ -18,7 +18,8 @@ from panelcast.operators.packed import last_period, map_batches
 COMPONENTS = ("fitted", "level_value", "trend_value", "season_value")
 
 _MODEL_FIELDS = (
-    "alpha double, beta double, gamma double, start_state array<double>, last_state array<double>, sse double"
+    "alpha double, beta double, gamma double, start_state array<double>, last_state array<double>, sse double, "
+    "converged boolean"
 )
 
 
@@ -35,7 +36,7 @@ def project(level: Column, trend: Column, form: str, steps: Column | int = 1) ->
 
 def _paths(values: Ragged, model: Smoother, estimate_start: bool) -> pa.StructArray:
     if estimate_start or None in model.weights:
-        weights, starts = learn(model, values)
+        weights, starts, _ = learn(model, values)
     else:
         weights = np.tile(model.weights, (len(values), 1))
         starts = None
@@ -44,9 +45,11 @@ def _paths(values: Ragged, model: Smoother, estimate_start: bool) -> pa.StructAr
         trace = []
         start = model.simple_start(y) if starts is None else starts[rows].T
         fitted = model.run(y, weights[rows].T, start, trace)
-        for output, path in zip(outputs.values(), [fitted, *np.swapaxes(trace, 0, 1)]):
-            output.put(rows, path)
-    return ragged.struct(**{name: output.to_arrow(only_finite=False) for name, output in outputs.items()})
+        in_order = np.concatenate([fitted[:, None], trace], axis=1).reshape(-1, len(rows))
+        in_order[np.logical_or.accumulate(~np.isfinite(in_order))] = np.nan
+        for number, output in enumerate(outputs.values()):
+            output.put(rows, in_order[number :: len(COMPONENTS)])
+    return ragged.struct(**{name: output.to_arrow() for name, output in outputs.items()})
 
 
 def smooth(series: DataFrame, model: Smoother, estimate_start: bool = False) -> DataFrame:
@@ -54,7 +57,7 @@ def smooth(series: DataFrame, model: Smoother, estimate_start: bool = False) ->
 
     The state starts from the first two seasons, or is fitted with ``estimate_start``, as it also is when
     the model leaves a weight open. Series that do not suit the model are left out. A multiplicative trend
-    can run away after a huge jump, and then shows as infinite or NaN.
+    can run away after a huge jump; the first value that overflows is NULL, as are all that are computed after it.
     """
     fields = ", ".join(f"{name} array<double>" for name in COMPONENTS)
     suitable = series.where(suits(model))
@@ -62,7 +65,7 @@ def smooth(series: DataFrame, model: Smoother, estimate_start: bool = False) ->
 
 
 def _fit(values: Ragged, model: Smoother) -> pa.StructArray:
-    weights, starts = learn(model, values)
+    weights, starts, converged = learn(model, values)
     ends = np.empty_like(starts)
     sse = np.empty(len(values))
     for rows, y, lengths in values.tiles():
@@ -77,6 +80,7 @@ def _fit(values: Ragged, model: Smoother) -> pa.StructArray:
         start_state=ragged.lists(starts),
         last_state=ragged.lists(ends),
         sse=ragged.numbers(sse),
+        converged=pa.array(converged),
     )
 
 
@@ -84,7 +88,8 @@ def fit(series: DataFrame, model: Smoother) -> DataFrame:
     """A model table with the weights and ``start_state`` that minimise ``sse``, the squared one-step errors.
 
     States list level, trend and the seasonal terms of the coming periods; ``last_state`` is the one after
-    the final period. Series that do not suit the model are left out.
+    the final period. Series that do not suit the model are left out. A fit has not ``converged`` if its error keeps
+    falling toward weights under which the recursion is unstable.
     """
     models = map_batches(series.where(suits(model)), lambda values: _fit(values, model), _MODEL_FIELDS, "values")
     return models.withColumns({"sigma2": F.col("sse") / F.col("n"), "last_period": last_period()})

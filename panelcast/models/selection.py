@@ -33,7 +33,8 @@ def autoregressive_forecaster(lags: Sequence[int], min_periods: int) -> Forecast
     """An autoregression on the given lags, for series with at least ``min_periods``."""
 
     def forecast(series: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
-        return forecast_linear(autoregression.fit(series.where(F.col("n") >= min_periods), lags), horizon)
+        models = autoregression.fit(series.where(F.col("n") >= min_periods), lags)
+        return forecast_linear(models, horizon).withColumn("converged", F.lit(True))
 
     return forecast
 
@@ -52,7 +53,7 @@ def _run_each(
     entrants: Mapping[str, DataFrame], keys: Sequence[str], forecasters: Mapping[str, Forecaster], horizon: int
 ) -> DataFrame:
     results = (
-        forecasters[name](series, keys, horizon).select(*series.columns, *_FORECAST_COLUMNS)
+        forecasters[name](series, keys, horizon).select(*series.columns, "converged", *_FORECAST_COLUMNS)
         for name, series in entrants.items()
     )
     return functools.reduce(DataFrame.unionByName, results)
@@ -73,6 +74,6 @@ def forecast_winners(
     The leaderboard is read once per family, so store or checkpoint it first.
     """
     winners = leaderboard.where(F.col("place") == 1).withColumn("values", F.concat("values", "held_out"))
-    winners = winners.withColumn("n", F.size("values")).drop("held_out")
+    winners = winners.withColumn("n", F.size("values")).drop("held_out", "converged")
     entrants = {name: winners.where(F.col("model") == name) for name in forecasters}
     return _run_each(entrants, keys, forecasters, horizon)
