@@ -1,4 +1,4 @@
-"""Least squares on the lags of one series, shared by the tests and the autoregressions."""
+"""Least squares on the lags of a series, shared by the tests and the autoregressions."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,13 +10,16 @@ _EXPLAINED = 1e-11
 
 
 def lag_columns(x: np.ndarray, lags: Sequence[int], skip: int) -> np.ndarray:
-    """A matrix of ``x[t - lag]``, with a column per lag and a row for each ``t`` from ``skip`` on."""
-    return x[np.arange(skip, len(x))[:, None] - np.asarray(lags, dtype=int)]
+    """A matrix of ``x[t - lag]``, with a column per lag and a row for each ``t`` from ``skip`` on.
+
+    If ``x`` has a row per series, the result has a matrix per series.
+    """
+    return x[..., np.arange(skip, x.shape[-1])[:, None] - np.asarray(lags, dtype=int)]
 
 
 @dataclass(frozen=True)
 class Regression:
-    """A regression with a constant, held as the triangular factor of its centred columns.
+    """A regression with a constant, or a stack of them, held as the triangular factor of its centred columns.
 
     Lags of a smooth series are nearly collinear. Factoring the columns themselves, rather than their
     cross products, keeps twice as many digits.
@@ -24,8 +27,8 @@ class Regression:
 
     triangle: np.ndarray
     means: np.ndarray
-    rows: int
-    perfect: bool
+    rows: int | np.ndarray
+    perfect: bool | np.ndarray
 
     @classmethod
     def fit(cls, regressors: np.ndarray, target: np.ndarray, size: float) -> "Regression | None":
@@ -39,27 +42,44 @@ class Regression:
         explained = np.abs(triangle.diagonal()) <= _EXPLAINED * size * np.sqrt(rows)
         return None if explained[:-1].any() else cls(triangle, means, rows, bool(explained[-1]))
 
+    @classmethod
+    def fit_stack(cls, columns: np.ndarray, rows: np.ndarray, sizes: np.ndarray | float) -> "Regression":
+        """Factor a matrix per series in one call. The target is its last column, and only its first ``rows`` count.
+
+        Every result is NaN for a series whose regressors are too many or collinear.
+        """
+        width = columns.shape[2]
+        columns = np.pad(columns, ((0, 0), (0, max(width - columns.shape[1], 0)), (0, 0)))
+        inside = (np.arange(columns.shape[1]) < rows[:, None])[:, :, None]
+        means = np.sum(columns * inside, axis=1) / np.maximum(rows, 1)[:, None]
+        triangle = np.linalg.qr((columns - means[:, None]) * inside, mode="r")
+        explained = np.abs(triangle.diagonal(axis1=1, axis2=2)) <= (_EXPLAINED * sizes * np.sqrt(rows))[:, None]
+        triangle[(rows < width) | explained[:, :-1].any(axis=1)] = np.nan
+        return cls(triangle, means, rows, explained[:, -1])
+
     @property
-    def ssr(self) -> float:
+    def ssr(self) -> float | np.ndarray:
         """The sum of squared residuals."""
-        return self.triangle[-1, -1] ** 2
+        return self.triangle[..., -1, -1] ** 2
 
     def nested_ssr(self) -> np.ndarray:
         """The sums of squared residuals with only the first 0, 1, 2, ... regressors."""
-        return np.cumsum(self.triangle[::-1, -1] ** 2)[::-1]
+        return np.cumsum(self.triangle[..., ::-1, -1] ** 2, axis=-1)[..., ::-1]
 
     def coefficients(self) -> np.ndarray:
         """The constant, then one slope per regressor."""
-        slopes = np.linalg.solve(self.triangle[:-1, :-1], self.triangle[:-1, -1])
-        return np.append(self.means[-1] - self.means[:-1] @ slopes, slopes)
+        slopes = np.linalg.solve(self.triangle[..., :-1, :-1], self.triangle[..., :-1, -1:])[..., 0]
+        constant = self.means[..., -1] - np.vecdot(self.means[..., :-1], slopes)
+        return np.concatenate([constant[..., None], slopes], axis=-1)
 
-    def std_errors(self, variance: float) -> np.ndarray:
+    def std_errors(self, variance: np.ndarray) -> np.ndarray:
         """The standard errors of the coefficients, given the variance of the disturbances."""
-        inverse = np.linalg.inv(self.triangle[:-1, :-1])
-        of_constant = 1 / self.rows + np.sum((self.means[:-1] @ inverse) ** 2)
-        return np.sqrt(variance * np.append(of_constant, np.sum(inverse**2, axis=1)))
+        inverse = np.linalg.inv(self.triangle[..., :-1, :-1])
+        of_constant = 1 / self.rows + np.sum((self.means[..., None, :-1] @ inverse) ** 2, axis=(-2, -1))
+        factors = np.concatenate([of_constant[..., None], np.sum(inverse**2, axis=-1)], axis=-1)
+        return np.sqrt(variance[..., None] * factors)
 
     def last_t_ratio(self) -> float:
         """The last regressor's coefficient over its standard error."""
-        freedom = self.rows - len(self.triangle)
-        return self.triangle[-2, -1] * np.sign(self.triangle[-2, -2]) * np.sqrt(freedom / self.ssr)
+        freedom = self.rows - self.triangle.shape[-1]
+        return self.triangle[..., -2, -1] * np.sign(self.triangle[..., -2, -2]) * np.sqrt(freedom / self.ssr)

@@ -4,17 +4,17 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
 from panelcast.functions.columns import bind
+from panelcast.kernels import ragged
+from panelcast.kernels.ragged import Ragged
 from panelcast.kernels.regression import Regression, lag_columns
 from panelcast.models.summary import coefficient_rows, information_criteria
-from panelcast.operators.packed import last_period, map_series, replace_values
-
-# The search among subsets of lags holds 2 ** max_lag models in memory.
-MAX_SUBSET_LAG = 20
+from panelcast.operators.packed import last_period, map_batches, map_series, replace_values
 
 _FIELDS = (
     "constant double, lag_weights array<double>, std_errors array<double>, sigma2 double, nobs int, "
@@ -22,20 +22,28 @@ _FIELDS = (
 )
 
 
-def _regress(y: np.ndarray, lags: np.ndarray) -> Regression | None:
-    skip = lags.max(initial=0)
-    return Regression.fit(lag_columns(y, lags, skip), y[skip:], np.abs(y).max(initial=0))
-
-
-def _fit(y: np.ndarray, lags: np.ndarray) -> tuple | None:
-    fit = _regress(y, lags)
-    if fit is None:
-        return None
-    weights = np.zeros(lags.max(initial=0))
-    coefficients = fit.coefficients()
-    variance = fit.ssr / fit.rows
-    weights[lags - 1] = coefficients[1:]
-    return coefficients[0], weights, fit.std_errors(variance), variance, fit.rows, fit.perfect
+def _fit(values: Ragged, lag_lists: Ragged) -> pa.StructArray:
+    """Series with the same lags are fitted together, a tile at a time."""
+    uses = np.zeros((len(values), 1 + int(lag_lists.flat.max(initial=0))), bool)
+    uses[:, 0] = uses[np.repeat(np.arange(len(values)), lag_lists.lengths), lag_lists.flat] = True
+    estimates, errors = np.zeros((2, *uses.shape))
+    variances, nobs, perfect = np.full(len(values), np.nan), np.zeros(len(values), int), np.zeros(len(values), bool)
+    for rows, y, lengths in values.tiles_by(np.unique(uses, axis=0, return_inverse=True)[1]):
+        terms = np.flatnonzero(uses[rows[0]])
+        columns = lag_columns(y, np.roll(terms, -1), terms[-1])
+        fits = Regression.fit_stack(columns, lengths - terms[-1], np.abs(y).max(axis=1))
+        variances[rows], nobs[rows], perfect[rows] = fits.ssr / fits.rows, fits.rows, fits.perfect
+        estimates[rows[:, None], terms] = fits.coefficients()
+        errors[rows[:, None], terms] = fits.std_errors(variances[rows])
+    models = ragged.struct(
+        constant=ragged.numbers(estimates[:, 0]),
+        lag_weights=ragged.lists(estimates[:, 1:], np.logical_or.accumulate(uses[:, :0:-1], axis=1)[:, ::-1]),
+        std_errors=ragged.lists(errors, uses),
+        sigma2=ragged.numbers(variances),
+        nobs=pa.array(nobs),
+        perfect=pa.array(perfect),
+    )
+    return models.take(pa.array(np.arange(len(values)), mask=np.isnan(variances)))
 
 
 def fit(series: DataFrame, lags: Column | Sequence[int] | int) -> DataFrame:
@@ -49,7 +57,7 @@ def fit(series: DataFrame, lags: Column | Sequence[int] | int) -> DataFrame:
         lags = list(range(1, lags + 1)) if isinstance(lags, int) else sorted(set(lags))
         if lags and lags[0] < 1:
             raise ValueError("lags must be positive")
-    models = map_series(series.withColumn("lags", F.lit(lags).cast("array<int>")), _fit, _FIELDS, "values", "lags")
+    models = map_batches(series.withColumn("lags", F.lit(lags).cast("array<int>")), _fit, _FIELDS, "values", "lags")
     models = models.withColumns(
         {
             "shock_weights": arrays.empty(),
@@ -76,7 +84,7 @@ def _log_ssr_of_subsets(products: np.ndarray) -> np.ndarray:
 
 
 def _best_lags(y: np.ndarray, max_lag: int, any_subset: bool, criterion: str) -> tuple[list[int]] | None:
-    full = _regress(y, np.arange(1, max_lag + 1))
+    full = Regression.fit(lag_columns(y, range(1, max_lag + 1), max_lag), y[max_lag:], np.abs(y).max(initial=0))
     if full is None or full.perfect:
         return None
     price = {"aic": 2, "bic": math.log(full.rows), "hqic": 2 * math.log(math.log(full.rows))}[criterion] / full.rows
@@ -95,16 +103,19 @@ def _best_lags(y: np.ndarray, max_lag: int, any_subset: bool, criterion: str) ->
     return (min(subsets, key=exact_score),)
 
 
-def select_lags(series: DataFrame, max_lag: int, any_subset: bool = True, criterion: str = "bic") -> DataFrame:
+def select_lags(
+    series: DataFrame, max_lag: int, any_subset: bool = True, criterion: str = "bic", max_subsets: int = 2**20
+) -> DataFrame:
     """Add the ``lags`` with the best criterion, among all subsets of 1..``max_lag`` or only whole orders.
 
     All candidates are compared on the same rows. ``lags`` is NULL if the regression on every lag is
-    singular or perfect.
+    singular or perfect. A task holds about 50 bytes for each of the ``2 ** max_lag`` subsets, and more than
+    ``max_subsets`` of them are refused.
     """
     if criterion not in ("aic", "bic", "hqic"):
         raise ValueError(f"criterion must be 'aic', 'bic' or 'hqic', not {criterion!r}")
-    if any_subset and max_lag > MAX_SUBSET_LAG:
-        raise ValueError(f"subsets can be searched up to lag {MAX_SUBSET_LAG}")
+    if any_subset and 2**max_lag > max_subsets:
+        raise ValueError(f"{max_lag} lags have more than max_subsets={max_subsets} subsets")
     return map_series(series, lambda y: _best_lags(y, max_lag, any_subset, criterion), "lags array<int>", "values")
 
 

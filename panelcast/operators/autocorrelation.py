@@ -4,6 +4,7 @@ Results are arrays indexed by lag, from lag 0; :func:`by_lag` turns them into ro
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -112,19 +113,31 @@ def by_lag(correlograms: DataFrame, carried: Sequence[str], first_lag: int = 1,
     return correlograms.select(*carried, F.inline(lags), flat_band(level).alias("flat_band"))
 
 
+def _strongest_cycle(x: np.ndarray, level: float) -> tuple[int, float] | None:
+    power = np.abs(np.fft.rfft((x - x.mean()) / x.std(), 2 * len(x))) ** 2 / len(x)
+    acf, denoised = (np.fft.irfft(spectrum)[: len(x) // 2 + 1] for spectrum in (power, power**2))
+    lags = np.flatnonzero(np.logical_or.accumulate(acf < 0))
+    if not len(lags):
+        return None
+    peak = lags[acf[lags].argmax()]
+    band = NormalDist().inv_cdf(1 - (1 - level) / len(lags)) / np.sqrt(len(x))
+    if acf[peak] <= band:
+        return None
+    summit = lags[(np.abs(lags - peak) <= peak / 5) & (acf[lags] > acf[peak] - band)]
+    length = summit[denoised[summit].argmax()]
+    return length, acf[length]
+
+
 def cycle_length(series: DataFrame, level: float = 0.99) -> DataFrame:
     """Add the lag after which a packed series repeats itself most, as ``cycle_length`` with its ``strength``.
 
-    That is the highest autocorrelation once the correlogram has been negative, within half the series'
-    length. Both are NULL unless it lies outside the Bartlett band. Remove any trend beforehand.
+    That is the highest peak of the correlogram once it has been negative, within half the series' length. Both
+    are NULL unless white noise would stay below the peak at all those lags with probability ``level``. Noise blurs
+    the top of a broad peak, so its exact lag is read from the correlogram's own autocorrelation, where little noise
+    is left. Remove any trend beforehand. Constant series are left out.
     """
-    lags = correlogram(series, F.floor(F.col("n") / 2))
-    lags = bind(lags, _after_dip=F.array_position(F.transform("acf", lambda r: r < 0), True))
-    lags = bind(lags, _later=F.transform("acf", lambda r, lag: F.when(F.col("_after_dip").between(1, lag), r)))
-    lags = bind(lags, _lag=(F.array_position("_later", F.array_max("_later")) - 1).cast("int"))
-    peak = F.get("acf", F.col("_lag"))
-    found = peak > bartlett_band(F.col("_lag"), level)
-    return lags.select(*series.columns, *named(cycle_length=F.when(found, F.col("_lag")), strength=F.when(found, peak)))
+    fields = "cycle_length int, strength double"
+    return map_series(varying(series), lambda x: _strongest_cycle(x, level), fields, "values")
 
 
 def regression_pacf(series: DataFrame, max_lag: int) -> DataFrame:
@@ -133,12 +146,16 @@ def regression_pacf(series: DataFrame, max_lag: int) -> DataFrame:
     Each regression uses all the ``nobs`` rows that its order allows; ``pacf`` is NULL if it is singular.
     """
 
-    def last_slope(y: np.ndarray, order: int) -> tuple[float] | None:
-        fit = Regression.fit(lag_columns(y, range(1, order + 1), order), y[order:], np.abs(y).max(initial=0))
-        return fit and (fit.coefficients()[-1],)
+    def last_slopes(values: Ragged, orders: np.ndarray) -> pa.StructArray:
+        slopes = np.full(len(values), np.nan)
+        for rows, y, lengths in values.tiles_by(orders):
+            order = orders[rows[0]]
+            columns = lag_columns(y, [*range(1, order + 1), 0], order)
+            slopes[rows] = Regression.fit_stack(columns, lengths - order, np.abs(y).max(axis=1)).coefficients()[:, -1]
+        return ragged.struct(pacf=ragged.numbers(slopes))
 
     orders = series.withColumn("lag_no", F.explode(arrays.count_up(max_lag)))
-    fitted = map_series(orders, last_slope, "pacf double", "values", "lag_no")
+    fitted = map_batches(orders, last_slopes, "pacf double", "values", "lag_no")
     return fitted.withColumn("nobs", F.greatest(F.col("n") - F.col("lag_no"), F.lit(0)))
 
 

@@ -1,24 +1,29 @@
 """Granger's test of whether the past of one series helps to predict another."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
 from panelcast.functions.columns import bind
 from panelcast.functions.distributions import chi_square_tail, f_tail
+from panelcast.kernels import ragged
+from panelcast.kernels.ragged import Ragged
 from panelcast.kernels.regression import Regression, lag_columns
-from panelcast.operators.packed import map_series
+from panelcast.operators.packed import map_batches
 
 
-def _relative_gain(effect: np.ndarray, cause: np.ndarray, lags: int) -> tuple[float] | None:
+def _relative_gains(effects: Ragged, causes: Ragged, orders: np.ndarray) -> pa.StructArray:
     """The squared error that the cause's lags remove, relative to the error that remains."""
-    effect, cause = (x / (np.abs(x).max() or 1.0) for x in (effect, cause))
-    past = np.hstack([lag_columns(x, range(1, lags + 1), lags) for x in (effect, cause)])
-    fit = Regression.fit(past, effect[lags:], size=1.0)
-    if fit is None or fit.perfect:
-        return None
-    return (fit.nested_ssr()[lags] / fit.ssr - 1,)
+    gains = np.full(len(effects), np.nan)
+    for rows, effect, lengths in effects.tiles_by(orders):
+        order = orders[rows[0]]
+        effect, cause = (np.nan_to_num(x / np.abs(x).max(axis=1)[:, None]) for x in (effect, causes.padded(rows).T))
+        past = [lag_columns(x, range(1, order + 1), order) for x in (effect, cause)]
+        fits = Regression.fit_stack(np.dstack([*past, effect[:, order:]]), lengths - order, sizes=1.0)
+        gains[rows] = np.where(fits.perfect, np.nan, fits.nested_ssr()[:, order] / fits.ssr - 1)
+    return ragged.struct(_gain=ragged.numbers(gains))
 
 
 def granger(series: DataFrame, effect: str, cause: str, max_lag: int) -> DataFrame:
@@ -31,7 +36,7 @@ def granger(series: DataFrame, effect: str, cause: str, max_lag: int) -> DataFra
     lags, nobs, freedom, gain = map(F.col, ("lag_no", "nobs", "df", "_gain"))
     trials = series.withColumn("lag_no", F.explode(arrays.count_up(max_lag)))
     trials = trials.withColumn("nobs", F.col("n") - lags).withColumn("df", nobs - 2 * lags - 1)
-    trials = map_series(trials.where(freedom > 0), _relative_gain, "_gain double", effect, cause, lags)
+    trials = map_batches(trials.where(freedom > 0), _relative_gains, "_gain double", effect, cause, lags)
     trials = bind(trials, f_stat=gain * freedom / lags, chi2_stat=gain * nobs, lr_stat=F.log1p(gain) * nobs)
     tails = {
         "f_p": f_tail(F.col("f_stat"), lags, freedom),

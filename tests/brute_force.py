@@ -242,10 +242,28 @@ def exact_fit(w, left, right, with_mean=False):
         mean=mean,
         variance=variance,
         errors=white * scales,
+        white=white,
         next_value=mean + factor[-1, :-1] @ white,
     )
 
 
+def dense_loglik(w, left, right, variance, mean=0.0):
+    """The Gaussian log-likelihood at the given mean and variance."""
+    covariance, centred = variance * arma_covariance(left, right, len(w)), np.asarray(w) - mean
+    return -(np.linalg.slogdet(2 * math.pi * covariance)[1] + centred @ np.linalg.solve(covariance, centred)) / 2
+
+
+def hessian(function, point, steps):
+    """By central differences."""
+    moves = np.diag(steps)
+
+    def mixed(a, b):
+        return function(point + a + b) - function(point + a - b) - function(point - a + b) + function(point - a - b)
+
+    upper = np.array([[mixed(a, b) if i <= j else 0 for j, b in enumerate(moves)] for i, a in enumerate(moves)])
+    return (upper + np.triu(upper, 1).T) / np.outer(steps, steps) / 4
+
+
 def conditional_shocks(w, left, right, burn_in):
     shocks, filtered = np.zeros(len(w) + len(right)), np.convolve(w, left)
     for t in range(burn_in, len(w)):

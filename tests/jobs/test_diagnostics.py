@@ -3,11 +3,13 @@ import math
 from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from panelcast.plans import diagnostics
 from tests import brute_force
 from tests.brute_force import Z, correlogram, dickey_fuller, differenced, is_constant
-from tests.support import assert_rows
+from tests.support import assert_rows, planted_tables
 
 
 def test_stationarity_report(tables):
@@ -79,15 +81,39 @@ def test_autocorrelation(tables):
     assert_rows(tables.run(diagnostics.autocorrelation), expected)
 
 
-def test_keyword_cycle_length(tables):
-    expected = []
-    for keyword, y in tables.weekly.items():
-        if not is_constant(np.diff(y)):
-            acf, _, bands = correlogram(y - brute_force.hp_trend(y, 129600), len(y) // 2)
-            lag = max((k for k in range(len(acf)) if (acf[:k] < 0).any()), key=acf.__getitem__, default=None)
-            found = lag and acf[lag] > bands[lag] / Z * 2.575829
-            expected.append((keyword, len(y), *((lag, acf[lag]) if found else (None, None))))
-    assert_rows(tables.run(diagnostics.keyword_cycle_length), expected)
+def test_keyword_cycle_length_finds_planted_cycles_and_none_in_noise(spark, tmp_path):
+    random, weeks = np.random.default_rng(0), np.arange(265)
+
+    def sine(length):
+        return 20 * np.sin(2 * np.pi * (weeks / length + random.random()))
+
+    shapes = {
+        "clean": lambda: sine(52),
+        "noisy": lambda: sine(52) + random.normal(0, 10, 265) + weeks / 10,
+        "spiky": lambda: 40 * (weeks % 52 == random.integers(52)) + random.normal(0, 2, 265),
+        "quarterly": lambda: sine(13) + random.normal(0, 5, 265),
+        "noise": lambda: random.normal(0, 10, 265),
+    }
+    dates = pd.date_range("2019-01-06", periods=265, freq="W")
+    keywords = [
+        pd.DataFrame({"keyword": f"{kind} {number}", "week_date": dates, "interest": np.int32(50 + shape())})
+        for kind, shape in shapes.items()
+        for number in range(100)
+    ]
+    found = planted_tables(spark, tmp_path, search_interest=pd.concat(keywords)).run(diagnostics.keyword_cycle_length)
+    lengths = dict(list(found.cycle_length.groupby(found.keyword.str.split().str[0])))
+    assert lengths["clean"].between(51, 53).all() and lengths["noisy"].between(51, 53).all()
+    assert set(lengths["spiky"]) == {52} and set(lengths["quarterly"]) == {13}
+    assert lengths["noise"].isna().mean() >= 0.97
+
+
+def test_a_cycles_strength_is_the_autocorrelation_at_its_length(tables):
+    found = tables.run(diagnostics.keyword_cycle_length)
+    assert sorted(found.keyword) == [keyword for keyword, y in tables.weekly.items() if not is_constant(np.diff(y))]
+    for row in found.dropna().itertuples():
+        y = tables.weekly[row.keyword]
+        covariances = brute_force.autocovariance(y - brute_force.hp_trend(y, 129600), int(row.cycle_length))
+        assert (row.n, row.strength) == pytest.approx((len(y), covariances[-1] / covariances[0]))
 
 
 def test_pacf_yule_walker(tables):

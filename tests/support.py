@@ -42,6 +42,15 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def planted_tables(spark, folder, **frames):
+    """A folder that holds just the given tables."""
+    folder.mkdir(exist_ok=True)
+    for name, frame in frames.items():
+        dated = frame.assign(**{column: frame[column].dt.date for column in frame.select_dtypes("datetime")})
+        dated.to_parquet(folder / f"{name}.parquet", index=False)
+    return Tables(spark, str(folder))
+
+
 class Tables:
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
