@@ -11,7 +11,8 @@ import numpy as np
 
 from panelcast.kernels.lags import LagPolynomial, correlate, lagged
 
-# A moving average that magnifies an early shock more than this leaves too few digits to be evaluated.
+# A moving average that magnifies an early shock more than this leaves too few digits to be evaluated. A search that
+# runs into this limit has found no minimum, and is reported as not converged.
 _LARGEST_GROWTH = 1e3
 # The price of a unit of autoregressive variance. It is felt only within about a millionth of a unit root,
 # where a search would otherwise drift on until it jams in floating-point noise.
@@ -158,8 +159,9 @@ def exact(
     return Likelihood(cost, penalty, variance, -residual[q], -products[q, q] * variance, shocks, gradient)
 
 
-def innovations(ar: LagPolynomial, ma: LagPolynomial, w: np.ndarray) -> np.ndarray:
-    """Each value of a zero-mean ``w`` minus its best linear prediction from all earlier ones.
+def innovations(ar: LagPolynomial, ma: LagPolynomial, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value of a zero-mean ``w`` minus its best linear prediction from all earlier ones, and the variance of
+    that error relative to a shock's.
 
     This is the Kalman filter in its Chandrasekhar form, which needs only the first autocovariances.
     """
@@ -179,10 +181,10 @@ def innovations(ar: LagPolynomial, ma: LagPolynomial, w: np.ndarray) -> np.ndarr
     gain = covariances[1:]
     change = covariances[1:]
     predicted = np.zeros_like(gain)
-    errors = np.empty_like(w)
+    errors, variances = np.empty((2, *w.shape))
     weight = -1 / variance
     for t in range(len(w)):
-        errors[t] = w[t] - predicted[0]
+        errors[t], variances[t] = w[t] - predicted[0], variance
         predicted = advance(predicted) + gain * (errors[t] / variance)
         lead = change[0]
         moved = advance(change)
@@ -191,4 +193,4 @@ def innovations(ar: LagPolynomial, ma: LagPolynomial, w: np.ndarray) -> np.ndarr
         gain = gain + moved * (weight * lead)
         variance = variance + weight * lead**2
         weight = weight * earlier / variance
-    return errors
+    return errors, variances

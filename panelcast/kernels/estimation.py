@@ -24,6 +24,10 @@ _STEPS_PER_DESCENT = 100
 _SETTLED = 1e-4
 _SMALL_STEP = 1e-7
 _JUST_BELOW_ONE = 1 - 1e-6
+# At a local minimum, a Newton step promises less than this, and no direction bends down by more than its root.
+_NEGLIGIBLE = 1e-6
+# The first AR and MA coefficients from which an unconstrained fit tries again.
+_RESTARTS = tuple(itertools.product((-0.8, 0.0, 0.8), repeat=2))
 
 
 def _ar_lags(orders: np.ndarray, season: int) -> np.ndarray:
@@ -40,11 +44,15 @@ class Estimator:
 
     ``exact`` maximises the exact Gaussian likelihood, and ``conditional`` the much cheaper one that takes
     the first ``burn_in`` shocks to be zero, by default as many as the AR part has lags. Both give
-    stationary, invertible models. ``unconstrained`` is the conditional fit without that restriction; it
-    stops only where a moving average would magnify an early shock a thousandfold.
+    stationary, invertible models. Both take the mean and ``loglik`` from the exact likelihood of all values, so
+    that any two orders can be compared.
 
-    The search starts from zero, or from the best combination of ``start_grid`` values for each factor's
-    first coefficient. With ``nested``, the model's very first coefficient is fitted alone beforehand, so
+    ``unconstrained`` is the conditional fit without that restriction. Its error can keep falling while the moving
+    average explodes. Such a fit is restarted elsewhere, and takes the best true minimum that beats its start. If
+    there is none, it keeps the last point that could be evaluated and has not ``converged``.
+
+    The search starts from zero, or from the best combination of ``start_grid`` values for each factor's first
+    ``grid_depth`` coefficients. With ``nested``, the model's very first coefficient is fitted alone beforehand, so
     that the result is never worse than that simple model. Near unit roots the likelihood has many narrow
     peaks; ``probes`` are the distances at which each coefficient is tried for a higher one. A search that
     finds one, or has not finished, is restarted, up to ``descents`` times in all.
@@ -53,6 +61,7 @@ class Estimator:
     method: str = "exact"
     burn_in: int | None = None
     start_grid: tuple[float, ...] = ()
+    grid_depth: int = 1
     nested: bool = False
     probes: tuple[float, ...] = ()
     tolerance: float = 1e-9
@@ -183,45 +192,101 @@ def _descend_once(models: _Models, start: np.ndarray, rows: np.ndarray, free: np
     return best * free, arrived & (np.abs(best - found).max(axis=1) < _SETTLED)
 
 
-def _descend(models: _Models, points: np.ndarray, free: np.ndarray) -> np.ndarray:
-    """Move the ``free`` entries of all models' points to a local optimum, in place. Returns which got there."""
+def _descend(models: _Models, points: np.ndarray, rows: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Move the ``free`` entries of the points of ``rows`` to a local optimum, in place. Returns which got there."""
     done = ~free.any(axis=1)
     for _ in range(models.how.descents):
-        rows = np.flatnonzero(~done)
-        if len(rows):
-            points[rows], done[rows] = _descend_once(models, points[rows], rows, free[rows])
+        some = np.flatnonzero(~done)
+        if len(some):
+            points[some], done[some] = _descend_once(models, points[some], rows[some], free[some])
     return done
 
 
+def _curvature(models: _Models, coefficients: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The cost, and along each principal axis of its Hessian the slope and the curvature, followed by the axes."""
+    identity, free = np.eye(coefficients.shape[1]), models.free[rows]
+    cost, gradient = models.gradient_by_coefficient(coefficients, rows)
+    hessian = np.zeros((len(rows), *identity.shape))
+    for k, step in enumerate(_SMALL_STEP * identity):
+        hessian[:, k] = (models.gradient_by_coefficient(coefficients + step, rows)[1] - gradient) / _SMALL_STEP
+    hessian = np.where(free[:, None] & free[:, :, None], np.nan_to_num(hessian, posinf=0, neginf=0), identity)
+    strengths, axes = np.linalg.eigh(hessian)
+    return cost, np.einsum("si,sij->sj", np.where(free, gradient, 0.0), axes), strengths, axes
+
+
+def _is_minimum(models: _Models, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A descent also comes to rest where it is barred from going on, so the landscape itself is examined."""
+    cost, slopes, strengths, _ = _curvature(models, points, rows)
+    promised = np.sum(slopes**2 / np.maximum(strengths, _NEGLIGIBLE**0.5), axis=1)
+    return (cost == -np.inf) | (promised < _NEGLIGIBLE) & (strengths > -(_NEGLIGIBLE**0.5)).all(axis=1)
+
+
+def _restart(models: _Models, points: np.ndarray, to_beat: np.ndarray) -> np.ndarray:
+    """Replace points that are no local minimum by the best one below ``to_beat``. Returns which are one now."""
+    converged = _is_minimum(models, points, np.arange(len(points)))
+    failed = np.flatnonzero(~converged)
+    if len(failed):
+        rows = np.repeat(failed, len(_RESTARTS))
+        starts = np.array(_RESTARTS)[:, np.isin(models.factor, _MOVING_AVERAGES).astype(int)] * (models.place == 0)
+        trials = np.tile(starts, (len(failed), 1)) * models.free[rows]
+        _descend(models, trials, rows, models.free[rows])
+        costs = np.where(_is_minimum(models, trials, rows), models.cost(trials, rows), np.inf)
+        best = np.arange(len(failed)) * len(_RESTARTS) + costs.reshape(len(failed), -1).argmin(axis=1)
+        best = best[costs[best] <= to_beat[failed]]
+        points[rows[best]], converged[rows[best]] = trials[best], True
+    return converged
+
+
 def _search(models: _Models) -> tuple[np.ndarray, np.ndarray]:
     """The coefficients of every model, and whether its search converged."""
-    how = models.how
+    how, rows = models.how, np.arange(len(models.free))
     points = np.zeros(models.free.shape)
-    leading = models.free & (models.place == 0)
+    leading = models.free & (models.place < how.grid_depth)
     if how.nested:
         leading &= np.cumsum(leading, axis=1) == 1
     if how.start_grid and leading.any():
         grid = itertools.product(*(how.start_grid if used else [0.0] for used in leading.any(axis=0)))
         points = best_nearby(models.cost, points, np.array(list(grid)), leading)
+    starts = points.copy()
     if how.nested:
-        _descend(models, points, leading)
-    converged = _descend(models, points, models.free)
+        _descend(models, points, rows, leading)
+    converged = _descend(models, points, rows, models.free)
+    if how.method == "unconstrained" and models.free.size:
+        converged = _restart(models, points, models.cost(starts, rows))
     return models.coefficients(points), converged
 
 
-def _std_errors(models: _Models, coefficients: np.ndarray) -> np.ndarray:
-    """From the curvature of the likelihood; NaN where it is flat or bends the wrong way."""
-    rows = np.arange(len(coefficients))
-    identity = np.eye(coefficients.shape[1])
-    curvature = np.zeros((len(rows), *identity.shape))
-    _, at_optimum = models.gradient_by_coefficient(coefficients, rows)
-    for k, step in enumerate(_SMALL_STEP * identity):
-        _, beside = models.gradient_by_coefficient(coefficients + step, rows)
-        curvature[:, k] = (beside - at_optimum) / _SMALL_STEP
-    both_free = models.free[:, None] & models.free[:, :, None]
-    strengths, axes = np.linalg.eigh(np.where(both_free, np.nan_to_num(curvature, posinf=0, neginf=0), identity))
-    variances = dot(axes**2, np.where(strengths > 0, 1 / strengths, np.nan)[:, None])
-    return np.sqrt(variances / (models.w.lengths - models.burn_in)[:, None])
+def _mean_and_variance(models: _Models, coefficients: np.ndarray) -> np.ndarray:
+    best = np.zeros((len(coefficients), 2))
+    for tile, _, _, likelihood in models.likelihoods(coefficients, np.arange(len(coefficients))):
+        best[tile] = np.column_stack([likelihood.mean, likelihood.variance])
+    return best
+
+
+def _sampling_variances(models: _Models, coefficients: np.ndarray) -> np.ndarray:
+    """Of the coefficients, and then the part of the mean's and the shock variance's that is due to the coefficients.
+
+    They come from the curvature of the likelihood, and are NaN where it is flat or bends the wrong way.
+    """
+    _, _, strengths, axes = _curvature(models, coefficients, np.arange(len(coefficients)))
+    at_optimum = _mean_and_variance(models, coefficients)
+    following = np.zeros((len(coefficients), 2, coefficients.shape[1]))
+    for k, step in enumerate(_SMALL_STEP * np.eye(coefficients.shape[1])):
+        change = _mean_and_variance(models, coefficients + step * models.free) - at_optimum
+        following[:, :, k] = change / _SMALL_STEP
+    loadings = np.concatenate([axes, following @ axes], axis=1)
+    variances = np.sum(loadings**2 / np.where(strengths > 0, strengths, np.nan)[:, None], axis=2)
+    return variances / (models.w.lengths - models.burn_in)[:, None]
+
+
+def _exact_cost_and_mean(models: _Models, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each order is evaluated without its padding, which would cost time and change the rounding."""
+    cost, mean = np.zeros((2, len(coefficients)))
+    for rows, w, lengths in models.w.tiles_by(models.free @ 2.0 ** np.arange(coefficients.shape[1])):
+        factors = [coefficients[rows].T[models.free[rows[0]] & (models.factor == name)] for name in FACTORS]
+        likelihood = arma.exact(*polynomials(factors, models.season), w.T, lengths, models.with_mean[rows])
+        cost[rows], mean[rows] = likelihood.cost, np.nan_to_num(likelihood.mean)
+    return cost, mean
 
 
 def _standardised(w: Ragged, with_mean: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
@@ -245,26 +310,33 @@ def _fit_shape(
     coefficients, converged = _search(models)
 
     cost, variance, mean, mean_variance = np.zeros((4, len(w)))
+    if how.method == "conditional":
+        cost, mean = _exact_cost_and_mean(models, coefficients)
     lag_weights = np.zeros((len(w), _ar_lags(shape, season)))
     shock_weights, last_shocks = np.zeros((2, len(w), _ma_lags(shape, season)))
     for tile, ar, ma, likelihood in models.likelihoods(coefficients, np.arange(len(w))):
-        cost[tile] = likelihood.cost
+        if how.method == "conditional":
+            likelihood = arma.conditional(ar, ma, w.padded(tile) - mean[tile], w.lengths[tile], models.burn_in[tile])
+        else:
+            cost[tile], mean[tile] = likelihood.cost, likelihood.mean
         variance[tile] = np.maximum(likelihood.variance, 0)
-        mean[tile] = likelihood.mean
         mean_variance[tile] = likelihood.mean_variance
         lag_weights[tile] = -ar.coefficients[1:].T
         shock_weights[tile] = ma.coefficients[1:].T
         last_shocks[tile] = lagged(likelihood.shocks(), ma.order)[w.lengths[tile] - 1, :, np.arange(len(tile))]
 
-    nobs = w.lengths - models.burn_in
-    errors = _std_errors(models, coefficients) if how.std_errors else np.full(coefficients.shape, np.nan)
-    errors = np.column_stack([errors, scale * np.sqrt(mean_variance)])
+    nobs = w.lengths - models.burn_in * (how.method == "unconstrained")
+    errors = np.full((len(w), coefficients.shape[1] + 2), np.nan)
+    if how.std_errors:
+        errors = _sampling_variances(models, coefficients)
+        errors[:, -2] = (errors[:, -2] + mean_variance) * scale**2
+        errors[:, -1] = (errors[:, -1] + 2 * variance**2 / (w.lengths - models.burn_in)) * scale**4
     own_lags = np.arange(lag_weights.shape[1]) < _ar_lags(orders, season)[:, None]
     own_shocks = np.arange(shock_weights.shape[1]) < _ma_lags(orders, season)[:, None]
     return ragged.struct(
         **{name: ragged.lists(coefficients, models.free & (models.factor == name)) for name in FACTORS},
         mu=ragged.numbers(centre + scale * mean),
-        std_errors=ragged.lists(errors, np.column_stack([models.free, with_mean])),
+        std_errors=ragged.lists(np.sqrt(errors), np.column_stack([models.free, with_mean, np.ones(len(w), bool)])),
         sigma2=ragged.numbers(variance * scale**2),
         loglik=ragged.numbers(-nobs * (cost + np.log(scale) + np.log(2 * np.pi * np.e) / 2)),
         nobs=pa.array(nobs),

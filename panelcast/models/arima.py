@@ -80,6 +80,16 @@ def _differencing_lags(season: int) -> Column:
     return F.concat(F.array_repeat(F.lit(1), F.col("d")), F.array_repeat(F.lit(season), F.col("sd")))
 
 
+def differenced(season: int) -> Column:
+    """A row's ``values`` after the differences that its order columns name."""
+    return arrays.differences("values", _differencing_lags(season))
+
+
+def leaves_no_noise(season: int) -> Column:
+    """Whether those differences leave a constant, up to the floating-point error of the values."""
+    return let(differenced(season), lambda w: arrays.is_constant(w, arrays.largest_size("values")))
+
+
 def _integrated(lag_weights: Column, season: int) -> Column:
     """Lag weights for the differenced series, turned into weights for the series itself."""
 
@@ -102,8 +112,8 @@ def fit(series: DataFrame, season: int = 12, how: Estimator = Estimator()) -> Da
     def estimate(w: Ragged, orders: Ragged, with_mean: np.ndarray) -> pa.Array:
         return estimation.fit(w, orders.flat.reshape(len(w), -1), with_mean, season, how)
 
-    differenced = arrays.differences("values", _differencing_lags(season))
-    models = map_batches(series, estimate, _MODEL_FIELDS, differenced, F.array("p", "q", "sp", "sq"), "with_mean")
+    orders = F.array("p", "q", "sp", "sq")
+    models = map_batches(series, estimate, _MODEL_FIELDS, differenced(season), orders, "with_mean")
     models = bind(
         models,
         constant=F.col("mu") * (1 - arrays.total("lag_weights")),
@@ -119,37 +129,48 @@ def fit(series: DataFrame, season: int = 12, how: Estimator = Estimator()) -> Da
     )
 
 
+def coefficient(factor: str, number: int = 1) -> Column:
+    """A column such as ``ma2``; 0 where a model lacks that coefficient."""
+    return F.when(F.size(factor) < number, 0.0).otherwise(F.get(factor, number - 1)).alias(f"{factor}{number}")
+
+
 def first_coefficients(*factors: str) -> list[Column]:
-    """The columns ``ar1``, ``sma1`` and so on for the given factors; 0 where a model lacks the factor."""
-    return [F.when(F.size(name) == 0, 0.0).otherwise(F.get(name, 0)).alias(f"{name}1") for name in factors]
+    """The columns ``ar1``, ``sma1`` and so on for the given factors."""
+    return [coefficient(name) for name in factors]
 
 
 def coefficients(models: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """One row per model and ``term`` with its significance. Fit with ``Estimator(std_errors=True)``."""
+    """One row per model and ``term``, ``mu`` and ``sigma2`` included, with its significance.
+
+    Fit with ``Estimator(std_errors=True)``.
+    """
 
     def numbered(name: str) -> Column:
         return F.transform(name, lambda _, index: F.format_string(f"{name}%d", index + 1))
 
     count = F.col("with_mean").cast("int")
-    terms = F.concat(*map(numbered, FACTORS), F.array_repeat(F.lit("mu"), count))
-    return coefficient_rows(bind(models, term=terms, estimate=F.concat(*FACTORS, F.array_repeat("mu", count))), carried)
+    terms = F.concat(*map(numbered, FACTORS), F.array_repeat(F.lit("mu"), count), F.lit(["sigma2"]))
+    estimates = F.concat(*FACTORS, F.array_repeat("mu", count), F.array("sigma2"))
+    return coefficient_rows(bind(models, term=terms, estimate=estimates), carried)
 
 
-def residuals(models: DataFrame, season: int = 12) -> DataFrame:
+def residuals(models: DataFrame, season: int = 12, standardised: bool = False) -> DataFrame:
     """Replace each model's ``values`` by its one-step errors, and keep the values they belong to as ``observed``.
 
     Each period is predicted as well as all earlier ones allow, which needs a stationary model. Periods
-    that differencing uses up have no residual, and neither have series without a model.
+    that differencing uses up have no residual, and neither have series without a model. ``standardised``
+    errors are divided by their own standard deviations, which are larger early in a series.
     """
 
-    def predict(w: Ragged, *factors: Ragged) -> pa.StructArray:
+    def predict(w: Ragged, sigma2: np.ndarray, *factors: Ragged) -> pa.StructArray:
         errors = w.blank()
         for rows, values, _ in w.tiles():
             ar, ma = estimation.polynomials([factor.padded(rows) for factor in factors], season)
-            errors.put(rows, arma.innovations(ar, ma, values))
+            misses, variances = arma.innovations(ar, ma, values)
+            errors.put(rows, misses / np.sqrt(variances * sigma2[rows]) if standardised else misses)
         return ragged.struct(_errors=errors.to_arrow())
 
-    centred = F.transform(arrays.differences("values", _differencing_lags(season)), lambda w: w - F.col("mu"))
-    predicted = map_batches(models.dropna(subset="mu"), predict, "_errors array<double>", centred, *FACTORS)
+    centred = F.transform(differenced(season), lambda w: w - F.col("mu"))
+    predicted = map_batches(models.dropna(subset="mu"), predict, "_errors array<double>", centred, "sigma2", *FACTORS)
     predicted = predicted.withColumn("observed", arrays.tail("values", F.size("_errors")))
     return replace_values(predicted, F.col("_errors")).drop("_errors")

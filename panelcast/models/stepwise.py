@@ -91,19 +91,24 @@ def auto_arima(
     max_sp: int = 2,
     max_sq: int = 2,
     how: Estimator = Estimator(),
+    start_p: int = 0,
+    start_q: int = 0,
 ) -> DataFrame:
     """A model table with the lowest-AIC model found for each packed series, and all that were ``tried``.
 
     Differencing is settled first, as AIC cannot compare across it: ``sd`` by the OCSB test if there is a
-    ``season``, then ``d`` by the KPSS test.
+    ``season``, then ``d`` by the KPSS test. The first models are the one with ``start_p`` and ``start_q``, the
+    empty one, and three of first order.
     """
+    if not (0 <= start_p <= max_p and 0 <= start_q <= max_q):
+        raise ValueError("start_p and start_q must lie between 0 and max_p and max_q")
     limits = (max_p, max_q, max_sp, max_sq) if season else (max_p, max_q, 0, 0)
     series = seasonal_differences(series, season) if season else series.withColumn("sd", F.lit(0))
     season = season or 1
     series = bind(series, _adjusted=arrays.differences("values", F.array_repeat(F.lit(season), F.col("sd"))))
     series = bind(series, d=kpss_differences("_adjusted")).drop("_adjusted")
     empty = record(**dict.fromkeys(_ORDERS, 0), with_mean=_may_have_mean())
-    searching = series.withColumn("pending", _reachable(empty, _FIRST_MOVES, limits))
+    searching = series.withColumn("pending", _reachable(empty, [(start_p, start_q, 0, 0, 0), *_FIRST_MOVES], limits))
     finished = []
     while not finished or not searching.isEmpty():
         state = checkpoint(_advance(_fit_pending(searching, keys, season, how), limits))

@@ -157,9 +157,13 @@ def _ocsb(y: np.ndarray, season: int, max_lag: int = 3) -> tuple[float] | None:
 
 
 def seasonal_differences(series: DataFrame, season: int) -> DataFrame:
-    """Add ``sd``: 1 where the OCSB test cannot rule out a seasonal unit root at 5%, otherwise 0."""
+    """Add ``sd``: 1 where the OCSB test cannot rule out a seasonal unit root at 5%, otherwise 0.
+
+    A pattern that repeats exactly leaves the test no noise to work with, and also gets 1.
+    """
     offset = math.log(season) - 0.7656451
     # Hyndman's smooth fit to the simulated critical values, by length of the season.
     critical = -0.2937411 * math.exp(-0.2850853 * offset - 0.05983644 * offset**2) - 1.652202
     tested = map_series(series, lambda y: _ocsb(y, season), "_ocsb double", "values")
-    return tested.withColumn("sd", F.when(F.col("_ocsb") > critical, 1).otherwise(0)).drop("_ocsb")
+    repeats = arrays.is_constant_after("values", season) & ~arrays.is_linear("values") & (F.col("n") >= 2 * season)
+    return tested.withColumn("sd", F.coalesce(F.col("_ocsb") > critical, repeats).cast("int")).drop("_ocsb")

@@ -27,7 +27,7 @@ def fit(spark, values, order, how=Estimator()):
 
 @pytest.mark.parametrize("method", ["exact", "conditional", "unconstrained"])
 def test_known_coefficients_are_recovered(spark, method):
-    truth = {"ar1": 0.6, "ar2": -0.3, "ma1": 0.4, "sma1": -0.5, "mu": 20.0}
+    truth = {"ar1": 0.6, "ar2": -0.3, "ma1": 0.4, "sma1": -0.5, "mu": 20.0, "sigma2": 1.0}
     values = 20 + simulate(900, ar=[0.6, -0.3], ma=[0.4], sma=[-0.5])
     models = fit(spark, values, Order(2, 0, 1, 0, 0, 1), Estimator(method, std_errors=True))
     terms = arima.coefficients(models, KEYS).collect()
