@@ -1,4 +1,4 @@
-"""The folder in which one job keeps its tables and reports."""
+"""The folder in which one job keeps its tables and reports, and the layouts that several jobs share."""
 
 import logging
 from collections.abc import Sequence
@@ -6,16 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.models.evaluation import forecast_errors
+from panelcast.models.forecast import forecast_linear, forecast_rows
 from panelcast.operators import packed
+from panelcast.plans.inputs import month_date
 from panelcast.sources.folders import FILE_NAME, unpack_files
-from panelcast.sources.store import BatchTable
+from panelcast.sources.store import BATCH, BatchTable
 from panelcast.workspace import checkpoint, run_folder
 
 logger = logging.getLogger(__name__)
 
 
 class Outputs:
-    """Named tables in ``folder``, by default a new one. Each run adds a batch and keeps the earlier ones."""
+    """Named tables in ``folder``, by default a new one."""
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self.spark = spark
@@ -29,15 +32,22 @@ class Outputs:
         return BatchTable(self.spark, self.path(name))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` and return them as stored, so that later steps do not compute them again."""
-        return self.table(name).publish(rows)
+        """Store ``rows`` in place of an earlier run's, and return them as stored, so that they are computed once."""
+        table = self.table(name)
+        return table.read([table.replace(rows)]).drop(BATCH)
 
     def report_skipped(self, screened: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store the series that have a ``skip_reason`` as the table ``skipped``, and return the others."""
         screened = checkpoint(screened)
-        self.table("skipped").append(packed.skipped(screened, keys))
+        self.table("skipped").replace(packed.skipped(screened, keys))
         return packed.usable(screened)
 
+    def report_unconverged(self, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """List the fits that found no optimum in the table ``not_converged``, and return all models."""
+        models = checkpoint(models)
+        self.table("not_converged").replace(models.where(~F.col("converged").eqNullSafe(True)).select(*keys))
+        return models
+
     def unpack(self, archive: DataFrame, number: str) -> str:
         """Write archived files to a folder and return it. Their own names repeat, so they go by ``number``."""
         unpack_files(archive, F.format_string("%d.csv", number), self.path("files"))
@@ -47,3 +57,12 @@ class Outputs:
 def file_number(name: str) -> Column:
     """The number that :meth:`Outputs.unpack` put into a file's name."""
     return F.substring_index(FILE_NAME, ".", 1).cast("long").alias(name)
+
+
+def forecast_beside_holdout(models: DataFrame, keys: Sequence[str], horizon: int, *details: Column | str) -> DataFrame:
+    """Forecast rows with bounds and the held-out actuals, followed by details of the model and its error."""
+    scored = forecast_errors(forecast_linear(models, horizon))
+    scored = scored.withColumn("details", F.struct(*details, "sigma2", "rmse"))
+    return forecast_rows(scored, [*keys, "details"]).select(
+        *keys, "step", month_date(), "actual", "forecast", "lower_bound", "upper_bound", "details.*"
+    )

@@ -8,7 +8,7 @@ deleted. Like a streaming checkpoint, a table needs atomic renames and one write
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -17,6 +17,9 @@ from panelcast.sources.filesystem import FileSystem, literal_path
 
 BATCH = "batch"
 
+_BUCKET = "_bucket"
+_BUCKETS = 4096
+
 # Standard CSV quoting, and no trimming, so that every text reads back as it was written.
 _CSV_OPTIONS = {
     "header": "true",
@@ -50,9 +53,17 @@ class BatchTable:
             batch = max(self.batches(), default=-1) + 1
         self._schema = rows.schema
         if not self.has(batch):
-            staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-            self._write(rows, staging)
-            self._files.rename(staging, self._folder(batch))
+            self._files.rename(self._stage(rows), self._folder(batch))
+        return batch
+
+    def replace(self, rows: DataFrame) -> int:
+        """Store ``rows`` as the only batch. Earlier ones move to hidden folders, where no reader sees them."""
+        earlier, staged = self.batches(), self._stage(rows)
+        for number in earlier:
+            self._files.rename(self._folder(number), f"{self.path}/_replaced-{number}-{uuid.uuid4().hex}")
+        batch = max(earlier, default=-1) + 1
+        self._schema = rows.schema
+        self._files.rename(staged, self._folder(batch))
         return batch
 
     def publish(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -76,6 +87,11 @@ class BatchTable:
     def _folder(self, batch: int | str) -> str:
         return f"{self.path}/{BATCH}={batch}"
 
+    def _stage(self, rows: DataFrame) -> str:
+        folder = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        self._write(rows, folder)
+        return folder
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
@@ -111,28 +127,58 @@ class KeyedTable:
 
     An upsert writes only the changed rows, and a read takes each key's newest row. Every
     ``snapshot_every``-th upsert writes the whole table instead, so that a read never has to merge more
-    batches than that. Writers and readers of one table must agree on this number.
+    batches than that. With ``bucket_by``, some of the keys, rows are stored in the order of a hash of these
+    columns, and :meth:`lookup` skips the Parquet pages of other buckets. Writers and readers of one table must
+    agree on both settings.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        bucket_by: Sequence[str] = (),
+    ):
         self.log = BatchTable(spark, path)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.bucket_by = list(bucket_by)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> int:
         """Insert or replace ``rows``, which must have distinct keys. A batch number applies only once."""
         earlier = self.log.batches(before=batch)
+        if self.bucket_by:
+            rows = rows.withColumn(_BUCKET, self._bucket())
         if earlier and len(earlier) % self.snapshot_every == 0:
             newer = rows.withColumn(BATCH, F.lit(earlier[-1] + 1))
             rows = self._newest(newer.unionByName(self.log.read(self._since_snapshot(earlier))))
+        if self.bucket_by:
+            rows = rows.repartition(_BUCKET).sortWithinPartitions(_BUCKET)
         return self.log.append(rows, batch)
 
     def current(self, before: int | None = None) -> DataFrame | None:
         """The table as it is, or as it was before a given batch. None if nothing had been written."""
         batches = self._since_snapshot(self.log.batches(before))
+        return self._merged(batches, F.lit(True)) if batches else None
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame | None:
+        """Like :meth:`current`, but only the rows whose keys occur in ``wanted``, which is read twice."""
+        batches = self._since_snapshot(self.log.batches(before))
         if not batches:
             return None
-        rows = self.log.read(batches)
+        touched = F.lit(True)
+        if self.bucket_by:
+            buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+            touched = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
+        rows = self._merged(batches, touched)
+        return join_on(rows, wanted.select(*self.keys).distinct(), self.keys, "left_semi") if self.keys else rows
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.bucket_by), F.lit(_BUCKETS))
+
+    def _merged(self, batches: list[int], condition: Column) -> DataFrame:
+        rows = self.log.read(batches).where(condition).drop(_BUCKET)
         return rows.drop(BATCH) if len(batches) == 1 else self._newest(rows)
 
     def _since_snapshot(self, batches: list[int]) -> list[int]:
