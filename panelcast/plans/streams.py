@@ -4,7 +4,6 @@ Given the ``output_dir`` of an interrupted run, each resumes where that stopped.
 """
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from panelcast.functions.frequencies import WEEK, frequency
 from panelcast.operators.windows import Ewm
 from panelcast.plans.inputs import KEYWORD, SITE, TICKER
 from panelcast.plans.outputs import Outputs
-from panelcast.sources.folders import FILE_NAME, TEXT, stream_files, unpack_files
+from panelcast.sources.folders import FILE_NAME, TEXT, unpack_files
 from panelcast.sources.tables import read_table
 from panelcast.streaming import aggregates, feeds
 from panelcast.streaming.ingest import ingest_weekly_exports
@@ -43,9 +42,9 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
     outputs = Outputs(spark, "stream_export_ingest", output_dir)
     microseconds = frequency("U")
     name = F.format_string("%d.%d.csv", "export_id", microseconds.period("exported_at"))
-    count = unpack_files(read_table(spark, data_dir, "interest_exports"), name, outputs.path("landing"))
+    unpack_files(read_table(spark, data_dir, "interest_exports"), name, outputs.path("landing"))
 
-    files = stream_files(spark, outputs.path("landing"), max(math.ceil(count / BATCHES), 1))
+    files = feeds.follow_folder(spark, outputs.path("landing"), outputs.path("arrivals"), BATCHES)
     number, stamp = (F.split(FILE_NAME, r"\.")[part].cast("long") for part in (0, 1))
     files = files.select(*named(export_id=number, exported_at=microseconds.label(stamp)), TEXT)
     weeks = ingest_weekly_exports(files, outputs.folder)
@@ -68,10 +67,10 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Monthly sales per store and category, from a feed of order lines."""
+    """Monthly sales per store and category, from a feed that delivers each order line once."""
     outputs = Outputs(spark, "stream_monthly_sales", output_dir)
     keys = ["store_id", "category"]
-    lines = read_table(spark, data_dir, "store_orders").select("row_id", *keys, "order_date", "amount")
+    lines = read_table(spark, data_dir, "store_orders").select(*keys, "order_date", "amount")
     summary = {
         "n_lines": F.count("*"),
         "amount_sum": F.sum("amount"),
@@ -80,7 +79,7 @@ def stream_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | N
     }
     feed = feeds.replay(lines, outputs.path("feed"), BATCHES)
     return aggregates.resample_stream(
-        feed, outputs.folder, "row_id", keys, "order_date", "amount", "MS", summary, label="month_date"
+        feed, outputs.folder, None, keys, "order_date", "amount", "MS", summary, label="month_date"
     )
 
 

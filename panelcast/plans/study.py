@@ -12,6 +12,7 @@ from panelcast.sources import exports
 from panelcast.sources.folders import FILE_NAME
 from panelcast.sources.loading import Appends, process_new_files
 from panelcast.sources.store import CsvReport
+from panelcast.workspace import checkpoint
 
 _RANKING = (FILE_NAME, "grain", "keyword", "period_no", "confidence", "lower_bound", "score", "place", "holidays")
 
@@ -36,11 +37,11 @@ def run_seasonality_study(
         return CsvReport(spark, f"{output_dir}/{name}", rows.schema), rows
 
     def study(files: DataFrame) -> Appends:
-        parsed = exports.parse_exports(files, grains=("Week",))
+        parsed = checkpoint(exports.parse_exports(files, grains=("Week",)))
         yield report("rejected_input", exports.rejections(parsed))
 
         cells = within_years(exports.valid_cells(parsed), "period_date", years)
-        cycles = seasonality.weekly_cycles(cells, keys, "period_date", "interest")
+        cycles = checkpoint(seasonality.weekly_cycles(cells, keys, "period_date", "interest"))
         yield report("skipped_keywords", packed.skipped(cycles, keys))
 
         ranked = seasonality.rank_peaks(seasonality.peaks(cycles, keys), "keyword", within=[FILE_NAME])

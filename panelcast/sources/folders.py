@@ -2,38 +2,61 @@
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.sources.filesystem import FileSystem, literal_path, open_in_python
+from panelcast.sources.filesystem import FileSystem, open_in_python
 from panelcast.workspace import spread
 
 FILE_NAME = "file_name"
 TEXT = "csv_text"
 
+_NAMES_PER_BATCH = 10_000
+_CHARACTERS_PER_BATCH = 8 << 20
 
-def _with_file_names(texts: DataFrame) -> DataFrame:
-    # Spark gives the name as part of a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return texts.select(name.alias(FILE_NAME), F.col("value").alias(TEXT))
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each ``*.csv`` file in a folder, listed by a task. Hidden files are left out.
+
+    Spark's own sources list on the driver, and skip files of zero bytes, which is what a failed download leaves.
+    """
+    uri = FileSystem(spark, folder).uri(folder)
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = open_in_python(uri)
+        names = (entry.base_name for entry in files.get_file_info(fs.FileSelector(path)) if entry.is_file)
+        visible = [name for name in names if name.endswith(".csv") and not name.startswith((".", "_"))]
+        yield from pa.table({FILE_NAME: pa.array(visible, pa.string())}).to_batches(_NAMES_PER_BATCH)
+
+    return spark.range(1, numPartitions=1).mapInArrow(list_names, f"{FILE_NAME} string")
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.csv`` file of a folder, with its ``file_name`` and its content as ``csv_text``."""
-    texts = _with_file_names(spark.read.text(literal_path(folder), wholetext=True, pathGlobFilter="*.csv"))
-    # Spark lists files of zero bytes but reads no row from them, and a failed download has to be reported.
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in texts.inputFiles()], pa.string())
-    return spark.createDataFrame(pa.table({FILE_NAME: names})).join(texts, FILE_NAME, "left").fillna("", TEXT)
 
+def with_texts(names: DataFrame, folder: str) -> DataFrame:
+    """Open just the files that a table or stream names, and give their ``file_name`` and content as ``csv_text``."""
+    uri = FileSystem(names.sparkSession, folder).uri(folder)
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like :func:`read_files`, as a stream of the files that land in the folder, except those of zero bytes."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_names(reader.text(folder, wholetext=True, pathGlobFilter="*.csv"))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = open_in_python(uri)
+        rows, held = [], 0
+        for name in (name for batch in batches for name in batch[FILE_NAME].to_pylist()):
+            with files.open_input_stream(f"{path}/{name}") as stream:
+                rows.append({FILE_NAME: name, TEXT: stream.read().decode(errors="replace")})
+            held += len(rows[-1][TEXT])
+            if held >= _CHARACTERS_PER_BATCH or len(rows) >= _NAMES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    return names.mapInArrow(read, f"{FILE_NAME} string, {TEXT} string")
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per ``*.csv`` file of a folder, with its ``file_name`` and its content as ``csv_text``."""
+    return with_texts(spread(list_files(spark, folder), FILE_NAME), folder)
 
 
 def _write_if_absent(files: fs.FileSystem, folder: str, name: str, text: str) -> None:
@@ -50,8 +73,7 @@ def unpack_files(archive: DataFrame, name: Column, folder: str) -> int:
     """Write the ``csv_text`` of each row to its own file in ``folder``, unless that exists, and count the rows.
 
     Spark's writers cannot name their files, so the tasks write them directly. Each file appears by a
-    rename, which makes a retried task harmless. An empty text becomes one blank line, so that a stream
-    still sees the file.
+    rename, which makes a retried task harmless.
     """
     uri = FileSystem(archive.sparkSession, folder).uri(folder)
     files, path = open_in_python(uri)
@@ -61,7 +83,7 @@ def unpack_files(archive: DataFrame, name: Column, folder: str) -> int:
         location = open_in_python(uri)
         for batch in batches:
             for row in batch.to_pylist():
-                _write_if_absent(*location, row[FILE_NAME], row[TEXT] or "\n")
+                _write_if_absent(*location, row[FILE_NAME], row[TEXT] or "")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = spread(archive.select(name.alias(FILE_NAME), TEXT), FILE_NAME).mapInArrow(write, "files long")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources import exports, series_files
-from panelcast.sources.folders import FILE_NAME, read_files
+from panelcast.sources.folders import FILE_NAME, list_files, with_texts
 from panelcast.sources.store import BATCH, BatchTable
 from panelcast.workspace import checkpoint, spread
 
@@ -19,18 +19,18 @@ def process_new_files(
 
     ``process`` receives one row per file and yields tables, each with rows that carry their
     ``file_name``. Files enter a ledger after all tables have been written. A run that stopped before
-    that is simply repeated, and each table then takes only the files that it lacks. Finished files are still
-    read, though not parsed, so a folder that grows forever is better followed as a stream.
+    that is simply repeated, and each table then takes only the files that it lacks. Finished files are not
+    opened again.
 
     Returns the whole content of the tables, in the order in which they were yielded.
     """
     ledger = BatchTable(spark, f"{output_dir}/finished_files")
-    files = checkpoint(spread(ledger.unseen(read_files(spark, input_dir), [FILE_NAME]), FILE_NAME))
+    names = checkpoint(spread(ledger.unseen(list_files(spark, input_dir), [FILE_NAME]), FILE_NAME))
     tables = []
-    for table, rows in process(files):
+    for table, rows in process(with_texts(names, input_dir)):
         table.append(table.unseen(rows, [FILE_NAME]))
         tables.append(table)
-    ledger.append(files.select(FILE_NAME))
+    ledger.append(names)
     return [table.read().drop(BATCH) for table in tables]
 
 

@@ -1,7 +1,7 @@
 """Period totals and forecasts that a streaming aggregation keeps current.
 
 Rows count however late they arrive, so there is no watermark and Spark's state, which is partitioned
-and kept on disk, grows with the feed. A batch touches only the state of its own rows.
+and kept on disk, grows with the periods. A batch touches only the state of its own rows.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -42,7 +42,7 @@ def _once_each(stream: DataFrame, row_id: str) -> DataFrame:
 def resample_stream(
     stream: DataFrame,
     folder: str,
-    row_id: str,
+    row_id: str | None,
     keys: Sequence[str],
     time: str,
     value: str,
@@ -52,11 +52,14 @@ def resample_stream(
 ) -> DataFrame:
     """Bring the table ``<folder>/periods`` up to date with the waiting rows, and return it.
 
-    It holds the ``aggregates`` per series and period. A ``row_id`` counts once, even across restarts. Rows
-    without a time or a finite value go to ``<folder>/set_aside`` with their ``reason``.
+    It holds the ``aggregates`` per series and period. Rows without a time or a finite value go to
+    ``<folder>/set_aside`` with their ``reason``. If the feed may redeliver rows, name their ``row_id``: each then
+    counts once, at the price of a state entry per row. Restarts alone never count a row twice.
     """
     checked = stream.withColumn("reason", unusable_reason(time, value))
-    rows = _once_each(checked.where(F.isnull("reason")), row_id)
+    rows = checked.where(F.isnull("reason"))
+    if row_id:
+        rows = _once_each(rows, row_id)
     periods = rows.groupBy(*keys, period_label(time, freq).alias(label)).agg(*named(**aggregates))
     set_aside = appending(checked.dropna(subset="reason"), f"{folder}/set_aside")
     return upsert_available(periods, f"{folder}/periods", [*keys, label], set_aside)

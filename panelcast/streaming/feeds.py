@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.frequencies import frequency
+from panelcast.sources.folders import FILE_NAME, list_files, with_texts
 from panelcast.sources.store import BatchTable
-from panelcast.workspace import task_count
+from panelcast.workspace import checkpoint, task_count
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -16,6 +17,20 @@ def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: in
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
+def follow_folder(spark: SparkSession, folder: str, arrivals: str, batches: int = 1) -> DataFrame:
+    """Stream the ``*.csv`` files of a folder as ``file_name`` and ``csv_text``, the new ones in that many batches.
+
+    Each call lists the folder in a task, and adds the names that are new to the feed ``arrivals``. The stream follows
+    that feed, so the driver keeps no entry per file, and empty files are seen too.
+    """
+    feed, files_per_batch = BatchTable(spark, arrivals), task_count(spark)
+    new = feed.unseen(list_files(spark, folder), [FILE_NAME])
+    new = checkpoint(new.repartition(batches * files_per_batch, FILE_NAME))
+    if new.count() or not feed.batches():
+        feed.append(new)
+    return with_texts(read_feed(spark, arrivals, f"{FILE_NAME} string", files_per_batch), folder)
+
+
 def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
     """Deal a table's rows into the files of a feed, and stream them in that many batches."""
     spark = rows.sparkSession

@@ -1,20 +1,24 @@
 """Rolling, expanding and exponentially weighted means over a feed whose rows arrive out of order.
 
 Keeping one state object per series would buffer a busy series in a single task. Instead each batch goes
-through the range-partitioned operators for long series, and the state is a table: the rows that may still
-be overtaken, and per series the last settled rows, from which the means carry on.
+through the range-partitioned operators for long series, and the state is in three tables. ``accepted`` holds
+each batch's rows, which are read again only until they have settled. ``tails`` holds each series' last settled
+rows, from which its means carry on; a batch reads and writes only those of series with newly settled rows.
+``frontier`` records how far rows have settled, and which batches still have others.
 """
 
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.columns import named
 from panelcast.operators import long_series, windows
 from panelcast.operators.long_series import Recurrence
-from panelcast.sources.store import BATCH, BatchTable
+from panelcast.sources.store import BATCH, BatchTable, KeyedTable
 from panelcast.streaming.aggregates import unusable_reason
 from panelcast.streaming.sinks import Sink, process_available
 from panelcast.workspace import checkpoint
@@ -25,10 +29,15 @@ _FINAL_BATCH = -1
 MEANS = ("rolling_mean", "mean_so_far", "ewma")
 
 
-def _latest(rows: DataFrame | None, time: str) -> Column:
-    """The greatest of some times, as a literal. NULL if there is none."""
-    text = None if rows is None else rows.agg(F.max(time).cast("string")).first()[0]
-    return F.lit(text).cast("timestamp_ntz")
+def _timestamp(time: dt.datetime | None) -> Column:
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
+class _Frontier(NamedTuple):
+    """Rows before ``settled_before`` are final. Later ones lie in the ``open_batches`` of the accepted rows."""
+
+    settled_before: dt.datetime | None
+    open_batches: list[int]
 
 
 @dataclass(frozen=True)
@@ -55,9 +64,10 @@ class SmoothingJob:
     def __init__(self, spark: SparkSession, folder: str, rules: SmoothingRules):
         self.folder, self.rules = folder, rules
         self._reading = [rules.row_id, *rules.keys, rules.time, rules.value]
-        self._results, self._set_aside, self._state = (
-            BatchTable(spark, f"{folder}/{name}") for name in ("results", "set_aside", "state")
+        self._results, self._set_aside, self._accepted, self._frontiers = (
+            BatchTable(spark, f"{folder}/{name}") for name in ("results", "set_aside", "accepted", "frontier")
         )
+        self._tails = KeyedTable(spark, f"{folder}/tails", rules.keys, bucket_by=rules.keys)
 
     def process(self, stream: DataFrame) -> None:
         """Work off the waiting batches of the feed."""
@@ -65,12 +75,14 @@ class SmoothingJob:
 
     def finish(self) -> DataFrame:
         """Declare the feed ended: release the rows still held back, and return all results."""
-        last = self._state.batches()[-1]
-        self._results.append(self._output(self._state.read([last]).where(F.isnull("age"))), _FINAL_BATCH)
+        following = self._frontiers.batches()[-1] + 1
+        frontier = self._frontier(before=following)
+        held_back = self._unsettled(frontier, following - 1).drop(BATCH)
+        self._results.append(self._output(self._smooth(self._with_tails(held_back, following))), _FINAL_BATCH)
         return self._results.read().drop(BATCH)
 
     def _output(self, smoothed: DataFrame) -> DataFrame:
-        return smoothed.select(self.rules.row_id, *self.rules.keys, self.rules.time, *MEANS)
+        return smoothed.where(F.isnull("age")).select(self.rules.row_id, *self.rules.keys, self.rules.time, *MEANS)
 
     def _rejection(self, settled_before: Column) -> Column:
         rules = self.rules
@@ -83,7 +95,7 @@ class SmoothingJob:
         return F.coalesce(unusable_reason(rules.time, rules.value), untimely)
 
     def _smooth(self, rows: DataFrame) -> DataFrame:
-        """Compute the means of the unsettled rows, whose ``age`` is NULL.
+        """Compute the means of the new rows, whose ``age`` is NULL.
 
         The newest settled row of a series, of age 1, stands in for everything before it.
         """
@@ -106,35 +118,44 @@ class SmoothingJob:
             lambda window: {"rolling_mean": windows.rolling_mean(value, window, rules.window)},
         )
 
-    def _next_state(self, smoothed: DataFrame, settled: Column) -> DataFrame:
+    def _frontier(self, before: int) -> _Frontier:
+        return _Frontier(*self._frontiers.read([before - 1]).drop(BATCH).first()) if before else _Frontier(None, [])
+
+    def _unsettled(self, frontier: _Frontier, newest_batch: int) -> DataFrame:
+        rows = self._accepted.read(sorted({*frontier.open_batches, newest_batch}))
+        since = frontier.settled_before
+        return rows.where(F.col(self.rules.time) >= _timestamp(since)) if since else rows
+
+    def _with_tails(self, rows: DataFrame, number: int) -> DataFrame:
+        """The rows once each, and the tails of their series as they were before the batch ``number``."""
+        unknown = {"age": F.lit(None).cast("int"), **dict.fromkeys(("count", "total", "ewma"), F.lit(0.0))}
+        fresh, tails = rows.distinct().withColumns(unknown), self._tails.lookup(rows, before=number)
+        return fresh if tails is None else fresh.union(tails.select(F.inline("tail")).select(*fresh.columns))
+
+    def _new_tails(self, smoothed: DataFrame) -> DataFrame:
         rules = self.rules
         newest_first = Window.partitionBy(*rules.keys).orderBy(F.desc(rules.time), F.desc(rules.row_id))
-        tails = smoothed.where(settled).withColumn("age", F.row_number().over(newest_first))
+        tails = smoothed.withColumn("age", F.row_number().over(newest_first))
         # A run of equal values leaves an exponential mean unchanged, so the whole tail gets the newest one.
         tails = tails.where(F.col("age") <= rules.window).withColumn("ewma", F.first("ewma").over(newest_first))
-        return smoothed.where(~settled).unionByName(tails)
-
-    def _with_state(self, accepted: DataFrame, state: DataFrame | None) -> DataFrame:
-        """All unsettled rows, new or held back, once each, followed by the settled tails."""
-        unknown = {"age": F.lit(None).cast("int"), **dict.fromkeys(("count", "total", "ewma"), F.lit(0.0))}
-        rows = accepted.select(*self._reading)
-        if state is None:
-            return rows.distinct().withColumns(unknown)
-        rows = rows.union(state.where(F.isnull("age")).select(*self._reading)).distinct().withColumns(unknown)
-        return rows.union(state.dropna(subset="age").select(*rows.columns))
+        row = F.struct(*self._reading, "age", "count", "total", "ewma")
+        return tails.groupBy(*rules.keys).agg(F.collect_list(row).alias("tail"))
 
     def _handle(self, arrived: DataFrame, number: int) -> None:
         if self._results.has(_FINAL_BATCH):
             raise RuntimeError(f"the feed of {self.folder} was declared ended")
-        rules = self.rules
-        state = self._state.read([number - 1]) if number else None
-        previously_settled_before = _latest(state, "settled_before")
-        settled_before = F.greatest(previously_settled_before, _latest(arrived, rules.arrival) - rules.max_delay)
-        settled = F.col(rules.time) < settled_before
+        rules, frontier = self.rules, self._frontier(before=number)
+        previous = _timestamp(frontier.settled_before)
+        advanced = F.greatest(previous, F.max(rules.arrival).cast("timestamp_ntz") - rules.max_delay)
+        settled_before = _timestamp(arrived.agg(advanced).first()[0])
 
-        arrived = arrived.withColumn("reason", self._rejection(previously_settled_before))
+        arrived = arrived.withColumn("reason", self._rejection(previous))
         self._set_aside.append(arrived.dropna(subset="reason"), number)
-
-        smoothed = checkpoint(self._smooth(self._with_state(arrived.where(F.isnull("reason")), state)))
-        self._results.append(self._output(smoothed.where(settled & F.isnull("age"))), number)
-        self._state.append(self._next_state(smoothed, settled).withColumn("settled_before", settled_before), number)
+        self._accepted.append(arrived.where(F.isnull("reason")).select(*self._reading), number)
+
+        unsettled, settles = self._unsettled(frontier, number), F.col(rules.time) < settled_before
+        smoothed = checkpoint(self._smooth(self._with_tails(unsettled.where(settles).drop(BATCH), number)))
+        self._results.append(self._output(smoothed), number)
+        self._tails.upsert(self._new_tails(smoothed), number)
+        still_open = named(settled_before=settled_before, open_batches=F.collect_set(BATCH))
+        self._frontiers.append(unsettled.where(~settles).agg(*still_open), number)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.functions.columns import join_on, named, record
+from panelcast.functions.columns import named, record
 from panelcast.functions.frequencies import Frequency
 from panelcast.functions.numbers import is_finite
 from panelcast.operators.packed import last_period, pack_latest
@@ -29,16 +29,16 @@ def trend_score_stream(
     """Rescore the series that have waiting rows in ``<folder>/scores``, and return all scores, if any.
 
     Beside its score, a series' row keeps the totals of its latest ``periods`` periods with values. Older
-    ones can never come back into view, so that is all the state needed, however late a row arrives.
+    ones can never come back into view, so that is all the state needed, however late a row arrives. A batch
+    reads only the buckets of its own series, and writes only their rows.
     """
-    table = KeyedTable(stream.sparkSession, f"{folder}/scores", keys)
+    table = KeyedTable(stream.sparkSession, f"{folder}/scores", keys, bucket_by=keys)
 
     def rescore(arrived: DataFrame, number: int) -> None:
         sums = {"total": F.sum(F.col(value).cast("double")), "count": F.count("*")}
         totals = aggregate_periods(arrived.where(is_finite(value)), keys, time, freq, sums)
-        stored = table.current(before=number)
-        if stored is not None:
-            touched = join_on(stored, totals.select(*keys).distinct(), keys, "left_semi")
+        touched = table.lookup(arrived.where(is_finite(value)), before=number)
+        if touched is not None:
             totals = totals.unionByName(touched.select(*keys, F.inline("recent")))
             totals = totals.groupBy(*keys, "period").agg(*named(total=F.sum("total"), count=F.sum("count")))
 

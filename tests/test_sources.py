@@ -5,12 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast import workspace
-from panelcast.sources import csv_text, exports, folders
+from panelcast.sources import csv_text, exports, folders, loading
 from panelcast.sources.loading import load_exports
 from panelcast.sources.series_files import read_series_csv
 from panelcast.sources.store import BatchTable, CsvReport, KeyedTable
 from panelcast.sources.tables import read_table
-from tests.support import assert_rows, to_pandas
+from panelcast.streaming.feeds import follow_folder
+from panelcast.streaming.ingest import ingest_weekly_exports
+from tests.support import assert_rows, plan_of, to_pandas
 
 
 def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
@@ -65,6 +67,34 @@ def test_loading_again_takes_only_new_files(spark, tmp_path):
             assert (cells.count(), quarantine.count()) == (count, count + 1)
 
 
+def test_a_finished_file_is_not_opened_again(spark, tmp_path, monkeypatch):
+    opened = []
+
+    def with_texts(names, folder):
+        opened.extend(row.file_name for row in names.collect())
+        return folders.with_texts(names, folder)
+
+    monkeypatch.setattr(loading, "with_texts", with_texts)
+    for name in ("a.csv", "b.csv", ".hidden.csv", "notes.txt"):
+        (tmp_path / name).touch()
+        loading.process_new_files(spark, str(tmp_path), str(tmp_path / "output"), lambda files: [])
+    assert opened == ["a.csv", "b.csv"]
+
+
+def test_file_texts_are_shuffled_once(spark, tmp_path):
+    plan = plan_of(exports.parse_exports(folders.read_files(spark, str(tmp_path))))
+    assert plan.partition("MapInArrow read(")[0].count("Exchange") == 1
+
+
+def test_a_stream_quarantines_an_empty_file_once(spark, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    for _ in range(2):
+        files = follow_folder(spark, str(tmp_path), str(tmp_path / "arrivals"))
+        weeks = ingest_weekly_exports(files.selectExpr("*", "1 AS export_id", "0 AS exported_at"), str(tmp_path))
+    assert weeks.count() == 0
+    assert [row.problem for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == ["no_header"]
+
+
 def test_read_series_csv(spark, tmp_path):
     (tmp_path / "a.csv").write_text(',a,b\n1/2/1959,"1.5",NaN\n0001-03, 2 ,x\nnever,3,4\n')
     assert read_series_csv(spark, str(tmp_path), "time", ["a", "b"]).collect() == [
@@ -78,7 +108,8 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert workspace.run_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir") + "/job-")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
