@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import ColumnOrName, as_column
-from panelcast.functions.frequencies import Days, Fixed, Frequency, frequency
+from panelcast.functions.frequencies import HOUR, BusinessHours, Days, Fixed, Frequency, frequency
 
 # strftime directives with the Spark datetime pattern of each. A minus sign drops the zero padding.
 _DATE_PATTERNS = {
@@ -98,16 +98,27 @@ def add_duration(time: ColumnOrName, amount: Column | dt.timedelta | str, unit:
     return as_column(time).cast("timestamp_ntz") + duration(amount, unit)
 
 
+def _shift_open_time(time: Column, hours: int, freq: BusinessHours) -> Column:
+    """A closing and the next opening are one instant: the opening when moving forward, else the closing."""
+    period = freq.period(time)
+    elapsed = F.least(time - freq.label(period), F.lit(HOUR.width))
+    carried = (elapsed == HOUR.width).cast("int") if hours >= 0 else -(elapsed == dt.timedelta(0)).cast("int")
+    return freq.label(period + hours + carried) + (elapsed - carried * F.lit(HOUR.width))
+
+
 def shift_time(time: ColumnOrName, periods: int, freq: Frequency | str) -> Column:
     """Move a time by whole periods.
 
-    Frequencies of a fixed length add that length. The others move to the n-th anchor date strictly after
-    the time's date, or before it for negative ``periods``, and keep the time of day.
+    Frequencies of a fixed length add that length, and business hours count only open time. The others move to
+    the n-th anchor date strictly after the time's date, or before it for negative ``periods``, and keep the time
+    of day.
     """
     freq = frequency(freq)
     time = as_column(time).cast("timestamp_ntz")
     if isinstance(freq, Fixed | Days):
         return add_duration(time, freq.width * periods)
+    if isinstance(freq, BusinessHours):
+        return _shift_open_time(time, periods, freq)
     date = time.cast("date")
     period = freq.period(date)
     anchor = freq.label(period)

@@ -79,6 +79,24 @@ class Days:
         return _from_day_number(as_column(period) * self.count + self.offset)
 
 
+@dataclass(frozen=True)
+class FromDate:
+    """Periods of a fixed length that count from midnight of the date in the column ``origin``, not from the epoch."""
+
+    length: Fixed | Days
+    origin: str
+
+    def _days(self) -> Column:
+        return F.make_dt_interval(F.unix_date(self.origin))
+
+    def period(self, time: ColumnOrName) -> Column:
+        return self.length.period(as_column(time).cast("timestamp_ntz") - self._days())
+
+    def label(self, period: ColumnOrName) -> Column:
+        start = self.length.label(period).cast("timestamp_ntz") + self._days()
+        return start if isinstance(self.length, Fixed) else _date(start)
+
+
 @dataclass(frozen=True)
 class Weeks:
     """Monday through Sunday, labelled by the Sunday."""
@@ -237,6 +255,11 @@ def is_fine(freq: Frequency) -> bool:
     return isinstance(freq, Fixed) and freq.width < HOUR.width
 
 
+def needs_origin(freq: Frequency) -> bool:
+    """Whether periods have a fixed length that does not divide a day, so that it matters where they start."""
+    return isinstance(freq, Fixed | Days) and bool(DAY.width % freq.width)
+
+
 def _calendar_rules(custom: BusinessDays) -> dict[str, Frequency]:
     """Offset aliases that follow the calendar. Those starting with C observe the ``custom`` holidays."""
     return {

@@ -1,7 +1,7 @@
 """Hooks for a user's own pandas functions.
 
-A pandas function needs all of its input in one task's memory, so both hooks check the size of a group and
-fail with a clear message beyond ``max_rows``. Aggregate raw rows to periods first where that can happen.
+A pandas function needs all of its input in one task's memory, so aggregate raw rows to periods first where a
+group could be too large for that. With ``max_rows``, a larger group fails the job with a clear message instead.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from panelcast.functions.frequencies import Frequency, frequency
-from panelcast.operators.resample import densify
+from panelcast.functions.frequencies import Frequency
+from panelcast.operators.resample import anchor, densify, stretch_for
 from panelcast.workspace import spread
 
-MAX_GROUP_ROWS = 5_000_000
 
-
-def _with_checked_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> DataFrame:
+def _with_checked_groups(rows: DataFrame, group: Sequence[str], max_rows: int | None) -> DataFrame:
     """The same rows, failing the job before an oversized group is gathered in memory."""
+    if max_rows is None:
+        return rows
     message = f"a group of {', '.join(group)} has more than {max_rows} rows; aggregate it first"
     sized = rows.withColumn("_rows", F.count("*").over(Window.partitionBy(*group)))
     return sized.where(F.assert_true(F.col("_rows") <= max_rows, message).isNull()).drop("_rows")
@@ -33,27 +33,27 @@ def resample_apply(
     freq: Frequency | str,
     aggregate: Callable[[pd.Series], object],
     result_type: DataType | str,
-    max_rows: int = MAX_GROUP_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Call ``aggregate`` on the non-null values of each period, in time order.
 
     Returns the keys, the period's ``label``, the number of values ``n`` and the ``result``, from each
     series' first period to its last. The function is not called for a period without values.
     """
-    freq = frequency(freq)
+    rows, series, [freq] = anchor(rows, keys, time, [freq])
 
     @F.pandas_udf(result_type)
     def apply(periods: pd.Series) -> pd.Series:
         results = [aggregate(pd.Series(values)) if len(values) else None for values in periods]
         return pd.Series(results, dtype=object)
 
-    group = [*keys, "period"]
-    timed = rows.where(F.col(time).isNotNull()).select(*keys, freq.period(time).alias("period"), time, value)
+    group = [*series, "period"]
+    timed = rows.where(F.col(time).isNotNull()).select(*series, freq.period(time).alias("period"), time, value)
     in_order = F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(time, value))))
     periods = _with_checked_groups(spread(timed, *group), group, max_rows).groupBy(*group)
     periods = periods.agg(in_order[value].alias("values"))
     results = periods.select(*group, F.size("values").cast("long").alias("n"), apply("values").alias("result"))
-    dense = densify(results, keys, fill={"n": 0})
+    dense = densify(results, series, fill={"n": 0}, stretch=stretch_for(freq))
     return dense.select(*keys, freq.label("period").alias("label"), "n", "result")
 
 
@@ -63,7 +63,7 @@ def series_apply(
     time: str,
     transform: Callable[[pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
-    max_rows: int = MAX_GROUP_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Call ``transform`` on each whole series in time order; it returns any number of rows of ``schema``."""
 

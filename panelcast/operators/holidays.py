@@ -10,30 +10,34 @@ from panelcast.functions import arrays
 
 WEEKS_PER_YEAR = 53
 
-# The most closed days that a business calendar may have; it becomes part of the query plan.
-MAX_CLOSED_DAYS = 20_000
 
+def closed_days(holidays: DataFrame, countries: Sequence[str], max_days: int = 20_000) -> frozenset[dt.date]:
+    """The distinct holiday dates of some countries, for the frequencies ``C``, ``CBM`` and ``CBMS``.
 
-def closed_days(holidays: DataFrame, countries: Sequence[str]) -> frozenset[dt.date]:
-    """The distinct holiday dates of some countries, for the frequencies ``C``, ``CBM`` and ``CBMS``."""
+    They become part of a query's plan, so more than ``max_days`` of them are refused.
+    """
     dates = holidays.where(F.col("country").isin(*countries)).select("holiday_date").dropna().distinct()
-    found = dates.take(MAX_CLOSED_DAYS + 1)
-    if len(found) > MAX_CLOSED_DAYS:
-        raise ValueError(f"a business calendar can have at most {MAX_CLOSED_DAYS} holidays")
+    found = dates.take(max_days + 1)
+    if len(found) > max_days:
+        raise ValueError(f"the business calendar has more than max_days={max_days} holidays")
     return frozenset(row.holiday_date for row in found)
 
 
-def holiday_weeks(holidays: DataFrame, years: DataFrame, countries: Sequence[str], lookahead: int = 2) -> DataFrame:
+def holiday_weeks(
+    holidays: DataFrame, years: DataFrame, countries: Sequence[str], lookahead: int = 2, wrap: bool = False
+) -> DataFrame:
     """For each ``year_no`` of ``years`` and ISO ``week_no``, the sorted names of the holidays in that week.
 
-    ``upcoming`` adds those of the next ``lookahead`` weeks, up to the end of the year. A holiday belongs
-    to the calendar year of its date, even when its ISO week is counted in a neighbouring year.
+    ``upcoming`` adds those of the next ``lookahead`` weeks, up to the end of the year or with ``wrap`` beyond it.
+    A holiday belongs to the calendar year of its date, even when its ISO week is counted in a neighbouring year.
     """
     ahead = F.explode(arrays.count_up(lookahead, first=0))
     in_view = holidays.where(F.col("country").isin(*countries)).withColumn("ahead", ahead)
-    in_view = in_view.withColumns(
-        {"year_no": F.year("holiday_date"), "week_no": F.weekofyear("holiday_date") - F.col("ahead")}
-    )
+    year, week = F.year("holiday_date"), F.weekofyear("holiday_date") - F.col("ahead")
+    if wrap:
+        earlier = F.date_sub("holiday_date", 7 * F.col("ahead"))
+        year, week = F.when(week < 1, F.extract(F.lit("YEAROFWEEK"), earlier)).otherwise(year), F.weekofyear(earlier)
+    in_view = in_view.withColumns({"year_no": year, "week_no": week})
     weeks = years.select("year_no", F.explode(arrays.count_up(WEEKS_PER_YEAR)).alias("week_no"))
 
     def names(within: int) -> Column:
@@ -44,11 +48,17 @@ def holiday_weeks(holidays: DataFrame, years: DataFrame, countries: Sequence[str
 
 
 def attach_holidays(
-    rows: DataFrame, week: Column, holidays: DataFrame, year: int, countries: Sequence[str], lookahead: int = 2
+    rows: DataFrame,
+    week: Column,
+    holidays: DataFrame,
+    year: int,
+    countries: Sequence[str],
+    lookahead: int = 2,
+    wrap: bool = False,
 ) -> DataFrame:
     """Add the ``holidays`` of one year that fall in or just after each row's ISO ``week``."""
     one_year = rows.sparkSession.range(year, year + 1, numPartitions=1).toDF("year_no")
-    calendar = holiday_weeks(holidays, one_year, countries, lookahead)
+    calendar = holiday_weeks(holidays, one_year, countries, lookahead, wrap)
     calendar = calendar.select(F.col("week_no").alias("_week"), F.col("upcoming").alias("holidays"))
     # One row per week of one year.
     return rows.join(F.broadcast(calendar), week == F.col("_week"), "left").drop("_week")

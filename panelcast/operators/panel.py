@@ -1,5 +1,6 @@
 """Shape tables into series, check their time axis, and cut them by time or position."""
 
+import functools
 from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
@@ -55,6 +56,21 @@ def align(
     return rows.where(F.col(by).isin(*members.values())).groupBy(*axis).agg(*named(**columns))
 
 
+def align_tables(rows: DataFrame, others: Sequence[DataFrame], axis: Sequence[str], how: str = "outer") -> DataFrame:
+    """Put the series of several tables side by side. Each has at most one row per point of ``axis``.
+
+    ``outer`` keeps every point, ``left`` those of ``rows``, and ``inner`` those that all tables have. NULL is a key
+    like any other. Apart from the axis, column names must differ.
+    """
+    if how not in ("outer", "left", "inner"):
+        raise ValueError(f"how must be 'outer', 'left' or 'inner', not {how!r}")
+    values = [name for table in (rows, *others) for name in table.columns if name not in axis]
+    if len(set(values)) < len(values):
+        raise ValueError("rename the value columns that several tables share")
+    keyed = (table.withColumn("_axis", F.struct(*axis)).drop(*axis) for table in (rows, *others))
+    return functools.reduce(lambda left, right: left.join(right, "_axis", how), keyed).select("_axis.*", *values)
+
+
 def check_frequency(rows: DataFrame, keys: Sequence[str], time: str, freq: Frequency | str) -> DataFrame:
     """Count, per series, the repeated rows, missing periods and rows off their period's label."""
     freq = frequency(freq)

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named, stack
-from panelcast.functions.frequencies import MONTH, MONTH_END, Frequency, frequency, is_fine
+from panelcast.functions.frequencies import MONTH, MONTH_END, Frequency, FromDate, frequency, is_fine, needs_origin
 from panelcast.functions.numbers import finite, floor_div, is_finite
+from panelcast.operators.skew import with_group_totals
 from panelcast.workspace import checkpoint, spread
 
 # Below an hour, even the calendar is long, so gaps are filled in stretches of this many periods.
@@ -25,7 +26,7 @@ def _gaps_by_series(periods: DataFrame, keys: Sequence[str], carry: Sequence[str
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     skipped = F.coalesce(F.lead("period").over(in_order) - F.col("period") - 1, F.lit(0))
     latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in carry}
-    return spread(periods, *keys).withColumns({"_skipped": skipped, **latest})
+    return periods.withColumns({"_skipped": skipped, **latest})
 
 
 def _gaps_by_stretch(periods: DataFrame, keys: Sequence[str], carry: Sequence[str], length: int) -> DataFrame:
@@ -45,6 +46,7 @@ def _gaps_by_stretch(periods: DataFrame, keys: Sequence[str], carry: Sequence[st
     sides = sides.select(*keys, *carry, F.explode(F.array(boundary - 1, boundary)).alias("period"))
     sides = sides.withColumns({"_stretch": floor_div(F.col("period"), length), "_real": F.lit(False)})
     both = periods.withColumn("_real", F.lit(True)).unionByName(sides, allowMissingColumns=True)
+    both = spread(both, *keys, "_stretch")
     # A placeholder sorts before a real row of the same period, and then has a negative gap.
     return _gaps_by_series(both, [*keys, "_stretch"], carry, "_real").where(F.col("_skipped") >= 0)
 
@@ -55,15 +57,19 @@ def densify(
     fill: Mapping[str, object] | None = None,
     carry: Sequence[str] = (),
     stretch: int | None = None,
+    together: bool = False,
 ) -> DataFrame:
     """Add a row for every ``period`` that a series skips between its first and its last.
 
     Columns in ``carry`` take the latest non-null value at or before each period. All others are NULL in
     the added rows; ``fill`` then replaces the NULLs of the columns that it names. With ``stretch``, no task
-    handles more than that many periods of one series.
+    handles more than that many periods of one series. Say ``together`` if each series already lies in one partition.
     """
     fill = fill or {}
-    gaps = _gaps_by_stretch(periods, keys, carry, stretch) if stretch else _gaps_by_series(periods, keys, carry)
+    if stretch:
+        gaps = _gaps_by_stretch(periods, keys, carry, stretch)
+    else:
+        gaps = _gaps_by_series(periods if together else spread(periods, *keys), keys, carry)
     dense = gaps.withColumn("_step", F.explode(F.sequence(F.lit(0), "_skipped")))
 
     def column(name: str) -> Column:
@@ -77,8 +83,25 @@ def densify(
     return dense.select(*(column(name).alias(name) for name in periods.columns))
 
 
-def _stretch_for(freq: Frequency) -> int | None:
-    return PERIODS_PER_STRETCH if is_fine(freq) else None
+def stretch_for(freq: Frequency) -> int | None:
+    """The ``stretch`` that :func:`densify` needs at a frequency."""
+    return PERIODS_PER_STRETCH if is_fine(freq.length if isinstance(freq, FromDate) else freq) else None
+
+
+def anchor(
+    rows: DataFrame, keys: Sequence[str], time: str, freqs: Sequence[Frequency | str]
+) -> tuple[DataFrame, list[str], list[Frequency]]:
+    """Make aliases such as ``7T`` or ``3D`` count from midnight of each series' first day.
+
+    Returns the rows and the keys, both with that day if it is needed, and the frequencies.
+    """
+    own_origin = [isinstance(alias, str) and needs_origin(frequency(alias)) for alias in freqs]
+    resolved = [FromDate(freq, "_origin") if own else freq for freq, own in zip(map(frequency, freqs), own_origin)]
+    if not any(own_origin):
+        return rows, list(keys), resolved
+    keyed = rows.where(F.col(time).isNotNull()).withColumn("_series", F.struct(F.lit(0), *keys))
+    dated = with_group_totals(keyed, ["_series"], time, _origin=F.min(F.col(time).cast("date")))
+    return dated.drop("_series"), [*keys, "_origin"], resolved
 
 
 def aggregate_periods(
@@ -102,10 +125,11 @@ def resample(
     """Aggregate each series per period, from its first period to its last, empty ones included.
 
     ``aggregates`` maps output names to any Spark aggregates. See :func:`densify` for ``fill`` and
-    ``carry``. The column ``label`` names the period.
+    ``carry``. The column ``label`` names the period. An alias of a fixed length counts from midnight of each
+    series' first day; pass ``frequency(alias, origin=...)`` for periods that all series share.
     """
-    freq = frequency(freq)
-    dense = densify(aggregate_periods(rows, keys, time, freq, aggregates), keys, fill, carry, _stretch_for(freq))
+    rows, series, [freq] = anchor(rows, keys, time, [freq])
+    dense = densify(aggregate_periods(rows, series, time, freq, aggregates), series, fill, carry, stretch_for(freq))
     return dense.select(*keys, freq.label("period").alias(label), *aggregates)
 
 
@@ -117,15 +141,24 @@ def resample_many(
     aggregates: Mapping[str, Column],
     fill: Mapping[str, object] | None = None,
     label: str = "label",
+    partials: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """:func:`resample` to several frequencies in one pass over the rows; ``freq`` tells them apart."""
-    if not isinstance(freqs, Mapping):
-        freqs = {alias: frequency(alias) for alias in freqs}
+    """:func:`resample` to several frequencies in one pass over the rows; ``freq`` tells them apart.
+
+    With ``partials``, such as counts and sums, the rows are aggregated only once, into the spans that no frequency
+    divides. ``aggregates`` then combine those columns.
+    """
+    freqs = freqs if isinstance(freqs, Mapping) else {alias: alias for alias in freqs}
+    rows, series, resolved = anchor(rows.where(F.col(time).isNotNull()), keys, time, list(freqs.values()))
+    freqs = dict(zip(freqs, resolved))
     periods = {name: freq.period(time) for name, freq in freqs.items()}
-    tagged = stack(rows.where(F.col(time).isNotNull()), "freq", "period", periods)
-    totals = tagged.groupBy(*keys, "freq", "period").agg(*named(**aggregates))
-    stretch = min(filter(None, map(_stretch_for, freqs.values())), default=None)
-    dense = densify(totals, [*keys, "freq"], fill, stretch=stretch)
+    stretch = min(filter(None, map(stretch_for, resolved)), default=None)
+    if partials:
+        numbers = {f"_period_{number}": period for number, period in enumerate(periods.values())}
+        rows, periods = rows.groupBy(*series, *named(**numbers)).agg(*named(**partials)), dict(zip(periods, numbers))
+        rows = rows if stretch else spread(rows, *series)
+    totals = stack(rows, "freq", "period", periods).groupBy(*series, "freq", "period").agg(*named(**aggregates))
+    dense = densify(totals, [*series, "freq"], fill, stretch=stretch, together=bool(partials))
     labels = (F.when(F.col("freq") == name, freq.label("period")) for name, freq in freqs.items())
     return dense.select(*keys, "freq", F.coalesce(*labels).alias(label), *aggregates)
 
@@ -133,7 +166,7 @@ def resample_many(
 def to_panel(rows: DataFrame, keys: Sequence[str], time: str, value: str, freq: Frequency | str) -> DataFrame:
     """A panel of period means, in which a period without a finite value repeats the one before."""
     means = aggregate_periods(rows.where(is_finite(value)), keys, time, freq, {"value": F.avg(value)})
-    return densify(means, keys, carry=["value"], stretch=_stretch_for(frequency(freq)))
+    return densify(means, keys, carry=["value"], stretch=stretch_for(frequency(freq)))
 
 
 def daily_mean_of_totals(rows: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import datetimes
 from panelcast.functions.frequencies import frequency
-from panelcast.operators import resample
+from panelcast.operators import custom, holidays, panel, resample
 from panelcast.sources.generators import date_range, gaussian_noise
 from tests.support import assert_rows, from_pandas, to_pandas
 
@@ -50,6 +50,48 @@ def test_fine_periods_match_pandas(spark, alias, rule):
     assert_rows(to_pandas(actual), [(1, *row) for row in expected.items()])
 
 
+@pytest.mark.parametrize("alias, rule", [("7T", "7min"), ("5H", "5h"), ("3D", "3D")])
+def test_lengths_that_do_not_divide_a_day_count_from_each_series_first_midnight(spark, readings, alias, rule):
+    keyed = pd.concat([readings[4:40], readings[8:50].assign(key=None), readings[-30:].assign(key="c")])
+    series = keyed.set_index("time").groupby("key", dropna=False).x
+    expected = [(None if pd.isna(key) else key, *row) for key, x in series for row in x.resample(rule).mean().items()]
+    rows, mean = from_pandas(spark, keyed), {"x": F.avg("x")}
+    assert_rows(to_pandas(resample.resample(rows, ["key"], "time", alias, mean)), expected)
+    assert_rows(to_pandas(resample.resample_many(rows, ["key"], "time", [alias], mean).drop("freq")), expected)
+    applied = custom.resample_apply(rows, ["key"], "time", "x", alias, pd.Series.mean, "double")
+    assert_rows(to_pandas(applied.drop("n")), expected)
+
+
+def test_business_hour_shifts_match_pandas(spark):
+    times = pd.DataFrame({"time": pd.date_range("2021-03-11", "2021-03-17", freq="30min")})
+    steps = (-17, -8, -1, 0, 1, 3, 8, 41)
+    actual = from_pandas(spark, times).withColumns({str(k): datetimes.shift_time("time", k, "BH") for k in steps})
+
+    def hour_by_hour(time, hours):
+        for _ in range(max(abs(hours), 1)):
+            time += pd.offsets.BusinessHour(int(np.sign(hours)))
+        return time
+
+    expected = {str(k): [hour_by_hour(time, k) for time in times.time] for k in steps}
+    assert_rows(to_pandas(actual), times.assign(**expected))
+
+
+@pytest.mark.parametrize("how", ["outer", "left", "inner"])
+def test_aligned_tables_match_pandas(spark, readings, how):
+    keyed = readings[:10].assign(key=["a", None] * 5)
+    first, second = keyed[:6], keyed[3:].rename(columns={"x": "y"})
+    actual = panel.align_tables(from_pandas(spark, first), [from_pandas(spark, second)], ["key", "time"], how)
+    assert_rows(to_pandas(actual), first.merge(second, how))
+
+
+@pytest.mark.parametrize("year, wrap, weeks", [(2019, False, []), (2019, True, [51, 52]), (2020, True, [1, 52, 53])])
+def test_the_lookahead_can_wrap_into_the_next_year(spark, year, wrap, weeks):
+    rows = [("XA", day, "Opening Day") for day in (dt.date(2020, 1, 1), dt.date(2021, 1, 6))]
+    calendar = spark.createDataFrame(rows, "country string, holiday_date date, holiday_name string")
+    found = holidays.attach_holidays(spark.range(1, 54), F.col("id"), calendar, year, ["XA"], wrap=wrap)
+    assert sorted(row.id for row in found.collect() if row.holidays) == weeks
+
+
 @pytest.mark.parametrize("stretch", [1, 2, 5, 100])
 def test_filling_in_stretches_changes_nothing(spark, stretch):
     periods = [-7, -5, -1, 0, 4, 5, 9, 31, 34]
