@@ -31,9 +31,12 @@ _OPENS_BLOCK = "_opens_block"
 ROWS_PER_CHUNK = 4096
 
 
-def _sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def _sorted_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], drop_copies: bool = False
+) -> DataFrame:
     """The rows with their block, and a ``_row`` id that counts up in sort order within each block."""
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranges = rows.repartitionByRange(*keys, *order)
+    in_order = (ranges.distinct() if drop_copies else ranges).sortWithinPartitions(*keys, *order)
     return in_order.withColumns({BLOCK: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()})
 
 
@@ -87,9 +90,14 @@ def rolling(
     order: Sequence[ColumnOrName],
     lookback: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
+    drop_copies: bool = False,
 ) -> DataFrame:
-    """Add window ``columns``, such as rolling means or shifts, that look at most ``lookback`` rows back."""
-    blocks = checkpoint(_sorted_blocks(rows, keys, order))
+    """Add window ``columns``, such as rolling means or shifts, that look at most ``lookback`` rows back.
+
+    ``drop_copies`` removes identical rows where the sort brings them together, which saves a shuffle. If a single
+    row may have millions of copies, use ``distinct`` beforehand instead.
+    """
+    blocks = checkpoint(_sorted_blocks(rows, keys, order, drop_copies))
     earlier = _earlier_blocks(keys)
     shift = F.min("_first").over(earlier) + F.sum("_rows").over(earlier) - F.col("_first")
     shifts = _block_extents(blocks, keys).select(*keys, BLOCK, shift.alias("_shift")).dropna(subset="_shift")

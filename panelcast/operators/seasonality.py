@@ -6,11 +6,11 @@ confirms them with the uplift test, and finally :func:`rank_peaks`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.functions.columns import join_on, record
+from panelcast.functions.columns import record
 from panelcast.functions.frequencies import WEEK
 from panelcast.functions.numbers import finite
 from panelcast.operators import packed
@@ -18,7 +18,7 @@ from panelcast.operators.decompose import hp_filter
 from panelcast.operators.long_series import number_rows
 from panelcast.operators.profile import minmax_scale
 from panelcast.operators.resample import aggregate_periods
-from panelcast.operators.uplift import uplift_test
+from panelcast.operators.uplift import moments, uplift_of_moments
 from panelcast.workspace import checkpoint, spread
 
 GRAINS = ("month", "week")
@@ -33,7 +33,7 @@ def weekly_cycles(
     """Pack each series of weekly values and take out its trend, leaving the array ``cycle``.
 
     Nothing is filled in: a series whose values are not on consecutive Sundays gets a ``skip_reason``, as
-    does a straight line, which has no cycle. The result is checkpointed, since every later step reads it.
+    does a straight line, which has no cycle.
     """
     valued = finite(value)
     strays = F.count_if(valued.isNotNull() & (F.weekday(date) != 6))
@@ -46,7 +46,7 @@ def weekly_cycles(
         missing_weeks=F.col("n_valued") < F.col("n"),
         linear=arrays.is_linear("values"),
     )
-    return checkpoint(hp_filter(screened, smoothing).select(*keys, "start", "n", "cycle", packed.SKIP_REASON))
+    return hp_filter(screened, smoothing).select(*keys, "start", "n", "cycle", packed.SKIP_REASON)
 
 
 def _weeks_by_period(cycles: DataFrame, keys: Sequence[str], grains: Sequence[str]) -> DataFrame:
@@ -74,22 +74,30 @@ def candidates(
 
     Each occurrence of a period is observed as its mean cycle. The ``threshold`` is a quantile of all the
     observations for months, and of the periods' means for weeks, where single observations are too noisy.
-    A ``candidate`` has its mean and at least ``min_hits`` observations above the threshold.
+    A ``candidate`` has its mean and at least ``min_hits`` observations above the threshold. The moments
+    for the uplift test come along from the same aggregation.
     """
     period = [*keys, "grain", "period_no"]
-    observed = _weeks_by_period(cycles, keys, grains).groupBy(*period, "occurrence").agg(F.avg("cycle").alias("x"))
-    periods = observed.groupBy(*period).agg(F.sort_array(F.collect_list("x")).alias("observations"))
+    weeks = F.sort_array(F.collect_list(F.struct("occurrence", "cycle"))).alias("weeks")
+    periods = _weeks_by_period(cycles, keys, grains).groupBy(*period).agg(weeks, F.struct(*moments("cycle")).alias("m"))
+
+    def observation(occurrence: Column) -> Column:
+        return arrays.mean(F.filter("weeks", lambda week: week["occurrence"] == occurrence)["cycle"])
+
+    monthly = F.transform(F.array_distinct("weeks.occurrence"), observation)
+    observations = F.when(F.col("grain") == "month", monthly).otherwise(F.col("weeks.cycle"))
+    periods = periods.withColumn("observations", F.sort_array(observations))
     periods = periods.withColumn("period_mean", arrays.mean("observations"))
     compared = F.when(F.col("grain") == "month", F.col("observations")).otherwise(F.array("period_mean"))
     years = periods.groupBy(*keys, "grain").agg(
         F.sort_array(F.flatten(F.collect_list(compared))).alias("compared"),
-        F.collect_list(F.struct("period_no", "period_mean", "observations")).alias("periods"),
+        F.collect_list(F.struct("period_no", "period_mean", "observations", "m")).alias("periods"),
     )
     threshold = arrays.quantile("compared", quantile).alias("threshold")
     periods = years.select(*keys, "grain", threshold, F.inline("periods"))
     periods = periods.withColumn("hits", F.size(F.filter("observations", lambda x: x > F.col("threshold"))))
     candidate = (F.col("hits") >= min_hits) & (F.col("period_mean") > F.col("threshold"))
-    return periods.select(*period, "period_mean", "threshold", "hits", candidate.alias("candidate"))
+    return periods.select(*period, "period_mean", "threshold", "hits", candidate.alias("candidate"), "m.*")
 
 
 def peaks(
@@ -101,11 +109,9 @@ def peaks(
     min_uplift: float = 20.0,
 ) -> DataFrame:
     """The candidate periods whose weeks pass the uplift test, with ``p_value`` and ``lower_bound``."""
-    period = [*keys, "grain", "period_no"]
-    weeks = _weeks_by_period(cycles, keys, grains)
-    lifted = uplift_test(weeks, [*keys, "grain"], "period_no", "cycle", significance, min_uplift).where("peak")
-    recurring = candidates(cycles, keys, grains, min_hits=min_hits).where("candidate")
-    return join_on(lifted, recurring.select(*period), period, "left_semi").select(*period, "p_value", "lower_bound")
+    periods = candidates(cycles, keys, grains, min_hits=min_hits)
+    tested = uplift_of_moments(periods, [*keys, "grain"], "period_no", significance, min_uplift)
+    return tested.where("candidate AND peak").select(*keys, "grain", "period_no", "p_value", "lower_bound")
 
 
 def rank_peaks(found: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ standard error of both samples together, which makes them narrow.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import bind, named
@@ -14,11 +14,13 @@ from panelcast.functions.distributions import critical_value, student_two_sided
 from panelcast.functions.numbers import is_finite
 
 
-def _moments(rows: DataFrame, keys: Sequence[str], period: str, value: str) -> DataFrame:
-    """One row per period with its moments, and those of the whole series, which follow without a second pass."""
-    periods = rows.where(is_finite(value)).groupBy(*keys, period).agg(
-        *named(n2=F.count(value), m2=F.avg(value), v2=F.var_pop(value), low=F.min(value), high=F.max(value))
-    )
+def moments(value: str) -> list[Column]:
+    """The aggregates of one period's finite values that :func:`uplift_of_moments` needs."""
+    return named(n2=F.count(value), m2=F.avg(value), v2=F.var_pop(value), low=F.min(value), high=F.max(value))
+
+
+def _with_series_moments(periods: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+    """Add the moments of the whole series, which follow from those of its periods without a second pass."""
     # The order fixes the order of summation, so that equal series get exactly equal results.
     series = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n2, m2 = F.col("n2"), F.col("m2")
@@ -43,10 +45,19 @@ def uplift_test(
     is significant and ``lower_bound`` exceeds ``min_uplift``. Constant series and periods with a single
     value are left out.
     """
+    periods = rows.where(is_finite(value)).groupBy(*keys, period).agg(*moments(value))
+    tested = uplift_of_moments(periods, keys, period, significance, min_uplift)
+    return tested.select(*keys, period, "n1", "n2", "uplift", "lower_bound", "upper_bound", "p_value", "peak")
+
+
+def uplift_of_moments(
+    periods: DataFrame, keys: Sequence[str], period: str, significance: float, min_uplift: float
+) -> DataFrame:
+    """:func:`uplift_test` for a table with one row of :func:`moments` per period, whose other columns are kept."""
     n1, n2, m1, m2 = map(F.col, ("n1", "n2", "m1", "m2"))
     pooled = F.sqrt((F.col("squares") + n2 * F.col("v2")) / (n1 + n2 - 2))
     percent = F.try_divide(F.lit(100.0), m1 - F.col("low"))
-    testable = _moments(rows, keys, period, value).where((n2 >= 2) & (F.col("high") > F.col("low")))
+    testable = _with_series_moments(periods, keys, period).where((n2 >= 2) & (F.col("high") > F.col("low")))
     tested = bind(
         testable,
         uplift=(m2 - m1) * percent,
@@ -60,5 +71,4 @@ def uplift_test(
             "p_value": student_two_sided(F.col("t"), n1 + n2 - 2),
         }
     )
-    peak = ((F.col("lower_bound") > min_uplift) & (F.col("p_value") < significance)).alias("peak")
-    return tested.select(*keys, period, "n1", "n2", "uplift", "lower_bound", "upper_bound", "p_value", peak)
+    return tested.withColumn("peak", (F.col("lower_bound") > min_uplift) & (F.col("p_value") < significance))

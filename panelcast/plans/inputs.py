@@ -27,10 +27,15 @@ STUDY_YEARS = (2020, 2023)
 STUDY_COUNTRIES = ("US", "GB", "IN")
 
 
-def traffic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered reading once, with counts that are not finite as NULL."""
+def traffic_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings with their redelivered copies, and with counts that are not finite as NULL."""
     rows = read_table(spark, data_dir, "traffic_counts")
-    return rows.select("reading_id", "site_id", "counted_at", finite("vehicles").alias("vehicles")).distinct()
+    return rows.select("reading_id", "site_id", "counted_at", finite("vehicles").alias("vehicles"))
+
+
+def traffic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered reading once."""
+    return traffic_deliveries(spark, data_dir).distinct()
 
 
 def traffic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +74,9 @@ def birth_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_series(read_table(spark, data_dir, "daily_births"), DISTRICT, "birth_date", "births", DAY)
 
 
-def order_lines(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
-    """The order lines of one category, spelt exactly so."""
-    return read_table(spark, data_dir, "store_orders").where(F.col("category") == category)
+def order_lines(spark: SparkSession, data_dir: str, *categories: str) -> DataFrame:
+    """The order lines of some categories, spelt exactly so."""
+    return read_table(spark, data_dir, "store_orders").where(F.col("category").isin(*categories))
 
 
 def download_cells(spark: SparkSession, data_dir: str, grains: tuple[str, ...] = DEFAULT_GRAINS) -> DataFrame:

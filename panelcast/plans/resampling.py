@@ -56,24 +56,34 @@ def event_two_minute_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_multi_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly, daily, weekly and monthly mean traffic per site, with empty periods as zero."""
-    summary = {"readings": F.count("*"), "mean_vehicles": F.avg("vehicles")}
+    partials = {"n": F.count("*"), "total": F.sum("vehicles")}
+    summary = {"readings": F.sum("n"), "mean_vehicles": F.sum("total") / F.sum("n")}
     readings = inputs.traffic_readings(spark, data_dir)
     freqs = ["H", "D", "W", "M"]
-    return resample_many(readings, SITE, "counted_at", freqs, summary, dict.fromkeys(summary, 0), "bin_label")
+    return resample_many(readings, SITE, "counted_at", freqs, summary, dict.fromkeys(summary, 0), "bin_label", partials)
 
 
 def quote_calendar_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quotes rolled up to weeks, months, quarters and years, labelled by their end or their start."""
+    partials = {
+        "days": F.count("*"),
+        "prices": F.count("close_price"),
+        "price_sum": F.sum("close_price"),
+        "price_max": F.max("close_price"),
+        "volumes": F.count("volume"),
+        "volume": F.sum("volume"),
+    }
     summary = {
-        "trading_days": F.count("*"),
-        "close_mean": F.avg("close_price"),
-        "close_max": F.max("close_price"),
-        "volume_mean": F.avg("volume"),
+        "trading_days": F.sum("days"),
+        "close_mean": F.try_divide(F.sum("price_sum"), F.sum("prices")),
+        "close_max": F.max("price_max"),
+        "volume_mean": F.try_divide(F.sum("volume"), F.sum("volumes")),
         "volume_sum": F.sum("volume"),
     }
     freqs = ["W", "M", "Q", "A", "MS", "QS", "AS"]
     empty = {"trading_days": 0, "volume_sum": 0}
-    return resample_many(inputs.quotes(spark, data_dir), TICKER, "trade_date", freqs, summary, empty, "bin_label")
+    quotes = inputs.quotes(spark, data_dir)
+    return resample_many(quotes, TICKER, "trade_date", freqs, summary, empty, "bin_label", partials)
 
 
 def quote_first_of_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from panelcast.plans import inputs
 from panelcast.plans.inputs import EXPORT_COLUMN, KEYWORD, STUDY_COUNTRIES, STUDY_YEARS, TICKER
 from panelcast.plans.outputs import Outputs, file_number
 from panelcast.plans.study import run_seasonality_study
-from panelcast.sources.store import CsvReport
+from panelcast.sources.store import BATCH, CsvReport
 from panelcast.sources.tables import read_table
+from panelcast.workspace import checkpoint
 
 _RANKING = ("p_value", "confidence", "lower_bound", "score", "place")
 
@@ -41,14 +42,15 @@ def _keyword_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranked_keywords(spark: SparkSession, data_dir: str, grain: str, outputs: Outputs) -> DataFrame:
-    cycles = _keyword_cycles(spark, data_dir)
-    outputs.table("skipped").append(packed.skipped(cycles, KEYWORD))
+    cycles = checkpoint(_keyword_cycles(spark, data_dir))
+    outputs.table("skipped").replace(packed.skipped(cycles, KEYWORD))
     return seasonality.rank_peaks(seasonality.peaks(cycles, KEYWORD, [grain]), "keyword")
 
 
 def seasonal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every keyword, month and week, whether it is high enough, often enough, to be tested as a peak."""
-    return seasonality.candidates(_keyword_cycles(spark, data_dir), KEYWORD)
+    periods = seasonality.candidates(_keyword_cycles(spark, data_dir), KEYWORD)
+    return periods.select("keyword", "grain", "period_no", "period_mean", "threshold", "hits", "candidate")
 
 
 def seasonality_score_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +67,8 @@ def seasonality_score_weekly(spark: SparkSession, data_dir: str, output_dir: str
     ranked = ranked.select("keyword", F.col("period_no").alias("week_no"), *_RANKING)
     holidays = read_table(spark, data_dir, "holiday_dates")
     ranked = attach_holidays(ranked, F.col("week_no"), holidays, STUDY_YEARS[1], STUDY_COUNTRIES)
-    return CsvReport(spark, outputs.path("ranking"), ranked.schema).publish(ranked)
+    report = CsvReport(spark, outputs.path("ranking"), ranked.schema)
+    return report.read([report.replace(ranked)]).drop(BATCH)
 
 
 def seasonality_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

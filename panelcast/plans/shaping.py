@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
-from panelcast.functions.numbers import finite, is_finite
-from panelcast.operators import panel, profile
+from panelcast.functions.numbers import finite, is_finite, unit_scale
+from panelcast.operators import panel
 from panelcast.operators.custom import series_apply
 from panelcast.operators.long_series import head_and_tail
 from panelcast.operators.resample import resample
@@ -78,9 +78,15 @@ def quote_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices rescaled to 0..1 within each ticker and to 0..100 across all tickers."""
-    scaled = profile.minmax_scale(inputs.quotes(spark, data_dir), [], "close_price", "scaled_overall", top=100.0)
-    scaled = profile.minmax_scale(scaled, TICKER, "close_price", "scaled_in_series")
-    return scaled.select("ticker", "trade_date", "scaled_in_series", "scaled_overall")
+    price, ticker = finite("close_price"), Window.partitionBy(*TICKER)
+    # Copies do not change the extremes, so these come from a scan of one column.
+    overall = read_table(spark, data_dir, "daily_quotes").agg(F.array(F.min(price), F.max(price))).scalar()
+    return inputs.quotes(spark, data_dir).select(
+        "ticker",
+        "trade_date",
+        unit_scale(price, F.min(price).over(ticker), F.max(price).over(ticker)).alias("scaled_in_series"),
+        (100 * unit_scale(price, overall[0], overall[1])).alias("scaled_overall"),
+    )
 
 
 def random_panel(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
+from panelcast.functions.numbers import finite
 from panelcast.models import holt_winters
 from panelcast.models.holt_winters import COMPONENTS, Smoother
 from panelcast.operators import long_series, windows
@@ -53,8 +54,9 @@ def rolling_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
         means = {f"mean_{size}": windows.rolling_mean("vehicles", window, size) for size in sizes}
         return {**means, "std_12": windows.rolling_std("vehicles", window, 12)}
 
-    timed = inputs.traffic_rows(spark, data_dir).where(F.isnotnull("counted_at"))
-    return long_series.rolling(timed, SITE, READING_ORDER, max(sizes) - 1, statistics).drop("vehicles")
+    timed = inputs.traffic_deliveries(spark, data_dir).where(F.isnotnull("counted_at"))
+    rolled = long_series.rolling(timed, SITE, READING_ORDER, max(sizes) - 1, statistics, drop_copies=True)
+    return rolled.drop("vehicles")
 
 
 def expanding_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def _holt_with_both_trends(series: DataFrame, alpha: float, beta: float, estimat
             "fitted",
             "level_value",
             "trend_value",
-            following.alias("next_fitted"),
+            finite(following).alias("next_fitted"),
         )
 
     return with_trend("add").union(with_trend("mul"))

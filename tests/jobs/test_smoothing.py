@@ -4,7 +4,7 @@ import pytest
 
 from panelcast.plans import decomposition, smoothing
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, planted_tables
 
 
 def by_month(tables, columns):
@@ -50,10 +50,19 @@ def test_holt_trend_smoothing(tables):
                 fitted, earlier = grow(level, trend), level
                 level = 0.7 * value + 0.3 * fitted
                 trend = 0.1 * growth(level, earlier) + 0.9 * trend
-                expected.append((key, form, month, fitted, level, trend, grow(level, trend)))
+                values = np.array([fitted, level, trend, grow(level, trend)])
+                expected.append((key, form, month, *np.where(np.isfinite(values).cumprod(), values, np.nan)))
     assert_rows(tables.run(smoothing.holt_trend_smoothing), expected)
 
 
+def test_holt_values_are_null_from_the_first_overflow_on(spark, tmp_path):
+    months = pd.date_range("2020-01", periods=5, freq="MS")
+    jump = pd.DataFrame({"series_id": 1, "month_date": months, "amount": [1.0, 1e120, 1.0, 1.0, 1.0]})
+    rows = smoothing.holt_trend_smoothing(spark, planted_tables(spark, tmp_path, monthly_series=jump).folder)
+    values = [value for row in rows.where("trend_form = 'mul'").orderBy("month_date").collect() for value in row[3:]]
+    assert np.isfinite(values[:7]).all() and values[7:] == [None] * 13
+
+
 def test_a_fitted_start_is_never_worse_than_the_simple_one(tables):
     def squared_errors(job):
         months = tables.run(job).merge(by_month(tables, lambda y: {"observed": y}))

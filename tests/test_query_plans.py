@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from panelcast.operators import long_series, seasonality
+from panelcast.plans import inputs
 from panelcast.plans.catalog import jobs
 from panelcast.plans.sql import statements
 from tests.support import plan_of
@@ -55,3 +57,27 @@ def test_filters_and_column_choices_reach_the_scan(built):
 
 def test_head_and_tail_are_cut_before_the_shuffle(built):
     assert len(re.findall(r"WindowGroupLimit .* 5, Partial", plan_of_job(built, "series_head_tail"))) == 2
+
+
+def test_seasonal_peaks_take_one_pass_and_no_join(built):
+    interest = inputs.studied_interest(built.spark, built.folder)
+    cycles = seasonality.weekly_cycles(interest, ["keyword"], "week_date", "interest")
+    plan = plan_of(seasonality.peaks(cycles, ["keyword"]))
+    assert [plan.count(node) for node in ("FileScan", "ArrowEvalPython", "Exchange", "Join")] == [1, 1, 3, 0]
+    assert "posexplode" not in plan.partition("Exchange")[2]
+
+
+def test_rolling_means_shuffle_the_readings_twice(built, monkeypatch):
+    stored, checkpoint = [], long_series.checkpoint
+    monkeypatch.setattr(long_series, "checkpoint", lambda rows: stored.append(plan_of(rows)) or checkpoint(rows))
+    plan = plan_of_job(built, "rolling_mean_std")
+    assert [each.count("Exchange") for each in (*stored, plan.partition("BroadcastExchange")[0])] == [1, 1]
+
+
+@pytest.mark.parametrize("name", ["traffic_multi_resample", "quote_calendar_resample"])
+def test_rows_are_copied_per_frequency_only_after_the_last_shuffle(built, name):
+    assert "Generate" not in plan_of_job(built, name).partition("Exchange")[2]
+
+
+def test_scaling_needs_no_join(built):
+    assert "Join" not in plan_of_job(built, "minmax_scale")
