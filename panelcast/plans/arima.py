@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
@@ -11,19 +11,18 @@ from panelcast.functions.frequencies import MONTH
 from panelcast.functions.numbers import finite
 from panelcast.models import arima, evaluation, search
 from panelcast.models.arima import FACTORS, ORDER_COLUMNS, Estimator, Order
-from panelcast.models.forecast import forecast_linear, forecast_rows
 from panelcast.models.stepwise import auto_arima
 from panelcast.operators import packed
 from panelcast.operators.diagnostics import diagnose
 from panelcast.operators.resample import aggregate_periods, daily_mean_of_totals
 from panelcast.plans import inputs
 from panelcast.plans.inputs import DISTRICT, EXPORT_COLUMN, SERIES, STORE, at_least, month_date
-from panelcast.plans.outputs import Outputs
+from panelcast.plans.outputs import Outputs, forecast_beside_holdout
 from panelcast.workspace import checkpoint
 
 # Values of the first coefficients among which a fit picks its start.
 _COARSE_GRID = (-0.5, 0.0, 0.5)
-_WIDE_GRID = (-0.9, -0.5, 0.0, 0.5, 0.9)
+WIDE_GRID = (-0.9, -0.5, 0.0, 0.5, 0.9)
 _FINE_GRID = tuple(tenths / 10 for tenths in range(-9, 10))
 
 # Where the coefficients themselves are the result, the search takes more care than a backtest needs.
@@ -35,21 +34,14 @@ _THOROUGH = Estimator(
     descents=12,
     std_errors=True,
 )
-_THOROUGH_SEASONAL = Estimator(start_grid=_COARSE_GRID, probes=(0.05, 0.01), tolerance=1e-11, descents=12)
-
-
-def _forecast_beside_holdout(models: DataFrame, keys: Sequence[str], horizon: int, *details: Column | str) -> DataFrame:
-    """Forecast rows with bounds and the held-out actuals, followed by details of the model and its error."""
-    scored = evaluation.forecast_errors(forecast_linear(models, horizon))
-    scored = scored.withColumn("details", F.struct(*details, "sigma2", "rmse"))
-    return forecast_rows(scored, [*keys, "details"]).select(
-        *keys, "step", month_date(), "actual", "forecast", "lower_bound", "upper_bound", "details.*"
-    )
+THOROUGH_SEASONAL = Estimator(start_grid=_COARSE_GRID, probes=(0.05, 0.01), tolerance=1e-11, descents=12)
+# Searches among seasonal orders fit by the conditional likelihood, and compare by the exact one.
+SEASONAL_SEARCH = Estimator("conditional", tolerance=1e-7)
 
 
 def _publish_ranking(outputs: Outputs, leaderboard: DataFrame) -> DataFrame:
     leaderboard = outputs.publish("leaderboard", leaderboard)
-    outputs.table("best_orders").append(leaderboard.where(F.col("place") == 1))
+    outputs.publish("best_orders", leaderboard.where(F.col("place") == 1))
     return leaderboard
 
 
@@ -65,8 +57,8 @@ def arima_model_table(spark: SparkSession, data_dir: str, output_dir: str | None
     candidates = arima.with_orders(outputs.report_skipped(series, SERIES), SERIES, orders)
     models = outputs.publish("models", arima.fit(candidates, how=_THOROUGH).drop("values"))
     model = [*SERIES, "p", "d", "q"]
-    outputs.table("coefficients").append(arima.coefficients(models, model))
-    outputs.table("not_converged").append(models.where(~F.col("converged")).select(*model))
+    outputs.publish("coefficients", arima.coefficients(models, model))
+    outputs.report_unconverged(models, model)
     return models.select(*model, "nobs", "mu", "ar", "ma", "sigma2", "loglik", "aic", "bic")
 
 
@@ -118,7 +110,8 @@ def sarima_grid_search(
 ) -> DataFrame:
     """Rank seasonal ARIMA orders for each store's monthly office-supply sales, by holdout error.
 
-    All orders are fitted to the same months, so that their AIC can be compared as well.
+    All orders are fitted to the same months, so that their AIC can be compared as well. Fits without a true
+    minimum are listed as ``not_converged``.
     """
     outputs = Outputs(spark, "sarima_grid_search", output_dir)
     lines = inputs.order_lines(spark, data_dir, "Office Supplies")
@@ -126,6 +119,7 @@ def sarima_grid_search(
     stores = outputs.report_skipped(at_least(packed.pack(months, STORE, fill=0.0), 36 + holdout), STORE)
     how = Estimator("unconstrained", burn_in=max(p) + 12 * max(sp), start_grid=_COARSE_GRID)
     ranked = search.holdout_search(stores, STORE, arima.order_grid(p, [1], q, sp, [1], sq), holdout, how=how)
+    ranked = outputs.report_unconverged(ranked, [*STORE, "p", "q", "sp", "sq"])
     columns = ["p", "q", "sp", "sq", "nobs", *arima.first_coefficients(*FACTORS), "sigma2", "aic", "rmse", "place"]
     return _publish_ranking(outputs, ranked.select("store_id", *columns))
 
@@ -135,26 +129,28 @@ def furniture_sales_forecast(
 ) -> DataFrame:
     """From raw order lines to a seasonal ARIMA forecast of each store's mean daily furniture sales.
 
-    The lines' date range and missing values are stored as ``input_profile``.
+    The lines' date range and missing values are stored as ``input_profile``, and the stores whose error has no true
+    minimum as ``not_converged``.
     """
     outputs = Outputs(spark, "furniture_sales_forecast", output_dir)
     lines = inputs.order_lines(spark, data_dir, "Furniture")
     nulls = {f"null_{name}": F.count_if(F.isnull(name)) for name in ("store_id", "order_date", "amount")}
     profile = named(n_lines=F.count("*"), first_date=F.min("order_date"), last_date=F.max("order_date"), **nulls)
-    outputs.table("input_profile").append(lines.agg(*profile))
+    outputs.publish("input_profile", lines.agg(*profile))
 
     stores = packed.pack(daily_mean_of_totals(lines, STORE, "order_date", "amount"), STORE, fill=0.0)
     stores = packed.hold_out(outputs.report_skipped(at_least(stores, 24 + holdout), STORE), holdout)
     how = Estimator("unconstrained", start_grid=_FINE_GRID)
     models = arima.fit(arima.with_orders(stores, STORE, [Order(1, 1, 1, 0, 1, 0)]), how=how)
-    return _forecast_beside_holdout(models, STORE, horizon, *arima.first_coefficients("ar", "ma"))
+    models = outputs.report_unconverged(models, STORE)
+    return forecast_beside_holdout(models, STORE, horizon, *arima.first_coefficients("ar", "ma"))
 
 
 def sarima_fitted_residuals(spark: SparkSession, data_dir: str, min_months: int = 48) -> DataFrame:
     """One-step predictions and residuals of a (1,1,1)(1,1,1) seasonal ARIMA for each monthly series."""
     varies = ~arrays.is_constant_after("values", 1, 12)
     series = inputs.monthly_series(spark, data_dir).where((F.col("n") >= min_months) & varies)
-    models = arima.fit(arima.with_orders(series, SERIES, [Order(1, 1, 1, 1, 1, 1)]), how=_THOROUGH_SEASONAL)
+    models = arima.fit(arima.with_orders(series, SERIES, [Order(1, 1, 1, 1, 1, 1)]), how=THOROUGH_SEASONAL)
     months = packed.unpack(arima.residuals(models), [*SERIES, *FACTORS], observed="observed", residual="values")
     fitted = (F.col("observed") - F.col("residual")).alias("fitted")
     coefficients = arima.first_coefficients(*FACTORS)
@@ -166,14 +162,19 @@ def sarima_saved_model_forecast(
 ) -> DataFrame:
     """Store a seasonal ARIMA per monthly series, then forecast its held-out months from the store alone.
 
-    A repeated run fits only the series that have no stored model yet.
+    A model is stored with the end and a digest of its training months. A repeated run fits only the series that have
+    no model for their present training months, so new months, revisions or another holdout never meet a stale one.
     """
-    table = Outputs(spark, "sarima_saved_model_forecast", output_dir).table("models")
-    series = checkpoint(packed.hold_out(inputs.monthly_series(spark, data_dir), holdout).where(F.col("n") >= 36))
-    unfitted = arima.with_orders(table.unseen(series.drop("held_out"), SERIES), SERIES, [Order(1, 1, 1, 1, 0, 0)])
-    table.append(arima.fit(unfitted, how=Estimator("unconstrained", start_grid=_WIDE_GRID)).drop("values"))
-    models = table.read().join(series.select(*SERIES, "held_out"), list(SERIES))
-    return _forecast_beside_holdout(models, SERIES, holdout, *arima.first_coefficients("ar", "ma", "sar"))
+    outputs = Outputs(spark, "sarima_saved_model_forecast", output_dir)
+    table, identity = outputs.table("models"), [*SERIES, "last_period", "training_digest"]
+    # In single precision, since the last digit of a monthly mean depends on the order of its rows.
+    digest = F.xxhash64(F.col("values").cast("array<float>"))
+    series = packed.hold_out(inputs.monthly_series(spark, data_dir), holdout).where(F.col("n") >= 36)
+    series = checkpoint(series.withColumns({"last_period": packed.last_period(), "training_digest": digest}))
+    unfitted = arima.with_orders(table.unseen(series.drop("held_out"), identity), SERIES, [Order(1, 1, 1, 1, 0, 0)])
+    table.append(arima.fit(unfitted, how=Estimator("unconstrained", start_grid=WIDE_GRID)).drop("values"))
+    models = outputs.report_unconverged(table.read().join(series.select(*identity, "held_out"), identity), SERIES)
+    return forecast_beside_holdout(models, SERIES, holdout, *arima.first_coefficients("ar", "ma", "sar"))
 
 
 def search_interest_forecast(
@@ -181,7 +182,8 @@ def search_interest_forecast(
 ) -> DataFrame:
     """Search 96 seasonal ARIMA orders for each keyword of the monthly downloads, and forecast with the best.
 
-    Also stores the whole ``leaderboard`` and the ``residual_diagnostics`` of each winner.
+    Also stores the ``residual_diagnostics`` of each winner, and the whole ``leaderboard``, in which every AIC comes
+    from the exact likelihood of the same months.
     """
     outputs = Outputs(spark, "search_interest_forecast", output_dir)
     keys = EXPORT_COLUMN
@@ -190,35 +192,40 @@ def search_interest_forecast(
     series = outputs.report_skipped(packed.screen(series, constant=arrays.is_constant("values")), keys)
 
     orders = arima.order_grid(p=range(1, 5), d=[1], q=range(1, 5), sp=range(3), sd=[1], sq=range(2))
-    how = Estimator("conditional", tolerance=1e-7, descents=3)
-    ranked = checkpoint(search.holdout_search(series, keys, orders, holdout, how=how))
-    leaderboard = ranked.select(*keys, *ORDER_COLUMNS, "aic", "rmse", "status", "converged", "place")
-    outputs.table("leaderboard").append(leaderboard)
+    ranked = checkpoint(search.holdout_search(series, keys, orders, holdout, how=SEASONAL_SEARCH))
+    outputs.publish("leaderboard", ranked.select(*keys, *ORDER_COLUMNS, "nobs", "aic", "rmse", "status", "place"))
 
     winners = ranked.where(F.col("place") == 1)
-    outputs.table("residual_diagnostics").append(diagnose(arima.residuals(winners), keys))
-    return _forecast_beside_holdout(winners, keys, horizon, "p", "q", "sp", "sq", F.concat(*FACTORS).alias("coefs"))
+    outputs.publish("residual_diagnostics", diagnose(arima.residuals(winners), keys))
+    return forecast_beside_holdout(winners, keys, horizon, "p", "q", "sp", "sq", F.concat(*FACTORS).alias("coefs"))
 
 
-def auto_arima_daily(spark: SparkSession, data_dir: str, max_p: int = 6, max_q: int = 3) -> DataFrame:
+def auto_arima_daily(
+    spark: SparkSession, data_dir: str, max_p: int = 6, max_q: int = 3, start_p: int = 0, start_q: int = 0
+) -> DataFrame:
     """A stepwise search for the ARIMA model of each district's daily births, with every model tried."""
     districts = inputs.birth_series(spark, data_dir).where((F.col("n") >= 30) & ~arrays.is_linear("values"))
     mu = F.when(F.col("with_mean"), F.col("mu")).alias("mu")
     tried = F.transform("tried", lambda model: model.dropFields("sp", "sq")).alias("tried")
-    chosen = auto_arima(districts, DISTRICT, max_p, max_q)
+    chosen = auto_arima(districts, DISTRICT, max_p, max_q, start_p=start_p, start_q=start_q)
     return chosen.select("district_id", "n", "d", "p", "q", "ar", "ma", mu, "sigma2", "loglik", "aic", tried)
 
 
 def auto_arima_seasonal(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_p: int = 4, max_q: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_p: int = 4,
+    max_q: int = 3,
+    start_p: int = 0,
+    start_q: int = 0,
 ) -> DataFrame:
     """A stepwise search for the seasonal ARIMA model of each monthly series, with every model tried.
 
-    Models are fitted by the conditional likelihood over all months, so that every AIC covers the same data.
+    Every AIC comes from the exact likelihood of all the differenced months.
     """
     series = packed.screen(at_least(inputs.monthly_series(spark, data_dir), 36), linear=arrays.is_linear("values"))
     series = Outputs(spark, "auto_arima_seasonal", output_dir).report_skipped(series, SERIES)
-    how = Estimator("conditional", burn_in=0, tolerance=1e-7, descents=2)
-    chosen = auto_arima(series, SERIES, max_p, max_q, season=12, how=how)
+    chosen = auto_arima(series, SERIES, max_p, max_q, season=12, how=SEASONAL_SEARCH, start_p=start_p, start_q=start_q)
     model = [*ORDER_COLUMNS, *FACTORS, "mu", "sigma2", "loglik", "aic", "converged"]
     return chosen.select("series_id", "n", *model, "tried")

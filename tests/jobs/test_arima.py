@@ -8,6 +8,7 @@ import pytest
 from panelcast.plans import arima
 from tests import brute_force
 from tests.brute_force import Z, conditional_shocks, differenced, exact_fit, is_constant, lag_polynomials, rmse
+from tests.support import planted_tables
 
 COARSE_GRID = (-0.5, 0, 0.5)
 
@@ -57,7 +58,7 @@ def test_arima_model_table(tables):
 def test_arima_coefficients_come_with_their_significance(built, tmp_path):
     models = built.run(arima.arima_model_table, output_dir=str(tmp_path))
     terms = pd.read_parquet(tmp_path / "coefficients")
-    assert len(terms) == (models.p + models.q + (models.d == 0)).sum()
+    assert len(terms) == (models.p + models.q + (models.d == 0) + 1).sum()
     slope = terms.query("series_id == 1 and p == 1").iloc[0]
     assert slope.std_error == pytest.approx(math.sqrt((1 - slope.estimate**2) / 109), rel=0.05)
     assert slope.term == "ar1" and slope.p_value < 0.001 and slope.lower_bound < slope.estimate < slope.upper_bound
@@ -194,6 +195,9 @@ def test_search_interest_forecast(tables, tmp_path):
         assert len(leaderboard) == 96 and leaderboard.rmse.min() == model.rmse
         assert len(model.coefs) == model.p + model.q + model.sp + model.sq
         factors = dict(zip(("ar", "ma", "sar", "sma"), np.split(model.coefs, np.cumsum([model.p, model.q, model.sp]))))
+        loglik = exact_fit(differenced(y[:-24], 1, 12), *lag_polynomials(**factors)).loglik
+        assert set(leaderboard.nobs.dropna()) == {len(y) - 37}
+        assert leaderboard.query("place == 1").aic.item() == pytest.approx(2 * (len(model.coefs) + 1 - loglik), 1e-4)
         burn_in = model.p + 12 * model.sp
         forecast = checked_conditional_forecast(y[:-24], (1, 12), burn_in, factors, model.sigma2, (), 50)
         assert_forecast_rows(rows, y, 24, *forecast)
@@ -249,6 +253,54 @@ def test_auto_arima_seasonal(tables):
         if not w.any():
             assert (model.p, model.q, model.sp, model.sq, model.sigma2) == (0, 0, 0, 0, 0)
             continue
-        shocks = conditional_shocks(w - model.mu, *lag_polynomials(model.ar, model.ma, model.sar, model.sma), 0)
-        assert model.loglik == pytest.approx(-len(w) * (math.log(2 * math.pi * np.mean(shocks**2)) + 1) / 2)
+        fit = exact_fit(w, *lag_polynomials(model.ar, model.ma, model.sar, model.sma), model.with_mean)
+        assert (model.loglik, model.mu) == pytest.approx((fit.loglik, fit.mean), rel=1e-4)
         assert_stepwise_optimum(model, {"p": 4, "q": 3, "sp": 2, "sq": 2})
+
+
+def test_the_seasonal_search_recovers_a_planted_order(spark, tmp_path):
+    random, months = np.random.default_rng(0), pd.date_range("1990-01", periods=360, freq="MS")
+    responses = brute_force.responses(*lag_polynomials(ar=[-0.5], sar=[0.6]), 200)
+    series = (100 + np.convolve(random.normal(size=559), responses, "valid") for _ in range(12))
+    frame = pd.concat(pd.DataFrame({"series_id": k, "month_date": months, "amount": y}) for k, y in enumerate(series))
+    found = planted_tables(spark, tmp_path, monthly_series=frame).run(arima.auto_arima_seasonal, start_p=3, start_q=2)
+    orders = found[["p", "d", "q", "sp", "sd", "sq"]].value_counts()
+    assert orders.index[0] == (1, 0, 0, 1, 0, 0) and orders.iloc[0] >= 5
+    assert (found.sp >= 1).all() and (found.p + found.q >= 1).all()
+    assert all(any((model["p"], model["q"]) == (3, 2) for model in tried) for tried in found.tried)
+
+
+def is_conditional_minimum(w, factors, burn_in):
+    """Whether no small step, along any axis or diagonal, and no Newton step lowers the mean squared shock."""
+    cuts = np.cumsum([len(values) for values in factors.values()])[:-1]
+
+    def error(point):
+        model = lag_polynomials(**dict(zip(factors, np.split(point, cuts))))
+        return np.mean(conditional_shocks(w, *model, burn_in) ** 2)
+
+    point = np.concatenate(list(factors.values()))
+    steps = np.full(len(point), 1e-6)
+    slopes = np.array([error(point + move) - error(point - move) for move in np.diag(steps)]) / (2 * steps)
+    newton = np.linalg.lstsq(brute_force.hessian(error, point, 10 * steps), slopes)[0]
+    moves = [*itertools.product((-1e-4, 0, 1e-4), repeat=len(point)), *np.outer([1, 0.01, -0.01], newton)]
+    return min(error(point - move) for move in moves) >= error(point) * (1 - 2e-6)
+
+
+def test_a_fit_without_a_true_minimum_is_reported(spark, tmp_path):
+    # Differencing white noise puts a unit root into the moving average, beyond which the error often keeps falling.
+    random, months = np.random.default_rng(0), pd.date_range("2019-01", periods=48, freq="MS")
+    days = pd.date_range(months[0], months[-1] + pd.offsets.MonthEnd())
+    stores = {store: pd.Series(random.normal(100, 10, 48), months) for store in range(60)}
+    lines = pd.concat(
+        pd.DataFrame({"store_id": store, "category": "Furniture", "order_date": days, "amount": y.asof(days)})
+        for store, y in stores.items()
+    )
+    tables = planted_tables(spark, tmp_path, store_orders=lines)
+    models = tables.run(arima.furniture_sales_forecast, output_dir=str(tmp_path)).query("step == 1")
+    reported = set(pd.read_parquet(tmp_path / "not_converged").store_id)
+    assert 0 < len(reported) < 30
+    for model in models.itertuples():
+        w = differenced(stores[model.store_id][:-12], 1, 12)
+        on_limit = abs(model.ma1) ** (len(w) - 2) > 990
+        assert model.store_id in reported or not on_limit
+        assert model.store_id in reported or is_conditional_minimum(w, {"ar": [model.ar1], "ma": [model.ma1]}, 1)
