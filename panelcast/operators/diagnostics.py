@@ -1,21 +1,24 @@
 """The tables behind the usual diagnostic charts of a series or of a model's residuals."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.functions.columns import bind
+from panelcast.functions.columns import bind, record
 from panelcast.functions.distributions import normal_quantile
 from panelcast.functions.numbers import unit_scale
 from panelcast.kernels.ragged import TILE_SIZE
-from panelcast.operators.autocorrelation import by_lag, correlogram, half_length_lags
+from panelcast.operators.autocorrelation import bartlett_band, by_lag, correlogram, half_length_lags
 from panelcast.operators.packed import map_series, varying
 from panelcast.operators.stationarity import adf_test
 
+# A value this close below the edge of a histogram bin counts as lying on it.
+_ON_EDGE = 1e-9
+
 
 def diagnose(series: DataFrame, carried: Sequence[str], max_lag: int = 40) -> DataFrame:
     """One row per packed series and lag, with ``acf``, ``pacf``, their bands and the unit-root test.
@@ -36,16 +39,20 @@ def _kernel_density(z: np.ndarray) -> tuple[np.ndarray]:
     return (heights / (bandwidth * math.sqrt(2 * math.pi)),)
 
 
+def _distribution(residuals: DataFrame) -> DataFrame:
+    """Add the root mean square, the sorted residuals in that unit, their density and their range."""
+    scaled = bind(residuals, _rms=F.sqrt(arrays.sum_of_squares("values") / F.col("n")))
+    scaled = bind(scaled, std_residual=F.sort_array(F.transform("values", lambda e: e / F.col("_rms"))))
+    curves = map_series(scaled, _kernel_density, "density array<double>", "std_residual")
+    return bind(curves, _low=F.array_min("std_residual"), _high=F.array_max("std_residual"))
+
+
 def normality_plot(residuals: DataFrame, carried: Sequence[str], bins: int = 10) -> DataFrame:
     """One row per residual, in rising order: the data of a Q-Q plot, a histogram and a density curve.
 
     ``residuals`` are packed series. They are divided by their root mean square; constant ones are left out.
     """
-    scaled = bind(varying(residuals), _rms=F.sqrt(arrays.sum_of_squares("values") / F.col("n")))
-    scaled = bind(scaled, std_residual=F.sort_array(F.transform("values", lambda e: e / F.col("_rms"))))
-    curves = map_series(scaled, _kernel_density, "density array<double>", "std_residual")
-    curves = bind(curves, _low=F.array_min("std_residual"), _high=F.array_max("std_residual"))
-    curves = curves.withColumn("place", arrays.count_up(F.col("n")))
+    curves = _distribution(varying(residuals)).withColumn("place", arrays.count_up(F.col("n")))
     points = curves.select(*carried, "n", "_low", "_high", F.inline(F.arrays_zip("place", "std_residual", "density")))
     position = unit_scale(F.col("std_residual"), F.col("_low"), F.col("_high"))
     return points.select(
@@ -56,3 +63,55 @@ def normality_plot(residuals: DataFrame, carried: Sequence[str], bins: int = 10)
         F.least(F.floor(position * bins) + 1, F.lit(bins)).cast("int").alias("histogram_bin"),
         "density",
     )
+
+
+def residual_charts(residuals: DataFrame, carried: Sequence[str], bins: int = 10, max_lag: int = 30) -> DataFrame:
+    """The five usual charts of packed residuals, in one table of ``chart``, ``point_no``, ``x``, ``value``, ``band``.
+
+    Residuals are divided by their root mean square. ``residual`` shows them in time order, ``qq`` against normal
+    quantiles, and ``density`` their kernel density. ``histogram`` has the lower edge of each bin as ``x``, and ``acf``
+    its Bartlett ``band``. Constant residuals are left out.
+    """
+    n, nothing = F.col("n"), F.lit(None).cast("double")
+
+    def chart(name: str, points: Column | int, **fields: Callable[[Column], Column]) -> Column:
+        def point(k: Column) -> Column:
+            drawn = {field: fields[field](k) if field in fields else nothing for field in ("x", "value", "band")}
+            return record(chart=name, point_no=k, **drawn)
+
+        return F.transform(arrays.count_up(points), point)
+
+    def kth(array: str) -> Callable[[Column], Column]:
+        return lambda k: F.element_at(array, k)
+
+    def edge(k: Column) -> Column:
+        return F.col("_low") + (k - 1) * (F.col("_high") - F.col("_low")) / bins
+
+    def from_bin(k: Column) -> Column:
+        return F.when(k <= bins, F.size(F.filter("std_residual", lambda z: z >= edge(k) - _ON_EDGE))).otherwise(0.0)
+
+    charts = F.concat(
+        chart("residual", n, value=lambda k: F.element_at("values", k) / F.col("_rms")),
+        chart("qq", n, x=lambda k: k / (n + 1), value=kth("std_residual")),
+        chart("density", n, x=kth("std_residual"), value=kth("density")),
+        chart("histogram", bins, x=edge, value=lambda k: from_bin(k) - from_bin(k + 1)),
+        chart("acf", F.size("acf") - 1, value=lambda k: F.get("acf", k), band=bartlett_band),
+    )
+    points = _distribution(correlogram(residuals, max_lag)).select(*carried, F.inline(charts))
+    return points.withColumn("x", F.when(F.col("chart") == "qq", normal_quantile(F.col("x"))).otherwise(F.col("x")))
+
+
+def residual_tests(residuals: DataFrame) -> DataFrame:
+    """Add the statistics ``ljung_box``, for autocorrelation at lag 1, and ``jarque_bera``, for normality."""
+    n, centred = F.col("n"), F.col("_centred")
+
+    def moment(power: int) -> Column:
+        return arrays.mean(F.transform(centred, lambda e: F.pow(e, power)))
+
+    first_lag = F.try_divide(arrays.dot(centred, F.slice(centred, 2, n)), n * moment(2))
+    skewness, kurtosis = (F.try_divide(moment(power), F.pow(moment(2), power / 2)) for power in (3, 4))
+    return bind(
+        bind(residuals, _centred=arrays.centred("values")),
+        ljung_box=F.try_divide(first_lag**2 * n * (n + 2), n - 1),
+        jarque_bera=(skewness**2 + (kurtosis - 3) ** 2 / 4) * n / 6,
+    ).drop("_centred")

@@ -14,10 +14,12 @@ from panelcast.plans import (
     loading,
     profiling,
     resampling,
+    sales,
     scoring,
     shaping,
     smoothing,
     streams,
+    summaries,
 )
 
 _MODULES = (
@@ -32,6 +34,8 @@ _MODULES = (
     scoring,
     forecasting,
     arima,
+    summaries,
+    sales,
     streams,
 )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
-from panelcast.functions.frequencies import HOUR, QUARTER_END
+from panelcast.functions.frequencies import HOUR, QUARTER_END, frequency
 from panelcast.functions.numbers import is_flat, stabilize
 from panelcast.operators import decompose, packed, windows
 from panelcast.operators.panel import series_length
@@ -32,6 +32,19 @@ def decompose_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monthly_decomposition(spark, data_dir, "multiplicative")
 
 
+def decompose_daily_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily births and weekly search interest as trend, residual and a season of 7 days or 52 weeks."""
+
+    def split(source: str, table: str, key: str, date: str, value: str, alias: str) -> DataFrame:
+        panel = to_panel(read_table(spark, data_dir, table), [key], date, value, alias)
+        series = named(source=F.lit(source), series_key=F.col(key).cast("string"))
+        observation = named(period_date=frequency(alias).label("period"), observed=F.col("value"))
+        return decompose.classical(panel, [key], decompose.USUAL_SEASON[alias]).select(*series, *observation, *_PARTS)
+
+    births = split("births", "daily_births", "district_id", "birth_date", "births", "D")
+    return births.union(split("interest", "search_interest", "keyword", "week_date", "interest", "W"))
+
+
 def traffic_hourly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hourly mean traffic as trend plus daily pattern plus residual."""
     hours = to_panel(inputs.traffic_readings(spark, data_dir), SITE, "counted_at", "vehicles", HOUR)

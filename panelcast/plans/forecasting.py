@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from panelcast.functions import arrays
 from panelcast.functions.columns import named, stack
 from panelcast.functions.frequencies import DAY, MONTH
+from panelcast.functions.numbers import finite
 from panelcast.models import autoregression, evaluation, holt_winters, selection
+from panelcast.models.archive import ForecastArchive, accuracy_by_step
 from panelcast.models.arima import Estimator, Order
 from panelcast.models.forecast import forecast_linear, forecast_rows
 from panelcast.models.holt_winters import Smoother
 from panelcast.models.refresh import ModelStore
-from panelcast.operators.packed import hold_out, screen
-from panelcast.operators.resample import to_panel
+from panelcast.operators.packed import hold_out, pack, screen
+from panelcast.operators.resample import aggregate_periods, to_panel
 from panelcast.plans import inputs
 from panelcast.plans.inputs import DISTRICT, SERIES, at_least, month_date
 from panelcast.plans.outputs import Outputs
@@ -48,9 +50,9 @@ def holt_winters_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: int = 36
 ) -> DataFrame:
     """Fit additive Holt-Winters to each monthly series without its last months, and measure the errors there."""
-    series = at_least(inputs.monthly_series(spark, data_dir), 24 + holdout)
-    series = Outputs(spark, "holt_winters_holdout", output_dir).report_skipped(series, SERIES)
-    models = holt_winters.fit(spread(hold_out(series, holdout), *SERIES), ADDITIVE_HOLT_WINTERS)
+    outputs = Outputs(spark, "holt_winters_holdout", output_dir)
+    series = outputs.report_skipped(at_least(inputs.monthly_series(spark, data_dir), 24 + holdout), SERIES)
+    models = outputs.report_unconverged(holt_winters.fit(hold_out(series, holdout), ADDITIVE_HOLT_WINTERS), SERIES)
     errors = evaluation.forecast_errors(holt_winters.forecast(models, ADDITIVE_HOLT_WINTERS, holdout))
     held_out = named(test_mean=arrays.mean("held_out"), test_std=arrays.sample_std("held_out"))
     return errors.select("series_id", F.col("n").alias("n_train"), *_SMOOTHING_FIT, "mae", "mse", "rmse", *held_out)
@@ -60,9 +62,9 @@ def holt_winters_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 36
 ) -> DataFrame:
     """Fit additive Holt-Winters to each whole monthly series and forecast the coming months."""
-    series = at_least(inputs.monthly_series(spark, data_dir), 24)
-    series = Outputs(spark, "holt_winters_forecast", output_dir).report_skipped(series, SERIES)
-    models = holt_winters.fit(spread(series, *SERIES), ADDITIVE_HOLT_WINTERS)
+    outputs = Outputs(spark, "holt_winters_forecast", output_dir)
+    series = outputs.report_skipped(at_least(inputs.monthly_series(spark, data_dir), 24), SERIES)
+    models = outputs.report_unconverged(holt_winters.fit(series, ADDITIVE_HOLT_WINTERS).drop("values"), SERIES)
     months = forecast_rows(holt_winters.forecast(models, ADDITIVE_HOLT_WINTERS, horizon), [*SERIES, *_SMOOTHING_FIT])
     return months.select("series_id", "step", month_date(), "forecast", *_SMOOTHING_FIT)
 
@@ -126,6 +128,21 @@ def ar_model_refresh(
     )
 
 
+def forecast_accuracy_tracking(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 13
+) -> DataFrame:
+    """Archive the forecast that each month would have issued, and track its errors and coverage by months ahead.
+
+    A run into the same folder adds only new months' forecasts to the table ``forecasts``. Months that were merely
+    filled in are not scored.
+    """
+    table = Outputs(spark, "forecast_accuracy_tracking", output_dir).table("forecasts")
+    archive = ForecastArchive(table, SERIES, SEASONAL_LAGS, horizon, min_periods=36)
+    reports = read_table(spark, data_dir, "monthly_series")
+    actuals = aggregate_periods(reports, SERIES, "month_date", MONTH, {"value": F.avg(finite("amount"))})
+    return accuracy_by_step(archive.update(pack(actuals, SERIES)), actuals, SERIES)
+
+
 def best_model_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 12
 ) -> DataFrame:
@@ -133,7 +150,7 @@ def best_model_forecast(
 
     A random walk competes too, so that no model is chosen that does worse than repeating the last value. The
     backtest holds out as many months as will be forecast. It is stored as ``leaderboard``, beside
-    ``forecasts`` and the ``skipped`` series.
+    ``forecasts``, the ``skipped`` series and the winners whose refit is ``not_converged``.
     """
     families = {
         "random_walk": selection.arima_forecaster(Order(0, 1, 0), min_periods=2),
@@ -146,6 +163,7 @@ def best_model_forecast(
     series = outputs.report_skipped(at_least(inputs.monthly_series(spark, data_dir), 12 + horizon), SERIES)
     leaderboard = outputs.publish("leaderboard", selection.backtest(series, SERIES, families, horizon))
     winners = selection.forecast_winners(leaderboard, SERIES, families, horizon)
+    winners = outputs.report_unconverged(winners, [*SERIES, "model"])
     winner = [*SERIES, "model", "backtest_rmse"]
     months = forecast_rows(winners.withColumnRenamed("rmse", "backtest_rmse"), winner)
     months = months.select(*winner, "step", month_date(), *_INTERVAL)

@@ -107,6 +107,26 @@ def test_ar_subset_forecast(tables):
     assert_rows(tables.run(forecasting.ar_subset_forecast), expected)
 
 
+def test_forecast_accuracy_tracking(tables):
+    lags, scored = (1, 2, 3, 12, 13, 14), []
+    reports = tables["monthly_series"].dropna(subset="amount")
+    observed = set(zip(reports.series_id, reports.month_date.dt.to_period("M").dt.start_time))
+    for key, y in tables.monthly.items():
+        for n in range(36, len(y)):
+            fit = autoregression(y[:n], lags)
+            if not fit or fit.perfect:
+                continue
+            steps = zip(y[n:].items(), *ar_forecast(y[:n], lags, fit, 13))
+            for step, ((month, actual), value, deviation) in enumerate(steps, 1):
+                if (key, month) in observed:
+                    scored.append((key, step, value - actual, abs(value - actual) <= Z * deviation))
+    expected = [
+        (*key, len(x), x.e.mean(), x.e.abs().mean(), (x.e**2).mean() ** 0.5, x.covered.mean())
+        for key, x in pd.DataFrame(scored, columns=["key", "step", "e", "covered"]).groupby(["key", "step"])
+    ]
+    assert_rows(tables.run(forecasting.forecast_accuracy_tracking), expected, atol=1e-6, rtol=1e-6)
+
+
 def test_skipped_series_are_reported_with_a_reason(built, tmp_path):
     forecast = built.run(forecasting.ar_subset_forecast, output_dir=str(tmp_path))
     reasons = pd.read_parquet(tmp_path / "skipped").set_index("series_id").skip_reason

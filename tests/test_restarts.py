@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import arima, forecasting, loading, scoring, streams
-from panelcast.sources.store import BatchTable
+from panelcast.sources.store import BatchTable, KeyedTable
 from panelcast.sources.tables import SCHEMAS
 from panelcast.streaming.aggregates import resample_stream
 from panelcast.streaming.feeds import read_feed
 from panelcast.streaming.smoothing import SmoothingJob
-from tests.support import assert_rows
+from panelcast.streaming.trend import trend_score_stream
+from tests.support import assert_rows, plan_of, planted_tables
 
 # Each job, with the numbers of writes after which successive runs are stopped.
 STOPS = [
@@ -21,6 +22,7 @@ STOPS = [
     (loading.interest_history_upsert, [1, 2]),
     (scoring.seasonality_report_run, [2, 3]),
     (forecasting.ar_model_refresh, [1, 3]),
+    (forecasting.forecast_accuracy_tracking, [1]),
     (arima.sarima_saved_model_forecast, [1]),
     (streams.stream_export_ingest, [3, 2]),
     (streams.stream_hourly_traffic, [5]),
@@ -76,6 +78,55 @@ def test_stored_models_are_not_fitted_again(built, tmp_path):
     assert set(pd.read_parquet(tmp_path / "models").batch) == {0}
 
 
+def test_stored_models_never_meet_other_training_months(built, tmp_path):
+    earlier = built["monthly_series"].query("month_date < '2023-10-01'")
+    job, folder = arima.sarima_saved_model_forecast, str(tmp_path / "out")
+    planted_tables(built.spark, tmp_path, monthly_series=earlier).run(job, output_dir=folder)
+    for holdout in (48, 24):
+        assert_rows(built.run(job, output_dir=folder, holdout=holdout), built.run(job, holdout=holdout))
+    revised = planted_tables(built.spark, tmp_path / "revised", monthly_series=earlier.eval("amount = 2 * amount"))
+    assert_rows(revised.run(job, output_dir=folder), revised.run(job))
+
+
+def test_the_forecast_archive_takes_only_new_origins(built, tmp_path):
+    job, folder = forecasting.forecast_accuracy_tracking, str(tmp_path / "out")
+    reports = built["monthly_series"].dropna(subset="amount")
+    cut = reports.month_date.median().replace(day=1).normalize()
+    planted_tables(built.spark, tmp_path, monthly_series=reports[reports.month_date < cut]).run(job, output_dir=folder)
+    for _ in range(2):
+        assert_rows(built.run(job, output_dir=folder), built.run(job), rtol=1e-6)
+    archive = pd.read_parquet(tmp_path / "out/forecasts")
+    assert set(archive.batch) == {0, 1} and not archive.duplicated(["series_id", "origin", "step"]).any()
+
+
+def test_a_rerun_replaces_its_reports(built, tmp_path):
+    def stored_sizes():
+        built.run(arima.sarima_grid_search, output_dir=str(tmp_path), sp=[0], sq=[0])
+        return [len(pd.read_parquet(tmp_path / name)) for name in ("skipped", "leaderboard", "best_orders")]
+
+    first = stored_sizes()
+    assert min(first) > 0 and stored_sizes() == first
+
+
+def test_a_batch_of_one_series_touches_only_its_own_state(spark, tmp_path):
+    def reading(number, site, hour):
+        time = dt.datetime(2020, 1, 1) + dt.timedelta(hours=hour)
+        return number, site, time, 1.0, time
+
+    feed, schema = BatchTable(spark, str(tmp_path / "feed")), SCHEMAS["traffic_counts"]
+    job = SmoothingJob(spark, str(tmp_path / "means"), streams.TRAFFIC_SMOOTHING)
+    for rows in ([*(reading(site, site, 0) for site in range(50)), reading(50, 7, 30)], [reading(51, 7, 60)]):
+        feed.append(spark.createDataFrame(rows, schema))
+        stream = read_feed(spark, feed.path, schema)
+        job.process(stream)
+        trend_score_stream(stream, str(tmp_path), ["site_id"], "counted_at", "vehicles", "D", 9)
+    for path in (tmp_path / "means/tails", tmp_path / "scores"):
+        assert pd.read_parquet(path).groupby("batch", observed=True).site_id.nunique().tolist() == [50, 1]
+        state = KeyedTable(spark, str(path), ["site_id"], bucket_by=["site_id"]).lookup(feed.read([1]))
+        assert "PushedFilters: [IsNotNull(_bucket), EqualTo(_bucket," in plan_of(state) and state.count() == 1
+    assert pd.read_parquet(tmp_path / "means/frontier/batch=1").open_batches[0].tolist() == [1]
+
+
 def test_a_delivery_refits_only_the_series_it_touches(built, tmp_path):
     result = built.run(forecasting.ar_model_refresh, output_dir=str(tmp_path))
     assert set(result.outcome) == {"kept", "inserted", "updated"}
