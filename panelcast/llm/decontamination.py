@@ -24,9 +24,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelcast.functions.columns import named
 from panelcast.llm.batches import chunks, expand, offsets_of, owners_of, sorted_set
 from panelcast.llm.bm25 import FULL_SCORE, BlockMaxIndex
-from panelcast.llm.frames import broadcast_with_code, id_and_text, one_per_id, text_of, with_group_totals, without_ids
+from panelcast.llm.frames import broadcast_with_code, id_and_text, one_per_id, text_of, without_ids
 from panelcast.llm.words import letter_or_digit, span_hashes, split_words
 from panelcast.operators.long_series import running_sums
+from panelcast.operators.skew import with_group_totals
 from panelcast.workspace import checkpoint
 
 K1, B = 1.2, 0.75  # BM25's usual constants

@@ -24,10 +24,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import named
+from panelcast.functions.columns import named, private_name
 from panelcast.llm import golomb
 from panelcast.llm.batches import chunks, offsets_of, rows_of, run_starts
-from panelcast.llm.frames import bytes_of, one_per_id, private_name, text_of
+from panelcast.llm.frames import bytes_of, one_per_id, text_of
 from panelcast.sources.filesystem import FileSystem, open_in_python
 from panelcast.workspace import checkpoint, run_folder, task_count
 

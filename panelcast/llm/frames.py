@@ -1,25 +1,18 @@
-"""DataFrame steps that the corpus operators share: clean input, and joins that stay even under hot keys."""
+"""DataFrame steps that the corpus operators share: clean input, and joins that spare whole texts a shuffle."""
 
 import pickle
-import uuid
-from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import named
-from panelcast.workspace import checkpoint, task_count
+from panelcast.functions.columns import named, private_name
+from panelcast.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.panelcast.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
 
 
-def private_name(purpose: str) -> str:
-    """A name for a working column that cannot clash with any of the caller's."""
-    return f"_{purpose}_{uuid.uuid4().hex[:12]}"
-
-
 def text_of(name: str) -> Column:
     """A column as text that Python can decode: null becomes empty, and malformed bytes become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
@@ -88,31 +81,3 @@ def id_and_text(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The documents of ``rows`` as ``id`` and ``text``: ids are unique, and neither column is null."""
     documents = one_per_id(rows.select(id_col, text_col), id_col, text_col)
     return documents.select(*named(id=F.col(id_col).cast("long"), text=text_of(text_col)))
-
-
-def _lane_of(rows: DataFrame, salt: str) -> Column:
-    """Deal rows into as many lanes as a shuffle has tasks."""
-    return F.pmod(F.xxhash64(salt), F.lit(task_count(rows.sparkSession))).cast("int")
-
-
-def with_group_totals(rows: DataFrame, keys: Sequence[str], salt: str, **totals: Column) -> DataFrame:
-    """Add aggregates over each row's group, as a window would, but without bringing a group into one task.
-
-    The totals are combined on the map side, and handed back once to every lane in which the group has rows.
-    ``salt`` names a column that varies within a group. ``rows`` are read twice, and keys must not be null.
-    """
-    lane = private_name("lane")
-    laned = rows.withColumn(lane, _lane_of(rows, salt))
-    groups = laned.groupBy(*keys).agg(*named(**totals), F.collect_set(lane).alias(lane))
-    return laned.join(groups.withColumn(lane, F.explode(lane)), [*keys, lane]).drop(lane)
-
-
-def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
-    """Join one row of ``facts`` per key onto ``rows``, in which a key may be hot.
-
-    A fact is copied only to the lanes in which its key has rows, so that rare keys cost nothing extra.
-    """
-    lane = private_name("lane")
-    laned = rows.withColumn(lane, _lane_of(rows, salt))
-    copies = laned.select(*keys, lane).distinct().join(facts, list(keys))
-    return laned.join(copies, [*keys, lane], how).drop(lane)

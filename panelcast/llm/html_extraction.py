@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
 from panelcast.llm.batches import chunks, rows_of
-from panelcast.llm.frames import fits_broadcast, one_per_id, salted_join, text_of
+from panelcast.llm.frames import fits_broadcast, one_per_id, text_of
 from panelcast.llm.html_page import CONTAINERS, Element, Page, parse
+from panelcast.operators.skew import salted_join
 from panelcast.workspace import checkpoint
 
 INHERITED_SHARE = 0.6  # of a container's score, what the container around it gets

@@ -35,8 +35,9 @@ from panelcast.llm.batches import (
     text_buffer,
 )
 from panelcast.llm.components import connected_components, smallest_connected
-from panelcast.llm.frames import id_and_text, one_per_id, salted_join, with_group_totals, with_ids, without_ids
+from panelcast.llm.frames import id_and_text, one_per_id, with_ids, without_ids
 from panelcast.llm.words import scramble, span_hashes, split_words
+from panelcast.operators.skew import salted_join, with_group_totals
 from panelcast.workspace import checkpoint, spread
 
 SMALLEST_TILE, LARGEST_TILE = 64, 2048  # sets

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType
 
-from panelcast.functions.columns import ColumnOrName, as_column, named
-from panelcast.llm.frames import private_name
+from panelcast.functions.columns import ColumnOrName, as_column, named, private_name
 from panelcast.workspace import checkpoint, task_count
 
 RANGE_BYTES = 1 << 30

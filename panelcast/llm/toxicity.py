@@ -35,9 +35,9 @@ def train(
     """Learn from the sentences, or longer texts, that ``labels`` marks as 1 (toxic) or 0.
 
     The machine is fitted on a sample of whole, distinct texts that hold at most ``sample_bytes`` together, half for
-    each label. The sample depends on the texts alone. Null labels are ignored, and a text that has both labels is toxic.
-    If either label has no example, every text gets the same score: the smoothed share of toxic labels, which is a
-    third if there are no labels at all.
+    each label. The sample depends on the texts alone. Null labels are ignored, and a text that has both labels is
+    toxic. If either label has no example, every text gets the same score: the smoothed share of toxic labels, which is
+    a third if there are no labels at all.
     """
     if sample_bytes < 1 or landmarks < 1:
         raise ValueError("sample_bytes and landmarks must be positive")

@@ -24,7 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelcast.functions.columns import named, record
 from panelcast.llm import warc_format
 from panelcast.llm.batches import chunks, rows_of
-from panelcast.llm.frames import bytes_of, lookup_side, one_per_id, salted_join, text_of, with_group_totals
+from panelcast.llm.frames import bytes_of, lookup_side, one_per_id, text_of
+from panelcast.operators.skew import salted_join, with_group_totals
 from panelcast.sources.filesystem import FileSystem, open_in_python
 from panelcast.workspace import checkpoint, spread
 

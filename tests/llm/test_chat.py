@@ -59,9 +59,9 @@ def test_a_long_conversation_spans_tasks_and_rows(spark):
 
 def test_odd_rows(spark):
     long = prose("long", 200_000)
-    rows = [(1, None, " GPT\n", "last"), (1, 5, None, None), *[(1, -1, "Human", "<|im_end|>")] * 2, (None, 0, "user", "x")]
+    rows = [(1, None, " GPT\n", "last"), (1, 5, None, None), *[(1, -1, "Human", "<|im_end|>")] * 2]
     rows += [(key, 0, "user", text) for key, texts in {2: "ab", 3: "ba"}.items() for text in texts]
-    found = by_id(format_chats(log(spark, [*rows, (4, 0, "tool", long)])))
+    found = by_id(format_chats(log(spark, [*rows, (4, 0, "tool", long), (None, 0, "user", "x")])))
     assert found[1].text == rendered([("user", "< |im_end|>"), ("unknown", ""), ("assistant", "last")])
     assert (sorted(found), found[2].n_turns, found[2].n_copies) == ([1, 2, 4], 2, 2)
     assert found[4].text == rendered([("tool", long)])
@@ -76,4 +76,5 @@ def test_other_markers(spark):
 
 
 def test_job_matches_brute_force(spark, corpus):
-    assert_maximal(queries.maximal_chats(spark, corpus), spark.read.parquet(f"{corpus}/conversations.parquet").collect())
+    turns = spark.read.parquet(f"{corpus}/conversations.parquet").collect()
+    assert_maximal(queries.maximal_chats(spark, corpus), turns)

@@ -16,6 +16,7 @@ from tests.llm.test_warc import pages_table
 A, B, NOISE = prose("a", 30), prose("b", 20), prose("noise", 120)
 BODY = f"<h1>Title</h1><p>{A}</p><p>{B}</p>"
 MENU = "<ul>" + "<li><a href='/x'>somewhere else</a>" * 30 + "</ul>"
+SOUP = "<p> </p> <div> </div> <td> </table> <li> <article> <a href=' <!-- <svg> < > & x".split()
 
 
 def alone(page):
@@ -66,7 +67,7 @@ def test_blocks(markup, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <td> </table> <li> <article> <a href=' <!-- <svg> < > & x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_can_be_read(pieces):
     assert all(line and line == line.strip() for line in alone("".join(pieces)).splitlines())
 

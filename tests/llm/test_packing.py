@@ -18,7 +18,8 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encode(tokenizer):
-    plain = tiktoken.Encoding("plain", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=tokens.load_ranks(), special_tokens={})
+    ranks = tokens.load_ranks()
+    plain = tiktoken.Encoding("plain", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: [*plain.encode_ordinary(text or ""), tokenizer.end_of_text]
 
 

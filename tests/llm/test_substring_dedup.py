@@ -28,7 +28,9 @@ def test_lines_match_brute_force(spark):
     choose = random.Random(0)
     lines = ["on every page", *(prose(number, 1 + number % 6) + " é😀" * (number % 2) for number in range(400))]
     styles = (str, str.upper, lambda line: line.replace(" ", "\t "))
-    pages = {key: [choose.choice(styles)(line) for line in [lines[0], *choose.choices(lines, k=6)]] for key in range(120)}
+    pages = {
+        key: [choose.choice(styles)(line) for line in [lines[0], *choose.choices(lines, k=6)]] for key in range(120)
+    }
     seen, expected = set(), {}
     for key, page in pages.items():
         fresh = []
@@ -68,7 +70,8 @@ def test_passages_inside_lines_are_found_and_nothing_else_is_lost(spark):
 
 def test_odd_rows(spark):
     long = prose("long", 150_000)
-    rows = [(1, None), (2, ""), (3, "\n \n"), (4, "\n \n"), (5, "x"), (5, "x"), (None, "y"), (6, long), (7, long + "\nz")]
+    rows = [(1, None), (2, ""), (3, "\n \n"), (4, "\n \n"), (5, "x"), (5, "x"), (None, "y")]
+    rows += [(6, long), (7, long + "\nz")]
     expected = {1: "", 2: "", 3: "\n \n", 4: "\n \n", 5: "x", 6: long, 7: "z"}
     assert cleaned(spark, rows) == expected
     assert cleaned(spark, rows, min_words=30, passage_words=50) == expected
