@@ -9,12 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from panelcast.llm.batches import sorted_set, text_buffer
+from panelcast.llm.batches import expand, offsets_of, sorted_set, text_buffer
 
 VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 LARGEST_VOCABULARY_BYTES = 64 << 20
-REMEMBERED_WORDS = 500_000
 
 # How GPT-2 cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,6 +21,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Merging is quadratic in the length of a word, and the pattern's engine gives up on very long runs.
 LONGEST_WORD = 10_000
 
+# Parts the words that are encoded in one call. None of them can contain it, since texts are cut at its space.
+_BETWEEN_WORDS = "<| |>"
+
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
     """Read a vocabulary on the driver; by default, ``byte_bpe_50k.tiktoken`` in the folder ``$TOKENIZER_DIR``."""
@@ -36,35 +38,46 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 class Tokenizer:
-    """Encodes each distinct word once. No token spans a space that follows a visible ASCII character, so texts can be
-    cut there without changing their tokens. A stretch without such a space is also cut every 10,000 characters.
+    """Encodes each distinct word of a batch once.
+
+    No token spans a space that follows a visible ASCII character, so texts can be cut there without changing their
+    tokens. A stretch without such a space is also cut every 10,000 bytes, which may cost a token but loses no text.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.end_of_text = max(ranks.values()) + 1
         self.dtype = np.dtype(np.uint16 if self.end_of_text < 1 << 16 else np.uint32)
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._known: dict[str, bytes] = {}
+        self._encoding = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_BETWEEN_WORDS: self.end_of_text}
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in a row, each text followed by ``end_of_text``, and how many each text has."""
         data, offsets = text_buffer(texts)
-        spaces = np.flatnonzero(data[1:] == ord(" "))
-        cuts = sorted_set(np.concatenate([offsets, spaces[data[spaces] - 0x21 < 0x5E] + 1]))
+        cuts = _word_cuts(data, offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = pc.dictionary_encode(words)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        known = [self._known.get(word) or self._learn(word) for word in distinct]
-        tokens, word_offsets = text_buffer(pa.array(known, pa.large_binary()).take(coded.indices))
+        tokens, word_offsets = text_buffer(self._encode_each(coded.dictionary).take(coded.indices))
         bounds = word_offsets[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
         return np.insert(tokens.view(self.dtype), bounds[1:], self.end_of_text), np.diff(bounds) + 1
 
-    def _learn(self, word: str) -> bytes:
-        if len(word) > LONGEST_WORD:
-            return b"".join(self._learn(word[at : at + LONGEST_WORD]) for at in range(0, len(word), LONGEST_WORD))
-        tokens = np.array(self._encoding.encode_ordinary(word), self.dtype).tobytes()
-        if len(word) <= 32:
-            self._known[word] = tokens
-        return tokens
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        """Each word's tokens, as bytes."""
+        joined = _BETWEEN_WORDS.join([*words.to_numpy(zero_copy_only=False), ""])
+        tokens = self._encoding.encode_to_numpy(joined, allowed_special={_BETWEEN_WORDS}, disallowed_special=())
+        between = tokens == self.end_of_text
+        offsets = offsets_of(np.diff(np.flatnonzero(between), prepend=-1) - 1) * self.dtype.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(tokens[~between].astype(self.dtype))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    before_space = np.flatnonzero(data[1:] == ord(" "))
+    visible = (data[before_space] >= ord("!")) & (data[before_space] <= ord("~"))
+    cuts = sorted_set(np.concatenate([text_offsets, before_space[visible] + 1]))
+    long = np.flatnonzero(np.diff(cuts) > LONGEST_WORD)
+    counts = (cuts[long + 1] - cuts[long] - 1) // LONGEST_WORD
+    forced = np.repeat(cuts[long], counts) + LONGEST_WORD * expand(np.ones_like(counts), counts)
+    while (within_character := data[forced] >> 6 == 0b10).any():
+        forced -= within_character
+    return np.insert(cuts, np.searchsorted(cuts, forced), forced)
