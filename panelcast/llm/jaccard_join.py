@@ -7,8 +7,10 @@
 Candidate pairs are never listed, since a bucket of near copies has too many. Instead, sets that have the same
 smallest bucket mate form a cell, and cells are cut into tiles of bounded size. Two tiles meet if they share a bucket,
 and one matrix product then gives all their intersections. Each pair of sets belongs to one meeting, so it is counted
-once however many bands it shares. The work for a hot bucket is still quadratic in its distinct sets, as exact link
-counts demand, but it is spread over all tasks.
+once however many bands it shares.
+
+Exact link counts make the work for a hot bucket quadratic in its distinct sets, though it is spread over all tasks.
+``drop_near_duplicates`` needs no counts, and does not compare sets that it already knows to be connected.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
@@ -88,12 +90,10 @@ def similarity_classes(
     ``kept``. ``n_links`` counts the other documents that reach the threshold with this one, its copies included.
     Rows without an id are left out, a repeated row counts once, and other columns are ignored.
     """
-    members, meetings = _candidates(id_and_text(docs, id_col, text_col), similarity)
-    count_links = partial(_count_links, threshold=similarity.threshold)
-    found = checkpoint(meetings.mapInArrow(count_links, "set_id long, root long, links long"))
-    roots = connected_components(found.where("set_id != root").select("set_id", "root").distinct())
+    members, tiled, shingled = _candidates(id_and_text(docs, id_col, text_col), similarity)
+    found = checkpoint(_links(_meetings(tiled, shingled, F.col("tiles")), similarity))
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    sets = links.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    sets = links.join(_roots(found), "set_id", "left")
     class_id = F.coalesce("root", "set_id")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     return salted_join(members, sets, ["set_id"], "id", "left").select(
@@ -109,23 +109,38 @@ def similar_pairs(
     Documents with identical n-gram sets are represented by their smallest id. The others are linked to that one
     alone, with a similarity of 1.
     """
-    members, meetings = _candidates(id_and_text(docs, id_col, text_col), similarity)
-    list_links = partial(_list_links, threshold=similarity.threshold)
-    links = meetings.mapInArrow(list_links, "left_id long, right_id long, jaccard double")
+    members, tiled, shingled = _candidates(id_and_text(docs, id_col, text_col), similarity)
+    links = _meetings(tiled, shingled, F.col("tiles")).mapInArrow(
+        partial(_list_links, threshold=similarity.threshold), "left_id long, right_id long, jaccard double"
+    )
     return links.union(members.where("id != set_id").select("set_id", "id", F.lit(1.0)))
 
 
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: Similarity = Similarity()
 ) -> DataFrame:
-    """The documents that ``similarity_classes`` calls kept, with all their columns."""
-    docs = one_per_id(docs, id_col, text_col)
-    surplus = similarity_classes(docs, id_col, text_col, similarity).where("NOT kept")
-    return without_ids(docs, id_col, surplus.select(id_col))
+    """The documents that ``similarity_classes`` calls kept, with all their columns.
 
-
-def _candidates(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each document's ``set_id`` and number of ``copies``, and the candidates' n-grams sorted into meetings."""
+    At first, a tile meets only itself and the first tile of each of its buckets, which connects a flood of near
+    copies in linear time. Only the sets that this leaves apart from the main class of a bucket then meet all its tiles.
+    """
+    docs = one_per_id(docs, id_col, text_col)
+    members, tiled, shingled = _candidates(id_and_text(docs, id_col, text_col), similarity)
+    tiles, first = F.col("tiles"), F.array_min("tiles")
+    star = F.when(F.col("tile") == first, tiles).otherwise(F.array("tile", first))
+    roots = checkpoint(_roots(_links(_meetings(tiled, shingled, star), similarity)))
+
+    unsettled = checkpoint(_unsettled(tiled, roots))
+    if unsettled.count():
+        rest = F.when(F.col("apart"), tiles).otherwise(F.col("tiles_apart"))
+        found = _links(_meetings(_tile(unsettled), shingled, rest), similarity)
+        roots = _roots(roots.union(found.drop("links")))
+    copies = members.where("id != set_id").select("id")
+    return without_ids(docs, id_col, copies.union(roots.select("set_id")))
+
+
+def _candidates(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's ``set_id`` and number of ``copies``; the candidates' tiles and buckets; and their n-grams."""
     sign = partial(_sign, similarity=similarity)
     signed = checkpoint(rows.mapInArrow(sign, "id long, digest binary, bands array<long>"))
     sets = with_group_totals(signed.select("id", "digest"), ["digest"], "id", set_id=F.min("id"), copies=F.count("*"))
@@ -140,24 +155,57 @@ def _candidates(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     texts = with_ids(rows, "id", candidates.select("id"))
     shingled = checkpoint(texts.mapInArrow(partial(_shingle, ngram=similarity.ngram), "id long, shingles binary"))
     sizes = shingled.select("id", (F.length("shingles") / 8).alias("size"))
-    visits = shingled.join(_plan_meetings(candidates.join(sizes, "id")), "id").withColumn("met", F.explode("meets"))
-    meetings = visits.select(
-        "id", "copies", "shingles", "tile", *named(host=F.least("tile", "met"), guest=F.greatest("tile", "met"))
-    )
-    return members, spread(meetings, "host", "guest").sortWithinPartitions("host", "guest", "tile", "id")
+    return members, _tile(candidates.join(sizes, "id").withColumn("apart", F.lit(False))), shingled
 
 
-def _plan_meetings(candidates: DataFrame) -> DataFrame:
-    """Give each candidate its ``tile``, and the tiles that it ``meets`` because they reach into its buckets."""
+def _tile(candidates: DataFrame) -> DataFrame:
+    """One row per candidate and ``bucket``, with its ``tile`` of its cell."""
     cells = with_group_totals(candidates, ["cell"], "id", sets=F.count("*"), shingles=F.sum("size"))
     # Tiles grow with the root of their cell: larger ones save traffic, and smaller ones occupy more tasks.
     tile_sets = F.least(F.greatest(2 * F.sqrt("sets"), F.lit(SMALLEST_TILE)), F.lit(LARGEST_TILE))
     tiles = F.ceil(F.greatest(F.col("sets") / tile_sets, F.col("shingles") / TILE_SHINGLES))
     tile = F.xxhash64("cell", F.pmod(F.hash("id"), tiles))
-    tiled = checkpoint(cells.select("id", "copies", *named(tile=tile, bucket=F.explode("buckets"))))
-    reached = with_group_totals(tiled, ["bucket"], "tile", tiles=F.collect_set("tile"))
-    meets = F.array_distinct(F.flatten(F.collect_set("tiles")))
-    return reached.groupBy("id", "copies", "tile").agg(meets.alias("meets"))
+    placed = named(tile=tile, bucket=F.explode("buckets"))
+    return checkpoint(cells.select("id", "copies", "size", "cell", "apart", *placed))
+
+
+def _meetings(tiled: DataFrame, shingled: DataFrame, visited: Column) -> DataFrame:
+    """The candidates' n-grams, sorted into meetings of a ``host`` and a ``guest`` tile.
+
+    For each bucket of a set, ``visited`` chooses whom it meets, from the bucket's ``tiles`` and ``tiles_apart``.
+    """
+    in_bucket = {"tiles": F.collect_set("tile"), "tiles_apart": F.collect_set(F.when(F.col("apart"), F.col("tile")))}
+    reached = with_group_totals(tiled, ["bucket"], "tile", **in_bucket).withColumn("visited", visited)
+    plans = reached.groupBy("id", "copies", "tile").agg(F.flatten(F.collect_set("visited")).alias("meets"))
+    visits = shingled.join(plans, "id").withColumn("met", F.explode(F.array_distinct("meets")))
+    meetings = visits.select(
+        "id", "copies", "shingles", "tile", *named(host=F.least("tile", "met"), guest=F.greatest("tile", "met"))
+    )
+    return spread(meetings, "host", "guest").sortWithinPartitions("host", "guest", "tile", "id")
+
+
+def _links(meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    count_links = partial(_count_links, threshold=similarity.threshold)
+    return meetings.mapInArrow(count_links, "set_id long, root long, links long")
+
+
+def _roots(found: DataFrame) -> DataFrame:
+    """Every set that is connected to a smaller one, with the smallest."""
+    edges = found.where("set_id != root").select("set_id", "root").distinct()
+    return connected_components(edges).withColumnRenamed("node", "set_id")
+
+
+def _unsettled(tiled: DataFrame, roots: DataFrame) -> DataFrame:
+    """The candidates in buckets that hold several classes, and tiles that have not met.
+
+    Those that are ``apart`` from the main class of any bucket get cells of their own.
+    """
+    classed = tiled.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    is_open = (F.min("root") != F.max("root")) & (F.size(F.collect_set("tile")) > 2)
+    buckets = with_group_totals(classed, ["bucket"], "id", main=F.mode("root", deterministic=True), open=is_open)
+    sets = buckets.where("open").groupBy("id", "copies", "size", "cell", "root")
+    sets = sets.agg(*named(apart=F.max(F.col("root") != F.col("main")), buckets=F.collect_list("bucket")))
+    return sets.withColumn("cell", F.xxhash64("apart", F.when(F.col("apart"), F.col("cell")).otherwise(F.col("root"))))
 
 
 def _shingle_sets(texts: pa.Array, ngram: int) -> list[np.ndarray]:

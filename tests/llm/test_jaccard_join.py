@@ -92,6 +92,17 @@ def test_one_document_of_each_class_stays_when_nothing_is_broadcast(spark):
         assert_keeps(jaccard_join.drop_near_duplicates(docs), docs, [row[0] for row in all_classes(TEXTS) if row[3]])
 
 
+def test_a_flood_of_near_copies_is_dropped_without_comparing_all_of_them(spark, monkeypatch):
+    shipped, meetings = [], jaccard_join._meetings
+    monkeypatch.setattr(jaccard_join, "_meetings", lambda *plan: shipped.append(meetings(*plan)) or shipped[-1])
+    flood = {key: f"{prose('flood', 100)} {prose(key, 10)}" for key in range(2500)}
+    # Each of these is close enough to one member of the flood only, and the last to none.
+    fringe = {5000 + key: f"{flood[100 * key]} {prose(-key - 0.5, 60 if key == 20 else 22)}" for key in range(21)}
+    kept = jaccard_join.drop_near_duplicates(documents(spark, flood | fringe))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 5020]
+    assert sum(rows.count() for rows in shipped) < 6 * len(flood)
+
+
 def test_pairs_are_listed_between_representatives(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "MATRIX_CELLS", 256)
     distinct = {number: edited("pairs", 60, 1 + number % 6, number) for number in range(30)}
