@@ -8,10 +8,13 @@ is packed as a lone end-of-text token. The first stage passes repeated rows and
 keeps one row per id and leaves out rows without one. Ties go to the smallest id. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm import decontamination, exact_dedup, jaccard_join, packing, toxicity
 from panelcast.llm.queries import toxicity_model
+from panelcast.session import build_session
 from panelcast.sources.tables import read_as_stored
 from panelcast.workspace import run_folder
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a folder for the result of each stage")
+    arguments = parser.parse_args()
+    print(run(build_session(), arguments.tables, arguments.output).count(), "sequences")
