@@ -1,5 +1,8 @@
 """The documents, insults and test items here are made up for the tests."""
 
+import re
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
@@ -52,3 +55,12 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder, tmp_path):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).collect() == []
+
+
+def test_the_example_of_the_readme_runs(spark, folder, tmp_path):
+    examples = re.findall(r"```python\n(.*?)```", (Path(__file__).parents[2] / "README.md").read_text(), re.DOTALL)
+    tables = {"docs": "documents", "labels": "labels", "test_items": "benchmark"}
+    names = {name: spark.read.parquet(f"{folder}/{stored}.parquet") for name, stored in tables.items()}
+    names |= {"spark": spark, "folder": str(tmp_path)}
+    exec(examples[-1], names)
+    assert names["sequences"].count() > 0

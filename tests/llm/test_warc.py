@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.llm import queries, warc, warc_format
-from tests.llm.support import prose, sorted_rows, sql_rows, table, with_clashing_columns, without_broadcasts
+from tests.llm.support import by_id, prose, sorted_rows, sql_rows, table, with_clashing_columns, without_broadcasts
 
 TRICKY = "é😀\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\n\n\0" * 5
 PAGES = [
@@ -60,7 +60,7 @@ def test_files_roll_over_and_give_back_the_payloads(spark, tmp_path):
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for path in paths)
 
     captures = warc.assemble_captures(warc.read_records(files))
-    found = {row.page: row for row in captures.withColumn("page", warc.metadata_field(captures.metadata, "page-id")).collect()}
+    found = by_id(captures.select(warc.metadata_field(captures.metadata, "page-id"), "*"))
     payloads = {int(page): (row.original or row).response.payload.decode() for page, row in found.items()}
     assert payloads == {page: html or "" for page, _, html in PAGES}
     assert found["1"].request.start_line == "GET /a?b HTTP/1.1"
