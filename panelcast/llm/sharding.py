@@ -11,6 +11,7 @@ from collections import defaultdict
 from os.path import commonprefix
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType
@@ -19,7 +20,8 @@ from panelcast.functions.columns import ColumnOrName, as_column, named, private_
 from panelcast.workspace import checkpoint, task_count
 
 RANGE_BYTES = 1 << 30
-PROBE_DIGITS = 2  # hexadecimal digits by which a round refines an interval
+
+_Probe = tuple[str, int]  # a prefix of the keys, and the number of further digits by which they are counted
 
 
 class Splitter(NamedTuple):
@@ -30,6 +32,17 @@ class Splitter(NamedTuple):
     rows: int
 
 
+class Goal(NamedTuple):
+    """A splitter is wanted with ``size`` bytes below it, give or take ``slack``.
+
+    Each round refines its interval by that many hexadecimal ``digits`` of the key.
+    """
+
+    size: float
+    slack: float
+    digits: int
+
+
 class _Interval(NamedTuple):
     """The keys between two probes: from ``lower.key`` to ``last``, both of which occur."""
 
@@ -60,10 +73,8 @@ def shard(
     parts = -(-max(task_count(rows.sparkSession), total // RANGE_BYTES) // shards)
     ranges = shards * parts
     # Boundaries inside a shard only share out the sorting, and may be far less exact.
-    goals = [
-        (total * number / ranges, total / ranges / 4 if number % parts else total / shards * tolerance / 2)
-        for number in range(1, ranges)
-    ]
+    within, between = (total / ranges / 4, 1), (total / shards * tolerance / 2, 2)
+    goals = [Goal(total * number / ranges, *(within if number % parts else between)) for number in range(1, ranges)]
     found = [Splitter("", 0, 0), *find_splitters(weights, goals)]
     firsts = found[::parts]
     splitters = sorted(found)
@@ -71,7 +82,7 @@ def shard(
     first_slot = [splitter.rows - firsts[number].rows for splitter, number in zip(splitters, shard_of)]
 
     key, part = private_name("key"), private_name("range")
-    placed = _with_range(rows.withColumn(key, sort_key), key, part, [splitter.key for splitter in splitters])
+    placed = rows.withColumn(key, sort_key).withColumn(part, _range_of(F.col(key), splitters))
     position = F.row_number().over(Window.partitionBy(part).orderBy(key)) - 1
     numbers = {
         "shard": _literals(shard_of, "int")[F.col(part)],
@@ -80,43 +91,45 @@ def shard(
     return placed.repartitionById(ranges, F.col(part)).withColumns(numbers).drop(key, part)
 
 
-def find_splitters(weights: DataFrame, goals: list[tuple[float, float]]) -> list[Splitter]:
-    """For each goal of (bytes below, slack), a boundary among the ``key`` values that meets it, or the nearest.
+def find_splitters(weights: DataFrame, goals: list[Goal]) -> list[Splitter]:
+    """For each goal, a boundary among the ``key`` values that meets it, or else the nearest one.
 
-    A round brings a few hundred counts per open goal to the driver, however many rows there are.
+    A round brings at most ``16 ** digits`` counts per open goal to the driver, however many rows there are.
     """
     found = [Splitter("", 0, 0)] * len(goals)
-    searching = {number: ("", found[number]) for number in range(len(goals))}
+    searching = {number: (("", goal.digits), found[number]) for number, goal in enumerate(goals)}
     while searching:
         histograms = _histograms(weights, dict(searching.values()))
         narrowed = {}
-        for number, (prefix, _) in searching.items():
-            target, slack = goals[number]
-            interval = next((each for each in histograms[prefix] if each.upper.size >= target), None)
+        for number, (probe, _) in searching.items():
+            target, slack, digits = goals[number]
+            interval = next((each for each in histograms[probe] if each.upper.size >= target), None)
             if interval is None:
                 continue
             found[number] = min(interval.lower, interval.upper, key=lambda splitter: abs(splitter.size - target))
             if abs(found[number].size - target) > slack and interval.lower.key != interval.last:
-                narrowed[number] = commonprefix([interval.lower.key, interval.last]), interval.lower
+                narrowed[number] = (commonprefix([interval.lower.key, interval.last]), digits), interval.lower
         searching = narrowed
     return found
 
 
-def _histograms(weights: DataFrame, starts: dict[str, Splitter]) -> dict[str, list[_Interval]]:
-    """Cut the keys under each prefix at every value of their next digits. ``starts`` says what lies below them."""
-    lengths = _literals(sorted({len(prefix) for prefix in starts}), "int")
-    prefixes = weights.sparkSession.range(1).select(F.explode(_literals(list(starts), "string")).alias("prefix"))
+def _histograms(weights: DataFrame, starts: dict[_Probe, Splitter]) -> dict[_Probe, list[_Interval]]:
+    """Cut the keys under each probe's prefix at every value of their next digits. ``starts`` says what lies below."""
+    prefixes, digits = zip(*starts)
+    probes = weights.sparkSession.createDataFrame(pa.table({"prefix": prefixes, "digits": digits}))
+    lengths = _literals(sorted(set(map(len, prefixes))), "int")
     cut = weights.withColumn("prefix", F.explode(F.array_distinct(F.transform(lengths, lambda n: F.left("key", n)))))
     counted = (
-        cut.join(F.broadcast(prefixes), "prefix")
-        .groupBy("prefix", F.left("key", F.length("prefix") + PROBE_DIGITS))
-        .agg(*named(first=F.min("key"), last=F.max("key"), size=F.sum("size"), rows=F.count("*")))
+        cut.join(F.broadcast(probes), "prefix")
+        .groupBy("prefix", "digits", F.left("key", F.length("prefix") + F.col("digits").cast("int")))
+        .agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*"))
     )
     histograms = defaultdict(list)
-    for first, last, prefix, size, rows in sorted(counted.select("first", "last", "prefix", "size", "rows").collect()):
-        below = histograms[prefix][-1].upper if histograms[prefix] else starts[prefix]
+    for prefix, width, _, first, last, size, rows in sorted(counted.collect()):
+        intervals = histograms[prefix, width]
+        below = intervals[-1].upper if intervals else starts[prefix, width]
         above = Splitter(last + "~", below.size + size, below.rows + rows)
-        histograms[prefix].append(_Interval(below._replace(key=first), above, last))
+        intervals.append(_Interval(below._replace(key=first), above, last))
     return histograms
 
 
@@ -132,14 +145,15 @@ def _sortable(rows: DataFrame, column: Column) -> Column:
     return F.coalesce(F.concat(digits, F.lit(".")), F.lit("!"))
 
 
-def _with_range(rows: DataFrame, key: str, part: str, boundaries: list[str]) -> DataFrame:
-    """Add as ``part`` the number of the last boundary at or below ``key``, by binary search."""
-    table = _literals(boundaries, "string")
-    rows = rows.withColumn(part, F.lit(0))
-    for bit in reversed(range((len(boundaries) - 1).bit_length())):
-        probe = F.col(part) + (1 << bit)
-        rows = rows.withColumn(part, F.when(F.get(table, probe) <= F.col(key), probe).otherwise(F.col(part)))
-    return rows
+def _range_of(key: Column, splitters: list[Splitter]) -> Column:
+    """The number of the last splitter at or below ``key``, by binary search."""
+    boundaries = _literals([splitter.key for splitter in splitters], "string")
+    strides = _literals([1 << bit for bit in reversed(range(len(splitters).bit_length()))], "int")
+
+    def advance(number: Column, stride: Column) -> Column:
+        return F.when(F.get(boundaries, number + stride) <= key, number + stride).otherwise(number)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def _literals(values: list, kind: str) -> Column:
