@@ -12,26 +12,30 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
 from panelcast.llm.batches import chunks, rows_of
 from panelcast.llm.frames import fits_broadcast, one_per_id, text_of
 from panelcast.llm.html_page import CONTAINERS, Element, Page, parse
-from panelcast.operators.skew import salted_join
+from panelcast.operators.skew import salted_join, with_group_totals
 from panelcast.workspace import checkpoint
 
 INHERITED_SHARE = 0.6  # of a container's score, what the container around it gets
 DECLARED_BONUS = 2.0
-WINNERS_PER_HOST = 32
 
 _NUMBER = re.compile(r"\d+")
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
 
 
 def extract_main_text(
-    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_votes: int = 2
+    pages: DataFrame,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    min_votes: int = 2,
+    min_share: float = 0.01,
 ) -> DataFrame:
     """One row per page: its id, its URL, the article's ``text``, ``n_chars`` and ``by_consensus``.
 
@@ -39,11 +43,13 @@ def extract_main_text(
     Character references are decoded, white space and line breaks within a block become one space, and blocks are
     joined by line feeds.
 
-    A path wins if at least ``min_votes`` pages of its host chose it, and they are most of the pages that have it. A
-    host may have several winners, one per template. A page with none of them, or without a host, uses its own best
-    container. Null or empty HTML gives an empty text. Rows without an id are left out, a repeated row counts once, and
-    other columns are ignored.
+    A path wins if most of the pages that have it chose it, and these are at least ``min_votes`` pages and ``min_share``
+    of their host's. So a host has a winner per template, and at most ``1 / min_share``. A page with none of them, or
+    without a host, uses its own best container, the first one on a tie. Null or empty HTML gives an empty text. Rows
+    without an id are left out, a repeated row counts once, and other columns are ignored.
     """
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must lie in (0, 1]")
     rows = one_per_id(pages.select(id_col, url_col, html_col), id_col, html_col).select(
         *named(
             id=F.col(id_col).cast("long"),
@@ -52,7 +58,7 @@ def extract_main_text(
             html=text_of(html_col),
         )
     )
-    winners = checkpoint(_winning_paths(rows.where("host != ''").select("host", "html"), min_votes))
+    winners = checkpoint(_winning_paths(rows.where("host != ''").select("host", "html"), min_votes, min_share))
     if fits_broadcast(winners, 32 + F.octet_length("host") + 8 * F.size("winners")):
         informed = rows.join(F.broadcast(winners), "host", "left")
     else:
@@ -62,14 +68,15 @@ def extract_main_text(
     return extracted.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", n_chars, "by_consensus")
 
 
-def _winning_paths(rows: DataFrame, min_votes: int) -> DataFrame:
+def _winning_paths(rows: DataFrame, min_votes: int, min_share: float) -> DataFrame:
     """Per host, the hashes of its ``winners``, the one with most votes first."""
     ballots = rows.mapInArrow(_vote, "host string, path long, votes long, pages long")
     tally = ballots.groupBy("host", "path").agg(*named(votes=F.sum("votes"), pages=F.sum("pages")))
-    elected = tally.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leading = elected.withColumn("place", place).where(F.col("place") <= WINNERS_PER_HOST)
-    return leading.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("winners"))
+    chosen = with_group_totals(checkpoint(tally.where("votes > 0")), ["host"], "path", cast=F.sum("votes"))
+    votes = F.col("votes")
+    elected = chosen.where((2 * votes > F.col("pages")) & (votes >= min_votes) & (votes >= min_share * F.col("cast")))
+    ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
+    return elected.groupBy("host").agg(ranked["path"].alias("winners"))
 
 
 class Layout:
