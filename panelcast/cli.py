@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans.catalog import jobs
 from panelcast.plans.inputs import STUDY_YEARS
+from panelcast.plans.outputs import Outputs
 from panelcast.plans.study import run_seasonality_study
 from panelcast.session import build_session
 from panelcast.sources.loading import load_exports, load_series_files
-from panelcast.sources.store import BatchTable
 
 _FIXED_PARAMETERS = ("spark", "data_dir", "output_dir")
 
@@ -44,7 +44,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = jobs()[args.job]
     folder = {"output_dir": args.output} if "output_dir" in inspect.signature(job).parameters else {}
     result = job(spark, args.data, **folder, **args.options)
-    return BatchTable(spark, f"{args.output}/result").publish(result) if args.output else result
+    return Outputs(spark, args.job, args.output).publish("result", result) if args.output else result
 
 
 def _run_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
