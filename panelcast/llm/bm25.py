@@ -3,6 +3,9 @@
 Posting lists are cut into blocks that cover the same few entries in every list, and each block knows its greatest
 impact. The threshold is fixed, so a query's block maxima tell at once which blocks could hold a result. Only there are
 cursors opened, and they move by WAND's pivot rule. The result is exactly that of scoring every entry.
+
+An entry's commonest terms cannot reach the threshold on their own. Their postings, which are most of the long lists,
+are therefore never walked, but only looked up in the blocks to which rarer terms lead.
 """
 
 from collections.abc import Iterator
@@ -14,52 +17,74 @@ from panelcast.llm.batches import expand, offsets_of, owners_of, run_starts, sli
 # Impacts are integers, so that bounds and scores add up without rounding.
 FULL_SCORE = 1 << 20
 CELLS_AT_ONCE = 1 << 19
+COMMON_SHARE = 0.6  # of the threshold, what the terms that count as common may add up to in one entry
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class BlockMaxIndex:
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, block_size: int = 4):
-        """Index postings. Terms and entries are numbered from zero, and every term has a posting."""
+    def __init__(
+        self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, threshold: int, block_size: int = 4
+    ):
+        """Index postings for a positive ``threshold``. Terms and entries are numbered from zero."""
         order = np.lexsort([entries, terms])
         terms, self.entries, self.impacts = terms[order], entries[order], impacts[order]
-        self.n_terms, self.n_entries = int(terms[-1]) + 1, int(entries.max()) + 1
-        self.n_blocks = -(-self.n_entries // block_size)
-        self.keys = terms * self.n_entries + self.entries
+        self.n_terms, self.n_entries, self.threshold = int(terms[-1]) + 1, int(entries.max()) + 1, threshold
+        self.n_ranges = -(-self.n_entries // block_size)
+        self.keys, ranges = terms * self.n_entries + self.entries, self.entries // block_size
 
-        starts = run_starts(terms, self.entries // block_size)
+        starts = run_starts(terms, ranges)
         self.block_bounds = np.append(starts, len(terms))
-        self.block_numbers = self.entries[starts] // block_size
-        self.block_maxima = np.maximum.reduceat(self.impacts, starts).astype(float)
-        self.blocks_per_term = np.bincount(terms[starts])
-        self.first_block = offsets_of(self.blocks_per_term)[:-1]
+        self.block_keys = terms[starts] * self.n_ranges + ranges[starts]
+        self.block_maxima = np.maximum.reduceat(self.impacts, starts)
+
+        common = self._common_postings(terms)
+        per_entry = np.bincount(self.entries, self.impacts * common, self.n_ranges * block_size)
+        self.rare_thresholds = threshold - per_entry.reshape(-1, block_size).max(axis=1)
+        rare_maxima = np.maximum.reduceat(self.impacts * ~common, starts)
+        leading = starts[rare_maxima > 0]
+        self.lead_maxima, self.lead_ranges = rare_maxima[rare_maxima > 0].astype(float), ranges[leading]
+        self.leads_per_term = np.bincount(terms[leading], minlength=self.n_terms)
+        self.first_lead = offsets_of(self.leads_per_term)[:-1]
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: int) -> Hits:
-        """Given each query's terms, every (query, entry, score) at or above a positive ``threshold``.
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> Hits:
+        """Given each query's terms, every (query, entry, score) at or above the threshold.
 
         A term counts once per query, however often it occurs.
         """
         queries, terms = np.divmod(sorted_set(queries * self.n_terms + terms), self.n_terms)
         bounds = np.append(run_starts(queries), len(queries))
-        work = np.diff(offsets_of(self.blocks_per_term[terms])[bounds]) + self.n_blocks
+        work = np.diff(offsets_of(self.leads_per_term[terms])[bounds]) + self.n_ranges
         hits = [(np.zeros(0, np.int64),) * 3]
         for some in slices_by_weight(work, CELLS_AT_ONCE):
             own = bounds[some.start : some.stop + 1]
-            searches, blocks = self._live_blocks(owners_of(np.diff(own)), terms[own[0] : own[-1]], threshold)
-            for found, entries, scores in self._wand(searches, blocks, threshold):
-                hits.append((queries[own[found // self.n_blocks]], entries, scores))
+            asking, ranges = self._live_ranges(np.diff(own), terms[own[0] : own[-1]])
+            firsts, sizes = own[asking], np.diff(own)[asking]
+            for few in slices_by_weight(sizes, CELLS_AT_ONCE):
+                searches = owners_of(sizes[few])
+                wanted = terms[expand(firsts[few], sizes[few])] * self.n_ranges + ranges[few][searches]
+                blocks = np.searchsorted(self.block_keys, wanted)
+                exists = self.block_keys.take(blocks, mode="clip") == wanted
+                for found, entries, scores in self._wand(searches[exists], blocks[exists]):
+                    hits.append((queries[firsts[few][found]], entries, scores))
         return tuple(map(np.concatenate, zip(*hits)))
 
-    def _live_blocks(self, queries: np.ndarray, terms: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-        """A search is one query within one range of entries. Returns those whose bound suffices, with their blocks."""
-        counts = self.blocks_per_term[terms]
-        blocks = expand(self.first_block[terms], counts)
-        searches = np.repeat(queries * self.n_blocks, counts) + self.block_numbers[blocks]
-        live = np.flatnonzero((np.bincount(searches, self.block_maxima[blocks]) >= threshold)[searches])
-        return searches[live], blocks[live]
-
-    def _wand(self, searches: np.ndarray, blocks: np.ndarray, threshold: int) -> Iterator[Hits]:
-        """Move a cursor through each block. All searches take their steps together."""
+    def _common_postings(self, terms: np.ndarray) -> np.ndarray:
+        order = np.lexsort([-np.bincount(terms)[terms], self.entries])
+        totals, starts = offsets_of(self.impacts[order]), run_starts(self.entries[order])
+        so_far = totals[1:] - np.repeat(totals[starts], np.diff(starts, append=len(order)))
+        return so_far[np.argsort(order)] <= COMMON_SHARE * self.threshold
+
+    def _live_ranges(self, sizes: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For queries with that many terms each, the pairs of a query and a range of entries whose bound suffices."""
+        counts = self.leads_per_term[terms]
+        leads = expand(self.first_lead[terms], counts)
+        cells = np.repeat(owners_of(sizes) * self.n_ranges, counts) + self.lead_ranges[leads]
+        bounds = np.bincount(cells, self.lead_maxima[leads], len(sizes) * self.n_ranges)
+        return np.nonzero(bounds.reshape(len(sizes), -1) >= self.rare_thresholds)
+
+    def _wand(self, searches: np.ndarray, blocks: np.ndarray) -> Iterator[Hits]:
+        """Move a cursor through each block. A search is one query in one range, and all take their steps together."""
         cursors = self.block_bounds[blocks]
         while len(cursors):
             order = np.argsort(searches * self.n_entries + self.entries[cursors])
@@ -68,8 +93,8 @@ class BlockMaxIndex:
             sizes = np.diff(starts, append=len(cursors))
 
             # The pivot is the first entry at which the maxima of the cursors up to it reach the threshold.
-            bound = offsets_of(self.block_maxima[blocks].astype(np.int64))
-            pivots = np.searchsorted(bound, bound[starts] + threshold) - 1
+            bound = offsets_of(self.block_maxima[blocks])
+            pivots = np.searchsorted(bound, bound[starts] + self.threshold) - 1
             has_pivot = pivots < starts + sizes
             pivot_entries = at[np.minimum(pivots, len(at) - 1)]
 
@@ -80,7 +105,7 @@ class BlockMaxIndex:
             ends = self.block_bounds[blocks + 1]
             on_pivot = going & (cursors < ends) & (self.entries.take(cursors, mode="clip") == target)
             scores = np.add.reduceat(self.impacts.take(cursors, mode="clip") * on_pivot, starts)
-            found = scores >= threshold
+            found = scores >= self.threshold
             yield searches[starts[found]], pivot_entries[found], scores[found]
 
             cursors += on_pivot

@@ -184,7 +184,7 @@ class _Shard:
         vocabulary, terms = np.unique(hashes.view(np.uint64), return_inverse=True)
         self.vocabulary = Index(vocabulary)
         impacts = np.ceil(weights / np.bincount(entries, weights)[entries] * FULL_SCORE).astype(np.int64)
-        self.index = BlockMaxIndex(terms, entries, impacts)
+        self.index = BlockMaxIndex(terms, entries, impacts, max(1, int(rule.min_score * FULL_SCORE)))
 
     def leaks(self, chunk: pa.RecordBatch) -> Iterator[dict]:
         words = split_words(chunk["text"], letter_or_digit)
@@ -202,8 +202,7 @@ class _Shard:
         texts, starts = owners_of(counts), expand(np.zeros_like(counts), counts) * ENTRY_WORDS
         lengths = np.minimum(2 * ENTRY_WORDS, np.diff(bounds)[texts] - starts)
         terms = self.vocabulary.get_indexer(hashes)[expand(bounds[texts] + starts, lengths)]
-        threshold = max(1, int(self.rule.min_score * FULL_SCORE))
-        hits = self.index.search(owners_of(lengths)[terms >= 0], terms[terms >= 0], threshold)
+        hits = self.index.search(owners_of(lengths)[terms >= 0], terms[terms >= 0])
         retrieved = defaultdict(list)
         for passage, entry, score in zip(*hits):
             retrieved[texts[passage], self.item_of_entry[entry]].append((starts[passage], score))

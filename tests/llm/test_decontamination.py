@@ -34,10 +34,10 @@ def test_search_finds_exactly_what_scoring_everything_finds(block_size, threshol
     impacts = random.integers(1, 100, (40, 70)) * (random.random((40, 70)) < np.linspace(0.02, 0.8, 40)[:, None])
     impacts[:, 69] = 1
     asked = random.random((90, 40)) < 0.25
-    index = bm25.BlockMaxIndex(*np.nonzero(impacts), impacts[impacts > 0], block_size)
+    index = bm25.BlockMaxIndex(*np.nonzero(impacts), impacts[impacts > 0], threshold, block_size)
     scores = asked @ impacts
     expected = [(query, entry, scores[query, entry]) for query, entry in zip(*np.nonzero(scores >= threshold))]
-    assert expected and sorted(zip(*index.search(*np.tile(np.nonzero(asked), 2), threshold))) == expected
+    assert expected and sorted(zip(*index.search(*np.tile(np.nonzero(asked), 2)))) == expected
 
 
 def test_planted_leaks_are_found_and_lookalikes_are_not(spark):
