@@ -21,7 +21,7 @@ _CHARACTERS_PER_BATCH = 8 << 20
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of each ``*.csv`` file in a folder, listed by a task. Hidden files are left out.
 
-    Spark's own sources list on the driver, and skip files of zero bytes, which is what a failed download leaves.
+    Spark's own sources keep all names in the query plan, and skip the empty files that failed downloads leave.
     """
     uri = FileSystem(spark, folder).uri(folder)
 

@@ -21,7 +21,7 @@ def follow_folder(spark: SparkSession, folder: str, arrivals: str, batches: int
     """Stream the ``*.csv`` files of a folder as ``file_name`` and ``csv_text``, the new ones in that many batches.
 
     Each call lists the folder in a task, and adds the names that are new to the feed ``arrivals``. The stream follows
-    that feed, so the driver keeps no entry per file, and empty files are seen too.
+    that feed, so its progress log needs no entry per file, and empty files are seen too.
     """
     feed, files_per_batch = BatchTable(spark, arrivals), task_count(spark)
     new = feed.unseen(list_files(spark, folder), [FILE_NAME])
