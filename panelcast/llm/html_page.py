@@ -47,6 +47,7 @@ _MARKUP = re.compile(
 _END_OF = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in UNREADABLE}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_CODE = re.compile(r"&#\d{100,};?")  # Python refuses to convert so many digits
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -76,6 +77,7 @@ class Page:
 
 
 def parse(html: str) -> Page:
+    html = _ENDLESS_CODE.sub("\ufffd", html)
     reader, position, unclosed = _Reader(), 0, set()
     while found := _MARKUP.search(html, position):
         if found.start() > position:

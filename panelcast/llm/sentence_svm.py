@@ -16,7 +16,9 @@ from panelcast.llm.string_kernel import Landmarks
 from panelcast.llm.words import classify, letter_or_digit, span_hashes, split_words
 
 SENTENCE_ENDS = [ord(mark) for mark in ".!?"]
-LONGEST_SENTENCE = 32  # words; longer ones are cut into several
+# Longer sentences and words are cut into several.
+LONGEST_SENTENCE = 32
+LONGEST_WORD = 48
 REMEMBERED_WORDS = 1 << 21
 SHORTEST_SPLIT_WORD = 5
 
@@ -52,15 +54,20 @@ def split_sentences(texts: pa.Array) -> Sentences:
     after_single[1:] = single[1:] & single[:-1] & (np.diff(lines[real]) == 0)
     real = real[~(after_single & (np.roll(after_single, 1) | np.roll(after_single, -1)))]
 
-    starts = rank[words.starts[real]]
-    ends = np.append(starts, len(letters))[1:]
-    firsts = run_starts(np.cumsum(opens)[real])
-    parts = -(-np.diff(firsts, append=len(real)) // LONGEST_SENTENCE)
-    firsts = firsts[owners_of(parts)] + LONGEST_SENTENCE * expand(np.zeros_like(parts), parts)
+    starts, whole = _cut(rank[words.starts[real]], len(letters), LONGEST_WORD)
+    ends, real = np.append(starts, len(letters))[1:], real[whole]
+    firsts, _ = _cut(run_starts(np.cumsum(opens)[real]), len(real), LONGEST_SENTENCE)
     in_text = np.searchsorted(words.bounds, real[firsts], "right") - 1
     return Sentences(letters, starts, ends, span_hashes(letters, starts, ends), firsts, in_text)
 
 
+def _cut(starts: np.ndarray, end: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut consecutive spans into pieces of at most ``longest``. Returns each piece's start and span."""
+    pieces = -(-np.diff(starts, append=end) // longest)
+    spans = owners_of(pieces)
+    return starts[spans] + longest * expand(np.zeros_like(pieces), pieces), spans
+
+
 def pooled(margins: np.ndarray, texts: np.ndarray, lengths: np.ndarray, n_texts: int) -> np.ndarray:
     """Per text: a constant, and how clear, how many and how dense its toxic sentences are.
 

@@ -55,6 +55,7 @@ def test_a_page_alone_gives_its_article(page):
     [
         ("<p> a\n\t<b>b</b>c <a href=x>d</a><br>e </p>", "a bc d e"),
         ("<p>&lt;p&gt; &amp;amp; &#233;&#x1F600;&copy; 1 < 2</p>", "<p> &amp; é😀© 1 < 2"),
+        pytest.param(f"&#{'9' * 5000};&#xD800;", "\ufffd\ufffd", id="impossible code points"),
         ("<p><b>open<br><p>next</p>tail", "open\nnext\ntail"),
         ("<ul><li>a<li>b</ul><table><tr><th>c<td>d</table><blockquote>e</blockquote>", "a\nb\nc\nd\ne"),
         ("<p>same</p><p></p><p>same</p><p><a href=x>only a link</a></p>", "same\nsame\nonly a link"),
