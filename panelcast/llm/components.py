@@ -1,7 +1,7 @@
 """Connected components of a graph that is too large for one machine.
 
-Rounds of the large-star and small-star steps of Kiveris and others (2014) turn every component into a star around
-its smallest node. Between rounds, each task also contracts the edges that it happens to hold.
+Alternating large-star and small-star steps (Kiveris and others, 2014) turn every component into a star around its
+smallest node. In between, each task also contracts the edges that it happens to hold.
 """
 
 from collections.abc import Iterator

@@ -1,6 +1,6 @@
 """Shards of nearly equal bytes, by histogram sort (Kalé and Krishnan, 1993).
 
-Splitters are found without moving a row. Each round counts the exact bytes between candidate boundaries, in all
+Splitters are found without moving a row. Each pass counts the exact bytes between candidate boundaries, in all
 partitions, and the next one probes only the intervals that hold a splitter which still misses its tolerance. Then
 the rows are exchanged, once. Every shard is cut into several ranges in the same way, so that no task has to sort a
 whole shard, and the exact row counts below the splitters number the rows without another pass.
@@ -35,7 +35,7 @@ class Splitter(NamedTuple):
 class Goal(NamedTuple):
     """A splitter is wanted with ``size`` bytes below it, give or take ``slack``.
 
-    Each round refines its interval by that many hexadecimal ``digits`` of the key.
+    Each pass refines its interval by that many hexadecimal ``digits`` of the key.
     """
 
     size: float
@@ -94,7 +94,7 @@ def shard(
 def find_splitters(weights: DataFrame, goals: list[Goal]) -> list[Splitter]:
     """For each goal, a boundary among the ``key`` values that meets it, or else the nearest one.
 
-    A round brings at most ``16 ** digits`` counts per open goal to the driver, however many rows there are.
+    A pass collects at most ``16 ** digits`` counts per open goal, however many rows there are.
     """
     found = [Splitter("", 0, 0)] * len(goals)
     searching = {number: (("", goal.digits), found[number]) for number, goal in enumerate(goals)}

@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 from pandas import Index
 
-from panelcast.llm.batches import expand, offsets_of, owners_of, run_starts, slices_by_weight
+from panelcast.llm.batches import expand, owners_of, run_starts, slices_by_weight
 
 LENGTH = 3  # of the subsequences
 MOST_SKIPPED = 3  # letters within one subsequence; this keeps the cost linear in a word's length

@@ -2,7 +2,7 @@
 
 A text of one sentence labels that sentence. In a longer clean text every sentence is clean, but a toxic label only says
 that some sentence is toxic. As in MI-SVM (Andrews, Tsochantaridis and Hofmann, 2002), training therefore alternates
-between choosing those sentences and fitting the machine. Each round also adds the clean sentences that it got wrong.
+between choosing those sentences and fitting the machine. Each pass also adds the clean sentences that it got wrong.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,8 +16,8 @@ from panelcast.llm.batches import chunks, slices_by_weight, sorted_set
 from panelcast.llm.sentence_svm import SentenceSvm, logistic, pooled, split_sentences
 from panelcast.llm.string_kernel import Landmarks
 
-ROUNDS = 2
-SENTENCES_PER_ROUND = 4000  # of each label
+PASSES = 2
+SENTENCES_PER_PASS = 4000  # of each label
 STEM_LETTERS = 5
 SEED_LOG_ODDS = 1.5  # before there is a model, a word that leans this far marks a toxic text's sentence as toxic
 SVM_PENALTY = 1.0
@@ -79,10 +79,10 @@ def fit_svm(labelled: pa.Table, toxic_share: float, n_landmarks: int) -> Sentenc
     whitening = landmarks.whitening()
 
     scores, threshold = np.maximum.reduceat(word_scores[sample.words], sample.firsts), SEED_LOG_ODDS
-    negatives = random.permutation(clean)[:SENTENCES_PER_ROUND]
-    for _ in range(ROUNDS):
-        positives = random.permutation(sample.witnesses(scores, threshold))[:SENTENCES_PER_ROUND]
-        negatives = np.union1d(negatives, clean[np.argsort(-scores[clean], kind="stable")[:SENTENCES_PER_ROUND]])
+    negatives = random.permutation(clean)[:SENTENCES_PER_PASS]
+    for _ in range(PASSES):
+        positives = random.permutation(sample.witnesses(scores, threshold))[:SENTENCES_PER_PASS]
+        negatives = np.union1d(negatives, clean[np.argsort(-scores[clean], kind="stable")[:SENTENCES_PER_PASS]])
         toxic = [sample.sentence(number) for number in positives]
         examples = [sample.vocabulary[words] for words in [*map(sample.sentence, negatives), *toxic]]
         examples += [[_disguised(sample.vocabulary[words[word_scores[words].argmax()]], random)] for words in toxic]

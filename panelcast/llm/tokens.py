@@ -26,7 +26,7 @@ _BETWEEN_WORDS = "<| |>"
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
-    """Read a vocabulary on the driver; by default, ``byte_bpe_50k.tiktoken`` in the folder ``$TOKENIZER_DIR``."""
+    """Read a local vocabulary file; by default, ``byte_bpe_50k.tiktoken`` in the folder ``$TOKENIZER_DIR``."""
     if path is None:
         if VOCABULARY_FOLDER_VARIABLE not in os.environ:
             raise ValueError(f"name a vocabulary file, or set {VOCABULARY_FOLDER_VARIABLE}")

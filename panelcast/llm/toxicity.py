@@ -1,7 +1,7 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel and Nyström landmarks.
 
-Spark draws a training sample of bounded size, on which the driver fits the machine (``svm_training``). The model is a
-few hundred words with their weights. It is broadcast, and scores every sentence of every text without a shuffle.
+Spark draws a training sample of bounded size, on which one process fits the machine (``svm_training``). The model is
+a few hundred words with their weights. It is broadcast, and scores every sentence of every text without a shuffle.
 
 Insults are still recognised with letters or punctuation inserted, spelt out with spaces, or split in two.
 """
