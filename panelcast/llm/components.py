@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named, record
 from panelcast.operators.skew import with_group_totals
-from panelcast.workspace import checkpoint
+from panelcast.workspace import checkpoint, run_folder
 
 EDGES_AT_ONCE = 1_000_000
 
+_EDGES = "node long, other long"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of integer nodes, each ``node`` with the smallest one of its component, its ``root``.
@@ -25,7 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("node", "other")
     while True:
-        edges = checkpoint(edges.mapInArrow(_contract, "node long, other long"))
+        # A checkpoint would pass on Spark's size estimate, which every join squares, until planning never ends.
+        table = run_folder(edges.sparkSession, "edges")
+        edges.mapInArrow(_contract, _EDGES).write.parquet(table)
+        edges = edges.sparkSession.read.schema(_EDGES).parquet(table)
         if _are_stars(edges):
             return edges.distinct().withColumnRenamed("other", "root")
         edges = _small_star(checkpoint(_large_star(edges)))
