@@ -9,6 +9,7 @@ would have chosen wrongly.
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import named
 from panelcast.llm.batches import chunks, rows_of
 from panelcast.llm.frames import fits_broadcast, one_per_id, text_of
-from panelcast.llm.html_page import CONTAINERS, Element, Page, parse
+from panelcast.llm.html_page import CONTAINERS, HEADINGS, Element, Page, parse
 from panelcast.operators.skew import salted_join, with_group_totals
 from panelcast.workspace import checkpoint
 
 INHERITED_SHARE = 0.6  # of a container's score, what the container around it gets
-DECLARED_BONUS = 2.0
+BONUS = 2.0  # for being declared as the article, and again for holding the title with text right below it
+MENU_LINK_SHARE = 0.75  # a list or division with this much of its text in links is a menu or an advert
 
 _NUMBER = re.compile(r"\d+")
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
@@ -80,19 +82,24 @@ def _winning_paths(rows: DataFrame, min_votes: int, min_share: float) -> DataFra
 
 
 class Layout:
-    """The containers of a page that could hold its article, with their paths."""
+    """The containers of a page that could hold its article, by the hash of their path."""
 
     def __init__(self, html: str):
         self.page = parse(html)
         elements = self.page.elements
-        _clear_wrappers(self.page)
-        self.paths, self.noisy = [0], [False]
+        _revise_noise(self.page)
+        paths, noisy = [0], [False]
         for element, step in zip(elements[1:], _steps(elements[1:])):
-            self.paths.append(xxhash.xxh3_64_intdigest(step.encode(), self.paths[element.parent]) >> 1)
-            self.noisy.append(element.noise or self.noisy[element.parent])
-        self.blocks = [block for block in self.page.blocks if not self.noisy[block.element]]
-        inner = (number for number, element in enumerate(elements) if element.tag in CONTAINERS)
-        self.containers = [0, *(number for number in inner if not self.noisy[number])]
+            paths.append(xxhash.xxh3_64_intdigest(step.encode(), paths[element.parent]) >> 1)
+            noisy.append(element.noise or noisy[element.parent])
+        self.paths, self.blocks = paths, [block for block in self.page.blocks if not noisy[block.element]]
+        self.containers = {path: n for n, path in enumerate(paths) if self._is_container(n) and not noisy[n]}
+        self.titled = {
+            self._container_of(title.element)
+            for title, text in pairwise(self.blocks)
+            if elements[title.element].tag == "h1" and not title.link_chars
+            if self._container_of(title.element) == self._container_of(text.element)
+        }
 
     def best_path(self) -> int | None:
         """The path of the container with the most plain text close below it, or None if there is no such text."""
@@ -101,35 +108,57 @@ class Layout:
         for block in self.blocks:
             scores[block.element] += max(0, len(block.text) - 2 * block.link_chars)
         for number in range(len(elements) - 1, 0, -1):
-            element = elements[number]
-            scores[element.parent] += scores[number] * (INHERITED_SHARE if element.tag in CONTAINERS else 1)
-        best = max(self.containers, key=lambda number: scores[number] * DECLARED_BONUS ** elements[number].declared)
+            scores[elements[number].parent] += scores[number] * (INHERITED_SHARE if self._is_container(number) else 1)
+        bonuses = {n: BONUS ** (elements[n].declared + (n in self.titled)) for n in self.containers.values()}
+        best = max(bonuses, key=lambda n: scores[n] * bonuses[n])
         return self.paths[self._widened(best)] if scores[best] else None
 
+    def agreed_path(self, winners: Sequence[int]) -> int | None:
+        """The first of its host's winners that the page has.
+
+        A page of another template may have such a path by chance. That shows if it has the title, with its own best
+        text, somewhere else.
+        """
+        own = self.containers.get(self.best_path())
+        for path in filter(self.containers.__contains__, winners):
+            outer, inner = sorted([self.containers[path], own or 0])
+            if own not in self.titled or self._inside(outer)[inner]:
+                return path
+        return None
+
+    def text_under(self, path: int | None) -> str:
+        inside = self._inside(self.containers.get(path))
+        return "\n".join(block.text for block in self.blocks if inside[block.element])
+
+    def _is_container(self, number: int) -> bool:
+        return number == 0 or self.page.elements[number].tag in CONTAINERS
+
+    def _container_of(self, number: int) -> int:
+        while not self._is_container(number):
+            number = self.page.elements[number].parent
+        return number
+
+    def _inside(self, container: int | None) -> list[bool]:
+        inside = [container == 0]
+        for number, element in enumerate(self.page.elements[1:], 1):
+            inside.append(number == container or inside[element.parent])
+        return inside
+
     def _widened(self, core: int) -> int:
         """Go up to the article element around ``core``, or else to a container that adds little but the title."""
         elements = self.page.elements
-        chars, titles = [0] * len(elements), [0] * len(elements)
-        for block in self.blocks:
-            (titles if elements[block.element].tag == "h1" else chars)[block.element] += len(block.text)
-        chars, titles = _subtree_sums(self.page, chars), _subtree_sums(self.page, titles)
         outer = core
         while elements[outer].in_article and elements[outer].tag != "article":
             outer = elements[outer].parent
         if elements[outer].in_article:
             return outer
-        while outer and not (titles[outer] and elements[outer].tag in CONTAINERS):
+        chars, titles = [0] * len(elements), [0] * len(elements)
+        for block in self.blocks:
+            (titles if elements[block.element].tag == "h1" else chars)[block.element] += len(block.text)
+        chars, titles = _subtree_sums(self.page, chars), _subtree_sums(self.page, titles)
+        while outer and not (titles[outer] and self._is_container(outer)):
             outer = elements[outer].parent
-        return outer if outer and chars[outer] <= 1.5 * chars[core] else core
-
-    def text_under(self, path: int | None) -> str:
-        inside = [path == 0]
-        for element, own in zip(self.page.elements[1:], self.paths[1:]):
-            inside.append(own == path or inside[element.parent])
-        return "\n".join(block.text for block in self.blocks if inside[block.element])
-
-    def present_paths(self) -> set[int]:
-        return {self.paths[number] for number in self.containers}
+        return outer if outer and INHERITED_SHARE * chars[outer] <= chars[core] else core
 
 
 def _steps(elements: Sequence[Element]) -> Iterator[str]:
@@ -151,23 +180,30 @@ def _subtree_sums(page: Page, values: Sequence[int]) -> list[int]:
     return sums
 
 
-def _clear_wrappers(page: Page) -> None:
-    """An element is no noise, whatever it is called, if it holds the main element, or the title and most of the text.
+def _revise_noise(page: Page) -> None:
+    """Judge elements by their content, where their names mislead or say nothing.
 
-    Some sites wrap everything in a form, or in a class such as ``content-sidebar-wrap``.
+    One that is nearly all links, headings aside, is noise. One that holds the main element, or the title and most of
+    the text, is not: some sites wrap everything in a form, or in a class such as ``content-sidebar-wrap``.
     """
-    chars = [0] * len(page.elements)
+    plain, linked = [0] * len(page.elements), [0] * len(page.elements)
     for block in page.blocks:
-        if page.elements[block.element].tag != "h1":
-            chars[block.element] += len(block.text) - block.link_chars
-    chars = _subtree_sums(page, chars)
+        if page.elements[block.element].tag not in HEADINGS:
+            plain[block.element] += len(block.text) - block.link_chars
+            linked[block.element] += block.link_chars
+    plain = _subtree_sums(page, plain)
     mains, titles, articles = (
         _subtree_sums(page, [element.tag == tag for element in page.elements]) for tag in ("main", "h1", "article")
     )
-    for number, element in enumerate(page.elements):
+    for number in range(len(page.elements) - 1, 0, -1):
+        element = page.elements[number]
         if element.noise and element.tag in ("article", "div", "form", "main", "section"):
             holds_article = 0 < titles[number] == titles[0] and articles[number] == articles[0]
-            element.noise = not (mains[number] or holds_article and 2 * chars[number] > chars[0])
+            element.noise = not (mains[number] or holds_article and 2 * plain[number] > plain[0])
+        elif element.tag in ("div", "ol", "section", "ul") and not (titles[number] or articles[number]):
+            element.noise |= linked[number] > MENU_LINK_SHARE * (linked[number] + plain[number])
+        if not (element.noise and plain[element.parent]):
+            linked[element.parent] += linked[number]
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +214,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 layout = Layout(html)
                 if (best := layout.best_path()) is not None:
                     votes[host, best] += 1
-                    pages.update((host, path) for path in layout.present_paths())
+                    pages.update((host, path) for path in layout.containers)
         if pages:
             hosts, paths = zip(*pages)
             counts = {"votes": [votes[key] for key in pages], "pages": list(pages.values())}
@@ -190,7 +226,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, agreed = [], []
         for html, winners in rows_of(chunk, "html", "winners"):
             layout = Layout(html)
-            winner = next(filter(layout.present_paths().__contains__, winners or ()), None)
+            winner = layout.agreed_path(winners or ())
             texts.append(layout.text_under(layout.best_path() if winner is None else winner))
             agreed.append(winner is not None)
         yield pa.record_batch({"id": chunk["id"], "url": chunk["url"], "text": texts, "by_consensus": agreed})

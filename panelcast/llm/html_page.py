@@ -8,9 +8,10 @@ from html import unescape
 CONTAINERS = frozenset(
     "article aside center details dialog div fieldset figure footer form header main menu nav section td".split()
 )
-TEXT_BLOCKS = frozenset(
-    "address blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hgroup legend li ol p pre summary table tbody "
-    "tfoot th thead tr ul".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS | frozenset(
+    "address blockquote caption dd dl dt figcaption hgroup legend li ol p pre summary table tbody tfoot th thead tr "
+    "ul".split()
 )
 UNREADABLE = "script style title textarea noscript template svg iframe select button object canvas video audio".split()
 VOID = frozenset("area base col embed img input link meta param source track wbr".split())
@@ -113,7 +114,7 @@ def _describe(tag: str, attributes: str, parent: int, in_article: bool) -> Eleme
         return Element(tag, parent, tag, noise, tag in ("article", "main"), in_article or tag == "article")
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", "").split(), values.get("role", "")
-    own_id = "" if tag[1:].isdigit() else values.get("id", "")
+    own_id = "" if tag in HEADINGS else values.get("id", "")
     parts = {name: [part.lower() for part in _NAME_PART.findall(name)] for name in [*classes, own_id, role]}
     telling = {name: words for name, words in parts.items() if QUALIFIERS.isdisjoint(words)}
     words = {word for each in telling.values() for word in each}

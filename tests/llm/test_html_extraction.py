@@ -43,8 +43,10 @@ def alone(page):
         f"<div>{MENU}</div><div>{BODY}</div><div>Small print</div>",
         f"<ARTICLE>{BODY}<p hidden>x<div style='display: none'>y</div><noscript>z</noscript></ARTICLE>",
         f"<title>t</title><script>a = '<p>' + '</div>'</script><!-- <p>{NOISE} --><div title='a>b'>{BODY}<style>p{{}}",
+        f"<div class=p>{BODY}<div class=q><h3>More</h3>{MENU}</div></div><div class=r>{f'<div>{B}</div>' * 6}</div>",
+        f"{MENU}<h1>Title</h1><p>{A}</p><div><a href=/buy>Buy now</a></div><p>{B}</p>",
     ],
-    ids=range(15),
+    ids=range(17),
 )
 def test_a_page_alone_gives_its_article(page):
     assert alone(page) == f"Title\n{A}\n{B}"
@@ -90,10 +92,11 @@ def test_the_host_outvotes_a_misleading_page(spark, settings_for):
     rows = [(key, "https://www.one.example/x", news(key, texts[key])) for key in (*range(8), 12, 13)]
     rows += [(key, "http://ONE.example:80/y", gallery(texts[key])) for key in (*range(8, 12), 14)]
     rows += [(20, "http://two.example/", news(20, "Short."))]
+    rows += [(21, "http://one.example/", f"{news(21, 'A teaser.')}<div>{BODY}</div>")]
     with settings_for(spark):
         found = by_id(extract_main_text(pages_table(spark, rows)))
-    assert {key: row.text for key, row in found.items()} == {**texts, 20: B}
-    assert [key for key, row in found.items() if not row.by_consensus] == [20]
+    assert {key: row.text for key, row in found.items()} == {**texts, 20: B, 21: f"Title\n{A}\n{B}"}
+    assert {key for key, row in found.items() if not row.by_consensus} == {20, 21}
 
 
 def test_odd_rows(spark):
