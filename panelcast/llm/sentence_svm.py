@@ -39,7 +39,10 @@ class Sentences(NamedTuple):
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Words are parted by white space and keep only their letters and digits. S p a c e d letters are joined."""
+    """Words are parted by white space and keep only their letters and digits. S p a c e d letters are joined.
+
+    A word counts once per sentence, so that repeating a harmless one does not add up to an insult.
+    """
     words = split_words(texts)
     is_letter = classify(words.codes, letter_or_digit)
     letters, rank = words.codes[is_letter], offsets_of(is_letter)
@@ -58,7 +61,9 @@ def split_sentences(texts: pa.Array) -> Sentences:
     ends, real = np.append(starts, len(letters))[1:], real[whole]
     firsts, _ = _cut(run_starts(np.cumsum(opens)[real]), len(real), LONGEST_SENTENCE)
     in_text = np.searchsorted(words.bounds, real[firsts], "right") - 1
-    return Sentences(letters, starts, ends, span_hashes(letters, starts, ends), firsts, in_text)
+    hashes = span_hashes(letters, starts, ends)
+    new = ~Index(hashes.view(np.int64) + owners_of(np.diff(firsts, append=len(real)))).duplicated()
+    return Sentences(letters, starts[new], ends[new], hashes[new], offsets_of(new)[firsts], in_text)
 
 
 def _cut(starts: np.ndarray, end: int, longest: int) -> tuple[np.ndarray, np.ndarray]:

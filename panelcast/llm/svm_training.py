@@ -15,6 +15,7 @@ import pyarrow as pa
 from panelcast.llm.batches import chunks, slices_by_weight, sorted_set
 from panelcast.llm.sentence_svm import SentenceSvm, logistic, pooled, split_sentences
 from panelcast.llm.string_kernel import Landmarks
+from panelcast.llm.words import span_hashes
 
 PASSES = 2
 SENTENCES_PER_PASS = 4000  # of each label
@@ -25,7 +26,11 @@ CALIBRATION_PENALTY = 0.1
 
 
 class _Sample:
-    """The sentences of the training texts, with their words as numbers in ``vocabulary``."""
+    """The sentences of the training texts, with their words as numbers in ``vocabulary``.
+
+    Under each label, only a sentence's first occurrence is ``fresh``. Near copies would otherwise make all their words
+    look like evidence.
+    """
 
     def __init__(self, labelled: pa.Table):
         self.labels = labelled["toxic"].to_numpy()
@@ -43,11 +48,14 @@ class _Sample:
         self.vocabulary = np.array(list(numbers), object)
         self.words, self.lengths, self.texts = map(np.concatenate, (words, lengths, texts))
         self.firsts = np.cumsum(self.lengths) - self.lengths
+        wordings = span_hashes(self.words.view(np.uint32), self.firsts, self.firsts + self.lengths)
+        self.fresh = ~pd.Index(wordings + self.labels[self.texts]).duplicated()
 
     def toxic_odds(self, groups: np.ndarray) -> np.ndarray:
         """For each word, a cautious log ratio of how often its group occurs in toxic and in clean texts."""
         count = len(self.labels)
-        found, texts = np.divmod(sorted_set(groups[self.words] * count + np.repeat(self.texts, self.lengths)), count)
+        occurrences = groups[self.words] * count + np.repeat(self.texts, self.lengths)
+        found, texts = np.divmod(sorted_set(occurrences[np.repeat(self.fresh, self.lengths)]), count)
         share = self.labels.mean()
         toxic = np.bincount(found, self.labels[texts]) + 2 * share
         clean = np.bincount(found, ~self.labels[texts]) + 2 * (1 - share)
@@ -57,7 +65,7 @@ class _Sample:
         """The sentences taken as toxic: in each toxic text the one that scores most, and all above the threshold."""
         best = np.full(len(self.labels), -np.inf)
         np.maximum.at(best, self.texts, scores)
-        return np.flatnonzero(self.labels[self.texts] & (scores >= np.minimum(best[self.texts], threshold)))
+        return np.flatnonzero(self.fresh & self.labels[self.texts] & (scores >= best.clip(max=threshold)[self.texts]))
 
     def sentence(self, number: int) -> np.ndarray:
         return self.words[self.firsts[number] : self.firsts[number] + self.lengths[number]]
@@ -66,8 +74,8 @@ class _Sample:
 def fit_svm(labelled: pa.Table, toxic_share: float, n_landmarks: int) -> SentenceSvm:
     """Train on the columns ``text`` and ``toxic``. Scores are calibrated for data in which ``toxic_share`` is toxic."""
     sample, random = _Sample(labelled), np.random.default_rng(0)
-    clean = np.flatnonzero(~sample.labels[sample.texts])
-    if len(clean) in (0, len(sample.texts)):
+    clean = np.flatnonzero(sample.fresh & ~sample.labels[sample.texts])
+    if len(clean) in (0, sample.fresh.sum()):
         prior = np.log(toxic_share / (1 - toxic_share))
         return SentenceSvm(Landmarks(["-"]), np.zeros(1), -1.0, np.array([prior, 0, 0, 0]))
 

@@ -66,7 +66,8 @@ def test_nystrom_features_are_exact_on_the_landmarks():
 
 
 def test_sentences_and_their_words():
-    found = split_sentences(pa.array(["A b, c.d-E! x y z w\nNext ... one", "", "?!", "w " + "word " * 40]))
+    endless = " ".join(map(str, range(10, 51)))
+    found = split_sentences(pa.array(["A b, c.d-E! x y z w\nNext next ... one", "", "?!", endless]))
     spelt = np.split(np.array(found.spell(np.arange(len(found.hashes)))), found.firsts[1:])
     assert [" ".join(part) for part in spelt[:4]] == ["a b cde", "xyzw", "next", "one"]
     assert [len(part) for part in spelt[4:]] == [32, 9]
