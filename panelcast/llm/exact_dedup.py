@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import named, private_name
 from panelcast.llm import golomb
 from panelcast.llm.batches import chunks, offsets_of, rows_of, run_starts
-from panelcast.llm.frames import bytes_of, one_per_id, text_of
+from panelcast.llm.frames import bytes_of, one_per_id, text_of, use_small_batches
 from panelcast.sources.filesystem import FileSystem, open_in_python
 from panelcast.workspace import checkpoint, run_folder, task_count
 
@@ -175,6 +175,7 @@ def _exchange_fingerprints(rows: DataFrame, spare_bits: int) -> _Exchange:
     if spare_bits < 0:
         raise ValueError("spare_bits must not be negative")
     spark, count = rows.sparkSession, rows.count()
+    use_small_batches(spark)
     owners = max(task_count(spark), -(-count // FINGERPRINTS_PER_OWNER))
     folder = run_folder(spark, "duplicate-bitmaps")
     exchange = _Exchange(owners, min(count << spare_bits, 1 << 62) // owners + 1, FileSystem(spark, folder).uri(folder))

@@ -11,6 +11,8 @@ from panelcast.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.panelcast.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 
 
 def text_of(name: str) -> Column:
@@ -23,6 +25,15 @@ def bytes_of(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python 8 MB at a time from now on, unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the JVM's heap, and texts fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with its class, which executors may lack. Workers keep it between tasks."""
 
@@ -78,6 +89,7 @@ def one_per_id(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def id_and_text(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The documents of ``rows`` as ``id`` and ``text``: ids are unique, and neither column is null."""
+    """The documents of ``rows``, ready for Python, as ``id`` and ``text``: ids are unique, and neither is null."""
+    use_small_batches(rows.sparkSession)
     documents = one_per_id(rows.select(id_col, text_col), id_col, text_col)
     return documents.select(*named(id=F.col(id_col).cast("long"), text=text_of(text_col)))

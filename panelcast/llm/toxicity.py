@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
 from panelcast.llm.batches import chunks
-from panelcast.llm.frames import broadcast_with_code, id_and_text, lookup_side, text_of
+from panelcast.llm.frames import broadcast_with_code, id_and_text, lookup_side, text_of, use_small_batches
 from panelcast.llm.sentence_svm import SentenceSvm
 from panelcast.llm.svm_training import fit_svm
 from panelcast.operators.long_series import running_sums
@@ -72,6 +72,7 @@ def drop_toxic(docs: DataFrame, model: SentenceSvm, text_col: str = "text", thre
 
 
 def _probability(docs: DataFrame, model: SentenceSvm, text_col: str) -> Column:
+    use_small_batches(docs.sparkSession)
     shipped = broadcast_with_code(docs.sparkSession, model)
 
     @F.arrow_udf("double")
