@@ -5,12 +5,10 @@ and possibly in different files. ``assemble_captures`` joins them into one neste
 PyArrow's file systems, one record at a time.
 """
 
-import gzip
 import hashlib
 import io
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -27,7 +25,7 @@ from panelcast.llm.batches import chunks, rows_of
 from panelcast.llm.frames import bytes_of, lookup_side, one_per_id, text_of
 from panelcast.operators.skew import salted_join, with_group_totals
 from panelcast.sources.filesystem import FileSystem, open_in_python
-from panelcast.workspace import checkpoint, spread
+from panelcast.workspace import checkpoint, task_count
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE_TYPES = ("response", "revisit", "resource")
@@ -87,7 +85,7 @@ def write_archives(
     write = partial(
         _write_files,
         folder=FileSystem(pages.sparkSession, folder).uri(folder),
-        crawl=uuid.uuid4(),
+        crawl=uuid.uuid4().urn,
         date=(captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         file_bytes=file_bytes,
         level=level,
@@ -103,7 +101,7 @@ def read_records(files: DataFrame, payloads: bool = True) -> DataFrame:
     computed from what was read; the ``payload`` itself is null unless ``payloads`` is set. A damaged file gives its
     records up to the damage, and then a row with only an ``error``.
     """
-    paths = spread(files.select("path").dropna().distinct(), "path")
+    paths = files.select("path").dropna().distinct().repartition(task_count(files.sparkSession))
     return paths.mapInArrow(partial(_read_files, payloads=payloads), from_arrow_schema(RECORD_SCHEMA))
 
 
@@ -119,25 +117,24 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     usable = records.where(F.col("record_type").isin(*CAPTURE_TYPES, "request", "metadata"))
     usable = usable.withColumn("record_id", F.coalesce("record_id", F.concat_ws("#", "path", "record_no")))
-    body = F.struct(*(name for name in RECORD_SCHEMA.names if name != "error"))
-    stored = checkpoint(usable.groupBy("record_id").agg(F.min(body).alias("body")))
-    is_capture = F.col("body.record_type").isin(*CAPTURE_TYPES)
-
-    # A record that belongs to no capture is one of its own.
-    attached = stored.where(~is_capture).join(_capture_links(stored), "record_id", "left")
-    requests, notes = (F.when(F.col("body.record_type") == kind, F.col("body")) for kind in ("request", "metadata"))
-    gathered = attached.groupBy(F.coalesce("capture_id", "record_id").alias("record_id")).agg(
-        *named(request=F.min(requests), n_requests=F.count(requests), metadata=F.sort_array(F.collect_list(notes)))
-    )
-    responses = stored.where(is_capture).withColumnRenamed("body", "response")
-    captures = responses.join(gathered, "record_id", "full").select(
+    stored = checkpoint(usable.select(*(name for name in RECORD_SCHEMA.names if name != "error")))
+    is_capture = F.col("record_type").isin(*CAPTURE_TYPES)
+    bodies = stored.withColumn("body", F.struct("*"))
+    attached = bodies.where(~is_capture).groupBy("record_id").agg(F.min("body").alias("body"))
+    attached = attached.join(_capture_links(stored), "record_id", "left")
+    members = attached.select(F.coalesce("capture_id", "record_id").alias("capture_id"), "body")
+    members = members.union(bodies.where(is_capture).select("record_id", "body"))
+
+    def of_type(*kinds: str) -> Column:
+        return F.when(F.col("body.record_type").isin(*kinds), F.col("body"))
+
+    captures = members.groupBy("capture_id").agg(
         *named(
-            capture_id=F.col("record_id"),
-            target_uri=F.coalesce("response.target_uri", "request.target_uri", F.get("metadata", 0)["target_uri"]),
-            request=F.col("request"),
-            n_requests=F.coalesce("n_requests", F.lit(0)),
-            response=F.col("response"),
-            metadata=F.coalesce("metadata", F.array()),
+            target_uri=F.coalesce(F.min(of_type(*CAPTURE_TYPES))["target_uri"], F.min("body.target_uri")),
+            request=F.min(of_type("request")),
+            n_requests=F.count(of_type("request")),
+            response=F.min(of_type(*CAPTURE_TYPES)),
+            metadata=F.sort_array(F.collect_list(of_type("metadata"))),
         )
     )
     return _with_originals(checkpoint(captures))
@@ -151,7 +148,7 @@ def metadata_field(metadata: Column, name: str) -> Column:
 
 def _capture_links(stored: DataFrame) -> DataFrame:
     """The ``capture_id`` of every request and metadata record that has one. Only ids are joined here."""
-    kinds = stored.select("record_id", "body.record_type", "body.concurrent_to")
+    kinds = stored.select("record_id", "record_type", "concurrent_to")
     named_by = kinds.select("record_id", "record_type", F.explode("concurrent_to").alias("target"))
     is_capture = F.col("record_type").isin(*CAPTURE_TYPES)
     from_captures = named_by.where(is_capture).select("target", "record_id").toDF("record_id", "capture_id")
@@ -181,13 +178,13 @@ def _safe_uri(url: str) -> str:
     return _UNSAFE_IN_URI.sub(lambda found: quote(found[0]), url) or "about:blank"
 
 
-def _page_records(page: tuple, crawl: uuid.UUID, date: str) -> Iterator[tuple[dict, bytes]]:
+def _page_records(page: tuple, crawl: str, date: str) -> Iterator[tuple[dict, bytes]]:
     """The fields and blocks of a page's three records. Their ids follow from the page's, so any task can name them."""
     page_id, url, payload, first_id, first_url = page
     url = _safe_uri(url)
 
     def record_id(kind: str, of_page: int) -> str:
-        return f"<{uuid.uuid5(crawl, f'{kind} {of_page}').urn}>"
+        return f"<{crawl}#{kind}:{of_page}>"
 
     def fields(kind: str, own_id: str, content_type: str) -> dict:
         return {
@@ -224,7 +221,7 @@ def _page_records(page: tuple, crawl: uuid.UUID, date: str) -> Iterator[tuple[di
 
 
 def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: str, crawl: uuid.UUID, date: str, file_bytes: int, level: int
+    batches: Iterator[pa.RecordBatch], folder: str, crawl: str, date: str, file_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
     """Fill one file after another. As is usual, a file's name ends in ``.open`` until it is complete."""
     files, base = open_in_python(folder)
@@ -283,14 +280,13 @@ def _record_row(found: warc_format.Record, payloads: bool) -> dict:
 
 def _file_rows(path: str, payloads: bool) -> Iterator[dict]:
     files, location = open_in_python(path)
-    with io.BufferedReader(files.open_input_stream(location, compression=None), 1 << 20) as raw:
-        stream = gzip.GzipFile(fileobj=raw, mode="rb") if raw.peek(2)[:2] == b"\x1f\x8b" else raw
+    with io.BufferedReader(files.open_input_stream(location, compression=None), 1 << 20) as stream:
         number = 0
         try:
             for found in warc_format.read_records(stream):
                 yield {"path": path, "record_no": number, **_record_row(found, payloads)}
                 number += 1
-        except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as damage:
+        except ValueError as damage:
             yield {"path": path, "record_no": number, "error": str(damage)}
 
 

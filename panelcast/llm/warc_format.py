@@ -1,10 +1,12 @@
 """The bytes of WARC 1.1 records (ISO 28500), and of the HTTP messages inside them."""
 
+import io
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
 LONGEST_HEADER_LINE = 1 << 20
+GZIP_MAGIC, GZIP_WINDOW = b"\x1f\x8b", 31
 
 Fields = list[tuple[str, str]]
 
@@ -35,11 +37,37 @@ def parse_fields(lines: bytes) -> Fields:
 def pack_record(fields: dict[str, object], block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own, so that readers can start at any record."""
     head = format_fields([*fields.items(), ("Content-Length", len(block))])
-    return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head, block), level, wbits=31)
+    return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head, block), level, wbits=GZIP_WINDOW)
 
 
-def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of an uncompressed stream, one at a time. Raises ``ValueError`` at the first damaged one."""
+class _GzipMembers(io.RawIOBase):
+    """The content of consecutive gzip members. ``gzip.GzipFile`` is several times slower when they are small."""
+
+    def __init__(self, source: BinaryIO):
+        self.source, self.member, self.pending = source, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while (packed := self.pending or self.source.read(1 << 14)) or self.member:
+            member = self.member or zlib.decompressobj(GZIP_WINDOW)
+            try:
+                content = member.decompress(packed, len(buffer))
+            except zlib.error as damage:
+                raise ValueError(str(damage)) from damage
+            self.member, self.pending = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+            if content:
+                buffer[: len(content)] = content
+                return len(content)
+            if self.member and not packed:
+                raise ValueError("the last gzip member is cut short")
+        return 0
+
+
+def read_records(file: io.BufferedReader) -> Iterator[Record]:
+    """The records of a plain or gzipped file, one at a time. Raises ``ValueError`` at the first damaged one."""
+    stream = io.BufferedReader(_GzipMembers(file), 1 << 16) if file.peek(2).startswith(GZIP_MAGIC) else file
     while line := stream.readline(LONGEST_HEADER_LINE):
         if not line.strip():
             continue
