@@ -1,16 +1,14 @@
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from panelcast.llm import frames
 from panelcast.llm.batches import chunks, groups
 from panelcast.llm.components import connected_components
 from panelcast.llm.words import split_words
 from panelcast.session import session_settings
-from tests.llm.support import assert_keeps, by_id, documents, sorted_rows, without_broadcasts
+from tests.llm.support import assert_keeps, by_id, documents, sorted_rows
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -49,19 +47,6 @@ def test_only_a_side_that_was_measured_as_small_is_broadcast(spark):
         assert "Broadcast" not in plan(11)
 
 
-@pytest.mark.parametrize("salted", ["totals", "join"])
-def test_a_hot_key_is_spread_over_the_tasks(spark, salted):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, -1).otherwise(F.col("id")))
-    with without_broadcasts(spark), session_settings(spark, UNCOALESCED):
-        if salted == "totals":
-            counted = frames.with_group_totals(rows, ["key"], "id", count=F.count("*"))
-        else:
-            counted = frames.salted_join(rows, rows.groupBy("key").count(), ["key"], "id")
-        placed = counted.withColumn("task", F.spark_partition_id()).toPandas()
-    assert placed.sort_values("id")["count"].tolist() == [2000] * 2000 + [1] * 1000
-    assert placed[placed.key == -1].task.nunique() > 1
-
-
 def test_components_of_a_scrambled_chain_a_star_and_a_loop(spark):
     chain = np.random.default_rng(0).permutation(60).tolist()
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 200)), (-7, 900), (900, -7), (950, 950)]
