@@ -19,6 +19,7 @@ from panelcast.llm.words import span_hashes
 
 PASSES = 2
 SENTENCES_PER_PASS = 4000  # of each label
+DISGUISES = 4  # of each insult, as far as a pass has room for them
 STEM_LETTERS = 5
 SEED_LOG_ODDS = 1.5  # before there is a model, a word that leans this far marks a toxic text's sentence as toxic
 SVM_PENALTY = 1.0
@@ -93,7 +94,8 @@ def fit_svm(labelled: pa.Table, toxic_share: float, n_landmarks: int) -> Sentenc
         negatives = np.union1d(negatives, clean[np.argsort(-scores[clean], kind="stable")[:SENTENCES_PER_PASS]])
         toxic = [sample.sentence(number) for number in positives]
         examples = [sample.vocabulary[words] for words in [*map(sample.sentence, negatives), *toxic]]
-        examples += [[_disguised(sample.vocabulary[words[word_scores[words].argmax()]], random)] for words in toxic]
+        insults = [sample.vocabulary[words[word_scores[words].argmax()]] for words in toxic]
+        examples += [[_disguised(insult, random)] for insult in (insults * DISGUISES)[:SENTENCES_PER_PASS]]
         signs = np.where(np.arange(len(examples)) < len(negatives), -1.0, 1.0)
         solution = _minimise(_features(examples, landmarks, whitening), _squared_hinge(signs), SVM_PENALTY)
         model = SentenceSvm(landmarks, whitening @ solution[1:], solution[0], np.zeros(0))
