@@ -1,10 +1,8 @@
 """The gap-weighted subsequence kernel (Lodhi and others, 2002) between words and a set of landmarks.
 
 Two words are similar if they have letters in the same order, adjacent or not. Each letter skipped multiplies a
-subsequence's weight by ``DECAY``, so an inserted character weakens a match without destroying it.
-
-Two such kernels are added. In one, all places in a word count alike. In the other, weights fade towards its end, so
-that a known stem is recognised with an ending that no training sentence had.
+subsequence's weight by ``DECAY``, so an inserted character weakens a match without destroying it. Each letter before
+the subsequence multiplies it by ``FADE``, so a stem counts for more than its ending, and unseen inflections match too.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +17,7 @@ from panelcast.llm.batches import expand, owners_of, run_starts, slices_by_weigh
 LENGTH = 3  # of the subsequences
 MOST_SKIPPED = 3  # letters within one subsequence; this keeps the cost linear in a word's length
 DECAY = 0.8
-FADES = (1.0, 0.7)  # per kernel, what each letter before a subsequence multiplies its weight by
+FADE = 0.85
 DEGREE = 4  # the normalised kernel is raised to this power, which sets close variants apart from mere relatives
 
 _LETTERS_AT_ONCE = 4096
@@ -33,7 +31,7 @@ class Landmarks:
         self.words = list(words)
         owners, features, weights = _profiles(self.words)
         order = np.argsort(features, kind="stable")
-        self._owners, self._weights = owners[order], weights[:, order]
+        self._owners, self._weights = owners[order], weights[order]
         self._starts = run_starts(features[order])
         self._counts = np.diff(self._starts, append=len(order))
         self._features = Index(features[order][self._starts])
@@ -46,11 +44,9 @@ class Landmarks:
             counts = np.where(places >= 0, self._counts[places], 0)
             shared = expand(self._starts[places], counts)
             cells = np.repeat(owners * len(self.words), counts) + self._owners[shared]
-            total = np.zeros(len(words[some]) * len(self.words))
-            for ours, theirs in zip(weights, self._weights):
-                cosines = np.bincount(cells, np.repeat(ours, counts) * theirs[shared], len(total))
-                total += reduce(np.multiply, [cosines] * DEGREE)
-            yield total.reshape(-1, len(self.words))
+            products = np.repeat(weights, counts) * self._weights[shared]
+            cosines = np.bincount(cells, products, len(words[some]) * len(self.words))
+            yield reduce(np.multiply, [cosines] * DEGREE).reshape(-1, len(self.words))
 
     def whitening(self) -> np.ndarray:
         """The matrix that turns kernel rows into features whose dot products approximate the kernel."""
@@ -60,10 +56,10 @@ class Landmarks:
 
 
 def _profiles(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words as sparse unit vectors: (word, hashed subsequence, weight per kernel). Spaces mark a word's ends."""
+    """The words as sparse unit vectors: (word, hashed subsequence, weight). A space marks each end of a word."""
     codes = np.frombuffer("".join(f" {word} " for word in words).encode("utf-32-le"), "<u4").astype(np.uint64)
     sizes = np.array([len(word) + 2 for word in words])
-    owners, faded = owners_of(sizes), np.power.outer(FADES, expand(np.zeros_like(sizes), sizes))
+    owners, faded = owners_of(sizes), FADE ** expand(np.zeros_like(sizes), sizes)
     keys, weights = [], []
     for offsets in combinations(range(1, LENGTH + MOST_SKIPPED), LENGTH - 1):
         firsts = np.flatnonzero(owners[: -offsets[-1]] == owners[offsets[-1] :])
@@ -71,10 +67,10 @@ def _profiles(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         for offset in (0, *offsets):
             hashes = (hashes + codes[firsts + offset]) * np.uint64(0x9E3779B97F4A7C15)
         keys.append(owners[firsts] << _FEATURE_BITS | (hashes >> (64 - _FEATURE_BITS)).view(np.int64))
-        weights.append(faded.take(firsts, axis=1) * DECAY ** offsets[-1])
-    keys, weights = np.concatenate(keys), np.hstack(weights)
+        weights.append(faded[firsts] * DECAY ** offsets[-1])
+    keys, weights = np.concatenate(keys), np.concatenate(weights)
     order = np.argsort(keys)
     starts = run_starts(keys[order])
     owners, features = np.divmod(keys[order][starts], 1 << _FEATURE_BITS)
-    weights = np.add.reduceat(weights.take(order, axis=1), starts, axis=1)
-    return owners, features, np.array([each / np.sqrt(np.bincount(owners, each**2))[owners] for each in weights])
+    weights = np.add.reduceat(weights[order], starts)
+    return owners, features, weights / np.sqrt(np.bincount(owners, weights**2))[owners]

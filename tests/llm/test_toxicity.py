@@ -44,21 +44,19 @@ def model(training):
 
 
 def test_kernel_matches_its_definition():
-    def profile(word, fade):
+    def profile(word):
         padded, weights = f" {word} ", Counter()
         for places in combinations(range(len(padded)), string_kernel.LENGTH):
             skipped = places[-1] - places[0] + 1 - len(places)
             if skipped <= string_kernel.MOST_SKIPPED:
-                weights[tuple(padded[place] for place in places)] += string_kernel.DECAY**skipped * fade ** places[0]
+                weight = string_kernel.DECAY**skipped * string_kernel.FADE ** places[0]
+                weights[tuple(padded[place] for place in places)] += weight
         return {key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()}
 
-    def cosine(left, right, fade):
-        return sum(weight * profile(right, fade).get(key, 0) for key, weight in profile(left, fade).items())
-
     marks, others = ["dimwit", "banana", "é"], ["dimwit", "dimxwit", "ananas", "é", "a", "timid"]
-    cosines = np.array([[[cosine(a, b, fade) for fade in string_kernel.FADES] for b in marks] for a in others])
+    cosines = [[sum(w * profile(b).get(key, 0) for key, w in profile(a).items()) for b in marks] for a in others]
     [found] = Landmarks(marks).kernel(others)
-    np.testing.assert_allclose(found, (cosines**string_kernel.DEGREE).sum(axis=2), atol=1e-12)
+    np.testing.assert_allclose(found, np.array(cosines) ** string_kernel.DEGREE, atol=1e-12)
 
 
 def test_nystrom_features_are_exact_on_the_landmarks():
