@@ -6,7 +6,9 @@ document has reaches its group just once per batch.
 
 A passage that was pasted into the middle of a line shares no whole line with its source. For those, windows of
 words can be added as further units. They are chosen by winnowing (Schleimer, Wilkerson and Aiken, 2003), which picks
-the same windows in every copy of a passage, wherever it starts.
+the same windows in every copy of a passage, wherever it starts. These seeds are then extended to the ends of the
+repeat. Each carries a hash of the words on either side. Where all occurrences agree on a side, its words are part of
+the repeat. Where they differ, every window on that side is digested, in the earliest occurrence too, and grouped.
 """
 
 from collections.abc import Iterator
@@ -16,16 +18,23 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
-from panelcast.llm.batches import chunks, concatenated, list_array, owners_of, run_starts, sorted_set
+from panelcast.llm.batches import chunks, concatenated, expand, list_array, owners_of, run_starts, sorted_set
 from panelcast.llm.frames import one_per_id, text_of
 from panelcast.llm.words import Words, span_hashes, split_words
 
 LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 
+_UNIT_FIELDS = (
+    "high long, low long, rank double, id long, first int, words int, before long, after long, settled boolean"
+)
+_SIDES = ("before", "after")
+# In place of the hash of a side, which is odd: the unit is no seed, or its occurrences in one batch differ there.
+_NO_SEED, _VARIES = 0, 2
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -44,8 +53,8 @@ def remove_repeats(
     ``min_words`` words. A span's ``start`` and ``end`` count code points of the original text from zero, the end
     excluded. It includes the white space on one side, so that no line is left blank or joined to another.
 
-    With ``passage_words``, every repeated passage of that many words is also found inside lines. At most
-    ``passage_words - min_words`` of its words remain at either end.
+    With ``passage_words``, every repeated passage of that many words is also found inside lines, and removed from its
+    first word to its last. A shorter passage may be found as well, and then also goes whole.
 
     Null texts come back empty. Blank lines are not units. Rows without an id are left out, a repeated row counts
     once, and other columns are ignored.
@@ -58,28 +67,32 @@ def remove_repeats(
     rows = one_per_id(docs, id_col, text_col).select(
         *named(id=F.col(id_col).cast("long"), rank=F.coalesce(rank, F.lit(float("inf"))), text=text_of(text_col))
     )
-    units = rows.mapInArrow(
-        partial(_digest_units, line_feeds=LINE_FEEDS_BETWEEN[unit], window=min_words, passage=passage_words),
-        "high long, low long, rank double, id long, first int, words int, settled boolean",
-    )
-    earliest_first = Window.partitionBy("high", "low").orderBy("rank", "id", "first")
-    repeats = (
-        units.withColumn("place", F.row_number().over(earliest_first))
-        .where("settled OR place > 1")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("repeats"))
-    )
-    cleaned = (
-        rows.select("id", "text")
-        .join(repeats.hint("merge"), "id", "left")
-        .mapInArrow(
-            partial(_cut_repeats, min_words=min_words),
-            "id long, text string, removed array<struct<start: long, end: long>>, removed_chars long",
-        )
+    texts, sizes = rows.select("id", "text"), {"window": min_words, "passage": passage_words}
+    units = rows.mapInArrow(partial(_digest_units, line_feeds=LINE_FEEDS_BETWEEN[unit], **sizes), _UNIT_FIELDS)
+    if passage_words:
+        units = texts.join(_matches(units), "id").mapInArrow(partial(_extend_seeds, **sizes), _UNIT_FIELDS)
+    cleaned = texts.join(_matches(units), "id", "left").mapInArrow(
+        partial(_cut_repeats, min_words=min_words),
+        "id long, text string, removed array<struct<start: long, end: long>>, removed_chars long",
     )
     return cleaned.withColumnRenamed("id", id_col)
 
 
+def _matches(units: DataFrame) -> DataFrame:
+    """Per document, the units that ``repeat`` an earlier one, or whose occurrences differ ``before`` or ``after``."""
+    earliest_first = Window.partitionBy("high", "low").orderBy("rank", "id", "first")
+    group = earliest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def varies(side: str) -> Column:
+        return (F.col(side) == _VARIES) | (F.min(side).over(group) != F.max(side).over(group))
+
+    facts = {side: varies(side) for side in _SIDES}
+    facts["repeat"] = F.col("settled") | (F.row_number().over(earliest_first) > 1)
+    matched = units.select("id", "rank", "first", "words", *named(**facts)).where("repeat OR before OR after")
+    listed = F.sort_array(F.collect_list(F.struct("first", "words", *facts)))
+    return matched.groupBy("id").agg(*named(rank=F.min("rank"), matches=listed)).hint("merge")
+
+
 def _line_feeds_before(words: Words) -> np.ndarray:
     """For each word, and for the end, the line feeds between it and the word before."""
     positions = np.flatnonzero(words.codes == ord("\n"))
@@ -97,16 +110,11 @@ def _winnow(words: Words, hashes: np.ndarray, window: int, passage: int) -> np.n
     return sorted_set(chosen[texts[: len(choices)] == texts[passage - 1 :]])
 
 
-def _chunk_units(chunk: pa.RecordBatch, line_feeds: int, window: int, passage: int | None) -> dict[str, np.ndarray]:
-    words = split_words(chunk["text"])
-    hashes = words.hashes()
-    edges = sorted_set(np.concatenate([words.bounds, np.flatnonzero(_line_feeds_before(words) >= line_feeds)]))
-    firsts, lengths = edges[:-1], np.diff(edges)
-    if passage:
-        windows = np.setdiff1d(_winnow(words, hashes, window, passage), firsts[lengths == window], assume_unique=True)
-        firsts, lengths = np.append(firsts, windows), np.append(lengths, np.full(len(windows), window))
+def _spans_as_units(
+    chunk: pa.RecordBatch, words: Words, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+) -> dict[str, np.ndarray]:
     view = memoryview(hashes)
-    spans = zip(firsts.tolist(), (firsts + lengths).tolist())
+    spans = zip(firsts.tolist(), ends.tolist())
     digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(view[first:end]) for first, end in spans]), np.int64)
     texts = np.searchsorted(words.bounds, firsts, "right") - 1
     return {
@@ -115,20 +123,84 @@ def _chunk_units(chunk: pa.RecordBatch, line_feeds: int, window: int, passage: i
         "rank": chunk["rank"].to_numpy()[texts],
         "id": chunk["id"].to_numpy()[texts],
         "first": (firsts - words.bounds[texts]).astype(np.int32),
-        "words": lengths.astype(np.int32),
+        "words": (ends - firsts).astype(np.int32),
+        **{side: np.full(len(firsts), _NO_SEED, np.int64) for side in _SIDES},
     }
 
 
+def _surroundings(words: Words, firsts: np.ndarray, window: int, passage: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of what the passages that hold each window can cover."""
+    texts = np.searchsorted(words.bounds, firsts, "right") - 1
+    lows, highs = firsts + window - passage, firsts + passage
+    return np.maximum(lows, words.bounds[texts]), np.minimum(highs, words.bounds[texts + 1])
+
+
+def _chunk_units(chunk: pa.RecordBatch, line_feeds: int, window: int, passage: int | None) -> dict[str, np.ndarray]:
+    words = split_words(chunk["text"])
+    hashes = words.hashes()
+    edges = sorted_set(np.concatenate([words.bounds, np.flatnonzero(_line_feeds_before(words) >= line_feeds)]))
+    firsts, ends = edges[:-1], edges[1:]
+    if not passage:
+        return _spans_as_units(chunk, words, hashes, firsts, ends)
+    windows = np.setdiff1d(_winnow(words, hashes, window, passage), firsts[ends - firsts == window], assume_unique=True)
+    firsts, ends = np.append(firsts, windows), np.append(ends, windows + window)
+    units, seeds = _spans_as_units(chunk, words, hashes, firsts, ends), ends - firsts == window
+    lows, highs = _surroundings(words, firsts[seeds], window, passage)
+    sides = span_hashes(hashes, np.stack([lows, ends[seeds]]), np.stack([firsts[seeds], highs]))
+    units["before"][seeds], units["after"][seeds] = sides.view(np.int64) | 1
+    return units
+
+
 def _digest_units(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
-    """Every unit's digest and place. One that repeats an earlier unit of its batch is ``settled`` as a repeat."""
+    """Every unit's digest and place."""
+    for batch in filter(len, batches):
+        yield _settle(concatenated([_chunk_units(chunk, **options) for chunk in chunks([batch], "text")]))
+
+
+def _settle(units: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """A unit that repeats an earlier one of its batch is ``settled`` as a repeat."""
+    order = np.lexsort([units[name] for name in ("first", "id", "rank", "high")])
+    starts = run_starts(units["high"][order], units["low"][order])
+    groups = np.empty_like(order)
+    groups[order] = owners_of(np.diff(starts, append=len(order)))
+    earliest = order[starts][groups]
+    for side in _SIDES:
+        units[side][np.isin(groups, groups[units[side] != units[side][earliest]])] = _VARIES
+    return _addressed(units, earliest != np.arange(len(order)))
+
+
+def _addressed(units: dict[str, np.ndarray], settled: np.ndarray) -> pa.RecordBatch:
+    """Settled units travel under their place instead of their digest, which keeps them out of its group."""
+    place = {"high": units["id"], "low": units["first"].astype(np.int64) << 32 | units["words"]}
+    address = {name: np.where(settled, place[name], units[name]) for name in place}
+    return pa.record_batch({**units, **address, "settled": settled})
+
+
+def _chunk_extensions(chunk: pa.RecordBatch, window: int, passage: int) -> tuple[dict[str, np.ndarray], ...]:
+    words = split_words(chunk["text"])
+    hashes, matches = words.hashes(), chunk["matches"].flatten()
+    firsts, lengths, repeat, before, after = (
+        np.asarray(matches.field(name)) for name in ("first", "words", "repeat", *_SIDES)
+    )
+    firsts = firsts + words.bounds[chunk["matches"].value_parent_indices().to_numpy()]
+    lows, highs = _surroundings(words, firsts, window, passage)
+    starts = np.where((lengths == window) & ~before, lows, firsts)
+    ends = np.where((lengths == window) & ~after, highs, firsts + lengths)
+    repeats = _spans_as_units(chunk, words, hashes, starts[repeat], ends[repeat])
+
+    leading = expand(lows[before], (firsts - lows)[before])
+    trailing = expand(firsts[after] + 1, (highs - window - firsts)[after])
+    windows = sorted_set(np.append(leading, trailing))
+    return repeats, _spans_as_units(chunk, words, hashes, windows, windows + window)
+
+
+def _extend_seeds(batches: Iterator[pa.RecordBatch], **sizes) -> Iterator[pa.RecordBatch]:
+    """The known repeats, grown by the sides on which their occurrences agree, and all windows on the other sides."""
     for batch in filter(len, batches):
-        units = concatenated([_chunk_units(chunk, **options) for chunk in chunks([batch], "text")])
-        order = np.lexsort([units[name] for name in ("first", "id", "rank", "high")])
-        settled = np.ones(len(order), bool)
-        settled[order[run_starts(units["high"][order], units["low"][order])]] = False
-        # Settled units travel under their place instead of their digest, which keeps them out of its group.
-        units["high"][settled], units["low"][settled] = units["id"][settled], units["first"][settled]
-        yield pa.record_batch({**units, "settled": settled})
+        pieces = [_chunk_extensions(chunk, **sizes) for chunk in chunks([batch], "text")]
+        repeats, windows = map(concatenated, zip(*pieces))
+        yield _addressed(repeats, np.ones(len(repeats["id"]), bool))
+        yield _settle(windows)
 
 
 def _removed_spans(words: Words, repeats: pa.ListArray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,9 +226,9 @@ def _removed_spans(words: Words, repeats: pa.ListArray, min_words: int) -> tuple
 
 def _cut_repeats(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
-        affected = np.flatnonzero(chunk["repeats"].is_valid())
+        affected = np.flatnonzero(chunk["matches"].is_valid())
         words = split_words(chunk["text"].take(affected))
-        which, starts, ends = _removed_spans(words, chunk["repeats"].take(affected), min_words)
+        which, starts, ends = _removed_spans(words, chunk["matches"].take(affected), min_words)
         rows, texts = affected[which], chunk["text"].to_pylist()
         counts = np.bincount(rows, minlength=len(chunk))
         for first in run_starts(rows):

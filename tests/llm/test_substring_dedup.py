@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,10 +65,39 @@ def test_passages_inside_lines_are_found_and_nothing_else_is_lost(spark):
     texts = {key: " ".join([before, *passages[key % 20], after]) for key, (before, after) in own.items()}
     for key, text in cleaned(spark, texts, min_words=30, passage_words=50).items():
         left = [word for word in text.split() if word.startswith("shared")]
-        assert len(left) == 50 if key < 20 else len(left) <= 20
+        assert len(left) == (50 if key < 20 else 0)
         assert [word for word in text.split() if word not in left] == " ".join(own[key]).split()
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_overlapping_excerpts_go_to_their_last_word(spark, partitions):
+    choose = random.Random(0)
+    pages = [prose("source", 900).split()] * 2
+    for key in range(2, 80):
+        pages.append(prose(key, key % 5).split())
+        for source in choose.choices(pages[:-1], k=2):
+            start = choose.randrange(max(1, len(source) - 50))
+            pages[key] += source[start : start + choose.randint(35, 140)]
+    texts = {key: "".join(word + choose.choice(" " * 40 + "\n") for word in page) for key, page in enumerate(pages)}
+
+    def repeated(size):
+        earliest, found = {}, set()
+        for key, page in enumerate(pages):
+            for start in range(len(page) - size + 1):
+                if earliest.setdefault(tuple(page[start : start + size]), (key, start)) != (key, start):
+                    found |= {(key, place) for place in range(start, start + size)}
+        return found
+
+    rows = by_id(remove_repeats(documents(spark, texts, partitions), unit="paragraph", min_words=30, passage_words=50))
+    removed = {
+        (key, place)
+        for key, text in texts.items()
+        for place, word in enumerate(re.finditer(r"\S+", text))
+        if any(start <= word.start() < end for start, end in rows[key].removed)
+    }
+    assert repeated(50) <= removed <= repeated(30)
+
+
 def test_odd_rows(spark):
     long = prose("long", 150_000)
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, "\n \n"), (5, "x"), (5, "x"), (None, "y")]
