@@ -69,6 +69,13 @@ class BlockMaxIndex:
                     hits.append((queries[firsts[few][found]], entries, scores))
         return tuple(map(np.concatenate, zip(*hits)))
 
+    def scores(self, queries: np.ndarray, terms: np.ndarray, entry: int) -> np.ndarray:
+        """Each query's score for one entry, whatever the threshold."""
+        queries, terms = np.divmod(sorted_set(queries * self.n_terms + terms), self.n_terms)
+        wanted = terms * self.n_entries + entry
+        postings = np.searchsorted(self.keys, wanted).clip(max=len(self.keys) - 1)
+        return np.bincount(queries, self.impacts[postings] * (self.keys[postings] == wanted))
+
     def _common_postings(self, terms: np.ndarray) -> np.ndarray:
         order = np.lexsort([-np.bincount(terms)[terms], self.entries])
         totals, starts = offsets_of(self.impacts[order]), run_starts(self.entries[order])

@@ -2,7 +2,9 @@
 
 The items are indexed with BM25 weights, which Spark computes over all of them. Every document is cut into overlapping
 passages, and every passage is a query. Scores are taken relative to what an item would score against itself, so one
-threshold serves all items. Each retrieved item is then verified by the n-grams of its question and of its answer.
+threshold serves all items. A leaked question or answer can carry any small share of its item's weight, though. Each is
+therefore also an entry of a second index, whose terms are n-grams and whose threshold every leak reaches. Each
+retrieved item is then verified by the n-grams of its question and of its answer.
 
 Documents are never shuffled. The index goes to them, in shards of bounded size, with one scan per shard.
 """
@@ -62,7 +64,8 @@ class Benchmark:
 
 @dataclass(frozen=True)
 class LeakRule:
-    """An item is retrieved if a passage reaches ``min_score`` of its own BM25 score.
+    """An item is retrieved if a passage reaches ``min_score`` of its own BM25 score. It is also retrieved,
+    whatever its score, by the passages near its n-grams if the text has enough of them for a leak.
 
     The overlap of its question, or answer, is the share of the words that lie in a run of ``ngram`` words which also
     occurs around those passages; a shorter part must occur whole. The item has leaked if both overlaps reach
@@ -168,6 +171,48 @@ def _hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"item_id": chunk["item_id"], "asked": asked, "words": hashes})
 
 
+class _PartIndex:
+    """Questions and answers as entries of their own. A text's n-grams retrieve every item that it can have leaked."""
+
+    def __init__(self, words: np.ndarray, bounds: np.ndarray, asked: np.ndarray, rule: LeakRule):
+        lengths = np.column_stack([asked, np.diff(bounds) - asked])
+        longer = (lengths == lengths.max(axis=1, keepdims=True)).ravel()
+        lengths = lengths.ravel()
+        # In any leak, the longer part reaches its overlap, or the shorter one suffices alone.
+        needed = np.maximum(np.ceil(rule.min_overlap * lengths), np.where(longer, 1, max(1, rule.min_words_alone)))
+        sizes = np.minimum(rule.ngram, lengths)
+        counts = np.where((needed <= lengths) | (sizes == rule.ngram), lengths - sizes + 1, 0)
+        parts, firsts = owners_of(counts), expand(offsets_of(lengths)[:-1], counts)
+        ngrams, self.terms = np.unique(span_hashes(words, firsts, firsts + sizes[parts]), return_inverse=True)
+        self.ngrams, self.sizes, self.term_bounds = Index(ngrams), sorted_set(sizes[parts]), offsets_of(counts)[::2]
+
+        # An n-gram's impact is the most that it can cover of the words that its part needs.
+        postings, frequencies = np.unique(self.terms * len(lengths) + parts, return_counts=True)
+        terms, parts = np.divmod(postings, len(lengths))
+        impacts = np.ceil(frequencies * sizes[parts] * FULL_SCORE / needed[parts]).astype(np.int64)
+        self.index = BlockMaxIndex(terms, parts, impacts, FULL_SCORE)
+
+    def search(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each text and retrieved item, with the positions of the item's n-grams in the text, in order."""
+        found = [self._occurrences(hashes, bounds, size) for size in self.sizes]
+        texts, terms, positions = map(np.concatenate, zip(*found))
+        keys = texts * len(self.ngrams) + terms
+        order = np.argsort(keys)
+        keys, positions = keys[order], positions[order]
+        asking, parts, _ = self.index.search(texts, terms)
+        for text, item in sorted(set(zip(asking, parts // 2))):
+            own = text * len(self.ngrams) + sorted_set(self.terms[self.term_bounds[item] : self.term_bounds[item + 1]])
+            starts, ends = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+            yield text, item, np.sort(positions[expand(starts, ends - starts)])
+
+    def _occurrences(self, hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        counts = np.maximum(np.diff(bounds) - size + 1, 0)
+        texts, firsts = owners_of(counts), expand(bounds[:-1], counts)
+        terms = self.ngrams.get_indexer(span_hashes(hashes, firsts, firsts + size))
+        known = terms >= 0
+        return texts[known], terms[known], firsts[known] - bounds[texts[known]]
+
+
 class _Shard:
     """Some items: the index that retrieves them, and their words for verification."""
 
@@ -185,6 +230,7 @@ class _Shard:
         self.vocabulary = Index(vocabulary)
         impacts = np.ceil(weights / np.bincount(entries, weights)[entries] * FULL_SCORE).astype(np.int64)
         self.index = BlockMaxIndex(terms, entries, impacts, max(1, int(rule.min_score * FULL_SCORE)))
+        self.parts = _PartIndex(self.words, self.bounds, self.asked, rule)
 
     def leaks(self, chunk: pa.RecordBatch) -> Iterator[dict]:
         words = split_words(chunk["text"], letter_or_digit)
@@ -201,13 +247,27 @@ class _Shard:
         counts = np.maximum(-(-np.diff(bounds) // ENTRY_WORDS) - 1, 1)
         texts, starts = owners_of(counts), expand(np.zeros_like(counts), counts) * ENTRY_WORDS
         lengths = np.minimum(2 * ENTRY_WORDS, np.diff(bounds)[texts] - starts)
-        terms = self.vocabulary.get_indexer(hashes)[expand(bounds[texts] + starts, lengths)]
-        hits = self.index.search(owners_of(lengths)[terms >= 0], terms[terms >= 0])
+        known, first_passages = self.vocabulary.get_indexer(hashes), offsets_of(counts)
+
+        def queries(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            terms = known[expand(bounds[texts[passages]] + starts[passages], lengths[passages])]
+            return owners_of(lengths[passages])[terms >= 0], terms[terms >= 0]
+
         retrieved = defaultdict(list)
-        for passage, entry, score in zip(*hits):
+        for passage, entry, score in zip(*self.index.search(*queries(np.arange(len(texts))))):
             retrieved[texts[passage], self.item_of_entry[entry]].append((starts[passage], score))
+        for text, item, positions in self.parts.search(hashes, bounds):
+            reach = self.bounds[item + 1] - self.bounds[item]
+            passages = first_passages[text] + _passages_near(positions, reach, counts[text])
+            # If any passage reached the threshold, the best score is known already.
+            score = 0 if (text, item) in retrieved else self._best_score(item, *queries(passages))
+            retrieved[text, item] += [(start, score) for start in starts[passages]]
         return retrieved
 
+    def _best_score(self, item: int, queries: np.ndarray, terms: np.ndarray) -> float:
+        entries = range(*np.searchsorted(self.item_of_entry, [item, item + 1]))
+        return max(self.index.scores(queries, terms, entry).max(initial=0) for entry in entries)
+
     def _verify(self, item: int, text: np.ndarray, passages: np.ndarray) -> list[float | None] | None:
         """The overlaps of the question and the answer, if they amount to a leak."""
         words = self.words[self.bounds[item] : self.bounds[item + 1]]
@@ -221,6 +281,13 @@ class _Shard:
         return [covered / length if length else None for covered, length in counts] if alone or all(enough) else None
 
 
+def _passages_near(positions: np.ndarray, reach: int, count: int) -> np.ndarray:
+    """Which of a text's ``count`` passages lie within ``reach`` words of any of the sorted ``positions``."""
+    ends = np.minimum((positions + reach) // ENTRY_WORDS + 1, count)
+    starts = np.maximum((positions - reach) // ENTRY_WORDS - 1, np.append(0, ends[:-1]))
+    return expand(starts, ends - starts)
+
+
 def _covered_words(part: np.ndarray, text: np.ndarray, positions: np.ndarray, ngram: int) -> int:
     """How many words of ``part`` lie in an n-gram that starts at one of the ``positions`` of ``text``."""
     ngram = min(ngram, len(part))

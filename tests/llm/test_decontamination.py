@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from panelcast.llm import bm25, decontamination, queries
 from panelcast.llm.decontamination import Benchmark, LeakRule, find_leaks
-from tests.llm.support import assert_keeps, by_id, documents, prose, sorted_rows, table, with_clashing_columns
+from tests.llm.support import assert_keeps, by_id, documents, prose, sorted_rows, table, with_clashing_columns, words
 
 QUESTIONS = {number: prose(f"question {number}", 30) for number in range(12)} | {20: prose("q", 7), 21: prose("l", 400)}
 ANSWERS = {number: prose(f"answer {number}", 2 if number == 20 else 8) for number in QUESTIONS}
@@ -66,6 +67,40 @@ def test_planted_leaks_are_found_and_lookalikes_are_not(spark):
     assert sorted_rows(found) == expected
 
 
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(ngram=3, min_overlap=0.3, min_words_alone=6)])
+def test_leaks_are_those_of_verifying_every_item(spark, rule):
+    sizes = [(13, 50), (14, 300), (50, 13), (12, 50), (30, 30), (10, 10), (20, 2), (3, 3), (26, 0)]
+    items = [(words(f"asked {key}", a), words(f"answered {key}", b)) for key, (a, b) in enumerate(sizes)]
+    pages = []
+    for question, answer in items:
+        halves = [part[: max(5, (len(part) + 1) // 2)] for part in (question, answer)]
+        scattered = [word for start in (0, 5, 10) for word in question[start : start + 5] + words(start, 300)]
+        for quoted in (question, answer, *halves, halves[0] + halves[1], scattered):
+            pages.append(words(len(pages), 3 * len(pages)) + quoted + words("after", len(pages) % 2 * 90))
+
+    def covered(part, page):
+        size = min(rule.ngram, len(part))
+        runs = {tuple(page[start : start + size]) for start in range(len(page))}
+        shared = [start for start in range(len(part) - size + 1) if tuple(part[start : start + size]) in runs]
+        return len({start + step for start in shared for step in range(size)})
+
+    expected = []
+    for (key, page), (number, item) in product(enumerate(pages), enumerate(items)):
+        counts = [(covered(part, page), len(part)) for part in item]
+        enough = [count for count, length in counts if count >= rule.min_overlap * length]
+        if len(enough) == 2 or max(enough, default=0) >= rule.min_words_alone:
+            expected.append((key, number, *(count / length if length else None for count, length in counts)))
+    listed = benchmark(spark, [(number, *map(" ".join, item)) for number, item in enumerate(items)])
+    found = find_leaks(documents(spark, enumerate(map(" ".join, pages))), listed, rule=rule)
+    assert sorted_rows(found.drop("score")) == expected
+
+
+def test_a_leak_below_the_threshold_has_its_true_score(spark):
+    question, answer = (" ".join(f"{letter}{place}" for place in range(n)) for letter, n in (("q", 15), ("a", 45)))
+    found = find_leaks(documents(spark, {1: question}), benchmark(spark, [(7, question, answer)]))
+    assert sorted_rows(found) == [(1, 7, pytest.approx(0.25, abs=1e-4), 1, 0)]
+
+
 @pytest.mark.parametrize("shard_words", [1_000_000, 40], ids=["one shard", "three shards"])
 def test_scores_are_bm25_over_all_items(spark, shard_words):
     items = [f"the the of {prose(number, 15 + 10 * number)}".split()[number:] for number in range(4)]
