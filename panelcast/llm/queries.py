@@ -62,8 +62,12 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut out runs of repeated lines from 30 words on, and repeated passages of 50 words that lie within lines."""
-    return substring_dedup.remove_repeats(read_as_stored(spark, data_dir, "documents"), min_words=30, passage_words=50)
+    """Cut out repeated passages of 50 words, runs of repeated lines from 30 words on, and boilerplate of any length.
+
+    A line is boilerplate if ten documents have it. A rarer short line may be repeated by chance, and stays.
+    """
+    documents = read_as_stored(spark, data_dir, "documents")
+    return substring_dedup.remove_repeats(documents, min_words=30, passage_words=50, window_words=30, common_docs=10)
 
 
 ARCHIVE_ROUND_TRIP_SQL = """

@@ -29,7 +29,8 @@ from panelcast.llm.words import Words, span_hashes, split_words
 LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 
 _UNIT_FIELDS = (
-    "high long, low long, rank double, id long, first int, words int, before long, after long, settled boolean"
+    "high long, low long, rank double, id long, first int, words int, "
+    "before long, after long, docs long, settled boolean"
 )
 _SIDES = ("before", "after")
 # In place of the hash of a side, which is odd: the unit is no seed, or its occurrences in one batch differ there.
@@ -44,6 +45,8 @@ def remove_repeats(
     unit: str = "line",
     min_words: int = 1,
     passage_words: int | None = None,
+    window_words: int | None = None,
+    common_docs: int | None = None,
 ) -> DataFrame:
     """One row per document: its id, the ``text`` that remains, the ``removed`` spans and ``removed_chars``.
 
@@ -53,8 +56,11 @@ def remove_repeats(
     ``min_words`` words. A span's ``start`` and ``end`` count code points of the original text from zero, the end
     excluded. It includes the white space on one side, so that no line is left blank or joined to another.
 
+    With ``common_docs``, the repeats of a unit that so many documents share are removed however short they are.
+
     With ``passage_words``, every repeated passage of that many words is also found inside lines, and removed from its
-    first word to its last. A shorter passage may be found as well, and then also goes whole.
+    first word to its last. It is found by windows of ``window_words``, by default three fifths of its length. A shorter
+    passage that holds such a window may be found as well, and then also counts whole.
 
     Null texts come back empty. Blank lines are not units. Rows without an id are left out, a repeated row counts
     once, and other columns are ignored.
@@ -63,23 +69,34 @@ def remove_repeats(
         raise ValueError(f"unit must be one of {sorted(LINE_FEEDS_BETWEEN)}")
     if not 1 <= min_words <= (min_words if passage_words is None else passage_words):
         raise ValueError("min_words must be at least 1, and no more than passage_words")
+    if window_words is not None and not 1 <= window_words <= (passage_words or 0):
+        raise ValueError("window_words must be at least 1, and no more than passage_words")
+    if common_docs is not None and common_docs < 2:
+        raise ValueError("common_docs must be at least 2")
+    if passage_words and not window_words:
+        window_words = -(-3 * passage_words // 5)
     rank = F.nanvl(F.col(rank_col).cast("double"), F.lit(None)) if rank_col else F.lit(0.0)
     rows = one_per_id(docs, id_col, text_col).select(
         *named(id=F.col(id_col).cast("long"), rank=F.coalesce(rank, F.lit(float("inf"))), text=text_of(text_col))
     )
-    texts, sizes = rows.select("id", "text"), {"window": min_words, "passage": passage_words}
-    units = rows.mapInArrow(partial(_digest_units, line_feeds=LINE_FEEDS_BETWEEN[unit], **sizes), _UNIT_FIELDS)
+    texts, sizes = rows.select("id", "text"), {"window": window_words, "passage": passage_words}
+    limits = {"min_words": min_words, "common_docs": common_docs}
+    digest = partial(_digest_units, line_feeds=LINE_FEEDS_BETWEEN[unit], **limits, **sizes)
+    units = rows.mapInArrow(digest, _UNIT_FIELDS)
     if passage_words:
         units = texts.join(_matches(units), "id").mapInArrow(partial(_extend_seeds, **sizes), _UNIT_FIELDS)
     cleaned = texts.join(_matches(units), "id", "left").mapInArrow(
-        partial(_cut_repeats, min_words=min_words),
+        partial(_cut_repeats, **limits),
         "id long, text string, removed array<struct<start: long, end: long>>, removed_chars long",
     )
     return cleaned.withColumnRenamed("id", id_col)
 
 
 def _matches(units: DataFrame) -> DataFrame:
-    """Per document, the units that ``repeat`` an earlier one, or whose occurrences differ ``before`` or ``after``."""
+    """Per document, the units that ``repeat`` an earlier one, or whose occurrences differ ``before`` or ``after``.
+
+    ``docs`` counts the documents that have the unit; for a settled one, only those of its batch.
+    """
     earliest_first = Window.partitionBy("high", "low").orderBy("rank", "id", "first")
     group = earliest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -88,6 +105,7 @@ def _matches(units: DataFrame) -> DataFrame:
 
     facts = {side: varies(side) for side in _SIDES}
     facts["repeat"] = F.col("settled") | (F.row_number().over(earliest_first) > 1)
+    facts["docs"] = F.sum("docs").over(group)
     matched = units.select("id", "rank", "first", "words", *named(**facts)).where("repeat OR before OR after")
     listed = F.sort_array(F.collect_list(F.struct("first", "words", *facts)))
     return matched.groupBy("id").agg(*named(rank=F.min("rank"), matches=listed)).hint("merge")
@@ -125,6 +143,7 @@ def _spans_as_units(
         "first": (firsts - words.bounds[texts]).astype(np.int32),
         "words": (ends - firsts).astype(np.int32),
         **{side: np.full(len(firsts), _NO_SEED, np.int64) for side in _SIDES},
+        "docs": np.zeros(len(firsts), np.int64),
     }
 
 
@@ -151,14 +170,17 @@ def _chunk_units(chunk: pa.RecordBatch, line_feeds: int, window: int, passage: i
     return units
 
 
-def _digest_units(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
+def _digest_units(
+    batches: Iterator[pa.RecordBatch], min_words: int, common_docs: int | None, **options
+) -> Iterator[pa.RecordBatch]:
     """Every unit's digest and place."""
     for batch in filter(len, batches):
-        yield _settle(concatenated([_chunk_units(chunk, **options) for chunk in chunks([batch], "text")]))
+        units = concatenated([_chunk_units(chunk, **options) for chunk in chunks([batch], "text")])
+        yield _settle(units, min_words, common_docs)
 
 
-def _settle(units: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """A unit that repeats an earlier one of its batch is ``settled`` as a repeat."""
+def _settle(units: dict[str, np.ndarray], min_words: int = 1, common_docs: int | None = None) -> pa.RecordBatch:
+    """A unit that repeats an earlier one of its batch is ``settled``, unless it has yet to learn if it is common."""
     order = np.lexsort([units[name] for name in ("first", "id", "rank", "high")])
     starts = run_starts(units["high"][order], units["low"][order])
     groups = np.empty_like(order)
@@ -166,7 +188,12 @@ def _settle(units: dict[str, np.ndarray]) -> pa.RecordBatch:
     earliest = order[starts][groups]
     for side in _SIDES:
         units[side][np.isin(groups, groups[units[side] != units[side][earliest]])] = _VARIES
-    return _addressed(units, earliest != np.arange(len(order)))
+    settled = later = earliest != np.arange(len(order))
+    if common_docs:
+        docs = np.bincount(groups[order][run_starts(groups[order], units["id"][order])])[groups]
+        settled = later & ((units["words"] >= min_words) | (docs >= common_docs))
+        units["docs"] = np.where(later & ~settled, 0, docs)
+    return _addressed(units, settled)
 
 
 def _addressed(units: dict[str, np.ndarray], settled: np.ndarray) -> pa.RecordBatch:
@@ -179,14 +206,18 @@ def _addressed(units: dict[str, np.ndarray], settled: np.ndarray) -> pa.RecordBa
 def _chunk_extensions(chunk: pa.RecordBatch, window: int, passage: int) -> tuple[dict[str, np.ndarray], ...]:
     words = split_words(chunk["text"])
     hashes, matches = words.hashes(), chunk["matches"].flatten()
-    firsts, lengths, repeat, before, after = (
-        np.asarray(matches.field(name)) for name in ("first", "words", "repeat", *_SIDES)
+    firsts, lengths, repeat, docs, before, after = (
+        np.asarray(matches.field(name)) for name in ("first", "words", "repeat", "docs", *_SIDES)
     )
     firsts = firsts + words.bounds[chunk["matches"].value_parent_indices().to_numpy()]
     lows, highs = _surroundings(words, firsts, window, passage)
     starts = np.where((lengths == window) & ~before, lows, firsts)
     ends = np.where((lengths == window) & ~after, highs, firsts + lengths)
-    repeats = _spans_as_units(chunk, words, hashes, starts[repeat], ends[repeat])
+    # Several units can grow into one span, whose group must not add up their counts.
+    known = np.lexsort([-docs, ends, starts])
+    known = known[repeat[known]]
+    known = known[run_starts(starts[known], ends[known])]
+    repeats = _spans_as_units(chunk, words, hashes, starts[known], ends[known]) | {"docs": docs[known]}
 
     leading = expand(lows[before], (firsts - lows)[before])
     trailing = expand(firsts[after] + 1, (highs - window - firsts)[after])
@@ -203,15 +234,26 @@ def _extend_seeds(batches: Iterator[pa.RecordBatch], **sizes) -> Iterator[pa.Rec
         yield _settle(windows)
 
 
-def _removed_spans(words: Words, repeats: pa.ListArray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge each text's repeated units. Returns the text, start and end of each span that is long enough."""
-    texts, units = repeats.value_parent_indices().to_numpy(), repeats.flatten()
-    firsts = units.field("first").to_numpy() + words.bounds[texts]
-    reach = np.maximum.accumulate(firsts + units.field("words").to_numpy())
+def _merged(texts: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join sorted units that touch. Returns the text, first word and end of each span, and the span of each unit."""
+    reach = np.maximum.accumulate(ends)
     opens = np.ones(len(firsts), bool)
     opens[1:] = (firsts[1:] > reach[:-1]) | (texts[1:] != texts[:-1])
-    texts, firsts, ends = texts[opens], firsts[opens], reach[np.roll(opens, -1)]
-    texts, firsts, ends = (column[ends - firsts >= min_words] for column in (texts, firsts, ends))
+    return texts[opens], firsts[opens], reach[np.roll(opens, -1)], np.cumsum(opens) - 1
+
+
+def _removed_spans(
+    words: Words, repeats: pa.ListArray, min_words: int, common_docs: int | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge each text's repeats that are common or in a long enough run. Returns each span's text, start and end."""
+    texts, units = repeats.value_parent_indices().to_numpy(), repeats.flatten()
+    firsts = units.field("first").to_numpy() + words.bounds[texts]
+    ends = firsts + units.field("words").to_numpy()
+    _, run_firsts, run_ends, runs = _merged(texts, firsts, ends)
+    goes = (run_ends - run_firsts >= min_words)[runs]
+    if common_docs:
+        goes |= units.field("docs").to_numpy() >= common_docs
+    texts, firsts, ends, _ = _merged(texts[goes], firsts[goes], ends[goes])
 
     # Of the white space on its two sides, a span takes that with fewer line feeds; at a text's edge, both.
     breaks = _line_feeds_before(words)
@@ -224,11 +266,11 @@ def _removed_spans(words: Words, repeats: pa.ListArray, min_words: int) -> tuple
     return texts, starts - words.text_starts[texts], stops - words.text_starts[texts]
 
 
-def _cut_repeats(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def _cut_repeats(batches: Iterator[pa.RecordBatch], **limits) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         affected = np.flatnonzero(chunk["matches"].is_valid())
         words = split_words(chunk["text"].take(affected))
-        which, starts, ends = _removed_spans(words, chunk["matches"].take(affected), min_words)
+        which, starts, ends = _removed_spans(words, chunk["matches"].take(affected), **limits)
         rows, texts = affected[which], chunk["text"].to_pylist()
         counts = np.bincount(rows, minlength=len(chunk))
         for first in run_starts(rows):

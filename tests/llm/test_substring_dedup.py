@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,24 @@ def test_short_repeats_go_only_as_part_of_a_long_run(spark):
     assert cleaned(spark, texts, min_words=4)[2] == "a b\nnew\nlast"
 
 
+@pytest.mark.parametrize(("partitions", "passage_words"), [(1, None), (3, 50), (16, 50)])
+def test_short_lines_go_if_many_documents_share_them(spark, partitions, passage_words):
+    def page(key, *shared):
+        return "\n".join([f"own {key}", *shared, *["rare line"] * (5 if key < 4 else 0)])
+
+    texts = {key: page(key, "on every page", *["just common"] * (key < 5)) for key in range(30)}
+    docs = documents(spark, texts, partitions)
+    result = remove_repeats(docs, min_words=30, passage_words=passage_words, common_docs=5)
+    assert checked(result, texts) == {key: page(key) if key else texts[0] for key in texts}
+
+
+def test_windows_do_not_shrink_with_min_words(spark):
+    phrase = prose("phrase", 29)
+    lines = {key: f"{prose(key, 40)} {phrase} {prose(-key - 0.5, 40)}" for key in range(10)}
+    texts = {key: f"{line}\nfooter" for key, line in lines.items()}
+    assert cleaned(spark, texts, min_words=1, passage_words=50, window_words=30) == lines | {0: texts[0]}
+
+
 def test_passages_inside_lines_are_found_and_nothing_else_is_lost(spark):
     passages = [[f"shared{number}x{place}" for place in range(50)] for number in range(20)]
     own = {key: (prose(key, key % 37), prose(-key - 0.5, 60)) for key in range(100)}
@@ -114,6 +133,18 @@ def test_bad_arguments(spark, options):
         remove_repeats(documents(spark, []), **options)
 
 
+@pytest.mark.parametrize("options", [{"window_words": 5}, {"window_words": 9, "passage_words": 8}, {"common_docs": 1}])
+def test_bad_windows_and_counts(spark, options):
+    with pytest.raises(ValueError):
+        remove_repeats(documents(spark, []), **options)
+
+
+def test_job_leaves_no_line_in_ten_documents(spark, corpus):
+    rows = queries.repeated_passages(spark, corpus).collect()
+    pages = [{tuple(line.lower().split()) for line in row.text.split("\n")} for row in rows]
+    assert max(Counter(line for page in pages for line in page if line).values()) < 10
+
+
 def test_job_cuts_every_document_with_a_long_repeat_and_none_without_a_shorter_one(spark, corpus):
     texts = dict(spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", "text").collect())
 
