@@ -6,19 +6,22 @@ threshold serves all items. A leaked question or answer can carry any small shar
 therefore also an entry of a second index, whose terms are n-grams and whose threshold every leak reaches. Each
 retrieved item is then verified by the n-grams of its question and of its answer.
 
-Documents are never shuffled. The index goes to them, in shards of bounded size, with one scan per shard.
+Documents are never shuffled. Tasks build the index in shards of bounded size and store these in the shared folder. The
+texts are read once, and each batch of them is searched with one shard after another.
 """
 
+import pickle
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pandas import Index
-from pyspark import Broadcast
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,11 +29,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelcast.functions.columns import named
 from panelcast.llm.batches import chunks, expand, offsets_of, owners_of, sorted_set
 from panelcast.llm.bm25 import FULL_SCORE, BlockMaxIndex
-from panelcast.llm.frames import broadcast_with_code, id_and_text, one_per_id, text_of, without_ids
+from panelcast.llm.frames import id_and_text, one_per_id, text_of, without_ids
 from panelcast.llm.words import letter_or_digit, span_hashes, split_words
 from panelcast.operators.long_series import running_sums
 from panelcast.operators.skew import with_group_totals
-from panelcast.workspace import checkpoint
+from panelcast.sources.filesystem import FileSystem, open_in_python
+from panelcast.workspace import checkpoint, run_folder
 
 K1, B = 1.2, 0.75  # BM25's usual constants
 
@@ -100,14 +104,12 @@ def find_leaks(
     rows = id_and_text(docs, id_col, text_col)
     items = _weighted_items(benchmark, rule.ngram)
     sized = running_sums(items, [], ["item"], {"words_so_far": F.size("words")})
-    sharded = checkpoint(sized.withColumn("shard", F.floor((F.col("words_so_far") - F.size("words")) / shard_words)))
-    schema = from_arrow_schema(_MATCH_SCHEMA)
-    found = [docs.sparkSession.createDataFrame(_MATCH_SCHEMA.empty_table())]
-    for (number,) in sharded.select("shard").distinct().collect():
-        shard = broadcast_with_code(docs.sparkSession, _Shard(sharded.where(F.col("shard") == number).toArrow(), rule))
-        found.append(checkpoint(rows.mapInArrow(partial(_search, shard=shard), schema)))
-        shard.unpersist()
-    return reduce(DataFrame.union, found).withColumnRenamed("id", id_col)
+    sharded = sized.withColumn("shard", F.floor((F.col("words_so_far") - F.size("words")) / shard_words))
+    folder = run_folder(docs.sparkSession, "leak-index")
+    uri = FileSystem(docs.sparkSession, folder).uri(folder)
+    stored = sharded.groupBy("shard").applyInArrow(lambda shard: _store_shard(shard, rule, uri), "uri string")
+    search = partial(_search, shards=[row.uri for row in stored.collect()])
+    return checkpoint(rows.mapInArrow(search, from_arrow_schema(_MATCH_SCHEMA))).withColumnRenamed("id", id_col)
 
 
 def contamination_report(
@@ -298,6 +300,25 @@ def _covered_words(part: np.ndarray, text: np.ndarray, positions: np.ndarray, ng
     return len(sorted_set((shared[:, None] + np.arange(ngram)).ravel()))
 
 
-def _search(batches: Iterator[pa.RecordBatch], shard: Broadcast) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "text"):
-        yield pa.RecordBatch.from_pylist(list(shard.value.leaks(chunk)), _MATCH_SCHEMA)
+def _store_shard(items: pa.Table, rule: LeakRule, folder: str) -> pa.Table:
+    """Index the items into a new file, so that two attempts at one task cannot spoil each other's."""
+    files, path = open_in_python(folder)
+    name = uuid.uuid4().hex
+    files.create_dir(path)
+    with files.open_output_stream(f"{path}/{name}") as file:
+        file.write(cloudpickle.dumps(_Shard(items, rule)))
+    return pa.table({"uri": [f"{folder}/{name}"]})
+
+
+def _load_shard(uri: str) -> _Shard:
+    files, path = open_in_python(uri)
+    with files.open_input_file(path) as file:
+        return pickle.loads(file.read())
+
+
+def _search(batches: Iterator[pa.RecordBatch], shards: list[str]) -> Iterator[pa.RecordBatch]:
+    load = lru_cache(maxsize=1)(_load_shard)
+    for batch in batches:
+        for uri in shards:
+            for chunk in chunks([batch], "text"):
+                yield pa.RecordBatch.from_pylist(list(load(uri).leaks(chunk)), _MATCH_SCHEMA)

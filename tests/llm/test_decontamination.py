@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.llm import bm25, decontamination, queries
 from panelcast.llm.decontamination import Benchmark, LeakRule, find_leaks
@@ -119,6 +120,21 @@ def test_scores_are_bm25_over_all_items(spark, shard_words):
     assert {row.answer_overlap for row in found} == {None}
 
 
+def test_shards_are_built_in_tasks_and_share_one_scan(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    docs = documents(spark, {number: QUESTIONS[number] for number in range(12)}).withColumn("text", counted("text"))
+    monkeypatch.setattr(type(docs), "toArrow", lambda _: pytest.fail("the items were collected"))
+    found = find_leaks(docs, quiz(spark), shard_words=100)
+    assert sorted_rows(found.select("doc_id", "item_id")) == [(number, number) for number in range(12)]
+    assert read.value == 12
+
+
 @pytest.mark.parametrize(
     ("text", "answer"), [("A. B? C. D.", "C. D."), ("A b. C d.\n", "C d."), ("A\nb 1.5", "b 1.5"), ("Why?", "")]
 )
