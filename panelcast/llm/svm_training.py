@@ -18,7 +18,7 @@ from panelcast.llm.string_kernel import Landmarks
 from panelcast.llm.words import span_hashes
 
 PASSES = 2
-SENTENCES_PER_PASS = 4000  # of each label
+SENTENCES_PER_PASS = 4000
 DISGUISES = 4  # of each insult, as far as a pass has room for them
 STEM_LETTERS = 5
 SEED_LOG_ODDS = 1.5  # before there is a model, a word that leans this far marks a toxic text's sentence as toxic
@@ -72,8 +72,13 @@ class _Sample:
         return self.words[self.firsts[number] : self.firsts[number] + self.lengths[number]]
 
 
-def fit_svm(labelled: pa.Table, toxic_share: float, n_landmarks: int) -> SentenceSvm:
-    """Train on the columns ``text`` and ``toxic``. Scores are calibrated for data in which ``toxic_share`` is toxic."""
+def fit_svm(
+    labelled: pa.Table, toxic_share: float, n_landmarks: int, per_pass: int | None = SENTENCES_PER_PASS
+) -> SentenceSvm:
+    """Train on the columns ``text`` and ``toxic``. Scores are calibrated for data in which ``toxic_share`` is toxic.
+
+    A pass draws at most ``per_pass`` toxic sentences, disguises and further clean sentences each; with None, all.
+    """
     sample, random = _Sample(labelled), np.random.default_rng(0)
     clean = np.flatnonzero(sample.fresh & ~sample.labels[sample.texts])
     if len(clean) in (0, sample.fresh.sum()):
@@ -88,14 +93,14 @@ def fit_svm(labelled: pa.Table, toxic_share: float, n_landmarks: int) -> Sentenc
     whitening = landmarks.whitening()
 
     scores, threshold = np.maximum.reduceat(word_scores[sample.words], sample.firsts), SEED_LOG_ODDS
-    negatives = random.permutation(clean)[:SENTENCES_PER_PASS]
+    negatives = random.permutation(clean)[:per_pass]
     for _ in range(PASSES):
-        positives = random.permutation(sample.witnesses(scores, threshold))[:SENTENCES_PER_PASS]
-        negatives = np.union1d(negatives, clean[np.argsort(-scores[clean], kind="stable")[:SENTENCES_PER_PASS]])
+        positives = random.permutation(sample.witnesses(scores, threshold))[:per_pass]
+        negatives = np.union1d(negatives, clean[np.argsort(-scores[clean], kind="stable")[:per_pass]])
         toxic = [sample.sentence(number) for number in positives]
         examples = [sample.vocabulary[words] for words in [*map(sample.sentence, negatives), *toxic]]
         insults = [sample.vocabulary[words[word_scores[words].argmax()]] for words in toxic]
-        examples += [[_disguised(insult, random)] for insult in (insults * DISGUISES)[:SENTENCES_PER_PASS]]
+        examples += [[_disguised(insult, random)] for insult in (insults * DISGUISES)[:per_pass]]
         signs = np.where(np.arange(len(examples)) < len(negatives), -1.0, 1.0)
         solution = _minimise(_features(examples, landmarks, whitening), _squared_hinge(signs), SVM_PENALTY)
         model = SentenceSvm(landmarks, whitening @ solution[1:], solution[0], np.zeros(0))

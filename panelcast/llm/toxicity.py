@@ -16,7 +16,7 @@ from panelcast.functions.columns import named
 from panelcast.llm.batches import chunks
 from panelcast.llm.frames import broadcast_with_code, id_and_text, lookup_side, text_of, use_small_batches
 from panelcast.llm.sentence_svm import SentenceSvm
-from panelcast.llm.svm_training import fit_svm
+from panelcast.llm.svm_training import SENTENCES_PER_PASS, fit_svm
 from panelcast.operators.long_series import running_sums
 from panelcast.workspace import checkpoint
 
@@ -31,6 +31,7 @@ def train(
     label_col: str = "toxic",
     sample_bytes: int = 16 << 20,
     landmarks: int = 384,
+    sample_sentences: int | None = SENTENCES_PER_PASS,
 ) -> SentenceSvm:
     """Learn from the sentences, or longer texts, that ``labels`` marks as 1 (toxic) or 0.
 
@@ -38,9 +39,15 @@ def train(
     each label. The sample depends on the texts alone. Null labels are ignored, and a text that has both labels is
     toxic. If either label has no example, every text gets the same score: the smoothed share of toxic labels, which is
     a third if there are no labels at all.
+
+    Within that sample, ``sample_sentences`` is a second bound, which a larger ``sample_bytes`` does not lift. The final
+    fit sees at most that many toxic sentences, as many disguised insults, and three times as many clean sentences. With
+    None it sees them all, at four bytes per sentence and landmark. Landmarks and calibration use the whole sample.
     """
     if sample_bytes < 1 or landmarks < 1:
         raise ValueError("sample_bytes and landmarks must be positive")
+    if sample_sentences is not None and sample_sentences < 1:
+        raise ValueError("sample_sentences must be positive or None")
     rows = id_and_text(docs, id_col, text_col)
     marks = labels.select(*named(id=F.col(id_col).cast("long"), toxic=F.col(label_col).cast("boolean"))).dropna()
     measured = rows.select("id", *named(digest=F.xxhash64("text"), size=F.octet_length("text") + _ROW_OVERHEAD))
@@ -53,7 +60,7 @@ def train(
     queued = running_sums(distinct.where(F.col("size") <= budget), ["toxic"], ["digest"], {"so_far": F.col("size")})
     chosen = lookup_side(queued.where(F.col("so_far") <= budget).select("id", "digest", "toxic"), 24)
     sample = rows.join(chosen, "id").drop("id").toArrow().sort_by("digest")
-    return fit_svm(sample, (n_toxic + 1) / (n_labelled + 3), landmarks)
+    return fit_svm(sample, (n_toxic + 1) / (n_labelled + 3), landmarks, sample_sentences)
 
 
 def score(docs: DataFrame, model: SentenceSvm, text_col: str = "text") -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm import queries, string_kernel, toxicity
+from panelcast.llm import queries, string_kernel, svm_training, toxicity
 from panelcast.llm.sentence_svm import split_sentences
 from panelcast.llm.string_kernel import Landmarks
 from tests.llm.support import assert_keeps, by_id, documents, prose, table, words
@@ -111,12 +111,23 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
 
 
 def test_the_sample_keeps_to_its_bound(training, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_svm", lambda sample, share, landmarks: (sample.to_pandas(), share))
+    monkeypatch.setattr(toxicity, "fit_svm", lambda sample, share, landmarks, per_pass: (sample.to_pandas(), share))
     sample, share = toxicity.train(*training, sample_bytes=4000)
     assert sample.groupby("toxic").text.sum().map(len).between(500, 2000).tolist() == [True, True]
     assert share == pytest.approx(0.25, abs=0.01)
 
 
+def test_the_sentence_bound_can_be_set_or_lifted(training, monkeypatch):
+    fits, hinge = [], svm_training._squared_hinge
+    monkeypatch.setattr(svm_training, "_squared_hinge", lambda signs: fits.append(Counter(signs)) or hinge(signs))
+    toxicity.train(*training, landmarks=64, sample_sentences=20)
+    assert fits[-1][1] == 2 * 20 and 20 <= fits[-1][-1] <= 3 * 20
+    toxicity.train(*training, landmarks=64, sample_sentences=None)
+    assert fits[-1] == {1: 200 * (1 + svm_training.DISGUISES), -1: 600}
+    with pytest.raises(ValueError):
+        toxicity.train(*training, sample_sentences=0)
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 1 / 3), ([(1, 0), (2, 0)], 1 / 5), ([(1, 1), (2, 1)], 3 / 5)])
 def test_without_both_labels_every_text_gets_the_prior(spark, marks, score):
     constant = toxicity.train(documents(spark, {1: "one", 2: "two"}), labels(spark, marks))
