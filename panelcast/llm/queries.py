@@ -10,12 +10,15 @@ from panelcast.llm import (
     exact_dedup,
     html_extraction,
     jaccard_join,
+    minhash_dedup,
     packing,
     sharding,
     substring_dedup,
+    token_alignment,
     toxicity,
     warc,
 )
+from panelcast.llm.bit_signatures import BitMinHash
 from panelcast.llm.frames import bytes_of
 from panelcast.llm.sentence_svm import SentenceSvm
 from panelcast.sources.tables import read_as_stored
@@ -135,3 +138,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the conversations that no longer one contains, with the spans that a trainer should learn."""
     return chat.format_chats(read_as_stored(spark, data_dir, "conversations"))
+
+
+def aligned_tokens(
+    spark: SparkSession, data_dir: str, tokenizers: tuple[str, str] = token_alignment.DEFAULT_TOKENIZERS
+) -> DataFrame:
+    """Align two tokenizers on every document, and say how usual its links are in the corpus.
+
+    ``groups_sha256`` digests the groups' ids, written as ``a1,a2|b1;a3|b2,b3``. It is empty without tokens.
+    """
+
+    def written(group: Column) -> Column:
+        return F.concat_ws("|", *(F.array_join(group[side].cast("array<string>"), ",") for side in "ab"))
+
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.array_join(F.transform("groups", written), ";"), 256)).otherwise("")
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    supported = token_alignment.link_support(
+        read_as_stored(spark, data_dir, "documents"), tokenizers=tokenizers, keep=[*counts, digest.alias("digest")]
+    )
+    return supported.select("doc_id", *counts, "n_best", "count_sum", F.col("digest").alias("groups_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect documents whose two-word shingles have a Jaccard similarity of 0.8 or more, and keep each first one."""
+    return minhash_dedup.duplicate_components(read_as_stored(spark, data_dir, "documents"), scheme=BitMinHash(ngram=2))

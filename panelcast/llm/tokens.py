@@ -25,15 +25,20 @@ LONGEST_WORD = 10_000
 _BETWEEN_WORDS = "<| |>"
 
 
-def load_ranks(path: str | None = None) -> dict[bytes, int]:
-    """Read a local vocabulary file; by default, ``byte_bpe_50k.tiktoken`` in the folder ``$TOKENIZER_DIR``."""
+def vocabulary_path(path: str | None, default_name: str) -> str:
+    """``path``, or else the file ``default_name`` in the folder ``$TOKENIZER_DIR``, if it is small enough to send."""
     if path is None:
         if VOCABULARY_FOLDER_VARIABLE not in os.environ:
             raise ValueError(f"name a vocabulary file, or set {VOCABULARY_FOLDER_VARIABLE}")
-        path = os.path.join(os.environ[VOCABULARY_FOLDER_VARIABLE], DEFAULT_VOCABULARY)
+        path = os.path.join(os.environ[VOCABULARY_FOLDER_VARIABLE], default_name)
     if os.path.getsize(path) > LARGEST_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to be sent to every executor")
-    with open(path, "rb") as lines:
+    return path
+
+
+def load_ranks(path: str | None = None) -> dict[bytes, int]:
+    """Read a local vocabulary file; by default, ``byte_bpe_50k.tiktoken`` in the folder ``$TOKENIZER_DIR``."""
+    with open(vocabulary_path(path, DEFAULT_VOCABULARY), "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
