@@ -129,16 +129,20 @@ def chi_square_tail(statistic: Column, degrees: Column) -> Column:
 def f_tail(statistic: Column, numerator: Column, denominator: Column) -> Column:
     """The probability above a non-negative ``statistic`` under F with the given degrees of freedom."""
     parity = denominator % 2
-    inverse_beta = F.aggregate(
+    by_product = F.aggregate(
         arrays.count_up((denominator - 1) / 2),
         F.when(parity == 0, 0.5).otherwise(1 / math.pi),
         lambda product, j: product * (1 + 1 / (2 * j - parity)),
     )
+    # Stirling's series, since a long series has billions of degrees of freedom.
+    correction = polynomial(1 / denominator, (0.0, -1 / 4, 0.0, 1 / 24, 0.0, -1 / 20))
+    by_series = F.sqrt(denominator / (2 * math.pi)) * F.exp(correction)
+    inverse_beta = F.when(denominator >= _MANY_DEGREES, by_series).otherwise(by_product)
 
     def above(scaled: Column) -> Column:
         share = scaled / (scaled + denominator)
         series = _series(numerator, lambda k: (denominator + k - 2) / k * share)
-        even = F.pow(1 - share, denominator / 2) * series
+        even = F.exp(-denominator / 2 * F.log1p(scaled / denominator)) * series
         odd = student_two_sided(F.sqrt(scaled), denominator) + 2 * inverse_beta * F.sqrt(share) * even
         return F.when(numerator % 2 == 0, even).otherwise(odd)
 

@@ -1,7 +1,9 @@
 """Least squares on the lags of a series, shared by the tests and the autoregressions."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
@@ -17,6 +19,37 @@ def lag_columns(x: np.ndarray, lags: Sequence[int], skip: int) -> np.ndarray:
     return x[..., np.arange(skip, x.shape[-1])[:, None] - np.asarray(lags, dtype=int)]
 
 
+def autoregression_rows(y: np.ndarray, lags: Sequence[int], skip: int) -> np.ndarray:
+    """For each ``t`` from ``skip`` on: 1, the lagged values, and ``y[t]`` itself."""
+    return np.pad(lag_columns(y, [*lags, 0], skip), ((0, 0), (1, 0)), constant_values=1)
+
+
+def triangular_factor(*blocks: np.ndarray) -> np.ndarray:
+    """The square, upper triangular matrix whose columns have the same cross products as the stacked ``blocks``."""
+    factor = np.linalg.qr(np.vstack(blocks), mode="r")
+    return np.vstack([factor, np.zeros((factor.shape[1] - len(factor), factor.shape[1]))])
+
+
+def running_factors(start: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The triangular factor ``start``, followed by what it becomes as each of ``rows`` is added by Givens rotations.
+
+    The rows are dealt into lanes that advance together, each from the factor of all rows before it.
+    """
+    count, width = rows.shape
+    steps = math.isqrt(count) + 1
+    lanes = np.pad(rows, ((0, steps - count % steps), (0, 0))).reshape(-1, steps, width)
+    factors = np.stack(list(accumulate(lanes[:-1], triangular_factor, initial=start)))
+    history = np.empty((len(lanes), steps, width, width))
+    for step in range(steps):
+        history[:, step], row = factors, lanes[:, step]
+        for pivot in range(width):
+            upper = factors[:, pivot, pivot:]
+            angle = np.arctan2(row[:, :1], upper[:, :1])
+            cosine, sine = np.cos(angle), np.sin(angle)
+            upper[:], row = cosine * upper + sine * row, (cosine * row - sine * upper)[:, 1:]
+    return history.reshape(-1, width, width)[: count + 1]
+
+
 @dataclass(frozen=True)
 class Regression:
     """A regression with a constant, or a stack of them, held as the triangular factor of its centred columns.
@@ -57,6 +90,19 @@ class Regression:
         triangle[(rows < width) | explained[:, :-1].any(axis=1)] = np.nan
         return cls(triangle, means, rows, explained[:, -1])
 
+    @classmethod
+    def from_factors(cls, factors: np.ndarray, rows: np.ndarray | int, sizes: np.ndarray | float) -> "Regression":
+        """From one triangular factor, or a stack, of a column of ones, the regressors and the target.
+
+        ``sizes`` is the largest value behind each column but the first. Results are NaN as for :meth:`fit_stack`.
+        """
+        triangle = factors[..., 1:, 1:]
+        least = _EXPLAINED * sizes * np.sqrt(np.maximum(rows, 0))[..., None]
+        explained = np.abs(triangle.diagonal(axis1=-2, axis2=-1)) <= least
+        singular = (rows < triangle.shape[-1]) | explained[..., :-1].any(axis=-1)
+        means = factors[..., 0, 1:] / factors[..., 0, :1]
+        return cls(np.where(singular[..., None, None], np.nan, triangle), means, rows, explained[..., -1])
+
     @property
     def ssr(self) -> float | np.ndarray:
         """The sum of squared residuals."""

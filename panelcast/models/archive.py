@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.functions.columns import bind, join_on, named
+from panelcast.functions.columns import join_on, named
 from panelcast.models import autoregression
 from panelcast.models.forecast import forecast_linear, forecast_rows
 from panelcast.sources.store import BATCH, BatchTable
@@ -37,10 +37,8 @@ class ForecastArchive:
             issued = self.table.read().groupBy(*self.keys).agg(F.collect_set("origin").alias("issued"))
             series = spread(join_on(series, issued, self.keys, "left"), *self.keys)
             origins = F.array_except(origins, F.coalesce("issued", F.array()))
-        known = series.select(*self.keys, "start", "values", F.explode(origins).alias("origin"))
-        n = (F.col("origin") - F.col("start") + 1).cast("int")
-        models = autoregression.fit(bind(known, n=n, values=arrays.head("values", n)), self.lags)
-        forecasted = forecast_linear(models.where(~F.col("perfect")), self.horizon)
+        models = autoregression.fit_at_origins(series, self.keys, self.lags, origins).where(~F.col("perfect"))
+        forecasted = forecast_linear(models.withColumn("origin", F.col("last_period")), self.horizon)
         self.table.append(forecast_rows(forecasted, [*self.keys, "origin"]))
         return self.table.read().drop(BATCH)
 

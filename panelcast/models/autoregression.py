@@ -12,7 +12,7 @@ from panelcast.functions import arrays
 from panelcast.functions.columns import bind
 from panelcast.kernels import ragged
 from panelcast.kernels.ragged import Ragged
-from panelcast.kernels.regression import Regression, lag_columns
+from panelcast.kernels.regression import Regression, autoregression_rows, lag_columns, running_factors
 from panelcast.models.summary import coefficient_rows, information_criteria
 from panelcast.operators.packed import last_period, map_batches, map_series, replace_values
 
@@ -46,6 +46,21 @@ def _fit(values: Ragged, lag_lists: Ragged) -> pa.StructArray:
     return models.take(pa.array(np.arange(len(values)), mask=np.isnan(variances)))
 
 
+def checked_lags(lags: Sequence[int] | int) -> list[int]:
+    """An order, or some lags, as an ascending list."""
+    lags = list(range(1, lags + 1)) if isinstance(lags, int) else sorted(set(lags))
+    if lags and lags[0] < 1:
+        raise ValueError("lags must be positive")
+    return lags
+
+
+def with_fit_statistics(models: DataFrame) -> DataFrame:
+    """Complete the linear form of fitted autoregressions, and add their likelihood and information criteria."""
+    loglik = -F.col("nobs") * (F.log(2 * math.pi * F.col("sigma2")) + 1) / 2
+    models = models.withColumns({"shock_weights": arrays.empty(), "last_shocks": arrays.empty(), "loglik": loglik})
+    return models.withColumns(information_criteria(F.size("lags") + 2))
+
+
 def fit(series: DataFrame, lags: Column | Sequence[int] | int) -> DataFrame:
     """Regress each packed series on a constant and its own ``lags``: an order, a list, or an array column.
 
@@ -53,21 +68,39 @@ def fit(series: DataFrame, lags: Column | Sequence[int] | int) -> DataFrame:
     errors and information criteria. The model's columns are NULL if the regression is singular, and
     ``perfect`` says that it leaves no residuals.
     """
-    if not isinstance(lags, Column):
-        lags = list(range(1, lags + 1)) if isinstance(lags, int) else sorted(set(lags))
-        if lags and lags[0] < 1:
-            raise ValueError("lags must be positive")
+    lags = lags if isinstance(lags, Column) else checked_lags(lags)
     models = map_batches(series.withColumn("lags", F.lit(lags).cast("array<int>")), _fit, _FIELDS, "values", "lags")
-    models = models.withColumns(
-        {
-            "shock_weights": arrays.empty(),
-            "last_values": F.reverse(arrays.tail("values", F.array_size("lag_weights"))),
-            "last_shocks": arrays.empty(),
-            "last_period": last_period(),
-            "loglik": -F.col("nobs") * (F.log(2 * math.pi * F.col("sigma2")) + 1) / 2,
-        }
+    latest = F.reverse(arrays.tail("values", F.array_size("lag_weights")))
+    return with_fit_statistics(models.withColumns({"last_values": latest, "last_period": last_period()}))
+
+
+def fit_at_origins(series: DataFrame, carried: Sequence[str], lags: Sequence[int] | int, origins: Column) -> DataFrame:
+    """For each packed series and each of its periods ``origins``, the model fitted to the values through that period.
+
+    One factor per series is updated row by row, so all its origins together cost as much as a few fits. The models
+    are those of :func:`fit`, without standard errors; ``last_period`` is the origin. Singular ones are left out.
+    """
+    lags = checked_lags(lags)
+    order = max(lags, default=0)
+
+    def models(y: np.ndarray, start: int, origins: np.ndarray) -> tuple[list[tuple]]:
+        ends = origins[(origins >= start + order) & (origins < start + len(y))] - start
+        factors = running_factors(np.zeros((len(lags) + 2,) * 2), autoregression_rows(y, lags, order))
+        rows = ends + 1 - order
+        fits = Regression.from_factors(factors[rows], rows, np.maximum.accumulate(np.abs(y))[ends, None])
+        weights = np.zeros((len(ends), order + 1))
+        weights[:, [0, *lags]] = fits.coefficients()
+        latest = y[ends[:, None] - np.arange(order)]
+        fields = start + ends, weights[:, 0], weights[:, 1:], latest, fits.ssr / rows, rows, fits.perfect
+        return (list(zip(*(field[~np.isnan(fits.ssr)].tolist() for field in fields))),)
+
+    model = (
+        "last_period: long, constant: double, lag_weights: array<double>, last_values: array<double>, "
+        "sigma2: double, nobs: int, perfect: boolean"
     )
-    return models.withColumns(information_criteria(F.size("lags") + 2))
+    series = series.where(F.col("n") > order).withColumn("lags", F.lit(lags).cast("array<int>"))
+    fitted = map_series(series, models, f"_models array<struct<{model}>>", "values", "start", origins)
+    return with_fit_statistics(fitted.select(*carried, "lags", F.inline("_models")))
 
 
 def _log_ssr_of_subsets(products: np.ndarray) -> np.ndarray:
@@ -110,12 +143,12 @@ def select_lags(
 
     All candidates are compared on the same rows. ``lags`` is NULL if the regression on every lag is
     singular or perfect. A task holds about 50 bytes for each of the ``2 ** max_lag`` subsets, and more than
-    ``max_subsets`` of them are refused.
+    ``max_subsets`` of them are left to :func:`panelcast.models.lag_search.search_lags`.
     """
     if criterion not in ("aic", "bic", "hqic"):
         raise ValueError(f"criterion must be 'aic', 'bic' or 'hqic', not {criterion!r}")
     if any_subset and 2**max_lag > max_subsets:
-        raise ValueError(f"{max_lag} lags have more than max_subsets={max_subsets} subsets")
+        raise ValueError(f"{max_lag} lags have more than max_subsets={max_subsets} subsets; use search_lags")
     return map_series(series, lambda y: _best_lags(y, max_lag, any_subset, criterion), "lags array<int>", "values")
 
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
@@ -33,14 +33,24 @@ def granger(series: DataFrame, effect: str, cause: str, max_lag: int) -> DataFra
     ``cause``. Lags that leave no degree of freedom are left out. The tests are NULL where the larger
     regression is singular or fits perfectly.
     """
-    lags, nobs, freedom, gain = map(F.col, ("lag_no", "nobs", "df", "_gain"))
-    trials = series.withColumn("lag_no", F.explode(arrays.count_up(max_lag)))
-    trials = trials.withColumn("nobs", F.col("n") - lags).withColumn("df", nobs - 2 * lags - 1)
-    trials = map_batches(trials.where(freedom > 0), _relative_gains, "_gain double", effect, cause, lags)
+    trials = map_batches(granger_trials(series, max_lag), _relative_gains, "_gain double", effect, cause, "lag_no")
+    return with_granger_tests(trials, F.col("_gain")).drop("_gain")
+
+
+def granger_trials(series: DataFrame, max_lag: int) -> DataFrame:
+    """One row per series of length ``n`` and ``lag_no`` that leaves degrees of freedom ``df`` in its ``nobs`` rows."""
+    lags = F.col("lag_no")
+    trials = series.withColumn("lag_no", F.explode(arrays.count_up(max_lag))).withColumn("nobs", F.col("n") - lags)
+    return trials.withColumn("df", F.col("nobs") - 2 * lags - 1).where(F.col("df") > 0)
+
+
+def with_granger_tests(trials: DataFrame, gain: Column) -> DataFrame:
+    """Add the three tests, given the squared error that the cause removes relative to the error that remains."""
+    lags, nobs, freedom = map(F.col, ("lag_no", "nobs", "df"))
     trials = bind(trials, f_stat=gain * freedom / lags, chi2_stat=gain * nobs, lr_stat=F.log1p(gain) * nobs)
     tails = {
         "f_p": f_tail(F.col("f_stat"), lags, freedom),
         "chi2_p": chi_square_tail(F.col("chi2_stat"), lags),
         "lr_p": chi_square_tail(F.col("lr_stat"), lags),
     }
-    return trials.withColumns(tails).drop("_gain")
+    return trials.withColumns(tails)

@@ -31,7 +31,7 @@ _OPENS_BLOCK = "_opens_block"
 ROWS_PER_CHUNK = 4096
 
 
-def _sorted_blocks(
+def sorted_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], drop_copies: bool = False
 ) -> DataFrame:
     """The rows with their block, and a ``_row`` id that counts up in sort order within each block."""
@@ -57,7 +57,7 @@ def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "place"
 ) -> DataFrame:
     """Number each group's rows from 1, like ``row_number``, for groups of any size."""
-    blocks = checkpoint(_sorted_blocks(rows, keys, order))
+    blocks = checkpoint(sorted_blocks(rows, keys, order))
     before = F.coalesce(F.sum("_rows").over(_earlier_blocks(keys)), F.lit(0))
     shifts = _block_extents(blocks, keys).select(*keys, BLOCK, (before + 1 - F.col("_first")).alias("_shift"))
     numbered = join_on(blocks, shifts, [*keys, BLOCK])
@@ -97,7 +97,7 @@ def rolling(
     ``drop_copies`` removes identical rows where the sort brings them together, which saves a shuffle. If a single
     row may have millions of copies, use ``distinct`` beforehand instead.
     """
-    blocks = checkpoint(_sorted_blocks(rows, keys, order, drop_copies))
+    blocks = checkpoint(sorted_blocks(rows, keys, order, drop_copies))
     earlier = _earlier_blocks(keys)
     shift = F.min("_first").over(earlier) + F.sum("_rows").over(earlier) - F.col("_first")
     shifts = _block_extents(blocks, keys).select(*keys, BLOCK, shift.alias("_shift")).dropna(subset="_shift")
@@ -119,7 +119,7 @@ def running_sums(
     """
     totals = totals or {}
     summed = {name: F.coalesce(term, F.lit(0)) for name, term in {**terms, **totals}.items()}
-    blocks = checkpoint(_sorted_blocks(rows.withColumns(summed), keys, order))
+    blocks = checkpoint(sorted_blocks(rows.withColumns(summed), keys, order))
 
     all_blocks = Window.partitionBy(*keys)
     outside = {name: F.sum(name).over(_earlier_blocks(keys)) for name in terms}
@@ -155,7 +155,7 @@ class Recurrence(NamedTuple):
     gain: float = 1.0
 
 
-def _repeats_previous(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+def repeats_previous(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """For every row, whether it has the same keys as the row before."""
     repeats = np.arange(batch.num_rows) > 0
     for key in keys:
@@ -177,7 +177,7 @@ def _scan_block(
     for batch in batches:
         batch = batch if last_row is None else pa.concat_batches([last_row, batch])
         index = np.arange(batch.num_rows)
-        since_start = index - np.maximum.accumulate(np.where(_repeats_previous(batch, keys), 0, index))
+        since_start = index - np.maximum.accumulate(np.where(repeats_previous(batch, keys), 0, index))
         in_first_series = since_start == index
         counted = 1 if last_row is None else last_row[_ROW][0].as_py()
         results = {
@@ -231,7 +231,7 @@ def scan(
     """
     factors = {name: (each.decay, each.gain) for name, each in recurrences.items()}
     terms = {name: F.coalesce(each.term.cast("double"), F.lit(0.0)) for name, each in recurrences.items()}
-    blocks = _sorted_blocks(rows.withColumns(terms), keys, order).withColumn(_OPENS_BLOCK, F.lit(True))
+    blocks = sorted_blocks(rows.withColumns(terms), keys, order).withColumn(_OPENS_BLOCK, F.lit(True))
     blocks = checkpoint(blocks.mapInArrow(lambda batches: _scan_block(batches, keys, factors), blocks.schema))
 
     def carried(name: str) -> Column:

@@ -79,10 +79,10 @@ def to_series(
     """Packed period means of the finite values. A period without one repeats the period before.
 
     With ``latest``, only that many last periods are kept. Frequencies below an hour require it, because
-    their calendar no longer keeps an array small.
+    their calendar no longer keeps an array small; :mod:`panelcast.segmented` takes such series whole.
     """
     if latest is None and is_fine(frequency(freq)):
-        raise ValueError("say how many latest periods to pack at a frequency below an hour, or use a panel")
+        raise ValueError("say how many latest periods to pack at a frequency below an hour, or use a LongSeries")
     means = aggregate_periods(rows, keys, time, freq, {"value": F.avg(finite(value))})
     if latest is None:
         return pack(means, keys)

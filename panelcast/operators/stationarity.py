@@ -31,12 +31,16 @@ _ADF_CRITICAL = {
 KPSS_CRITICAL = {0.1: 0.347, 0.05: 0.463, 0.025: 0.574, 0.01: 0.739}
 
 
+def adf_lag_limit(n: int, max_lag: int | None = None) -> int:
+    """The most lagged changes that are tried on ``n`` values; negative if those are too few for a test."""
+    return min(math.ceil(12 * (n / 100) ** 0.25) if max_lag is None else max_lag, n // 2 - 2)
+
+
 def _dickey_fuller(y: np.ndarray, size: float, max_lag: int | None = None, autolag: bool = True) -> tuple | None:
     """Statistic, lags and rows of the regression of changes on the previous level and earlier changes."""
     if len(y) < 4:
         return None
-    wanted = math.ceil(12 * (len(y) / 100) ** 0.25) if max_lag is None else max_lag
-    lags, changes = min(wanted, len(y) // 2 - 2), np.diff(y)
+    lags, changes = adf_lag_limit(len(y), max_lag), np.diff(y)
 
     def regressors(lags: int) -> np.ndarray:
         return np.column_stack([y[lags:-1], lag_columns(changes, range(1, lags + 1), lags)])
@@ -73,6 +77,11 @@ def adf_test(
         return _dickey_fuller(y, size, max_lag, autolag)
 
     tested = map_series(series, test, "statistic double, lags_used int, nobs int", "values", value_size(series))
+    return with_adf_verdict(tested, significance)
+
+
+def with_adf_verdict(tested: DataFrame, significance: float) -> DataFrame:
+    """Add what follows from a Dickey-Fuller ``statistic`` and its ``nobs``."""
     critical = {name: polynomial(1 / F.col("nobs"), terms) for name, terms in _ADF_CRITICAL.items()}
     tested = bind(tested, p_value=adf_p_value(F.col("statistic")))
     return tested.withColumns({**critical, "stationary": F.col("p_value") <= significance})
