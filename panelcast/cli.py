@@ -1,4 +1,4 @@
-"""The command line: list and run the ready-made jobs, or process a folder of CSV files."""
+"""The command line: list and run the ready-made jobs, or process CSV files."""
 
 import argparse
 import ast
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.plans.catalog import jobs
 from panelcast.plans.inputs import STUDY_YEARS
 from panelcast.plans.outputs import Outputs
-from panelcast.plans.study import run_seasonality_study
+from panelcast.plans.study import run_seasonality_study, run_trend_study
 from panelcast.session import build_session
-from panelcast.sources.loading import load_exports, load_series_files
+from panelcast.sources.loading import load_exports, load_large_csv, load_series_files
 
 _FIXED_PARAMETERS = ("spark", "data_dir", "output_dir")
 
@@ -51,6 +51,14 @@ def _run_study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_seasonality_study(spark, args.input, args.output, spark.read.parquet(args.holidays), tuple(args.years))
 
 
+def _run_trends(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return run_trend_study(spark, args.input, args.output, args.date_column, args.freq, args.horizons, args.invert)
+
+
+def _load_file(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return load_large_csv(spark, args.file, args.output, args.schema, args.title_lines, args.layouts, args.optional)[0]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelcast", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default, that of spark-submit")
@@ -77,6 +85,20 @@ def _parser() -> argparse.ArgumentParser:
     study = folder_command("study", "rank the seasonal peaks in a folder's new downloads", _run_study)
     study.add_argument("--holidays", required=True, help="a Parquet table of country, holiday_date and holiday_name")
     study.add_argument("--years", nargs=2, type=int, default=STUDY_YEARS, metavar=("FIRST", "LAST"))
+    trends = folder_command("trends", "score the recent trends in a folder's new downloads", _run_trends)
+    trends.add_argument("--date-column", default="Day", help="the first cell of the files' header")
+    trends.add_argument("--freq", default="D", help="the frequency at which to score")
+    trends.add_argument("--horizons", nargs="+", type=int, default=(14, 30, 90, 365), help="numbers of last periods")
+    trends.add_argument("--invert", action="store_true", help="let falling values score positive")
+
+    load = commands.add_parser("load-file", help="load one CSV file of any size into a typed table")
+    load.add_argument("file")
+    load.add_argument("output", help="the folder for the tables rows and quarantine")
+    load.add_argument("--schema", required=True, help='columns and their types, as in "site bigint, day date"')
+    load.add_argument("--title-lines", type=int, default=0, help="the number of lines above the header")
+    load.add_argument("--layouts", nargs="+", default=(), help="strftime layouts of the times; by default ISO")
+    load.add_argument("--optional", nargs="+", default=(), help="the columns that may be empty")
+    load.set_defaults(action=_load_file)
     return parser
 
 

@@ -37,7 +37,8 @@ def interest_export_load(spark: SparkSession, data_dir: str, output_dir: str | N
     """Unpack the archived downloads into a folder and load it into a long table, with a quarantine."""
     outputs = Outputs(spark, "interest_export_load", output_dir)
     downloads = outputs.unpack(read_table(spark, data_dir, "interest_exports"), "export_id")
-    cells, _ = load_exports(spark, downloads, outputs.folder)
+    cells, _ = load_exports(spark, downloads, outputs.folder, exports.DEFAULT_GRAINS)
+    cells = cells.withColumn("line_no", F.col("line_no").cast("int"))
     return cells.select(file_number("export_id"), *exports.CELL_COLUMNS)
 
 
@@ -47,7 +48,7 @@ def series_file_load(spark: SparkSession, data_dir: str, output_dir: str | None
     files = outputs.unpack(read_table(spark, data_dir, "series_files"), "file_id")
     panel, quarantine = load_series_files(spark, files, outputs.folder)
     cells = panel.withColumn("status", F.lit(series_files.OK)).unionByName(quarantine, allowMissingColumns=True)
-    position = [file_number("file_id"), "line_no", "column_no", "column_name"]
+    position = [file_number("file_id"), F.col("line_no").cast("int"), "column_no", "column_name"]
     return cells.select(*position, "observed_at", "reading", "status")
 
 

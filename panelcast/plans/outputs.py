@@ -10,12 +10,15 @@ from panelcast.models.evaluation import forecast_errors
 from panelcast.models.forecast import forecast_linear, forecast_rows
 from panelcast.operators import packed
 from panelcast.plans.inputs import month_date
-from panelcast.sources.folders import FILE_NAME, unpack_files
+from panelcast.sources.folders import base_name, unpack_files
 from panelcast.sources.store import BATCH, BatchTable
 from panelcast.workspace import checkpoint, run_folder
 
 logger = logging.getLogger(__name__)
 
+# Unpacked files are dealt into this many subfolders, which tasks can then list side by side.
+SUBFOLDERS = 64
+
 
 class Outputs:
     """Named tables in ``folder``, by default a new one."""
@@ -50,13 +53,13 @@ class Outputs:
 
     def unpack(self, archive: DataFrame, number: str) -> str:
         """Write archived files to a folder and return it. Their own names repeat, so they go by ``number``."""
-        unpack_files(archive, F.format_string("%d.csv", number), self.path("files"))
+        unpack_files(archive, F.format_string("%d.csv", number), self.path("files"), SUBFOLDERS)
         return self.path("files")
 
 
 def file_number(name: str) -> Column:
     """The number that :meth:`Outputs.unpack` put into a file's name."""
-    return F.substring_index(FILE_NAME, ".", 1).cast("long").alias(name)
+    return F.substring_index(base_name(), ".", 1).cast("long").alias(name)
 
 
 def forecast_beside_holdout(models: DataFrame, keys: Sequence[str], horizon: int, *details: Column | str) -> DataFrame:

@@ -12,8 +12,10 @@ from panelcast.functions.columns import named
 from panelcast.functions.frequencies import WEEK, frequency
 from panelcast.operators.windows import Ewm
 from panelcast.plans.inputs import KEYWORD, SITE, TICKER
-from panelcast.plans.outputs import Outputs
-from panelcast.sources.folders import FILE_NAME, TEXT, unpack_files
+from panelcast.plans.outputs import SUBFOLDERS, Outputs
+from panelcast.sources.exports import TITLE_LINES
+from panelcast.sources.folders import TEXT, base_name, unpack_files
+from panelcast.sources.splits import SPLIT, CsvFolder
 from panelcast.sources.tables import read_table
 from panelcast.streaming import aggregates, feeds
 from panelcast.streaming.ingest import ingest_weekly_exports
@@ -42,11 +44,12 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
     outputs = Outputs(spark, "stream_export_ingest", output_dir)
     microseconds = frequency("U")
     name = F.format_string("%d.%d.csv", "export_id", microseconds.period("exported_at"))
-    unpack_files(read_table(spark, data_dir, "interest_exports"), name, outputs.path("landing"))
+    unpack_files(read_table(spark, data_dir, "interest_exports"), name, outputs.path("landing"), SUBFOLDERS)
 
-    files = feeds.follow_folder(spark, outputs.path("landing"), outputs.path("arrivals"), BATCHES)
-    number, stamp = (F.split(FILE_NAME, r"\.")[part].cast("long") for part in (0, 1))
-    files = files.select(*named(export_id=number, exported_at=microseconds.label(stamp)), TEXT)
+    landing = CsvFolder(spark, outputs.path("landing"), TITLE_LINES)
+    files = feeds.follow_folder(landing, outputs.path("arrivals"), BATCHES)
+    number, stamp = (F.split(base_name(), r"\.")[part].cast("long") for part in (0, 1))
+    files = files.select(*named(export_id=number, exported_at=microseconds.label(stamp)), SPLIT, TEXT)
     weeks = ingest_weekly_exports(files, outputs.folder)
     return weeks.select("keyword", "week_date", "interest", "export_id", "exported_at", "n_cells")
 

@@ -1,22 +1,28 @@
-"""The seasonality study from end to end: from a folder of downloads to CSV reports."""
+"""The seasonality and trend studies from end to end: from a folder of downloads to CSV reports."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import packed, seasonality
+from panelcast.functions.frequencies import Frequency, frequency
+from panelcast.operators import packed, seasonality, trend
 from panelcast.operators.holidays import attach_holidays
-from panelcast.plans.inputs import STUDY_COUNTRIES, STUDY_YEARS, within_years
+from panelcast.plans.inputs import STUDY_COUNTRIES, STUDY_YEARS, at_least, within_years
 from panelcast.sources import exports
 from panelcast.sources.folders import FILE_NAME
 from panelcast.sources.loading import Appends, process_new_files
+from panelcast.sources.splits import CsvFolder
 from panelcast.sources.store import CsvReport
 from panelcast.workspace import checkpoint
 
 _RANKING = (FILE_NAME, "grain", "keyword", "period_no", "confidence", "lower_bound", "score", "place", "holidays")
 
 
+def _report(folder: str, name: str, rows: DataFrame) -> tuple[CsvReport, DataFrame]:
+    return CsvReport(rows.sparkSession, f"{folder}/{name}", rows.schema), rows
+
+
 def run_seasonality_study(
     spark: SparkSession,
     input_dir: str,
@@ -33,19 +39,55 @@ def run_seasonality_study(
     """
     keys = [FILE_NAME, "keyword"]
 
-    def report(name: str, rows: DataFrame) -> tuple[CsvReport, DataFrame]:
-        return CsvReport(spark, f"{output_dir}/{name}", rows.schema), rows
-
     def study(files: DataFrame) -> Appends:
         parsed = checkpoint(exports.parse_exports(files, grains=("Week",)))
-        yield report("rejected_input", exports.rejections(parsed))
+        yield _report(output_dir, "rejected_input", exports.rejections(parsed))
 
         cells = within_years(exports.valid_cells(parsed), "period_date", years)
         cycles = checkpoint(seasonality.weekly_cycles(cells, keys, "period_date", "interest"))
-        yield report("skipped_keywords", packed.skipped(cycles, keys))
+        yield _report(output_dir, "skipped_keywords", packed.skipped(cycles, keys))
 
         ranked = seasonality.rank_peaks(seasonality.peaks(cycles, keys), "keyword", within=[FILE_NAME])
         week = F.when(F.col("grain") == "week", F.col("period_no"))
-        yield report("rankings", attach_holidays(ranked, week, holidays, years[1], countries).select(*_RANKING))
+        ranked = attach_holidays(ranked, week, holidays, years[1], countries)
+        yield _report(output_dir, "rankings", ranked.select(*_RANKING))
+
+    return process_new_files(CsvFolder(spark, input_dir, exports.TITLE_LINES), output_dir, study)[-1]
+
+
+def run_trend_study(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    date_column: str = "Day",
+    freq: Frequency | str = "D",
+    horizons: Sequence[int] = (14, 30, 90, 365),
+    invert: bool = False,
+) -> DataFrame:
+    """Score the recent trend of every keyword in a folder's downloads that have not been studied yet.
+
+    Files with that ``date_column`` are resampled to ``freq``, and each keyword column is scored over its last periods,
+    once for each of ``horizons``. With ``invert``, falling interest scores positive. Three CSV reports grow under
+    ``output_dir``: ``scores``, ``rejected_input`` and ``skipped_keywords``. A run may be stopped and repeated at any
+    point. Returns all scores so far.
+    """
+    keys = [FILE_NAME, "column_no", "keyword"]
+    if not horizons or min(horizons) < trend.MIN_PERIODS:
+        raise ValueError(f"a horizon needs at least {trend.MIN_PERIODS} periods")
+
+    def study(files: DataFrame) -> Appends:
+        parsed = checkpoint(exports.parse_exports(files, grains=(date_column,)))
+        yield _report(output_dir, "rejected_input", exports.rejections(parsed))
+
+        cells = parsed.dropna(subset="column_no")
+        series = packed.to_series(cells, keys, "period_date", "interest", freq, latest=max(horizons))
+        series = checkpoint(at_least(series, trend.MIN_PERIODS))
+        yield _report(output_dir, "skipped_keywords", packed.skipped(series, keys))
+
+        series = packed.usable(series).withColumn("last_day", frequency(freq).label(packed.last_period()))
+        series = series.withColumn("horizon", F.explode(F.lit(sorted(set(horizons)))))
+        scored = trend.score_recent(series, F.col("horizon"), invert)
+        shown = ["horizon", "last_day", "n", "smoothing", "angle", "r2", "correlation", "score"]
+        yield _report(output_dir, "scores", scored.select(*keys, *shown))
 
-    return process_new_files(spark, input_dir, output_dir, study)[-1]
+    return process_new_files(CsvFolder(spark, input_dir, exports.TITLE_LINES), output_dir, study)[-1]

@@ -1,4 +1,4 @@
-"""Split whole CSV files into numbered lines and fields.
+"""Cut whole CSV files, or their splits, into numbered lines and fields.
 
 Spark's CSV reader needs one schema for all files, cannot skip title lines and forgets line numbers. Here
 every file brings its own header, and a rejected line must be traceable to its place in the file.
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import ColumnOrName, as_column, bind
 from panelcast.sources.folders import TEXT
+from panelcast.sources.splits import SPLIT
 from panelcast.workspace import spread
 
-# A large file is cut into pieces of this many lines, which different tasks parse.
+# A whole file from a table is cut into pieces of this many lines, which different tasks parse.
 LINES_PER_PIECE = 2000
 
 # One field and the comma after it. A comma within leading double quotes belongs to the field.
@@ -32,6 +33,16 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def carried_columns(files: DataFrame) -> list[str]:
+    """The columns that describe a file, and stay with all rows that are made from it."""
+    return [name for name in files.columns if name not in (TEXT, SPLIT)]
+
+
+def opens_file(files: DataFrame) -> Column:
+    """Whether a row is a whole file or its first split, and so the one to report a fault of the whole file."""
+    return ~F.col(SPLIT)["continued"] if SPLIT in files.columns else F.lit(True)
+
+
 def with_header(files: DataFrame, title_lines: int = 0) -> DataFrame:
     """Add each file's ``header``: the fields of the line after its title lines, NULL if there is none."""
     text = F.regexp_replace(TEXT, r"\A\uFEFF", "")
@@ -44,9 +55,18 @@ def data_lines(files: DataFrame, title_lines: int = 0) -> DataFrame:
 
     A file without such lines keeps one row in which all three are NULL, so that callers can report it.
     """
-    carried = [name for name in files.columns if name != TEXT]
-    first = title_lines + 2
+    carried, first = carried_columns(files), title_lines + 2
     files = bind(files, lines=F.split(TEXT, r"\r?\n"))
+    below_header = F.slice("lines", first, F.size("lines"))
+    files = bind(files, lines=F.when(F.exists(below_header, lambda line: line != ""), below_header))
+    pieces = files.select("*", f"{SPLIT}.lines_before") if SPLIT in files.columns else _in_pieces(files, carried)
+    lines = pieces.select(*carried, "lines_before", F.posexplode_outer("lines").alias("offset", "line"))
+    line_no = F.col("lines_before") + F.col("offset") + first
+    lines = lines.where(~F.col("line").eqNullSafe("")).select(*carried, line_no.alias("line_no"), "line")
+    return bind(lines, fields=split_fields("line"))
+
+
+def _in_pieces(files: DataFrame, carried: list[str]) -> DataFrame:
     last = F.size("lines")
 
     def piece(start: Column) -> Column:
@@ -54,10 +74,6 @@ def data_lines(files: DataFrame, title_lines: int = 0) -> DataFrame:
         numbers = F.sequence(start, F.least(start + (LINES_PER_PIECE - 1), last))
         return F.transform(numbers, lambda number: F.element_at("lines", number))
 
-    has_data = F.exists(F.slice("lines", first, last), lambda line: line != "")
-    pieces = F.when(has_data, F.transform(F.sequence(F.lit(first), last, F.lit(LINES_PER_PIECE)), piece))
+    pieces = F.when(F.isnotnull("lines"), F.transform(F.sequence(F.lit(1), last, F.lit(LINES_PER_PIECE)), piece))
     pieces = spread(files.select(*carried, F.posexplode_outer(pieces).alias("piece", "lines")), *carried, "piece")
-    lines = pieces.select(*carried, "piece", F.posexplode_outer("lines").alias("offset", "line"))
-    line_no = F.col("piece") * LINES_PER_PIECE + F.col("offset") + first
-    lines = lines.where(~F.col("line").eqNullSafe("")).select(*carried, line_no.alias("line_no"), "line")
-    return bind(lines, fields=split_fields("line"))
+    return pieces.withColumn("lines_before", F.col("piece") * LINES_PER_PIECE)

@@ -37,6 +37,7 @@ def _checked_lines(files: DataFrame, grains: tuple[str, ...]) -> DataFrame:
     files = csv_text.with_header(files, TITLE_LINES).withColumn("grain", F.get("header", 0))
     keywords = F.transform("header", lambda cell: F.regexp_replace(cell, _AREA_SUFFIX, ""))
     files = bind(files, header=keywords, problem=_file_problem(grains))
+    files = files.where(F.isnull("problem") | csv_text.opens_file(files))
     lines = csv_text.data_lines(files.withColumn(TEXT, F.when(F.isnull("problem"), F.col(TEXT))), TITLE_LINES)
 
     text = csv_text.unquote(F.get("fields", 0))
@@ -53,14 +54,14 @@ def _checked_lines(files: DataFrame, grains: tuple[str, ...]) -> DataFrame:
 def parse_exports(files: DataFrame, grains: tuple[str, ...] = DEFAULT_GRAINS) -> DataFrame:
     """Turn downloads into one row per cell, plus one for each rejected line or file.
 
-    ``files`` has each file's content in ``csv_text``; its other columns are carried along. ``grains``
+    ``files`` are whole files in ``csv_text``, or their splits; other columns are carried along. ``grains``
     names the date columns to accept. Rejected input has a ``problem`` and its ``raw`` text: separate the
     result with :func:`valid_cells` and :func:`rejections`. Works on streams too.
     """
     unknown = set(grains) - set(DATE_LAYOUTS)
     if unknown:
         raise ValueError(f"unknown date columns {sorted(unknown)}; choose from {sorted(DATE_LAYOUTS)}")
-    carried = [name for name in files.columns if name != TEXT]
+    carried = csv_text.carried_columns(files)
     sound = F.col("problem").isNull()
     values = F.when(sound, F.slice("fields", 2, F.size("header")))
     cells = _checked_lines(files, grains).select("*", F.posexplode_outer(values).alias("offset", "cell"))

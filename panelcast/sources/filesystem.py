@@ -33,6 +33,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._files.getFileStatus(self._path(path)).getLen()
+
     def names_starting(self, prefix: str) -> list[str]:
         """The names of the files and folders whose path starts with ``prefix``."""
         found = self._files.globStatus(self._path(literal_path(prefix) + "*")) or []

@@ -1,5 +1,8 @@
-"""Folders of text files as tables with one row per file, and the way back."""
+"""List a folder of CSV files as a table, and write a table's texts as such a folder."""
 
+import functools
+import itertools
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -9,82 +12,92 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources.filesystem import FileSystem, open_in_python
-from panelcast.workspace import spread
+from panelcast.workspace import checkpoint, spread
 
 FILE_NAME = "file_name"
+FILE_BYTES = "file_bytes"
 TEXT = "csv_text"
 
 _NAMES_PER_BATCH = 10_000
-_CHARACTERS_PER_BATCH = 8 << 20
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each ``*.csv`` file in a folder, listed by a task. Hidden files are left out.
+def _entries(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The names and sizes in one folder; a subfolder has no size. On a mounted disk, they are never all in memory."""
+    if isinstance(files, fs.LocalFileSystem):
+        with os.scandir(folder) as found:
+            wanted = (each for each in found if each.is_file() or each.is_dir(follow_symlinks=False))
+            yield from ((each.name, each.stat().st_size if each.is_file() else None) for each in wanted)
+    else:
+        yield from ((each.base_name, each.size) for each in files.get_file_info(fs.FileSelector(folder)))
 
-    Spark's own sources keep all names in the query plan, and skip the empty files that failed downloads leave.
-    """
-    uri = FileSystem(spark, folder).uri(folder)
-
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = open_in_python(uri)
-        names = (entry.base_name for entry in files.get_file_info(fs.FileSelector(path)) if entry.is_file)
-        visible = [name for name in names if name.endswith(".csv") and not name.startswith((".", "_"))]
-        yield from pa.table({FILE_NAME: pa.array(visible, pa.string())}).to_batches(_NAMES_PER_BATCH)
-
-    return spark.range(1, numPartitions=1).mapInArrow(list_names, f"{FILE_NAME} string")
 
+def list_files(spark: SparkSession, folder: str, except_in: str | None = None) -> DataFrame:
+    """The ``*.csv`` files in and below a folder: their ``file_name``, with any subfolders, and their ``file_bytes``.
 
-def with_texts(names: DataFrame, folder: str) -> DataFrame:
-    """Open just the files that a table or stream names, and give their ``file_name`` and content as ``csv_text``."""
-    uri = FileSystem(names.sparkSession, folder).uri(folder)
+    The subfolders of each level are shared out among the tasks, so none sees more names than its own folders have.
+    Hidden files and folders are left out, as is the folder ``except_in``. Spark's own sources keep all names in the
+    query plan, and skip the empty files that failed downloads leave.
+    """
+    uri = FileSystem(spark, folder).uri(folder)
+    excepted = except_in and FileSystem(spark, except_in).uri(except_in)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = open_in_python(uri)
-        rows, held = [], 0
-        for name in (name for batch in batches for name in batch[FILE_NAME].to_pylist()):
-            with files.open_input_stream(f"{path}/{name}") as stream:
-                rows.append({FILE_NAME: name, TEXT: stream.read().decode(errors="replace")})
-            held += len(rows[-1][TEXT])
-            if held >= _CHARACTERS_PER_BATCH or len(rows) >= _NAMES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows, held = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    return names.mapInArrow(read, f"{FILE_NAME} string, {TEXT} string")
-
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.csv`` file of a folder, with its ``file_name`` and its content as ``csv_text``."""
-    return with_texts(spread(list_files(spark, folder), FILE_NAME), folder)
+        rows = (
+            (f"{prefix}{name}/" if size is None else prefix + name, size)
+            for batch in batches
+            for prefix in batch[FILE_NAME].to_pylist()
+            for name, size in _entries(files, f"{path}/{prefix}")
+            if name[0] not in "._" and (f"{uri}/{prefix}{name}" != excepted if size is None else name.endswith(".csv"))
+        )
+        while some := list(itertools.islice(rows, _NAMES_PER_BATCH)):
+            names, sizes = zip(*some)
+            yield pa.record_batch({FILE_NAME: names, FILE_BYTES: pa.array(sizes, pa.int64())})
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias(FILE_NAME))
+    while True:
+        levels.append(checkpoint(folders.mapInArrow(list_folders, f"{FILE_NAME} string, {FILE_BYTES} long")))
+        subfolders = levels[-1].where(F.isnull(FILE_BYTES))
+        if subfolders.isEmpty():
+            return functools.reduce(DataFrame.union, levels).dropna(subset=FILE_BYTES)
+        folders = spread(subfolders, FILE_NAME)
+
+
+def base_name() -> Column:
+    """A ``file_name`` without its subfolders."""
+    return F.substring_index(FILE_NAME, "/", -1)
 
 
 def _write_if_absent(files: fs.FileSystem, folder: str, name: str, text: str) -> None:
     if "/" in name:
         raise ValueError(f"{name!r} is not a plain file name")
     if files.get_file_info(f"{folder}/{name}").type == fs.FileType.NotFound:
+        files.create_dir(folder)
         hidden = f"{folder}/.{uuid.uuid4().hex}"
         with files.open_output_stream(hidden) as stream:
             stream.write(text.encode())
         files.move(hidden, f"{folder}/{name}")
 
 
-def unpack_files(archive: DataFrame, name: Column, folder: str) -> int:
+def unpack_files(archive: DataFrame, name: Column, folder: str, subfolders: int = 0) -> int:
     """Write the ``csv_text`` of each row to its own file in ``folder``, unless that exists, and count the rows.
 
     Spark's writers cannot name their files, so the tasks write them directly. Each file appears by a
-    rename, which makes a retried task harmless.
+    rename, which makes a retried task harmless. With ``subfolders``, the files are dealt into that many by their
+    names, so that as many tasks can list them.
     """
     uri = FileSystem(archive.sparkSession, folder).uri(folder)
     files, path = open_in_python(uri)
     files.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        location = open_in_python(uri)
+        files, path = open_in_python(uri)
         for batch in batches:
             for row in batch.to_pylist():
-                _write_if_absent(*location, row[FILE_NAME], row[TEXT] or "")
+                _write_if_absent(files, path + row["subfolder"], row[FILE_NAME], row[TEXT] or "")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = spread(archive.select(name.alias(FILE_NAME), TEXT), FILE_NAME).mapInArrow(write, "files long")
+    subfolder = F.format_string("/%d", F.pmod(F.xxhash64(FILE_NAME), F.lit(subfolders))) if subfolders else F.lit("")
+    placed = spread(archive.select(name.alias(FILE_NAME), TEXT), FILE_NAME).withColumn("subfolder", subfolder)
+    written = placed.mapInArrow(write, "files long")
     return written.agg(F.sum("files")).first()[0] or 0

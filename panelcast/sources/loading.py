@@ -1,48 +1,52 @@
-"""Process each file of a folder exactly once, however often the job is run or interrupted."""
+"""Load CSV files into stored tables: each file exactly once, however often the job is run or interrupted."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.sources import exports, series_files
-from panelcast.sources.folders import FILE_NAME, list_files, with_texts
+from panelcast.sources.folders import FILE_NAME, list_files
+from panelcast.sources.splits import CsvFolder, read_file
 from panelcast.sources.store import BATCH, BatchTable
-from panelcast.workspace import checkpoint, spread
+from panelcast.sources.typed_csv import parse_typed
+from panelcast.workspace import checkpoint
 
 Appends = Iterable[tuple[BatchTable, DataFrame]]
 
 
-def process_new_files(
-    spark: SparkSession, input_dir: str, output_dir: str, process: Callable[[DataFrame], Appends]
-) -> list[DataFrame]:
+def process_new_files(source: CsvFolder, output_dir: str, process: Callable[[DataFrame], Appends]) -> list[DataFrame]:
     """Run ``process`` on the files that no earlier run has finished, and append what it yields.
 
-    ``process`` receives one row per file and yields tables, each with rows that carry their
+    ``process`` receives the files' splits and yields tables, each with rows that carry their
     ``file_name``. Files enter a ledger after all tables have been written. A run that stopped before
     that is simply repeated, and each table then takes only the files that it lacks. Finished files are not
     opened again.
 
     Returns the whole content of the tables, in the order in which they were yielded.
     """
-    ledger = BatchTable(spark, f"{output_dir}/finished_files")
-    names = checkpoint(spread(ledger.unseen(list_files(spark, input_dir), [FILE_NAME]), FILE_NAME))
+    ledger = BatchTable(source.spark, f"{output_dir}/finished_files")
+    new = ledger.unseen(list_files(source.spark, source.folder, except_in=output_dir), [FILE_NAME])
     tables = []
-    for table, rows in process(with_texts(names, input_dir)):
+    for table, rows in process(source.read_files(new)):
         table.append(table.unseen(rows, [FILE_NAME]))
         tables.append(table)
-    ledger.append(names)
+    ledger.append(new.select(FILE_NAME))
     return [table.read().drop(BATCH) for table in tables]
 
 
-def load_exports(spark: SparkSession, input_dir: str, output_dir: str) -> list[DataFrame]:
+def load_exports(
+    spark: SparkSession, input_dir: str, output_dir: str, grains: tuple[str, ...] = tuple(exports.DATE_LAYOUTS)
+) -> list[DataFrame]:
     """Load a folder's new search-interest downloads. Returns the tables ``interest`` and ``quarantine``."""
 
     def process(files: DataFrame) -> Appends:
-        parsed = checkpoint(exports.parse_exports(files))
+        parsed = checkpoint(exports.parse_exports(files, grains))
         yield BatchTable(spark, f"{output_dir}/interest"), exports.valid_cells(parsed)
         yield BatchTable(spark, f"{output_dir}/quarantine"), exports.rejections(parsed)
 
-    return process_new_files(spark, input_dir, output_dir, process)
+    return process_new_files(CsvFolder(spark, input_dir, exports.TITLE_LINES), output_dir, process)
 
 
 def load_series_files(spark: SparkSession, input_dir: str, output_dir: str) -> list[DataFrame]:
@@ -53,4 +57,30 @@ def load_series_files(spark: SparkSession, input_dir: str, output_dir: str) -> l
         yield BatchTable(spark, f"{output_dir}/panel"), series_files.accepted_cells(parsed)
         yield BatchTable(spark, f"{output_dir}/quarantine"), series_files.rejected_cells(parsed)
 
-    return process_new_files(spark, input_dir, output_dir, process)
+    return process_new_files(CsvFolder(spark, input_dir), output_dir, process)
+
+
+def load_large_csv(
+    spark: SparkSession,
+    path: str,
+    output_dir: str,
+    schema: StructType | str,
+    title_lines: int = 0,
+    layouts: Sequence[str] = (),
+    optional: Sequence[str] = (),
+    split_bytes: int | None = None,
+) -> list[DataFrame]:
+    """Load one CSV file of any size. Returns the tables ``rows`` and ``quarantine``, which a rerun replaces.
+
+    Both have each line's ``line_no`` and typed columns. The quarantine adds its ``status`` and the raw ``line``; see
+    :func:`panelcast.sources.typed_csv.parse_typed` for the rules.
+    """
+    lines = parse_typed(read_file(spark, path, title_lines, split_bytes), schema, title_lines, layouts, optional)
+    sound = F.col("status") == series_files.OK
+    lines = checkpoint(lines.drop(FILE_NAME).withColumn("line", F.when(~sound, F.col("line"))))
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        table = BatchTable(spark, f"{output_dir}/{name}")
+        return table.read([table.replace(rows)]).drop(BATCH)
+
+    return [store("rows", lines.where(sound).drop("status", "line")), store("quarantine", lines.where(~sound))]

@@ -10,7 +10,6 @@ from panelcast.functions.columns import bind
 from panelcast.functions.datetimes import parse_time
 from panelcast.functions.numbers import finite
 from panelcast.sources import csv_text
-from panelcast.sources.folders import TEXT
 
 # The ways in which publishers write their times.
 TIME_LAYOUTS = ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%-m/%-d/%Y", "%Y--%-d-%-m", "%Y-%m")
@@ -31,11 +30,11 @@ def parse_series_files(
 ) -> DataFrame:
     """Turn files into one typed row per data line and value column, each with a ``status``.
 
-    ``files`` has each file's content in ``csv_text``; its other columns are carried along. The first
+    ``files`` are whole files in ``csv_text``, or their splits; other columns are carried along. The first
     column of a file is the time, whatever its name. ``status`` is the first of ``bad_width``,
     ``bad_time``, ``missing`` and ``bad_number`` that applies, or else ``ok``; ``line`` is the raw line.
     """
-    carried = [name for name in files.columns if name != TEXT]
+    carried = csv_text.carried_columns(files)
     lines = csv_text.data_lines(csv_text.with_header(files, title_lines), title_lines)
     time_text = _with_full_year(F.trim(csv_text.unquote(F.get("fields", 0))))
     lines = bind(lines.dropna(subset="line"), time_text=time_text)
@@ -69,7 +68,7 @@ def read_series_csv(
 ) -> DataFrame:
     """Read files that share one layout: a header, a time column and numeric columns, named as given.
 
-    Unlike :func:`parse_series_files`, this lets Spark split a file of any size. Unreadable cells are NULL.
+    Unlike :func:`parse_series_files`, this uses Spark's own reader, without line numbers. Unreadable cells are NULL.
     """
     schema = StructType([StructField(name, StringType()) for name in (time, *values)])
     texts = spark.read.csv(path, schema, header=True, escape='"')

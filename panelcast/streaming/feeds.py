@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.frequencies import frequency
-from panelcast.sources.folders import FILE_NAME, list_files, with_texts
+from panelcast.sources.folders import FILE_NAME, list_files
+from panelcast.sources.splits import PLAN_FIELDS, CsvFolder
 from panelcast.sources.store import BatchTable
 from panelcast.workspace import checkpoint, task_count
 
@@ -17,18 +18,19 @@ def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: in
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
-def follow_folder(spark: SparkSession, folder: str, arrivals: str, batches: int = 1) -> DataFrame:
-    """Stream the ``*.csv`` files of a folder as ``file_name`` and ``csv_text``, the new ones in that many batches.
+def follow_folder(source: CsvFolder, arrivals: str, batches: int = 1) -> DataFrame:
+    """Stream the splits of a folder's CSV files, the new ones in that many batches.
 
-    Each call lists the folder in a task, and adds the names that are new to the feed ``arrivals``. The stream follows
-    that feed, so its progress log needs no entry per file, and empty files are seen too.
+    Each call lists the folder in tasks, and adds the splits of the files that are new to the feed ``arrivals``. The
+    stream follows that feed, so its progress log needs no entry per file, and empty files are seen too.
     """
+    spark = source.spark
     feed, files_per_batch = BatchTable(spark, arrivals), task_count(spark)
-    new = feed.unseen(list_files(spark, folder), [FILE_NAME])
-    new = checkpoint(new.repartition(batches * files_per_batch, FILE_NAME))
+    new = source.plan_splits(feed.unseen(list_files(spark, source.folder), [FILE_NAME]))
+    new = checkpoint(new.repartition(batches * files_per_batch, FILE_NAME, "start"))
     if new.count() or not feed.batches():
         feed.append(new)
-    return with_texts(read_feed(spark, arrivals, f"{FILE_NAME} string", files_per_batch), folder)
+    return source.read_splits(read_feed(spark, arrivals, PLAN_FIELDS, files_per_batch))
 
 
 def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:

@@ -17,7 +17,7 @@ PRECEDENCE = ("exported_at", "export_id", "interest")
 def ingest_weekly_exports(files: DataFrame, folder: str) -> DataFrame:
     """Merge the waiting downloads into ``<folder>/weekly_interest``, and return that table.
 
-    ``files`` is a stream with ``export_id``, ``exported_at`` and ``csv_text``. The table keeps the newest
+    ``files`` is a stream of files or splits, with ``export_id`` and ``exported_at``. The table keeps the newest
     value per keyword and week, in whatever order the files arrive, and counts the cells seen in
     ``n_cells``. Rejected files, lines and cells go to ``<folder>/quarantine``. Each file is parsed once.
     """

@@ -8,6 +8,7 @@ from panelcast import workspace
 from panelcast.sources import csv_text, exports, folders, loading
 from panelcast.sources.loading import load_exports
 from panelcast.sources.series_files import read_series_csv
+from panelcast.sources.splits import CsvFolder
 from panelcast.sources.store import BatchTable, CsvReport, KeyedTable
 from panelcast.sources.tables import read_table
 from panelcast.streaming.feeds import follow_folder
@@ -53,7 +54,7 @@ def test_files_keep_their_names_and_content(spark, tmp_path):
     files = [("interest (1) 50%+.csv", "a\r\n\u51ac"), ("b.csv", "b\n")]
     archive = spark.createDataFrame(files, "name string, csv_text string")
     assert folders.unpack_files(archive, F.col("name"), str(tmp_path)) == 2
-    assert sorted(folders.read_files(spark, str(tmp_path)).collect()) == sorted(files)
+    assert sorted(CsvFolder(spark, str(tmp_path)).read().drop("split").collect()) == sorted(files)
 
 
 def test_loading_again_takes_only_new_files(spark, tmp_path):
@@ -67,29 +68,28 @@ def test_loading_again_takes_only_new_files(spark, tmp_path):
             assert (cells.count(), quarantine.count()) == (count, count + 1)
 
 
-def test_a_finished_file_is_not_opened_again(spark, tmp_path, monkeypatch):
+def test_a_finished_file_is_not_opened_again(spark, tmp_path):
     opened = []
 
-    def with_texts(names, folder):
-        opened.extend(row.file_name for row in names.collect())
-        return folders.with_texts(names, folder)
+    def process(files):
+        opened.extend(row.file_name for row in files.collect())
+        return []
 
-    monkeypatch.setattr(loading, "with_texts", with_texts)
     for name in ("a.csv", "b.csv", ".hidden.csv", "notes.txt"):
         (tmp_path / name).touch()
-        loading.process_new_files(spark, str(tmp_path), str(tmp_path / "output"), lambda files: [])
+        loading.process_new_files(CsvFolder(spark, str(tmp_path)), str(tmp_path / "output"), process)
     assert opened == ["a.csv", "b.csv"]
 
 
-def test_file_texts_are_shuffled_once(spark, tmp_path):
-    plan = plan_of(exports.parse_exports(folders.read_files(spark, str(tmp_path))))
-    assert plan.partition("MapInArrow read(")[0].count("Exchange") == 1
+def test_file_texts_are_never_shuffled(spark, tmp_path):
+    plan = plan_of(exports.parse_exports(CsvFolder(spark, str(tmp_path), exports.TITLE_LINES).read()))
+    assert "Exchange" not in plan.partition("MapInArrow read(")[0]
 
 
 def test_a_stream_quarantines_an_empty_file_once(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     for _ in range(2):
-        files = follow_folder(spark, str(tmp_path), str(tmp_path / "arrivals"))
+        files = follow_folder(CsvFolder(spark, str(tmp_path), exports.TITLE_LINES), str(tmp_path / "arrivals"))
         weeks = ingest_weekly_exports(files.selectExpr("*", "1 AS export_id", "0 AS exported_at"), str(tmp_path))
     assert weeks.count() == 0
     assert [row.problem for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == ["no_header"]
