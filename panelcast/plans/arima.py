@@ -11,10 +11,13 @@ from panelcast.functions.frequencies import MONTH
 from panelcast.functions.numbers import finite
 from panelcast.models import arima, evaluation, search
 from panelcast.models.arima import FACTORS, ORDER_COLUMNS, Estimator, Order
+from panelcast.models.identification import identify_orders
 from panelcast.models.stepwise import auto_arima
 from panelcast.operators import packed
+from panelcast.operators.autocorrelation import by_lag
 from panelcast.operators.diagnostics import diagnose
 from panelcast.operators.resample import aggregate_periods, daily_mean_of_totals
+from panelcast.operators.stationarity import differencing_order
 from panelcast.plans import inputs
 from panelcast.plans.inputs import DISTRICT, EXPORT_COLUMN, SERIES, STORE, at_least, month_date
 from panelcast.plans.outputs import Outputs, forecast_beside_holdout
@@ -200,6 +203,31 @@ def search_interest_forecast(
     return forecast_beside_holdout(winners, keys, horizon, "p", "q", "sp", "sq", F.concat(*FACTORS).alias("coefs"))
 
 
+def identified_arima_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout: int = 12, max_order: int = 4
+) -> DataFrame:
+    """Read each monthly series' ARIMA order from unit-root tests and correlograms, fit it and forecast the holdout.
+
+    The evidence for each order is stored as ``unit_root_tests`` and ``correlograms``, beside the ``skipped`` series and
+    the fits that are ``not_converged``. The held-out months affect neither order nor fit.
+    """
+    outputs = Outputs(spark, "identified_arima_forecast", output_dir)
+    training = packed.hold_out(at_least(inputs.monthly_series(spark, data_dir), 36 + holdout), holdout)
+    tested = checkpoint(differencing_order(training))
+    trials = packed.usable(tested).select(*SERIES, "d", F.posexplode("p_values").alias("differences", "p_value"))
+    outputs.publish("unit_root_tests", trials.withColumn("chosen", F.equal_null("d", "differences")).drop("d"))
+
+    stationary = outputs.report_skipped(packed.screen(tested, never_stationary=F.isnull("d")), SERIES)
+    how = Estimator(probes=(0.05, 0.01, 0.001), tolerance=1e-12, descents=12)
+    models = arima.fit(identify_orders(stationary, max_order), how=how)
+    models = outputs.report_unconverged(models, [*SERIES, "p", "d", "q"])
+    outputs.publish("correlograms", by_lag(models.withColumn("n", F.col("n_differenced")), [*SERIES, "d"]))
+
+    months = forecast_beside_holdout(models, SERIES, holdout, "p", "d", "q", "mu", "ar", "ma", "loglik")
+    forecast, fit = ["forecast", "lower_bound", "upper_bound"], ["mu", "ar", "ma", "sigma2", "loglik", "rmse"]
+    return months.select("series_id", "step", "month_date", "actual", "p", "d", "q", *forecast, *fit)
+
+
 def auto_arima_daily(
     spark: SparkSession, data_dir: str, max_p: int = 6, max_q: int = 3, start_p: int = 0, start_q: int = 0
 ) -> DataFrame:

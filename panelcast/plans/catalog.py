@@ -13,6 +13,7 @@ from panelcast.plans import (
     forecasting,
     loading,
     profiling,
+    readings,
     resampling,
     sales,
     scoring,
@@ -36,6 +37,7 @@ _MODULES = (
     arima,
     summaries,
     sales,
+    readings,
     streams,
 )
 

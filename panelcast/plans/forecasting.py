@@ -7,13 +7,13 @@ from panelcast.functions import arrays
 from panelcast.functions.columns import named, stack
 from panelcast.functions.frequencies import DAY, MONTH
 from panelcast.functions.numbers import finite
-from panelcast.models import autoregression, evaluation, holt_winters, selection
+from panelcast.models import autoregression, evaluation, holt_winters, lag_search, selection
 from panelcast.models.archive import ForecastArchive, accuracy_by_step
 from panelcast.models.arima import Estimator, Order
 from panelcast.models.forecast import forecast_linear, forecast_rows
 from panelcast.models.holt_winters import Smoother
 from panelcast.models.refresh import ModelStore
-from panelcast.operators.packed import hold_out, pack, screen
+from panelcast.operators.packed import SKIP_REASON, hold_out, pack, screen, to_series
 from panelcast.operators.resample import aggregate_periods, to_panel
 from panelcast.plans import inputs
 from panelcast.plans.inputs import DISTRICT, SERIES, at_least, month_date
@@ -92,6 +92,39 @@ def ar_model_comparison(
     return errors.select("series_id", "model", "lags", "mse")
 
 
+def ar_lag_search_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    indicator_freq: str = "MS",
+    traffic_freq: str = "H",
+    max_lag: int = 24,
+    holdout: int = 12,
+) -> DataFrame:
+    """Find the best of all subsets of 24 lags for every monthly and hourly series, and forecast its holdout.
+
+    The chosen ``models`` are stored, beside the ``skipped`` series: those with under three times ``max_lag`` training
+    periods, or whose regression on all lags is singular or perfect.
+    """
+    outputs, keys = Outputs(spark, "ar_lag_search_forecast", output_dir), ["source", "series_key"]
+
+    def keyed(rows: DataFrame, source: str, key: str) -> DataFrame:
+        return rows.withColumns({"source": F.lit(source), "series_key": F.col(key)})
+
+    indicators = keyed(read_table(spark, data_dir, "monthly_series"), "monthly", "series_id")
+    traffic = keyed(inputs.traffic_readings(spark, data_dir), "traffic", "site_id")
+    series = to_series(indicators, keys, "month_date", "amount", indicator_freq)
+    series = series.unionByName(to_series(traffic, keys, "counted_at", "vehicles", traffic_freq))
+    training = hold_out(at_least(series, 3 * max_lag + holdout), holdout)
+    training = training.withColumn("values", F.when(F.isnull(SKIP_REASON), F.col("values")))
+    searched = screen(lag_search.search_lags(training, keys, max_lag), degenerate=F.isnull("lags"))
+
+    models = autoregression.fit(outputs.report_skipped(searched, keys), F.col("lags"))
+    scored = evaluation.forecast_errors(forecast_linear(outputs.publish("models", models.drop("values")), holdout))
+    steps = forecast_rows(scored, [*keys, "lags", "criterion", "mse"])
+    return steps.select(*keys, "step", "lags", "criterion", "actual", "forecast", "mse")
+
+
 def ar_subset_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 13
 ) -> DataFrame:

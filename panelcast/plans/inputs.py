@@ -38,10 +38,14 @@ def traffic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_deliveries(spark, data_dir).distinct()
 
 
+def usable_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that have a time and a finite count, with their redelivered copies."""
+    return read_table(spark, data_dir, "traffic_counts").where(F.isnotnull("counted_at") & is_finite("vehicles"))
+
+
 def traffic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading that has a time and a finite count, once."""
-    rows = read_table(spark, data_dir, "traffic_counts").drop("received_at")
-    return rows.where(F.isnotnull("counted_at") & is_finite("vehicles")).distinct()
+    return usable_deliveries(spark, data_dir).drop("received_at").distinct()
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
