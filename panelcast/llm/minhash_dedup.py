@@ -8,7 +8,7 @@ Pairs within a bucket are never listed, and two passes keep a flood of near copi
 
 1. Each bucket is led by its most central document. Every candidate tries one leader that it resembles.
 2. In a bucket that still holds several components, the documents outside the largest are screened against all others,
-   slab against slab. A text then travels once to each block of texts in which it has a suspect.
+   block against block. Two blocks meet once, however many buckets they share.
 
 The second pass leaves out only pairs that are already connected, so no link that matters is lost. Its work is quadratic
 among documents that share buckets without being linked, but is spread over all tasks.
@@ -23,19 +23,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import named, record
-from panelcast.llm.batches import chunks, expand, offsets_of, owners_of, slices_by_weight, sorted_set
+from panelcast.functions.columns import bind, named, record
+from panelcast.llm.batches import chunks, expand, offsets_of, owners_of, slices_by_weight
 from panelcast.llm.bit_signatures import SIGNATURE_FIELDS, BitMinHash, ShingleSets
 from panelcast.llm.components import connected_components, smallest_connected
 from panelcast.llm.frames import id_and_text, one_per_id, with_ids, without_ids
 from panelcast.operators.skew import salted_join, with_group_totals
 from panelcast.workspace import checkpoint, spread
 
-SLAB_SIGNATURES = 1024
 BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 18
 
 _PAIRS_AT_ONCE = 1 << 14
 _WORDS_AT_ONCE = 1 << 20
+_VISIT = ("meeting", "at_home", "guest")
 _MEMBER = ("id", "component", "size", "signature")
 
 
@@ -128,47 +128,40 @@ def _visits_to_leaders(candidates: DataFrame, scheme: BitMinHash) -> DataFrame:
 
 
 def _visits_to_suspects(candidates: DataFrame, scheme: BitMinHash) -> DataFrame:
-    """Send each set to the blocks in which it has a bucket mate of another component that passes the estimate."""
+    """Send each set to the blocks of its bucket mates, if one of another component there passes the estimate."""
     placed = candidates.select("id", "component", F.explode("buckets").alias("bucket"))
     totals = {"main": F.mode("component", deterministic=True), "mixed": F.min("component") != F.max("component")}
     mixed = with_group_totals(placed, ["bucket"], "id", **totals, sets=F.count("*")).where("mixed")
     apart = F.col("component") != F.col("main")
     facts = named(
         places=F.collect_list(record(bucket=F.col("bucket"), apart=apart)),
-        # Sets with the same largest bucket have much the same suspects. Outsiders get blocks of their own.
-        home=F.xxhash64(F.max(apart), F.max(F.struct("sets", "bucket"))["bucket"]),
+        # The sets around one component have much the same suspects. Its outsiders get blocks of their own.
+        home=F.xxhash64(F.max(apart), F.max(F.struct("sets", "main"))["main"]),
     )
     unsettled = checkpoint(mixed.groupBy("id").agg(*facts).join(candidates.select(*_MEMBER), "id"))
-    placed = checkpoint(_in_blocks(unsettled, F.col("home"))).select(*_MEMBER, "block", F.inline("places"))
+    placed = _in_blocks(unsettled.select("id", "size", "home", "places"), F.col("home"))
+    visits = checkpoint(_visits_within_buckets(placed.select("id", "block", F.inline("places"))))
+    visits = salted_join(visits, unsettled.select(*_MEMBER), ["id"], "meeting").select(*_VISIT, *_MEMBER)
+    return _meetings(visits).mapInArrow(partial(_screen, scheme=scheme), visits.schema)
 
-    screen = partial(_suspected_blocks, scheme=scheme)
-    suspected = _meetings(_in_slabs(placed)).mapInArrow(screen, "id long, block long, other long").distinct()
-    visits = suspected.join(unsettled.select(*_MEMBER), "id")
-    return visits.select(*_meeting_of(F.col("block"), F.col("other")), *_MEMBER)
 
-
-def _in_slabs(placed: DataFrame) -> DataFrame:
-    """Cut each bucket into slabs, those that are ``apart`` first, and let each of these meet all slabs."""
-    apart = F.col("apart")
-    slabs = {name: F.ceil(F.count_if(side) / SLAB_SIGNATURES) for name, side in (("outer", apart), ("inner", ~apart))}
-    outer, inner = map(F.col, slabs)
-    slab = F.when(apart, F.pmod(F.hash("id"), outer)).otherwise(outer + F.pmod(F.hash("id"), inner))
-    met = F.sequence(F.lit(0), F.when(apart, outer + inner).otherwise(outer) - 1)
-    visits = with_group_totals(placed, ["bucket"], "id", **slabs).withColumn("other", F.explode(met))
-    return visits.select(*_meeting_of(slab, F.col("other"), "bucket"), *_MEMBER, "block")
-
-
-def _meeting_of(own: Column, other: Column, *within: str) -> list[Column]:
-    """Of two parties, the greater is the guest. One that meets itself is at home."""
-    meeting = F.struct(*within, *named(low=F.least(own, other), high=F.greatest(own, other)))
-    return named(meeting=meeting, at_home=own == other, guest=own > other)
+def _visits_within_buckets(placed: DataFrame) -> DataFrame:
+    """Let the blocks with a bucket's outsiders meet all its blocks. Only the sets in a shared bucket take part."""
+    parties = checkpoint(placed.groupBy("bucket", "block", "apart").agg(F.collect_list("id").alias("ids")))
+    outsiders = parties.where("apart").select("bucket", F.struct("block", "ids").alias("outer"))
+    host, guest = (choose(F.struct("block", "ids"), "outer") for choose in (F.least, F.greatest))
+    meeting = named(meeting=record(host=host["block"], guest=guest["block"]), at_home=host["block"] == guest["block"])
+    met = salted_join(parties, outsiders, ["bucket"], "block").groupBy(*meeting)
+    met = met.agg(*named(hosts=F.flatten(F.collect_set(host["ids"])), guests=F.flatten(F.collect_set(guest["ids"]))))
+    met = bind(met, hosts=F.array_distinct("hosts"))
+    visits = met.select("*", F.posexplode(F.array_union("hosts", "guests")).alias("seat", "id"))
+    return visits.withColumn("guest", ~F.col("at_home") & (F.col("seat") >= F.size("hosts"))).select(*_VISIT, "id")
 
 
 def _meetings(visits: DataFrame) -> DataFrame:
-    """One row per meeting with its ``members``, hosts first. Its two parties bound its size."""
-    member = F.struct("guest", *visits.drop("meeting", "at_home", "guest").columns)
+    """One row per meeting with its ``members``, hosts first. A block that meets itself is at home."""
     gathered = spread(visits, "meeting").groupBy("meeting", "at_home")
-    return gathered.agg(F.sort_array(F.collect_list(member)).alias("members")).drop("meeting")
+    return gathered.agg(F.sort_array(F.collect_list(F.struct("guest", *visits.drop(*_VISIT).columns))).alias("members"))
 
 
 def _confirmed(visits: DataFrame, texts: DataFrame, scheme: BitMinHash) -> DataFrame:
@@ -200,17 +193,16 @@ def _reaches(part: np.ndarray, whole: np.ndarray, scheme: BitMinHash) -> np.ndar
     return part * threshold.denominator >= whole * threshold.numerator
 
 
-def _suspected_blocks(batches: Iterator[pa.RecordBatch], scheme: BitMinHash) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices_by_weight(batch["members"].value_lengths().to_numpy(), SLAB_SIGNATURES):
-            members = batch["members"][rows].flatten()
-            blocks, numbers = np.unique(members.field("block").to_numpy(), return_inverse=True)
-            suspected = np.zeros((len(members), len(blocks)), bool)
-            for left, right in _suspects(batch[rows], scheme):
-                suspected[left, numbers[right]] = suspected[right, numbers[left]] = True
-            who, other = np.nonzero(suspected)
-            ids = members.field("id").take(who)
-            yield pa.record_batch({"id": ids, "block": blocks[numbers[who]], "other": blocks[other]})
+def _screen(batches: Iterator[pa.RecordBatch], scheme: BitMinHash) -> Iterator[pa.RecordBatch]:
+    """The visits of those members that have a suspect."""
+    for batch in filter(len, batches):
+        members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
+        suspected = np.zeros(len(members), bool)
+        for left, right in _suspects(batch, scheme):
+            suspected[left] = suspected[right] = True
+        meetings = batch.drop_columns("members").take(batch["members"].value_parent_indices())
+        names = meetings.schema.names + members.schema.names
+        yield pa.record_batch(meetings.columns + members.columns, names).filter(suspected)
 
 
 def _bitmaps(sets: ShingleSets) -> np.ndarray:

@@ -76,7 +76,6 @@ def test_edges_of_the_rule(spark):
 
 
 def test_no_link_is_lost_among_many_texts_near_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(minhash_dedup, "SLAB_SIGNATURES", 16)
     monkeypatch.setattr(minhash_dedup, "BLOCK_TEXTS", 8)
     texts = {seed: edited(words(seed % 2, 70), seed, 3 + seed % 3) for seed in range(400)}
     expected = plain_components(texts)
