@@ -53,9 +53,10 @@ class ShingleSets(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """Two rows of 64 bits for ``shingles``, which are the same in every task."""
-        digests = b"".join(map(xxhash.xxh3_128_digest, [*self.words.cast(pa.large_binary()).to_pylist(), b""]))
+        words = self.words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        digests = b"".join(map(xxhash.xxh3_128_digest, [*words.tolist(), b""]))
         by_word = np.frombuffer(digests, np.uint64).reshape(-1, 2)
-        by_shingle = reduce(lambda so_far, words: scramble(so_far + by_word.take(words, axis=0)), self.spellings, 0)
+        by_shingle = reduce(lambda so_far, word: scramble(so_far + by_word.take(word, axis=0)), self.spellings, 0)
         return np.ascontiguousarray(by_shingle.take(self.shingles, axis=0).T)
 
 
