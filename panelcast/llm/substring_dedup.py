@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
@@ -231,7 +232,19 @@ def _extend_seeds(batches: Iterator[pa.RecordBatch], **sizes) -> Iterator[pa.Rec
         pieces = [_chunk_extensions(chunk, **sizes) for chunk in chunks([batch], "text")]
         repeats, windows = map(concatenated, zip(*pieces))
         yield _addressed(repeats, np.ones(len(repeats["id"]), bool))
-        yield _settle(windows)
+        windows = _settle(windows)
+        yield windows.filter(pc.invert(windows["settled"]))
+        yield _joined(windows.filter(windows["settled"]))
+
+
+def _joined(windows: pa.RecordBatch) -> pa.RecordBatch:
+    """Settled windows, in order, need not be compared any more, so those that overlap travel as one span."""
+    units = {name: np.asarray(windows[name]) for name in windows.schema.names}
+    firsts, ends = units["first"], units["first"] + units["words"]
+    opens = np.ones(len(firsts), bool)
+    opens[1:] = (units["id"][1:] != units["id"][:-1]) | (firsts[1:] > ends[:-1])
+    spans = {name: column[opens] for name, column in units.items()}
+    return _addressed(spans | {"words": ends[np.roll(opens, -1)] - spans["first"]}, spans["settled"])
 
 
 def _merged(texts: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
