@@ -1,10 +1,9 @@
-"""Estimate a batch of seasonal ARMA models, each with its own series and orders.
+"""The likelihood of a batch of seasonal ARMA models, and a descent from a given start to a local optimum of each.
 
 Orders and coefficients always come in the sequence AR, MA, seasonal AR, seasonal MA.
 """
 
-import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +25,6 @@ _SMALL_STEP = 1e-7
 _JUST_BELOW_ONE = 1 - 1e-6
 # At a local minimum, a Newton step promises less than this, and no direction bends down by more than its root.
 _NEGLIGIBLE = 1e-6
-# The first AR and MA coefficients from which an unconstrained fit tries again.
-_RESTARTS = tuple(itertools.product((-0.8, 0.0, 0.8), repeat=2))
 
 
 def _ar_lags(orders: np.ndarray, season: int) -> np.ndarray:
@@ -39,8 +36,8 @@ def _ma_lags(orders: np.ndarray, season: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Estimator:
-    """How coefficients are found.
+class Descent:
+    """How one start is improved to a local optimum.
 
     ``exact`` maximises the exact Gaussian likelihood, and ``conditional`` the much cheaper one that takes
     the first ``burn_in`` shocks to be zero, by default as many as the AR part has lags. Both give
@@ -48,21 +45,14 @@ class Estimator:
     that any two orders can be compared.
 
     ``unconstrained`` is the conditional fit without that restriction. Its error can keep falling while the moving
-    average explodes. Such a fit is restarted elsewhere, and takes the best true minimum that beats its start. If
-    there is none, it keeps the last point that could be evaluated and has not ``converged``.
-
-    The search starts from zero, or from the best combination of ``start_grid`` values for each factor's first
-    ``grid_depth`` coefficients. With ``nested``, the model's very first coefficient is fitted alone beforehand, so
-    that the result is never worse than that simple model. Near unit roots the likelihood has many narrow
-    peaks; ``probes`` are the distances at which each coefficient is tried for a higher one. A search that
-    finds one, or has not finished, is restarted, up to ``descents`` times in all.
+    average explodes. It then keeps the last point that could be evaluated, and has not ``converged``.
+
+    Near unit roots the likelihood has many narrow peaks; ``probes`` are the distances at which each coefficient is
+    tried for a higher one. A descent that finds one, or has not finished, goes on, up to ``descents`` times in all.
     """
 
     method: str = "exact"
     burn_in: int | None = None
-    start_grid: tuple[float, ...] = ()
-    grid_depth: int = 1
-    nested: bool = False
     probes: tuple[float, ...] = ()
     tolerance: float = 1e-9
     descents: int = 5
@@ -112,9 +102,11 @@ class _Models:
     """
 
     def __init__(
-        self, w: Ragged, orders: np.ndarray, with_mean: np.ndarray, shape: np.ndarray, season: int, how: Estimator
+        self, w: Ragged, orders: np.ndarray, with_mean: np.ndarray, shape: np.ndarray, season: int, how: Descent
     ):
         self.w = w
+        self.orders = orders
+        self.shape = shape
         self.with_mean = with_mean
         self.season = season
         self.how = how
@@ -172,14 +164,14 @@ class _Models:
         return cost, gradient
 
 
-def _descend_once(models: _Models, start: np.ndarray, rows: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Better points for the models ``rows``, changed only where ``free``, and which of them are final."""
+def _descend_once(models: _Models, start: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Better points for the models ``rows``, and which of them are final."""
+    how, free = models.how, models.free[rows]
 
     def objective(points: np.ndarray, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cost, gradient = models.gradient_by_point(points, rows[some])
         return cost, gradient * free[some]
 
-    how = models.how
     found, arrived = minimize(objective, start, how.tolerance, _STEPS_PER_DESCENT)
     best = found.copy()
     if how.probes:
@@ -192,14 +184,16 @@ def _descend_once(models: _Models, start: np.ndarray, rows: np.ndarray, free: np
     return best * free, arrived & (np.abs(best - found).max(axis=1) < _SETTLED)
 
 
-def _descend(models: _Models, points: np.ndarray, rows: np.ndarray, free: np.ndarray) -> np.ndarray:
-    """Move the ``free`` entries of the points of ``rows`` to a local optimum, in place. Returns which got there."""
-    done = ~free.any(axis=1)
+def _descend(models: _Models, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The local optimum below each model's point, and whether it was reached."""
+    points, done = points.copy(), ~models.free.any(axis=1)
     for _ in range(models.how.descents):
-        some = np.flatnonzero(~done)
-        if len(some):
-            points[some], done[some] = _descend_once(models, points[some], rows[some], free[some])
-    return done
+        rows = np.flatnonzero(~done)
+        if len(rows):
+            points[rows], done[rows] = _descend_once(models, points[rows], rows)
+    if models.how.method == "unconstrained" and models.free.size:
+        done = _is_minimum(models, points, np.arange(len(points)))
+    return points, done
 
 
 def _curvature(models: _Models, coefficients: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -221,41 +215,6 @@ def _is_minimum(models: _Models, points: np.ndarray, rows: np.ndarray) -> np.nda
     return (cost == -np.inf) | (promised < _NEGLIGIBLE) & (strengths > -(_NEGLIGIBLE**0.5)).all(axis=1)
 
 
-def _restart(models: _Models, points: np.ndarray, to_beat: np.ndarray) -> np.ndarray:
-    """Replace points that are no local minimum by the best one below ``to_beat``. Returns which are one now."""
-    converged = _is_minimum(models, points, np.arange(len(points)))
-    failed = np.flatnonzero(~converged)
-    if len(failed):
-        rows = np.repeat(failed, len(_RESTARTS))
-        starts = np.array(_RESTARTS)[:, np.isin(models.factor, _MOVING_AVERAGES).astype(int)] * (models.place == 0)
-        trials = np.tile(starts, (len(failed), 1)) * models.free[rows]
-        _descend(models, trials, rows, models.free[rows])
-        costs = np.where(_is_minimum(models, trials, rows), models.cost(trials, rows), np.inf)
-        best = np.arange(len(failed)) * len(_RESTARTS) + costs.reshape(len(failed), -1).argmin(axis=1)
-        best = best[costs[best] <= to_beat[failed]]
-        points[rows[best]], converged[rows[best]] = trials[best], True
-    return converged
-
-
-def _search(models: _Models) -> tuple[np.ndarray, np.ndarray]:
-    """The coefficients of every model, and whether its search converged."""
-    how, rows = models.how, np.arange(len(models.free))
-    points = np.zeros(models.free.shape)
-    leading = models.free & (models.place < how.grid_depth)
-    if how.nested:
-        leading &= np.cumsum(leading, axis=1) == 1
-    if how.start_grid and leading.any():
-        grid = itertools.product(*(how.start_grid if used else [0.0] for used in leading.any(axis=0)))
-        points = best_nearby(models.cost, points, np.array(list(grid)), leading)
-    starts = points.copy()
-    if how.nested:
-        _descend(models, points, rows, leading)
-    converged = _descend(models, points, rows, models.free)
-    if how.method == "unconstrained" and models.free.size:
-        converged = _restart(models, points, models.cost(starts, rows))
-    return models.coefficients(points), converged
-
-
 def _mean_and_variance(models: _Models, coefficients: np.ndarray) -> np.ndarray:
     best = np.zeros((len(coefficients), 2))
     for tile, _, _, likelihood in models.likelihoods(coefficients, np.arange(len(coefficients))):
@@ -302,12 +261,10 @@ def _standardised(w: Ragged, with_mean: np.ndarray) -> tuple[Ragged, np.ndarray,
     return result, centre, scale
 
 
-def _fit_shape(
-    w: Ragged, orders: np.ndarray, with_mean: np.ndarray, shape: np.ndarray, season: int, how: Estimator
-) -> pa.StructArray:
-    w, centre, scale = _standardised(w, with_mean)
-    models = _Models(w, orders, with_mean, shape, season, how)
-    coefficients, converged = _search(models)
+def _fit_shape(models: _Models, starts: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> pa.StructArray:
+    w, orders, shape, season, how = models.w, models.orders, models.shape, models.season, models.how
+    points, converged = _descend(models, starts)
+    coefficients = models.coefficients(points)
 
     cost, variance, mean, mean_variance = np.zeros((4, len(w)))
     if how.method == "conditional":
@@ -331,12 +288,13 @@ def _fit_shape(
         errors = _sampling_variances(models, coefficients)
         errors[:, -2] = (errors[:, -2] + mean_variance) * scale**2
         errors[:, -1] = (errors[:, -1] + 2 * variance**2 / (w.lengths - models.burn_in)) * scale**4
+    estimated = np.column_stack([models.free, models.with_mean, np.ones(len(w), bool)])
     own_lags = np.arange(lag_weights.shape[1]) < _ar_lags(orders, season)[:, None]
     own_shocks = np.arange(shock_weights.shape[1]) < _ma_lags(orders, season)[:, None]
     return ragged.struct(
         **{name: ragged.lists(coefficients, models.free & (models.factor == name)) for name in FACTORS},
         mu=ragged.numbers(centre + scale * mean),
-        std_errors=ragged.lists(np.sqrt(errors), np.column_stack([models.free, with_mean, np.ones(len(w), bool)])),
+        std_errors=ragged.lists(np.sqrt(errors), estimated),
         sigma2=ragged.numbers(variance * scale**2),
         loglik=ragged.numbers(-nobs * (cost + np.log(scale) + np.log(2 * np.pi * np.e) / 2)),
         nobs=pa.array(nobs),
@@ -347,12 +305,30 @@ def _fit_shape(
     )
 
 
-def fit(w: Ragged, orders: np.ndarray, with_mean: np.ndarray, season: int, how: Estimator) -> pa.Array:
+def _cost_of_shape(models: _Models, starts: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> pa.StructArray:
+    costs = models.cost(starts, np.arange(len(starts)))
+    return ragged.struct(_cost=pa.array(np.where(np.isnan(costs), np.inf, costs)))
+
+
+def cost(w: Ragged, orders: Ragged, with_mean: np.ndarray, starts: Ragged, season: int, how: Descent) -> pa.Array:
+    """What the descent minimises, at each start. Costs compare only among starts of the same series and order."""
+    return _by_shape(_cost_of_shape, w, orders, with_mean, starts, season, how)
+
+
+def fit(w: Ragged, orders: Ragged, with_mean: np.ndarray, starts: Ragged, season: int, how: Descent) -> pa.Array:
+    """The model that the descent from each start arrives at."""
+    return _by_shape(_fit_shape, w, orders, with_mean, starts, season, how)
+
+
+def _by_shape(
+    compute: Callable, w: Ragged, orders: Ragged, with_mean: np.ndarray, starts: Ragged, season: int, how: Descent
+) -> pa.Array:
     """One struct per series, NULL where it has no more usable values than the model has coefficients.
 
     A model's result is the same to the last digit in whichever batch it arrives. Padding its orders does
     change the rounding of the exact likelihood, so there the padded shape follows from its own order alone.
     """
+    orders = orders.flat.reshape(len(w), -1)
     enough = w.lengths - how.skipped_shocks(orders, season) > orders.sum(axis=1)
     enough &= w.lengths > _ar_lags(orders, season)
     padding = (orders > 2) * (orders % 2) if how.method == "exact" else orders.max(axis=0) - orders
@@ -360,7 +336,11 @@ def fit(w: Ragged, orders: np.ndarray, with_mean: np.ndarray, season: int, how:
     results, places = [], []
     for shape in np.unique(shapes[enough], axis=0):
         rows = np.flatnonzero(enough & (shapes == shape).all(axis=1))
-        results.append(_fit_shape(w.take(rows), orders[rows], with_mean[rows], shape, season, how))
+        standardised, centre, scale = _standardised(w.take(rows), with_mean[rows])
+        models = _Models(standardised, orders[rows], with_mean[rows], shape, season, how)
+        points = np.zeros(models.free.shape)
+        points[models.free] = starts.flat[(starts.starts[rows, None] + models.free.cumsum(axis=1) - 1)[models.free]]
+        results.append(compute(models, points, centre, scale))
         places.append(rows)
     if not results:
         return pa.nulls(len(w))

@@ -1,8 +1,8 @@
 """ARIMA and seasonal ARIMA models of packed series.
 
-A model's order is part of its row, in the columns of :class:`Order`. Trying many orders or many forecast
-origins therefore only adds rows, which Spark spreads over the cluster. Differencing, forecasting and
-scoring are Spark expressions; NumPy finds the coefficients.
+A model's order is part of its row, in the columns of :class:`Order`. Trying many orders, forecast origins or
+starts therefore only adds rows, which Spark spreads over the cluster. Differencing, forecasting and
+scoring are Spark expressions; NumPy evaluates the likelihood and descends from each start.
 """
 
 import itertools
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from panelcast.functions import arrays
 from panelcast.functions.columns import bind, let
 from panelcast.kernels import arma, estimation, ragged
-from panelcast.kernels.estimation import FACTORS, Estimator
+from panelcast.kernels.estimation import FACTORS
 from panelcast.kernels.ragged import Ragged
+from panelcast.models.starts import Estimator, estimate
 from panelcast.models.summary import coefficient_rows, information_criteria
 from panelcast.operators.packed import last_period, map_batches, replace_values
 from panelcast.workspace import spread
@@ -27,11 +28,6 @@ from panelcast.workspace import spread
 ORDER_COLUMNS = ("p", "d", "q", "sp", "sd", "sq", "with_mean")
 
 _ORDER_FIELDS = "p int, d int, q int, sp int, sd int, sq int, with_mean boolean"
-_MODEL_FIELDS = (
-    "ar array<double>, ma array<double>, sar array<double>, sma array<double>, mu double, "
-    "std_errors array<double>, sigma2 double, loglik double, nobs int, converged boolean, "
-    "lag_weights array<double>, shock_weights array<double>, last_shocks array<double>"
-)
 
 
 @dataclass(frozen=True)
@@ -108,12 +104,7 @@ def fit(series: DataFrame, season: int = 12, how: Estimator = Estimator()) -> Da
     coefficients ``ar``, ``ma``, ``sar`` and ``sma``, the mean ``mu``, information criteria, and whether the
     search ``converged``. These are NULL for a series that is too short for its order.
     """
-
-    def estimate(w: Ragged, orders: Ragged, with_mean: np.ndarray) -> pa.Array:
-        return estimation.fit(w, orders.flat.reshape(len(w), -1), with_mean, season, how)
-
-    orders = F.array("p", "q", "sp", "sq")
-    models = map_batches(series, estimate, _MODEL_FIELDS, differenced(season), orders, "with_mean")
+    models = estimate(series, differenced(season), season, how)
     models = bind(
         models,
         constant=F.col("mu") * (1 - arrays.total("lag_weights")),

@@ -19,21 +19,21 @@ from panelcast.plans.outputs import Outputs
 
 _KEYS = ("store_id", "category")
 _MEASURES = ("sum", "daily_mean", "line_mean")
-# A fit starts from the best point of a grid with at most this many dimensions.
-_GRID_COEFFICIENTS = 5
 
 
 class SalesModel(NamedTuple):
     """How one category is forecast.
 
     A month's ``measure`` is the ``sum`` of its amounts, their ``daily_mean`` or their ``line_mean``. ``order`` is p, d
-    and q, optionally followed by their seasonal counterparts.
+    and q, optionally followed by their seasonal counterparts. The fit starts from the best point of a grid with five
+    values for each coefficient. If there are more than ``grid_coefficients``, it varies only each factor's first ones.
     """
 
     measure: str
     order: Sequence[int]
     holdout: int
     horizon: int = 50
+    grid_coefficients: int = 5
 
 
 USUAL_MODELS = {
@@ -80,8 +80,8 @@ def _training_months(lines: DataFrame, plan: SalesModel) -> DataFrame:
 def _fit(series: DataFrame, plan: SalesModel) -> DataFrame:
     order = Order(*plan.order, with_mean=False)
     sizes = order.p, order.q, order.sp, order.sq
-    depths = range(1, _GRID_COEFFICIENTS + 1)
-    depth = max(depth for depth in depths if sum(min(size, depth) for size in sizes) <= _GRID_COEFFICIENTS)
+    depths = range(plan.grid_coefficients + 1)
+    depth = max(depth for depth in depths if sum(min(size, depth) for size in sizes) <= plan.grid_coefficients)
     how = Estimator("unconstrained", start_grid=WIDE_GRID, grid_depth=depth, tolerance=1e-11, std_errors=True)
     return arima.fit(arima.with_orders(series, _KEYS, [order]), how=how)
 

@@ -2,13 +2,15 @@
 
 import re
 
+import numpy as np
 import pytest
 
+from panelcast.models import arima, starts
 from panelcast.operators import long_series, seasonality
 from panelcast.plans import inputs
 from panelcast.plans.catalog import jobs
 from panelcast.plans.sql import statements
-from tests.support import plan_of
+from tests.support import as_series, plan_of
 
 CUSTOM_FUNCTIONS = {"resample_custom_aggregate", "series_custom_transform"}
 WITHOUT_PYTHON = sorted(
@@ -81,3 +83,16 @@ def test_rows_are_copied_per_frequency_only_after_the_last_shuffle(built, name):
 
 def test_scaling_needs_no_join(built):
     assert "Join" not in plan_of_job(built, "minmax_scale")
+
+
+def test_starts_and_restarts_are_rows_whose_winner_spark_picks(spark, monkeypatch):
+    evaluated, map_batches = [], starts.map_batches
+    monkeypatch.setattr(starts, "map_batches", lambda rows, *rest: evaluated.append(rows) or map_batches(rows, *rest))
+    # Differenced once too often, such short noise has no best moving average.
+    noise = as_series(spark, *np.random.default_rng(0).normal(size=(12, 16)))
+    how = arima.Estimator("unconstrained", start_grid=(-0.5, 0.1, 0.5))
+    models = arima.fit(arima.with_orders(noise, ["key"], [arima.Order(1, 1, 1)]), how=how)
+    grid, first, stuck, restarts, _ = evaluated
+    assert (grid.count(), first.count(), models.count()) == (12 * (1 + 3 * 3), 12, 12)
+    assert restarts.count() == 9 * stuck.count() > 0
+    assert "partial_min_by(_start" in plan_of(first) and "partial_min_by(struct(" in plan_of(models)
