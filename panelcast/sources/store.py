@@ -125,11 +125,12 @@ class CsvReport(BatchTable):
 class KeyedTable:
     """A table with one current row per key, changed by upserts.
 
-    An upsert writes only the changed rows, and a read takes each key's newest row. Every
-    ``snapshot_every``-th upsert writes the whole table instead, so that a read never has to merge more
-    batches than that. With ``bucket_by``, some of the keys, rows are stored in the order of a hash of these
-    columns, and :meth:`lookup` skips the Parquet pages of other buckets. Writers and readers of one table must
-    agree on both settings.
+    An upsert writes only the changed rows, and a read takes each key's newest row. Batches are merged like the
+    digits of a counter in base ``merge_every``: by default, every 16th upsert takes in the 15 before it, every 256th
+    the 255 before it, and so on. A row is thus rewritten once per digit, and a read opens at most 15 batches per digit.
+
+    With ``bucket_by``, some of the keys, rows are stored in the order of a hash of these columns, and :meth:`lookup`
+    skips the Parquet pages of other buckets. Writers and readers of one table must agree on both settings.
     """
 
     def __init__(
@@ -137,12 +138,14 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        merge_every: int = 16,
         bucket_by: Sequence[str] = (),
     ):
+        if merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
         self.log = BatchTable(spark, path)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.merge_every = merge_every
         self.bucket_by = list(bucket_by)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> int:
@@ -150,41 +153,53 @@ class KeyedTable:
         earlier = self.log.batches(before=batch)
         if self.bucket_by:
             rows = rows.withColumn(_BUCKET, self._bucket())
-        if earlier and len(earlier) % self.snapshot_every == 0:
-            newer = rows.withColumn(BATCH, F.lit(earlier[-1] + 1))
-            rows = self._newest(newer.unionByName(self.log.read(self._since_snapshot(earlier))))
+        absorbed = self._live(earlier)[len(self._live([*earlier, None])) - 1 :]
+        if absorbed:
+            rows = self._newest(rows.withColumn(BATCH, F.lit(earlier[-1] + 1)).unionByName(self.log.read(absorbed)))
         if self.bucket_by:
             rows = rows.repartition(_BUCKET).sortWithinPartitions(_BUCKET)
         return self.log.append(rows, batch)
 
     def current(self, before: int | None = None) -> DataFrame | None:
         """The table as it is, or as it was before a given batch. None if nothing had been written."""
-        batches = self._since_snapshot(self.log.batches(before))
+        batches = self._live(self.log.batches(before))
         return self._merged(batches, F.lit(True)) if batches else None
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame | None:
-        """Like :meth:`current`, but only the rows whose keys occur in ``wanted``, which is read twice."""
-        batches = self._since_snapshot(self.log.batches(before))
-        if not batches:
-            return None
-        touched = F.lit(True)
-        if self.bucket_by:
-            buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
-            touched = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
-        rows = self._merged(batches, touched)
-        return join_on(rows, wanted.select(*self.keys).distinct(), self.keys, "left_semi") if self.keys else rows
+        """Like :meth:`current`, but only the rows whose keys occur in ``wanted``, which is read more than once.
+
+        Active keys are found in the newest batch. Older ones are opened only for the buckets of the other keys, so
+        the keys that lie dormant cost nothing.
+        """
+        batches = self._live(self.log.batches(before))
+        if not batches or not self.keys:
+            return self.current(before)
+        wanted, newest = wanted.select(*self.keys).distinct(), self._merged(batches[-1:], F.lit(True))
+        found, missing = join_on(newest, wanted, self.keys, "semi"), join_on(wanted, newest, self.keys, "anti")
+        buckets = missing.agg(F.collect_set(self._bucket())).first()[0] if len(batches) > 1 else []
+        if not buckets:
+            return found
+        touched = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})") if self.bucket_by else F.lit(True)
+        return found.unionByName(join_on(self._merged(batches[:-1], touched), missing, self.keys, "semi"))
 
     def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self.bucket_by), F.lit(_BUCKETS))
+        return F.pmod(F.hash(*self.bucket_by or self.keys), F.lit(_BUCKETS))
 
     def _merged(self, batches: list[int], condition: Column) -> DataFrame:
         rows = self.log.read(batches).where(condition).drop(_BUCKET)
         return rows.drop(BATCH) if len(batches) == 1 else self._newest(rows)
 
-    def _since_snapshot(self, batches: list[int]) -> list[int]:
-        return batches[(len(batches) - 1) // self.snapshot_every * self.snapshot_every :]
+    def _live(self, batches: list) -> list:
+        """The batches that no later one has taken in."""
+        live, count, span = [], len(batches), 1
+        while count:
+            while count % (span * self.merge_every) == 0:
+                span *= self.merge_every
+            live.append(batches[count - 1])
+            count -= span
+        return live[::-1]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != BATCH]
         newest = (F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys)
-        return rows.groupBy(*self.keys).agg(*newest).select(*columns)
+        return rows.groupBy(*self.keys).agg(F.max(BATCH), *newest).select(*columns)

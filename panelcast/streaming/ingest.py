@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.columns import named
 from panelcast.sources import exports
-from panelcast.sources.store import BatchTable, KeyedTable
-from panelcast.streaming.sinks import Sink, process_available
-from panelcast.workspace import checkpoint
+from panelcast.streaming.sinks import appending, upsert_available
 
 KEYS = ("keyword", "week_date")
 # Among cells for the same keyword and week, the greatest in these columns wins.
@@ -19,28 +17,12 @@ def ingest_weekly_exports(files: DataFrame, folder: str) -> DataFrame:
 
     ``files`` is a stream of files or splits, with ``export_id`` and ``exported_at``. The table keeps the newest
     value per keyword and week, in whatever order the files arrive, and counts the cells seen in
-    ``n_cells``. Rejected files, lines and cells go to ``<folder>/quarantine``. Each file is parsed once.
-    """
-    spark = files.sparkSession
-    table = KeyedTable(spark, f"{folder}/weekly_interest", KEYS, bucket_by=["keyword"])
-    quarantine = BatchTable(spark, f"{folder}/quarantine")
-
-    def parse(texts: DataFrame) -> DataFrame:
-        return exports.parse_exports(texts, grains=("Week",))
-
-    def cells_of(parsed: DataFrame) -> DataFrame:
-        cells = exports.valid_cells(parsed).withColumnRenamed("period_date", "week_date")
-        return cells.select(*KEYS, *PRECEDENCE, F.lit(1).cast("long").alias("n_cells"))
+    ``n_cells``. Rejected files, lines and cells go to ``<folder>/quarantine``.
 
-    def merge(arrived: DataFrame, number: int) -> None:
-        parsed = checkpoint(parse(arrived))
-        quarantine.append(exports.rejections(parsed), number)
-        cells = cells_of(parsed)
-        stored = table.lookup(cells, before=number)
-        weeks = (cells if stored is None else cells.unionByName(stored)).groupBy(*KEYS)
-        merged = weeks.agg(*named(winner=F.max(F.struct(*PRECEDENCE)), n_cells=F.sum("n_cells")))
-        table.upsert(merged.select(*KEYS, "winner.*", "n_cells"), number)
-
-    process_available(Sink(files, table.log.path, merge))
-    current = table.current()
-    return spark.createDataFrame([], cells_of(parse(files)).schema) if current is None else current
+    The winners so far lie in Spark's state store, so a batch reads and writes only those of its own cells.
+    """
+    parsed = exports.parse_exports(files, grains=("Week",))
+    weeks = exports.valid_cells(parsed).withColumnRenamed("period_date", "week_date").groupBy(*KEYS)
+    merged = weeks.agg(*named(winner=F.max(F.struct(*PRECEDENCE)), n_cells=F.count("*")))
+    quarantine = appending(exports.rejections(parsed), f"{folder}/quarantine")
+    return upsert_available(merged.select(*KEYS, "winner.*", "n_cells"), f"{folder}/weekly_interest", KEYS, quarantine)

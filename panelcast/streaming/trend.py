@@ -1,19 +1,22 @@
 """Trend scores that follow a stream of new and revised values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from panelcast.functions import arrays
 from panelcast.functions.columns import named, record
-from panelcast.functions.frequencies import Frequency
-from panelcast.functions.numbers import is_finite
+from panelcast.functions.frequencies import Frequency, frequency
+from panelcast.functions.numbers import finite
 from panelcast.operators.packed import last_period, pack_latest
-from panelcast.operators.resample import aggregate_periods
 from panelcast.operators.trend import MIN_PERIODS, score_recent
-from panelcast.sources.store import KeyedTable
-from panelcast.streaming.sinks import Sink, process_available
+from panelcast.streaming.sinks import upsert_available
+
+_STATE = "periods array<long>, totals array<double>, counts array<long>"
 
 
 def trend_score_stream(
@@ -25,30 +28,42 @@ def trend_score_stream(
     freq: Frequency | str,
     periods: int,
     invert: bool = False,
-) -> DataFrame | None:
-    """Rescore the series that have waiting rows in ``<folder>/scores``, and return all scores, if any.
+) -> DataFrame:
+    """Rescore the series that have waiting rows in ``<folder>/scores``, and return all scores.
 
-    Beside its score, a series' row keeps the totals of its latest ``periods`` periods with values. Older
-    ones can never come back into view, so that is all the state needed, however late a row arrives. A batch
-    reads only the buckets of its own series, and writes only their rows.
+    A series' state is the totals of its latest ``periods`` periods with values. Older ones can never come back into
+    view, so that is all that is needed, however late a row arrives. It lies in Spark's state store, and a batch reads
+    and writes only that of its own series.
     """
-    table = KeyedTable(stream.sparkSession, f"{folder}/scores", keys, bucket_by=keys)
-
-    def rescore(arrived: DataFrame, number: int) -> None:
-        sums = {"total": F.sum(F.col(value).cast("double")), "count": F.count("*")}
-        totals = aggregate_periods(arrived.where(is_finite(value)), keys, time, freq, sums)
-        touched = table.lookup(arrived.where(is_finite(value)), before=number)
-        if touched is not None:
-            totals = totals.unionByName(touched.select(*keys, F.inline("recent")))
-            totals = totals.groupBy(*keys, "period").agg(*named(total=F.sum("total"), count=F.sum("count")))
-
-        in_order = F.sort_array(F.collect_list(F.struct("period", "total", "count")))
-        series = totals.groupBy(*keys).agg(arrays.tail(in_order, periods).alias("recent"))
-        means = F.transform("recent", lambda each: record(period=each["period"], value=each["total"] / each["count"]))
-        scored = score_recent(pack_latest(series, means, periods), periods, invert)
-        scored = scored.withColumn("last_period", last_period())
-        table.upsert(scored.select(*keys, "n", "last_period", "score", "recent"), number)
-
-    process_available(Sink(stream, folder, rescore))
-    scores = table.current()
-    return None if scores is None else scores.where(F.col("n") >= MIN_PERIODS).drop("recent")
+    amounts = named(period=frequency(freq).period(time).cast("long"), total=finite(value), count=F.lit(1).cast("long"))
+    rows = stream.select(*keys, F.lit(0).alias("_series"), *amounts).dropna(subset=["period", "total"])
+    recent = _latest_means(rows, [*keys, "_series"], periods)
+    points = F.zip_with("periods", "means", lambda period, mean: record(period=period, value=mean))
+    scored = score_recent(pack_latest(recent, points, periods), periods, invert)
+    changes = scored.select(*keys, "n", last_period().alias("last_period"), "score")
+    return upsert_available(changes, f"{folder}/scores", keys).where(F.col("n") >= MIN_PERIODS)
+
+
+def _latest_means(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """For each series with new rows, its latest ``periods`` with values and their ``means``."""
+    sums = [("total", "sum"), ("count", "sum")]
+    result = StructType([*rows.select(*keys).schema, *StructType.fromDDL("periods array<long>, means array<double>")])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Before the shuffle, so that a busy series reaches its task as a few totals."""
+        for batch in batches:
+            totals = pa.table(batch).group_by([*keys, "period"], use_threads=False).aggregate(sums)
+            yield from totals.rename_columns(batch.schema.names).to_batches()
+
+    def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        recent = {period: (total, n) for period, total, n in zip(*state.getOption or ())}
+        for frame in arrivals:
+            for period, total, n in zip(*(frame[name].tolist() for name in ("period", "total", "count"))):
+                before = recent.get(period, (0.0, 0))
+                recent[period] = before[0] + total, before[1] + n
+            recent = dict(sorted(recent.items())[-count:])
+        state.update((list(recent), *map(list, zip(*recent.values()))))
+        yield pd.DataFrame([(*key, list(recent), [total / n for total, n in recent.values()])], columns=result.names)
+
+    series = rows.mapInArrow(add_up, rows.schema).groupBy(*keys)
+    return series.applyInPandasWithState(update, result, _STATE, "update", GroupStateTimeout.NoTimeout)

@@ -122,11 +122,27 @@ def test_a_batch_of_one_series_touches_only_its_own_state(spark, tmp_path):
         trend_score_stream(stream, str(tmp_path), ["site_id"], "counted_at", "vehicles", "D", 9)
     for path in (tmp_path / "means/tails", tmp_path / "scores"):
         assert pd.read_parquet(path).groupby("batch", observed=True).site_id.nunique().tolist() == [50, 1]
-        state = KeyedTable(spark, str(path), ["site_id"], bucket_by=["site_id"]).lookup(feed.read([1]))
-        assert "PushedFilters: [IsNotNull(_bucket), EqualTo(_bucket," in plan_of(state) and state.count() == 1
+    tails = KeyedTable(spark, str(tmp_path / "means/tails"), ["site_id"], bucket_by=["site_id"])
+    active, dormant = (tails.lookup(spark.createDataFrame([(site,)], "site_id long")) for site in (7, 8))
+    assert not any("batch=0" in name for name in active.inputFiles()) and active.count() == 1
+    assert "PushedFilters: [IsNotNull(_bucket), EqualTo(_bucket," in plan_of(dormant) and dormant.count() == 1
     assert pd.read_parquet(tmp_path / "means/frontier/batch=1").open_batches[0].tolist() == [1]
 
 
+def test_a_batch_of_many_series_reads_no_stored_scores(spark, tmp_path, monkeypatch):
+    def deliver(keys, days):
+        dates = F.explode(F.lit([dt.date(2020, 1, day) for day in days])).alias("day")
+        feed.append(keys.select("id", dates).withColumn("x", F.day("day")))
+        return read_feed(spark, feed.path, "id long, day date, x int")
+
+    feed, reads, read = BatchTable(spark, str(tmp_path / "feed")), [], BatchTable.read
+    trend_score_stream(deliver(spark.range(10_000), [1, 2]), str(tmp_path), ["id"], "day", "x", "D", 9)
+    monkeypatch.setattr(BatchTable, "read", lambda table, batches: reads.append(batches) or read(table, batches))
+    scores = trend_score_stream(deliver(spark.range(0, 10_000, 50), [3]), str(tmp_path), ["id"], "day", "x", "D", 9)
+    assert reads == [[0, 1]] and scores.where("n = 3 AND score > 0").count() == 200
+    assert len(pd.read_parquet(tmp_path / "scores/batch=1")) == 200
+
+
 def test_a_delivery_refits_only_the_series_it_touches(built, tmp_path):
     result = built.run(forecasting.ar_model_refresh, output_dir=str(tmp_path))
     assert set(result.outcome) == {"kept", "inserted", "updated"}

@@ -26,7 +26,7 @@ def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], merge_every=3)
     expected = {}
     assert table.current() is None
     for number, keys in enumerate([["a", None], ["b"], [None], ["c"], [], ["a", "c"], ["b"]]):
@@ -37,6 +37,12 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
     assert sorted(row.value for row in table.current(before=2).collect()) == [0, 0, 1]
 
 
+def test_old_rows_are_rewritten_once_per_digit_of_the_batch_count(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], merge_every=3)
+    sizes = [table.log.read([table.upsert(spark.range(n, n + 1 if n else 100))]).count() for n in range(12)]
+    assert sizes == [100, 1, 100, 1, 1, 3, 1, 1, 100, 1, 1, 3] and table.current().count() == 100
+
+
 def test_awkward_text_survives_a_csv_report(spark, tmp_path):
     texts = ["", " padded ", 'a "b", c\\', "two\nlines\r\n", "#hash", "null", "\u51ac", None]
     rows = [(text, [text] if text else None if text is None else [], 1 / 3) for text in texts]
