@@ -4,11 +4,15 @@ Pages of one host share their templates. Each page scores its containers and vot
 as ``body>div.page>div.post-*``. The votes are counted per host in Spark, and every page is then read again and gives
 the text under its host's winning path. So a short article is still found beside a long sidebar, where the page alone
 would have chosen wrongly.
+
+Names such as ``sidebar`` keep an element out of the article around it, and lower its own score. They never rule out
+the container that wins, or those around it. Boxes that no name gives away are learnt from the same vote: they have the
+same text in the same place on nearly all pages of a template.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -19,14 +23,17 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import named
 from panelcast.llm.batches import chunks, rows_of
 from panelcast.llm.frames import fits_broadcast, one_per_id, text_of
-from panelcast.llm.html_page import CONTAINERS, HEADINGS, Element, Page, parse
+from panelcast.llm.html_page import CONTAINERS, HEADINGS, NOISE_TAGS, Element, Page, parse
 from panelcast.operators.skew import salted_join, with_group_totals
 from panelcast.workspace import checkpoint
 
 INHERITED_SHARE = 0.6  # of a container's score, what the container around it gets
 BONUS = 2.0  # for being declared as the article, and again for holding the title with text right below it
 MENU_LINK_SHARE = 0.75  # a list or division with this much of its text in links is a menu or an advert
+DOUBT = 0.25  # what remains of a score for each element at or above the container that is named as noise
+BOX_SHARE, BOX_PAGES = 0.8, 5  # how many of a template's pages must repeat a box's text to make it furniture
 
+_NO_BOX = -1
 _NUMBER = re.compile(r"\d+")
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
 
@@ -61,7 +68,7 @@ def extract_main_text(
         )
     )
     winners = checkpoint(_winning_paths(rows.where("host != ''").select("host", "html"), min_votes, min_share))
-    if fits_broadcast(winners, 32 + F.octet_length("host") + 8 * F.size("winners")):
+    if fits_broadcast(winners, 32 + F.octet_length("host") + 8 * (F.size("winners") + F.size("furniture"))):
         informed = rows.join(F.broadcast(winners), "host", "left")
     else:
         informed = salted_join(rows, winners, ["host"], "id", "left")
@@ -71,14 +78,19 @@ def extract_main_text(
 
 
 def _winning_paths(rows: DataFrame, min_votes: int, min_share: float) -> DataFrame:
-    """Per host, the hashes of its ``winners``, the one with most votes first."""
-    ballots = rows.mapInArrow(_vote, "host string, path long, votes long, pages long")
-    tally = ballots.groupBy("host", "path").agg(*named(votes=F.sum("votes"), pages=F.sum("pages")))
-    chosen = with_group_totals(checkpoint(tally.where("votes > 0")), ["host"], "path", cast=F.sum("votes"))
-    votes = F.col("votes")
+    """Per host, the hashes of its ``winners``, the one with most votes first, and of the ``furniture`` within them."""
+    ballots = rows.mapInArrow(_vote, "host string, path long, box long, votes long, pages long")
+    tally = ballots.groupBy("host", "path", "box").agg(*named(votes=F.sum("votes"), pages=F.sum("pages")))
+    votes, is_path = F.col("votes"), F.col("box") == _NO_BOX
+    tally = checkpoint(tally.where(votes >= F.when(is_path, 1).otherwise(BOX_PAGES)))
+    chosen = with_group_totals(tally.where(is_path), ["host"], "path", cast=F.sum("votes"))
     elected = chosen.where((2 * votes > F.col("pages")) & (votes >= min_votes) & (votes >= min_share * F.col("cast")))
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
-    return elected.groupBy("host").agg(ranked["path"].alias("winners"))
+    # The elected paths meet their own rows again, and those of their boxes. No more boxes qualify than a page has.
+    voters = elected.select("host", "path", votes.alias("voters"))
+    agreed = salted_join(tally, voters, ["host", "path"], "box").where(votes >= BOX_SHARE * F.col("voters"))
+    ranked = F.sort_array(F.collect_list(F.when(is_path, F.struct("votes", "path"))), asc=False)
+    furniture = F.collect_list(F.when(~is_path, F.col("box")))
+    return agreed.groupBy("host").agg(*named(winners=ranked["path"], furniture=furniture))
 
 
 class Layout:
@@ -88,29 +100,59 @@ class Layout:
         self.page = parse(html)
         elements = self.page.elements
         _revise_noise(self.page)
-        paths, noisy = [0], [False]
+        self.paths, self.doubts, ruled_out = [0], [0], [False]
         for element, step in zip(elements[1:], _steps(elements[1:])):
-            paths.append(xxhash.xxh3_64_intdigest(step.encode(), paths[element.parent]) >> 1)
-            noisy.append(element.noise or noisy[element.parent])
-        self.paths, self.blocks = paths, [block for block in self.page.blocks if not noisy[block.element]]
-        self.containers = {path: n for n, path in enumerate(paths) if self._is_container(n) and not noisy[n]}
-        self.titled = {
-            self._container_of(title.element)
-            for title, text in pairwise(self.blocks)
-            if elements[title.element].tag == "h1" and not title.link_chars
-            if self._container_of(title.element) == self._container_of(text.element)
+            self.paths.append(xxhash.xxh3_64_intdigest(step.encode(), self.paths[element.parent]) >> 1)
+            self.doubts.append(self.doubts[element.parent] + element.noise)
+            declared_noise = element.noise and element.tag in NOISE_TAGS and element.tag != "form"
+            ruled_out.append(ruled_out[element.parent] or element.hidden or declared_noise)
+        self.blocks = [block for block in self.page.blocks if not ruled_out[block.element]]
+
+        def opened_by(*tags: str) -> set[int]:
+            return {
+                self._container_of(title.element)
+                for title, text in pairwise(self.blocks)
+                if elements[title.element].tag in tags and not title.link_chars
+                if self._container_of(title.element) == self._container_of(text.element)
+            }
+
+        self.titled = opened_by("h1")
+        # Under a noisy name, only what looks like an article may compete, together with what lies inside it.
+        self.article_like = opened_by("h1", "h2")
+        for number, element in enumerate(elements):
+            if element.declared or element.parent in self.article_like and not element.noise:
+                self.article_like.add(number)
+        self.containers = {
+            path: n
+            for n, path in enumerate(self.paths)
+            if self._is_container(n) and not ruled_out[n] and (not self.doubts[n] or n in self.article_like)
         }
 
     def best_path(self) -> int | None:
-        """The path of the container with the most plain text close below it, or None if there is no such text."""
+        """The path of the container with the most plain text close below it, or None if there is no such text.
+
+        A container under more noisy names than an article-like rival beats it only by having the title, so that no
+        number of comments outweighs a short article.
+        """
         elements = self.page.elements
         scores = [0.0] * len(elements)
         for block in self.blocks:
             scores[block.element] += max(0, len(block.text) - 2 * block.link_chars)
         for number in range(len(elements) - 1, 0, -1):
-            scores[elements[number].parent] += scores[number] * (INHERITED_SHARE if self._is_container(number) else 1)
-        bonuses = {n: BONUS ** (elements[n].declared + (n in self.titled)) for n in self.containers.values()}
-        best = max(bonuses, key=lambda n: scores[n] * bonuses[n])
+            share = 0 if elements[number].noise else INHERITED_SHARE if self._is_container(number) else 1
+            scores[elements[number].parent] += scores[number] * share
+
+        def merit(n: int) -> float:
+            return scores[n] * BONUS ** (elements[n].declared + (n in self.titled)) * DOUBT ** self.doubts[n]
+
+        def rank(n: int) -> tuple[int, bool]:
+            return self.doubts[n], self.doubts[n] > 0 and n not in self.titled
+
+        best = 0
+        for rival in sorted(self.containers.values(), key=rank):
+            outranked = rank(rival) > rank(best) and best in self.article_like and scores[best]
+            if merit(rival) > merit(best) and (not outranked or rival in self.titled and best not in self.titled):
+                best = rival
         return self.paths[self._widened(best)] if scores[best] else None
 
     def agreed_path(self, winners: Sequence[int]) -> int | None:
@@ -126,9 +168,29 @@ class Layout:
                 return path
         return None
 
-    def text_under(self, path: int | None) -> str:
-        inside = self._inside(self.containers.get(path))
-        return "\n".join(block.text for block in self.blocks if inside[block.element])
+    def text_under(self, path: int | None, furniture: Collection[int] = ()) -> str:
+        inside, boxes = self._inside(self.containers.get(path)), self.boxes_under(path) if furniture else {}
+        kept = (block for n, block in enumerate(self.blocks) if inside[block.element] and boxes.get(n) not in furniture)
+        return "\n".join(block.text for block in kept)
+
+    def boxes_under(self, path: int | None) -> dict[int, int]:
+        """A hash of place and text for each block in a box: a division or list with under half the article's text.
+
+        The article's own paragraphs are never among them, however many pages repeat those.
+        """
+        elements, container = self.page.elements, self.containers.get(path)
+        inside, chars, boxed = self._inside(container), [0] * len(elements), [False]
+        for block in self.blocks:
+            chars[block.element] += len(block.text) * inside[block.element]
+        chars = _subtree_sums(self.page, chars)
+        for number, element in enumerate(elements[1:], 1):
+            is_box = element.tag in ("div", "ol", "ul") and 2 * chars[number] < chars[0]
+            boxed.append(inside[number] and (is_box or boxed[element.parent]))
+        return {
+            number: xxhash.xxh3_64_intdigest(block.text.encode(), self.paths[block.element]) >> 1
+            for number, block in enumerate(self.blocks)
+            if boxed[block.element]
+        }
 
     def _is_container(self, number: int) -> bool:
         return number == 0 or self.page.elements[number].tag in CONTAINERS
@@ -139,9 +201,10 @@ class Layout:
         return number
 
     def _inside(self, container: int | None) -> list[bool]:
+        """Which elements belong to the text of a container."""
         inside = [container == 0]
         for number, element in enumerate(self.page.elements[1:], 1):
-            inside.append(number == container or inside[element.parent])
+            inside.append(number == container or inside[element.parent] and not element.noise)
         return inside
 
     def _widened(self, core: int) -> int:
@@ -151,14 +214,16 @@ class Layout:
         while elements[outer].in_article and elements[outer].tag != "article":
             outer = elements[outer].parent
         if elements[outer].in_article:
-            return outer
+            return outer if self.doubts[outer] == self.doubts[core] else core
         chars, titles = [0] * len(elements), [0] * len(elements)
         for block in self.blocks:
-            (titles if elements[block.element].tag == "h1" else chars)[block.element] += len(block.text)
+            if self.doubts[block.element] == self.doubts[core]:
+                (titles if elements[block.element].tag == "h1" else chars)[block.element] += len(block.text)
         chars, titles = _subtree_sums(self.page, chars), _subtree_sums(self.page, titles)
         while outer and not (titles[outer] and self._is_container(outer)):
             outer = elements[outer].parent
-        return outer if outer and INHERITED_SHARE * chars[outer] <= chars[core] else core
+        reachable = outer and self.doubts[outer] == self.doubts[core] and self.paths[outer] in self.containers
+        return outer if reachable and INHERITED_SHARE * chars[outer] <= chars[core] else core
 
 
 def _steps(elements: Sequence[Element]) -> Iterator[str]:
@@ -181,10 +246,12 @@ def _subtree_sums(page: Page, values: Sequence[int]) -> list[int]:
 
 
 def _revise_noise(page: Page) -> None:
-    """Judge elements by their content, where their names mislead or say nothing.
+    """Judge elements by their content and place, where their names mislead or say nothing.
 
-    One that is nearly all links, headings aside, is noise. One that holds the main element, or the title and most of
-    the text, is not: some sites wrap everything in a form, or in a class such as ``content-sidebar-wrap``.
+    One that is nearly all links, headings aside, is noise, except for an unnamed list within an article or below a
+    title, such as its sources. A doubtful name makes noise only outside an article, and of anything but a section.
+    One that holds the main element, or the title and most of the text, is never noise: some sites wrap everything in
+    a form, or in a class such as ``content-sidebar-wrap``.
     """
     plain, linked = [0] * len(page.elements), [0] * len(page.elements)
     for block in page.blocks:
@@ -195,38 +262,47 @@ def _revise_noise(page: Page) -> None:
     mains, titles, articles = (
         _subtree_sums(page, [element.tag == tag for element in page.elements]) for tag in ("main", "h1", "article")
     )
+    titled = {element.parent for element in page.elements if element.tag == "h1" and plain[element.parent]} - {0}
+    listed = [0] * len(page.elements)
     for number in range(len(page.elements) - 1, 0, -1):
         element = page.elements[number]
+        in_text = element.in_article or element.parent in titled
+        element.noise |= element.doubtful and not (in_text or element.tag == "section")
+        if element.tag in ("ol", "ul") and in_text:
+            listed[number] = linked[number]
         if element.noise and element.tag in ("article", "div", "form", "main", "section"):
             holds_article = 0 < titles[number] == titles[0] and articles[number] == articles[0]
             element.noise = not (mains[number] or holds_article and 2 * plain[number] > plain[0])
+            element.hidden &= element.noise
         elif element.tag in ("div", "ol", "section", "ul") and not (titles[number] or articles[number]):
-            element.noise |= linked[number] > MENU_LINK_SHARE * (linked[number] + plain[number])
+            menu = linked[number] - (0 if element.doubtful else listed[number])
+            element.noise |= menu > MENU_LINK_SHARE * (linked[number] + plain[number])
         if not (element.noise and plain[element.parent]):
             linked[element.parent] += linked[number]
+            listed[element.parent] += 0 if element.noise else listed[number]
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per host and path, the ``pages`` that have it and their ``votes``; and the votes of those with each ``box``."""
     for batch in filter(len, batches):
         votes, pages = Counter(), Counter()
         for chunk in chunks([batch], "html"):
             for host, html in rows_of(chunk, "host", "html"):
                 layout = Layout(html)
                 if (best := layout.best_path()) is not None:
-                    votes[host, best] += 1
-                    pages.update((host, path) for path in layout.containers)
-        if pages:
-            hosts, paths = zip(*pages)
-            counts = {"votes": [votes[key] for key in pages], "pages": list(pages.values())}
-            yield pa.record_batch({"host": hosts, "path": paths, **counts})
+                    votes.update((host, best, box) for box in {_NO_BOX, *layout.boxes_under(best).values()})
+                    pages.update((host, path, _NO_BOX) for path in layout.containers)
+        if keys := list(pages | votes):
+            counts = {"votes": [votes[key] for key in keys], "pages": [pages[key] for key in keys]}
+            yield pa.record_batch(dict(zip(("host", "path", "box"), zip(*keys))) | counts)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "html"):
         texts, agreed = [], []
-        for html, winners in rows_of(chunk, "html", "winners"):
+        for html, winners, furniture in rows_of(chunk, "html", "winners", "furniture"):
             layout = Layout(html)
             winner = layout.agreed_path(winners or ())
-            texts.append(layout.text_under(layout.best_path() if winner is None else winner))
+            texts.append(layout.text_under(layout.best_path() if winner is None else winner, set(furniture or ())))
             agreed.append(winner is not None)
         yield pa.record_batch({"id": chunk["id"], "url": chunk["url"], "text": texts, "by_consensus": agreed})

@@ -35,6 +35,10 @@ NOISE_WORDS = ADVERT_WORDS | frozenset(
     "navbar navigation newsletter notice pager pagination popup related replies reply respond search share sharing "
     "side sidebar signup social subscribe toolbar topbar widget".split()
 )
+# Of those, the words that just as well name a part of an article, as in "side-effects" or "related-work".
+TOPIC_WORDS = frozenset("discussion foot related search side".split())
+# And the words that hardly ever do.
+UNMISTAKABLE_WORDS = ADVERT_WORDS | frozenset("breadcrumbs comment comments disqus footer nav navbar sidebar".split())
 # A class such as "entry-header" names the header of the article, not of the page.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 # Classes that start like this describe a state or a topic, as in "has-sidebar" or "tag-cookies".
@@ -57,9 +61,11 @@ class Element:
     tag: str
     parent: int
     name: str  # the tag with its classes, or else its id
-    noise: bool = False
+    noise: bool = False  # left out of any article around it
     declared: bool = False  # the page itself calls this its article or its main content
     in_article: bool = False
+    doubtful: bool = False  # its name suggests noise, but may be its topic
+    hidden: bool = False
 
 
 @dataclass(slots=True)
@@ -107,7 +113,8 @@ def parse(html: str) -> Page:
 def _describe(tag: str, attributes: str, parent: int, in_article: bool) -> Element:
     """An article's own header holds its title, and is the one kind of header that is not noise.
 
-    Within a block of text, only adverts and hidden elements are noise. A heading's id is usually made from its text.
+    Within a block of text, only adverts and hidden elements are noise. The ids of headings and sections are often made
+    from their text, so an id is only trusted if all its words point to noise, or one does unmistakably.
     """
     if not attributes:
         noise = tag in NOISE_TAGS and not (in_article and tag == "header")
@@ -122,13 +129,18 @@ def _describe(tag: str, attributes: str, parent: int, in_article: bool) -> Eleme
     if in_article or words & ARTICLE_WORDS:
         marks -= {"header"}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    certain = marks - TOPIC_WORDS
+    if not NOISE_WORDS.issuperset(parts[own_id]):
+        certain &= UNMISTAKABLE_WORDS.union([tag], *(parts[name] for name in [*classes, role]))
     return Element(
         tag,
         parent,
         name=".".join([tag, *sorted(name for name in classes or [own_id] if name and name in telling)]),
-        noise=bool(hidden or marks),
+        noise=bool(hidden or certain),
         declared=tag in ("article", "main") or role in ("article", "main") or values.get("itemprop") == "articleBody",
         in_article=in_article or tag == "article",
+        doubtful=bool(marks),
+        hidden=bool(hidden),
     )
 
 

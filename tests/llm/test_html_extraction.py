@@ -1,14 +1,16 @@
 """The pages and hosts here are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
 from contextlib import nullcontext
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelcast.llm import queries
+from panelcast.llm import html_extraction, queries
 from panelcast.llm.html_extraction import Layout, extract_main_text
 from tests.llm.support import by_id, prose, with_clashing_columns, without_broadcasts
 from tests.llm.test_warc import pages_table
@@ -99,6 +101,72 @@ def test_the_host_outvotes_a_misleading_page(spark, settings_for):
     assert {key for key, row in found.items() if not row.by_consensus} == {20, 21}
 
 
+SITE = f"<header><h1>Site</h1></header><nav>{MENU}</nav>"
+COMMENTS = f"<div id=comments><h2>Comments</h2>{f'<article><p>{NOISE}</article>' * 9}</div>"
+SOURCES = "<ol><li><a href=//a.example>Source #</a><li><a href=//b.example>Book #</a></ol>"
+TOPICS = ("discussion", "side-effects", "related-work", "binary-search", "cookie-recipes", "share-prices")
+# Templates whose names or links mislead, each with what follows its article's title and first paragraph (@).
+MISLEADING = {
+    f"{SITE}<article class='post comments-open'><h1>Title</h1>@</article>{COMMENTS}": "",
+    f"{SITE}<div class=layout-sidebar-right><article><h2>Title</h2>@</article><div class=sidebar>{NOISE}</div>": "",
+    f"{SITE}<div class=layout-sidebar-right><div><h2>Title</h2>@</div>{COMMENTS}</div><div>Small print</div>": "",
+    f"<form>{SITE}<article><h2>Title</h2>@</article>{COMMENTS}<footer>{NOISE}</footer></form>": "",
+    f"<form>{SITE}<h2>Title</h2>@<div class=newsletter><label>Mail</label></div></form>": "",
+    f"{SITE}<article><h1>Title</h1>@{SOURCES}</article>": "\nSource #\nBook #",
+    f"{SITE}<div class=k><h1>Title</h1>@{SOURCES}</div>": "\nSource #\nBook #",
+    f"<article><h1>Title</h1>@<section><h2>Read</h2>{SOURCES}</section></article>": "\nRead\nSource #\nBook #",
+    f"<article><h1>Title</h1>@<div class=related><h2>More</h2>{MENU}</div>{COMMENTS}</article>": "",
+    f"<div><h1>Title</h1>@</div><div id=discussion><h2>Discussion</h2><p>{NOISE * 5}</div>": "",
+    **{f"<article><h1>Title</h1>@<section id={name}><h2>Part</h2>{B}</section>": f"\nPart\n{B}" for name in TOPICS},
+}
+
+
+@pytest.mark.parametrize("pages_per_host", [1, 10])
+def test_misleading_names_lose_no_article(spark, tmp_path, pages_per_host):
+    rows, expected = [], {}
+    for host, (template, ending) in enumerate(MISLEADING.items()):
+        for key in range(100 * host, 100 * host + pages_per_host):
+            page = template.replace("@", f"<p>{prose(key, 40)}</p>").replace("#", str(key))
+            rows.append((key, f"http://{host}.example/", page))
+            expected[key] = f"Title\n{prose(key, 40)}{ending}".replace("#", str(key))
+    pages_table(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    assert {key: row.text for key, row in by_id(queries.main_texts(spark, str(tmp_path))).items()} == expected
+
+
+def test_a_page_without_an_article_stays_empty():
+    assert alone(f"{SITE}<div class=ad>{NOISE}</div><article></article><form><p>{A}</form><footer>{B}") == ""
+
+
+def test_an_unnamed_box_goes_if_its_host_repeats_it(spark):
+    def page(key, host, text):
+        box = f"<div class=q1><p>Follow us</p><p>Written by {key % 3}</p></div>"
+        return key, f"http://{host}.example/", f"<article><h1>Title</h1><p>Same line</p><div>{text}</div>{box}</article>"
+
+    texts = {key: ("varied", prose(key, 30)) for key in range(10)} | {key: ("copies", A) for key in range(10, 20)}
+    rows = [*(page(key, *each) for key, each in texts.items()), *(page(key, "small", A) for key in range(20, 23))]
+    expected = {key: f"Title\nSame line\n{text}\nWritten by {key % 3}" for key, (_, text) in texts.items()}
+    expected |= {key: f"Title\nSame line\n{A}\nFollow us\nWritten by {key % 3}" for key in range(20, 23)}
+    assert {key: row.text for key, row in by_id(extract_main_text(pages_table(spark, rows))).items()} == expected
+
+
+def test_the_vote_matches_a_plain_tally(spark):
+    chance, pages, votes, having = random.Random(0), [], Counter(), Counter()
+    for _ in range(600):
+        host = str(min(chance.randrange(12), chance.randrange(12)))
+        boxes = dict(zip(chance.sample("abcdefg", chance.randint(1, 3)), [200, 30, 20]))
+        pages.append((host, "".join(f"<div class={name}>{'x' * size}</div>" for name, size in boxes.items())))
+        votes.update([(host, max(boxes, key=boxes.get)), host])
+        having.update((host, name) for name in boxes)
+    elected = [(host, name) for (host, name), count in having.items() if 2 * votes[host, name] > count]
+    elected = [(host, name) for host, name in elected if votes[host, name] >= max(3, 0.15 * votes[host])]
+    expected = {}
+    ranked = ((votes[host, name], Layout(f"<div class={name}>x</div>").best_path(), host) for host, name in elected)
+    for _, path, host in sorted(ranked, reverse=True):
+        expected.setdefault(host, []).append(path)
+    winners = html_extraction._winning_paths(spark.createDataFrame(pages, "host string, html string"), 3, 0.15)
+    assert {row.host: row.winners for row in winners.collect()} == expected and len(elected) > len(expected) > 3
+
+
 def test_odd_rows(spark):
     long = [prose(number, 50) for number in range(5000)]
     rows = [(1, None, "<p>é😀"), (2, "http://a.example", None), (3, "::", ""), (None, "http://a.example", "<p>x")]
