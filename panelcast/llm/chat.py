@@ -49,20 +49,20 @@ def format_chats(
     role_col: str = "role",
     text_col: str = "text",
     template: Template = Template(),
-    turns_per_row: int = 1024,
+    turns_per_row: int | None = None,
 ) -> DataFrame:
     """Render every maximal conversation: its id, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``loss_spans``.
 
     A conversation is left out if its roles and texts are the first turns of a longer one. Of identical ones, that with
     the smallest id stays, and ``n_copies`` counts them. ``loss_spans`` mark the assistant's texts with their closing
-    markers, in code points from zero, the end excluded. A conversation of more than ``turns_per_row`` turns goes on in
-    further rows, with ``part`` counting from zero.
+    markers, in code points from zero, the end excluded. A conversation is one row, with ``part`` 0. If some may be too
+    long for a task, ``turns_per_row`` lets them go on in further parts, which lack the first turns' context.
 
     Turns are ordered by their integer ``turn_col``, nulls last, and ties by a digest of their content. A repeated row
     counts once. Roles are trimmed and lower-cased; a missing one is ``unknown``. A null text is empty. Rows without a
     conversation are left out, and other columns are ignored.
     """
-    if turns_per_row < 1:
+    if turns_per_row is not None and turns_per_row < 1:
         raise ValueError("turns_per_row must be at least 1")
     rows = turns.where(F.col(id_col).isNotNull()).select(
         *named(
@@ -74,7 +74,7 @@ def format_chats(
     )
     rows = rows.withColumn("digest", F.substring(F.unhex(F.sha2(F.concat_ws("\n", "role", "text"), 256)), 1, 16))
     hashed = checkpoint(_prefix_hashes(rows.select(*_TURN).distinct()))
-    hashed = hashed.withColumn("part", F.floor((F.col("position") - 1) / turns_per_row))
+    hashed = hashed.withColumn("part", F.floor((F.col("position") - 1) / (turns_per_row or float("inf"))))
 
     later_parts = lookup_side(hashed.where("part > 0").select(*_TURN, "part"), 64 + F.octet_length(text_of("id")))
     parts = (

@@ -7,9 +7,10 @@ therefore also an entry of a second index, whose terms are n-grams and whose thr
 retrieved item is then verified by the n-grams of its question and of its answer.
 
 Documents are never shuffled. Tasks build the index in shards of bounded size and store these in the shared folder. The
-texts are read once, and each batch of them is searched with one shard after another.
+texts are read once, and held in piles large enough to repay loading one shard after another.
 """
 
+import logging
 import pickle
 import uuid
 from collections import defaultdict
@@ -36,11 +37,14 @@ from panelcast.operators.skew import with_group_totals
 from panelcast.sources.filesystem import FileSystem, open_in_python
 from panelcast.workspace import checkpoint, run_folder
 
+logger = logging.getLogger(__name__)
+
 K1, B = 1.2, 0.75  # BM25's usual constants
 
 # Longer items are indexed as several entries. Passages are twice as long and overlap by half, so that wherever an entry
 # was copied, one passage holds all of it.
 ENTRY_WORDS = 64
+PILE_BYTES = 128 << 20
 
 _MATCH_SCHEMA = pa.schema(
     {
@@ -74,17 +78,19 @@ class LeakRule:
     The overlap of its question, or answer, is the share of the words that lie in a run of ``ngram`` words which also
     occurs around those passages; a shorter part must occur whole. The item has leaked if both overlaps reach
     ``min_overlap``, or if one does with ``min_words_alone`` words or more. Words are runs of letters and digits, in any
-    case. An item of fewer than ``ngram`` words cannot be told from chance, and never matches.
+    case. Items of fewer than ``min_item_words`` words occur by chance in clean texts, and are left to
+    ``unsearched_items``. Lower that limit to have them matched whole.
     """
 
     min_score: float = 0.5
     ngram: int = 5
     min_overlap: float = 0.5
     min_words_alone: int = 13
+    min_item_words: int = 5
 
     def __post_init__(self):
-        if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1 and self.ngram >= 1):
-            raise ValueError("min_score and min_overlap must lie in (0, 1], and ngram must be positive")
+        if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1 and min(self.ngram, self.min_item_words) >= 1):
+            raise ValueError("min_score and min_overlap must lie in (0, 1], and word counts must be positive")
 
 
 def find_leaks(
@@ -102,7 +108,7 @@ def find_leaks(
     Repeated rows count once. Documents without an id are left out, but items without one are searched.
     """
     rows = id_and_text(docs, id_col, text_col)
-    items = _weighted_items(benchmark, rule.ngram)
+    items = _weighted_items(benchmark, rule.min_item_words)
     sized = running_sums(items, [], ["item"], {"words_so_far": F.size("words")})
     sharded = sized.withColumn("shard", F.floor((F.col("words_so_far") - F.size("words")) / shard_words))
     folder = run_folder(docs.sparkSession, "leak-index")
@@ -133,6 +139,19 @@ def drop_contaminated(
     return without_ids(docs, id_col, find_leaks(docs, benchmark, id_col, text_col, rule).select(id_col).distinct())
 
 
+def unsearched_items(benchmark: Benchmark, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that are too short for ``rule``, and so never match."""
+    sizes = _hashed_items(benchmark).select("item_id", F.size("words").alias("n_words"))
+    return sizes.where(F.col("n_words") < rule.min_item_words)
+
+
+def _hashed_items(benchmark: Benchmark) -> DataFrame:
+    question, answer = _question_and_answer(benchmark)
+    item_id = F.col(benchmark.id_col).cast("long")
+    texts = benchmark.items.select(*named(item_id=item_id, question=question, answer=answer))
+    return texts.mapInArrow(_hash_items, "item_id long, asked long, words array<long>").distinct()
+
+
 def _question_and_answer(benchmark: Benchmark) -> tuple[Column, Column]:
     text = text_of(benchmark.text_col)
     if benchmark.answer_col:
@@ -144,11 +163,10 @@ def _question_and_answer(benchmark: Benchmark) -> tuple[Column, Column]:
 
 def _weighted_items(benchmark: Benchmark, min_words: int) -> DataFrame:
     """Per distinct item: its hashed ``words``, how many are ``asked``, and ``postings`` with their BM25 weights."""
-    question, answer = _question_and_answer(benchmark)
-    item_id = F.col(benchmark.id_col).cast("long")
-    texts = benchmark.items.select(*named(item_id=item_id, question=question, answer=answer))
-    hashed = texts.mapInArrow(_hash_items, "item_id long, asked long, words array<long>").distinct()
-    items = checkpoint(hashed.where(F.size("words") >= min_words).withColumn("item", F.xxhash64(*hashed.columns)))
+    hashed = checkpoint(_hashed_items(benchmark))
+    if short := hashed.where(F.size("words") < min_words).count():
+        logger.warning("%d test items have under %d words and are not searched; see unsearched_items", short, min_words)
+    items = hashed.where(F.size("words") >= min_words).withColumn("item", F.xxhash64(*hashed.columns))
 
     length = F.size("words").cast("long")
     parts = F.ceil(length / ENTRY_WORDS)
@@ -316,9 +334,21 @@ def _load_shard(uri: str) -> _Shard:
         return pickle.loads(file.read())
 
 
+def _piles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """The same list again and again, so that a pile is let go before the next one is read."""
+    pile = []
+    for batch in batches:
+        pile.append(batch)
+        if sum(each.nbytes for each in pile) >= size:
+            yield pile
+            pile.clear()
+    yield pile
+
+
 def _search(batches: Iterator[pa.RecordBatch], shards: list[str]) -> Iterator[pa.RecordBatch]:
     load = lru_cache(maxsize=1)(_load_shard)
-    for batch in batches:
-        for uri in shards:
-            for chunk in chunks([batch], "text"):
+    for pile in _piles(batches, PILE_BYTES if len(shards) > 1 else 0):
+        # Going back and forth, each pile starts with the shard that is still loaded.
+        for uri in (shards := shards[::-1]):
+            for chunk in chunks(pile, "text"):
                 yield pa.RecordBatch.from_pylist(list(load(uri).leaks(chunk)), _MATCH_SCHEMA)

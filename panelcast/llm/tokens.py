@@ -2,6 +2,7 @@
 
 import base64
 import os
+import unicodedata
 from collections.abc import Mapping
 
 import numpy as np
@@ -46,10 +47,12 @@ class Tokenizer:
     """Encodes each distinct word of a batch once.
 
     No token spans a space that follows a visible ASCII character, so texts can be cut there without changing their
-    tokens. A stretch without such a space is also cut every 10,000 bytes, which may cost a token but loses no text.
+    tokens. A long stretch without one, as in Chinese, is cut where its letters end, which no token spans either. Only a
+    run of over ``longest_word`` bytes with neither is cut blindly, which may cost a token but loses no text.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    def __init__(self, ranks: Mapping[bytes, int], longest_word: int = LONGEST_WORD):
+        self.longest_word = longest_word
         self.end_of_text = max(ranks.values()) + 1
         self.dtype = np.dtype(np.uint16 if self.end_of_text < 1 << 16 else np.uint32)
         self._encoding = tiktoken.Encoding(
@@ -59,7 +62,7 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in a row, each text followed by ``end_of_text``, and how many each text has."""
         data, offsets = text_buffer(texts)
-        cuts = _word_cuts(data, offsets)
+        cuts = _word_cuts(data, offsets, self.longest_word)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = pc.dictionary_encode(words)
         tokens, word_offsets = text_buffer(self._encode_each(coded.dictionary).take(coded.indices))
@@ -76,13 +79,24 @@ class Tokenizer:
         return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
 
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def _ends_of_letters(stretch: np.ndarray) -> np.ndarray:
+    """Where a letter is followed by a character that is known to be none."""
+    codes, which = np.unique(np.frombuffer(stretch.tobytes().decode().encode("utf-32-le"), "<u4"), return_inverse=True)
+    kinds = np.array([unicodedata.category(chr(code)) for code in codes])
+    letter, assigned = np.strings.startswith(kinds, "L")[which], (kinds != "Cn")[which]
+    return np.flatnonzero(stretch >> 6 != 0b10)[1:][letter[:-1] & ~letter[1:] & assigned[1:]]
+
+
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray, longest: int) -> np.ndarray:
     before_space = np.flatnonzero(data[1:] == ord(" "))
     visible = (data[before_space] >= ord("!")) & (data[before_space] <= ord("~"))
     cuts = sorted_set(np.concatenate([text_offsets, before_space[visible] + 1]))
-    long = np.flatnonzero(np.diff(cuts) > LONGEST_WORD)
-    counts = (cuts[long + 1] - cuts[long] - 1) // LONGEST_WORD
-    forced = np.repeat(cuts[long], counts) + LONGEST_WORD * expand(np.ones_like(counts), counts)
+    if len(long := np.flatnonzero(np.diff(cuts) > longest)):
+        within = (start + _ends_of_letters(data[start:end]) for start, end in zip(cuts[long], cuts[long + 1]))
+        cuts = sorted_set(np.concatenate([cuts, *within]))
+    long = np.flatnonzero(np.diff(cuts) > longest)
+    counts = (cuts[long + 1] - cuts[long] - 1) // longest
+    forced = np.repeat(cuts[long], counts) + longest * expand(np.ones_like(counts), counts)
     while (within_character := data[forced] >> 6 == 0b10).any():
         forced -= within_character
     return np.insert(cuts, np.searchsorted(cuts, forced), forced)

@@ -55,6 +55,7 @@ def test_a_long_conversation_spans_tasks_and_rows(spark):
         parts = sorted(format_chats(log(spark, rows), turns_per_row=1000).collect())
     assert [tuple(row[:3]) for row in parts] == [(2, 0, 1000), (2, 1, 1000), (2, 2, 500), (3, 0, 10)]
     assert "".join(row.text for row in parts[:3]) == rendered(turns)
+    assert min(format_chats(log(spark, rows)).collect()).text == rendered(turns)
 
 
 def test_odd_rows(spark):

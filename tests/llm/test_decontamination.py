@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -171,3 +172,24 @@ def test_job_flags_the_documents_that_hold_an_item(spark, corpus):
     expected = {key: any(item in text for item in items) for key, text in texts("documents").items()}
     assert any(expected.values())
     assert {key: row.contaminated for key, row in by_id(queries.benchmark_leaks(spark, corpus)).items()} == expected
+
+
+def test_short_items_are_reported_or_matched_whole(spark, caplog):
+    items = benchmark(spark, [(1, None, None), (2, "too short", ""), (3, "Why?", "Thus"), (4, QUESTIONS[0], None)])
+    docs = documents(spark, {1: "far too short here", 2: "short too", 3: "Why? Thus.", 4: "why not"})
+    assert sorted(decontamination.unsearched_items(items).collect()) == [(1, 0), (2, 2), (3, 2)]
+    assert find_leaks(docs, items).collect() == [] and "3 test items" in caplog.text
+    found = find_leaks(docs, items, rule=LeakRule(min_item_words=1))
+    assert sorted(found.select("doc_id", "item_id").collect()) == [(1, 2), (3, 3)]
+
+
+def test_a_shard_is_loaded_once_for_many_batches(monkeypatch):
+    loaded, searched = [], []
+
+    def load(uri):
+        loaded.append(uri)
+        return SimpleNamespace(leaks=lambda chunk: searched.append((uri, chunk["id"][0].as_py())) or [])
+
+    monkeypatch.setattr(decontamination, "_load_shard", load)
+    list(decontamination._search((pa.record_batch({"id": [n], "text": ["a text"]}) for n in range(50)), ["a", "b"]))
+    assert sorted(loaded) == ["a", "b"] and sorted(searched) == [(uri, n) for uri in "ab" for n in range(50)]

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import pyarrow as pa
@@ -44,6 +45,36 @@ def test_tokens_are_those_of_whole_texts(tokenizer, encode, texts):
     assert counts.tolist() == [len(encode(text)) for text in texts]
 
 
+@pytest.mark.parametrize("alphabet", ["的一是不了人我在有他。，「」1", "かなカナー漢字、。\n　'sre٣ǹ"], ids=["Chinese", "mixed"])
+def test_long_texts_without_spaces_get_the_plain_tokens(tokenizer, encode, alphabet):
+    text = "".join(random.Random(0).choices(alphabet, k=40_000))
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
+def naive_packing(sizes, costs):
+    """Look at every bin for every item."""
+
+    def cheapest(needed, available):
+        ranked = ((cost / min(size, available), abs(size - available), size) for size, cost in costs.items())
+        return min(choice for choice in ranked if choice[2] >= needed)[2]
+
+    waiting, bins = sorted(range(len(sizes)), key=lambda item: -sizes[item]), []
+    for place, item in enumerate(waiting):
+        rooms = [(capacity - sum(sizes[each] for each in items), n) for n, (capacity, items) in enumerate(bins)]
+        if fitting := [room for room in rooms if room[0] >= sizes[item]]:
+            bins[min(fitting)[1]][1].append(item)
+        else:
+            bins.append((cheapest(sizes[item], sum(sizes[each] for each in waiting[place:])), [item]))
+    return [(cheapest(*[sum(sizes[each] for each in items)] * 2), items) for _, items in bins]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 32), max_size=40), st.tuples(*[st.integers(1, 40)] * 3))
+def test_best_fit_equals_a_naive_packer(sizes, prices):
+    costs = dict(zip((8, 16, 32), prices))
+    assert best_fit(sizes, costs) == naive_packing(sizes, costs)
+
+
 def test_an_endless_word_is_encoded_without_loss(tokenizer):
     spelling = {rank: token for token, rank in tokens.load_ranks().items()}
     text = "aé" * 15_000 + " " * 30_000

@@ -10,6 +10,11 @@ SHUFFLING_JOBS = [
     queries.archive_round_trip,
     queries.packed_sequences,
     queries.maximal_chats,
+    queries.near_duplicate_classes,
+    queries.main_texts,
+    queries.benchmark_leaks,
+    queries.aligned_tokens,
+    queries.near_duplicate_components,
 ]
 
 
