@@ -9,12 +9,14 @@ keeps one row per id and leaves out rows without one. Ties go to the smallest id
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm import decontamination, exact_dedup, jaccard_join, packing, toxicity
 from panelcast.llm.queries import toxicity_model
 from panelcast.session import build_session
+from panelcast.sources.filesystem import FileSystem
 from panelcast.sources.tables import read_as_stored
 from panelcast.workspace import run_folder
 
@@ -57,13 +59,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` and return the sequences.
 
-    Each stage's result is written as Parquet, under its name, and read again by the next. ``output_dir`` must not hold
-    such results yet; by default it is a new folder in the shared one.
+    Each stage's result is written as Parquet, under its name, and read again by the next. It appears by a rename, so a
+    second run into the same ``output_dir`` skips the stages that are complete. By default, that is a new folder in the
+    shared one.
     """
     folder = output_dir or run_folder(spark, "corpus")
-    docs = read_as_stored(spark, sf_dir, "documents")
+    docs, files = read_as_stored(spark, sf_dir, "documents"), FileSystem(spark, folder)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if not files.exists(f"{folder}/{name}"):
+            staged = f"{folder}/unfinished-{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(staged)
+            files.rename(staged, f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 

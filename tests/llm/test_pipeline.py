@@ -52,6 +52,20 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder, tmp_path):
     assert sorted(key for row in sequences for key, start in zip(row.doc_ids, row.starts) if not start) == sorted(left)
 
 
+def test_an_interrupted_run_resumes_with_the_stage_that_failed(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(len(calls))
+        return docs.where(f"assert_true({len(calls)} != 2 OR doc_id != 307, 'interrupted') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert corpus_pipeline.run(spark, folder, str(tmp_path)).count() == len(LABELLED) + len(PLANTED) + 2
+    assert len(calls) == 3
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).collect() == []
