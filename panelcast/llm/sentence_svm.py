@@ -2,6 +2,9 @@
 
 The kernel between two sentences is the sum of the string kernel over their pairs of words. In Nyström features a
 sentence is therefore the sum of its words, and so is its margin: each distinct word has to be evaluated only once.
+
+A disguise can leave no single word that resembles its insult. Windows of a few neighbouring words are therefore also
+compared with the toxic landmarks, and one that holds a landmark as a subsequence counts as that word times the kernel.
 """
 
 from collections.abc import Sequence
@@ -12,15 +15,22 @@ import pyarrow as pa
 from pandas import Index
 
 from panelcast.llm.batches import expand, offsets_of, owners_of, run_starts
-from panelcast.llm.string_kernel import Landmarks
+from panelcast.llm.string_kernel import MOST_SKIPPED, Landmarks, WholeWords
 from panelcast.llm.words import classify, letter_or_digit, span_hashes, split_words
 
 SENTENCE_ENDS = [ord(mark) for mark in ".!?"]
-# Longer sentences and words are cut into several.
-LONGEST_SENTENCE = 32
-LONGEST_WORD = 48
 REMEMBERED_WORDS = 1 << 21
-SHORTEST_SPLIT_WORD = 5
+
+
+class Reach(NamedTuple):
+    """How far the kernels look. None of these limits drops any text."""
+
+    sentence_words: int = 32  # a longer sentence is cut into several
+    word_letters: int = 48  # and so is a longer word
+    skipped_letters: int = MOST_SKIPPED  # within one short subsequence
+    disguised_letters: int = 4  # the shortest insult that is looked for in windows
+    inserted_letters: int = 2  # how many more a window may have
+    window_words: int = 3
 
 
 class Sentences(NamedTuple):
@@ -32,13 +42,14 @@ class Sentences(NamedTuple):
     hashes: np.ndarray
     firsts: np.ndarray  # each sentence's first word
     texts: np.ndarray  # and the text that it is in
+    cuts: np.ndarray  # where all words start, repeated ones too, and where the last one ends
 
     def spell(self, words: np.ndarray) -> list[str]:
         letters = self.letters.tobytes().decode("utf-32-le")
         return [letters[start:end] for start, end in zip(self.starts[words].tolist(), self.ends[words].tolist())]
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
+def split_sentences(texts: pa.Array, reach: Reach = Reach()) -> Sentences:
     """Words are parted by white space and keep only their letters and digits. S p a c e d letters are joined.
 
     A word counts once per sentence, so that repeating a harmless one does not add up to an insult.
@@ -57,13 +68,14 @@ def split_sentences(texts: pa.Array) -> Sentences:
     after_single[1:] = single[1:] & single[:-1] & (np.diff(lines[real]) == 0)
     real = real[~(after_single & (np.roll(after_single, 1) | np.roll(after_single, -1)))]
 
-    starts, whole = _cut(rank[words.starts[real]], len(letters), LONGEST_WORD)
+    starts, whole = _cut(rank[words.starts[real]], len(letters), reach.word_letters)
     ends, real = np.append(starts, len(letters))[1:], real[whole]
-    firsts, _ = _cut(run_starts(np.cumsum(opens)[real]), len(real), LONGEST_SENTENCE)
+    firsts, _ = _cut(run_starts(np.cumsum(opens)[real]), len(real), reach.sentence_words)
     in_text = np.searchsorted(words.bounds, real[firsts], "right") - 1
     hashes = span_hashes(letters, starts, ends)
     new = ~Index(hashes.view(np.int64) + owners_of(np.diff(firsts, append=len(real)))).duplicated()
-    return Sentences(letters, starts[new], ends[new], hashes[new], offsets_of(new)[firsts], in_text)
+    cuts = np.append(starts, len(letters))
+    return Sentences(letters, starts[new], ends[new], hashes[new], offsets_of(new)[firsts], in_text, cuts)
 
 
 def _cut(starts: np.ndarray, end: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,28 +102,53 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 
 class SentenceSvm:
-    def __init__(self, landmarks: Landmarks, weights: np.ndarray, bias: float, calibration: np.ndarray):
+    def __init__(
+        self, landmarks: Landmarks, weights: np.ndarray, bias: float, calibration: np.ndarray, reach: Reach = Reach()
+    ):
         """``weights`` has one entry per landmark. ``calibration`` maps the ``pooled`` margins to log-odds."""
         self.landmarks, self.weights, self.bias, self.calibration = landmarks, weights, bias, calibration
+        self.reach = reach
         margins = zip(landmarks.words, self.word_margins(landmarks.words))
-        insults = [word for word, margin in margins if margin + bias > 0 and len(word) >= SHORTEST_SPLIT_WORD]
-        self._insults = Index(split_sentences(pa.array(insults, pa.string())).hashes)
-        self._insult_margins = self.word_margins(insults)
+        self.insults = [word for word, margin in margins if margin + bias > 0 and len(word) >= reach.disguised_letters]
+        self._whole_insults = WholeWords(self.insults, reach.inserted_letters)
+        self._insult_margins = self.word_margins(self.insults)
+        self._innocent = np.zeros(0, np.uint64)
         self._memory = None
 
     def word_margins(self, words: Sequence[str]) -> np.ndarray:
         return np.concatenate([np.zeros(0), *(rows @ self.weights for rows in self.landmarks.kernel(words))])
 
+    def excuse(self, clean_texts: pa.Array) -> None:
+        """Learn the windows that hold an insult by chance, as "thrash" does."""
+        self._innocent = np.union1d(self._innocent, self._disguises(split_sentences(clean_texts, self.reach))[-1])
+
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic. Two neighbours that spell a toxic landmark count as that word."""
-        sentences = split_sentences(texts)
+        """The probability that each text is toxic."""
+        sentences = split_sentences(texts, self.reach)
         margins = self._remembered_margins(sentences)
-        spelt = self._insults.get_indexer(span_hashes(sentences.letters, sentences.starts[:-1], sentences.ends[1:]))
-        split = np.flatnonzero(spelt >= 0)
-        margins[split + 1], margins[split] = 0.0, self._insult_margins[spelt[split]]
+        starts, ends, worth, spellings = self._disguises(sentences)
+        # A window's words together count for at least what it is worth.
+        so_far, raised = np.append(0, margins.cumsum()), np.zeros(len(margins))
+        own = so_far[np.searchsorted(sentences.starts, ends)] - so_far[np.searchsorted(sentences.starts, starts)]
+        guilty = ~np.isin(spellings, self._innocent)
+        np.maximum.at(raised, np.searchsorted(sentences.starts, starts[guilty], "right") - 1, (worth - own)[guilty])
         lengths = np.diff(sentences.firsts, append=len(margins))
-        evidence = pooled(np.add.reduceat(margins, sentences.firsts) + self.bias, sentences.texts, lengths, len(texts))
-        return logistic(evidence @ self.calibration)
+        margins = np.add.reduceat(margins + raised, sentences.firsts) + self.bias
+        return logistic(pooled(margins, sentences.texts, lengths, len(texts)) @ self.calibration)
+
+    def _disguises(self, sentences: Sentences) -> tuple[np.ndarray, ...]:
+        """The windows within a sentence that hold a changed insult: start, end, margin and a hash of their words."""
+        cuts, openings, found = sentences.cuts, sentences.starts[sentences.firsts], []
+        for count in range(1, self.reach.window_words + 1):
+            firsts, insults, kernel = self._whole_insults.kernel(sentences.letters, cuts[:-count], cuts[count:])
+            starts, ends = cuts[firsts], cuts[firsts + count]
+            wanted = np.searchsorted(openings, starts, "right") == np.searchsorted(openings, ends)
+            wanted &= (kernel < 1) | (count > 1)
+            places = offsets_of(ends - starts)
+            spellings = span_hashes(sentences.letters[expand(starts, ends - starts)], places[:-1], places[1:])
+            spellings += ((cuts[firsts + 1] - starts) << 16 | ends - cuts[firsts + count - 1]).astype(np.uint64)
+            found.append([each[wanted] for each in (starts, ends, self._insult_margins[insults] * kernel, spellings)])
+        return tuple(map(np.concatenate, zip(*found)))
 
     def _remembered_margins(self, sentences: Sentences) -> np.ndarray:
         """Every word's margin, through a table of fixed size in which a new word replaces the one in its slot."""

@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 from pandas import Index
 
-from panelcast.llm.batches import expand, owners_of, run_starts, slices_by_weight
+from panelcast.llm.batches import expand, offsets_of, owners_of, run_starts, slices_by_weight
 
 LENGTH = 3  # of the subsequences
 MOST_SKIPPED = 3  # letters within one subsequence; this keeps the cost linear in a word's length
@@ -22,14 +22,15 @@ DEGREE = 4  # the normalised kernel is raised to this power, which sets close va
 
 _LETTERS_AT_ONCE = 4096
 _FEATURE_BITS = 44
+_OUTLINES = 1 << 16
 
 
 class Landmarks:
     """Words that span the Nyström approximation of the kernel's feature space (Williams and Seeger, 2001)."""
 
-    def __init__(self, words: Sequence[str]):
-        self.words = list(words)
-        owners, features, weights = _profiles(self.words)
+    def __init__(self, words: Sequence[str], most_skipped: int = MOST_SKIPPED):
+        self.words, self.most_skipped = list(words), most_skipped
+        owners, features, weights = _profiles(self.words, most_skipped)
         order = np.argsort(features, kind="stable")
         self._owners, self._weights = owners[order], weights[order]
         self._starts = run_starts(features[order])
@@ -39,7 +40,7 @@ class Landmarks:
     def kernel(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The kernel between ``words`` and the landmarks, a few rows at a time."""
         for some in slices_by_weight(np.array([len(word) + 2 for word in words]), _LETTERS_AT_ONCE):
-            owners, features, weights = _profiles(words[some])
+            owners, features, weights = _profiles(words[some], self.most_skipped)
             places = self._features.get_indexer(features)
             counts = np.where(places >= 0, self._counts[places], 0)
             shared = expand(self._starts[places], counts)
@@ -55,13 +56,52 @@ class Landmarks:
         return vectors[:, usable] / np.sqrt(values[usable])
 
 
-def _profiles(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class WholeWords:
+    """The same kernel at the order of each word's own length, against windows of letters that may cross spaces.
+
+    It is ``DECAY`` to the power of the letters skipped if a window, from its first letter to its last, holds the word
+    as a subsequence, and otherwise zero.
+    """
+
+    def __init__(self, words: Sequence[str], most_skipped: int):
+        self._letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        self._bounds = bounds = offsets_of([len(word) for word in words]).astype(int)
+        outlines = _outlines(self._letters, bounds[:-1], bounds[1:], np.arange(most_skipped + 1)[:, None]).ravel()
+        self._words = np.tile(np.arange(len(words)), most_skipped + 1)[np.argsort(outlines)]
+        self._counts = np.bincount(outlines, minlength=_OUTLINES)
+        self._firsts, self._most_skipped = offsets_of(self._counts), most_skipped
+
+    def kernel(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The windows and words between which the kernel is not zero, and its values."""
+        outlines = _outlines(letters, starts, ends)
+        windows = np.flatnonzero(self._counts[outlines])
+        firsts, counts = self._firsts[outlines[windows]], self._counts[outlines[windows]]
+        windows, words = np.repeat(windows, counts), self._words[expand(firsts, counts)]
+        place, wanted, last = starts[windows], self._bounds[words], self._bounds[words + 1] - 1
+        skipped = (ends[windows] - 1 - place) - (last - wanted)
+        alike = (letters[place] == self._letters[wanted]) & (letters[ends[windows] - 1] == self._letters[last])
+        running = np.flatnonzero(alike & (skipped >= 0) & (skipped <= self._most_skipped))
+        while len(running):
+            wanted[running] += letters[place[running]] == self._letters[wanted[running]]
+            place[running] += 1
+            missing = last[running] + 1 - wanted[running]
+            running = running[(missing > 0) & (missing <= ends[windows[running]] - place[running])]
+        found = wanted > last
+        return windows[found], words[found], DECAY ** skipped[found]
+
+
+def _outlines(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, longer: np.ndarray | int = 0) -> np.ndarray:
+    """A short hash of each span's first letter, last letter and length."""
+    return ((ends - starts + longer) * 4099 + letters[starts] * 67 + letters[ends - 1]) & (_OUTLINES - 1)
+
+
+def _profiles(words: Sequence[str], most_skipped: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words as sparse unit vectors: (word, hashed subsequence, weight). A space marks each end of a word."""
     codes = np.frombuffer("".join(f" {word} " for word in words).encode("utf-32-le"), "<u4").astype(np.uint64)
     sizes = np.array([len(word) + 2 for word in words])
     owners, faded = owners_of(sizes), FADE ** expand(np.zeros_like(sizes), sizes)
     keys, weights = [], []
-    for offsets in combinations(range(1, LENGTH + MOST_SKIPPED), LENGTH - 1):
+    for offsets in combinations(range(1, LENGTH + most_skipped), LENGTH - 1):
         firsts = np.flatnonzero(owners[: -offsets[-1]] == owners[offsets[-1] :])
         hashes = np.zeros(len(firsts), np.uint64)
         for offset in (0, *offsets):

@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 
 from panelcast.llm.batches import chunks, slices_by_weight, sorted_set
-from panelcast.llm.sentence_svm import SentenceSvm, logistic, pooled, split_sentences
+from panelcast.llm.sentence_svm import Reach, SentenceSvm, logistic, pooled, split_sentences
 from panelcast.llm.string_kernel import Landmarks
 from panelcast.llm.words import span_hashes
 
@@ -33,13 +33,13 @@ class _Sample:
     look like evidence.
     """
 
-    def __init__(self, labelled: pa.Table):
+    def __init__(self, labelled: pa.Table, reach: Reach):
         self.labels = labelled["toxic"].to_numpy()
         numbers: dict[str, int] = {}
         words, lengths, texts = ([np.zeros(0, np.int32)] for _ in range(3))
         before = 0
         for chunk in chunks(labelled.to_batches(), "text"):
-            sentences = split_sentences(chunk["text"])
+            sentences = split_sentences(chunk["text"], reach)
             _, firsts, which = np.unique(sentences.hashes, return_index=True, return_inverse=True)
             known = [numbers.setdefault(word, len(numbers)) for word in sentences.spell(firsts)]
             words.append(np.array(known, np.int32)[which])
@@ -73,13 +73,17 @@ class _Sample:
 
 
 def fit_svm(
-    labelled: pa.Table, toxic_share: float, n_landmarks: int, per_pass: int | None = SENTENCES_PER_PASS
+    labelled: pa.Table,
+    toxic_share: float,
+    n_landmarks: int,
+    per_pass: int | None = SENTENCES_PER_PASS,
+    reach: Reach = Reach(),
 ) -> SentenceSvm:
     """Train on the columns ``text`` and ``toxic``. Scores are calibrated for data in which ``toxic_share`` is toxic.
 
     A pass draws at most ``per_pass`` toxic sentences, disguises and further clean sentences each; with None, all.
     """
-    sample, random = _Sample(labelled), np.random.default_rng(0)
+    sample, random = _Sample(labelled, reach), np.random.default_rng(0)
     clean = np.flatnonzero(sample.fresh & ~sample.labels[sample.texts])
     if len(clean) in (0, sample.fresh.sum()):
         prior = np.log(toxic_share / (1 - toxic_share))
@@ -89,7 +93,7 @@ def fit_svm(
     stems = pd.factorize(np.array([word[:STEM_LETTERS] for word in sample.vocabulary], object))[0]
     own_odds = sample.toxic_odds(np.arange(len(stems)))
     word_scores = np.maximum(own_odds, sample.toxic_odds(stems))
-    landmarks = Landmarks(sample.vocabulary[np.lexsort([-own_odds, -word_scores])[:n_landmarks]])
+    landmarks = Landmarks(sample.vocabulary[np.lexsort([-own_odds, -word_scores])[:n_landmarks]], reach.skipped_letters)
     whitening = landmarks.whitening()
 
     scores, threshold = np.maximum.reduceat(word_scores[sample.words], sample.firsts), SEED_LOG_ODDS
@@ -103,7 +107,7 @@ def fit_svm(
         examples += [[_disguised(insult, random)] for insult in (insults * DISGUISES)[:per_pass]]
         signs = np.where(np.arange(len(examples)) < len(negatives), -1.0, 1.0)
         solution = _minimise(_features(examples, landmarks, whitening), _squared_hinge(signs), SVM_PENALTY)
-        model = SentenceSvm(landmarks, whitening @ solution[1:], solution[0], np.zeros(0))
+        model = SentenceSvm(landmarks, whitening @ solution[1:], solution[0], np.zeros(0), reach)
         word_scores = model.word_margins(sample.vocabulary)
         scores, threshold = np.add.reduceat(word_scores[sample.words], sample.firsts) + model.bias, 0.0
 
@@ -111,6 +115,8 @@ def fit_svm(
     weights = np.where(sample.labels, toxic_share / sampled_share, (1 - toxic_share) / (1 - sampled_share))
     evidence = pooled(scores, sample.texts, sample.lengths, len(sample.labels))
     model.calibration = _minimise(evidence, _log_loss(sample.labels, weights), CALIBRATION_PENALTY)
+    for chunk in chunks(labelled.filter(~sample.labels).to_batches(), "text"):
+        model.excuse(chunk["text"])
     return model
 
 

@@ -3,7 +3,7 @@
 Spark draws a training sample of bounded size, on which one process fits the machine (``svm_training``). The model is
 a few hundred words with their weights. It is broadcast, and scores every sentence of every text without a shuffle.
 
-Insults are still recognised with letters or punctuation inserted, spelt out with spaces, or split in two.
+Insults are still recognised with letters or punctuation inserted, spelt out with spaces, or split into several words.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import named
 from panelcast.llm.batches import chunks
 from panelcast.llm.frames import broadcast_with_code, id_and_text, lookup_side, text_of, use_small_batches
-from panelcast.llm.sentence_svm import SentenceSvm
+from panelcast.llm.sentence_svm import Reach, SentenceSvm
 from panelcast.llm.svm_training import SENTENCES_PER_PASS, fit_svm
 from panelcast.operators.long_series import running_sums
 from panelcast.workspace import checkpoint
@@ -32,6 +32,7 @@ def train(
     sample_bytes: int = 16 << 20,
     landmarks: int = 384,
     sample_sentences: int | None = SENTENCES_PER_PASS,
+    reach: Reach = Reach(),
 ) -> SentenceSvm:
     """Learn from the sentences, or longer texts, that ``labels`` marks as 1 (toxic) or 0.
 
@@ -48,6 +49,8 @@ def train(
         raise ValueError("sample_bytes and landmarks must be positive")
     if sample_sentences is not None and sample_sentences < 1:
         raise ValueError("sample_sentences must be positive or None")
+    if min(reach) < 0 or min(reach.sentence_words, reach.word_letters, reach.window_words) < 1:
+        raise ValueError("sentences, words and windows cannot be empty, and no limit can be negative")
     rows = id_and_text(docs, id_col, text_col)
     marks = labels.select(*named(id=F.col(id_col).cast("long"), toxic=F.col(label_col).cast("boolean"))).dropna()
     measured = rows.select("id", *named(digest=F.xxhash64("text"), size=F.octet_length("text") + _ROW_OVERHEAD))
@@ -60,7 +63,7 @@ def train(
     queued = running_sums(distinct.where(F.col("size") <= budget), ["toxic"], ["digest"], {"so_far": F.col("size")})
     chosen = lookup_side(queued.where(F.col("so_far") <= budget).select("id", "digest", "toxic"), 24)
     sample = rows.join(chosen, "id").drop("id").toArrow().sort_by("digest")
-    return fit_svm(sample, (n_toxic + 1) / (n_labelled + 3), landmarks, sample_sentences)
+    return fit_svm(sample, (n_toxic + 1) / (n_labelled + 3), landmarks, sample_sentences, reach)
 
 
 def score(docs: DataFrame, model: SentenceSvm, text_col: str = "text") -> DataFrame:

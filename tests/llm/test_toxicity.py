@@ -1,9 +1,13 @@
 """The insults, their disguises and the sentences around them are made up for the tests."""
 
+import copy
 import random
+import re
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -43,16 +47,70 @@ def model(training):
     return toxicity.train(*training, landmarks=64)
 
 
-def test_kernel_matches_its_definition():
-    def profile(word):
-        padded, weights = f" {word} ", Counter()
-        for places in combinations(range(len(padded)), string_kernel.LENGTH):
-            skipped = places[-1] - places[0] + 1 - len(places)
-            if skipped <= string_kernel.MOST_SKIPPED:
-                weight = string_kernel.DECAY**skipped * string_kernel.FADE ** places[0]
-                weights[tuple(padded[place] for place in places)] += weight
-        return {key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()}
+@cache
+def profile(word):
+    padded, weights = f" {word} ", Counter()
+    for places in combinations(range(len(padded)), string_kernel.LENGTH):
+        skipped = places[-1] - places[0] + 1 - len(places)
+        if skipped <= string_kernel.MOST_SKIPPED:
+            weight = string_kernel.DECAY**skipped * string_kernel.FADE ** places[0]
+            weights[tuple(padded[place] for place in places)] += weight
+    return {key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()}
+
+
+def test_scores_match_a_plain_model(model):
+    @cache
+    def margin(word):
+        cosines = [sum(w * profile(b).get(key, 0) for key, w in profile(word).items()) for b in model.landmarks.words]
+        return np.array(cosines) ** string_kernel.DEGREE @ model.weights
+
+    def raised(window):
+        letters = "".join(window)
+        skipped = {word: len(letters) - len(word) for word in model.insults if re.fullmatch(".*".join(word), letters)}
+        worth = [margin(word) * string_kernel.DECAY**count for word, count in skipped.items() if count <= 2]
+        return max([0, *(each - sum(map(margin, window)) for each in worth)])
+
+    def score(text):
+        parts = [part.split() for part in text.split(".")[:-1]]
+        extra = [sum(max(raised(part[at : at + n]) for n in (1, 2, 3)) for at in range(len(part))) for part in parts]
+        margins = np.array([sum(map(margin, set(part))) for part in parts]) + extra + model.bias
+        total, length = np.clip(margins + 0.5, 0, 1).sum(), sum(len(set(part)) for part in parts)
+        evidence = [1, np.clip(margins + 1, 0, 1.5).max() / 1.5, *np.log1p([total, 100 * total / (length + 100)])]
+        return 1 / (1 + np.exp(-model.calibration @ evidence))
+
+    variants = [None, "dimwit", "dqimzwit", "di mw it", "blo ckxhead", "dimwitted", "dxixmxwit", "numb. skull"]
+    texts = [f"{sentence(f'a{n}', variant)} {sentence(f'b{n}', variants[n - 3])}" for n, variant in enumerate(variants)]
+    np.testing.assert_allclose(model.scores(pa.array(texts)), list(map(score, texts)), atol=1e-9)
+
+
+def test_a_window_seen_in_clean_text_is_excused(model):
+    texts, lenient = pa.array([sentence("x", "di mw it"), sentence("x", "dim w it")]), copy.copy(model)
+    lenient.excuse(texts[:1])
+    assert (lenient.scores(texts) >= 0.5).tolist() == [False, True]
 
+
+def test_disguises_in_stored_documents(spark):
+    folder, chance = data_folder("sf0.1"), random.Random(0)
+    trained = queries.toxicity_model(spark, folder)
+    stored = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    unseen = next(stored).join(next(stored), "doc_id").where(queries.held_out()).toPandas()
+
+    def flagged(toxic, fillers):
+        def disguised(found):
+            word = found[0]
+            if word.lower() not in trained.insults:
+                return word
+            first, second = sorted(chance.sample(range(1, len(word)), 2))
+            return word[:first] + chance.choice(fillers) + word[first:second] + chance.choice(fillers) + word[second:]
+
+        texts = [re.sub(r"\w+", disguised, text) for text in unseen.text[unseen.toxic == toxic]]
+        return (trained.scores(pa.array(texts)) >= 0.5).mean()
+
+    assert flagged(1, [""]) >= 0.9 and flagged(0, [""]) < 0.01
+    assert flagged(1, ascii_lowercase) >= 0.8 and flagged(1, " ") >= 0.8
+
+
+def test_kernel_matches_its_definition():
     marks, others = ["dimwit", "banana", "é"], ["dimwit", "dimxwit", "ananas", "é", "a", "timid"]
     cosines = [[sum(w * profile(b).get(key, 0) for key, w in profile(a).items()) for b in marks] for a in others]
     [found] = Landmarks(marks).kernel(others)
@@ -86,8 +144,11 @@ def test_sentences_and_their_words():
         lambda word: word[:2] + word[1:],
         lambda word: f"{word[0]}x{word[1:]}",
         lambda word: f"{word}ish",
+        lambda word: f"{word[0]}q{word[1:3]}z{word[3:]}",
+        lambda word: f"{word[:2]} {word[2:4]} {word[4:]}",
+        lambda word: f"{word[:2]}x {word[2:4]} y{word[4:]}",
     ],
-    ids=["shouted", "spaced", "dotted", "split", "inserted", "doubled", "inserted early", "inflected"],
+    ids="shouted spaced dotted split inserted doubled early inflected twice thirds both".split(),
 )
 def test_disguised_insults_in_unseen_sentences(model, disguise):
     texts = [sentence(f"unseen {number}", disguise(INSULTS[number % 4])) for number in range(40)]
@@ -111,7 +172,7 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
 
 
 def test_the_sample_keeps_to_its_bound(training, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_svm", lambda sample, share, landmarks, per_pass: (sample.to_pandas(), share))
+    monkeypatch.setattr(toxicity, "fit_svm", lambda sample, share, *options: (sample.to_pandas(), share))
     sample, share = toxicity.train(*training, sample_bytes=4000)
     assert sample.groupby("toxic").text.sum().map(len).between(500, 2000).tolist() == [True, True]
     assert share == pytest.approx(0.25, abs=0.01)
