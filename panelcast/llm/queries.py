@@ -159,6 +159,31 @@ def aligned_tokens(
     return supported.select("doc_id", *counts, "n_best", "count_sum", F.col("digest").alias("groups_sha256"))
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), split AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_zip(words, words[2:])[:greatest(len(words) - 1, 1)]) AS shingle FROM split
+), sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), members AS (
+    FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, size AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size
+"""
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connect documents whose two-word shingles have a Jaccard similarity of 0.8 or more, and keep each first one."""
     return minhash_dedup.duplicate_components(read_as_stored(spark, data_dir, "documents"), scheme=BitMinHash(ngram=2))

@@ -6,10 +6,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from panelcast.llm.batches import offsets_of
 
 _BASE = 0x9E3779B97F4A7C15
+# Polynomials modulo a power of two collide on certain patterns of some hundred letters, whatever the base.
+_LONG_WORD = 64
 
 
 class Words(NamedTuple):
@@ -22,7 +25,10 @@ class Words(NamedTuple):
     bounds: np.ndarray  # text i has the words from bounds[i] up to bounds[i + 1]
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(self.codes, self.starts, self.ends)
+        hashes = span_hashes(self.codes, self.starts, self.ends)
+        for word in np.flatnonzero(self.ends - self.starts > _LONG_WORD):
+            hashes[word] = xxhash.xxh3_64_intdigest(self.codes[self.starts[word] : self.ends[word]])
+        return hashes
 
 
 def not_space(characters: np.ndarray) -> np.ndarray:

@@ -23,6 +23,11 @@ def test_words_are_those_of_split_and_hash_alike_wherever_they_are(texts):
     assert len(set(found.hashes())) == len(set(expected))
 
 
+def test_words_in_the_thue_morse_pattern_hash_apart():
+    pair = ["".join(letters[place.bit_count() % 2] for place in range(2048)) for letters in ("ab", "ba")]
+    assert len(set(split_words(pa.array(pair * 2)).hashes())) == 2
+
+
 def test_groups_reach_across_batches_and_chunks_lose_no_row():
     rows = pa.table({"key": [1, 1, 1, 2, 3, 3, 3], "text": ["abc", "", "x" * 50, "d", "ef", "", "g"]})
     assert [group["key"].to_pylist() for group in groups(rows.to_batches(2), ["key"])] == [[1] * 3, [2], [3] * 3]

@@ -140,7 +140,7 @@ def test_a_page_without_an_article_stays_empty():
 def test_an_unnamed_box_goes_if_its_host_repeats_it(spark):
     def page(key, host, text):
         box = f"<div class=q1><p>Follow us</p><p>Written by {key % 3}</p></div>"
-        return key, f"http://{host}.example/", f"<article><h1>Title</h1><p>Same line</p><div>{text}</div>{box}</article>"
+        return key, f"http://{host}.example/", f"<article><h1>Title</h1><p>Same line</p><div>{text}</div>{box}"
 
     texts = {key: ("varied", prose(key, 30)) for key in range(10)} | {key: ("copies", A) for key in range(10, 20)}
     rows = [*(page(key, *each) for key, each in texts.items()), *(page(key, "small", A) for key in range(20, 23))]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.llm import minhash_dedup, queries
 from panelcast.llm.bit_signatures import BitMinHash
 from panelcast.llm.minhash_dedup import drop_near_duplicates, duplicate_components, signatures
-from tests.llm.support import assert_keeps, documents, prose, sorted_rows, without_broadcasts, words
+from tests.llm.support import assert_keeps, documents, prose, sorted_rows, sql_rows, without_broadcasts, words
 
 PAIRS = BitMinHash(ngram=2)
 
@@ -105,7 +105,9 @@ def test_impossible_schemes_are_refused(options):
         BitMinHash(**options)
 
 
-def test_the_job_matches_brute_force(spark, corpus):
+def test_the_job_matches_brute_force_and_its_sql(spark, corpus):
     stored = pq.read_table(f"{corpus}/documents.parquet").to_pydict()
     expected = plain_components(dict(zip(stored["doc_id"], stored["text"])))
     assert sorted_rows(queries.near_duplicate_components(spark, corpus)) == expected
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    assert sql_rows(queries.NEAR_DUPLICATE_COMPONENTS_SQL, documents=docs) == expected
