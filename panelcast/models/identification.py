@@ -13,9 +13,9 @@ _PACKED = ("start", "n", "values")
 def identify_orders(series: DataFrame, max_order: int = 4) -> DataFrame:
     """Add the order columns that :func:`panelcast.models.arima.fit` needs to packed series that already have ``d``.
 
-    After ``d`` differences, ``p`` is the run of significant lags in the partial correlogram, and ``q`` that in the plain
-    one, each up to ``max_order``. Both are kept as ``pacf`` and ``acf``, with the ``n_differenced`` values behind them.
-    Only models without differences get a mean. Series whose differences are constant are left out.
+    After ``d`` differences, ``p`` is the run of significant lags in the partial correlogram, and ``q`` that in the
+    plain one, each up to ``max_order``. Both are kept as ``pacf`` and ``acf``, with the ``n_differenced`` values behind
+    them. Only models without differences get a mean. Series whose differences are constant are left out.
     """
     differences = arrays.differences("values", F.array_repeat(F.lit(1), F.col("d")))
     stationary = replace_values(series.withColumn("_original", F.struct(*_PACKED)), differences)

@@ -7,7 +7,7 @@ that declares more about itself, as :class:`Stepwise` or :class:`Mergeable`, is
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, groupby, pairwise
 
 import numpy as np
@@ -22,14 +22,7 @@ from pyspark.sql.types import DataType, StructType
 from panelcast.functions.frequencies import Frequency
 from panelcast.operators.long_series import repeats_previous
 from panelcast.operators.resample import anchor, densify, stretch_for
-from panelcast.segmented.series import (
-    LEAD,
-    ROWS_PER_SEGMENT,
-    LongSeries,
-    Segments,
-    series_key,
-    with_keys,
-)
+from panelcast.segmented.series import LEAD, ROWS_PER_SEGMENT, LongSeries, Segments, series_key, with_keys
 from panelcast.segmented.trees import INFLOW, PART, PARTS, SERIES, SUMMARY, array_udf
 from panelcast.workspace import checkpoint, spread
 
@@ -95,7 +88,8 @@ def transform_series(
 
     # Joined segment by segment, so that no series is brought together for this.
     doubted = unsettled.select(SERIES, F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1)).alias(PART))
-    settled, rest = (replace(segments, rows=segments.rows.join(doubted, [SERIES, PART], how)) for how in ("anti", "semi"))
+    settled = replace(segments, rows=segments.rows.join(doubted, [SERIES, PART], "anti"))
+    rest = replace(segments, rows=segments.rows.join(doubted, [SERIES, PART], "semi"))
     streamed = _stream(rest.to_rows("_position"), keys, ["_position"], columns, transform, schema)
     return _emit(settled.receiving(states), transform, schema).union(streamed)
 
@@ -121,18 +115,26 @@ def aggregate_periods(
     if isinstance(aggregate, Mergeable):
         results = _merge(LongSeries.of(rows, group, order, [value], segment_rows=segment_rows), aggregate, result_type)
     else:
-
-        def counted(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sizes = []
-            values = (sizes.append(len(chunk)) or chunk[value] for chunk in chunks)
-            result = pd.Series([aggregate(values)], dtype=object)
-            yield pd.DataFrame({"n": sum(sizes) + sum(map(len, chunks)), "result": result})
-
-        results = _stream(rows, group, order, [value], counted, StructType.fromDDL("n long").add("result", result_type))
+        schema = StructType.fromDDL("n long").add("result", result_type)
+        results = _stream(rows, group, order, [value], partial(_count_and_aggregate, aggregate=aggregate), schema)
     dense = densify(results, series, fill={"n": 0}, stretch=stretch_for(freq))
     return dense.select(*keys, freq.label("period").alias("label"), "n", "result")
 
 
+def _count_and_aggregate(chunks: Iterator[pd.DataFrame], aggregate: StreamedAggregate) -> Iterator[pd.DataFrame]:
+    n = 0
+
+    def values() -> Iterator[pd.Series]:
+        nonlocal n
+        for chunk in chunks:
+            n += len(chunk)
+            yield chunk.iloc[:, 0]
+
+    result = pd.Series([aggregate(values())], dtype=object)
+    # The function may have stopped before the last chunk.
+    yield pd.DataFrame({"n": n + sum(map(len, chunks)), "result": result})
+
+
 def _keyed(series: pa.Array, frame: pd.DataFrame, schema: pa.Schema) -> pa.RecordBatch:
     """A frame as a batch, after the first element of ``series``."""
     batch = pa.RecordBatch.from_pandas(frame, schema, preserve_index=False)
@@ -180,7 +182,7 @@ def _steps(batch: pa.RecordBatch, columns: Sequence[str], transform: Stepwise) -
 
 
 def _settle(segments: Segments, transform: Stepwise) -> tuple[DataFrame, DataFrame | None]:
-    """The state with which each segment of the longer series begins, and any series in which that is not yet certain."""
+    """The state with which each segment of the longer series begins, and any series in which that is uncertain."""
     columns, place = segments.columns, [SERIES, PART, PARTS]
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

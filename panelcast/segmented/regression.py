@@ -129,7 +129,7 @@ class LagFactors:
             "perfect boolean, last_values array<double>"
         )
         last_period = (F.col(f"{SUMMARY}.start") + F.col(f"{SUMMARY}.n") - 1).alias("last_period")
-        models = self._read(model, fields, carried=[F.lit(lags).cast("array<int>").alias("lags"), last_period])
+        models = self._read(model, fields, F.lit(lags).cast("array<int>").alias("lags"), last_period)
         return autoregression.with_fit_statistics(models)
 
     def adf_test(self, value: str, significance: float = 0.05, max_lag: int | None = None) -> DataFrame:
@@ -152,7 +152,8 @@ class LagFactors:
             chosen = regress(lags, level_last=True)
             return chosen.last_t_ratio(), lags, chosen.rows
 
-        return stationarity.with_adf_verdict(self._read(test, "statistic double, lags_used int, nobs long"), significance)
+        tested = self._read(test, "statistic double, lags_used int, nobs long")
+        return stationarity.with_adf_verdict(tested, significance)
 
     def granger(self, effect: str, cause: str, max_lag: int) -> DataFrame:
         """The tests of :func:`panelcast.operators.causality.granger`, one row per ``lag_no``."""
@@ -183,6 +184,6 @@ class LagFactors:
         keys = with_keys(self.table).columns
         return lag_search.solve_problems(self._read(problem, lag_search.PROBLEM_FIELDS), keys, max_lag, criterion)
 
-    def _read(self, kernel: Callable[[_Factor], tuple | None], fields: str, carried: Sequence[Column] = ()) -> DataFrame:
+    def _read(self, kernel: Callable[[_Factor], tuple | None], fields: str, *carried: Column) -> DataFrame:
         results = array_udf(lambda summary: kernel(_Factor(*summary)), fields)(SUMMARY)
         return with_keys(self.table, f"{SUMMARY}.n", *carried, F.inline(F.array(results)))

@@ -110,11 +110,13 @@ class LongSeries:
     ) -> "LongSeries":
         """From raw rows, one step each, at the positions 0, 1, 2, ...
 
-        ``order`` must tell all rows of a series apart, and the ``columns`` that are analysed must be finite. Rows are
-        shuffled once, into ranges of even size under any skew. ``drop_copies`` removes identical rows on the way.
+        ``order`` must tell all rows of a series apart. Drop rows with missing values first, since every result that
+        depends on one is NULL. Rows are shuffled once, into ranges of even size however long a series is.
+        ``drop_copies`` removes identical rows on the way; if one may have millions of copies, use ``distinct`` instead.
         """
         blocks = sorted_blocks(rows, keys, order, drop_copies).select(*keys, BLOCK, *columns)
-        layout = blocks.select(*keys, BLOCK, F.lit(0).cast("long").alias(FIRST), *(F.array(c).alias(c) for c in columns))
+        arrays = (F.array(name).alias(name) for name in columns)
+        layout = blocks.select(*keys, BLOCK, F.lit(0).cast("long").alias(FIRST), *arrays)
         pieces = checkpoint(blocks.mapInArrow(partial(_pack_block, keys=keys, columns=columns), layout.schema))
         pieces = pieces.select(series_key(keys), BLOCK, FIRST, *columns)
 
@@ -151,7 +153,8 @@ class LongSeries:
         piece = [SERIES, (F.col("start") - F.col(START)).alias(FIRST), F.col("values").alias("value")]
         pieces = stretches.join(ends.select(SERIES, PART, START), [SERIES, PART]).select(piece)
         pieces = pieces.union(gaps.withColumn("values", F.array_repeat("filler", missing)).select(piece))
-        extents = stretches.groupBy(SERIES).agg(F.min("start").alias(START), (F.max(end) - F.min("start")).alias(LENGTH))
+        start = F.min("start")
+        extents = stretches.groupBy(SERIES).agg(start.alias(START), (F.max(end) - start).alias(LENGTH))
         return cls(pieces, extents, ("value",), _longest(extents), segment_rows)
 
     def select(self, *columns: str) -> "LongSeries":
@@ -178,7 +181,8 @@ class LongSeries:
         wanted = wanted.withColumn(PART, F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1)))
         cut = gathered.join(wanted.hint("shuffle_hash"), [SERIES, PART]).select(
             *wanted.columns,
-            *named(**{FIRST: part * size, LEAD: F.least(part * size, F.lit(lookback)).cast("int")}),
+            (part * size).alias(FIRST),
+            F.least(part * size, F.lit(lookback)).cast("int").alias(LEAD),
             *(F.flatten(F.col("_shares")[name]).alias(name) for name in self.columns),
         )
         return Segments(cut, cut, self.columns, lookback, size, most_parts=-(-self.longest // size))

@@ -46,7 +46,7 @@ class _Smoother:
         while reach < len(states):
             states[reach:] += states[:-reach] @ power.T
             power, reach = power @ power, 2 * reach
-        return states
+        return np.where(np.isfinite(states), states, np.nan)
 
     def as_map(self, values: np.ndarray, lead: int, part: int) -> np.ndarray:
         """A segment as a matrix on the state with a 1 appended. The first one's offset includes the start state."""

@@ -74,7 +74,11 @@ class CsvFolder:
 
         The text is the file's title lines and header, followed by the split's own lines.
         """
-        texts = self._map_ranges(planned, lambda head, body: ((head + body).decode(errors="replace"),), f"{TEXT} string")
+
+        def decode(head: bytes, body: bytes) -> tuple[str]:
+            return ((head + body).decode(errors="replace"),)
+
+        texts = self._map_ranges(planned, decode, f"{TEXT} string")
         split = record(lines_before=F.col("lines_before"), continued=F.col("continued"))
         return texts.select(FILE_NAME, split.alias(SPLIT), TEXT)
 

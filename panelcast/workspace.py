@@ -4,11 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from panelcast.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SETTING = "spark.panelcast.scratchDir"
 
 
 def _runs_on_one_machine(spark: SparkSession) -> bool:
@@ -22,8 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     process ends.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    named = spark.conf.get(_SCRATCH_SETTING, None) or spark.conf.get(CHECKPOINT_SETTING, None)
+    if folder := named or context.getCheckpointDir():
         return folder.rstrip("/")
     if not _runs_on_one_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
@@ -38,6 +43,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """Keep all intermediate results of a block in a new folder within the shared one, and remove it afterwards.
+
+    DataFrames from the block may read these, so write out whatever is to last before leaving it.
+    """
+    outer, own = shared_folder(spark), run_folder(spark, "scratch")
+    try:
+        with session_settings(spark, {_SCRATCH_SETTING: own}):
+            yield own
+    finally:
+        spark.sparkContext.setCheckpointDir(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(own)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     spark = rows.sparkSession

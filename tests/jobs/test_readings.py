@@ -31,7 +31,8 @@ def test_long_series_forecast_run(tables, tmp_path):
         if fit:
             constant, *weights = fit.coefficients
             path = brute_force.continue_series(y, [], [1, *-np.array(weights)], [1], 12, constant)
-            np.testing.assert_allclose([*actual.coefs[site], *actual.forecasts[site]], [constant, *weights, *path], 1e-8)
+            np.testing.assert_allclose(actual.coefs[site], fit.coefficients, 1e-8)
+            np.testing.assert_allclose(actual.forecasts[site], path, 1e-8)
         else:
             assert actual.coefs[site] is None and actual.forecasts[site] is None
     assert_rows(actual.reset_index().drop(columns=["coefs", "forecasts"]), expected, ["site_id"], atol=1e-7)

@@ -3,9 +3,13 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.operators import decompose
 from panelcast.segmented.autocorrelation import correlogram
+from panelcast.segmented.backtest import walk_forward
+from panelcast.segmented.regression import LagFactors
+from panelcast.segmented.series import LongSeries
 from panelcast.segmented.smoothing import holt
 from panelcast.segmented.trend import LOOKBACK, hp_filter
 from tests import brute_force
@@ -70,3 +74,19 @@ def test_the_correlogram_equals_the_sums_of_products(series, by_key, max_lag):
 
     expected = pd.concat(plain(key, group.x) for key, group in by_key.items() if key not in ("flat", "1"))
     assert_rows(to_pandas(correlogram(series, "x", max_lag)), expected, atol=1e-7)
+
+
+def test_a_missing_value_gives_nulls_and_fails_nothing(spark):
+    broken = F.get(F.lit([None, np.nan, np.inf]), (F.col("id") % 3).cast("int"))
+    x = F.when(F.col("id").between(30, 32), broken).otherwise(F.hash("id") % 100)
+    rows = spark.range(300).select("id", (F.col("id") % 3).alias("key"), x.alias("x"))
+    series = LongSeries.of(rows, ["key"], ["id"], ["x"], segment_rows=16)
+    factors = LagFactors.of(series, ["x"], for_adf=True)
+    late = holt(hp_filter(series.segments(LOOKBACK), "x"), "x", 0.5, 0.5).to_rows().where("period > 10")
+    results = [
+        late.select("trend", "level"),
+        walk_forward(series, "x", 2, n_train=11).select("predicted"),
+        correlogram(series, "x", 3).select("acf"),
+        factors.fit("x", 2).select("sigma2").union(factors.adf_test("x").select("p_value")),
+    ]
+    assert {cell for result in results for row in result.collect() for cell in row} == {None}

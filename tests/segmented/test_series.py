@@ -40,7 +40,7 @@ def test_trees_keep_the_order_and_merge_only_a_few_at_once(series):
 @pytest.mark.parametrize("fill", [None, 0.0])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_gaps_between_periods_are_filled(spark, keys, fill):
-    valued = pd.Series({-40: np.nan, -9: 1.0, -8: 2.0, -1: 3.0, 0: 4.0, 5: np.nan, 7: 5.0, 95: 6.0, 96: 7.0, 99: np.nan})
+    valued = pd.Series({-40: np.nan, -9: 1, -8: 2, -1: 3, 0: 4, 5: np.nan, 7: 5, 95: 6, 96: 7, 99: np.nan})
     periods = from_pandas(spark, pd.DataFrame({"key": "a", "period": valued.index, "value": valued.values}))
     dense = valued.reindex(range(-9, 97))
     actual = LongSeries.of_periods(periods, keys, fill, segment_rows=8).segments(1).to_rows().drop("key")

@@ -12,9 +12,10 @@ from panelcast.plans.catalog import jobs
 from panelcast.plans.sql import statements
 from tests.support import as_series, plan_of
 
-CUSTOM_FUNCTIONS = {"resample_custom_aggregate", "series_custom_transform"}
+CUSTOM_FUNCTIONS = {"resample_custom_aggregate", "series_custom_transform", "long_series_user_functions"}
+ON_SEGMENTS = {"long_series_trend", "network_minute_correlogram"}
 WITHOUT_PYTHON = sorted(
-    {name for name in statements() if not name.startswith("stream_")} - CUSTOM_FUNCTIONS
+    {name for name in statements() if not name.startswith("stream_")} - CUSTOM_FUNCTIONS - ON_SEGMENTS
     | {"autocorrelation", "detrend_polynomial", "peak_hour_uplift_test", "smoothing_comparison"}
 )
 

@@ -1,11 +1,22 @@
 import re
 from pathlib import Path
 
+from panelcast.plans.inputs import traffic_readings
 from panelcast.sources.tables import read_table
 
 
+def run_example(number, **names):
+    examples = re.findall(r"```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.DOTALL)
+    exec(examples[number], names)
+    return names
+
+
 def test_the_example_runs(built):
-    example = re.search(r"```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.DOTALL)
-    names = {"orders": read_table(built.spark, built.folder, "store_orders")}
-    exec(example.group(1), names)
+    names = run_example(0, orders=read_table(built.spark, built.folder, "store_orders"))
     assert all(names[result].count() > 0 for result in ("weekly", "trends", "verdicts", "forecasts"))
+
+
+def test_the_example_for_long_series_runs(built):
+    names = run_example(1, readings=traffic_readings(built.spark, built.folder))
+    results = ("unit_roots", "best_lags", "forecasts", "predictions", "rhythms", "trends")
+    assert all(names[result].collect() for result in results)

@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -114,6 +115,14 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert workspace.run_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir") + "/job-")
 
 
+def test_a_scratch_space_takes_only_its_own_results_with_it(spark):
+    before = workspace.checkpoint(spark.range(3))
+    with workspace.scratch_space(spark) as folder:
+        assert workspace.checkpoint(spark.range(4)).count() == 4 and workspace.run_folder(spark, "a").startswith(folder)
+        assert list(Path(folder).glob("*/rdd-*"))
+    assert (before.count(), workspace.checkpoint(spark.range(5)).count(), Path(folder).exists()) == (3, 5, False)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

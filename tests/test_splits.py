@@ -110,8 +110,8 @@ def test_the_trend_study_writes_reports_and_skips_finished_files(spark, tmp_path
         return pd.concat(part for part in map(pd.read_csv, files) if len(part))
 
     y = [2 * n + n % 3 for n in [*range(35), 34, *range(36, 40)]]
-    scores = [(14, 14, brute_force.trend_score(y[-14:], 6.25, -1)[3]), (90, 40, brute_force.trend_score(y, 1600, -1)[3])]
-    assert_rows(report("scores")[["horizon", "n", "score"]], scores)
+    recent, whole = brute_force.trend_score(y[-14:], 6.25, -1)[3], brute_force.trend_score(y, 1600, -1)[3]
+    assert_rows(report("scores")[["horizon", "n", "score"]], [(14, 14, recent), (90, 40, whole)])
     assert set(zip(report("scores").keyword, report("scores").last_day)) == {("kite", "2023-02-09")}
     assert_rows(report("skipped_keywords")[["keyword", "skip_reason"]], [("junk", "no_values"), ("once", "too_short")])
     unusable = report("rejected_input").query("problem != 'bad_cell'")
