@@ -24,18 +24,16 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import named
 from panelcast.llm.batches import list_array, offsets_of, owners_of, slices_by_weight, sorted_set, text_buffer
 from panelcast.llm.frames import broadcast_with_code, id_and_text
-from panelcast.llm.vocabularies import Vocabulary, load_vocabulary
+from panelcast.llm.vocabularies import Vocabulary, load_vocabulary, word_starts
 from panelcast.workspace import checkpoint
 
 DEFAULT_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
-_WORDS_PER_CHUNK = 1 << 15
+_CHUNK_BYTES = 1 << 17
 _ALIGNMENT = (
     "id long, groups array<struct<a: array<int>, b: array<int>, end: int>>, "
     "n_a long, n_b long, n_groups long, n_links long"
 )
-# Besides the bytes up to the space, these can begin a white-space character in UTF-8.
-_MAY_OPEN_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def align(
@@ -161,37 +159,33 @@ class _Alignment:
         return {"id": self.doc_ids, "groups": list_array(groups, n_groups), **counts}
 
 
-def _words(texts: pa.Array, at_spaces: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Put a space before each text that is not empty, and cut before every single space that opens a word.
+def _words(texts: pa.Array, at_words: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Put a space before each text that is not empty, and cut it into words if that is allowed.
 
     Returns the pieces, and where each text's pieces begin.
     """
     data, offsets = text_buffer(texts)
     filled = np.diff(offsets) > 0
     data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
-    spaces = np.flatnonzero((data[1:-1] == ord(" ")) & at_spaces) + 1
-    before, after = data[spaces - 1], data[spaces + 1]
-    opens_word = (before != ord(" ")) & (after > ord(" ")) & ~np.isin(after, _MAY_OPEN_SPACE)
-    cuts = sorted_set(np.append(offsets, spaces[opens_word]))
+    cuts = sorted_set(np.append(offsets, word_starts(data)) if at_words else offsets)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pc.dictionary_encode(words), np.searchsorted(cuts, offsets)
 
 
 def _alignments(batches: Iterator[pa.RecordBatch], sides: Sequence[Vocabulary]) -> Iterator[_Alignment]:
-    widths = [pc.binary_length(side.token_bytes).to_numpy() for side in sides]
     for batch in filter(len, batches):
-        words, bounds = _words(batch["text"], all(side.stops_at_spaces for side in sides))
+        words, bounds = _words(batch["text"], all(side.stops_at_words for side in sides))
         kinds, sizes = words.indices.to_numpy(), np.diff(bounds)
         encoded, exact = zip(*(side.encode(words.dictionary) for side in sides))
-        misspelt = np.flatnonzero(~pc.and_(*exact).to_numpy(zero_copy_only=False)[kinds])
+        misspelt = np.flatnonzero(~np.logical_and(*exact)[kinds])
         sound = np.diff(np.searchsorted(misspelt, bounds)) == 0
-        for rows in slices_by_weight(sizes, _WORDS_PER_CHUNK):
+        for rows in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), _CHUNK_BYTES):
             used = kinds[bounds[rows.start] : bounds[rows.stop]][np.repeat(sound[rows], sizes[rows])]
             firsts, tokens = offsets_of(sizes[rows] * sound[rows]), []
-            for by_kind, width in zip(encoded, widths):
+            for by_kind, side in zip(encoded, sides):
                 by_word = by_kind.take(used)
-                ids = by_word.values.to_numpy()
-                tokens.append(_Tokens(ids, np.cumsum(width[ids]), by_word.offsets.to_numpy()[firsts].astype(np.int64)))
+                ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy().astype(np.int64)
+                tokens.append(_Tokens(ids, np.cumsum(side.widths[ids]), offsets[firsts]))
             yield _Alignment(batch["id"][rows], *tokens)
 
 

@@ -1,17 +1,31 @@
 """Tokenizer files of two public formats behind one interface: texts to ids, and ids to the bytes they stand for."""
 
 import os
-import re
 from abc import ABC, abstractmethod
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
+from panelcast.llm.batches import list_array, offsets_of, slices_by_weight, text_buffer
 from panelcast.llm.tokens import vocabulary_path
 
+_BYTES_AT_ONCE = 1 << 14
+_JOINED = 32
+_IDS = pa.list_(pa.int32())
+# Besides the bytes up to the space, these can begin a white-space character in UTF-8.
+_MAY_OPEN_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """The places of the single spaces in some bytes that are certain to open a word."""
+    spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
+    before, after = data[spaces - 1], data[spaces + 1]
+    return spaces[(before != ord(" ")) & (after > ord(" ")) & ~np.isin(after, _MAY_OPEN_SPACE)]
+
 
 class Vocabulary(ABC):
     """The content of a tokenizer's file. It travels to the tasks as bytes, and is opened there on first use."""
@@ -33,18 +47,40 @@ class Vocabulary(ABC):
         return pa.array(self._spellings(), pa.large_binary())
 
     @cached_property
-    def stops_at_spaces(self) -> bool:
-        """Whether no token reaches from a word into the space after it, so that words can be encoded apart."""
-        return not any(re.search(rb"[^ ] ", token) for token in self.token_bytes.to_pylist())
+    def widths(self) -> np.ndarray:
+        return pc.binary_length(self.token_bytes).to_numpy()
+
+    @cached_property
+    def stops_at_words(self) -> bool:
+        """Whether no token reaches over one of the ``word_starts``, so that words can be encoded apart."""
+        data, offsets = text_buffer(self.token_bytes)
+        return bool(np.isin(word_starts(data), offsets).all())
 
-    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.BooleanArray]:
-        """The ids of texts that begin with a space, and whether those spell each text exactly.
+    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of texts that begin with a space, and whether they spell each exactly. If not, it gets none.
 
         No special token is added, and the name of one in a text is ordinary text.
         """
-        ids = pa.array(self._encode(texts.to_pylist()), pa.list_(pa.int32()))
-        spelt = pa.ListArray.from_arrays(ids.offsets, self.token_bytes.take(ids.values))
-        return ids, pc.equal(pc.binary_join(spelt, pa.scalar(b"", pa.large_binary())), texts.cast(pa.large_binary()))
+        data, offsets = text_buffer(texts)
+        # Each text costs the libraries as much again as a word does, so neighbours are joined where that is harmless.
+        joined = np.isin(offsets, word_starts(data)) & (np.arange(len(offsets)) % _JOINED > 0) & self.stops_at_words
+        ids, exact = self._encode_between(data, offsets[~joined])
+        if not exact.all():
+            joined[:-1] &= exact[np.cumsum(~joined[:-1]) - 1]
+            ids, exact = self._encode_between(data, offsets[~joined])
+        ids, exact = ids.filter(exact).flatten(), exact[np.cumsum(~joined[:-1]) - 1]
+        bounds = np.searchsorted(offsets_of(self.widths[ids.to_numpy()]), offsets_of(np.diff(offsets) * exact))
+        return list_array(ids, np.diff(bounds)), exact
+
+    def _encode_between(self, data: np.ndarray, cuts: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+        texts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        ids, exact = [pa.array([], _IDS)], np.zeros(len(texts), bool)
+        # The libraries' own results take hundreds of bytes a token, so only a few exist at a time.
+        for some in slices_by_weight(np.diff(cuts), _BYTES_AT_ONCE):
+            ids.append(pa.array(self._encode(texts[some].to_pylist()), _IDS))
+            spelt = pa.ListArray.from_arrays(ids[-1].offsets, self.token_bytes.take(ids[-1].values))
+            exact[some] = pc.equal(pc.binary_join(spelt, pa.scalar(b"", pa.large_binary())), texts[some])
+        return pa.concat_arrays(ids), exact
 
 
 class ByteLevelVocabulary(Vocabulary):
@@ -61,10 +97,7 @@ class ByteLevelVocabulary(Vocabulary):
         return tokenizer
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        # An encoding is far larger than its ids, so only a few exist at a time.
-        parts = (texts[start : start + 1024] for start in range(0, len(texts), 1024))
-        encode = self._tokenizer.encode_batch_fast
-        return [each.ids for part in parts for each in encode(part, add_special_tokens=False)]
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _spellings(self) -> list[bytes]:
         # Entries write a visible Latin-1 byte as itself, and the other bytes as the code points from 256 on.

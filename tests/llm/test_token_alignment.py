@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from panelcast.llm import queries
 from panelcast.llm.token_alignment import DEFAULT_TOKENIZERS, align, link_support, pair_counts, terminals
+from panelcast.llm.vocabularies import load_vocabulary
 from tests.llm.support import by_id, documents, prose, sorted_rows
 
 _chance = random.Random(2)
@@ -94,6 +95,11 @@ def test_pointers_jump_to_the_end_of_long_chains():
     assert terminals(successors).tolist() == [0] + [1999] * 1999 + [2999] * 1000
 
 
+@pytest.mark.parametrize("name", DEFAULT_TOKENIZERS)
+def test_the_usual_vocabularies_allow_encoding_word_by_word(name):
+    assert load_vocabulary(name).stops_at_words
+
+
 def test_groups_are_those_of_the_whole_texts(spark):
     found = by_id(align(documents(spark, enumerate(TEXTS))))
     for number, text in enumerate(TEXTS):
