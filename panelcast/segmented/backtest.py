@@ -14,7 +14,7 @@ from panelcast.functions.columns import named
 from panelcast.kernels.regression import Regression, autoregression_rows, running_factors, triangular_factor
 from panelcast.models.autoregression import checked_lags
 from panelcast.segmented.series import FIRST, LEAD, LongSeries, numbers
-from panelcast.segmented.trees import INFLOW, array_udf, prefixes
+from panelcast.segmented.trees import array_udf, prefixes
 
 _FACTOR = "struct<factor: array<double>, size: double>"
 
@@ -47,9 +47,9 @@ def walk_forward(series: LongSeries, value: str, lags: Sequence[int] | int, n_tr
         predicted[places] = np.where(earlier >= n_train, np.vecdot(fits.coefficients(), rows[:, :-1]), np.nan)
         return (predicted[lead:],)
 
-    summary = array_udf(summarise, _FACTOR)(numbers(value), LEAD)
-    segments = series.segments(order).sweep(summary, merge, prefixes(merge), _FACTOR)
-    return segments.compute(predict, "predicted array<double>", numbers(value), LEAD, FIRST, INFLOW).to_rows()
+    segments = series.segments(order)
+    earlier = segments.sweep(array_udf(summarise, _FACTOR)(numbers(value), LEAD), merge, prefixes(merge), _FACTOR)
+    return segments.compute(predict, "predicted array<double>", [numbers(value), LEAD, FIRST], earlier).to_rows()
 
 
 def backtest_errors(predictions: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

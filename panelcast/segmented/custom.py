@@ -22,7 +22,7 @@ from pyspark.sql.types import DataType, StructType
 from panelcast.functions.frequencies import Frequency
 from panelcast.operators.long_series import repeats_previous
 from panelcast.operators.resample import anchor, densify, stretch_for
-from panelcast.segmented.series import LEAD, ROWS_PER_SEGMENT, LongSeries, Segments, series_key, with_keys
+from panelcast.segmented.series import LEAD, ROWS_PER_SEGMENT, LongSeries, Segments, series_key, with_inflows, with_keys
 from panelcast.segmented.trees import INFLOW, PART, PARTS, SERIES, SUMMARY, array_udf
 from panelcast.workspace import checkpoint, spread
 
@@ -84,14 +84,14 @@ def transform_series(
     segments = LongSeries.of(rows, keys, order, columns, segment_rows=segment_rows).segments(transform.warm_up)
     states, unsettled = _settle(segments, transform)
     if unsettled is None:
-        return _emit(segments.receiving(states), transform, schema)
+        return _emit(segments, states, transform, schema)
 
     # Joined segment by segment, so that no series is brought together for this.
     doubted = unsettled.select(SERIES, F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1)).alias(PART))
     settled = replace(segments, rows=segments.rows.join(doubted, [SERIES, PART], "anti"))
     rest = replace(segments, rows=segments.rows.join(doubted, [SERIES, PART], "semi"))
     streamed = _stream(rest.to_rows("_position"), keys, ["_position"], columns, transform, schema)
-    return _emit(settled.receiving(states), transform, schema).union(streamed)
+    return _emit(settled, states, transform, schema).union(streamed)
 
 
 def aggregate_periods(
@@ -208,7 +208,7 @@ def _settle(segments: Segments, transform: Stepwise) -> tuple[DataFrame, DataFra
     return states.select(SERIES, PART, INFLOW), None
 
 
-def _emit(segments: Segments, transform: Stepwise, schema: StructType) -> DataFrame:
+def _emit(segments: Segments, states: DataFrame, transform: Stepwise, schema: StructType) -> DataFrame:
     columns, arrow_schema = segments.columns, to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +217,7 @@ def _emit(segments: Segments, transform: Stepwise, schema: StructType) -> DataFr
                 if len(frame):
                     yield _keyed(batch[SERIES][number:], frame, arrow_schema)
 
-    return _map_to_keyed_rows(segments.rows, apply, schema)
+    return _map_to_keyed_rows(with_inflows(segments.rows, states), apply, schema)
 
 
 def _merge(periods: LongSeries, aggregate: Mergeable, result_type: DataType) -> DataFrame:

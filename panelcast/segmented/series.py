@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,21 +36,31 @@ def with_keys(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return rows.select(f"{SERIES}.*", *columns).drop(SERIES)
 
 
+def with_inflows(segments: DataFrame, inflows: DataFrame) -> DataFrame:
+    """Only the inflows move for this, and the segments are not sorted."""
+    return segments.join(inflows.hint("shuffle_hash"), [SERIES, PART], "left")
+
+
+class _Result(NamedTuple):
+    names: list[str]
+    arrays: Column
+    inflows: DataFrame
+
+
 @dataclass(frozen=True)
 class Segments:
     """One row per series and ``PART``, with an array for each of ``columns``.
 
-    The arrays begin with up to ``lookback`` values of the segments before. Operators add ``computed`` arrays, which
-    have an element for each of a segment's own values; :meth:`to_rows` turns all of them back into rows.
+    The arrays begin with up to ``lookback`` values of the segments before. Operators add ``results``: arrays with an
+    element for each of a segment's own values. :meth:`to_rows` computes them all in one pass, and unpacks them.
     """
 
-    cut: DataFrame
     rows: DataFrame
     columns: tuple[str, ...]
     lookback: int
     size: int
     most_parts: int
-    computed: tuple[str, ...] = ()
+    results: tuple[_Result, ...] = ()
 
     def require(self, lookback: int, size: int = 1) -> None:
         if self.lookback < lookback or self.size < size:
@@ -59,30 +70,33 @@ class Segments:
         """Merge the ``summary`` of each segment into the ``SUMMARY`` of its series."""
         return trees.reduce(self._nodes(summary), self.most_parts, merge)
 
-    def sweep(self, summary: Column, merge: trees.Merge, hand_down: trees.HandDown, kind: str) -> "Segments":
-        """Give each segment an ``INFLOW`` from the others; NULL if it has none. See :func:`trees.sweep`."""
-        return self.receiving(trees.sweep(self._nodes(summary), self.most_parts, merge, hand_down, kind))
-
-    def receiving(self, inflows: DataFrame) -> "Segments":
-        return replace(self, rows=self.rows.drop(INFLOW).join(inflows, [SERIES, PART], "left"))
+    def sweep(self, summary: Column, merge: trees.Merge, hand_down: trees.HandDown, kind: str) -> DataFrame:
+        """What each segment needs to know of the others; see :func:`trees.sweep`."""
+        return trees.sweep(self._nodes(summary), self.most_parts, merge, hand_down, kind)
 
-    def compute(self, kernel: Callable[..., tuple], fields: str, *inputs: ColumnOrName) -> "Segments":
-        """Add the arrays ``fields``, which ``kernel`` returns for each segment."""
+    def compute(self, kernel: Callable[..., tuple], fields: str, inputs: Sequence, inflows: DataFrame) -> "Segments":
+        """Add the arrays ``fields``, which ``kernel`` makes from a segment's ``inputs`` and its inflow, or None."""
         schema = StructType.fromDDL(fields)
-        if taken := set(schema.names) & {*self.columns, *self.computed}:
+        if taken := set(schema.names) & set(self.columns).union(*(result.names for result in self.results)):
             raise ValueError(f"the series already have {sorted(taken)}")
-        rows = self.rows.select("*", F.inline(F.array(trees.array_udf(kernel, schema)(*inputs))))
-        return replace(self, rows=rows, computed=(*self.computed, *schema.names))
+        inflow = f"{INFLOW}_{len(self.results)}"
+        arrays = trees.array_udf(kernel, schema)(*inputs, inflow)
+        result = _Result(schema.names, arrays, inflows.withColumnRenamed(INFLOW, inflow))
+        return replace(self, results=(*self.results, result))
 
     def to_rows(self, position: str = "period") -> DataFrame:
-        """One row per value, with the keys, its ``position``, the series' columns and the computed ones."""
-        own = (F.slice(name, F.col(LEAD) + 1, self.size).alias(name) for name in self.columns)
-        values = F.posexplode(F.arrays_zip(*own, *self.computed)).alias("_index", "_values")
-        rows = self.rows.select(SERIES, START, FIRST, values)
+        """One row per value, with the keys, its ``position``, the series' columns and the results."""
+        rows, arrays = self.rows, [F.slice(name, F.col(LEAD) + 1, self.size).alias(name) for name in self.columns]
+        # All joins come first, because Spark forgets how rows are partitioned once they have been to Python.
+        for number, result in enumerate(self.results):
+            rows = with_inflows(rows, result.inflows)
+            arrays += [F.col(f"_result_{number}")[name].alias(name) for name in result.names]
+        rows = rows.withColumns({f"_result_{number}": result.arrays for number, result in enumerate(self.results)})
+        rows = rows.select(SERIES, START, FIRST, F.posexplode(F.arrays_zip(*arrays)).alias("_index", "_values"))
         return with_keys(rows, (F.col(START) + F.col(FIRST) + F.col("_index")).alias(position), "_values.*")
 
     def _nodes(self, summary: Column) -> DataFrame:
-        return self.cut.select(SERIES, PART, PARTS, summary.alias(SUMMARY))
+        return self.rows.select(SERIES, PART, PARTS, summary.alias(SUMMARY))
 
 
 @dataclass(frozen=True)
@@ -185,7 +199,7 @@ class LongSeries:
             F.least(part * size, F.lit(lookback)).cast("int").alias(LEAD),
             *(F.flatten(F.col("_shares")[name]).alias(name) for name in self.columns),
         )
-        return Segments(cut, cut, self.columns, lookback, size, most_parts=-(-self.longest // size))
+        return Segments(cut, self.columns, lookback, size, most_parts=-(-self.longest // size))
 
 
 def numbers(name: str) -> Column:

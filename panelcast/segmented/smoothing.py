@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 
 from panelcast.segmented.series import LEAD, LENGTH, Segments, numbers
-from panelcast.segmented.trees import INFLOW, PART, array_udf, prefixes
+from panelcast.segmented.trees import PART, array_udf, prefixes
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,6 @@ def holt(segments: Segments, value: str, alpha: float, beta: float, gamma: float
     smoother = _Smoother.of(alpha, beta, gamma, season)
     segments.require(lookback=0, size=smoother.min_values)
     summary = array_udf(smoother.as_map, "array<double>")(numbers(value), LEAD, PART)
-    scanned = segments.sweep(summary, smoother.composed, prefixes(smoother.composed), "array<double>")
+    earlier = segments.sweep(summary, smoother.composed, prefixes(smoother.composed), "array<double>")
     fields = ", ".join(f"{name} array<double>" for name in ["fitted", "level", "slope", "seasonal"][: 3 + bool(season)])
-    return scanned.compute(smoother.smooth, fields, numbers(value), LEAD, LENGTH, INFLOW)
+    return segments.compute(smoother.smooth, fields, [numbers(value), LEAD, LENGTH], earlier)

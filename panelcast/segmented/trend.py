@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.kernels.regression import triangular_factor
 from panelcast.segmented.series import LEAD, LENGTH, Segments, numbers
-from panelcast.segmented.trees import INFLOW, array_udf
+from panelcast.segmented.trees import array_udf
 
 LOOKBACK = 2
 
@@ -43,8 +43,8 @@ def hp_filter(segments: Segments, value: str, smoothing: float | Callable[[Colum
         trend = segment.trend(_solve(segment.border_problem()) if borders is None else borders)
         return trend, values[lead:] - trend
 
-    solved = segments.sweep(array_udf(summarise, "array<double>")(*inputs), _merge, _hand_down, "array<double>")
-    return solved.compute(finish, "trend array<double>, cycle array<double>", *inputs, LENGTH, INFLOW)
+    borders = segments.sweep(array_udf(summarise, "array<double>")(*inputs), _merge, _hand_down, "array<double>")
+    return segments.compute(finish, "trend array<double>, cycle array<double>", [*inputs, LENGTH], borders)
 
 
 class _Segment:

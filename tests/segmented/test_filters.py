@@ -13,7 +13,7 @@ from panelcast.segmented.series import LongSeries
 from panelcast.segmented.smoothing import holt
 from panelcast.segmented.trend import LOOKBACK, hp_filter
 from tests import brute_force
-from tests.support import as_series, assert_rows, to_pandas
+from tests.support import as_series, assert_rows, plan_of, to_pandas
 
 
 @pytest.mark.parametrize("segment_rows, smoothing", [(4, 129600.0), (7, 0.01), (32, 1600.0), (5000, 129600.0)])
@@ -36,6 +36,12 @@ def test_a_trend_so_stiff_that_every_segment_feels_all_others(series, by_key):
     assert_rows(to_pandas(filtered), enumerate(expected), atol=1e-5, rtol=0)
 
 
+def test_two_filters_share_one_shuffle_of_the_values_and_one_pass(series):
+    plan = plan_of(holt(hp_filter(series.segments(LOOKBACK), "x"), "x", 0.5, 0.5).to_rows())
+    after_the_cut = plan.partition("REPARTITION_BY_NUM")[0]
+    assert (after_the_cut.count("Exchange"), after_the_cut.count("ArrowEvalPython")) == (1, 1)
+
+
 def test_unsuitable_segments_are_refused(series):
     with pytest.raises(ValueError, match="lookback of 2"):
         hp_filter(series.segments(), "x")

@@ -33,8 +33,8 @@ def test_trees_keep_the_order_and_merge_only_a_few_at_once(series):
     segments, own_number = series.segments(), F.array(PART)
     merged = {row[SERIES].key: row[SUMMARY] for row in segments.reduce(own_number, joined).collect()}
     assert (merged["hot"], merged[None], merged["1"]) == (list(range(47)), list(range(5)), [0])
-    swept = segments.sweep(own_number, joined, trees.prefixes(joined), "array<long>").rows.collect()
-    assert all((row[INFLOW] or []) == list(range(row[PART])) for row in swept)
+    swept = segments.sweep(own_number, joined, trees.prefixes(joined), "array<long>").collect()
+    assert len(swept) == 47 + 5 + 3 + 3 + 2 and all((row[INFLOW] or []) == list(range(row[PART])) for row in swept)
 
 
 @pytest.mark.parametrize("fill", [None, 0.0])
