@@ -36,22 +36,25 @@ def long_series_forecast_run(
     n_train: int = 90,
     horizon: int = 12,
     min_readings: int = 8,
+    max_test_lag: int | None = None,
 ) -> DataFrame:
     """Test each site's readings for a unit root, then fit, backtest and forecast an autoregression.
 
     ``coefs`` lists the constant and the weights of the ``lags``. The backtest predicts every reading after the first
     ``n_train`` from a fit to all earlier ones. The ``models`` are stored, and the table ``skipped`` says why a site has
-    no test or no model.
+    no test or no model. The test tries more lags the longer a series is, at a cost per reading that grows with their
+    square; ``max_test_lag`` sets their number instead.
     """
     outputs, lags = Outputs(spark, "long_series_forecast_run", output_dir), checked_lags(lags)
     sites = _sequences(inputs.usable_deliveries(spark, data_dir).drop("received_at"), "vehicles")
-    factors = LagFactors.of(sites, ["vehicles"], max(lags, default=0), for_adf=True)
+    factors = LagFactors.of(sites, ["vehicles"], max([*lags, (max_test_lag or 0) + 1]), for_adf=max_test_lag is None)
     models = factors.fit("vehicles", lags).where(F.col("n") >= min_readings).dropna(subset="sigma2")
     coefs = F.array("constant", *(F.get("lag_weights", lag - 1) for lag in lags)).alias("coefs")
     forecasts = forecast_linear(outputs.publish("models", models), horizon).select(*SITE, coefs, "sigma2", "forecasts")
     errors = backtest.backtest_errors(backtest.walk_forward(sites, "vehicles", lags, n_train), SITE, "vehicles")
 
-    tests = factors.adf_test("vehicles").select(*SITE, "n", "statistic", "p_value", "lags_used", "stationary")
+    tests = factors.adf_test("vehicles", max_lag=max_test_lag)
+    tests = tests.select(*SITE, "n", "statistic", "p_value", "lags_used", "stationary")
     report = outputs.publish("report", tests.join(forecasts, "site_id", "left").join(errors.drop("mae"), "site_id"))
 
     def lacking(part: str, column: str, least: int) -> DataFrame:
@@ -62,6 +65,15 @@ def long_series_forecast_run(
     return report
 
 
+def long_series_lag_selection(spark: SparkSession, data_dir: str, max_lag: int = 24) -> DataFrame:
+    """Find which of its last 24 readings best predict a site's next one, among all subsets and over all its readings.
+
+    Sites with under three times ``max_lag`` readings are left out. ``lags`` is NULL where they are collinear.
+    """
+    sites = _sequences(inputs.usable_deliveries(spark, data_dir).drop("received_at"), "vehicles")
+    return LagFactors.of(sites.at_least(3 * max_lag), ["vehicles"], max_lag).select_lags("vehicles", max_lag)
+
+
 def long_series_causality(spark: SparkSession, data_dir: str, max_lag: int = 3) -> DataFrame:
     """Test over each site's readings whether its traffic helps to predict how late they are delivered."""
     microseconds = frequency("U")
@@ -84,11 +96,30 @@ def long_series_trend(spark: SparkSession, data_dir: str, alpha: float = 0.7, be
     return readings.select("reading_id", "site_id", "counted_at", "trend", "cycle", *holt)
 
 
+def _network_totals(spark: SparkSession, data_dir: str, freq: str) -> LongSeries:
+    readings = inputs.traffic_readings(spark, data_dir)
+    totals = aggregate_periods(readings, [], "counted_at", freq, {"value": F.sum("vehicles")})
+    return LongSeries.of_periods(totals, [], fill=0.0)
+
+
+def network_expected_traffic(
+    spark: SparkSession, data_dir: str, freq: str = "15T", season: int = 96, stiffness: float = 1e9
+) -> DataFrame:
+    """Set the whole network's traffic per quarter of an hour beside its trend and what was expected for that time.
+
+    ``expected`` is the one-step forecast of additive Holt-Winters smoothing with a daily season, so a large
+    ``surprise`` marks an outage or a surge. The Hodrick-Prescott ``trend`` is stiff enough to ignore days and weeks.
+    """
+    periods = _network_totals(spark, data_dir, freq).segments(trend.LOOKBACK, min_size=2 * season)
+    smoothed = smoothing.holt(trend.hp_filter(periods, "value", stiffness), "value", 0.02, 0.001, 0.1, season)
+    actual, expected = F.col("value"), F.col("fitted")
+    shown = named(vehicles=actual, trend=F.col("trend"), expected=expected, surprise=actual - expected)
+    return smoothed.to_rows().select(frequency(freq).label("period").alias("period_start"), *shown)
+
+
 def network_minute_correlogram(spark: SparkSession, data_dir: str, max_lag: int = 7 * 24 * 60) -> DataFrame:
     """The autocorrelation of all sites' traffic per minute over a week of lags, which shows the network's rhythms."""
-    readings = inputs.traffic_readings(spark, data_dir)
-    minutes = aggregate_periods(readings, [], "counted_at", "T", {"value": F.sum("vehicles")})
-    return correlogram(LongSeries.of_periods(minutes, [], fill=0.0), "value", max_lag)
+    return correlogram(_network_totals(spark, data_dir, "T"), "value", max_lag)
 
 
 def _marked_changes(last_kept: float | None, readings: pd.DataFrame, band: float = 10) -> tuple[float, pd.DataFrame]:

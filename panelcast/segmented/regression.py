@@ -59,7 +59,7 @@ class _Factor(NamedTuple):
     @classmethod
     def merged(cls, summaries: Sequence[tuple]) -> "_Factor":
         parts = [cls(*summary) for summary in summaries]
-        triangle = triangular_factor(*(part.square() for part in parts))
+        triangle = reduce(triangular_factor, (part.square() for part in parts))
         return parts[0]._replace(
             n=sum(part.n for part in parts),
             triangle=triangle[np.triu_indices_from(triangle)],

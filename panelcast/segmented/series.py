@@ -103,6 +103,8 @@ class Segments:
 class LongSeries:
     """Keyed series, stored in the shared folder as ``pieces``: arrays of consecutive values, in no particular sizes.
 
+    ``extents`` repeats a series' length for stretches of positions that together cover it.
+
     Make them with :meth:`of` or :meth:`of_periods`. Any number of operators can then use them without another sort.
     """
 
@@ -134,15 +136,16 @@ class LongSeries:
         pieces = checkpoint(blocks.mapInArrow(partial(_pack_block, keys=keys, columns=columns), layout.schema))
         pieces = pieces.select(series_key(keys), BLOCK, FIRST, *columns)
 
-        counts = pieces.groupBy(SERIES, BLOCK).agg(F.sum(F.size(columns[0])).alias(LENGTH))
+        counts = pieces.groupBy(SERIES, BLOCK).agg(F.sum(F.size(columns[0])).alias("_count"))
         earlier = Window.partitionBy(SERIES).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        totals = {"_before": F.sum(LENGTH).over(earlier), LENGTH: F.sum(LENGTH).over(Window.partitionBy(SERIES))}
+        totals = {"_before": F.sum("_count").over(earlier), LENGTH: F.sum("_count").over(Window.partitionBy(SERIES))}
         counts = checkpoint(counts.withColumns(totals))
         # Only a block's first series can have begun in an earlier one, so this has at most a row per partition.
-        continued = F.broadcast(counts.dropna(subset="_before").drop(LENGTH))
-        first = (F.col(FIRST) + F.coalesce("_before", F.lit(0))).alias(FIRST)
+        continued = F.broadcast(counts.dropna(subset="_before").select(SERIES, BLOCK, "_before"))
+        before = F.coalesce("_before", F.lit(0))
+        first = (F.col(FIRST) + before).alias(FIRST)
         pieces = pieces.join(continued, [SERIES, BLOCK], "left").select(SERIES, first, *columns)
-        extents = counts.where(F.isnull("_before")).select(SERIES, F.lit(0).alias(START), LENGTH)
+        extents = counts.select(SERIES, F.lit(0).alias(START), LENGTH, before.alias(FIRST), "_count")
         return cls(pieces, extents, tuple(columns), _longest(extents), segment_rows)
 
     @classmethod
@@ -156,25 +159,34 @@ class LongSeries:
         stretch = floor_div(F.col("period"), segment_rows).alias(PART)
         valued = periods.dropna(subset="value").select(series_key(keys), stretch, "period", "value")
         stretches = checkpoint(pack(valued, [SERIES, PART], fill))
-        in_order, end = Window.partitionBy(SERIES).orderBy(PART), F.col("start") + F.col("n")
-        filler = F.coalesce(F.lit(fill), F.element_at("values", -1))
-        ends = stretches.select(SERIES, PART, "start", *named(end=end, filler=filler))
-        ends = ends.withColumns({START: F.first("start").over(in_order), "resume": F.lead("start").over(in_order)})
-
-        gaps = ends.where("resume > end")
-        gaps = gaps.withColumn("start", F.explode(F.sequence("end", F.col("resume") - 1, F.lit(segment_rows))))
-        missing = F.least(F.col("resume") - F.col("start"), F.lit(segment_rows)).cast("int")
-        piece = [SERIES, (F.col("start") - F.col(START)).alias(FIRST), F.col("values").alias("value")]
-        pieces = stretches.join(ends.select(SERIES, PART, START), [SERIES, PART]).select(piece)
-        pieces = pieces.union(gaps.withColumn("values", F.array_repeat("filler", missing)).select(piece))
-        start = F.min("start")
-        extents = stretches.groupBy(SERIES).agg(start.alias(START), (F.max(end) - start).alias(LENGTH))
+        in_order = Window.partitionBy(SERIES).orderBy(PART)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        start, end, origin = F.col("start"), F.col("start") + F.col("n"), F.min("start").over(whole)
+        facts = {
+            START: origin,
+            LENGTH: F.max(end).over(whole) - origin,
+            FIRST: start - origin,
+            "_count": F.coalesce(F.lead("start").over(in_order), end) - start,
+        }
+        filler = F.coalesce(F.lit(fill), F.element_at("values", -1)).alias("filler")
+        placed = checkpoint(stretches.select(SERIES, PART, "start", "n", filler).withColumns(facts))
+
+        gaps = placed.where(F.col("_count") > F.col("n"))
+        gaps = gaps.withColumn("offset", F.explode(F.sequence("n", F.col("_count") - 1, F.lit(segment_rows))))
+        missing = F.least(F.col("_count") - F.col("offset"), F.lit(segment_rows)).cast("int")
+        pieces = stretches.join(placed, [SERIES, PART]).select(SERIES, FIRST, F.col("values").alias("value"))
+        pieces = pieces.union(gaps.select(SERIES, F.col(FIRST) + F.col("offset"), F.array_repeat("filler", missing)))
+        extents = placed.select(SERIES, *facts)
         return cls(pieces, extents, ("value",), _longest(extents), segment_rows)
 
     def select(self, *columns: str) -> "LongSeries":
         """The same series with only some columns, so that no other is shuffled."""
         return replace(self, columns=columns)
 
+    def at_least(self, length: int) -> "LongSeries":
+        """Only the series with that many values."""
+        return replace(self, extents=self.extents.where(F.col(LENGTH) >= length))
+
     def with_totals(self, **aggregates: Column) -> "LongSeries":
         """Let every segment know some ``aggregates`` over the arrays of its whole series."""
         totals = self.pieces.groupBy(SERIES).agg(*named(**aggregates))
@@ -191,8 +203,11 @@ class LongSeries:
         gathered = spread(shares, SERIES, PART).groupBy(SERIES, PART)
         gathered = gathered.agg(F.sort_array(F.collect_list("share")).alias("_shares"))
 
-        wanted = self.extents.withColumn(PARTS, F.ceil(F.col(LENGTH) / size))
-        wanted = wanted.withColumn(PART, F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1)))
+        # Each stretch names the segments that begin in it, so that no single task lists all those of a series.
+        lowest, highest = F.ceil(first / size), floor_div(first + F.col("_count") - 1, size)
+        wanted = spread(self.extents.where(lowest <= highest), SERIES, FIRST)
+        wanted = wanted.withColumn(PART, F.explode(F.sequence(lowest, highest))).drop(FIRST, "_count")
+        wanted = wanted.withColumn(PARTS, F.ceil(F.col(LENGTH) / size))
         cut = gathered.join(wanted.hint("shuffle_hash"), [SERIES, PART]).select(
             *wanted.columns,
             (part * size).alias(FIRST),

@@ -39,6 +39,42 @@ def test_long_series_forecast_run(tables, tmp_path):
     assert_rows(pd.read_parquet(tmp_path / "skipped")[["site_id", "lacks"]], lacking)
 
 
+def criterion(y, lags):
+    fit = brute_force.autoregression(y, sorted(lags), skip=24)
+    return fit.rows * math.log(fit.ssr / fit.rows) + len(lags) * math.log(fit.rows)
+
+
+def assert_beats_its_neighbours(y, lags):
+    changes = map(set, itertools.combinations_with_replacement(range(1, 25), 2))
+    assert criterion(y, lags) < min(criterion(y, set(lags) ^ change) for change in changes)
+
+
+def test_long_series_lag_selection(tables):
+    actual = tables.run(readings.long_series_lag_selection).set_index("site_id")
+    long_enough = {site: group.vehicles.to_numpy() for site, group in sites(tables).items() if len(group) >= 72}
+    assert sorted(actual.index) == sorted(long_enough)
+    for site, y in long_enough.items():
+        if brute_force.autoregression(y, range(1, 25)) is None:
+            assert actual.lags[site] is None
+        else:
+            assert_beats_its_neighbours(y, actual.lags[site])
+            assert (actual.n[site], actual.criterion[site]) == (len(y), pytest.approx(criterion(y, actual.lags[site])))
+
+
+def test_network_expected_traffic(tables):
+    y = tables.readings.set_index("counted_at").vehicles.resample("15min").sum()
+    actual = tables.run(readings.network_expected_traffic).sort_values("period_start")
+    level = y[:96].mean()
+    start = [level, (y[96:192].mean() - level) / 96, *y[:96] - level]
+    surprises, _ = brute_force.holt_winters_additive(y, 0.02, 0.001, 0.1, start)
+    assert_rows(actual.drop(columns="trend"), zip(y.index, y, y - surprises, surprises), atol=1e-7)
+    assert np.abs(surprises).max() < 2 * y.max()
+    # At the optimum, the cycle summed twice is the trend's second difference times the stiffness.
+    cycle = y.to_numpy() - actual.trend.to_numpy()
+    bends = np.append(np.diff(actual.trend, 2), [0, 0])
+    np.testing.assert_allclose(cycle.cumsum().cumsum() / 1e9, bends, atol=1e-4 * np.abs(bends).max())
+
+
 def test_long_series_causality(tables):
     def tests(group, lags):
         delay, nobs = (group.received_at - group.counted_at).dt.total_seconds(), len(group) - lags
@@ -108,18 +144,12 @@ def test_ar_lag_search_forecast(tables, tmp_path):
         if not full or full.perfect:
             assert key in skipped
             continue
-
-        def criterion(lags):
-            fit = brute_force.autoregression(training, sorted(lags), skip=24)
-            return fit.rows * math.log(fit.ssr / fit.rows) + len(lags) * math.log(fit.rows)
-
         rows, lags = results[key], list(results[key].lags.iloc[0])
-        changes = map(set, itertools.combinations_with_replacement(range(1, 25), 2))
-        assert criterion(lags) < min(criterion(set(lags) ^ change) for change in changes)
+        assert_beats_its_neighbours(training, lags)
         weights = np.zeros(25)
         weights[[0, *lags]] = brute_force.autoregression(training, lags).coefficients
         path = brute_force.continue_series(training, [], -weights, [1], 12, weights[0])
-        expected = [[criterion(lags)] * 12, held_out, path, [brute_force.rmse(held_out, path) ** 2] * 12]
+        expected = [[criterion(training, lags)] * 12, held_out, path, [brute_force.rmse(held_out, path) ** 2] * 12]
         np.testing.assert_allclose(rows[["criterion", "actual", "forecast", "mse"]].T, expected, 1e-7, 1e-6)
 
 
@@ -166,6 +196,7 @@ def test_identified_arima_forecast(tables, tmp_path):
     "job",
     [
         readings.long_series_forecast_run,
+        readings.long_series_lag_selection,
         readings.long_series_causality,
         readings.long_series_trend,
         readings.network_minute_correlogram,

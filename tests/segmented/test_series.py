@@ -22,7 +22,8 @@ def test_a_hot_series_is_spread_over_all_tasks_by_one_shuffle(spark, series):
     segments = series.segments(2).rows
     tasks = segments.where(f"{SERIES}.key = 'hot'").groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 6)
-    assert plan_of(segments).count("REPARTITION_BY_NUM") == 1 and "SinglePartition" not in plan_of(segments)
+    path_of_values = plan_of(segments).partition("Scan ExistingRDD")[0]
+    assert path_of_values.count("Exchange") == 1 and "SinglePartition" not in plan_of(segments)
 
 
 def test_trees_keep_the_order_and_merge_only_a_few_at_once(series):
