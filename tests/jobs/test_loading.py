@@ -59,6 +59,8 @@ def test_interest_history_upsert(tables):
 def test_rejected_downloads_are_quarantined_with_a_reason(built, tmp_path):
     built.run(loading.interest_export_load, output_dir=str(tmp_path))
     quarantine = pd.read_parquet(tmp_path / "quarantine")
+    assert all((tmp_path / "files" / name).is_file() for name in set(quarantine.file_name))
+    quarantine["file_name"] = quarantine.file_name.str.rpartition("/")[2]
     files = quarantine[quarantine.line_no.isna()]
     assert dict(zip(files.file_name, files.problem)) == {
         "5.csv": "no_header",

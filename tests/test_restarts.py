@@ -24,7 +24,6 @@ STOPS = [
     (forecasting.ar_model_refresh, [1, 3]),
     (forecasting.forecast_accuracy_tracking, [1]),
     (arima.sarima_saved_model_forecast, [1]),
-    (streams.stream_export_ingest, [3, 2]),
     (streams.stream_hourly_traffic, [5]),
     (streams.stream_monthly_sales, [2]),
     (streams.stream_holt_forecast, [1, 2, 2]),
@@ -33,12 +32,12 @@ STOPS = [
 ]
 
 
-def stop_after(patch, writes):
+def stop_after(patch, writes, table=""):
     append, done = BatchTable.append, itertools.count(1)
 
     def append_then_stop(*arguments, **options):
         number = append(*arguments, **options)
-        if next(done) == writes:
+        if arguments[0].path.endswith(table) and next(done) == writes:
             raise InterruptedError("stopped for the test")
         return number
 
@@ -54,6 +53,18 @@ def test_a_stopped_job_resumes_without_loss_or_repeats(built, tmp_path, monkeypa
     assert_rows(built.run(job, output_dir=str(tmp_path)), built.run(job))
 
 
+def test_the_ingest_resumes_after_a_stop_at_each_of_its_tables(built, tmp_path, monkeypatch):
+    job = streams.stream_export_ingest
+    expected = built.run(job)
+    for folder, tables in {"first": ["arrivals", "weekly_interest"], "second": ["quarantine"]}.items():
+        for table in tables:
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+                stop_after(patch, 1, table)
+                built.run(job, output_dir=str(tmp_path / folder))
+        assert_rows(built.run(job, output_dir=str(tmp_path / folder)), expected)
+    assert len(pd.read_parquet(tmp_path / "first/quarantine")) == len(pd.read_parquet(tmp_path / "second/quarantine"))
+
+
 def test_a_long_stream_survives_snapshots_and_redelivery(spark, tmp_path):
     feed = BatchTable(spark, str(tmp_path / "feed"))
     schema = "id long, key string, day date, x double"
