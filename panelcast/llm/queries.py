@@ -147,11 +147,7 @@ def aligned_tokens(
 
     ``groups_sha256`` digests the groups' ids, written as ``a1,a2|b1;a3|b2,b3``. It is empty without tokens.
     """
-
-    def written(group: Column) -> Column:
-        return F.concat_ws("|", *(F.array_join(group[side].cast("array<string>"), ",") for side in "ab"))
-
-    digest = F.when(F.col("n_groups") > 0, F.sha2(F.array_join(F.transform("groups", written), ";"), 256)).otherwise("")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
     counts = ["n_a", "n_b", "n_groups", "n_links"]
     supported = token_alignment.link_support(
         read_as_stored(spark, data_dir, "documents"), tokenizers=tokenizers, keep=[*counts, digest.alias("digest")]

@@ -31,7 +31,7 @@ DEFAULT_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 _CHUNK_BYTES = 1 << 17
 _ALIGNMENT = (
-    "id long, groups array<struct<a: array<int>, b: array<int>, end: int>>, "
+    "id long, groups array<struct<a: array<int>, b: array<int>, end: int>>, notation string, "
     "n_a long, n_b long, n_groups long, n_links long"
 )
 
@@ -43,6 +43,7 @@ def align(
 
     ``tokenizers`` names the files of A and B; see ``vocabularies.load_vocabulary``. Both encode a space followed by the
     whole text, without special tokens. A group has the ids ``a`` and ``b``, and its ``end`` in bytes of the text.
+    ``notation`` gives the groups' ids as one line of text, such as ``a1,a2|b1;a3|b2,b3``.
 
     A text has no tokens if it is null or empty, or if either side's tokens do not spell it exactly. Rows without an id
     are left out, a repeated row counts once, and other columns are ignored. An empty table gives no rows.
@@ -154,9 +155,12 @@ class _Alignment:
         n_a, n_b, n_groups = np.diff(a.bounds), np.diff(b.bounds), np.diff(np.searchsorted(last, a.bounds))
         text_starts = np.append(0, a.ends)[a.bounds[:-1]] + 1
         ends = (a.ends[last] - np.repeat(text_starts, n_groups)).astype(np.int32)
-        groups = pa.StructArray.from_arrays([list_array(a.ids, in_a), list_array(b.ids, in_b), ends], ["a", "b", "end"])
+        sides = list_array(a.ids, in_a), list_array(b.ids, in_b)
+        groups = list_array(pa.StructArray.from_arrays([*sides, ends], ["a", "b", "end"]), n_groups)
+        written = (pc.binary_join(side.cast(pa.list_(pa.string())), ",") for side in sides)
+        notation = pc.binary_join(list_array(pc.binary_join_element_wise(*written, "|"), n_groups), ";")
         counts = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_a + n_b - n_groups}
-        return {"id": self.doc_ids, "groups": list_array(groups, n_groups), **counts}
+        return {"id": self.doc_ids, "groups": groups, "notation": notation, **counts}
 
 
 def _words(texts: pa.Array, at_words: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
