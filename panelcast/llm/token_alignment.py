@@ -6,7 +6,7 @@ token of the other side that it overlaps, and replacing each pointer by its targ
 all point to the last token of their group. The first pointers are also the links, each exactly once.
 
 Tokens take several times the space of their texts, so they are never stored or shuffled: a job that needs them twice
-encodes twice. Within a batch, each distinct word is encoded only once.
+encodes twice. Workers remember the tokens of recent words, so that few words are really encoded.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import named
 from panelcast.llm.batches import list_array, offsets_of, owners_of, slices_by_weight, sorted_set, text_buffer
 from panelcast.llm.frames import broadcast_with_code, id_and_text
-from panelcast.llm.vocabularies import Vocabulary, load_vocabulary, word_starts
+from panelcast.llm.vocabularies import Lexicon, load_vocabulary, word_starts
 from panelcast.workspace import checkpoint
 
 DEFAULT_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
@@ -48,10 +48,10 @@ def align(
     A text has no tokens if it is null or empty, or if either side's tokens do not spell it exactly. Rows without an id
     are left out, a repeated row counts once, and other columns are ignored. An empty table gives no rows.
     """
-    sides = _broadcast(docs.sparkSession, tokenizers)
+    lexicon = _broadcast(docs.sparkSession, tokenizers)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(chunk.columns()) for chunk in _alignments(batches, sides.value))
+        return (pa.record_batch(chunk.columns()) for chunk in _alignments(batches, lexicon.value))
 
     return id_and_text(docs, id_col, text_col).mapInArrow(describe, _ALIGNMENT).withColumnRenamed("id", id_col)
 
@@ -83,12 +83,12 @@ def link_support(
     are broadcast, at 17 bytes each. Only the links of the other pairs are shuffled, and none of those is a hot key.
     """
     spark = docs.sparkSession
-    texts, sides = id_and_text(docs, id_col, text_col), _broadcast(spark, tokenizers)
-    counts = checkpoint(_pair_counts(texts, sides).select("pair", "count", "best"))
+    texts, lexicon = id_and_text(docs, id_col, text_col), _broadcast(spark, tokenizers)
+    counts = checkpoint(_pair_counts(texts, lexicon).select("pair", "count", "best"))
     is_common = F.col("count") > (counts.agg(F.sum("count")).first()[0] or 0) // common_pairs
     common = spark.sparkContext.broadcast(counts.where(is_common).toArrow())
 
-    look_up = partial(_look_up_links, sides=sides, common=common)
+    look_up = partial(_look_up_links, lexicon=lexicon, common=common)
     aligned = texts.mapInArrow(look_up, f"{_ALIGNMENT}, n_best long, count_sum long, rare array<long>")
     summaries = checkpoint(aligned.select("id", "n_best", "count_sum", "rare", F.struct(*keep).alias("kept")))
     rare = summaries.select("id", F.explode("rare").alias("pair")).join(counts.where(~is_common), "pair")
@@ -98,12 +98,12 @@ def link_support(
 
 
 def _broadcast(spark: SparkSession, tokenizers: tuple[str, str]) -> Broadcast:
-    return broadcast_with_code(spark, [load_vocabulary(path) for path in tokenizers])
+    return broadcast_with_code(spark, Lexicon([load_vocabulary(path) for path in tokenizers]))
 
 
-def _pair_counts(texts: DataFrame, sides: Broadcast) -> DataFrame:
+def _pair_counts(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _alignments(batches, sides.value):
+        for chunk in _alignments(batches, lexicon.value):
             yield pa.record_batch(list(np.unique(chunk.links()[0], return_counts=True)), ["pair", "count"])
 
     totals = texts.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
@@ -176,28 +176,30 @@ def _words(texts: pa.Array, at_words: bool) -> tuple[pa.DictionaryArray, np.ndar
     return pc.dictionary_encode(words), np.searchsorted(cuts, offsets)
 
 
-def _alignments(batches: Iterator[pa.RecordBatch], sides: Sequence[Vocabulary]) -> Iterator[_Alignment]:
+def _alignments(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[_Alignment]:
     for batch in filter(len, batches):
-        words, bounds = _words(batch["text"], all(side.stops_at_words for side in sides))
+        words, bounds = _words(batch["text"], all(side.stops_at_words for side in lexicon.sides))
         kinds, sizes = words.indices.to_numpy(), np.diff(bounds)
-        encoded, exact = zip(*(side.encode(words.dictionary) for side in sides))
-        misspelt = np.flatnonzero(~np.logical_and(*exact)[kinds])
+        encoded, exact = lexicon.encode(words.dictionary)
+        misspelt = np.flatnonzero(~exact[kinds])
         sound = np.diff(np.searchsorted(misspelt, bounds)) == 0
         for rows in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), _CHUNK_BYTES):
             used = kinds[bounds[rows.start] : bounds[rows.stop]][np.repeat(sound[rows], sizes[rows])]
             firsts, tokens = offsets_of(sizes[rows] * sound[rows]), []
-            for by_kind, side in zip(encoded, sides):
+            for by_kind, side in zip(encoded, lexicon.sides):
                 by_word = by_kind.take(used)
                 ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy().astype(np.int64)
                 tokens.append(_Tokens(ids, np.cumsum(side.widths[ids]), offsets[firsts]))
             yield _Alignment(batch["id"][rows], *tokens)
 
 
-def _look_up_links(batches: Iterator[pa.RecordBatch], sides: Broadcast, common: Broadcast) -> Iterator[pa.RecordBatch]:
+def _look_up_links(
+    batches: Iterator[pa.RecordBatch], lexicon: Broadcast, common: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """The alignments, with the totals over the links of common pairs, and the ``rare`` pairs of the other links."""
     index = pd.Index(common.value["pair"].to_numpy())
     counts, best = common.value["count"].to_numpy(), common.value["best"].to_numpy()
-    for chunk in _alignments(batches, sides.value):
+    for chunk in _alignments(batches, lexicon.value):
         pairs, docs = chunk.links()
         places, size = index.get_indexer(pairs), len(chunk.doc_ids)
         found, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)

@@ -2,6 +2,7 @@
 
 import os
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -126,6 +127,37 @@ class PieceVocabulary(Vocabulary):
         ]
 
 
+class Lexicon:
+    """Several vocabularies, and a table of about ``size`` bytes with their tokens for the words that were seen last."""
+
+    def __init__(self, sides: Sequence[Vocabulary], size: int = 48 << 20):
+        self.sides, self.size = sides, size
+        self._recent: list[pa.RecordBatch] = []
+
+    def encode(self, words: pa.Array) -> tuple[list[pa.ListArray], np.ndarray]:
+        """Each side's ids for some distinct words, and whether all sides spell a word exactly."""
+        known, rows = self._take_out(words)
+        new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+        ids, exact = zip(*(side.encode(words.take(new)) for side in self.sides))
+        names = ["word", "exact", *map(str, range(len(ids)))]
+        rows = pa.concat_batches([*rows, pa.record_batch([words.take(new), np.logical_and.reduce(exact), *ids], names)])
+        self._recent = [rows, *filter(len, self._recent)]
+        while sum(part.nbytes for part in self._recent) > self.size:
+            self._recent.pop()
+        exact, *ids = rows.drop_columns("word").take(np.argsort(np.append(known, new))).columns
+        return ids, exact.to_numpy(zero_copy_only=False)
+
+    def _take_out(self, words: pa.Array) -> tuple[np.ndarray, list[pa.RecordBatch]]:
+        """Remove the rows of some words from the table. Returns their places among the words, and the rows."""
+        remembered = pa.chunked_array([part["word"] for part in self._recent], words.type)
+        places, start, rows = pc.index_in(remembered, words).fill_null(-1).to_numpy(), 0, []
+        for number, part in enumerate(self._recent):
+            wanted = places[start : start + len(part)] >= 0
+            rows.append(part.filter(wanted))
+            self._recent[number], start = part.filter(~wanted), start + len(part)
+        return places[places >= 0], rows
+
+
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a local ``.json`` or ``.model`` file. A bare file name is looked for in the folder ``$TOKENIZER_DIR``."""
     kinds = {".json": ByteLevelVocabulary, ".model": PieceVocabulary}

@@ -7,6 +7,7 @@ from functools import cache
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from panelcast.llm import queries
 from panelcast.llm.token_alignment import DEFAULT_TOKENIZERS, align, link_support, pair_counts, terminals
-from panelcast.llm.vocabularies import load_vocabulary
+from panelcast.llm.vocabularies import Lexicon, load_vocabulary
 from tests.llm.support import by_id, documents, prose, sorted_rows
 
 _chance = random.Random(2)
@@ -100,6 +101,15 @@ def test_the_usual_vocabularies_allow_encoding_word_by_word(name):
     assert load_vocabulary(name).stops_at_words
 
 
+def test_remembered_words_keep_their_tokens():
+    lexicon = Lexicon([load_vocabulary(name) for name in DEFAULT_TOKENIZERS], size=3000)
+    for count in [30, 30, 1, 1, 90, 5, 40, 40]:
+        texts = random.Random(count).sample(TEXTS[2:10] + prose(0, 90).split(), count)
+        ids, exact = lexicon.encode(pa.array(dict.fromkeys(f" {text}" for text in texts), pa.large_string()))
+        for text, a, b, sound in zip(dict.fromkeys(texts), *(side.to_pylist() for side in ids), exact, strict=True):
+            assert ([a, b] if sound else [[], []]) == [[token[0] for token in side] for side in plain_tokens(text)]
+
+
 def test_groups_are_those_of_the_whole_texts(spark):
     found = by_id(align(documents(spark, enumerate(TEXTS))))
     for number, text in enumerate(TEXTS):
