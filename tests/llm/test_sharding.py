@@ -1,5 +1,6 @@
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,17 @@ def test_without_tolerance_equal_rows_are_split_exactly(spark):
     assert placed._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1
 
 
+def test_splitters_are_those_of_a_plain_sort_and_running_sum(spark):
+    rng = np.random.default_rng(0)
+    keys, sizes = rng.choice(10**9, 2000, replace=False) - 10**8, rng.lognormal(6, 1.5, 2000).astype(int) + 1
+    below = np.append(0, sizes[keys.argsort()].cumsum())
+    cuts = [np.abs(below - below[-1] * number / 7).argmin() for number in range(1, 7)]
+    parts = enumerate(np.split(np.sort(keys), cuts))
+    expected = [(key, shard, slot) for shard, part in parts for slot, key in enumerate(part)]
+    rows = spark.createDataFrame(zip(keys.tolist(), sizes.tolist()), "key long, size long")
+    assert sorted(sharding.shard(rows, 7, ["key"], "size", tolerance=0).drop("size").collect()) == expected
+
+
 def test_odd_rows_are_all_kept(spark):
     rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "x" * 2_000_000), (5, "é")]
     placed = sharded(documents(spark, rows).withColumns({"shard": F.lit("old"), "slot": F.lit("old")}), ["doc_id"])

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,28 @@ def test_job_cuts_every_document_with_a_long_repeat_and_none_without_a_shorter_o
 
     cut = {key for key, text in checked(queries.repeated_passages(spark, corpus), texts).items() if text != texts[key]}
     assert set() < repeating(50) <= cut <= repeating(8)
+
+
+def test_job_removes_the_right_words(spark, corpus):
+    texts = dict(sorted(spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", "text").collect()))
+    lines = {key: [tuple(line.lower().split()) for line in text.split("\n")] for key, text in texts.items()}
+    sharing = Counter(line for page in lines.values() for line in set(page))
+
+    def later_words(units):
+        first = {}
+        later = (place for place in units if first.setdefault(place[2], place) != place)
+        return {(key, start + offset) for key, start, unit in later for offset in range(len(unit))}
+
+    def windows(size):
+        pages = ((key, text.lower().split()) for key, text in texts.items())
+        return ((key, at, tuple(page[at : at + size])) for key, page in pages for at in range(len(page) - size + 1))
+
+    placed = [(key, *line) for key, page in lines.items() for line in zip(accumulate(map(len, page), initial=0), page)]
+    certain = (line for line in placed if len(line[2]) >= 30 or sharing[line[2]] >= 10)
+    removed = {
+        (key, place)
+        for key, row in by_id(queries.repeated_passages(spark, corpus)).items()
+        for place, word in enumerate(re.finditer(r"\S+", texts[key]))
+        if any(start <= word.start() < end for start, end in row.removed)
+    }
+    assert later_words(windows(50)) | later_words(certain) <= removed <= later_words(windows(30)) | later_words(placed)
