@@ -12,15 +12,17 @@ from panelcast.functions.frequencies import frequency
 from panelcast.models.autoregression import checked_lags
 from panelcast.models.forecast import forecast_linear
 from panelcast.operators import packed
+from panelcast.operators.autocorrelation import flat_band
 from panelcast.operators.resample import aggregate_periods
 from panelcast.operators.trend import smoothing_for
 from panelcast.plans import inputs
 from panelcast.plans.inputs import READING_ORDER, SITE
 from panelcast.plans.outputs import Outputs
-from panelcast.segmented import backtest, custom, smoothing, trend
+from panelcast.segmented import backtest, custom, decompose, holt_fit, smoothing, trend
 from panelcast.segmented.autocorrelation import correlogram
 from panelcast.segmented.regression import LagFactors
 from panelcast.segmented.series import LongSeries
+from panelcast.segmented.stationarity import kpss_tests
 from panelcast.workspace import checkpoint
 
 
@@ -74,6 +76,22 @@ def long_series_lag_selection(spark: SparkSession, data_dir: str, max_lag: int =
     return LagFactors.of(sites.at_least(3 * max_lag), ["vehicles"], max_lag).select_lags("vehicles", max_lag)
 
 
+def long_series_pacf(spark: SparkSession, data_dir: str, max_lag: int = 24) -> DataFrame:
+    """What each of a site's last 24 readings tells of the next one beyond the nearer ones, over all its readings.
+
+    ``significant`` lags lie outside the 95% ``band``. Sites with under three times ``max_lag`` readings are left out.
+    """
+    sites = _sequences(inputs.usable_deliveries(spark, data_dir).drop("received_at"), "vehicles")
+    lags = LagFactors.of(sites.at_least(3 * max_lag), ["vehicles"], max_lag).pacf("vehicles", max_lag)
+    return lags.withColumn("band", flat_band(0.95)).withColumn("significant", F.abs("pacf") > F.col("band"))
+
+
+def long_series_differencing(spark: SparkSession, data_dir: str, max_d: int = 2) -> DataFrame:
+    """Run the KPSS test on each site's readings and their differences, and mark the fewest differences that pass."""
+    sites = _sequences(inputs.usable_deliveries(spark, data_dir).drop("received_at"), "vehicles")
+    return kpss_tests(sites, "vehicles", max_d)
+
+
 def long_series_causality(spark: SparkSession, data_dir: str, max_lag: int = 3) -> DataFrame:
     """Test over each site's readings whether its traffic helps to predict how late they are delivered."""
     microseconds = frequency("U")
@@ -96,6 +114,19 @@ def long_series_trend(spark: SparkSession, data_dir: str, alpha: float = 0.7, be
     return readings.select("reading_id", "site_id", "counted_at", "trend", "cycle", *holt)
 
 
+def long_series_holt_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = 12, passes: int = 4
+) -> DataFrame:
+    """Fit Holt's weights and start state to all of each site's readings, and forecast the next ones with intervals.
+
+    The ``models`` are stored. Sites with fewer than five readings are left out.
+    """
+    outputs = Outputs(spark, "long_series_holt_forecast", output_dir)
+    sites = _sequences(inputs.usable_deliveries(spark, data_dir).drop("received_at"), "vehicles")
+    models = outputs.publish("models", holt_fit.fit(sites, "vehicles", passes=passes))
+    return holt_fit.forecast(models, SITE, horizon).drop("period")
+
+
 def _network_totals(spark: SparkSession, data_dir: str, freq: str) -> LongSeries:
     readings = inputs.traffic_readings(spark, data_dir)
     totals = aggregate_periods(readings, [], "counted_at", freq, {"value": F.sum("vehicles")})
@@ -117,6 +148,13 @@ def network_expected_traffic(
     return smoothed.to_rows().select(frequency(freq).label("period").alias("period_start"), *shown)
 
 
+def network_daily_pattern(spark: SparkSession, data_dir: str, freq: str = "5T", season: int = 288) -> DataFrame:
+    """Split the whole network's traffic per five minutes into a trend, the pattern of the day and a residual."""
+    parts = decompose.classical(_network_totals(spark, data_dir, freq), "value", season)
+    shown = named(period_start=frequency(freq).label("period"), vehicles=F.col("value"))
+    return parts.select(*shown, "trend", "seasonal", "residual")
+
+
 def network_minute_correlogram(spark: SparkSession, data_dir: str, max_lag: int = 7 * 24 * 60) -> DataFrame:
     """The autocorrelation of all sites' traffic per minute over a week of lags, which shows the network's rhythms."""
     return correlogram(_network_totals(spark, data_dir, "T"), "value", max_lag)

@@ -172,6 +172,21 @@ class LagFactors:
         trials = causality.granger_trials(self._read(gains, "_gains array<double>"), max_lag)
         return causality.with_granger_tests(trials, F.get("_gains", F.col("lag_no") - 1)).drop("_gains")
 
+    def pacf(self, value: str, max_lag: int) -> DataFrame:
+        """The results of :func:`panelcast.operators.autocorrelation.regression_pacf`, one row per ``lag_no``."""
+        channel = self.channels.index(value)
+
+        def last_slope(factor: _Factor, order: int) -> float:
+            wanted = [*range(1, order + 1), 0]
+            fit = factor.regress(order, lambda lagged: [lagged[channel, wanted]], factor.sizes[channel])
+            return fit.triangle[-2, -1] / fit.triangle[-2, -2]
+
+        def by_lag(factor: _Factor) -> tuple[list[tuple]]:
+            return ([(lag, max(factor.n - lag, 0), last_slope(factor, lag)) for lag in range(1, max_lag + 1)],)
+
+        lags = self._read(by_lag, "_lags array<struct<lag_no: int, nobs: long, pacf: double>>")
+        return lags.select("*", F.inline("_lags")).drop("_lags")
+
     def select_lags(self, value: str, max_lag: int, criterion: str = "bic") -> DataFrame:
         """The best subset of the lags 1..``max_lag``; see :func:`panelcast.models.lag_search.search_lags`."""
         channel = self.channels.index(value)

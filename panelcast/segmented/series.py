@@ -189,8 +189,11 @@ class LongSeries:
 
     def with_totals(self, **aggregates: Column) -> "LongSeries":
         """Let every segment know some ``aggregates`` over the arrays of its whole series."""
-        totals = self.pieces.groupBy(SERIES).agg(*named(**aggregates))
-        return replace(self, extents=self.extents.join(totals, SERIES))
+        return self.with_facts(self.pieces.groupBy(SERIES).agg(*named(**aggregates)))
+
+    def with_facts(self, facts: DataFrame) -> "LongSeries":
+        """Let every segment know its ``SERIES``' one row of ``facts``. Series without one are left out."""
+        return replace(self, extents=self.extents.join(facts, SERIES))
 
     def segments(self, lookback: int = 0, min_size: int = 1) -> Segments:
         """Cut each series at fixed positions, so that no result depends on how its rows were partitioned."""

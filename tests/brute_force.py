@@ -290,3 +290,15 @@ def rmse(actual, predicted):
 
 def months_after(y, count):
     return pd.date_range(y.index[-1], periods=count + 1, freq="MS")[1:]
+
+
+def holt_from_best_start(y, alpha, beta):
+    """Holt's least sum of squared errors with these weights, its start level and slope, and the last of both."""
+    level, slope, one = np.eye(3)
+    errors = []
+    for value in y:
+        errors.append(value * one - level - slope)
+        level, slope = level + slope + alpha * errors[-1], slope + alpha * beta * errors[-1]
+    errors = np.array(errors)
+    start = np.append(np.linalg.lstsq(errors[:, :2], -errors[:, 2])[0], 1)
+    return np.sum((errors @ start) ** 2), *start[:2], level @ start, slope @ start

@@ -209,3 +209,31 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for name in ("traffic_counts", "monthly_series"):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_long_series_holt_forecast(tables, tmp_path):
+    actual = tables.run(readings.long_series_holt_forecast, output_dir=str(tmp_path))
+    models = pd.read_parquet(tmp_path / "models").set_index("site_id")
+    counts = {site: group.vehicles.to_numpy() for site, group in sites(tables).items()}
+    assert sorted(models.index) == [site for site, y in counts.items() if len(y) >= 5]
+    expected = []
+    for site, model in models.iterrows():
+        y = counts[site]
+        sse, _, _, level, slope = brute_force.holt_from_best_start(y, model.alpha, model.beta)
+        assert model.sse == pytest.approx(sse, abs=1e-7)
+        rivals = (brute_force.holt_from_best_start(y, *weights)[0] for weights in [(0, 0), (1, 0), (0.7, 0.1)])
+        assert sse <= min(rivals) * (1 + 1e-9) + 1e-7
+        expected += [(site, step, level + step * slope) for step in range(1, 13)]
+    assert_rows(actual[["site_id", "step", "forecast"]], expected, atol=1e-7)
+    assert actual.forecast.between(actual.lower, actual.upper).all()
+
+
+def test_long_series_pacf(tables):
+    expected = []
+    for site, group in sites(tables).items():
+        y = group.vehicles.to_numpy()
+        for lag in range(1, 25) if len(y) >= 72 else ():
+            fit = brute_force.autoregression(y, range(1, lag + 1))
+            pacf, band = fit and fit.coefficients[-1], brute_force.Z / math.sqrt(len(y))
+            expected.append((site, len(y), lag, len(y) - lag, pacf, band, fit and abs(pacf) > band))
+    assert_rows(tables.run(readings.long_series_pacf), expected, ["site_id", "lag_no"], atol=1e-7)

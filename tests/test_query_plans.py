@@ -13,7 +13,7 @@ from panelcast.plans.sql import statements
 from tests.support import as_series, plan_of
 
 CUSTOM_FUNCTIONS = {"resample_custom_aggregate", "series_custom_transform", "long_series_user_functions"}
-ON_SEGMENTS = {"long_series_trend", "network_minute_correlogram"}
+ON_SEGMENTS = {"long_series_differencing", "long_series_trend", "network_daily_pattern", "network_minute_correlogram"}
 WITHOUT_PYTHON = sorted(
     {name for name in statements() if not name.startswith("stream_")} - CUSTOM_FUNCTIONS - ON_SEGMENTS
     | {"autocorrelation", "detrend_polynomial", "peak_hour_uplift_test", "smoothing_comparison"}

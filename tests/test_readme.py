@@ -19,4 +19,5 @@ def test_the_example_runs(built):
 def test_the_example_for_long_series_runs(built):
     names = run_example(1, readings=traffic_readings(built.spark, built.folder))
     results = ("unit_roots", "best_lags", "forecasts", "predictions", "rhythms", "trends")
+    results += ("differences", "parts", "outlook")
     assert all(names[result].collect() for result in results)
