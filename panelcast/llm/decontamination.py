@@ -53,6 +53,7 @@ _MATCH_SCHEMA = pa.schema(
         "score": pa.float64(),
         "question_overlap": pa.float64(),
         "answer_overlap": pa.float64(),
+        "retrieved_by": pa.string(),
     }
 )
 
@@ -103,6 +104,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and leaked item: the ids, ``score``, ``question_overlap`` and ``answer_overlap``.
 
+    ``retrieved_by`` follows: ``bm25`` if a passage reached the rule's ``min_score``, and ``ngrams`` if only the index
+    of questions and answers found the item.
+
     An overlap is null if that part has no words. A shard of the index holds at most ``shard_words`` words plus one
     item, at about 80 bytes a word; results do not depend on it. Null and empty texts match nothing, on either side.
     Repeated rows count once. Documents without an id are left out, but items without one are searched.
@@ -249,7 +253,8 @@ class _Shard:
         vocabulary, terms = np.unique(hashes.view(np.uint64), return_inverse=True)
         self.vocabulary = Index(vocabulary)
         impacts = np.ceil(weights / np.bincount(entries, weights)[entries] * FULL_SCORE).astype(np.int64)
-        self.index = BlockMaxIndex(terms, entries, impacts, max(1, int(rule.min_score * FULL_SCORE)))
+        self.threshold = max(1, int(rule.min_score * FULL_SCORE))
+        self.index = BlockMaxIndex(terms, entries, impacts, self.threshold)
         self.parts = _PartIndex(self.words, self.bounds, self.asked, rule)
 
     def leaks(self, chunk: pa.RecordBatch) -> Iterator[dict]:
@@ -260,7 +265,7 @@ class _Shard:
             overlaps = self._verify(item, hashes[words.bounds[text] : words.bounds[text + 1]], np.array(starts))
             if overlaps:
                 found = chunk["id"][text].as_py(), self.item_ids[item], min(1.0, max(scores) / FULL_SCORE), *overlaps
-                yield dict(zip(_MATCH_SCHEMA.names, found))
+                yield dict(zip(_MATCH_SCHEMA.names, (*found, "bm25" if max(scores) >= self.threshold else "ngrams")))
 
     def _retrieve(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int]]]:
         """For each text and retrieved item, the first word and the score of the passages that retrieved it."""

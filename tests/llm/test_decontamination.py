@@ -63,7 +63,7 @@ def test_planted_leaks_are_found_and_lookalikes_are_not(spark):
         10: f"{prose('before', 33)} {item(21)}",
         11: prose("clean", 3000),
     }
-    found = find_leaks(documents(spark, texts), quiz(spark)).drop("score")
+    found = find_leaks(documents(spark, texts), quiz(spark)).drop("score", "retrieved_by")
     expected = [(1, 1, 1, 1), (2, 2, 1, 1), (3, 3, 29 / 30, 1), (4, 4, 1, 0), (5, 5, 1, 1), (5, 6, 1, 1)]
     expected += [(9, 20, 1, 1), (10, 21, 1, 1), *((key, 0, 1, 1) for key in texts if key >= 100)]
     assert sorted_rows(found) == expected
@@ -94,13 +94,15 @@ def test_leaks_are_those_of_verifying_every_item(spark, rule):
             expected.append((key, number, *(count / length if length else None for count, length in counts)))
     listed = benchmark(spark, [(number, *map(" ".join, item)) for number, item in enumerate(items)])
     found = find_leaks(documents(spark, enumerate(map(" ".join, pages))), listed, rule=rule)
-    assert sorted_rows(found.drop("score")) == expected
+    assert sorted_rows(found.drop("score", "retrieved_by")) == expected
+    ways = {(row.retrieved_by, row.score >= rule.min_score) for row in found.collect()}
+    assert ways == {("bm25", True), ("ngrams", False)}
 
 
 def test_a_leak_below_the_threshold_has_its_true_score(spark):
     question, answer = (" ".join(f"{letter}{place}" for place in range(n)) for letter, n in (("q", 15), ("a", 45)))
     found = find_leaks(documents(spark, {1: question}), benchmark(spark, [(7, question, answer)]))
-    assert sorted_rows(found) == [(1, 7, pytest.approx(0.25, abs=1e-4), 1, 0)]
+    assert sorted_rows(found) == [(1, 7, pytest.approx(0.25, abs=1e-4), 1, 0, "ngrams")]
 
 
 @pytest.mark.parametrize("shard_words", [1_000_000, 40], ids=["one shard", "three shards"])
