@@ -49,7 +49,7 @@ def remove_repeats(
     window_words: int | None = None,
     common_docs: int | None = None,
 ) -> DataFrame:
-    """One row per document: its id, the ``text`` that remains, the ``removed`` spans and ``removed_chars``.
+    """One row per document: its id, the ``text`` that remains, the ``removed`` spans, ``removed_chars``, ``reasons``.
 
     ``unit`` is ``line`` or ``paragraph`` (up to a blank line). Units are equal if their words are, whatever the case
     and spacing. The occurrence that stays is the first by the numeric ``rank_col`` (nulls last), then id, then
@@ -58,6 +58,7 @@ def remove_repeats(
     excluded. It includes the white space on one side, so that no line is left blank or joined to another.
 
     With ``common_docs``, the repeats of a unit that so many documents share are removed however short they are.
+    ``reasons`` says of each span whether it went as a long enough ``repeat``, or only as such ``boilerplate``.
 
     With ``passage_words``, every repeated passage of that many words is also found inside lines, and removed from its
     first word to its last. It is found by windows of ``window_words``, by default three fifths of its length. A shorter
@@ -88,7 +89,8 @@ def remove_repeats(
         units = texts.join(_matches(units), "id").mapInArrow(partial(_extend_seeds, **sizes), _UNIT_FIELDS)
     cleaned = texts.join(_matches(units), "id", "left").mapInArrow(
         partial(_cut_repeats, **limits),
-        "id long, text string, removed array<struct<start: long, end: long>>, removed_chars long",
+        "id long, text string, removed array<struct<start: long, end: long>>, removed_chars long, "
+        "reasons array<string>",
     )
     return cleaned.withColumnRenamed("id", id_col)
 
@@ -257,8 +259,11 @@ def _merged(texts: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> tuple[np
 
 def _removed_spans(
     words: Words, repeats: pa.ListArray, min_words: int, common_docs: int | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge each text's repeats that are common or in a long enough run. Returns each span's text, start and end."""
+) -> tuple[np.ndarray, ...]:
+    """Merge each text's repeats that are common or in a long enough run.
+
+    Returns each span's text, start and end, and whether it is such a run.
+    """
     texts, units = repeats.value_parent_indices().to_numpy(), repeats.flatten()
     firsts = units.field("first").to_numpy() + words.bounds[texts]
     ends = firsts + units.field("words").to_numpy()
@@ -276,14 +281,14 @@ def _removed_spans(
     takes_before = breaks[firsts] < breaks[ends]
     starts = np.where(takes_before | at_start | at_end, before, words.starts[firsts])
     stops = np.where(~takes_before | at_start | at_end, after, words.ends[ends - 1])
-    return texts, starts - words.text_starts[texts], stops - words.text_starts[texts]
+    return texts, starts - words.text_starts[texts], stops - words.text_starts[texts], ends - firsts >= min_words
 
 
 def _cut_repeats(batches: Iterator[pa.RecordBatch], **limits) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         affected = np.flatnonzero(chunk["matches"].is_valid())
         words = split_words(chunk["text"].take(affected))
-        which, starts, ends = _removed_spans(words, chunk["matches"].take(affected), **limits)
+        which, starts, ends, long_enough = _removed_spans(words, chunk["matches"].take(affected), **limits)
         rows, texts = affected[which], chunk["text"].to_pylist()
         counts = np.bincount(rows, minlength=len(chunk))
         for first in run_starts(rows):
@@ -296,5 +301,6 @@ def _cut_repeats(batches: Iterator[pa.RecordBatch], **limits) -> Iterator[pa.Rec
                 "text": pa.array(texts, pa.string()),
                 "removed": list_array(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), counts),
                 "removed_chars": np.bincount(rows, ends - starts, len(chunk)).astype(np.int64),
+                "reasons": list_array(pc.if_else(long_enough, "repeat", "boilerplate"), counts),
             }
         )

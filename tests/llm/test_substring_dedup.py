@@ -72,6 +72,17 @@ def test_short_lines_go_if_many_documents_share_them(spark, partitions, passage_
     assert checked(result, texts) == {key: page(key) if key else texts[0] for key in texts}
 
 
+def test_each_span_says_why_it_went(spark):
+    texts = {1: "menu\na b\nc d", 2: "menu\nnew\na b\nc d", 3: "menu\na b\nc d\nlast", 4: "a b\nother"}
+    rows = by_id(remove_repeats(documents(spark, texts), min_words=4, common_docs=3))
+    assert {key: (row.text, row.reasons) for key, row in rows.items()} == {
+        1: (texts[1], []),
+        2: ("new", ["boilerplate", "repeat"]),
+        3: ("last", ["repeat"]),
+        4: ("other", ["boilerplate"]),
+    }
+
+
 def test_windows_do_not_shrink_with_min_words(spark):
     phrase = prose("phrase", 29)
     lines = {key: f"{prose(key, 40)} {phrase} {prose(-key - 0.5, 40)}" for key in range(10)}
