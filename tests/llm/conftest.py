@@ -1,9 +1,11 @@
 import pytest
 
+from tests.conftest import BUILT
 from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
-def corpus():
-    """The folder of the smallest stored corpus."""
-    return data_folder("sf0.001")
+def corpus(request):
+    """The folder of a stored corpus: the first that ``--tables`` names, or else the smallest."""
+    named = request.config.getoption("tables", None) or []
+    return data_folder(next((name for name in named if name != BUILT), "sf0.001"))

@@ -1,5 +1,6 @@
 import pytest
 
+import corpus_pipeline
 from panelcast.llm import queries
 from tests.llm.support import sorted_rows
 
@@ -15,13 +16,32 @@ SHUFFLING_JOBS = [
     queries.benchmark_leaks,
     queries.aligned_tokens,
     queries.near_duplicate_components,
+    queries.toxicity_scores,
 ]
 
 
+def lose_shuffle_output(spark):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 @pytest.mark.parametrize("job", SHUFFLING_JOBS)
 def test_results_survive_the_loss_of_all_shuffle_output(spark, corpus, job):
     result = job(spark, corpus)
     before = sorted_rows(result)
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    lose_shuffle_output(spark)
     assert sorted_rows(result) == before
+
+
+def test_the_pipeline_survives_that_loss_within_every_stage(spark, corpus, monkeypatch):
+    def interrupted(stage):
+        def run(*arguments):
+            unwritten = stage(*arguments)
+            lose_shuffle_output(spark)
+            return unwritten
+
+        return run
+
+    expected = sorted_rows(corpus_pipeline.run(spark, corpus))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, interrupted(each)) for name, each in corpus_pipeline.STAGES])
+    assert sorted_rows(corpus_pipeline.run(spark, corpus)) == expected
