@@ -5,6 +5,7 @@ their best values.
 """
 
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ _LARGEST_GROWTH = 1e3
 # The price of a unit of autoregressive variance. It is felt only within about a millionth of a unit root,
 # where a search would otherwise drift on until it jams in floating-point noise.
 _BARRIER = 1e-8
+# Up to this many delays, multiplying all pairs of columns is quicker than sharing their sums.
+_FEW_DELAYS = 6
 
 
 class Likelihood(NamedTuple):
@@ -61,9 +64,50 @@ def conditional(
     return Likelihood(cost, penalty, variance, mean, long_run / lengths, lambda: shocks[:, 0], gradient)
 
 
-def _cross_products(
-    ar: LagPolynomial, x: np.ndarray, delays: int, inside: np.ndarray | float
-) -> tuple[np.ndarray, Callable]:
+def _gram(x: np.ndarray) -> np.ndarray:
+    return np.einsum("tis,tjs->ijs", x, x)
+
+
+def _delayed_gram(x: np.ndarray, delays: int, ends: np.ndarray) -> np.ndarray:
+    """Cross products, before each series' end, of the first column at each of ``delays`` and of the other columns.
+
+    Two delays that are equally far apart share their sum up to its last terms, so time is passed once per distance.
+    """
+    steps, lags, first = np.arange(len(x))[:, None, None], np.arange(delays), lagged(x[:, 0], delays)
+    others = x[:, 1:] * (steps < ends)
+    shared = np.einsum("tis,tjs->ijs", first, np.concatenate([x[:, :1] * (steps < ends - delays), others], axis=1))
+    last = np.take_along_axis(first, ends - delays + lags[:, None, None], axis=0)
+    sums = np.cumsum(np.concatenate([shared[None, :, 0], last * last[:, :1]]), axis=0)
+    products = np.empty((delays + others.shape[1],) * 2 + (len(ends),))
+    products[:delays, :delays] = sums[delays - np.minimum(lags[:, None], lags), np.abs(lags[:, None] - lags)]
+    products[:delays, delays:] = shared[:, 1:]
+    products[delays:, :delays] = shared[:, 1:].swapaxes(0, 1)
+    products[delays:, delays:] = _gram(others)
+    return products
+
+
+def _corner(ar: LagPolynomial) -> np.ndarray:
+    return lagged(ar.coefficients[:0:-1], ar.order)[::-1]
+
+
+def _precision(ar: LagPolynomial) -> tuple[np.ndarray, Callable]:
+    """The inverse covariance of the pure autoregression's first ``ar.order`` values, and its reverse derivative."""
+    p = ar.order
+    leading, corner = np.ascontiguousarray(lagged(ar.coefficients[:p], p)), np.ascontiguousarray(_corner(ar))
+
+    def reverse(weights: np.ndarray) -> np.ndarray:
+        """The gradient of ``trace(weights @ precision) / 2`` by the coefficients."""
+        by_leading, by_corner = (np.einsum("tis,ijs->tjs", each, weights) for each in (leading, corner))
+        gained, lost = np.zeros((2, *ar.coefficients.shape))
+        for k in range(p):
+            gained[: p - k] += by_leading[k:, k]
+            lost[k + 1 :] += by_corner[k, : p - k]
+        return gained - lost
+
+    return _gram(leading) - _gram(corner), reverse
+
+
+def _cross_products(ar: LagPolynomial, x: np.ndarray, delays: int, ends: np.ndarray) -> tuple[np.ndarray, Callable]:
     """``X'PX``, where P is the inverse covariance of the pure autoregression, and its reverse derivative.
 
     X holds the first column of ``x`` delayed by 0..``delays - 1`` steps, then the other columns. P is the
@@ -79,16 +123,21 @@ def _cross_products(
             result[: len(columns) - delay, 0] += columns[delay:, delay]
         return result
 
-    filtered = widen(ar.multiply(x))
-    filtered *= inside
-    early = widen(x[: ar.order])
-    corner = lagged(ar.coefficients[:0:-1], ar.order)[::-1]
+    multiplied = ar.multiply(x)
+
+    @cache
+    def filtered() -> np.ndarray:
+        columns = widen(multiplied)
+        columns[ends.min() :] *= np.arange(ends.min(), len(x))[:, None, None] < ends
+        return columns
+
+    early, corner = widen(x[: ar.order]), _corner(ar)
     excess = np.einsum("tks,kcs->tcs", corner, early)
-    products = np.einsum("tis,tjs->ijs", filtered, filtered) - np.einsum("tis,tjs->ijs", excess, excess)
+    products = (_gram(filtered()) if delays <= _FEW_DELAYS else _delayed_gram(multiplied, delays, ends)) - _gram(excess)
 
     def reverse(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of ``trace(weights @ products) / 2`` by the coefficients and by ``x``."""
-        by_filtered = narrow(np.einsum("tis,ijs->tjs", filtered, weights))
+        by_filtered = narrow(np.einsum("tis,ijs->tjs", filtered(), weights))
         by_excess = np.einsum("tis,ijs->tjs", excess, weights)
         by_ar = correlate(by_filtered, x, ar.order + 1)
         by_x = ar.multiply(by_filtered[::-1])[::-1]
@@ -121,29 +170,31 @@ def exact(
     Dividing ``w`` by the moving average leaves a pure autoregression, but for the unknown values before
     the first. They enter linearly and are integrated out by a small regression, which also fits the mean.
     """
-    p, q = ar.order, ma.order
-    # Three columns, which start q steps early: a unit of the unknown values, a unit of the mean, and the data.
-    inputs = np.zeros((max(q + len(w), p), 3, len(lengths)))
+    p, q, any_mean = ar.order, ma.order, with_mean.any()
+    # The columns start q steps early: a unit of the unknown values, a unit of the mean if there is any, and the data.
+    inputs = np.zeros((max(q + len(w), p), 2 + any_mean, len(lengths)))
     inputs[0, 0] = 1.0
-    inputs[q:, 1] = with_mean
-    inputs[q : q + len(w), 2] = w
-    inside = (np.arange(len(inputs))[:, None, None] < lengths + q).astype(float)
-    x = np.where(inside, ma.divide(inputs), 0.0)
-    products, reverse = _cross_products(ar, x, q, inside)
-    precision, reverse_precision = _cross_products(ar, inputs[:p, :1], p, 1.0)
+    inputs[q:, 1:-1] = with_mean
+    inputs[q : q + len(w), -1] = w
+    x = np.where(np.arange(len(inputs))[:, None, None] < lengths + q, ma.divide(inputs), 0.0)
+    products, reverse = _cross_products(ar, x, q, lengths + q)
+    precision, reverse_precision = _precision(ar)
 
     # Sweeping out the unknowns and then the mean gives both log-determinants and the least squares.
     of_unknowns = _sweep(products, range(q))
     of_process = -_sweep(precision, range(p))
     unknowns_covariance = -products[:q, :q]
-    products[q, q] += ~with_mean
-    _sweep(products, range(q, q + 1))
+    mean, mean_share = np.zeros(len(lengths)), 1.0
+    if any_mean:
+        products[q, q] += ~with_mean
+        _sweep(products, range(q, q + 1))
+        mean, mean_share = products[-1, q], -products[q, q]
     squares = products[-1, -1]
     residual = np.concatenate([-products[-1, :-1], np.ones((1, len(lengths)))])
     variance = squares / lengths
 
     def shocks() -> np.ndarray:
-        completed = np.concatenate([residual[:q], w + residual[q]])[:, None]
+        completed = np.concatenate([residual[:q], w - mean])[:, None]
         return ar.multiply(ma.divide(completed))[q:, 0]
 
     def gradient() -> tuple[np.ndarray, np.ndarray]:
@@ -151,12 +202,12 @@ def exact(
         weights[:q, :q] += unknowns_covariance / lengths
         by_ar, by_x = reverse(weights)
         barrier = 2 * _BARRIER * precision[:, :1] * precision[:1]
-        by_ar += reverse_precision((precision - barrier) / lengths)[0]
+        by_ar += reverse_precision((precision - barrier) / lengths)
         return by_ar, -correlate(ma.divide_backward(by_x), x, q + 1)
 
     cost = (np.log(variance) + (of_unknowns + of_process) / lengths) / 2
     penalty = _instability(x[:, 0]) - _BARRIER * precision[:1, :1].sum(axis=(0, 1)) / lengths
-    return Likelihood(cost, penalty, variance, -residual[q], -products[q, q] * variance, shocks, gradient)
+    return Likelihood(cost, penalty, variance, mean, mean_share * variance, shocks, gradient)
 
 
 def innovations(ar: LagPolynomial, ma: LagPolynomial, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

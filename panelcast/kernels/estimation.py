@@ -328,6 +328,7 @@ def _by_shape(
     A model's result is the same to the last digit in whichever batch it arrives. Padding its orders does
     change the rounding of the exact likelihood, so there the padded shape follows from its own order alone.
     """
+    ragged.keep_work_memory()
     orders = orders.flat.reshape(len(w), -1)
     enough = w.lengths - how.skipped_shocks(orders, season) > orders.sum(axis=1)
     enough &= w.lengths > _ar_lags(orders, season)

@@ -81,6 +81,14 @@ class Ragged:
         return pa.ListArray.from_arrays(offsets, numbers(self.flat))
 
 
+def keep_work_memory() -> None:
+    """Let this process reuse the memory of freed work arrays, instead of asking the system for it at every tile.
+
+    The GNU allocator keeps twice the largest block below 32 MB that it has freed. This one is never touched.
+    """
+    np.empty(30 * 2**20, np.uint8)
+
+
 def numbers(values: np.ndarray) -> pa.Array:
     """A double column in which values that are not finite are NULL."""
     return pa.array(values, pa.float64(), mask=~np.isfinite(values))

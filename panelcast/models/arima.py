@@ -72,6 +72,17 @@ def with_orders(series: DataFrame, keys: Sequence[str], orders: Sequence[Order])
     return spread(rows.select(*series.columns, "order_no", "_order.*"), *keys, "order_no")
 
 
+def spread_by_order(fits: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Deal rows with order columns evenly into ``tasks`` that hold as few orders as possible, the dearest first.
+
+    The fits of one order in a batch descend together, and a step costs nearly as much for two of them as for a hundred.
+    Hashing would make every task pay for the steps of every order. The more the orders differ in cost, the more
+    tasks each core needs for all to finish together. ``fits`` are read twice.
+    """
+    order = [F.desc(name) for name in ("sq", "sp", "q", "p", "with_mean", "n")]
+    return fits.repartitionByRange(tasks, *order, *keys).sortWithinPartitions(*order)
+
+
 def _differencing_lags(season: int) -> Column:
     return F.concat(F.array_repeat(F.lit(1), F.col("d")), F.array_repeat(F.lit(season), F.col("sd")))
 

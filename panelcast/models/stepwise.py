@@ -17,10 +17,12 @@ from panelcast.functions.columns import bind, record
 from panelcast.models import arima
 from panelcast.models.arima import Estimator
 from panelcast.operators.stationarity import kpss_differences, seasonal_differences
-from panelcast.workspace import checkpoint, spread
+from panelcast.workspace import checkpoint
 
 _ORDERS = ("p", "q", "sp", "sq")
 _CHOICE = (*_ORDERS, "with_mean")
+# Nearly an Arrow batch, so that a task seldom has to start its descents again for a small remainder.
+FITS_PER_TASK = 8000
 
 # Changes to (p, q, sp, sq), then 1 to add or drop the mean. The first models are changes to an empty one.
 _FIRST_MOVES = [(0, 0, 0, 0, 0), (1, 0, 1, 0, 0), (0, 1, 0, 1, 0), (1, 1, 0, 0, 0), (0, 0, 0, 0, 1)]
@@ -50,8 +52,12 @@ def _reachable(origin: Column, moves: list[tuple], limits: Sequence[int]) -> Col
     return F.array_distinct(F.transform(F.from_json(F.lit(json.dumps(moves)), "array<array<int>>"), moved))
 
 
-def _fit_pending(state: DataFrame, keys: Sequence[str], season: int, how: Estimator) -> DataFrame:
-    """Fit every ``pending`` choice, and add each series' ``_new`` results and the ``_leader`` among them.
+def _count_pending(state: DataFrame) -> int:
+    return state.agg(F.sum(F.size("pending"))).first()[0] or 0
+
+
+def _fit_pending(state: DataFrame, count: int, keys: Sequence[str], season: int, how: Estimator) -> DataFrame:
+    """Fit all ``count`` ``pending`` choices, and add each series' ``_new`` results and the ``_leader`` among them.
 
     The state rides along with a series' first choice. Joining it back instead would make Spark square its
     size estimate in every pass, until the number itself becomes too long to compute with.
@@ -59,7 +65,8 @@ def _fit_pending(state: DataFrame, keys: Sequence[str], season: int, how: Estima
     series = [*keys, "start", "n", "values", "d", "sd"]
     choices = state.select("*", F.posexplode("pending").alias("_number", "_choice"))
     rider = F.when(F.col("_number") == 0, F.struct(*state.columns)).alias("_state")
-    models = arima.fit(spread(choices.select(*series, "_choice.*", rider), *keys, *_CHOICE), season, how)
+    tasks = max(state.sparkSession.sparkContext.defaultParallelism, -(-count // FITS_PER_TASK))
+    models = arima.fit(arima.spread_by_order(choices.select(*series, "_choice.*", rider), keys, tasks), season, how)
     model = F.struct(*(name for name in models.columns if name not in (*series, "_state")))
     results = models.groupBy(*keys).agg(
         F.first("_state", ignorenulls=True).alias("_state"),
@@ -108,10 +115,12 @@ def auto_arima(
     series = bind(series, _adjusted=arrays.differences("values", F.array_repeat(F.lit(season), F.col("sd"))))
     series = bind(series, d=kpss_differences("_adjusted")).drop("_adjusted")
     empty = record(**dict.fromkeys(_ORDERS, 0), with_mean=_may_have_mean())
-    searching = series.withColumn("pending", _reachable(empty, [(start_p, start_q, 0, 0, 0), *_FIRST_MOVES], limits))
-    finished = []
-    while not finished or not searching.isEmpty():
-        state = checkpoint(_advance(_fit_pending(searching, keys, season, how), limits))
+    first = _reachable(empty, [(start_p, start_q, 0, 0, 0), *_FIRST_MOVES], limits)
+    searching = checkpoint(series.withColumn("pending", first))
+    finished, count = [], _count_pending(searching)
+    while not finished or count:
+        state = checkpoint(_advance(_fit_pending(searching, count, keys, season, how), limits))
         finished.append(state.where("finished"))
         searching = state.where(~F.col("finished"))
+        count = _count_pending(searching)
     return functools.reduce(DataFrame.unionByName, finished).select(*series.columns, "best.*", "tried")

@@ -16,7 +16,7 @@ from panelcast.plans import inputs
 from panelcast.plans.arima import SEASONAL_SEARCH, THOROUGH_SEASONAL
 from panelcast.plans.inputs import SERIES, at_least
 from panelcast.plans.outputs import Outputs
-from panelcast.workspace import checkpoint, spread
+from panelcast.workspace import checkpoint, spread, task_count
 
 _SIGNIFICANCE = ("term", "estimate", "std_error", "z", "p_value", "lower_bound", "upper_bound")
 _CRITERIA = ("loglik", "aic", "bic", "hqic")
@@ -76,10 +76,11 @@ def auto_arima_summary(
 
     season = monthly_season or 1
     chosen = chosen.select(*keys, "start", "n", "values", *ORDER_COLUMNS)
-    chosen = packed.screen(chosen, no_noise=arima.leaves_no_noise(season))
+    chosen = checkpoint(packed.screen(spread(chosen, *keys), no_noise=arima.leaves_no_noise(season)))
     outputs.publish("skipped", packed.skipped(series, keys).union(packed.skipped(chosen, keys)))
     how = Estimator(probes=(0.01,), tolerance=1e-10, descents=12, std_errors=True)
-    models = outputs.report_unconverged(arima.fit(spread(packed.usable(chosen), *keys), season, how), keys)
+    refits = arima.spread_by_order(packed.usable(chosen), keys, task_count(spark, per_core=16))
+    models = outputs.report_unconverged(arima.fit(refits, season, how), keys)
     fit = ("p", "d", "q", "sp", "sd", "sq", "nobs", "loglik", "aic", "bic")
     return arima.coefficients(models, [*keys, *fit]).select(*keys, *_SIGNIFICANCE, *fit).drop("z")
 

@@ -68,13 +68,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession) -> int:
-    """One task per core; on a cluster, also no fewer than the session's shuffles start with."""
-    cores = spark.sparkContext.defaultParallelism
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """So many tasks ``per_core``; on a cluster, also no fewer than the session's shuffles start with."""
+    tasks = per_core * spark.sparkContext.defaultParallelism
     if _runs_on_one_machine(spark):
-        return cores
+        return tasks
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(cores, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(tasks, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
