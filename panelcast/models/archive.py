@@ -1,15 +1,19 @@
 """An archive of the forecasts that an autoregression would have issued in every period, and their accuracy."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
 from panelcast.functions.columns import join_on, named
 from panelcast.models import autoregression
-from panelcast.models.forecast import forecast_linear, forecast_rows
+from panelcast.models.forecast import forecast_linear, forecast_rows, normal_bounds
+from panelcast.operators.long_series import repeats_previous
+from panelcast.operators.packed import pack
 from panelcast.sources.store import BATCH, BatchTable
 from panelcast.workspace import spread
 
@@ -18,7 +22,7 @@ from panelcast.workspace import spread
 class ForecastArchive:
     """``table`` has one row per series, ``origin`` and ``step``. A forecast that was issued is never changed.
 
-    The first origin of a series is its period number ``min_periods``.
+    The first origin of a series is its period number ``min_periods``. Intervals have the confidence ``level``.
     """
 
     table: BatchTable
@@ -26,6 +30,7 @@ class ForecastArchive:
     lags: Sequence[int]
     horizon: int
     min_periods: int
+    level: float = 0.95
 
     def update(self, series: DataFrame) -> DataFrame:
         """Forecast from those origins of the packed ``series`` that the archive lacks, and return all of it.
@@ -39,16 +44,43 @@ class ForecastArchive:
             origins = F.array_except(origins, F.coalesce("issued", F.array()))
         models = autoregression.fit_at_origins(series, self.keys, self.lags, origins).where(~F.col("perfect"))
         forecasted = forecast_linear(models.withColumn("origin", F.col("last_period")), self.horizon)
-        self.table.append(forecast_rows(forecasted, [*self.keys, "origin"]))
+        self.table.append(forecast_rows(forecasted, [*self.keys, "origin"], self.level))
         return self.table.read().drop(BATCH)
 
 
-def accuracy_by_step(forecasts: DataFrame, actuals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _pack_runs(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Turn neighbouring rows of a series into one row with an array per column, as they stream by and with no sort."""
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            bounds = np.append(np.flatnonzero(~repeats_previous(batch, keys)), len(batch)).astype(np.int32)
+            runs = {name: pa.ListArray.from_arrays(bounds, batch[name]) for name in columns}
+            yield pa.record_batch({key: batch[key].take(bounds[:-1]) for key in keys} | runs)
+
+    layout = rows.select(*keys, *(F.array(name).alias(name) for name in columns))
+    return rows.select(*keys, *columns).mapInArrow(pack_batches, layout.schema.toNullable())
+
+
+def accuracy_by_step(
+    forecasts: DataFrame, actuals: DataFrame, keys: Sequence[str], level: float | None = None
+) -> DataFrame:
     """Per series and ``step``: ``n_scored``, ``bias``, ``mae``, ``rmse`` and the ``coverage`` of the intervals.
 
-    ``actuals`` has a ``value`` for each ``period`` that was observed. Errors are forecast minus actual.
+    ``actuals`` has one ``value`` for each ``period`` that was observed. Errors are forecast minus actual.
+
+    Forecasts far outnumber actuals, so they are shuffled as bare arrays and never sorted. Give the ``level`` of normal
+    intervals, such as an archive's, and these travel as their ``std_error`` instead of two bounds.
     """
-    scored = join_on(forecasts, actuals.dropna(subset="value"), [*keys, "period"])
+    columns = ["step", "period", "forecast", *(["std_error"] if level else ["lower_bound", "upper_bound"])]
+    observed = pack(actuals.withColumn("_period", F.col("period")), keys, _periods="_period")
+    observed = observed.select(*keys, "start", "values", "_periods")
+    runs = join_on(_pack_runs(forecasts, keys, columns), observed.hint("shuffle_hash"), keys)
+    rows = runs.select("*", F.posexplode("step").alias("_index", "_step"))
+    rows = rows.select(*observed.columns, *(F.get(name, "_index").alias(name) for name in columns))
+    # A gap repeats the period before it, and so matches no forecast.
+    place = (F.col("period") - F.col("start")).try_cast("int")
+    scored = rows.where(F.get("_periods", place) == F.col("period")).withColumn("value", F.get("values", place))
+    scored = scored.withColumns(normal_bounds(level)) if level else scored
     error = F.col("forecast") - F.col("value")
     covered = F.col("value").between(F.col("lower_bound"), F.col("upper_bound"))
     return scored.groupBy(*keys, "step").agg(

@@ -47,6 +47,12 @@ def forecast_linear(models: DataFrame, horizon: int) -> DataFrame:
     return models.withColumns({"forecasts": forecasts, "responses": responses})
 
 
+def normal_bounds(level: float) -> dict[str, Column]:
+    """The ``lower_bound`` and ``upper_bound`` that follow from a row's ``forecast`` and ``std_error``."""
+    margin = critical_value(level) * F.col("std_error")
+    return {"lower_bound": F.col("forecast") - margin, "upper_bound": F.col("forecast") + margin}
+
+
 def forecast_rows(forecasted: DataFrame, carried: Sequence[str], level: float = 0.95) -> DataFrame:
     """One row per ``step`` ahead, with its ``period``, ``forecast``, ``std_error`` and bounds.
 
@@ -61,6 +67,5 @@ def forecast_rows(forecasted: DataFrame, carried: Sequence[str], level: float =
         return record(step=index + 1, **actual, forecast=forecast, std_error=F.sqrt(variance))
 
     rows = forecasted.select(*carried, "last_period", F.inline(F.transform("forecasts", describe)))
-    margin = critical_value(level) * F.col("std_error")
-    bounds = {"lower_bound": F.col("forecast") - margin, "upper_bound": F.col("forecast") + margin}
+    bounds = normal_bounds(level)
     return rows.withColumns({"period": F.col("last_period") + F.col("step"), **bounds}).drop("last_period")

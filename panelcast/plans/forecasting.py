@@ -173,7 +173,7 @@ def forecast_accuracy_tracking(
     archive = ForecastArchive(table, SERIES, SEASONAL_LAGS, horizon, min_periods=36)
     reports = read_table(spark, data_dir, "monthly_series")
     actuals = aggregate_periods(reports, SERIES, "month_date", MONTH, {"value": F.avg(finite("amount"))})
-    return accuracy_by_step(archive.update(pack(actuals, SERIES)), actuals, SERIES)
+    return accuracy_by_step(archive.update(pack(actuals, SERIES)), actuals, SERIES, archive.level)
 
 
 def best_model_forecast(
