@@ -27,15 +27,34 @@ BLOCK = "_block"
 _ROW = "_row"
 _OPENS_BLOCK = "_opens_block"
 
+# A task holds a whole block while it sorts it, so larger tables get more blocks instead of larger ones.
+ROWS_PER_BLOCK = 400_000
 # Rolling windows are evaluated on chunks of at least this many rows.
 ROWS_PER_CHUNK = 4096
 
 
+def block_count(rows: DataFrame) -> int | None:
+    """Count ``rows``, and say how many blocks keep them small and all cores busy. None if one block can hold them.
+
+    Left to itself, Spark sizes blocks by their compressed bytes, a small part of what they take in memory, and makes
+    no more of them than the session has shuffle partitions.
+    """
+    needed = -(-rows.count() // ROWS_PER_BLOCK)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+
+
 def sorted_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], drop_copies: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    drop_copies: bool = False,
+    count: int | None = None,
 ) -> DataFrame:
-    """The rows with their block, and a ``_row`` id that counts up in sort order within each block."""
-    ranges = rows.repartitionByRange(*keys, *order)
+    """The rows with their block, and a ``_row`` id that counts up in sort order within each block.
+
+    There are ``count`` blocks, by default as many as Spark sees fit.
+    """
+    ranges = rows.repartitionByRange(count, *keys, *order) if count else rows.repartitionByRange(*keys, *order)
     in_order = (ranges.distinct() if drop_copies else ranges).sortWithinPartitions(*keys, *order)
     return in_order.withColumns({BLOCK: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()})
 
@@ -97,7 +116,7 @@ def rolling(
     ``drop_copies`` removes identical rows where the sort brings them together, which saves a shuffle. If a single
     row may have millions of copies, use ``distinct`` beforehand instead.
     """
-    blocks = checkpoint(sorted_blocks(rows, keys, order, drop_copies))
+    blocks = checkpoint(sorted_blocks(rows, keys, order, drop_copies, block_count(rows)))
     earlier = _earlier_blocks(keys)
     shift = F.min("_first").over(earlier) + F.sum("_rows").over(earlier) - F.col("_first")
     shifts = _block_extents(blocks, keys).select(*keys, BLOCK, shift.alias("_shift")).dropna(subset="_shift")
@@ -119,7 +138,7 @@ def running_sums(
     """
     totals = totals or {}
     summed = {name: F.coalesce(term, F.lit(0)) for name, term in {**terms, **totals}.items()}
-    blocks = checkpoint(sorted_blocks(rows.withColumns(summed), keys, order))
+    blocks = checkpoint(sorted_blocks(rows.withColumns(summed), keys, order, count=block_count(rows)))
 
     all_blocks = Window.partitionBy(*keys)
     outside = {name: F.sum(name).over(_earlier_blocks(keys)) for name in terms}
@@ -231,7 +250,8 @@ def scan(
     """
     factors = {name: (each.decay, each.gain) for name, each in recurrences.items()}
     terms = {name: F.coalesce(each.term.cast("double"), F.lit(0.0)) for name, each in recurrences.items()}
-    blocks = sorted_blocks(rows.withColumns(terms), keys, order).withColumn(_OPENS_BLOCK, F.lit(True))
+    blocks = sorted_blocks(rows.withColumns(terms), keys, order, count=block_count(rows))
+    blocks = blocks.withColumn(_OPENS_BLOCK, F.lit(True))
     blocks = checkpoint(blocks.mapInArrow(lambda batches: _scan_block(batches, keys, factors), blocks.schema))
 
     def carried(name: str) -> Column:

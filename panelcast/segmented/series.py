@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.columns import ColumnOrName, named
 from panelcast.functions.numbers import floor_div
-from panelcast.operators.long_series import BLOCK, repeats_previous, sorted_blocks
+from panelcast.operators.long_series import BLOCK, block_count, repeats_previous, sorted_blocks
 from panelcast.operators.packed import pack
 from panelcast.segmented import trees
 from panelcast.segmented.trees import INFLOW, PART, PARTS, SERIES, SUMMARY
@@ -130,7 +130,7 @@ class LongSeries:
         depends on one is NULL. Rows are shuffled once, into ranges of even size however long a series is.
         ``drop_copies`` removes identical rows on the way; if one may have millions of copies, use ``distinct`` instead.
         """
-        blocks = sorted_blocks(rows, keys, order, drop_copies).select(*keys, BLOCK, *columns)
+        blocks = sorted_blocks(rows, keys, order, drop_copies, block_count(rows)).select(*keys, BLOCK, *columns)
         arrays = (F.array(name).alias(name) for name in columns)
         layout = blocks.select(*keys, BLOCK, F.lit(0).cast("long").alias(FIRST), *arrays)
         pieces = checkpoint(blocks.mapInArrow(partial(_pack_block, keys=keys, columns=columns), layout.schema))
