@@ -89,16 +89,18 @@ def over_chunks(
     position: str,
     lookback: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
+    tasks: int = 1,
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``lookback`` rows back, chunk by chunk.
 
     ``position`` must count up by one along each series. The last rows of a chunk are copied into the
-    next, so that every row finds its whole frame.
+    next, so that every row finds its whole frame. Unless several ``tasks`` are asked for, Spark chooses their number.
     """
     size = max(ROWS_PER_CHUNK, 8 * lookback)
     near_end = F.pmod(position, F.lit(size)) >= size - lookback
     copies = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), near_end.cast("int"))))
     copies = copies.withColumn("_chunk", floor_div(F.col(position), size) + F.col("_copy"))
+    copies = copies.repartition(tasks, *keys, "_chunk") if tasks > 1 else copies
     window = Window.partitionBy(*keys, "_chunk").orderBy(position)
     return copies.withColumns(dict(columns(window))).where(F.col("_copy") == 0).drop("_copy", "_chunk")
 
@@ -122,7 +124,7 @@ def rolling(
     shifts = _block_extents(blocks, keys).select(*keys, BLOCK, shift.alias("_shift")).dropna(subset="_shift")
     position = F.col(_ROW) + F.coalesce("_shift", F.lit(0))
     positioned = _attach_carry(blocks, shifts, keys).select(*rows.columns, position.alias(_ROW))
-    return over_chunks(positioned, keys, _ROW, lookback, columns).drop(_ROW)
+    return over_chunks(positioned, keys, _ROW, lookback, columns, blocks.rdd.getNumPartitions()).drop(_ROW)
 
 
 def running_sums(
