@@ -12,6 +12,7 @@ from panelcast.models.arima import ORDER_COLUMNS, Estimator, Order
 from panelcast.models.evaluation import forecast_errors, forecast_origins, rank_candidates
 from panelcast.models.forecast import forecast_linear
 from panelcast.operators.packed import hold_out
+from panelcast.workspace import task_count
 
 
 def walk_forward(
@@ -40,7 +41,9 @@ def walk_forward_search(
     An order that fails at any origin has ``status`` ``failed``, and no forecasts, error or ``place``.
     """
     candidate = [*keys, *ORDER_COLUMNS]
-    steps = walk_forward(arima.with_orders(series, keys, orders), [*candidate, "order_no"], tested, season, how)
+    tasks = task_count(series.sparkSession, per_core=3)
+    candidates = arima.spread_by_order(arima.with_orders(series, keys, orders), keys, tasks)
+    steps = walk_forward(candidates, [*candidate, "order_no"], tested, season, how)
     in_order = F.sort_array(F.collect_list(F.struct("period", "actual", "predicted")))
     backtests = steps.groupBy(*candidate, "order_no").agg(
         *named(held_out=in_order["actual"], forecasts=in_order["predicted"])

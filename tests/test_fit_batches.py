@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.kernels import arma
 from panelcast.kernels.lags import LagPolynomial, lagged
-from panelcast.models import arima
+from panelcast.models import arima, search
 from panelcast.plans import summaries
-from tests.support import planted_tables
+from tests.support import as_series, planted_tables
 
 SIZES = ["p", "q", "sp", "sq"]
 
@@ -41,6 +41,12 @@ def test_the_automatic_search_and_its_refit_keep_orders_together(spark, tmp_path
         assert_orders_stay_together(fits)
 
 
+def test_a_walk_forward_search_keeps_orders_together(spark, fitted):
+    series = as_series(spark, *np.random.default_rng(0).normal(size=(40, 20)))
+    search.walk_forward_search(series, ["key"], arima.order_grid(range(3), range(2), range(3)), 2)
+    assert_orders_stay_together(*fitted)
+
+
 @pytest.mark.parametrize("delays", [7, 13, 26])
 def test_shared_sums_equal_the_products_of_all_pairs(delays):
     x, ends = np.random.default_rng(0).normal(size=(70, 3, 4)), np.array([70, 69, 41, delays + 1])
