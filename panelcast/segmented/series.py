@@ -17,9 +17,11 @@ from panelcast.operators.long_series import BLOCK, block_count, repeats_previous
 from panelcast.operators.packed import pack
 from panelcast.segmented import trees
 from panelcast.segmented.trees import INFLOW, PART, PARTS, SERIES, SUMMARY
-from panelcast.workspace import checkpoint, spread
+from panelcast.workspace import checkpoint, spread, task_count
 
 ROWS_PER_SEGMENT = 2048
+# A task holds all its segments while it gathers them, so more values get more tasks instead of larger ones.
+VALUES_PER_TASK = 2_000_000
 
 # A series' number of values and the period of its first; the position in it of a row's first own value; and how many
 # earlier values a segment repeats before that.
@@ -103,7 +105,8 @@ class Segments:
 class LongSeries:
     """Keyed series, stored in the shared folder as ``pieces``: arrays of consecutive values, in no particular sizes.
 
-    ``extents`` repeats a series' length for stretches of positions that together cover it.
+    ``extents`` repeats a series' length for stretches of positions that together cover it. No series is longer than
+    ``longest``, and their lengths add up to no more than ``total``.
 
     Make them with :meth:`of` or :meth:`of_periods`. Any number of operators can then use them without another sort.
     """
@@ -112,6 +115,7 @@ class LongSeries:
     extents: DataFrame
     columns: tuple[str, ...]
     longest: int
+    total: int
     segment_rows: int
 
     @classmethod
@@ -146,7 +150,7 @@ class LongSeries:
         first = (F.col(FIRST) + before).alias(FIRST)
         pieces = pieces.join(continued, [SERIES, BLOCK], "left").select(SERIES, first, *columns)
         extents = counts.select(SERIES, F.lit(0).alias(START), LENGTH, before.alias(FIRST), "_count")
-        return cls(pieces, extents, tuple(columns), _longest(extents), segment_rows)
+        return cls(pieces, extents, tuple(columns), *_longest_and_total(extents), segment_rows)
 
     @classmethod
     def of_periods(
@@ -177,7 +181,7 @@ class LongSeries:
         pieces = stretches.join(placed, [SERIES, PART]).select(SERIES, FIRST, F.col("values").alias("value"))
         pieces = pieces.union(gaps.select(SERIES, F.col(FIRST) + F.col("offset"), F.array_repeat("filler", missing)))
         extents = placed.select(SERIES, *facts)
-        return cls(pieces, extents, ("value",), _longest(extents), segment_rows)
+        return cls(pieces, extents, ("value",), *_longest_and_total(extents), segment_rows)
 
     def select(self, *columns: str) -> "LongSeries":
         """The same series with only some columns, so that no other is shuffled."""
@@ -203,7 +207,7 @@ class LongSeries:
         start, end = F.greatest(part * size - lookback - first, F.lit(0)), F.least((part + 1) * size - first, count)
         share = F.struct(FIRST, *(F.slice(name, start + 1, end - start).alias(name) for name in self.columns))
         shares = self.pieces.withColumn(PART, F.explode(reached)).select(SERIES, PART, share.alias("share"))
-        gathered = spread(shares, SERIES, PART).groupBy(SERIES, PART)
+        gathered = shares.repartition(self._tasks(size, lookback), SERIES, PART).groupBy(SERIES, PART)
         gathered = gathered.agg(F.sort_array(F.collect_list("share")).alias("_shares"))
 
         # Each stretch names the segments that begin in it, so that no single task lists all those of a series.
@@ -219,14 +223,21 @@ class LongSeries:
         )
         return Segments(cut, self.columns, lookback, size, most_parts=-(-self.longest // size))
 
+    def _tasks(self, size: int, lookback: int) -> int:
+        """How many tasks keep the segments of each one small, in equal numbers for all cores."""
+        spark = self.pieces.sparkSession
+        values = len(self.columns) * self.total * (size + lookback) // size
+        return task_count(spark, per_core=1 + values // (VALUES_PER_TASK * spark.sparkContext.defaultParallelism))
+
 
 def numbers(name: str) -> Column:
     """A segment's array as doubles."""
     return F.col(name).cast("array<double>")
 
 
-def _longest(extents: DataFrame) -> int:
-    return extents.agg(F.max(LENGTH)).first()[0] or 0
+def _longest_and_total(extents: DataFrame) -> tuple[int, int]:
+    longest, total = extents.agg(F.max(LENGTH), F.sum("_count")).first()
+    return longest or 0, total or 0
 
 
 def _pack_block(
