@@ -44,6 +44,7 @@ def values_by_task(segments):
 @pytest.mark.parametrize(
     "name",
     [
+        "long_series_pacf",
         "long_series_trend",
     ],
 )
