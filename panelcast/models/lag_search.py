ar_lag_search_forecast: keep a series' open subtrees in one row

Symptom: The job shuffled 395 MB for 52 MB of input, and half of that inside the lag search.
Evidence: After the first pass, 4,040 unfinished series became 97,676 rows, each with its own copy of the series' regression factor (151 MB), after a join for the best score had already moved the factors once (24 MB).
Fix: A row is split only when too few rows remain to keep all tasks busy, and best scores are compared on narrow rows, so factors and nodes are shuffled once per pass; the search is still exact and nothing is broadcast.
Effect: at 1 GB of input CPU 3820 -> 2439 s, shuffle 5.41 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 102 -> 108 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 20682 -> 10958 s, shuffle 32.63 -> 15.70 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.09 GB, longest task 166 -> 152 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3690 -> 2302 s, shuffle 4.80 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 112 -> 107 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -4,9 +4,10 @@ A node of the search has kept some lags and dropped some, and stands for the mod
 Dropping ``j`` more costs at least as much as dropping the ``j``-th cheapest alone, which bounds every model below the
 node. Most subtrees are thereby ruled out unseen, and the result is still the exact optimum.
 
-Subtrees are Spark rows. A task searches a row up to a budget of nodes and returns what is left as new rows, which are
-spread over the cluster again with their series' best score so far. An easy series is done in the first pass, and a
-hard one occupies many tasks instead of holding up one.
+A Spark row holds some subtrees of one series. A task searches a row up to a budget of nodes, and what is left is spread
+over the cluster again with its series' best score so far. Every row needs a copy of its series' factor, so rows are
+split only when too few remain to keep all tasks busy. An easy series is done in the first pass, and a hard one
+occupies many tasks instead of holding up one.
 """
 
 import functools
@@ -22,13 +23,14 @@ from panelcast.functions.columns import named
 from panelcast.kernels.regression import Regression, autoregression_rows, triangular_factor
 from panelcast.operators.packed import map_series
 from panelcast.operators.skew import with_group_totals
-from panelcast.workspace import checkpoint, spread
+from panelcast.workspace import checkpoint, spread, task_count
 
 PROBLEM_FIELDS = "_triangle array<double>, _rows long"
 LARGEST_LAG = 63  # a subset is the bits of one integer
 
 _NODES_AT_ONCE = 256
-_NODES_PER_ROW = 16
+_NODES_PER_SHARE = 16
+_ROWS_PER_CORE = 4
 _BUDGET_GROWTH = 16
 # Scores that differ by less are compared again by a fresh factorisation, and so is no node ruled out by rounding.
 _CLOSE = 1e-7
@@ -66,24 +68,33 @@ def solve_problems(
     if criterion not in prices or not 1 <= max_lag <= LARGEST_LAG or first_budget < 1:
         raise ValueError(f"choose a criterion of {sorted(prices)}, 1 to {LARGEST_LAG} lags and a positive budget")
     problems = checkpoint(problems.withColumn("_series", F.struct(F.lit(0), *keys)))
-    facts = ["_series", "_triangle", "price"]
     root = named(price=prices[criterion] / n, nodes=F.lit([0, 0]).cast("array<long>"), to_beat=F.lit(math.inf))
     pending, found = problems.dropna(subset="_rows").select("_series", "_triangle", *root), []
     while True:
         search = functools.partial(_search, budget=first_budget * _BUDGET_GROWTH ** len(found))
         searched = checkpoint(map_series(pending, search, _FOUND, "_triangle", "price", "nodes", "to_beat"))
         found.append(searched.select("_series", "best"))
-        if searched.where(F.size("subtrees") > 0).isEmpty():
+        if not (unfinished := searched.where(F.size("subtrees") > 0).count()):
             break
-        informed = with_group_totals(searched, ["_series"], "nodes", lowest=F.min(F.least("to_beat", "best.score")))
-        subtrees = informed.select(*facts, *named(nodes=F.explode("subtrees"), to_beat=F.col("lowest")))
-        pending = spread(subtrees, "_series", "nodes")
+        pending = _next_pass(searched, ways=math.ceil(task_count(searched.sparkSession, _ROWS_PER_CORE) / unfinished))
 
     winners = functools.reduce(DataFrame.union, found).groupBy("_series").agg(F.min("best").alias("_best"))
     chosen = {"lags": F.col("_best.lags"), "criterion": n * (F.col("_best.score") - F.log(n))}
     return problems.join(winners, "_series", "left").withColumns(chosen).drop("_series", "_triangle", "_rows", "_best")
 
 
+def _next_pass(searched: DataFrame, ways: int) -> DataFrame:
+    """Deal each row's unseen subtrees into at most so many rows, which have their series' best score ``to_beat``."""
+    place = ["_series", "_row"]
+    rows = searched.withColumn("way", F.explode(F.sequence(F.lit(0), F.least(F.lit(ways - 1), F.size("subtrees")))))
+    rows = rows.withColumns({"_row": F.xxhash64("nodes", "way"), "score": F.least("to_beat", "best.score")})
+    # The scores are compared on their own, so that factors and nodes are shuffled only once.
+    scores = with_group_totals(rows.select(*place, "score"), ["_series"], "_row", to_beat=F.min("score")).drop("score")
+    nodes = F.flatten(F.filter("subtrees", lambda _, number: number % ways == F.col("way"))).alias("nodes")
+    dealt = rows.where(F.col("way") < F.size("subtrees")).select(*place, "_triangle", "price", nodes)
+    return spread(dealt, *place).join(scores.hint("shuffle_hash"), place).drop("_row")
+
+
 class _Nodes(NamedTuple):
     """Nodes with equally many undecided lags.
 
@@ -98,8 +109,8 @@ class _Nodes(NamedTuple):
 
     @classmethod
     def from_masks(cls, triangle: np.ndarray, masks: np.ndarray) -> "_Nodes":
-        """From each node's bits of decided lags, followed by each node's bits of dropped ones."""
-        decided, dropped = masks.reshape(2, -1)
+        """From a row per node: its bits of decided lags, and those of dropped ones."""
+        decided, dropped = masks.T
         count, lags = len(dropped), np.arange(len(triangle) - 1)
         directions = np.tile(_unit(np.linalg.inv(triangle[:-1, :-1])), (count, 1, 1))
         nodes = cls(0 * dropped, np.tile(lags, (count, 1)), directions, np.full(count, triangle[-1, -1] ** 2))
@@ -110,7 +121,7 @@ class _Nodes(NamedTuple):
 
     def masks(self) -> np.ndarray:
         everything = (1 << self.directions.shape[2]) - 1
-        return np.append(everything - (1 << self.undecided).sum(axis=1), self.dropped)
+        return np.column_stack([everything - (1 << self.undecided).sum(axis=1), self.dropped])
 
     def take(self, rows: np.ndarray | slice) -> "_Nodes":
         return _Nodes(*(field[rows] for field in self))
@@ -140,8 +151,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _search(flat: np.ndarray, price: float, masks: np.ndarray, to_beat: float, budget: int) -> tuple:
     """The best model that is found below some nodes, unless it is worse than ``to_beat``, and the unseen subtrees."""
-    triangle = flat.reshape(math.isqrt(len(flat)), -1)
-    target, stack, contenders = triangle[:-1, -1], [_Nodes.from_masks(triangle, masks)], {}
+    triangle, masks = flat.reshape(math.isqrt(len(flat)), -1), masks.reshape(-1, 2)
+    target, depths, contenders = triangle[:-1, -1], np.bitwise_count(masks[:, 0]), {}
+    stack = [_Nodes.from_masks(triangle, masks[depths == depth]) for depth in np.unique(depths)]
 
     def score(nodes: _Nodes) -> None:
         nonlocal to_beat
@@ -174,5 +186,5 @@ def _search(flat: np.ndarray, price: float, masks: np.ndarray, to_beat: float, b
         return round(exact, 12), len(columns), [column + 1 for column in columns], exact
 
     best = min((refitted(dropped) for dropped, rough in contenders.items() if rough <= to_beat + _CLOSE), default=None)
-    shares = ((nodes, start) for nodes in stack for start in range(0, len(nodes.ssr), _NODES_PER_ROW))
-    return best, [nodes.take(slice(start, start + _NODES_PER_ROW)).masks() for nodes, start in shares]
+    shares = ((nodes, start) for nodes in stack for start in range(0, len(nodes.ssr), _NODES_PER_SHARE))
+    return best, [nodes.take(slice(start, start + _NODES_PER_SHARE)).masks().ravel() for nodes, start in shares]

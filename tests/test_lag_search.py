@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.models import autoregression, lag_search
 from panelcast.models.lag_search import search_lags
 from tests import brute_force
-from tests.support import as_series
+from tests.support import as_series, plan_of
 
 
 def simulated(seed, n, weights):
@@ -45,6 +46,34 @@ def test_forty_lags_are_shared_out_among_tasks(spark, monkeypatch):
     assert max(rows.select(F.spark_partition_id()).distinct().count() for rows in passes[1:]) > 1
 
 
+def test_many_series_are_not_split_and_shuffle_their_factors_once_per_pass(spark, monkeypatch):
+    passes, plans, checkpoint = [], [], lag_search.checkpoint
+
+    def store(rows):
+        plans.append(plan_of(rows))
+        passes.append(checkpoint(rows))
+        return passes[-1]
+
+    monkeypatch.setattr(lag_search, "checkpoint", store)
+    count = 8 * spark.sparkContext.defaultParallelism
+    series = as_series(spark, *(simulated(seed, 40, {1: 0.6, 12: 0.3}) for seed in range(count)))
+    found = search_lags(series, ["key"], 15, "aic", first_budget=64).select("key", "lags")
+    expected = autoregression.select_lags(series, 15, criterion="aic").select("key", "lags")
+    assert sorted(found.collect()) == sorted(expected.collect())
+    _, first, second, *_ = passes
+    assert first.agg(F.sum(F.size("subtrees"))).first()[0] > count
+    assert second.count() == first.where(F.size("subtrees") > 0).count()
+    assert len(re.findall(r"Exchange .*\n.*Project \[.*_triangle", plans[2])) == 1
+
+
+def test_null_keys_and_series_without_values_keep_their_rows(spark):
+    y = simulated(0, 60, {1: 0.6, 12: 0.3}).tolist()
+    series = spark.createDataFrame([(None, y), (1, y), (2, None), (3, [])], "key long, values array<double>")
+    [expected] = autoregression.select_lags(as_series(spark, y), 15).collect()
+    found = search_lags(series, ["key"], 15, first_budget=1).select("key", "lags").orderBy("key").collect()
+    assert found == [(None, expected.lags), (1, expected.lags), (2, None), (3, None)]
+
+
 def test_bad_arguments_raise_at_once(spark):
     for max_lag, criterion in [(64, "bic"), (0, "bic"), (3, "best")]:
         with pytest.raises(ValueError):
