stream_trend_scores: hand pandas one column of totals per series

Symptom: Scoring 7,850 keywords in three batches took 69 CPU seconds, 54 of them in Python.
Evidence: The three stateful stages had 63 of 73 task seconds, and a profile puts most of that in converting five columns to pandas and building a four-column frame for every keyword, not in the update itself.
Fix: A series goes in as its key and one struct of totals, and comes out as one struct; the constant key is added only if there is no other, so a keyed stream that an earlier version began needs a new folder.
Effect: at 1 GB of input CPU 1226 -> 1214 s, shuffle 1.04 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4918 -> 3598 s, shuffle 6.67 -> 6.64 GB, spill 2.60 -> 2.32 GB, read 2.46 -> 2.46 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1419 -> 1075 s, shuffle 1.04 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -36,8 +36,8 @@ def trend_score_stream(
     and writes only that of its own series.
     """
     amounts = named(period=frequency(freq).period(time).cast("long"), total=finite(value), count=F.lit(1).cast("long"))
-    rows = stream.select(*keys, F.lit(0).alias("_series"), *amounts).dropna(subset=["period", "total"])
-    recent = _latest_means(rows, [*keys, "_series"], periods)
+    rows = stream.select(*keys or [F.lit(0).alias("_series")], *amounts).dropna(subset=["period", "total"])
+    recent = _latest_means(rows, keys or ["_series"], periods)
     points = F.zip_with("periods", "means", lambda period, mean: record(period=period, value=mean))
     scored = score_recent(pack_latest(recent, points, periods), periods, invert)
     changes = scored.select(*keys, "n", last_period().alias("last_period"), "score")
@@ -45,9 +45,13 @@ def trend_score_stream(
 
 
 def _latest_means(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """For each series with new rows, its latest ``periods`` with values and their ``means``."""
-    sums = [("total", "sum"), ("count", "sum")]
-    result = StructType([*rows.select(*keys).schema, *StructType.fromDDL("periods array<long>, means array<double>")])
+    """For each series with new rows, its latest ``periods`` with values and their ``means``.
+
+    Spark converts every column to and from pandas once per series, which takes far longer than the update itself. So
+    the totals go in as one column, and the result comes out as one.
+    """
+    sums, columns = [("total", "sum"), ("count", "sum")], pd.Index(["latest"])
+    latest = StructType([*rows.select(*keys).schema, *StructType.fromDDL("periods array<long>, means array<double>")])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Before the shuffle, so that a busy series reaches its task as a few totals."""
@@ -58,12 +62,15 @@ def _latest_means(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame
     def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         recent = {period: (total, n) for period, total, n in zip(*state.getOption or ())}
         for frame in arrivals:
-            for period, total, n in zip(*(frame[name].tolist() for name in ("period", "total", "count"))):
+            for period, total, n in map(dict.values, frame["_totals"].tolist()):
                 before = recent.get(period, (0.0, 0))
                 recent[period] = before[0] + total, before[1] + n
             recent = dict(sorted(recent.items())[-count:])
         state.update((list(recent), *map(list, zip(*recent.values()))))
-        yield pd.DataFrame([(*key, list(recent), [total / n for total, n in recent.values()])], columns=result.names)
+        means = [total / n for total, n in recent.values()]
+        yield pd.DataFrame([[(*key, list(recent), means)]], columns=columns, dtype=object)
 
-    series = rows.mapInArrow(add_up, rows.schema).groupBy(*keys)
-    return series.applyInPandasWithState(update, result, _STATE, "update", GroupStateTimeout.NoTimeout)
+    totals = rows.mapInArrow(add_up, rows.schema).select(*keys, F.struct("period", "total", "count").alias("_totals"))
+    series, result = totals.groupBy(*keys), StructType().add("latest", latest)
+    updated = series.applyInPandasWithState(update, result, _STATE, "update", GroupStateTimeout.NoTimeout)
+    return updated.select("latest.*")
