long_series_user_functions: store what its passes read again

Symptom: For 45 MB of input the job wrote 399 MB of shuffle and read 452 MB.
Evidence: Copies were dropped twice, for the count and for the sort (54 MB each), and the segments were gathered anew for the first guess, for every repair and for the output (52 MB each).
Fix: The distinct readings and the gathered segments are each checkpointed once, the segments with their partitioning, so that later joins move only the small states; no broadcast is added.
Effect: at 1 GB of input CPU 1278 -> 1064 s, shuffle 4.75 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4405 -> 3929 s, shuffle 37.73 -> 12.20 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.58 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1359 -> 1177 s, shuffle 6.55 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -197,7 +197,11 @@ def long_series_user_functions(
     must include the three default columns. At another frequency, each period's ``label`` follows its year.
     """
     transform, aggregate = transform or MARKED_CHANGES, aggregate or LARGEST_FALL
-    kept = custom.transform_series(inputs.traffic_readings(spark, data_dir), SITE, READING_ORDER, transform, schema)
+    readings = inputs.traffic_readings(spark, data_dir)
+    if isinstance(transform, custom.Stepwise):
+        # Stored, because they are counted before they are sorted, and each would shuffle them to drop their copies.
+        readings = checkpoint(readings)
+    kept = custom.transform_series(readings, SITE, READING_ORDER, transform, schema)
     # Stored, because sorting them by ranges would otherwise run the transformation a second time for its sample.
     periods = custom.aggregate_periods(checkpoint(kept), SITE, READING_ORDER, "vehicles", freq, aggregate, result_type)
     period = [F.year("label").alias("year_no"), *([] if freq == "AS" else ["label"])]

@@ -24,6 +24,7 @@ from panelcast.operators.long_series import repeats_previous
 from panelcast.operators.resample import anchor, densify, stretch_for
 from panelcast.segmented.series import LEAD, ROWS_PER_SEGMENT, LongSeries, Segments, series_key, with_inflows, with_keys
 from panelcast.segmented.trees import INFLOW, PART, PARTS, SERIES, SUMMARY, array_udf
+from panelcast.session import session_settings
 from panelcast.workspace import checkpoint, spread
 
 # From the consecutive chunks of one series to any number of frames.
@@ -82,6 +83,7 @@ def transform_series(
     if not isinstance(transform, Stepwise):
         return _stream(rows, keys, order, columns, transform, schema)
     segments = LongSeries.of(rows, keys, order, columns, segment_rows=segment_rows).segments(transform.warm_up)
+    segments = _stored(segments)
     states, unsettled = _settle(segments, transform)
     if unsettled is None:
         return _emit(segments, states, transform, schema)
@@ -171,6 +173,15 @@ def _stream(
     return _map_to_keyed_rows(in_order.select(SERIES, *columns), apply, schema)
 
 
+def _stored(segments: Segments) -> Segments:
+    """Gather the segments once, for all passes over them.
+
+    A checkpoint remembers its partitioning only without adaptive execution. Joins then move just their other side.
+    """
+    with session_settings(segments.rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return replace(segments, rows=checkpoint(segments.rows))
+
+
 def _steps(batch: pa.RecordBatch, columns: Sequence[str], transform: Stepwise) -> Iterator[tuple]:
     """Run each segment from its inflow, or else from a guess. Yields the state before, the state after and the rows."""
     for number, (lead, inflow) in enumerate(zip(batch[LEAD].to_pylist(), batch[INFLOW].to_pylist())):
@@ -203,7 +214,7 @@ def _settle(segments: Segments, transform: Stepwise) -> tuple[DataFrame, DataFra
     while not (corrected := wrong(states)).isEmpty():
         if not repairs:
             return states.select(SERIES, PART, INFLOW), corrected.select(SERIES, PARTS).distinct()
-        repeated = attempt(segments.rows.join(corrected, place))
+        repeated = attempt(with_inflows(segments.rows, corrected.drop(PARTS)).dropna(subset=INFLOW))
         states, repairs = checkpoint(states.join(corrected, place, "anti").unionByName(repeated)), repairs - 1
     return states.select(SERIES, PART, INFLOW), None
 

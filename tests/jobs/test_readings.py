@@ -1,3 +1,4 @@
+import datetime as dt
 import itertools
 import math
 
@@ -6,9 +7,10 @@ import pandas as pd
 import pytest
 
 from panelcast.plans import arima, forecasting, readings
+from panelcast.segmented.series import LongSeries
 from panelcast.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def sites(tables):
@@ -130,6 +132,18 @@ def test_long_series_user_functions(tables):
     assert_rows(tables.run(readings.long_series_user_functions), expected)
 
 
+def test_user_functions_drop_copies_once_and_keep_readings_without_a_site(spark, tmp_path, monkeypatch):
+    time, inputs, of = dt.datetime(2020, 1, 1), [], LongSeries.of
+    counts = [(1, 50.0), (2, 55.0), (3, None), (4, math.nan), (5, 20.0), (5, 20.0)]
+    rows = [(number, site, time, count, time) for site in (None, 1) for number, count in counts]
+    table = spark.createDataFrame([*rows, (6, 1, None, 90.0, time)], SCHEMAS["traffic_counts"])
+    table.write.parquet(f"{tmp_path}/traffic_counts.parquet")
+    monkeypatch.setattr(LongSeries, "of", lambda rows, *rest, **more: inputs.append(rows) or of(rows, *rest, **more))
+    result = readings.long_series_user_functions(spark, str(tmp_path))
+    assert result.orderBy("site_id").collect() == [(None, 2020, 2, 30.0), (1, 2020, 2, 30.0)]
+    assert inputs and not any("Exchange" in plan_of(rows) for rows in inputs)
+
+
 def test_ar_lag_search_forecast(tables, tmp_path):
     hourly = brute_force.regular_series(tables.readings, "site_id", "counted_at", "vehicles", "h")
     everything = {("monthly", key): y for key, y in tables.monthly.items()}

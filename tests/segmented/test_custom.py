@@ -1,10 +1,12 @@
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.segmented import custom
 from panelcast.segmented.custom import Mergeable, Stepwise, aggregate_periods, transform_series
 from panelcast.session import session_settings
 from tests.support import assert_rows, plan_of, to_pandas
@@ -49,6 +51,18 @@ def test_transformations_equal_pandas_without_holding_a_series(rows, readings, r
     assert ("Sort [key" in plan_of(result)) == streamed
 
 
+def test_segments_are_shuffled_once_however_many_passes_they_take(spark, rows, monkeypatch):
+    plans, checkpoint = [], custom.checkpoint
+    monkeypatch.setattr(custom, "checkpoint", lambda stored: plans.append(plan_of(stored)) or checkpoint(stored))
+    transform = Stepwise(totals_since(70), warm_up=8)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans.append(plan_of(transform_series(rows, ["key"], ["time", "step"], transform, SCHEMA, CHUNK)))
+    gathering, *passes = plans
+    assert len(passes) > 2 and "collect_list" in gathering and not any("collect_list" in plan for plan in passes)
+    assert not any(re.search(r"Exchange .*\n(.*(Project|Filter) .*\n)*.*Scan .*_lead", plan) for plan in passes)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def every_value(chunks):
     return ",".join(str(value) for chunk in chunks for value in chunk[:CHUNK])
 
